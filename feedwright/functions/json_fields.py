@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PARSED = "_parsed_json"
+_JSON_WHITE_SPACE = " \t\r\n"
 _LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 
 
@@ -35,10 +36,11 @@ class JsonObject:
         return F.when(self._type(path) == "BIGINT", self._get(path, "bigint"))
 
     def number(self, path: str) -> Column:
-        return F.when(self._type(path).rlike("^(BIGINT|DECIMAL|DOUBLE)"), self._get(path, "double"))
+        return F.when(~self._type(path).isin("STRING", "BOOLEAN"), self._get(path, "double"))
 
     def string(self, path: str) -> Column:
-        return F.when(self._type(path) == "STRING", self._get(path, "string"))
+        """Any value converts to a string, but only a string converts to bytes."""
+        return self._get(path, "binary").cast("string")
 
     def instant(self, path: str) -> Column:
         """An integer of epoch milliseconds within the years 1970 to 9999."""
@@ -48,10 +50,7 @@ class JsonObject:
 
     def strings(self, path: str) -> Column:
         """An array in which every element that is not a string is null."""
-        return F.transform(
-            self._get(path, "array<variant>"),
-            lambda element: F.when(F.schema_of_variant(element) == "STRING", element.cast("string")),
-        )
+        return self._get(path, "array<binary>").cast("array<string>")
 
     def _get(self, path: str, data_type: str) -> Column:
         return F.try_variant_get(self.parsed, f"$[0].{path}", data_type)
@@ -68,7 +67,7 @@ def parse_objects(df: DataFrame, text: str) -> tuple[DataFrame, JsonObject]:
     """
     line, seal = F.col(text), F.xxhash64(text)
     sealed = F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]"))
-    attempt = F.when(line.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(sealed))
+    attempt = F.when(F.ltrim(line, F.lit(_JSON_WHITE_SPACE)).startswith("{"), F.try_parse_json(sealed))
     intact = F.when(F.try_variant_get(_PARSED, "$[1]", "bigint") == seal, F.col(_PARSED))
     return evaluate_once(df.withColumn(_PARSED, attempt), **{_PARSED: intact}), JsonObject(F.col(_PARSED))
 

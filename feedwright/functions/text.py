@@ -7,17 +7,20 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# LF, CR and CRLF each end a line. No other character does.
-LINE_END = r"\r\n|[\r\n]"
 
+def cut_at_line_ends(text: Column) -> Column:
+    """The pieces of ``text`` between line ends. LF, CR and CRLF each end a line; nothing else does."""
+    unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    return F.split(unified, "\n", -1)
 
-def lines_of(body: Column | str) -> Column:
+
+def lines_of(body: Column) -> Column:
     """The lines of ``body`` without their terminators; null for an empty or null body.
 
     Blank lines and an unterminated last line count. A final terminator adds no line.
     """
-    unterminated = F.regexp_replace(body, rf"(?:{LINE_END})\z", "")
-    return F.when(F.octet_length(body) > 0, F.split(unterminated, LINE_END, -1))
+    terminator = F.when(body.endswith("\r\n"), 2).when(body.endswith("\n") | body.endswith("\r"), 1).otherwise(0)
+    return F.when(body != "", cut_at_line_ends(F.left(body, F.length(body) - terminator)))
 
 
 def decode_utf8(data: Column) -> Column:
@@ -27,7 +30,7 @@ def decode_utf8(data: Column) -> Column:
 
 def is_keep_alive(line: Column | str) -> Column:
     """Whether a line is null or holds nothing but spaces and tabs."""
-    return ~F.coalesce(F.regexp_like(line, F.lit(r"[^ \t]")), F.lit(False))
+    return F.coalesce(F.ltrim(line, F.lit(" \t")) == "", F.lit(True))
 
 
 def byte_length(text: Column | str) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.file_formats import JSON, ORC
 from feedwright.functions.clock import utc_day
 from feedwright.functions.text import byte_length
 from feedwright.operators.archive import OK, listed_lines, repair_timestamps, unreadable_text, validate_lines
@@ -26,9 +27,7 @@ def load_archive(lines: DataFrame, output: str) -> DataFrame:
 
 def repair_archive(lines: DataFrame, output: str) -> DataFrame:
     """Write the archive as new JSON Lines files with true timestamps, and return it, quarantine included."""
-    files = VersionedFolder(
-        lines.sparkSession, output, f"{_VALIDATED}, repaired BOOLEAN", "json", ["verdict"], {"timeZone": "UTC"}
-    )
+    files = VersionedFolder(lines.sparkSession, output, f"{_VALIDATED}, repaired BOOLEAN", JSON, ["verdict"])
     files.write(repair_timestamps(_validated(lines)))
     return files.read()
 
@@ -42,7 +41,7 @@ class CompactedStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._runs = VersionedFolder(spark, path, f"{_VALIDATED}, day DATE", "orc", ["verdict", "day"])
+        self._runs = VersionedFolder(spark, path, f"{_VALIDATED}, day DATE", ORC, ["verdict", "day"])
 
     def compact(self, lines: DataFrame, manifest: DataFrame) -> None:
         """Store the records of the listed files. ``lines`` must hold all of each day that it touches.
@@ -58,7 +57,7 @@ class CompactedStore:
         newest_by_day = {
             folder.rsplit("/", 1)[1]: folder
             for _, run in sorted(self._runs.finished().items())
-            for folder in glob_paths(self._spark, f"{run}/verdict={OK}/day=*")
+            for folder in glob_paths(self._spark, run, f"verdict={OK}/day=*")
         }
         return self._runs.read_folders(newest_by_day.values()).select("day", "feed", "timestamp", "rsvp")
 

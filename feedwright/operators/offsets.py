@@ -146,7 +146,7 @@ def append_lines(log: DataFrame, positions: DataFrame, lines: DataFrame) -> Data
     the lines that it must not append again.
     """
     if "line_id" in log.columns:
-        lines = lines.dropDuplicates(["line_id"]).join(log.select("line_id"), "line_id", "left_anti")
+        lines = lines.dropDuplicates(["line_id"]).join(log.select("line_id").dropna(), "line_id", "left_anti")
     appended = assign_offsets(lines, materialize(latest_offsets(log, positions))).select(
         "line_id", "feed", "seq", ingest_timestamp("received_at").alias("ts"), F.col("rsvp").alias("payload")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.functions.json_fields import parse_objects
+from feedwright.functions.json_fields import evaluate_once, parse_objects
 from feedwright.operators.offsets import ARRIVAL_ORDER
 from feedwright.operators.scan import OrderedSlices, max_before, min_after, running
 
@@ -24,9 +24,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     the fields that a query does not use. This works on tables and streams.
     """
     parsed, line = parse_objects(lines, "rsvp")
+    identity = {"rsvp_id": line.integer("rsvp_id"), "modified_at": line.instant("mtime")}
     fields = {
-        "rsvp_id": line.integer("rsvp_id"),
-        "modified_at": line.instant("mtime"),
         "response": line.string("response"),
         "guests": line.integer("guests"),
         "member_id": line.integer("member.member_id"),
@@ -45,7 +44,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "lon": line.number("venue.lon"),
     }
     verdict = F.when(~line.is_object(), "not_json").when(_is_rsvp(), OK).otherwise("not_rsvp")
-    return parsed.withColumns(fields).select(*lines.columns, *fields, verdict.alias("verdict"))
+    typed = evaluate_once(parsed, **identity).withColumns(fields)
+    return typed.select(*lines.columns, *identity, *fields, verdict.alias("verdict"))
 
 
 def parse_rsvps(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ carried in through a table with at most two rows per slice.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -74,36 +74,40 @@ class OrderedSlices:
     rows: DataFrame
     by: Sequence[str]
     order: Sequence[str]
+    n_slices: int
 
     @classmethod
     def cut(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedSlices:
         """Cut ``rows`` into slices and checkpoint them.
 
         Range borders come from a sample. The checkpoint pins them, so every later stage, and every
-        retry after a lost executor, finds a row in the same slice.
+        retry after a lost executor, finds a row in the same slice. Adaptive execution merges small
+        slices; if it leaves just one, as for a small micro-batch, no further shuffle is needed.
         """
         ranged = rows.repartitionByRange(*by, *_directed(order, backwards=False))
         sliced = ranged.withColumn(_SLICE, F.spark_partition_id())
         if not by:
             sliced, by = sliced.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
-        return cls(materialize(sliced), by, order)
+        sliced = materialize(sliced)
+        n_slices = sliced.rdd.getNumPartitions()
+        return cls(sliced if n_slices > 1 else sliced.coalesce(1), by, order, n_slices)
 
     def running(self, **folds: Fold) -> OrderedSlices:
         """Add one column per fold."""
+        keys = [*self.by, _SLICE]
         within = self.rows.withColumns(
             {
-                name: fold.aggregate(fold.value).over(_preceding([*self.by, _SLICE], self.order, fold.looks_ahead))
+                name: fold.aggregate(fold.value).over(_preceding(keys, self.order, fold.looks_ahead))
                 for name, fold in folds.items()
             }
         )
-        keys = [*self.by, _SLICE]
-        same_slice = reduce(and_, (F.col(key).eqNullSafe(F.col(_carried(key))) for key in keys))
-        merged = (
-            within.join(F.broadcast(self._carries(folds)), same_slice, "left")
-            .withColumns({name: fold.merge(F.col(name), F.col(_carried(name))) for name, fold in folds.items()})
-            .select(*within.columns)
-        )
-        return OrderedSlices(merged, self.by, self.order)
+        if self.n_slices > 1:
+            same_slice = reduce(and_, (F.col(key).eqNullSafe(F.col(_carried(key))) for key in keys))
+            carried = within.join(F.broadcast(self._carries(folds)), same_slice, "left")
+        else:
+            carried = within.withColumns({_carried(name): F.lit(None) for name in folds})
+        merged = {name: fold.merge(F.col(name), F.col(_carried(name))) for name, fold in folds.items()}
+        return replace(self, rows=carried.withColumns(merged).select(*within.columns))
 
     def result(self) -> DataFrame:
         return self.rows.drop(_SLICE, _WHOLE_TABLE)

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from feedwright.jobs.archive import CompactedStore, load_archive, repair_archive
 from feedwright.operators import archive
-from feedwright.sources.tables import read_table, read_tables
+from feedwright.sources.tables import on_all_cores, read_table, read_tables
 from feedwright.storage import scratch_dir
 
 
 def archive_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived line as a typed record, or with the reason why it went to quarantine."""
-    table = load_archive(read_table(spark, data_dir, "archive_lines"), scratch_dir(spark, "archive"))
+    table = load_archive(_lines(spark, data_dir), scratch_dir(spark, "archive"))
     return table.select("file_id", "line_no", "verdict", "timestamp", "rsvp")
 
 
 def archive_timestamp_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the archive with the stamps of January 1970 put right, and return its records."""
-    files = repair_archive(read_table(spark, data_dir, "archive_lines"), scratch_dir(spark, "repaired"))
+    files = repair_archive(_lines(spark, data_dir), scratch_dir(spark, "repaired"))
     return files.where(F.col("verdict") == archive.OK).select("file_id", "line_no", "timestamp", "rsvp", "repaired")
 
 
@@ -31,10 +31,15 @@ def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the listed files into ORC by day, and summarise the store by day and feed."""
     store = CompactedStore(spark, scratch_dir(spark, "compacted"))
-    store.compact(*read_tables(spark, data_dir, "archive_lines", "archive_manifest"))
+    store.compact(_lines(spark, data_dir), read_table(spark, data_dir, "archive_manifest"))
     return store.summary()
 
 
 def archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged records that were archived too seldom or too often."""
-    return archive.reconcile(*read_tables(spark, data_dir, "feed_log", "archive_lines", "archive_manifest"))
+    log, manifest = read_tables(spark, data_dir, "feed_log", "archive_manifest")
+    return archive.reconcile(log, _lines(spark, data_dir), manifest)
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "archive_lines"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedwright.models.cancellations import cancellation_examples, score_held_out
 from feedwright.models.forecast import backtest_last_day
 from feedwright.models.recommendations import member_links, recommend_groups
-from feedwright.plans.rsvps import read_rsvps
+from feedwright.plans.inputs import read_rsvps
 from feedwright.sources.tables import read_table
 
 RECOMMEND_AS_OF = datetime(2024, 3, 18, tzinfo=UTC)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.jobs.rsvps import load_rsvps
 from feedwright.operators import attendance, circles, estimates, overlap, rsvps, schema_profile
+from feedwright.plans.inputs import read_rsvps
 from feedwright.sources.tables import read_table
 from feedwright.storage import scratch_dir
 
@@ -72,8 +73,3 @@ def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_busy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups behind at least 5 percent of a feed's RSVP lines."""
     return estimates.busy_groups(read_rsvps(spark, data_dir), min_share=0.05, tolerance=0.01)
-
-
-def read_rsvps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every captured line that is an RSVP, parsed."""
-    return rsvps.parse_rsvps(read_table(spark, data_dir, "feed_lines"))

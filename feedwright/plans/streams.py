@@ -2,87 +2,77 @@
 
 from __future__ import annotations
 
-from typing import TypeVar
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.operators.offsets import ARRIVAL_ORDER
-from feedwright.schemas import TABLES
 from feedwright.sources.replay import replay_table
 from feedwright.storage import scratch_dir
 from feedwright.streaming import dedup, framing, log, monitors, rsvps
 from feedwright.streaming.lifecycle import finish
-from feedwright.streaming.sinks import read_files, to_files
-
-Job = TypeVar("Job")
 
 
 def stream_assign_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each feed's lines as they stream in."""
-    job = _backfill(log.OffsetAssigner, replay_table(spark, data_dir, "feed_lines", order=ARRIVAL_ORDER))
-    return job.numbered.read().select("line_id", "feed", "seq")
+    lines = replay_table(spark, data_dir, "feed_lines", order=ARRIVAL_ORDER)
+    return _backfill(log.OffsetAssigner, lines).select("line_id", "feed", "seq")
 
 
 def stream_latest_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each feed's high-water mark current while log records stream in."""
-    return _backfill(log.LatestOffsets, replay_table(spark, data_dir, "feed_log")).table.read()
+    return _backfill(log.LatestOffsets, replay_table(spark, data_dir, "feed_log"))
 
 
 def stream_commit_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply streaming commits to the positions, setting the faulty ones aside."""
-    job = _backfill(log.CommitGuard, replay_table(spark, data_dir, "feed_commits", order=["commit_no", "feed"]))
-    return job.positions.read().drop("last_commit_no")
+    return _backfill(log.CommitGuard, replay_table(spark, data_dir, "feed_commits", order=["commit_no", "feed"]))
 
 
 def stream_batch_commit_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each planned batch's commit within five minutes, or flag it."""
     streams = (replay_table(spark, data_dir, table) for table in ("feed_batches", "feed_commits"))
-    return _backfill(log.CommitMatcher, *streams).matches.read()
+    return _backfill(log.CommitMatcher, *streams)
 
 
 def stream_chunk_framing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit the whole lines in a stream of raw chunks."""
-    return _backfill(framing.ChunkFramer, replay_table(spark, data_dir, "feed_chunks")).lines.read()
+    return _backfill(framing.ChunkFramer, replay_table(spark, data_dir, "feed_chunks"))
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each feed's lines to a folder, without keep-alives and repeats."""
-    work = scratch_dir(spark, "first-deliveries")
-    firsts = dedup.drop_redeliveries(replay_table(spark, data_dir, "feed_lines"))
-    finish(to_files(firsts, f"{work}/output", f"{work}/checkpoint", "parquet", available_now=True))
-    lines = read_files(spark, f"{work}/output", TABLES["feed_lines"], "parquet")
-    return lines.select("feed", "rsvp", "line_id", "received_at")
+    firsts = _backfill(dedup.FirstDeliveries, replay_table(spark, data_dir, "feed_lines"))
+    return firsts.select("feed", "rsvp", "line_id", "received_at")
 
 
 def stream_feed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each feed's lines, keep-alives and bytes in windows of ten minutes."""
-    return _backfill(monitors.Throughput, replay_table(spark, data_dir, "feed_lines")).table.read()
+    return _backfill(monitors.Throughput, replay_table(spark, data_dir, "feed_lines"))
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each feed's lines into stretches without a gap of more than 30 minutes."""
-    return _backfill(monitors.Sessions, replay_table(spark, data_dir, "feed_lines")).read()
+    return _backfill(monitors.Sessions, replay_table(spark, data_dir, "feed_lines"))
 
 
 def stream_stall_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each feed that stays silent for over an hour, and clear it when lines return."""
-    return _backfill(monitors.StallAlerts, replay_table(spark, data_dir, "feed_lines", order=ARRIVAL_ORDER)).read()
+    return _backfill(monitors.StallAlerts, replay_table(spark, data_dir, "feed_lines", order=ARRIVAL_ORDER))
 
 
 def stream_rsvp_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest version of every RSVP in a table."""
-    return _backfill(rsvps.CurrentRsvps, replay_table(spark, data_dir, "feed_lines")).table.read()
+    return _backfill(rsvps.CurrentRsvps, replay_table(spark, data_dir, "feed_lines"))
 
 
 def stream_trending_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sliding hours in which an event drew three or more yes answers."""
-    return _backfill(rsvps.TrendingEvents, replay_table(spark, data_dir, "feed_lines")).table.read()
+    return _backfill(rsvps.TrendingEvents, replay_table(spark, data_dir, "feed_lines"))
 
 
-def _backfill(job_type: type[Job], *streams: DataFrame) -> Job:
-    """Run a job in a new folder until it has drained ``streams``."""
+def _backfill(job_type: type, *streams: DataFrame) -> DataFrame:
+    """Run a job in a new folder until it has drained ``streams``, and read its result."""
     spark = streams[0].sparkSession
     work = scratch_dir(spark, job_type.__name__)
     job = job_type(spark, f"{work}/output")
     finish(job.start(*streams, f"{work}/checkpoint", available_now=True))
-    return job
+    return job.read()

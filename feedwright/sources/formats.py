@@ -38,7 +38,7 @@ MAX_LENGTH = 2**31 - 1
 # The pace of the random source unless another is asked for: one record every 2 milliseconds.
 DEFAULT_ROWS_PER_SECOND = 500
 
-_ROWS_PER_PARTITION = 10_000
+_CHARACTERS_PER_PARTITION = 100_000
 
 
 def register_sources(spark: SparkSession) -> None:
@@ -54,15 +54,20 @@ def open_source(
 
     With plain ``readStream``, Spark lets a schema from the caller pass until the query starts.
     """
+    source = check_definition(source_format, options, schema)
+    spark.dataSource.register(type(source))
+    return spark.readStream.format(source.name()).options(**source.options).load()
+
+
+def check_definition(source_format: str | None, options: Mapping[str, object], schema: object = None) -> DataSource:
+    """The source that a definition names, or a ``ValueError`` that says what is wrong with it."""
     sources = {source.name(): source for source in (RandomAlphaSource, RsvpFeedSource)}
     name = source_format.lower() if source_format and source_format.isascii() else None
     if name not in sources:
         raise ValueError(f"the format must be one of {', '.join(sources)}, got {source_format!r}")
-    settings = {key.lower(): str(value) for key, value in options.items() if value is not None}
-    sources[name](settings)
+    source = sources[name]({key.lower(): str(value) for key, value in options.items() if value is not None})
     schemas.refuse_user_schema(schema)
-    spark.dataSource.register(sources[name])
-    return spark.readStream.format(name).options(**settings).load()
+    return source
 
 
 class _FixedSchemaSource(DataSource):
@@ -150,9 +155,8 @@ class _RandomAlphaReader(DataSourceStreamReader):
         return {"next": self._latest}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        offsets = range(start["next"], end["next"])
-        firsts = range(0, max(len(offsets), 1), _ROWS_PER_PARTITION)
-        return [InputPartition(offsets[first : first + _ROWS_PER_PARTITION]) for first in firsts]
+        offsets, size = range(start["next"], end["next"]), _CHARACTERS_PER_PARTITION // (self.length + 1) + 1
+        return [InputPartition(offsets[first : first + size]) for first in range(0, max(len(offsets), 1), size)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         offsets = partition.value

@@ -7,6 +7,8 @@ every line counts, let the sender land files instead.
 
 from __future__ import annotations
 
+import codecs
+import contextlib
 import io
 import logging
 import queue
@@ -26,10 +28,12 @@ from feedwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+LIVE_RECORD = "feed STRING, timestamp TIMESTAMP, rsvp STRING"
 NO_RECOVERY_WARNING = "A live feed cannot be recovered: lines sent while no connection is open are lost."
 
 _LINES = pa.schema([("feed", pa.string()), ("timestamp", pa.timestamp("us", "UTC")), ("rsvp", pa.string())])
-_BUFFERED_LINES = 10_000
+_READ_BYTES = 64 << 10
+_BUFFERED_READS = 256
 _POLL_SECONDS = 0.05
 
 
@@ -69,7 +73,7 @@ def http_feed(endpoints: DataFrame, listening: Listening, n_tasks: int | None =
         mine = [(row["feed"], row["url"]) for batch in batches for row in batch.to_pylist()]
         return listen(mine, listening)
 
-    return assigned.repartitionById(n_tasks, "task").mapInArrow(receive, "feed STRING, timestamp TIMESTAMP, rsvp STRING")
+    return assigned.repartitionById(n_tasks, "task").mapInArrow(receive, LIVE_RECORD)
 
 
 def listen(endpoints: Sequence[tuple[str, str]], listening: Listening) -> Iterator[pa.RecordBatch]:
@@ -77,10 +81,10 @@ def listen(endpoints: Sequence[tuple[str, str]], listening: Listening) -> Iterat
 
     The buffer is bounded: if the sink falls behind, reading pauses and TCP slows the senders down.
     """
-    lines: queue.Queue = queue.Queue(_BUFFERED_LINES)
+    reads: queue.Queue = queue.Queue(_BUFFERED_READS)
     done = threading.Event()
     receivers = [
-        threading.Thread(target=_receive, args=(feed, url, listening, lines, done), daemon=True)
+        threading.Thread(target=_receive, args=(feed, url, listening, reads, done), daemon=True)
         for feed, url in endpoints
     ]
     deadline = time.monotonic() + listening.hold_seconds
@@ -90,22 +94,21 @@ def listen(endpoints: Sequence[tuple[str, str]], listening: Listening) -> Iterat
         while not done.is_set():
             if time.monotonic() >= deadline or not any(receiver.is_alive() for receiver in receivers):
                 done.set()
-            elif lines.empty():
+            elif reads.empty():
                 time.sleep(_POLL_SECONDS)
-            if arrived := [lines.get() for _ in range(lines.qsize())]:
+            if arrived := [row for _ in range(reads.qsize()) for row in reads.get()]:
                 yield pa.record_batch([list(column) for column in zip(*arrived)], schema=_LINES)
     finally:
         done.set()
 
 
-def _receive(feed: str, url: str, listening: Listening, lines: queue.Queue, done: threading.Event) -> None:
+def _receive(feed: str, url: str, listening: Listening, reads: queue.Queue, done: threading.Event) -> None:
     failures = 0
     while failures < listening.max_failures:
         try:
-            for line in _read_lines(url, listening):
-                failures = 0
-                if not _offer(lines, (feed, int(time.time()) * 1_000_000, line), done):
-                    return
+            for lines in _read_lines(url, listening, done):
+                failures, second = 0, int(time.time()) * 1_000_000
+                _offer(reads, [(feed, second, line) for line in lines], done)
             if not listening.endless:
                 return
         except (OSError, HTTPException, ValueError) as error:
@@ -115,21 +118,28 @@ def _receive(feed: str, url: str, listening: Listening, lines: queue.Queue, done
         failures += 1
 
 
-def _read_lines(url: str, listening: Listening) -> Iterator[str]:
-    """The lines of one response. A line that an error cuts short is not yielded, nor is an error page."""
+def _read_lines(url: str, listening: Listening, done: threading.Event) -> Iterator[list[str]]:
+    """The lines that each read of a response completes. An error page or a torn line is never yielded."""
+    decoder = io.IncrementalNewlineDecoder(codecs.getincrementaldecoder("utf-8")("replace"), translate=True)
     with listening.opener(url, timeout=listening.timeout_seconds) as response:
         status = getattr(response, "status", None)
         if status is not None and not 200 <= status <= 299:
             raise HTTPException(f"status {status}")
-        for line in io.TextIOWrapper(response, encoding="utf-8", errors="replace"):
-            yield line.removesuffix("\n")
+        unfinished = ""
+        while data := response.read1(_READ_BYTES):
+            if done.is_set():
+                return
+            *lines, unfinished = (unfinished + decoder.decode(data)).split("\n")
+            if lines:
+                yield lines
+        if getattr(response, "length", None):
+            raise HTTPException("the body ended before its announced length")
+        if last := unfinished + decoder.decode(b"", final=True):
+            yield last.removesuffix("\n").split("\n")
 
 
-def _offer(lines: queue.Queue, line: tuple, done: threading.Event) -> bool:
+def _offer(reads: queue.Queue, rows: list[tuple], done: threading.Event) -> None:
     while not done.is_set():
-        try:
-            lines.put(line, timeout=_POLL_SECONDS)
-            return True
-        except queue.Full:
-            continue
-    return False
+        with contextlib.suppress(queue.Full):
+            reads.put(rows, timeout=1)
+            return

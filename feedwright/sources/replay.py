@@ -53,7 +53,7 @@ def _files_for(spark: SparkSession, n_bytes: float) -> int:
 
 def _date_in_name_order(spark: SparkSession, folder: str) -> None:
     """A file stream takes the oldest files first, so give the sorted files rising modification times."""
-    files = sorted(glob_paths(spark, f"{folder}/part-*"), key=lambda file: int(file.rsplit("/", 1)[1].split("-")[1]))
+    files = sorted(glob_paths(spark, folder, "part-*"), key=lambda file: int(file.rsplit("/", 1)[1].split("-")[1]))
     oldest = int(time.time()) - len(files)
     for place, file in enumerate(files):
         system, location = file_system(spark, file)

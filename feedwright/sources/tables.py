@@ -22,6 +22,15 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Spread a table that is stored in fewer pieces than there are cores, ahead of costly work per row.
+
+    A table of any real size has enough pieces, and is not shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() * 2 > cores else table.repartition(cores)
+
+
 def stream_table(
     spark: SparkSession, path: str, table: str, *, max_files_per_batch: int | None = None, schema: object = None
 ) -> DataFrame:

@@ -6,15 +6,23 @@ retention rules.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedwright.file_formats import PARQUET, FileFormat
+from feedwright.session import default_settings
+
+# Spark's default Parquet encoding of times has no statistics, so readers could not skip by time.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -52,12 +60,17 @@ def file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob, sorted."""
-    system, hadoop_path = file_system(spark, pattern)
+def glob_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a Hadoop glob, sorted."""
+    system, hadoop_path = file_system(spark, f"{literal_path(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(hadoop_path) or ())
 
 
+def literal_path(path: str) -> str:
+    """A glob that matches just ``path``. Spark's readers take every path for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 @dataclass(frozen=True)
 class VersionedFolder:
     """Numbered datasets under one path, each of which becomes visible once and as a whole.
@@ -71,16 +84,15 @@ class VersionedFolder:
     spark: SparkSession
     path: str
     schema: str
-    file_format: str = "parquet"
+    file_format: FileFormat = PARQUET
     partition_by: Sequence[str] = ()
-    options: Mapping[str, str] = field(default_factory=dict)
 
     def finished(self, among: Iterable[int] | None = None) -> dict[int, str]:
         """The folder of each finished version; ``among`` spares listing a long history."""
         numbers = "*" if among is None else "{" + ",".join(map(str, among)) + "}"
         if numbers == "{}":
             return {}
-        markers = glob_paths(self.spark, f"{self.path}/version={numbers}/attempt=*/_SUCCESS")
+        markers = glob_paths(self.spark, self.path, f"version={numbers}/attempt=*/_SUCCESS")
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
         return {int(folder.split("/")[-2].removeprefix("version=")): folder for folder in folders}
 
@@ -94,14 +106,10 @@ class VersionedFolder:
         """Store ``rows`` as ``version`` and return true, or return false if it is there already."""
         if self.has(version):
             return False
-        (
-            rows.select(*self._fields.names)
-            .write.format(self.file_format)
-            .options(**self.options)
-            .option(_SUCCESS_MARKER_OPTION, "true")
-            .partitionBy(*self.partition_by)
-            .save(f"{self.path}/version={version}/attempt={uuid.uuid4().hex}")
-        )
+        writer = self.file_format.encode(rows.select(*self._fields.names)).write.format(self.file_format.name)
+        writer = writer.options(**self.file_format.options).option(_SUCCESS_MARKER_OPTION, "true")
+        with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+            writer.partitionBy(*self.partition_by).save(f"{self.path}/version={version}/attempt={uuid.uuid4().hex}")
         return True
 
     def read(self, among: Iterable[int] | None = None) -> DataFrame:
@@ -114,15 +122,14 @@ class VersionedFolder:
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows, with their ``version``, in some version folders or partition folders of them."""
-        paths, schema = list(folders), f"{self.schema}, version BIGINT, attempt STRING"
+        paths, schema = [literal_path(folder) for folder in folders], f"{self.schema}, version BIGINT, attempt STRING"
         if paths:
-            reader = self.spark.read.format(self.file_format).schema(schema).options(**self.options)
-            rows = reader.option("basePath", self.path).load(paths)
+            rows = self.file_format.read(self.spark, paths, schema, basePath=self.path)
         else:
             rows = empty_table(self.spark, schema)
         return rows.select(*self._fields.names, "version")
 
-    @property
+    @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 

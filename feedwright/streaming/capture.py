@@ -16,7 +16,6 @@ from feedwright.streaming.sinks import to_files
 
 TRACED_RECORD = "line_id BIGINT, timestamp TIMESTAMP, rsvp STRING, run_no INT"
 FAILED_RESPONSE = "response_id BIGINT, feed STRING, timestamp TIMESTAMP, http_status INT"
-LIVE_RECORD = "feed STRING, timestamp TIMESTAMP, rsvp STRING"
 
 
 def capture_lines(

@@ -7,11 +7,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedwright.functions.text import fingerprint, is_keep_alive
+from feedwright.schemas import TABLES
 from feedwright.session import ship_with_tasks
+from feedwright.streaming.sinks import read_files, to_files
 
 ship_with_tasks(__name__)
 
@@ -30,13 +33,22 @@ def first_of_each(stream: DataFrame, keys: Sequence[str], remember: str | None =
     return timed.dropDuplicatesWithinWatermark(list(keys)).drop("_seen_at")
 
 
-def drop_redeliveries(lines: DataFrame, remember: str | None = None) -> DataFrame:
-    """Each feed's lines without keep-alives, and without texts that the feed has delivered before.
+class FirstDeliveries:
+    """Appends each feed's lines to a folder, without keep-alives and texts that it has delivered before.
 
     The state holds a digest of each text and not the text itself.
     """
-    texts = lines.where(~is_keep_alive("rsvp")).withColumn("_text", fingerprint("rsvp"))
-    return first_of_each(texts, ["feed", "_text"], remember).drop("_text")
+
+    def __init__(self, spark: SparkSession, path: str, remember: str | None = None) -> None:
+        self._spark, self._path, self._remember = spark, path, remember
+
+    def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+        texts = lines.where(~is_keep_alive("rsvp")).withColumn("_text", fingerprint("rsvp"))
+        firsts = first_of_each(texts, ["feed", "_text"], self._remember).drop("_text")
+        return to_files(firsts, self._path, checkpoint, "parquet", available_now)
+
+    def read(self) -> DataFrame:
+        return read_files(self._spark, self._path, TABLES["feed_lines"], "parquet")
 
 
 def _thin_out(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ _PENDING = "connection_id BIGINT, chunk_no BIGINT, received_at TIMESTAMP, chunk
 
 
 class ChunkFramer:
-    """Appends each line to ``lines`` once, as soon as its terminator and all earlier bytes are there.
+    """Appends each line to a folder once, as soon as its terminator and all earlier bytes are there.
 
     What cannot be emitted yet is kept as rows of the table ``pending``, so it is spread over the
     cluster however much one connection has waiting. These rows are the chunks that came too early
@@ -25,7 +25,7 @@ class ChunkFramer:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.lines = VersionedFolder(spark, f"{path}/lines", "connection_id BIGINT, line_no BIGINT, rsvp STRING")
+        self._lines = VersionedFolder(spark, f"{path}/lines", "connection_id BIGINT, line_no BIGINT, rsvp STRING")
         self.pending = VersionedFolder(spark, f"{path}/pending", _PENDING)
 
     def start(self, chunks: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -36,7 +36,7 @@ class ChunkFramer:
         lines = materialize(assemble_lines(located, keep=["chunk_base", "line_base", "first_new_line"]))
         line_no = F.col("line_base") + F.col("line_no")
         finished = lines.where(F.col("terminated") & (line_no >= F.col("first_new_line")))
-        self.lines.write(finished.withColumns({"line_no": line_no, "rsvp": decode_utf8(F.col("data"))}), batch_id)
+        self._lines.write(finished.withColumns({"line_no": line_no, "rsvp": decode_utf8(F.col("data"))}), batch_id)
 
         cursors = lines.where(~F.col("terminated")).select(
             "connection_id",
@@ -48,6 +48,10 @@ class ChunkFramer:
         early = located.where(~F.col("in_body")).withColumn("chunk_no", F.col("chunk_base") + F.col("chunk_no"))
         self.pending.write(cursors.unionByName(early, allowMissingColumns=True), batch_id)
 
+    def read(self) -> DataFrame:
+        """The lines so far."""
+        return self._lines.read()
+
 
 def _resume(pending: DataFrame, chunks: DataFrame) -> DataFrame:
     """The unused chunks, numbered so that each connection's cursor is chunk 0 of a new body.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedwright.session import default_settings
-from feedwright.storage import file_system
+from feedwright.storage import PARQUET_SETTINGS, file_system
 
 # State lives on the executors' disks instead of their heaps, and only its changes are uploaded.
 _STATE_SETTINGS = {
@@ -36,7 +36,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, availa
     on_local_disk = file_system(spark, checkpoint)[0].getUri().getScheme() == "file"
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with default_settings(spark, _STATE_SETTINGS | (_LOCAL_DISK_SETTINGS if on_local_disk else {})):
+    with default_settings(spark, PARQUET_SETTINGS | _STATE_SETTINGS | (_LOCAL_DISK_SETTINGS if on_local_disk else {})):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

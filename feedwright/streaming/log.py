@@ -31,36 +31,43 @@ class OffsetAssigner:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.numbered = VersionedFolder(spark, f"{path}/numbered", f"{TABLES['feed_lines']}, seq BIGINT")
-        self.marks = UpsertTable(spark, f"{path}/marks", "feed STRING, latest_seq BIGINT, last_line_id BIGINT", ["feed"])
+        self._numbered = VersionedFolder(spark, f"{path}/numbered", f"{TABLES['feed_lines']}, seq BIGINT")
+        self._marks = UpsertTable(spark, f"{path}/marks", "feed STRING, latest_seq BIGINT, last_line_id BIGINT", ["feed"])
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         return for_each_batch(lines, self.apply, checkpoint, available_now)
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
-        marks = materialize(self.marks.read(before=batch_id))
-        new = _not_handled(lines, self.numbered, batch_id, marks, "line_id", "last_line_id")
-        self.numbered.write(assign_offsets(new, marks), batch_id)
-        reached = self.numbered.read([batch_id]).select(
+        marks = materialize(self._marks.read(before=batch_id))
+        new = _not_handled(lines, self._numbered, batch_id, marks, "line_id", "last_line_id")
+        self._numbered.write(assign_offsets(new, marks), batch_id)
+        reached = self._numbered.read([batch_id]).select(
             "feed", F.col("seq").alias("latest_seq"), F.col("line_id").alias("last_line_id")
         )
-        self.marks.upsert(_merge_per_feed(marks, reached, [F.max("latest_seq"), F.max("last_line_id")]), batch_id)
+        self._marks.upsert(_merge_per_feed(marks, reached, [F.max("latest_seq"), F.max("last_line_id")]), batch_id)
+
+    def read(self) -> DataFrame:
+        """The lines so far, each with its ``seq``."""
+        return self._numbered.read()
 
 
 class LatestOffsets:
     """A table of each feed's greatest offset, and the latest time among the records at that offset."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = UpsertTable(spark, path, "feed STRING, latest_seq BIGINT, latest_ts TIMESTAMP", ["feed"])
+        self._table = UpsertTable(spark, path, "feed STRING, latest_seq BIGINT, latest_ts TIMESTAMP", ["feed"])
 
     def start(self, log: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         newest = F.max(F.struct(F.col("seq").alias("latest_seq"), F.col("ts").alias("latest_ts")))
         marks = log.where(F.col("seq") > BEFORE_FIRST).groupBy("feed").agg(newest.alias("mark"))
-        return to_table(marks.select("feed", "mark.*"), self.table, checkpoint, available_now)
+        return to_table(marks.select("feed", "mark.*"), self._table, checkpoint, available_now)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
 
 
 class CommitGuard:
-    """Applies commits to the ``positions``, and sets aside those that are unreadable or go backwards."""
+    """Applies commits to a table of positions, and sets aside those that are unreadable or go backwards."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._judged = VersionedFolder(
@@ -68,7 +75,7 @@ class CommitGuard:
             f"{path}/commits",
             f"{TABLES['feed_commits']}, prev_seq BIGINT, in_order BOOLEAN",
         )
-        self.positions = UpsertTable(
+        self._positions = UpsertTable(
             spark,
             f"{path}/positions",
             "feed STRING, committed BIGINT, n_accepted BIGINT, n_rejected BIGINT, "
@@ -80,7 +87,7 @@ class CommitGuard:
         return for_each_batch(commits, self.apply, checkpoint, available_now)
 
     def apply(self, commits: DataFrame, batch_id: int) -> None:
-        positions = materialize(self.positions.read(before=batch_id))
+        positions = materialize(self._positions.read(before=batch_id))
         new = _not_handled(commits, self._judged, batch_id, positions, "commit_no", "last_commit_no")
         self._judged.write(audit_commits(new, positions), batch_id)
         accepted = F.col("in_order")
@@ -99,7 +106,11 @@ class CommitGuard:
             F.min("first_rejected_no"),
             F.max("last_commit_no"),
         ]
-        self.positions.upsert(_merge_per_feed(positions, effects, totals), batch_id)
+        self._positions.upsert(_merge_per_feed(positions, effects, totals), batch_id)
+
+    def read(self) -> DataFrame:
+        """Each feed's position, with its numbers of accepted and rejected commits."""
+        return self._positions.read().drop("last_commit_no")
 
     def quarantine(self) -> DataFrame:
         """The rejected commits, each with the position that it met as ``prev_seq``."""
@@ -118,7 +129,7 @@ class CommitMatcher:
     def __init__(self, spark: SparkSession, path: str, within_seconds: int = 300) -> None:
         self._within_seconds = within_seconds
         self._journal = VersionedFolder(spark, f"{path}/journal", "feed STRING, seq BIGINT, at TIMESTAMP, batch_id BIGINT")
-        self.matches = UpsertTable(
+        self._matches = UpsertTable(
             spark,
             f"{path}/matches",
             "batch_id BIGINT, feed STRING, committed_at TIMESTAMP, timed_out BOOLEAN",
@@ -143,7 +154,10 @@ class CommitMatcher:
         )
         touched = lookup_join(nearby, new.select("feed", "seq").distinct(), ["feed", "seq"], "left_semi")
         undecided = touched.where(F.col("batch_id").isNull() | (at <= last))
-        self.matches.upsert(match_commits(undecided, self._within_seconds), batch_id)
+        self._matches.upsert(match_commits(undecided, self._within_seconds), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._matches.read()
 
 
 def _not_handled(

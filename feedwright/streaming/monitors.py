@@ -25,7 +25,7 @@ class Throughput:
     def __init__(self, spark: SparkSession, path: str, window: str = "10 minutes", max_lateness: str | None = None):
         self._window, self._max_lateness = window, max_lateness
         schema = "feed STRING, window_start TIMESTAMP, n_lines BIGINT, n_blank BIGINT, n_bytes BIGINT"
-        self.table = UpsertTable(spark, path, schema, ["feed", "window_start"])
+        self._table = UpsertTable(spark, path, schema, ["feed", "window_start"])
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         if self._max_lateness is not None:
@@ -35,7 +35,10 @@ class Throughput:
             F.count_if(is_keep_alive("rsvp")).alias("n_blank"),
             F.sum(byte_length("rsvp")).alias("n_bytes"),
         )
-        return to_table(windows.withColumn("window_start", F.col("window.start")), self.table, checkpoint, available_now)
+        return to_table(windows.withColumn("window_start", F.col("window.start")), self._table, checkpoint, available_now)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
 
 
 class Sessions:

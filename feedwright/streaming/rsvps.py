@@ -25,13 +25,16 @@ class CurrentRsvps:
             "rsvp_id BIGINT, modified_at TIMESTAMP, line_id BIGINT, "
             "response STRING, guests BIGINT, member_id BIGINT, event_id BIGINT"
         )
-        self.table = UpsertTable(spark, path, schema, ["rsvp_id"], newest_by=VERSION_ORDER)
+        self._table = UpsertTable(spark, path, schema, ["rsvp_id"], newest_by=VERSION_ORDER)
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         return for_each_batch(lines, self.apply, checkpoint, available_now)
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
-        self.table.upsert(current_versions(parse_rsvps(lines), "response", "guests", "member_id", "event_id"), batch_id)
+        self._table.upsert(current_versions(parse_rsvps(lines), "response", "guests", "member_id", "event_id"), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
 
 
 class TrendingEvents:
@@ -52,7 +55,7 @@ class TrendingEvents:
     ) -> None:
         self._min_rsvps, self._window, self._slide, self._remember = min_rsvps, window, slide, remember
         schema = "event_id BIGINT, window_start TIMESTAMP, n_rsvps BIGINT"
-        self.table = UpsertTable(spark, path, schema, ["event_id", "window_start"])
+        self._table = UpsertTable(spark, path, schema, ["event_id", "window_start"])
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         answers = (
@@ -65,4 +68,7 @@ class TrendingEvents:
             .groupBy("event_id", "window_start")
             .agg(F.count("*").alias("n_rsvps"))
         )
-        return to_table(counts.where(F.col("n_rsvps") >= self._min_rsvps), self.table, checkpoint, available_now)
+        return to_table(counts.where(F.col("n_rsvps") >= self._min_rsvps), self._table, checkpoint, available_now)
+
+    def read(self) -> DataFrame:
+        return self._table.read()

@@ -2,54 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType
 
+from feedwright.file_formats import file_format_named
 from feedwright.storage import UpsertTable, VersionedFolder
 from feedwright.streaming.lifecycle import for_each_batch, start
 
-# Characters that a CSV field cannot hold as they are, and how they are written. "%" must come first.
-_CSV_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D", "\0": "%00", "\ufeff": "%EF%BB%BF"}
-_CSV_NULL = "%N"
-
-FILE_OPTIONS = {
-    "json": {"timeZone": "UTC"},
-    "orc": {},
-    "parquet": {},
-    "csv": {
-        "timeZone": "UTC",
-        "nullValue": _CSV_NULL,
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
-
 
 def to_files(
     stream: DataFrame, path: str, checkpoint: str, file_format: str = "json", available_now: bool = False
 ) -> StreamingQuery:
-    """Append each row exactly once to a folder of JSON Lines, ORC, Parquet or CSV files.
-
-    JSON and CSV keep times to the millisecond, in UTC. In CSV, ``%``, line breaks, NUL and U+FEFF
-    are percent-encoded and null is ``%N``. So every text differs from null, and each record is one
-    physical line, which lets many tasks read one large file. ``read_files`` undoes the encoding.
-    """
-    options = _options_for(file_format)
-    rows = _map_texts(stream, _escape) if file_format == "csv" else stream
-    writer = rows.writeStream.format(file_format).options(path=path, **options)
+    """Append each row exactly once to a folder of ``json``, ``orc``, ``csv`` or ``parquet`` files."""
+    form = file_format_named(file_format)
+    writer = form.encode(stream).writeStream.format(form.name).options(path=path, **form.options)
     return start(stream.sparkSession, writer, checkpoint, available_now)
 
 
 def read_files(spark: SparkSession, path: str, schema: str, file_format: str = "json") -> DataFrame:
     """Read what ``to_files`` has committed to ``path``, without the files of interrupted batches."""
-    rows = spark.read.format(file_format).schema(schema).options(**_options_for(file_format)).load(path)
-    return _map_texts(rows, _unescape) if file_format == "csv" else rows
+    return file_format_named(file_format).read(spark, [path], schema)
 
 
 def to_console(
@@ -85,21 +57,3 @@ def to_table(changes: DataFrame, table: UpsertTable, checkpoint: str, available_
             rows.write.format("noop").mode("append").save()
 
     return for_each_batch(changes, upsert, checkpoint, available_now)
-
-
-def _options_for(file_format: str) -> dict[str, str]:
-    if file_format not in FILE_OPTIONS:
-        raise ValueError(f"file format must be one of {', '.join(FILE_OPTIONS)}, got '{file_format}'")
-    return FILE_OPTIONS[file_format]
-
-
-def _map_texts(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
-    return rows.withColumns({f.name: change(F.col(f.name)) for f in rows.schema if f.dataType == StringType()})
-
-
-def _escape(text: Column) -> Column:
-    return reduce(lambda done, raw: F.replace(done, F.lit(raw), F.lit(_CSV_ESCAPES[raw])), _CSV_ESCAPES, text)
-
-
-def _unescape(text: Column) -> Column:
-    return reduce(lambda done, raw: F.replace(done, F.lit(_CSV_ESCAPES[raw]), F.lit(raw)), reversed(_CSV_ESCAPES), text)

@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
+import math
 import os
+import uuid
 from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.functions.alphanumeric import ALPHABET
 from feedwright.schemas import TABLES
 
 START = datetime(2024, 3, 8, tzinfo=UTC)
 
+_ARROW_TYPES = {
+    "BIGINT": pa.int64(),
+    "INT": pa.int32(),
+    "STRING": pa.string(),
+    "BINARY": pa.binary(),
+    "TIMESTAMP": pa.timestamp("us", "UTC"),
+}
+
 
 def at(seconds: float) -> datetime:
     """An instant some seconds after ``START``."""
@@ -25,6 +39,52 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def arrow_table(schema: str, rows: Sequence[tuple]) -> pa.Table:
+    """Rows under a schema that is given as DDL, or as the name of a table."""
+    fields = [column.split() for column in TABLES.get(schema, schema).split(", ")]
+    return pa.table({name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)})
+
+
+def table_of(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
+def land(folder: Path, schema: str, rows: Sequence[tuple]) -> None:
+    """Let a new Parquet file with ``rows`` arrive in ``folder``."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), folder / f"{uuid.uuid4().hex}.parquet")
+
+
+def stored_rows(folder: str, table: str) -> list[dict]:
+    return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
+
+
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a checkpoint as a crash would, just before its last micro-batch was marked as done."""
+    last = max(int(file.name) for file in (checkpoint / "commits").iterdir() if file.name.isdigit())
+    (checkpoint / "commits" / str(last)).unlink()
+    (checkpoint / "commits" / f".{last}.crc").unlink(missing_ok=True)
+
+
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(df: DataFrame) -> Counter:
     """The rows of ``df`` as a multiset of tuples, with instants in UTC."""
     return _multiset(df.toArrow())
@@ -51,6 +111,15 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert not surplus and not lacking, f"surplus: {list(surplus)[:3]}, lacking: {list(lacking)[:3]}"
 
 
+def assert_evenly_drawn(values: Sequence[str], length: int) -> None:
+    """All values have ``length``, and each character is within six standard deviations of its share."""
+    assert {len(value) for value in values} == {length}
+    counts, share = Counter("".join(values)), 1 / len(ALPHABET)
+    assert set(counts) <= set(ALPHABET)
+    expected = counts.total() * share
+    assert all(abs(counts[character] - expected) <= 6 * math.sqrt(expected * (1 - share)) for character in ALPHABET)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):
@@ -69,4 +138,6 @@ def _comparable(value: object) -> object:
         return tuple(value)
     if isinstance(value, float):
         return float(f"{value:.9g}")
+    if isinstance(value, datetime):
+        return value.astimezone(UTC)
     return value

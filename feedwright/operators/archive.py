@@ -13,6 +13,7 @@ from feedwright.functions.clock import DAY_SECONDS
 from feedwright.functions.json_fields import evaluate_once, parse_objects
 from feedwright.functions.text import byte_length, fingerprint
 from feedwright.operators.spread import lookup_join
+from feedwright.storage import materialize
 
 OK = "ok"
 
@@ -75,15 +76,15 @@ def audit_files(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 def reconcile(log: DataFrame, lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """The logged records of archived feeds that the archive holds too seldom or too often.
 
-    Records are compared by feed, time and text. Archived records without a log row are no fault,
-    since the log gets trimmed. Of the archive, only digests are shuffled.
+    Records are compared by feed, time and a digest of their text, and only the texts of the faults
+    are fetched afterwards. Archived records without a log row are no fault, since logs get trimmed.
     """
     keys = ["feed", "ts", "text"]
+    records = log.dropna(subset=["ts", "payload"]).withColumn("text", fingerprint("payload"))
     logged = (
-        _having(log.dropna(subset=["ts", "payload"]), manifest, "feed")
-        .groupBy("feed", "ts", "payload")
+        _having(records, manifest, "feed")
+        .groupBy(*keys)
         .agg(F.min("seq").alias("first_seq"), F.count_distinct("seq").alias("n_logged"))
-        .withColumn("text", fingerprint("payload"))
     )
     archived = (
         repair_timestamps(validate_lines(listed_lines(lines, manifest)))
@@ -91,12 +92,10 @@ def reconcile(log: DataFrame, lines: DataFrame, manifest: DataFrame) -> DataFram
         .groupBy("feed", F.col("timestamp").alias("ts"), fingerprint("rsvp").alias("text"))
         .agg(F.count("*").alias("n_archived"))
     )
-    return (
-        logged.join(archived, keys, "left")
-        .fillna(0, ["n_archived"])
-        .where(F.col("n_logged") != F.col("n_archived"))
-        .drop("text")
-    )
+    counts = logged.join(archived, keys, "left").fillna(0, ["n_archived"])
+    faults = materialize(counts.where(F.col("n_logged") != F.col("n_archived")))
+    with_text = lookup_join(records, faults, keys, "inner")
+    return with_text.select("feed", "ts", "payload", "first_seq", "n_logged", "n_archived").distinct()
 
 
 def unreadable_text() -> Column:

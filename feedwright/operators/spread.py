@@ -29,9 +29,10 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     hot = F.broadcast(_hot_keys(rows, keys))
-    hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
-    hot_rows = rows.join(hot, keys, "left_semi").join(hot_lookup, keys, how)
-    return hot_rows.unionByName(rows.join(hot, keys, "left_anti").join(lookup, keys, how))
+    is_hot = F.struct(*keys) == F.col("_hot_key")
+    hot_lookup = F.broadcast(lookup.join(hot, is_hot, "left_semi"))
+    hot_rows = rows.join(hot, is_hot, "left_semi").join(hot_lookup, keys, how)
+    return hot_rows.unionByName(rows.join(hot, is_hot, "left_anti").join(lookup, keys, how))
 
 
 def explode_range(df: DataFrame, first: str, last: str, out: str, run_length: int = 16_384) -> DataFrame:
@@ -64,6 +65,7 @@ def _row_bytes(table: DataFrame) -> Column:
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys as structs, which are equal even where they hold null; null can be a hot key too."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_n_rows"))
     fair_share = counts.agg(F.sum("_n_rows") / shuffle_partitions(rows.sparkSession)).scalar()
-    return materialize(counts.where(F.col("_n_rows") > fair_share).select(*keys))
+    return materialize(counts.where(F.col("_n_rows") > fair_share).select(F.struct(*keys).alias("_hot_key")))

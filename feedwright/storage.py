@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright.file_formats import PARQUET, FileFormat
-from feedwright.session import default_settings
+from feedwright.session import default_settings, is_local
 
 # Spark's default Parquet encoding of times has no statistics, so readers could not skip by time.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -31,7 +31,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if configured is None and not context.master.startswith("local"):
+        if configured is None and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="feedwright-"))
     return (configured or context.getCheckpointDir()).rstrip("/")

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedwright.session import default_settings
+from feedwright.session import default_settings, is_local
 from feedwright.storage import PARQUET_SETTINGS, file_system
 
 # State lives on the executors' disks instead of their heaps, and only its changes are uploaded.
@@ -33,10 +33,15 @@ _LOCAL_DISK_SETTINGS = {
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
     """Start a query under the library's defaults; whatever the session sets itself takes precedence."""
-    on_local_disk = file_system(spark, checkpoint)[0].getUri().getScheme() == "file"
+    settings = PARQUET_SETTINGS | _STATE_SETTINGS
+    if file_system(spark, checkpoint)[0].getUri().getScheme() == "file":
+        settings |= _LOCAL_DISK_SETTINGS
+    if is_local(spark):
+        # Stateful queries cannot merge small partitions, and Spark's default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with default_settings(spark, PARQUET_SETTINGS | _STATE_SETTINGS | (_LOCAL_DISK_SETTINGS if on_local_disk else {})):
+    with default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

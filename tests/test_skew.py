@@ -74,8 +74,10 @@ def test_lookup_join_equals_a_plain_join(spark, how, threshold):
         assert ("Union" in plan_of(joined)) == (threshold != "10MB")
 
 
-def test_copies_of_a_hot_key_are_not_gathered_by_a_join(spark, as_if_large):
-    rows = spark.range(40_000, numPartitions=8).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("id"))
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_copies_of_a_hot_key_are_not_gathered_by_a_join(spark, as_if_large, hot_key):
+    key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id"))
+    rows = spark.range(40_000, numPartitions=8).select(key.alias("id"))
     joined = lookup_join(rows, spark.range(40_000).withColumn("value", F.col("id") + 1), ["id"])
     assert largest_share_of_a_task(joined) < 0.2
 

@@ -16,6 +16,8 @@ from feedwright.operators.spread import lookup_join
 from feedwright.schemas import TABLES
 from feedwright.storage import VersionedFolder, write_once
 
+_RANGES = "feed STRING, start_seq BIGINT, end_seq BIGINT, n_logged BIGINT"
+
 
 def trim_log(log: DataFrame, positions: DataFrame, output: str) -> DataFrame:
     """Apply retention: write the records that are not committed yet as a new log, and return it."""
@@ -41,7 +43,7 @@ class ConsumeCycle:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.ranges = VersionedFolder(spark, f"{path}/ranges", "feed STRING, start_seq BIGINT, end_seq BIGINT, n_logged BIGINT")
+        self.ranges = VersionedFolder(spark, f"{path}/ranges", _RANGES)
         self.delivered = VersionedFolder(spark, f"{path}/delivered", TABLES["feed_log"])
         self.positions = VersionedFolder(spark, f"{path}/positions", TABLES["feed_positions"])
         self.trimmed_log = VersionedFolder(spark, f"{path}/log", TABLES["feed_log"])
@@ -86,7 +88,8 @@ class ConsumeCycle:
             .agg(F.count("*").alias("n_delivered"), F.sum(byte_length("payload")).alias("n_bytes"))
         )
         feeds = self.ranges.read().join(volumes, "feed", "left").fillna(0, ["n_delivered", "n_bytes"])
-        return feeds.select("feed", "start_seq", "end_seq", "n_delivered", "n_bytes", F.col("n_logged").alias("n_trimmed"))
+        n_trimmed = F.col("n_logged").alias("n_trimmed")
+        return feeds.select("feed", "start_seq", "end_seq", "n_delivered", "n_bytes", n_trimmed)
 
     @staticmethod
     def _after(step: VersionedFolder) -> DataFrame:

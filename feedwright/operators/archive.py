@@ -86,12 +86,12 @@ def reconcile(log: DataFrame, lines: DataFrame, manifest: DataFrame) -> DataFram
         .groupBy(*keys)
         .agg(F.min("seq").alias("first_seq"), F.count_distinct("seq").alias("n_logged"))
     )
-    archived = (
-        repair_timestamps(validate_lines(listed_lines(lines, manifest)))
+    digests = materialize(
+        repair_timestamps(validate_lines(lines))
         .where(F.col("verdict") == OK)
-        .groupBy("feed", F.col("timestamp").alias("ts"), fingerprint("rsvp").alias("text"))
-        .agg(F.count("*").alias("n_archived"))
+        .select("file_id", "feed", F.col("timestamp").alias("ts"), fingerprint("rsvp").alias("text"))
     )
+    archived = listed_lines(digests, manifest).groupBy(*keys).agg(F.count("*").alias("n_archived"))
     counts = logged.join(archived, keys, "left").fillna(0, ["n_archived"])
     faults = materialize(counts.where(F.col("n_logged") != F.col("n_archived")))
     with_text = lookup_join(records, faults, keys, "inner")

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.clock import plus_seconds
-from feedwright.functions.text import byte_length, fingerprint
-from feedwright.operators.offsets import BEFORE_FIRST, position, with_position
+from feedwright.operators.offsets import BEFORE_FIRST, digest_payloads, position, with_position
 from feedwright.operators.scan import max_before, min_after, running, sum_after, sum_before
 
 
@@ -73,8 +72,7 @@ def settle_records(log: DataFrame, commits: DataFrame) -> DataFrame:
     the records, after those of their own offset, so no record is ever paired with a commit.
     """
     records = (
-        log.where(F.col("ts").isNotNull())
-        .select("feed", "seq", "ts", fingerprint("payload").alias("text"), byte_length("payload").alias("n_bytes"))
+        digest_payloads(log.where(F.col("ts").isNotNull()))
         .distinct()
         .groupBy("feed", "seq", "ts")
         .agg(F.count("*").alias("n_records"), F.sum("n_bytes").alias("n_bytes"))

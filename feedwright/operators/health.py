@@ -17,8 +17,8 @@ def succeeded(http_status: str = "http_status") -> Column:
 
 def endpoint_health(responses: DataFrame) -> DataFrame:
     """Per feed: how many responses failed or held no text, and the longest run of failures."""
-    has_text = F.coalesce(F.col("body").rlike(r"[^\r\n]"), F.lit(False))
-    outcomes = responses.select("feed", "received_at", "response_id", succeeded().alias("ok"), has_text.alias("has_text"))
+    has_text = F.coalesce(F.col("body").rlike(r"[^\r\n]"), F.lit(False)).alias("has_text")
+    outcomes = responses.select("feed", "received_at", "response_id", succeeded().alias("ok"), has_text)
     ok = F.col("ok")
     runs = (
         running(outcomes, ["feed"], ["received_at", "response_id"], run_no=sum_before(ok.cast("long")))

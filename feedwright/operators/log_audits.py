@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.functions.text import byte_length, fingerprint
-from feedwright.operators.offsets import latest_offsets, with_position
+from feedwright.operators.offsets import digest_payloads, latest_offsets, with_position
 from feedwright.operators.scan import count_before, max_before, running
 from feedwright.storage import materialize
 
@@ -34,7 +33,7 @@ def plan_batches(log: DataFrame, positions: DataFrame, batch_size: int = 100) ->
 
 def find_reused_offsets(log: DataFrame) -> DataFrame:
     """The offsets that name more than one different record, as after a source restarts from 0."""
-    variants = log.groupBy("feed", "seq", "ts", fingerprint("payload")).agg(F.count("*").alias("n_rows"))
+    variants = digest_payloads(log).groupBy("feed", "seq", "ts", "text").agg(F.count("*").alias("n_rows"))
     return (
         variants.groupBy("feed", "seq")
         .agg(
@@ -50,17 +49,15 @@ def find_reused_offsets(log: DataFrame) -> DataFrame:
 def consumer_lag(log: DataFrame, positions: DataFrame, commits: DataFrame) -> DataFrame:
     """How far the consumer is behind on each feed of the log, in offsets, records, bytes and age.
 
-    The position is the further of the stored one and the commit history. The log is read once:
-    committed rows collapse to one row per feed before the shuffle, and waiting rows to a digest.
+    The position is the further of the stored one and the commit history. Texts are replaced by their
+    digests, and a feed's committed rows collapse into one before they are aggregated.
     """
     reached = materialize(latest_offsets(commits, positions).withColumnRenamed("latest_seq", "committed"))
-    waiting_record = F.when(
-        F.col("seq") > F.col("committed"),
-        F.struct("seq", "ts", fingerprint("payload").alias("text"), byte_length("payload").alias("n_bytes")),
-    )
+    digests = digest_payloads(log)
+    waiting = F.when(F.col("seq") > F.col("committed"), F.struct(*digests.drop("feed").columns))
     records = (
-        with_position(log, reached)
-        .groupBy("feed", "committed", waiting_record.alias("waiting"))
+        with_position(digests, reached)
+        .groupBy("feed", "committed", waiting.alias("waiting"))
         .agg(F.max("seq").alias("seq"))
     )
     return records.groupBy("feed", "committed").agg(

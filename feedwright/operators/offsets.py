@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.clock import ingest_timestamp
+from feedwright.functions.text import byte_length, fingerprint
 from feedwright.operators.scan import count_before, running, sum_before
 from feedwright.operators.spread import explode_range, lookup_join
 from feedwright.storage import materialize
@@ -27,6 +28,12 @@ def position(offset: Column | str) -> Column:
     return F.coalesce(offset, F.lit(BEFORE_FIRST).cast("long"))
 
 
+def digest_payloads(log: DataFrame) -> DataFrame:
+    """The log with each payload replaced by its digest ``text`` and its ``n_bytes``, for cheap shuffles."""
+    payload = F.col("payload")
+    return log.select("feed", "seq", "ts", fingerprint(payload).alias("text"), byte_length(payload).alias("n_bytes"))
+
+
 def assign_offsets(lines: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     """Add ``seq``, which numbers each feed's lines in arrival order; copies of a line count once.
 
@@ -124,7 +131,8 @@ def seek_by_time(log: DataFrame, times: Sequence[datetime]) -> DataFrame:
     not multiplied by the number of times.
     """
     seeks = {f"first_{i}": F.lit(time) for i, time in enumerate(times)}
-    firsts = log.groupBy("feed").agg(
+    offsets = materialize(log.groupBy("feed", "seq").agg(F.max("ts").alias("ts")))
+    firsts = offsets.groupBy("feed").agg(
         *(F.min(F.when(F.col("ts") >= time, F.col("seq"))).alias(first) for first, time in seeks.items())
     )
     answers = (
@@ -135,8 +143,8 @@ def seek_by_time(log: DataFrame, times: Sequence[datetime]) -> DataFrame:
         )
         for first, time in seeks.items()
     )
-    offsets = lookup_join(log.select("feed", "seq").distinct(), materialize(firsts), ["feed"])
-    return offsets.groupBy("feed", *seeks).agg(F.array(*answers).alias("seeks")).select("feed", F.inline("seeks"))
+    feeds = lookup_join(offsets, materialize(firsts), ["feed"]).groupBy("feed", *seeks)
+    return feeds.agg(F.array(*answers).alias("seeks")).select("feed", F.inline("seeks"))
 
 
 def append_lines(log: DataFrame, positions: DataFrame, lines: DataFrame) -> DataFrame:

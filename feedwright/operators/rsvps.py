@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.json_fields import evaluate_once, parse_objects
 from feedwright.operators.offsets import ARRIVAL_ORDER
-from feedwright.operators.scan import OrderedSlices, max_before, min_after, running
+from feedwright.operators.scan import max_before, min_after, running, running_in_steps
 
 OK = "ok"
 VERSION_ORDER = ("modified_at", "line_id")
@@ -73,13 +73,15 @@ def response_history(rsvps: DataFrame) -> DataFrame:
     versions = rsvps.groupBy("rsvp_id", "modified_at").agg(
         F.max_by(F.struct("response", "guests"), "line_id").alias("answer")
     )
-    version = F.struct("rsvp_id", "modified_at", "answer")
-    starts_period = ~(F.col("before.rsvp_id").eqNullSafe(F.col("rsvp_id")) & (F.col("before.answer") == F.col("answer")))
-    periods = (
-        OrderedSlices.cut(versions, [], ["rsvp_id", "modified_at"])
-        .running(before=max_before(version))
-        .running(next=min_after(F.when(starts_period, F.struct("rsvp_id", "modified_at"))))
-        .result()
+    order = ["rsvp_id", "modified_at"]
+    same_rsvp = F.col("before.rsvp_id").eqNullSafe(F.col("rsvp_id"))
+    starts_period = ~(same_rsvp & (F.col("before.answer") == F.col("answer")))
+    periods = running_in_steps(
+        versions,
+        [],
+        order,
+        {"before": max_before(F.struct(*order, "answer"))},
+        {"next": min_after(F.when(starts_period, F.struct(*order)))},
     )
     return periods.where(starts_period).select(
         "rsvp_id",

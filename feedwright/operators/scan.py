@@ -8,10 +8,8 @@ carried in through a table with at most two rows per slice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -64,72 +62,61 @@ def running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **folds: F
     drop or merge copies first. The slices are computed when this is called; pass only the columns
     that are needed afterwards.
     """
-    return OrderedSlices.cut(rows, by, order).running(**folds).result()
+    return running_in_steps(rows, by, order, folds)
 
 
-@dataclass(frozen=True)
-class OrderedSlices:
-    """Rows that were cut into slices once, for folds that build on the results of earlier folds."""
-
-    rows: DataFrame
-    by: Sequence[str]
-    order: Sequence[str]
-    n_slices: int
-
-    @classmethod
-    def cut(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedSlices:
-        """Cut ``rows`` into slices and checkpoint them.
-
-        Range borders come from a sample. The checkpoint pins them, so every later stage, and every
-        retry after a lost executor, finds a row in the same slice. Adaptive execution merges small
-        slices; if it leaves just one, as for a small micro-batch, no further shuffle is needed.
-        """
-        ranged = rows.repartitionByRange(*by, *_directed(order, backwards=False))
-        sliced = ranged.withColumn(_SLICE, F.spark_partition_id())
-        if not by:
-            sliced, by = sliced.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
-        sliced = materialize(sliced)
-        n_slices = sliced.rdd.getNumPartitions()
-        return cls(sliced if n_slices > 1 else sliced.coalesce(1), by, order, n_slices)
-
-    def running(self, **folds: Fold) -> OrderedSlices:
-        """Add one column per fold."""
-        keys = [*self.by, _SLICE]
-        within = self.rows.withColumns(
+def running_in_steps(rows: DataFrame, by: Sequence[str], order: Sequence[str], *steps: Mapping[str, Fold]) -> DataFrame:
+    """Like ``running``, but the folds of each step may use the columns that earlier steps added."""
+    sliced = _cut_into_slices(rows, by, order)
+    n_slices, groups = sliced.rdd.getNumPartitions(), list(by) or [_WHOLE_TABLE]
+    placed = sliced.repartitionById(n_slices, _SLICE) if n_slices > 1 else sliced
+    for folds in steps:
+        within = placed.withColumns(
             {
-                name: fold.aggregate(fold.value).over(_preceding(keys, self.order, fold.looks_ahead))
+                name: fold.aggregate(fold.value).over(_preceding([*groups, _SLICE], order, fold.looks_ahead))
                 for name, fold in folds.items()
             }
         )
-        if self.n_slices > 1:
-            same_slice = reduce(and_, (F.col(key).eqNullSafe(F.col(_carried(key))) for key in keys))
-            carried = within.join(F.broadcast(self._carries(folds)), same_slice, "left")
+        if n_slices > 1:
+            same_slice = F.struct(*groups, _SLICE) == F.col("_carried_to")
+            carried = within.join(F.broadcast(_carries(sliced, groups, folds)), same_slice, "left")
         else:
-            carried = within.withColumns({_carried(name): F.lit(None) for name in folds})
-        merged = {name: fold.merge(F.col(name), F.col(_carried(name))) for name, fold in folds.items()}
-        return replace(self, rows=carried.withColumns(merged).select(*within.columns))
+            carried = within.withColumns({f"_carried_{name}": F.lit(None) for name in folds})
+        merged = {name: fold.merge(F.col(name), F.col(f"_carried_{name}")) for name, fold in folds.items()}
+        sliced = placed = carried.withColumns(merged).select(*within.columns)
+    return placed.drop(_SLICE, _WHOLE_TABLE)
 
-    def result(self) -> DataFrame:
-        return self.rows.drop(_SLICE, _WHOLE_TABLE)
 
-    def _carries(self, folds: dict[str, Fold]) -> DataFrame:
-        """For the groups that span several slices, each fold over the slices before or after.
+def _cut_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Range-partition the rows, and number each with its partition.
+
+    Range borders come from a sample. The checkpoint pins them, so every later stage, and every retry
+    after a lost executor, finds a row in the same slice. Adaptive execution merges small slices; if
+    it leaves just one, as for a small micro-batch, nothing has to be carried.
+    """
+    ranged = rows.repartitionByRange(*by, *_directed(order, backwards=False))
+    sliced = ranged.withColumn(_SLICE, F.spark_partition_id())
+    return materialize(sliced if by else sliced.withColumn(_WHOLE_TABLE, F.lit(True)))
 
-        Only the first and the last group of a slice can reach beyond it. So the size of this table
-        is bounded by the number of shuffle partitions, whatever the size of the data.
-        """
-        totals = self.rows.groupBy(*self.by, _SLICE).agg(
-            *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
-        )
-        carries = totals.select(
-            *(F.col(key).alias(_carried(key)) for key in [*self.by, _SLICE]),
-            *(
-                fold.aggregate(name).over(_preceding(self.by, [_SLICE], fold.looks_ahead)).alias(_carried(name))
-                for name, fold in folds.items()
-            ),
-            F.count("*").over(Window.partitionBy(*self.by)).alias("_n_slices"),
-        )
-        return carries.where(F.col("_n_slices") > 1).drop("_n_slices")
+
+def _carries(sliced: DataFrame, groups: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """For the groups that span several slices, each fold over the slices before or after.
+
+    Only the first and the last group of a slice can reach beyond it. So the size of this table is
+    bounded by the number of shuffle partitions, whatever the size of the data.
+    """
+    totals = sliced.groupBy(*groups, _SLICE).agg(
+        *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
+    )
+    carries = totals.select(
+        F.struct(*groups, _SLICE).alias("_carried_to"),
+        F.count("*").over(Window.partitionBy(*groups)).alias("_n_slices"),
+        *(
+            fold.aggregate(name).over(_preceding(groups, [_SLICE], fold.looks_ahead)).alias(f"_carried_{name}")
+            for name, fold in folds.items()
+        ),
+    )
+    return carries.where(F.col("_n_slices") > 1).drop("_n_slices")
 
 
 def _preceding(by: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
@@ -141,9 +128,5 @@ def _directed(order: Sequence[str], backwards: bool) -> list[Column]:
     return [F.desc_nulls_first(name) if backwards else F.asc_nulls_last(name) for name in order]
 
 
-def _carried(name: str) -> str:
-    return f"_carried_{name}"
-
-
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))

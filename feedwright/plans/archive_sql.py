@@ -30,7 +30,8 @@ WITH {_VALIDATED}
 SELECT file_id, line_no, instant AS "timestamp", rsvp, repaired FROM records"""
 
 ARCHIVE_FILE_AUDIT = """
-SELECT file_id, CASE WHEN listed IS NULL THEN 'orphan' WHEN count(line_no) = 0 THEN 'missing' ELSE 'complete' END AS state,
+SELECT file_id,
+       CASE WHEN listed IS NULL THEN 'orphan' WHEN count(line_no) = 0 THEN 'missing' ELSE 'complete' END AS state,
        count(line_no) AS n_lines, (coalesce(sum(strlen(json_line)), 0) + count(line_no))::BIGINT AS n_bytes
 FROM archive_lines FULL JOIN (SELECT DISTINCT file_id, true AS listed FROM archive_manifest) USING (file_id)
 GROUP BY file_id, listed"""

@@ -9,7 +9,8 @@ INGEST_TIMESTAMP = """SELECT line_id, date_trunc('second', received_at) AS "time
 SPLIT_LINES = r"""
 SELECT response_id, generate_subscripts(lines, 1) - 1 AS line_no, unnest(lines) AS line
 FROM (
-  SELECT response_id, string_split(regexp_replace(regexp_replace(body, '\r\n?', chr(10), 'g'), '\n\z', ''), chr(10)) AS lines
+  SELECT response_id,
+         string_split(regexp_replace(regexp_replace(body, '\r\n?', chr(10), 'g'), '\n\z', ''), chr(10)) AS lines
   FROM feed_responses WHERE body <> '')"""
 
 HTTP_FEED_TO_JSON = f"""
@@ -32,6 +33,8 @@ FROM runs GROUP BY feed"""
 FEED_OUTAGES = """
 SELECT *, silent_until IS NULL AS ongoing
 FROM (
-  SELECT feed, received_at AS silent_from, lead(received_at) OVER (PARTITION BY feed ORDER BY received_at) AS silent_until
+  SELECT feed, received_at AS silent_from,
+         lead(received_at) OVER (PARTITION BY feed ORDER BY received_at) AS silent_until
   FROM (SELECT DISTINCT feed, received_at FROM feed_lines WHERE received_at IS NOT NULL))
-WHERE epoch_us(coalesce(silent_until, (SELECT max(received_at) FROM feed_lines))) - epoch_us(silent_from) > 3600000000"""
+WHERE epoch_us(coalesce(silent_until, (SELECT max(received_at) FROM feed_lines)))
+      - epoch_us(silent_from) > 3600000000"""

@@ -64,8 +64,8 @@ starts AS (
   SELECT * FROM versions WINDOW w AS (PARTITION BY rsvp_id ORDER BY modified_at)
   QUALIFY row_number() OVER w = 1 OR response IS DISTINCT FROM lag(response) OVER w
        OR guests IS DISTINCT FROM lag(guests) OVER w)
-SELECT rsvp_id, modified_at AS valid_from, lead(modified_at) OVER (PARTITION BY rsvp_id ORDER BY modified_at) AS valid_to,
-       response, guests
+SELECT rsvp_id, modified_at AS valid_from,
+       lead(modified_at) OVER (PARTITION BY rsvp_id ORDER BY modified_at) AS valid_to, response, guests
 FROM starts"""
 
 LATE_RSVP_AUDIT = f"""

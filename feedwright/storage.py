@@ -118,7 +118,8 @@ class VersionedFolder:
 
     def read_before(self, version: int) -> DataFrame:
         """The rows of the finished versions below ``version``."""
-        return self.read_folders(folder for number, folder in self.finished().items() if number < version).drop("version")
+        earlier = (folder for number, folder in self.finished().items() if number < version)
+        return self.read_folders(earlier).drop("version")
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows, with their ``version``, in some version folders or partition folders of them."""

@@ -22,6 +22,15 @@ from feedwright.storage import UpsertTable, VersionedFolder, materialize
 from feedwright.streaming.lifecycle import for_each_batch
 from feedwright.streaming.sinks import to_table
 
+_NUMBERED_LINES = f"{TABLES['feed_lines']}, seq BIGINT"
+_MARKS = "feed STRING, latest_seq BIGINT, last_line_id BIGINT"
+_JUDGED_COMMITS = f"{TABLES['feed_commits']}, prev_seq BIGINT, in_order BOOLEAN"
+_POSITIONS = (
+    f"{TABLES['feed_positions']}, n_accepted BIGINT, n_rejected BIGINT, first_rejected_no BIGINT, last_commit_no BIGINT"
+)
+_EVENTS = "feed STRING, seq BIGINT, at TIMESTAMP, batch_id BIGINT"
+_MATCHES = "batch_id BIGINT, feed STRING, committed_at TIMESTAMP, timed_out BOOLEAN"
+
 
 class OffsetAssigner:
     """Numbers each feed's lines without gaps, across micro-batches and restarts.
@@ -31,8 +40,8 @@ class OffsetAssigner:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._numbered = VersionedFolder(spark, f"{path}/numbered", f"{TABLES['feed_lines']}, seq BIGINT")
-        self._marks = UpsertTable(spark, f"{path}/marks", "feed STRING, latest_seq BIGINT, last_line_id BIGINT", ["feed"])
+        self._numbered = VersionedFolder(spark, f"{path}/numbered", _NUMBERED_LINES)
+        self._marks = UpsertTable(spark, f"{path}/marks", _MARKS, ["feed"])
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         return for_each_batch(lines, self.apply, checkpoint, available_now)
@@ -70,18 +79,8 @@ class CommitGuard:
     """Applies commits to a table of positions, and sets aside those that are unreadable or go backwards."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._judged = VersionedFolder(
-            spark,
-            f"{path}/commits",
-            f"{TABLES['feed_commits']}, prev_seq BIGINT, in_order BOOLEAN",
-        )
-        self._positions = UpsertTable(
-            spark,
-            f"{path}/positions",
-            "feed STRING, committed BIGINT, n_accepted BIGINT, n_rejected BIGINT, "
-            "first_rejected_no BIGINT, last_commit_no BIGINT",
-            ["feed"],
-        )
+        self._judged = VersionedFolder(spark, f"{path}/commits", _JUDGED_COMMITS)
+        self._positions = UpsertTable(spark, f"{path}/positions", _POSITIONS, ["feed"])
 
     def start(self, commits: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         return for_each_batch(commits, self.apply, checkpoint, available_now)
@@ -128,13 +127,8 @@ class CommitMatcher:
 
     def __init__(self, spark: SparkSession, path: str, within_seconds: int = 300) -> None:
         self._within_seconds = within_seconds
-        self._journal = VersionedFolder(spark, f"{path}/journal", "feed STRING, seq BIGINT, at TIMESTAMP, batch_id BIGINT")
-        self._matches = UpsertTable(
-            spark,
-            f"{path}/matches",
-            "batch_id BIGINT, feed STRING, committed_at TIMESTAMP, timed_out BOOLEAN",
-            ["batch_id"],
-        )
+        self._journal = VersionedFolder(spark, f"{path}/journal", _EVENTS)
+        self._matches = UpsertTable(spark, f"{path}/matches", _MATCHES, ["batch_id"])
 
     def start(
         self, batches: DataFrame, commits: DataFrame, checkpoint: str, available_now: bool = False

@@ -35,7 +35,8 @@ class Throughput:
             F.count_if(is_keep_alive("rsvp")).alias("n_blank"),
             F.sum(byte_length("rsvp")).alias("n_bytes"),
         )
-        return to_table(windows.withColumn("window_start", F.col("window.start")), self._table, checkpoint, available_now)
+        changes = windows.withColumn("window_start", F.col("window.start"))
+        return to_table(changes, self._table, checkpoint, available_now)
 
     def read(self) -> DataFrame:
         return self._table.read()

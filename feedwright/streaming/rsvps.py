@@ -31,7 +31,8 @@ class CurrentRsvps:
         return for_each_batch(lines, self.apply, checkpoint, available_now)
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
-        self._table.upsert(current_versions(parse_rsvps(lines), "response", "guests", "member_id", "event_id"), batch_id)
+        newest = current_versions(parse_rsvps(lines), "response", "guests", "member_id", "event_id")
+        self._table.upsert(newest, batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -58,10 +59,11 @@ class TrendingEvents:
         self._table = UpsertTable(spark, path, schema, ["event_id", "window_start"])
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+        window = F.window("modified_at", self._window, self._slide)
         answers = (
             parse_rsvps(lines)
             .where(said_yes() & F.col("event_id").isNotNull())
-            .select("event_id", "rsvp_id", F.window("modified_at", self._window, self._slide).start.alias("window_start"))
+            .select("event_id", "rsvp_id", window.start.alias("window_start"))
         )
         counts = (
             first_of_each(answers, answers.columns, self._remember)

@@ -6,6 +6,7 @@ choices, so that ties, copies and boundary cases occur often.
 
 from __future__ import annotations
 
+import itertools
 import json
 import random
 from datetime import UTC, datetime, timedelta
@@ -200,17 +201,20 @@ def _archive_manifest(rng: random.Random) -> list[tuple]:
 
 def _source_specs(rng: random.Random) -> list[tuple]:
     formats = ["random_alpha", "random_alpha", "Random_ALPHA", "rsvp_feed", "RSVP_feed", "random_alpha ", "", None]
-    lengths = [None, "5", "5", "+3", "-0", "0", "007", "40", "-1", "5.0", " 5", "5\n", "", "\u0665", "2147483648", "9" * 30]
+    lengths = [None, "5", "5", "+3", "-0", "0", "007", "40", "-1"]
+    lengths += ["5.0", " 5", "5\n", "", "\u0665", "2147483648", "9" * 30]
     definitions = [(name, length, None) for name in formats for length in lengths]
-    definitions += [(name, length, schema) for name in formats[2:4] for length in (None, "x", "5") for schema in ("", "a INT")]
+    definitions += itertools.product(formats[2:4], [None, "x", "5"], ["", "a INT"])
     counts = [None, -1, 0, 1, 2, 3, 700]
     specs = [(i, *definition, _time(rng, 1, 9), rng.choice(counts)) for i, definition in enumerate(definitions)]
-    return specs + [(900, "random_alpha", "2147483647", None, None, 0), (901, "random_alpha", "1", None, at(0.9), 40_000)]
+    longest = (900, "random_alpha", "2147483647", None, None, 0)
+    busiest = (901, "random_alpha", "1", None, at(0.9), 40_000)
+    return [*specs, longest, busiest]
 
 
 def _alpha_records(rng: random.Random) -> list[tuple]:
     values = [None, "", "abc", "aaaaa", "Zz019", "zz019", "abcd ", "abcdé", "abcd\n", "0123456"]
-    times = [None, at(7.179575), datetime(1970, 1, 20, 17, 21, 7, 207_000, UTC), datetime(1969, 12, 31, 23, 59, 59, 5, UTC)]
+    times = [None, at(7.179575), *(datetime.fromtimestamp(seconds, UTC) for seconds in (1_704_067.207, -0.5))]
     records = [(rng.choice([1, rng.randrange(16), 5_000]), rng.choice(times), rng.choice(values)) for _ in range(400)]
     return records + [(6_000, None, None), (6_001, None, "")]
 

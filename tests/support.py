@@ -57,7 +57,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def arrow_table(schema: str, rows: Sequence[tuple]) -> pa.Table:
     """Rows under a schema that is given as DDL, or as the name of a table."""
     fields = [column.split() for column in TABLES.get(schema, schema).split(", ")]
-    return pa.table({name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)})
+    return pa.table(
+        {name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)}
+    )
 
 
 def table_of(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:

@@ -32,7 +32,8 @@ def test_the_repaired_archive_is_json_lines_with_true_times(spark, tmp_path):
     shrunk = [record("1970-01-20T17:21:07.207Z"), record("1970-01-20T22:51:07.207+05:30")]
     repaired = repair_archive(archive_of(spark, {1: shrunk}), str(tmp_path))
     assert rows_of(repaired.select("timestamp", "repaired")) == {(datetime(2024, 1, 1, 0, 0, 7, tzinfo=UTC), True): 2}
-    lines = [json.loads(line) for file in tmp_path.glob("*/*/verdict=ok/*.json") for line in file.read_text().splitlines()]
+    files = tmp_path.glob("*/*/verdict=ok/*.json")
+    lines = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     assert [(line["timestamp"], line["rsvp"]) for line in lines] == [("2024-01-01T00:00:07.000Z", "x")] * 2
 
 

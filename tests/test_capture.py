@@ -12,7 +12,13 @@ import pytest
 
 from feedwright.schemas import RSVP_RECORD, SchemaError
 from feedwright.sources.tables import stream_table
-from feedwright.streaming.capture import FAILED_RESPONSE, TRACED_RECORD, capture_landed, capture_lines, capture_responses
+from feedwright.streaming.capture import (
+    FAILED_RESPONSE,
+    TRACED_RECORD,
+    capture_landed,
+    capture_lines,
+    capture_responses,
+)
 from feedwright.streaming.lifecycle import finish
 from feedwright.streaming.sinks import read_files, to_files
 from tests.odd_tables import AWKWARD_TEXTS
@@ -114,7 +120,8 @@ def test_failed_responses_are_reported_and_never_ingested(spark, paths, tmp_path
         land(Path(source), "feed_responses", responses)
         finish(*capture_responses(spark, source, output, failures, checkpoint, available_now=True))
     assert rows_of(read_files(spark, output, RSVP_RECORD)) == Counter((at(1), line) for line in ("a", "", "b"))
-    assert rows_of(read_files(spark, failures, FAILED_RESPONSE)) == Counter([(2, "f", at(2), 503), (3, "g", None, None)])
+    reported = read_files(spark, failures, FAILED_RESPONSE)
+    assert rows_of(reported) == Counter([(2, "f", at(2), 503), (3, "g", None, None)])
 
 
 def test_landed_files_are_read_once_each_in_bounded_batches(spark, paths):

@@ -42,7 +42,8 @@ def test_capture_commands(spark, tmp_path, run, command, file_format):
     (tmp_path / "texts").mkdir()
     (tmp_path / "texts" / "body").write_text("hello\n")
     run(f"{command} --output @output --checkpoint @checkpoint --once")
-    assert rows_of(read_files(spark, str(tmp_path / "output"), RSVP_RECORD, file_format).select("rsvp")) == {("hello",): 1}
+    captured = read_files(spark, str(tmp_path / "output"), RSVP_RECORD, file_format)
+    assert rows_of(captured.select("rsvp")) == {("hello",): 1}
 
 
 def test_log_commands(spark, tmp_path, run, capsys):

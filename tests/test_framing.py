@@ -23,7 +23,8 @@ def expected_lines(chunks: list[dict], with_tail: bool) -> Counter:
         for line_no, line in enumerate(re.finditer(rb"([^\r\n]*)(\r\n|\r|\n|\Z)", body)):
             if line[2] or (with_tail and line[1]):
                 arrived = arrivals[min(line.start(2), len(body) - 1)]
-                lines[connection, line_no, arrived and arrived.replace(microsecond=0), line[1].decode(errors="replace")] += 1
+                second = arrived and arrived.replace(microsecond=0)
+                lines[connection, line_no, second, line[1].decode(errors="replace")] += 1
     return lines
 
 

@@ -93,7 +93,7 @@ def test_only_spaces_and_tabs_make_a_keep_alive(spark):
     ("accessor", "expected"),
     [
         ("integer", {"2": 2, "-0": 0, "9223372036854775807": 2**63 - 1}),
-        ("number", {"2": 2.0, "-0": 0.0, "9223372036854775807": 2.0**63, "9223372036854775808": 2.0**63, "2.0": 2.0, "2e0": 2.0}),
+        ("number", {text: float(text) for text in ["2", "-0", str(2**63 - 1), str(2**63), "2.0", "2e0"]}),
         ("string", {'"2"': "2", '""': "", '"\\u00e9"': "é"}),
         ("strings", {"[]": [], '["a",1,null,["b"],{},true,"a"]': ["a", None, None, None, None, None, "a"]}),
     ],
@@ -123,11 +123,14 @@ def test_a_filtered_query_parses_once_and_extracts_only_its_fields(spark, odd_di
 
 
 def test_records_are_bound_by_name(spark):
-    rows = table_of(spark, "extra INT, value STRING, timestamp TIMESTAMP", [(1, "a", datetime(2024, 1, 1, 0, 0, 7, 9, UTC))])
+    stamp = datetime(2024, 1, 1, 0, 0, 7, 179_575, UTC)
+    rows = table_of(spark, "extra INT, value STRING, timestamp TIMESTAMP", [(1, "a", stamp)])
     assert rows_of(as_alpha_records(rows)) == Counter([(1_704_067_207, "a")])
 
 
-@pytest.mark.parametrize("schema", ["timestamp TIMESTAMP", "timestamp BIGINT, rsvp STRING", "timestamp TIMESTAMP, rsvp INT"])
+@pytest.mark.parametrize(
+    "schema", ["timestamp TIMESTAMP", "timestamp BIGINT, rsvp STRING", "timestamp TIMESTAMP, rsvp INT"]
+)
 def test_a_missing_or_ill_typed_column_is_an_error(spark, schema):
     with pytest.raises(SchemaError):
         as_rsvp_records(table_of(spark, schema, []))

@@ -28,9 +28,8 @@ def checked_forecast(spark, folder: str) -> pd.DataFrame:
     first_day, last_day = (pick(hour for _, hour in counts).replace(hour=0) for pick in (min, max))
     earlier = Counter(feed for feed, hour in counts.elements() if hour < last_day)
     hours = [last_day + timedelta(hours=hour) for hour in range(24)]
-    found = pd.DataFrame(
-        rows_of(predictions.feed_volume_forecast(spark, folder)).elements(), columns=["feed", "hour", "actual", "forecast"]
-    )
+    rows = rows_of(predictions.feed_volume_forecast(spark, folder)).elements()
+    found = pd.DataFrame(rows, columns=["feed", "hour", "actual", "forecast"])
     expected = Counter((feed, hour, counts[feed, hour]) for feed in earlier for hour in hours)
     assert Counter(zip(found.feed, found.hour, found.actual)) == expected
     assert np.isfinite(found.forecast).all() and (found.forecast >= 0).all()
@@ -74,7 +73,8 @@ def checked_scores(spark, folder: str) -> pd.DataFrame:
 def test_cancellation_scores_rank_well_and_are_calibrated(spark, scale):
     found = checked_scores(spark, data_dir(scale))
     n_cancelled, n_kept = found.cancelled.sum(), (~found.cancelled).sum()
-    area_under_roc = (found.score.rank()[found.cancelled].sum() - n_cancelled * (n_cancelled + 1) / 2) / (n_cancelled * n_kept)
+    pairs_in_order = found.score.rank()[found.cancelled].sum() - n_cancelled * (n_cancelled + 1) / 2
+    area_under_roc = pairs_in_order / (n_cancelled * n_kept)
     assert area_under_roc >= 0.6
     assert abs(found.score.mean() - found.cancelled.mean()) <= 0.05
 
@@ -132,4 +132,5 @@ def test_recommendations_hit_twice_as_often_as_the_most_popular_groups(spark, sc
 def test_members_who_know_nearly_every_group_get_the_rest(spark, as_if_large):
     known = {1: set(range(40)), 2: set(range(2, 40)), 3: {0}, 4: {38, 39}}
     links = [(member, group, [None, "a", "b"][group % 3]) for member, groups in known.items() for group in groups]
-    checked_recommendations(recommend_groups(table_of(spark, "member_id BIGINT, group_id BIGINT, city STRING", links)), known)
+    found = recommend_groups(table_of(spark, "member_id BIGINT, group_id BIGINT, city STRING", links))
+    checked_recommendations(found, known)

@@ -100,7 +100,9 @@ def test_delay_quantiles_are_within_one_percent_of_rank(spark, tables_dir):
 
 
 def test_busy_groups_are_all_found(spark, tables_dir):
-    true_counts = exact("SELECT feed, group_id, count(*) FROM rsvps WHERE group_id IS NOT NULL GROUP BY ALL", tables_dir)
+    true_counts = exact(
+        "SELECT feed, group_id, count(*) FROM rsvps WHERE group_id IS NOT NULL GROUP BY ALL", tables_dir
+    )
     assert_busy_groups(rsvps.approx_busy_groups(spark, tables_dir), true_counts)
 
 

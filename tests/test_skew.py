@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from feedwright.operators.scan import OrderedSlices, count_before, max_before, min_after, running, sum_after, sum_before
+from feedwright.operators.scan import count_before, max_before, min_after, running, sum_after, sum_before
 from feedwright.operators.spread import explode_range, lookup_join
 from tests.support import plan_of, rows_of, session_settings, table_of
 
@@ -56,9 +56,9 @@ def test_folds_over_no_rows(spark, slicing):
 
 def test_one_group_is_shared_among_all_slices(spark, as_if_large):
     rows = spark.range(20_000).withColumns({"feed": F.lit("hot"), "time": F.lit(None).cast("timestamp")})
-    slices = OrderedSlices.cut(rows, ["feed"], ["time", "id"])
-    assert largest_share_of_a_task(slices.rows) < 0.4
-    assert slices.running(place=count_before()).result().where("place <> id").isEmpty()
+    numbered = running(rows, ["feed"], ["time", "id"], place=count_before())
+    assert largest_share_of_a_task(numbered.where("place = id")) < 0.4
+    assert numbered.where("place <> id").isEmpty()
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

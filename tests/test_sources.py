@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql.types import StructType
 
 from feedwright.functions.alphanumeric import alphanumeric_for_key
 from feedwright.operators.specs import check_specs
@@ -27,7 +28,7 @@ def test_a_definition_is_refused_exactly_when_its_verdict_is_not_ok(spark, odd_d
     for spec in check_specs(read_table(spark, odd_dir, "source_specs")).collect():
         definition = (spec.source_format, {"LEN": spec.len_option, "unknown": "x"}, spec.user_schema)
         if spec.verdict == "ok":
-            assert [column.split()[0] for column in check_definition(*definition).schema().split(", ")] == spec.field_names
+            assert StructType.fromDDL(check_definition(*definition).schema()).names == spec.field_names
         else:
             with pytest.raises(ValueError):
                 check_definition(*definition)
@@ -108,7 +109,7 @@ def test_streams_of_many_definitions_resume_with_the_same_values(spark, tmp_path
     finish(streams.start(specs, str(checkpoint), rows_per_batch=4))
     forget_last_commit(checkpoint)
     next(tmp_path.glob("output/records/version=2/*/_SUCCESS")).unlink()
-    assert sorted(seq for (seq,) in streams.records.read().where("spec_id = 1").select("seq").collect()) == list(range(8))
+    assert rows_of(streams.records.read().where("spec_id = 1").select("seq")) == Counter((seq,) for seq in range(8))
     finish(streams.start(specs, str(checkpoint)))
     expected = [(1, seq, at(0), alphanumeric_for_key(4, f"1:{seq}", 7)) for seq in range(10)] + [(2, 0, None, "")]
     assert rows_of(streams.records.read()) == Counter(expected)

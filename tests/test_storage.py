@@ -70,7 +70,9 @@ def test_an_older_row_does_not_replace_a_newer_one(spark, tmp_path):
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
     """A stand-in, since the checkpoint folder of a real session cannot be changed."""
     chosen = []
-    context = SimpleNamespace(master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None))
+    context = SimpleNamespace(
+        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None)
+    )
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 

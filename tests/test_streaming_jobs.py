@@ -73,7 +73,8 @@ def test_unfinished_lines_and_early_chunks_survive_a_restart(spark, odd_dir, tmp
 
 
 def test_a_crlf_may_span_micro_batches(spark, tmp_path):
-    waves = [{"feed_chunks": [(1, no, "f", None, chunk)]} for no, chunk in enumerate([b"a\r", None, b"\n\xc3", b"\xa9\rb"])]
+    chunks = [b"a\r", None, b"\n\xc3", b"\xa9\rb"]
+    waves = [{"feed_chunks": [(1, no, "f", None, chunk)]} for no, chunk in enumerate(chunks)]
     job = run_in_waves(spark, tmp_path, ChunkFramer, waves, crash=False)
     assert rows_of(job.read()) == Counter([(1, 0, "a"), (1, 1, "é")])
     assert rows_of(job.pending.read([3]).select("chunk_no", "chunk", "next_line_no")) == Counter([(3, b"b", 2)])
@@ -91,7 +92,8 @@ def test_a_late_line_gets_the_next_offset_even_after_a_crash_between_writes(spar
 def test_rejected_commits_are_quarantined_with_the_position_that_they_met(spark, tmp_path):
     commits = [("f", no, seq, None) for no, seq in enumerate([3, 3, 1, 2, None, 4])]
     job = run_in_waves(spark, tmp_path, CommitGuard, [{"feed_commits": commits[:3]}, {"feed_commits": commits[2:]}])
-    assert rows_of(job.quarantine().select("commit_no", "seq", "prev_seq")) == Counter([(2, 1, 3), (3, 2, 3), (4, None, 3)])
+    rejected = job.quarantine().select("commit_no", "seq", "prev_seq")
+    assert rows_of(rejected) == Counter([(2, 1, 3), (3, 2, 3), (4, None, 3)])
     assert rows_of(job.read()) == Counter([("f", 4, 3, 3, 2)])
 
 
@@ -122,7 +124,8 @@ def test_a_late_line_bridges_two_sessions(spark, tmp_path):
 
 
 def test_a_limit_on_lateness_closes_old_windows(spark, tmp_path):
-    waves = [{"feed_lines": [(no, "f", at(seconds), "x") for no, seconds in wave]} for wave in ([(1, 0), (2, 9_000)], [(3, 1)])]
+    on_time, too_late = [(1, "f", at(0), "x"), (2, "f", at(9_000), "x")], [(3, "f", at(1), "x")]
+    waves = [{"feed_lines": on_time}, {"feed_lines": too_late}]
     job = run_in_waves(spark, tmp_path, Throughput, waves, crash=False, max_lateness="1 hour")
     assert rows_of(job.read().select("window_start", "n_lines")) == Counter([(at(0), 1), (at(9_000), 1)])
 
@@ -138,7 +141,8 @@ def test_an_alert_is_raised_during_a_stall_and_cleared_after_it(spark, tmp_path)
 def test_a_heartbeat_raises_alerts_when_all_feeds_are_silent(spark, tmp_path):
     land(tmp_path / "lines", "feed_lines", [(1, "only", at(0), "")])
     job = StallAlerts(spark, str(tmp_path / "output"))
-    query = job.start(with_heartbeat(stream_table(spark, str(tmp_path / "lines"), "feed_lines")), str(tmp_path / "checkpoint"))
+    lines = with_heartbeat(stream_table(spark, str(tmp_path / "lines"), "feed_lines"))
+    query = job.start(lines, str(tmp_path / "checkpoint"))
     try:
         deadline = time.monotonic() + 90
         while job.read().isEmpty() and query.isActive and time.monotonic() < deadline:

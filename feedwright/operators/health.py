@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions.clock import HOUR_SECONDS, period_number, plus_seconds
+from feedwright.functions.json_fields import parse_objects
+from feedwright.functions.text import is_keep_alive
+from feedwright.operators.framing import split_lines
 from feedwright.operators.scan import running, sum_before
 from feedwright.storage import materialize
 
@@ -37,6 +40,22 @@ def endpoint_health(responses: DataFrame) -> DataFrame:
     )
 
 
+def find_error_pages(responses: DataFrame) -> DataFrame:
+    """The successful responses that hold text but not one JSON object, such as a proxy's error page.
+
+    Their status lets them into the capture, where their ``n_lines`` of text become records.
+    """
+    keys = ["response_id", "feed", "received_at", "http_status"]
+    lines = split_lines(responses.where(succeeded()).select(*keys, "body"), "body")
+    parsed, line = parse_objects(lines.where(~is_keep_alive("line")), "line")
+    return (
+        parsed.groupBy(*keys)
+        .agg(F.count("*").alias("n_lines"), F.count_if(line.is_object()).alias("n_objects"))
+        .where(F.col("n_objects") == 0)
+        .drop("n_objects")
+    )
+
+
 def activity_by_period(lines: DataFrame, seconds: int) -> DataFrame:
     """The first and last arrival and the number of lines of each feed in each period of ``seconds``.
 

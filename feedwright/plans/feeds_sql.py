@@ -17,6 +17,27 @@ HTTP_FEED_TO_JSON = f"""
 SELECT date_trunc('second', received_at) AS "timestamp", line AS rsvp
 FROM ({SPLIT_LINES}) JOIN feed_responses USING (response_id) WHERE http_status BETWEEN 200 AND 299"""
 
+CONNECTION_AUDIT = """
+WITH chunks AS (
+  SELECT DISTINCT connection_id, chunk_no, coalesce(octet_length(chunk), 0) AS size, right(hex(chunk), 2) AS last_byte
+  FROM feed_chunks WHERE chunk_no >= 0),
+holes AS (
+  SELECT connection_id, min(chunk_no) AS hole
+  FROM (SELECT connection_id, unnest([0, chunk_no + 1]) AS chunk_no FROM chunks)
+  ANTI JOIN chunks USING (connection_id, chunk_no) GROUP BY connection_id)
+SELECT connection_id, count(*) AS n_chunks, sum(size)::BIGINT AS n_bytes,
+       min(hole) FILTER (chunk_no > hole) AS first_missing_no, count(*) FILTER (chunk_no > hole) AS n_stranded_chunks,
+       coalesce(sum(size) FILTER (chunk_no > hole), 0)::BIGINT AS n_stranded_bytes,
+       coalesce(arg_max(last_byte, chunk_no) FILTER (chunk_no < hole AND size > 0) NOT IN ('0A', '0D'), false)
+         AS ends_mid_line
+FROM chunks JOIN holes USING (connection_id) GROUP BY connection_id"""
+
+ERROR_PAGE_AUDIT = rf"""
+SELECT response_id, feed, received_at, http_status, count(*) AS n_lines
+FROM ({SPLIT_LINES}) JOIN feed_responses USING (response_id)
+WHERE http_status BETWEEN 200 AND 299 AND NOT regexp_full_match(line, '[ \t]*')
+GROUP BY ALL HAVING NOT bool_or(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END)"""
+
 ENDPOINT_HEALTH = r"""
 WITH outcomes AS (
   SELECT *, coalesce(http_status BETWEEN 200 AND 299, false) AS ok,

@@ -43,9 +43,13 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared folder, cutting its lineage."""
+    """Compute ``df`` once and keep it in the shared folder, cutting its lineage.
+
+    The columns are aliased first. Otherwise they keep their identity, and Spark cannot always tell
+    them from the originals when the result is joined back to its own input.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint()
+    return df.toDF(*df.columns).checkpoint()
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -178,8 +182,9 @@ class UpsertTable:
         columns = rows.drop("version").columns
         if len(changes) + (base in snapshots) <= 1:
             return rows.select(*columns)
-        newest = F.max_by(F.struct(*columns), F.struct(*self._newest_by, "version"))
-        return rows.groupBy(*self._keys).agg(newest.alias("row")).select("row.*")
+        values = F.struct(*(name for name in columns if name not in self._keys))
+        newest = F.max_by(values, F.struct(*self._newest_by, "version")).alias("_values")
+        return rows.groupBy(*self._keys).agg(newest).select(*self._keys, "_values.*").select(*columns)
 
 
 def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

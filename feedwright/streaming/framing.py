@@ -66,7 +66,7 @@ def _resume(pending: DataFrame, chunks: DataFrame) -> DataFrame:
         (F.col("next_line_no") - (F.col("chunk") == F.lit(b"\r")).cast("int")).alias("line_base"),
         F.col("next_line_no").alias("first_new_line"),
     )
-    both = pending.unionByName(chunks.select("connection_id", "chunk_no", "received_at", "chunk"), True)
+    both = pending.unionByName(chunks.drop("feed"), allowMissingColumns=True)
     return (
         lookup_join(both, bases, ["connection_id"])
         .where(is_cursor | (F.col("chunk_no") > F.coalesce("chunk_base", F.lit(-1))))

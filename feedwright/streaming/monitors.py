@@ -73,42 +73,41 @@ class StallAlerts:
 
     def __init__(self, spark: SparkSession, path: str, max_silence_seconds: int = HOUR_SECONDS) -> None:
         self._limit = max_silence_seconds
-        schema = "feed STRING, silent_from TIMESTAMP, cleared_at TIMESTAMP, alerted BOOLEAN"
-        self._silences = VersionedFolder(spark, path, schema)
+        schema = "feed STRING, silent_from TIMESTAMP, cleared_at TIMESTAMP, alerted BOOLEAN, active BOOLEAN"
+        self._silences = VersionedFolder(spark, path, schema, partition_by=["active"])
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         return for_each_batch(lines.select("feed", "received_at"), self.apply, checkpoint, available_now)
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
-        known = self._silences.read([batch_id - 1]).where(F.col("cleared_at").isNull())
+        known = self._silences.read([batch_id - 1]).where("active")
         last_heard = known.select("feed", F.col("silent_from").alias("last_at"), "alerted")
-        activity = materialize(activity_by_period(lines, self._limit).unionByName(last_heard, True))
+        periods = activity_by_period(lines, self._limit)
+        activity = materialize(periods.unionByName(last_heard, allowMissingColumns=True))
         now = activity.agg(F.max("last_at")).scalar()
 
         was_known = F.col("alerted").isNotNull()
         heard_until = F.max(F.when(was_known, F.col("last_at"))).over(Window.partitionBy("feed"))
-        news = activity.withColumn("is_news", was_known | F.coalesce(F.col("last_at") > heard_until, F.lit(True)))
-        silences = news.where("is_news").select(
-            "feed",
-            F.col("last_at").alias("silent_from"),
-            F.lead("first_at").over(Window.partitionBy("feed").orderBy("last_at")).alias("cleared_at"),
-            "alerted",
+        is_news = F.coalesce(F.col("last_at") > heard_until, F.lit(True))
+        silences = (
+            activity.withColumn("counts", was_known | is_news)
+            .where("counts")
+            .withColumn("cleared_at", F.lead("first_at").over(Window.partitionBy("feed").orderBy("last_at")))
+            .withColumnRenamed("last_at", "silent_from")
         )
         too_long = F.coalesce("cleared_at", now) > plus_seconds("silent_from", self._limit)
-        judged = silences.withColumn("alerted", F.coalesce("alerted", F.lit(False)) | too_long)
-        self._silences.write(judged.where(F.col("alerted") | F.col("cleared_at").isNull()), batch_id)
+        judged = silences.withColumns(
+            {"alerted": F.coalesce("alerted", F.lit(False)) | too_long, "active": F.col("cleared_at").isNull()}
+        )
+        self._silences.write(judged.where(F.col("alerted") | F.col("active")), batch_id)
 
     def read(self) -> DataFrame:
         """Every alert so far. It is ``active`` until a line clears it."""
-        active = F.col("cleared_at").isNull()
-        current = self._silences.read([self._silences.next_version() - 1]).where(active)
-        alerts = self._silences.read().where(~active).unionByName(current)
+        current = self._silences.read([self._silences.next_version() - 1]).where("active")
+        alerts = self._silences.read().where(~F.col("active")).unionByName(current)
+        raised_at = plus_seconds("silent_from", self._limit).alias("raised_at")
         return alerts.where(F.col("alerted") & F.col("feed").isNotNull()).select(
-            "feed",
-            "silent_from",
-            plus_seconds("silent_from", self._limit).alias("raised_at"),
-            "cleared_at",
-            active.alias("active"),
+            "feed", "silent_from", raised_at, "cleared_at", "active"
         )
 
 

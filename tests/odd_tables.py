@@ -150,7 +150,7 @@ def _feed_batches(rng: random.Random) -> list[tuple]:
 
 
 def _feed_responses(rng: random.Random) -> list[tuple]:
-    pieces = ["a", " ", "\n", "\r", "\r\n", "\n\r", "\ufeff", "\u2028", "\x85", "\x0c", "\U0001f600"]
+    pieces = ["a", "\n{}\n", " ", "\n", "\r", "\r\n", "\n\r", "\ufeff", "\u2028", "\x85", "\x0c", "\U0001f600"]
     bodies = [None, "", "\n", "\r\n", *("".join(rng.choices(pieces, k=rng.randrange(8))) for _ in range(150))]
     statuses = [200, 200, 204, 299, 199, 300, 503, None]
     return [(i, rng.choice(FEEDS), _time(rng, 60, 9), rng.choice(statuses), body) for i, body in enumerate(bodies)]

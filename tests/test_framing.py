@@ -8,7 +8,7 @@ from itertools import combinations, count, takewhile
 
 from feedwright.operators.framing import frame_chunks
 from feedwright.plans import feeds, streams
-from tests.support import at, rows_of, stored_rows, table_of
+from tests.support import at, rows_of, session_settings, stored_rows, table_of
 
 
 def expected_lines(chunks: list[dict], with_tail: bool) -> Counter:
@@ -42,6 +42,12 @@ def test_a_stream_of_chunks_gives_the_terminated_lines(spark, tables_dir):
     assert rows_of(streams.stream_chunk_framing(spark, tables_dir)) == expected
 
 
+def test_a_stream_of_many_slices_with_few_connections(spark, odd_dir):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows_of(streams.stream_chunk_framing(spark, odd_dir))
+    assert found == expected_stream_lines(stored_rows(odd_dir, "feed_chunks"))
+
+
 def test_where_the_chunks_are_cut_never_matters(spark, as_if_large):
     # A made-up body with a torn character, an invalid byte and every kind of line end.
     body = b"\r\n\xc3\xa9\r\r\n\n\xe2\x82\r\xff\xf0\x9f\x98\x80"

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feedwright.storage import UpsertTable, VersionedFolder, scratch_dir, shared_dir, write_once
-from tests.support import rows_of, table_of
+from tests.support import plan_of, rows_of, table_of
 
 SCHEMA = "key STRING, value BIGINT"
 
@@ -65,6 +65,7 @@ def test_an_older_row_does_not_replace_a_newer_one(spark, tmp_path):
     for version, value in enumerate([5, 9, 3]):
         table.upsert(table_of(spark, SCHEMA, [("a", value)]), version)
     assert rows_of(table.read()) == Counter([("a", 9)])
+    assert "EqualTo(key,a)" in plan_of(table.read().where("key = 'a'"))
 
 
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:

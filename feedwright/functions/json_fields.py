@@ -1,75 +1,85 @@
 """Strictly typed fields of lines that should each be one JSON object.
 
-``from_json`` turns numbers into strings and stops reading after the first object, which would let
-mistyped fields and glued lines through. Here a line is parsed once into a variant, and a field
-that is absent or of another JSON type reads as null without spoiling the others.
+On its own, ``from_json`` turns numbers into strings, accepts single quotes, and ignores whatever
+follows the first object, which would let mistyped fields and glued lines through. Here a line
+counts only if it is exactly one object, and a field that is absent or of another JSON type reads as
+null without spoiling the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PARSED = "_parsed_json"
-_JSON_WHITE_SPACE = " \t\r\n"
+_WHITE_SPACE = " \t\r\n"
 _LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 
 
 @dataclass(frozen=True)
-class JsonObject:
-    """Typed access to a parsed line. Paths are keys joined by dots, such as ``event.time``."""
+class JsonField:
+    """The value at ``path``, which is keys joined by dots, is parsed as a SQL type and then finished."""
 
-    parsed: Column
+    path: str
+    parsed_as: str
+    finish: Callable[[Column], Column] = lambda value: value
 
-    def is_object(self) -> Column:
-        """Whether the line is exactly one JSON object, white space around it aside."""
-        return self.parsed.isNotNull()
 
-    def shape(self) -> Column:
-        """A text that is equal for objects with the same keys and types at every depth."""
-        return F.schema_of_variant(F.try_variant_get(self.parsed, "$[0]", "variant"))
+def integer(path: str) -> JsonField:
+    """A number without fraction or exponent that fits 64 bits."""
+    return JsonField(path, "BIGINT")
 
-    def integer(self, path: str) -> Column:
-        """A number without fraction or exponent that fits 64 bits."""
-        return F.when(self._type(path) == "BIGINT", self._get(path, "bigint"))
 
-    def number(self, path: str) -> Column:
-        return F.when(~self._type(path).isin("STRING", "BOOLEAN"), self._get(path, "double"))
+def number(path: str) -> JsonField:
+    return JsonField(path, "DOUBLE")
 
-    def string(self, path: str) -> Column:
-        """Any value converts to a string, but only a string converts to bytes."""
-        return self._get(path, "binary").cast("string")
 
-    def instant(self, path: str) -> Column:
-        """An integer of epoch milliseconds within the years 1970 to 9999."""
-        millis = self._get(path, "bigint")
-        is_time = (self._type(path) == "BIGINT") & millis.between(0, _LAST_MILLISECOND_OF_9999)
-        return F.when(is_time, F.timestamp_millis(millis))
+def instant(path: str) -> JsonField:
+    """An integer of epoch milliseconds within the years 1970 to 9999."""
+    return JsonField(
+        path, "BIGINT", lambda millis: F.when(millis.between(0, _LAST_MILLISECOND_OF_9999), F.timestamp_millis(millis))
+    )
 
-    def strings(self, path: str) -> Column:
-        """An array in which every element that is not a string is null."""
-        return self._get(path, "array<binary>").cast("array<string>")
 
-    def _get(self, path: str, data_type: str) -> Column:
-        return F.try_variant_get(self.parsed, f"$[0].{path}", data_type)
+def string(path: str) -> JsonField:
+    """A string. Any JSON value would convert to one, but only a string converts to bytes."""
+    return JsonField(path, "VARIANT", lambda value: F.try_variant_get(value, "$", "binary").cast("string"))
 
-    def _type(self, path: str) -> Column:
-        return F.schema_of_variant(self._get(path, "variant"))
 
+def strings(path: str) -> JsonField:
+    """An array in which every element that is not a string is null."""
+    return JsonField(
+        path, "VARIANT", lambda value: F.try_variant_get(value, "$", "array<binary>").cast("array<string>")
+    )
 
-def parse_objects(df: DataFrame, text: str) -> tuple[DataFrame, JsonObject]:
-    """Parse column ``text``; return all rows, and the accessor for selecting fields from them.
 
-    Spark's parser ignores whatever follows the first value. So the line is parsed as
-    ``[<line>,<hash of line>]``: it was one whole value only if the hash comes out second.
+def read_fields(df: DataFrame, text: str, fields: Mapping[str, JsonField]) -> DataFrame:
+    """Add ``is_object`` and the given ``fields`` of the JSON in column ``text``.
+
+    The parser skips all other fields, so ask only for those that are needed. A line is parsed as the
+    first element of an array whose second element is its hash: it was one whole value only if the
+    hash comes out in that place. Spark reports broken JSON and a mistyped field alike as faulty, so
+    those few lines are parsed once more, without types, to tell the two apart.
     """
     line, seal = F.col(text), F.xxhash64(text)
-    sealed = F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]"))
-    attempt = F.when(F.ltrim(line, F.lit(_JSON_WHITE_SPACE)).startswith("{"), F.try_parse_json(sealed))
-    intact = F.when(F.try_variant_get(_PARSED, "$[1]", "bigint") == seal, F.col(_PARSED))
-    return evaluate_once(df.withColumn(_PARSED, attempt), **{_PARSED: intact}), JsonObject(F.col(_PARSED))
+    array = F.concat(F.lit("["), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    element_type = _struct_type({field.path: field.parsed_as for field in fields.values()} | {"_seal": "BIGINT"})
+    schema = f"_sealed ARRAY<{element_type}>, faulty STRING"
+    parsed = F.from_json(F.concat(F.lit('{"_sealed":'), array, F.lit("}")), schema, _STRICT)
+
+    elements = F.col("_parsed._sealed")
+    is_sealed = (
+        F.when(F.col("_parsed.faulty").isNull(), F.get(elements, 1)["_seal"])
+        .otherwise(F.try_variant_get(F.try_parse_json(array), "$[1]._seal", "bigint"))
+        .eqNullSafe(seal)
+    )
+    attempted = df.withColumn("_parsed", F.when(F.ltrim(line, F.lit(_WHITE_SPACE)).startswith("{"), parsed))
+    objects = evaluate_once(attempted, _object=F.when(is_sealed, F.get(elements, 0)))
+    values = (field.finish(F.col(f"_object.{field.path}")).alias(name) for name, field in fields.items())
+    return objects.select(*df.columns, F.col("_object").isNotNull().alias("is_object"), *values)
 
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -80,3 +90,12 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     """
     row = F.struct(*(value.alias(name) for name, value in columns.items()))
     return df.select(*(name for name in df.columns if name not in columns), F.inline(F.array(row)))
+
+
+def _struct_type(types_by_path: Mapping[str, str]) -> str:
+    members: dict[str, dict[str, str]] = {}
+    for path, sql_type in types_by_path.items():
+        key, _, rest = path.partition(".")
+        members.setdefault(key, {})[rest] = sql_type
+    types = (f"`{key}`: {inner.get('') or _struct_type(inner)}" for key, inner in members.items())
+    return f"STRUCT<{', '.join(types)}>"

@@ -13,6 +13,9 @@ from feedwright.operators.rsvps import VERSION_ORDER, said_yes
 from feedwright.operators.spread import lookup_join
 from feedwright.storage import materialize
 
+# The fields of an RSVP that an example is made from.
+EXAMPLE_FIELDS = ("response", "event_at", "guests", "group_id", "venue_id", "lat")
+
 # A group's own rate counts as much as the overall rate once the group has this many examples.
 _PRIOR_EXAMPLES = 10
 _MAX_LEAD_DAYS = 60

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.clock import DAY_SECONDS
-from feedwright.functions.json_fields import evaluate_once, parse_objects
+from feedwright.functions.json_fields import evaluate_once, read_fields, string
 from feedwright.functions.text import byte_length, fingerprint
 from feedwright.operators.spread import lookup_join
 from feedwright.storage import materialize
@@ -27,14 +27,9 @@ def validate_lines(lines: DataFrame) -> DataFrame:
 
     The other verdicts are ``not_json``, ``bad_timestamp`` and ``no_rsvp``, checked in this order.
     """
-    parsed, record = parse_objects(lines, "json_line")
-    written = record.string("timestamp")
-    fields = evaluate_once(
-        parsed,
-        is_object=record.is_object(),
-        timestamp=F.when(written.rlike(_INSTANT_FORM), written.try_cast("timestamp")),
-        rsvp=record.string("rsvp"),
-    )
+    parsed = read_fields(lines, "json_line", {"written": string("timestamp"), "rsvp": string("rsvp")})
+    written = F.col("written")
+    fields = evaluate_once(parsed, timestamp=F.when(written.rlike(_INSTANT_FORM), written.try_cast("timestamp")))
     verdict = (
         F.when(~F.col("is_object"), "not_json")
         .when(F.col("timestamp").isNull(), "bad_timestamp")

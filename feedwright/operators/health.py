@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions.clock import HOUR_SECONDS, period_number, plus_seconds
-from feedwright.functions.json_fields import parse_objects
+from feedwright.functions.json_fields import read_fields
 from feedwright.functions.text import is_keep_alive
 from feedwright.operators.framing import split_lines
 from feedwright.operators.scan import running, sum_before
@@ -47,10 +47,10 @@ def find_error_pages(responses: DataFrame) -> DataFrame:
     """
     keys = ["response_id", "feed", "received_at", "http_status"]
     lines = split_lines(responses.where(succeeded()).select(*keys, "body"), "body")
-    parsed, line = parse_objects(lines.where(~is_keep_alive("line")), "line")
     return (
-        parsed.groupBy(*keys)
-        .agg(F.count("*").alias("n_lines"), F.count_if(line.is_object()).alias("n_objects"))
+        read_fields(lines.where(~is_keep_alive("line")), "line", {})
+        .groupBy(*keys)
+        .agg(F.count("*").alias("n_lines"), F.count_if("is_object").alias("n_objects"))
         .where(F.col("n_objects") == 0)
         .drop("n_objects")
     )

@@ -6,51 +6,53 @@ RSVP comes again under its id; versions are ordered by ``mtime`` and then by ``l
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.functions.json_fields import evaluate_once, parse_objects
+from feedwright.functions.json_fields import instant, integer, number, read_fields, string, strings
 from feedwright.operators.offsets import ARRIVAL_ORDER
 from feedwright.operators.scan import max_before, min_after, running, running_in_steps
 
 OK = "ok"
 VERSION_ORDER = ("modified_at", "line_id")
 
+_IDENTITY = {"rsvp_id": integer("rsvp_id"), "modified_at": instant("mtime")}
+FIELDS = {
+    "response": string("response"),
+    "guests": integer("guests"),
+    "member_id": integer("member.member_id"),
+    "member_name": string("member.member_name"),
+    "event_id": integer("event.event_id"),
+    "event_name": string("event.event_name"),
+    "event_at": instant("event.time"),
+    "group_id": integer("group.group_id"),
+    "group_name": string("group.group_name"),
+    "city": string("group.group_city"),
+    "country": string("group.group_country"),
+    "topics": strings("group.group_topics"),
+    "venue_id": integer("venue.venue_id"),
+    "venue_name": string("venue.venue_name"),
+    "lat": number("venue.lat"),
+    "lon": number("venue.lon"),
+}
+
+
+def parse_lines(lines: DataFrame, fields: Iterable[str] = FIELDS) -> DataFrame:
+    """Add ``rsvp_id``, ``modified_at``, some ``FIELDS``, and a ``verdict``: ``ok``, ``not_json`` or ``not_rsvp``.
+
+    A field that is absent or mistyped is null. The fewer fields, the faster the parse. This works on
+    tables and streams.
+    """
+    parsed = read_fields(lines, "rsvp", _IDENTITY | {name: FIELDS[name] for name in fields})
+    verdict = F.when(~F.col("is_object"), "not_json").when(_is_rsvp(), OK).otherwise("not_rsvp")
+    return parsed.withColumn("verdict", verdict).drop("is_object")
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed fields of each line, and a ``verdict``: ``ok``, ``not_json`` or ``not_rsvp``.
 
-    A field that is absent or mistyped is null. Each line is parsed once, and the optimizer drops
-    the fields that a query does not use. This works on tables and streams.
-    """
-    parsed, line = parse_objects(lines, "rsvp")
-    identity = {"rsvp_id": line.integer("rsvp_id"), "modified_at": line.instant("mtime")}
-    fields = {
-        "response": line.string("response"),
-        "guests": line.integer("guests"),
-        "member_id": line.integer("member.member_id"),
-        "member_name": line.string("member.member_name"),
-        "event_id": line.integer("event.event_id"),
-        "event_name": line.string("event.event_name"),
-        "event_at": line.instant("event.time"),
-        "group_id": line.integer("group.group_id"),
-        "group_name": line.string("group.group_name"),
-        "city": line.string("group.group_city"),
-        "country": line.string("group.group_country"),
-        "topics": line.strings("group.group_topics"),
-        "venue_id": line.integer("venue.venue_id"),
-        "venue_name": line.string("venue.venue_name"),
-        "lat": line.number("venue.lat"),
-        "lon": line.number("venue.lon"),
-    }
-    verdict = F.when(~line.is_object(), "not_json").when(_is_rsvp(), OK).otherwise("not_rsvp")
-    typed = evaluate_once(parsed, **identity).withColumns(fields)
-    return typed.select(*lines.columns, *identity, *fields, verdict.alias("verdict"))
-
-
-def parse_rsvps(lines: DataFrame) -> DataFrame:
+def parse_rsvps(lines: DataFrame, fields: Iterable[str] = FIELDS) -> DataFrame:
     """The lines that are RSVPs, with their typed fields in place of the raw text. Copies stay."""
-    return parse_lines(lines).where(_is_rsvp()).drop("rsvp", "verdict")
+    return parse_lines(lines, fields).where(_is_rsvp()).drop("rsvp", "verdict")
 
 
 def said_yes() -> Column:

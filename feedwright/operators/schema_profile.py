@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.functions.json_fields import parse_objects
+from feedwright.functions.json_fields import read_fields
 from feedwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,10 +22,12 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     taken apart, so the lines are not multiplied by their number of fields. Arrays are not entered,
     and copies of a line count once.
     """
-    parsed, line = parse_objects(lines.select("line_id", "received_at", "rsvp").distinct(), "rsvp")
+    # An object that repeats a key has no variant, and so stands for itself.
+    shape = F.coalesce(F.schema_of_variant(F.try_parse_json("rsvp")), "rsvp")
     shapes = (
-        parsed.where(line.is_object())
-        .groupBy(line.shape())
+        read_fields(lines.select("line_id", "received_at", "rsvp").distinct(), "rsvp", {})
+        .where("is_object")
+        .groupBy(shape)
         .agg(
             F.any_value("rsvp").alias("example"),
             F.count("*").alias("n_lines"),

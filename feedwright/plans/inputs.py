@@ -8,6 +8,6 @@ from feedwright.operators.rsvps import parse_rsvps
 from feedwright.sources.tables import on_all_cores, read_table
 
 
-def read_rsvps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every captured line that is an RSVP, parsed."""
-    return parse_rsvps(on_all_cores(read_table(spark, data_dir, "feed_lines")))
+def read_rsvps(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Every captured line that is an RSVP, with its id, its time and the given ``fields``."""
+    return parse_rsvps(on_all_cores(read_table(spark, data_dir, "feed_lines")), fields)

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.models.cancellations import cancellation_examples, score_held_out
+from feedwright.models.cancellations import EXAMPLE_FIELDS, cancellation_examples, score_held_out
 from feedwright.models.forecast import backtest_last_day
 from feedwright.models.recommendations import member_links, recommend_groups
 from feedwright.plans.inputs import read_rsvps
@@ -23,11 +23,12 @@ def feed_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rsvp_cancel_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of cancellation of a held-out fifth of the yes answers, learned from all the others."""
-    examples = cancellation_examples(read_rsvps(spark, data_dir))
+    examples = cancellation_examples(read_rsvps(spark, data_dir, *EXAMPLE_FIELDS))
     return score_held_out(examples, held_out=F.col("rsvp_id") % 5 == 0)
 
 
 def group_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five new groups for each member, learned from the answers made before ``RECOMMEND_AS_OF``."""
-    known = read_rsvps(spark, data_dir).where(F.col("modified_at") < F.lit(RECOMMEND_AS_OF))
+    rsvps = read_rsvps(spark, data_dir, "response", "member_id", "group_id", "city")
+    known = rsvps.where(F.col("modified_at") < F.lit(RECOMMEND_AS_OF))
     return recommend_groups(member_links(known), top=5)

@@ -27,7 +27,7 @@ def rsvp_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rsvp_response_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each RSVP's answer stayed the same."""
-    return rsvps.response_history(read_rsvps(spark, data_dir))
+    return rsvps.response_history(read_rsvps(spark, data_dir, "response", "guests"))
 
 
 def late_rsvp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,17 +37,17 @@ def late_rsvp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current answers to each event, and the people expected."""
-    return attendance.event_attendance(read_rsvps(spark, data_dir))
+    return attendance.event_attendance(read_rsvps(spark, data_dir, "response", "guests", "event_id", "event_name"))
 
 
 def rsvp_place_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily yes answers and members by city, with subtotals by country and day."""
-    return attendance.place_rollup(read_rsvps(spark, data_dir))
+    return attendance.place_rollup(read_rsvps(spark, data_dir, "response", "country", "city", "member_id"))
 
 
 def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most popular topics, against the day before."""
-    return attendance.topic_trends(read_rsvps(spark, data_dir), top=10)
+    return attendance.topic_trends(read_rsvps(spark, data_dir, "response", "topics"), top=10)
 
 
 def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +57,12 @@ def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circles of groups that shared members connect."""
-    return circles.group_circles(read_rsvps(spark, data_dir))
+    return circles.group_circles(read_rsvps(spark, data_dir, "response", "member_id", "group_id"))
 
 
 def approx_distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct members per country, by day and overall."""
-    return estimates.distinct_members(read_rsvps(spark, data_dir))
+    return estimates.distinct_members(read_rsvps(spark, data_dir, "member_id", "country"))
 
 
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,4 +72,4 @@ def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_busy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups behind at least 5 percent of a feed's RSVP lines."""
-    return estimates.busy_groups(read_rsvps(spark, data_dir), min_share=0.05, tolerance=0.01)
+    return estimates.busy_groups(read_rsvps(spark, data_dir, "group_id"), min_share=0.05, tolerance=0.01)

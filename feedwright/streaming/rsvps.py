@@ -31,8 +31,8 @@ class CurrentRsvps:
         return for_each_batch(lines, self.apply, checkpoint, available_now)
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
-        newest = current_versions(parse_rsvps(lines), "response", "guests", "member_id", "event_id")
-        self._table.upsert(newest, batch_id)
+        fields = ["response", "guests", "member_id", "event_id"]
+        self._table.upsert(current_versions(parse_rsvps(lines, fields), *fields), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -61,7 +61,7 @@ class TrendingEvents:
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         window = F.window("modified_at", self._window, self._slide)
         answers = (
-            parse_rsvps(lines)
+            parse_rsvps(lines, ["response", "event_id"])
             .where(said_yes() & F.col("event_id").isNotNull())
             .select("event_id", "rsvp_id", window.start.alias("window_start"))
         )

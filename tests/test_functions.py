@@ -1,25 +1,25 @@
 from __future__ import annotations
 
 import io
-import re
+import json
 from collections import Counter
 from datetime import UTC, date, datetime
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedwright.functions.alphanumeric import alphanumeric_for_key, random_alphanumeric
 from feedwright.functions.clock import from_utc_wall_clock, ingest_timestamp, plus_seconds, utc_day, utc_wall_clock
-from feedwright.functions.json_fields import parse_objects
+from feedwright.functions.json_fields import integer, number, read_fields, string, strings
 from feedwright.functions.text import decode_utf8, is_keep_alive, lines_of
 from feedwright.operators.records import as_alpha_records, as_rsvp_records
 from feedwright.operators.rsvps import parse_rsvps
 from feedwright.schemas import SchemaError
 from tests.support import assert_evenly_drawn, plan_of, rows_of, table_of
 
-few_examples = settings(max_examples=5, deadline=None, database=None)
+few_examples = settings(max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 
 
 def test_seeded_strings_have_known_values(spark):
@@ -90,36 +90,54 @@ def test_only_spaces_and_tabs_make_a_keep_alive(spark):
 
 
 @pytest.mark.parametrize(
-    ("accessor", "expected"),
+    ("field", "expected"),
     [
-        ("integer", {"2": 2, "-0": 0, "9223372036854775807": 2**63 - 1}),
-        ("number", {text: float(text) for text in ["2", "-0", str(2**63 - 1), str(2**63), "2.0", "2e0"]}),
-        ("string", {'"2"': "2", '""': "", '"\\u00e9"': "é"}),
-        ("strings", {"[]": [], '["a",1,null,["b"],{},true,"a"]': ["a", None, None, None, None, None, "a"]}),
+        (integer, {"2": 2, "-0": 0, "9223372036854775807": 2**63 - 1}),
+        (number, {text: float(text) for text in ["2", "-0", str(2**63 - 1), str(2**63), "2.0", "2e0"]}),
+        (string, {'"2"': "2", '""': "", '"NaN"': "NaN", '"\\u00e9"': "é"}),
+        (strings, {"[]": [], '["a",1,null,["b"],{},true,"a"]': ["a", None, None, None, None, None, "a"]}),
     ],
 )
-def test_a_field_of_another_json_type_is_null(spark, accessor, expected):
-    values = ["2", "-0", "9223372036854775807", "9223372036854775808", "2.0", "2e0", '"2"', '""', '"\\u00e9"']
-    values += ["true", "null", "{}", "[]", '["a",1,null,["b"],{},true,"a"]']
-    lines = table_of(spark, "value STRING, line STRING", [(value, f'{{"a":{{"b":{value}}}}}') for value in values])
-    parsed, line = parse_objects(lines, "line")
-    assert dict(parsed.select("value", getattr(line, accessor)("a.b").alias("read")).dropna().collect()) == expected
+def test_a_field_of_another_json_type_is_null_and_spoils_no_other(spark, field, expected):
+    values = ["2", "-0", "9223372036854775807", "9223372036854775808", "2.0", "2e0", '"2"', '""', '"\\u00e9"', '"NaN"']
+    values += ["true", "null", "{}", '{"c":1}', "[]", '["a",1,null,["b"],{},true,"a"]']
+    lines = [(value, f'{{"a":{{"b":{value},"c":7}},"parent":{value},"d":8}}') for value in values]
+    fields = {"b": field("a.b"), "c": integer("a.c"), "child": field("parent.x"), "d": integer("d")}
+    parsed = read_fields(table_of(spark, "value STRING, line STRING", lines), "line", fields)
+    assert dict(parsed.select("value", "b").dropna().collect()) == expected
+    assert rows_of(parsed.select("c", "child", "d")) == {(7, None, 8): len(values)}
 
 
 def test_a_line_must_be_exactly_one_object(spark):
-    whole = ["{}", ' \t{"a":1}\r\n']
+    whole = ["{}", ' \t{"a":1}\r\n', '{"a":"x"}', '{"_seal":"x"}', '{"a":1,"a":2}']
     # Made-up torn, glued and lenient JSON.
-    others = [None, "", "1", "[{}]", "{}{}", "{},{}", "{},1", "{}]", "{} x", '{"a":1', '{"a":1,}', "{'a':1}"]
-    others += ['{"a":NaN}', '{"a":01}', '{"a":"\t"}', "\ufeff{}", "\x0c{}"]
-    parsed, line = parse_objects(table_of(spark, "line STRING", [(text,) for text in whole + others]), "line")
-    assert rows_of(parsed.where(line.is_object()).select("line")) == Counter((text,) for text in whole)
+    others = [None, "", "1", "[{}]", "{}{}", "{},{}", "{},1", "{}]", "{}]}", '{}],"x":[{}', "{} x", '{"a":1', "{'a':1}"]
+    others += ['{"a":1,}', '{"a":NaN}', '{"a":01}', '{"b":01}', '{"b":"\t"}', '{"b":"\\x"}', "\ufeff{}", "\x0c{}"]
+    lines = table_of(spark, "line STRING", [(text,) for text in whole + others])
+    parsed = read_fields(lines, "line", {"a": integer("a")})
+    assert rows_of(parsed.where("is_object").select("line")) == Counter((text,) for text in whole)
+    assert parsed.where("NOT is_object AND a IS NOT NULL").isEmpty()
 
 
-def test_a_filtered_query_parses_once_and_extracts_only_its_fields(spark, odd_dir):
-    rsvps = parse_rsvps(spark.read.parquet(f"{odd_dir}/feed_lines.parquet"))
-    plan = plan_of(rsvps.where(F.col("guests") > 0).select("rsvp_id"))
-    assert len(re.findall("parseJson", plan)) == 1
-    assert "group_topics" not in plan
+@few_examples
+@given(st.lists(st.tuples(st.integers(0, 99), st.integers(0, 3), st.text('{}[]",:\\ 1.e-a', max_size=3)), min_size=300))
+def test_damaged_lines_are_judged_as_a_strict_parser_does(spark, damages):
+    line = '{"a":1,"m":{"b":-20,"s":"x\\"y"},"t":["p",2],"skipped":{"u":[1.5e3,{"v":null}],"w":"z"},"last":true}'
+    texts = [line[:place] + inserted + line[place + removed :] for place, removed, inserted in damages]
+    fields = {"a": integer("a"), "b": integer("m.b"), "s": string("m.s"), "t": strings("t")}
+    for row in read_fields(table_of(spark, "line STRING", [(text,) for text in texts]), "line", fields).collect():
+        try:
+            value = json.loads(row.line)
+        except ValueError:
+            value = None
+        assert row.is_object == isinstance(value, dict), row.line
+        if row.is_object:
+            assert row.a == (value["a"] if type(value.get("a")) is int else None), row.line
+
+
+def test_a_filtered_query_parses_each_line_once(spark, odd_dir):
+    rsvps = parse_rsvps(spark.read.parquet(f"{odd_dir}/feed_lines.parquet"), ["guests"])
+    assert plan_of(rsvps.where(F.col("guests") > 0).select("rsvp_id")).count("from_json(") == 1
 
 
 def test_records_are_bound_by_name(spark):

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from feedwright.models.cancellations import cancellation_examples, score_held_out
+from feedwright.models.cancellations import EXAMPLE_FIELDS, cancellation_examples, score_held_out
 from feedwright.models.forecast import backtest_last_day
 from feedwright.models.recommendations import recommend_groups
 from feedwright.plans import predictions
@@ -81,14 +81,15 @@ def test_cancellation_scores_rank_well_and_are_calibrated(spark, scale):
 
 def test_held_out_outcomes_do_not_affect_the_scores(spark, odd_dir):
     checked_scores(spark, odd_dir)
-    examples, held_out = cancellation_examples(read_rsvps(spark, odd_dir)), F.col("rsvp_id") % 5 == 0
+    examples = cancellation_examples(read_rsvps(spark, odd_dir, *EXAMPLE_FIELDS))
+    held_out = F.col("rsvp_id") % 5 == 0
     flipped = examples.withColumn("cancelled", F.col("cancelled") != held_out)
     first, second = (dict(score_held_out(table, held_out).drop("cancelled").collect()) for table in (examples, flipped))
     assert first == pytest.approx(second, abs=1e-6)
 
 
 def test_scores_exist_even_without_anything_to_learn_from(spark, odd_dir):
-    scores = score_held_out(cancellation_examples(read_rsvps(spark, odd_dir)), F.lit(True))
+    scores = score_held_out(cancellation_examples(read_rsvps(spark, odd_dir, *EXAMPLE_FIELDS)), F.lit(True))
     assert set(rows_of(scores.select("score"))) == {(0.5,)}
 
 

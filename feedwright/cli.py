@@ -16,6 +16,7 @@ from feedwright.session import get_session
 from feedwright.sources.formats import DEFAULT_ROWS_PER_SECOND
 from feedwright.sources.http import Listening
 from feedwright.sources.tables import read_tables, stream_table
+from feedwright.storage import scratch_dir
 from feedwright.streaming import capture
 from feedwright.streaming.dedup import FirstDeliveries
 from feedwright.streaming.framing import ChunkFramer
@@ -100,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-files-per-batch", type=int)
 
     console = command("random-alpha", _random_alpha)
-    console.add_argument("--checkpoint", required=True)
+    console.add_argument("--checkpoint", help="folder from which a restart resumes; by default a new one")
     console.add_argument("--len", type=int, default=5)
     console.add_argument("--rows-per-second", type=int, default=DEFAULT_ROWS_PER_SECOND)
     console.add_argument("--count", type=int, help="stop after this many records")
@@ -162,7 +163,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> list[StreamingQuer
 
 def _random_alpha(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a stream of timestamped random strings."""
-    print_random_alpha(spark, args.checkpoint, args.len, args.rows_per_second, args.count)
+    checkpoint = args.checkpoint or scratch_dir(spark, "random-alpha")
+    print_random_alpha(spark, checkpoint, args.len, args.rows_per_second, args.count)
 
 
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -84,7 +84,8 @@ def read_ranges(log: DataFrame, requests: DataFrame, block_bits: int = 5) -> Dat
     A join on ``feed`` alone would compare every request with every record of the feed. Offsets are
     therefore grouped into blocks of ``2 ** block_bits``, and each request is paired with just the
     blocks in its range that hold records. The work grows with the result, even for a range that
-    spans billions of missing offsets.
+    spans billions of missing offsets. A block that holds very many copies, or that very many requests
+    ask for, is split by adaptive execution's skew join, which nothing after the join stands in the way of.
     """
     ranges = requests.select("batch_id", "feed", position("start_seq").alias("start_seq"), "end_seq")
     blocked = log.withColumn("_block", F.shiftright("seq", block_bits))
@@ -119,8 +120,8 @@ def _blocks_in_ranges(blocked: DataFrame, ranges: DataFrame, block_bits: int) ->
         .agg(F.min("block_no").alias("first"), (F.max("block_no") - 1).alias("last"))
     )
     numbered_blocks = ranked.where(is_block).select("feed", "block_no", "_block")
-    touched = explode_range(spans, "first", "last", "block_no").join(numbered_blocks, ["feed", "block_no"])
-    return touched.select(*ranges.columns, "_block")
+    touched = explode_range(spans, "first", "last", "block_no")
+    return touched.join(numbered_blocks, ["feed", "block_no"]).select(*ranges.columns, "_block")
 
 
 def seek_by_time(log: DataFrame, times: Sequence[datetime]) -> DataFrame:

@@ -36,7 +36,7 @@ def random_alpha_source(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_dir(spark, "spec-streams")
     streams = generators.SpecStreams(spark, f"{work}/output", SEED)
     finish(streams.start(read_table(spark, data_dir, "source_specs"), f"{work}/checkpoint"))
-    return streams.records.read()
+    return streams.read()
 
 
 def random_alpha_load_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ their own. Executors produce all rows, and nothing runs on after the query has s
 from __future__ import annotations
 
 import logging
+import math
 import re
 import secrets
 import time
@@ -176,8 +177,9 @@ class RsvpFeedSource(_FixedSchemaSource):
     """The lines of live HTTP feeds, each with the second in which it was read.
 
     Options: ``urls``, separated by white space and required when the query starts;
-    ``holdSeconds``, the length of a micro-batch; ``timeoutSeconds``; ``numPartitions``, the tasks
-    that share the connections; and ``endless``, false for endpoints that are polled once per period.
+    ``holdSeconds``, the length of a micro-batch; ``timeoutSeconds``; ``urlsPerPartition``, the
+    connections that one task holds; and ``endless``, false for endpoints that are polled once per
+    period. All tasks must be able to run at once.
     """
 
     columns = SCHEMAS[RSVP_FEED]
@@ -189,7 +191,7 @@ class RsvpFeedSource(_FixedSchemaSource):
     def __init__(self, options: Mapping[str, str]) -> None:
         super().__init__(options)
         logging.getLogger(__name__).warning(NO_RECOVERY_WARNING)
-        self._n_partitions = self._integer("numPartitions", 1, least=1)
+        self._urls_per_partition = self._integer("urlsPerPartition", 64, least=1)
         self._listening = Listening(
             hold_seconds=self._integer("holdSeconds", 60, least=1),
             timeout_seconds=self._integer("timeoutSeconds", 30, least=1),
@@ -201,7 +203,7 @@ class RsvpFeedSource(_FixedSchemaSource):
         urls = self.options.get("urls", "").split()
         if not urls:
             raise ValueError("name the endpoints with option 'urls'")
-        return _RsvpFeedReader(urls, min(self._n_partitions, len(urls)), self._listening)
+        return _RsvpFeedReader(urls, math.ceil(len(urls) / self._urls_per_partition), self._listening)
 
 
 @dataclass

@@ -32,7 +32,7 @@ def replay_table(
         n_files = min_batches * _files_for(spark, _stored_bytes(spark, path) / min_batches)
         path = scratch_dir(spark, f"replay-{table}")
         if order:
-            rows.repartitionByRange(n_files, *(F.asc_nulls_last(name) for name in order)).write.parquet(path)
+            _in_ranges(rows, n_files, order).write.parquet(path)
             _date_in_name_order(spark, path)
         else:
             rows.repartition(n_files).write.parquet(path)
@@ -51,6 +51,12 @@ def _files_for(spark: SparkSession, n_bytes: float) -> int:
     return max(for_the_cores, math.ceil(n_bytes / _MAX_FILE_BYTES), 1)
 
 
+def _in_ranges(rows: DataFrame, n_files: int, order: Sequence[str]) -> DataFrame:
+    """Even ranges of ``order``. A row's place in its input file breaks ties, so many copies are spread too."""
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    return placed.repartitionByRange(n_files, *(F.asc_nulls_last(name) for name in order), "_place").drop("_place")
+
+
 def _date_in_name_order(spark: SparkSession, folder: str) -> None:
     """A file stream takes the oldest files first, so give the sorted files rising modification times."""
     files = sorted(glob_paths(spark, folder, "part-*"), key=lambda file: int(file.rsplit("/", 1)[1].split("-")[1]))

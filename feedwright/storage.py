@@ -64,6 +64,11 @@ def file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def holds_files(spark: SparkSession, folder: str) -> bool:
+    system, hadoop_path = file_system(spark, folder)
+    return system.exists(hadoop_path) and system.listFiles(hadoop_path, True).hasNext()
+
+
 def glob_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a Hadoop glob, sorted."""
     system, hadoop_path = file_system(spark, f"{literal_path(folder)}/{pattern}")
@@ -100,15 +105,12 @@ class VersionedFolder:
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
         return {int(folder.split("/")[-2].removeprefix("version=")): folder for folder in folders}
 
-    def has(self, version: int) -> bool:
-        return bool(self.finished([version]))
-
     def next_version(self) -> int:
         return max(self.finished(), default=-1) + 1
 
     def write(self, rows: DataFrame, version: int = 0) -> bool:
         """Store ``rows`` as ``version`` and return true, or return false if it is there already."""
-        if self.has(version):
+        if self.finished([version]):
             return False
         writer = self.file_format.encode(rows.select(*self._fields.names)).write.format(self.file_format.name)
         writer = writer.options(**self.file_format.options).option(_SUCCESS_MARKER_OPTION, "true")
@@ -156,13 +158,11 @@ class UpsertTable:
         newest_by: Sequence[str] = (),
         snapshot_every: int = 32,
     ) -> None:
+        self.path = path
         self._changes = VersionedFolder(spark, f"{path}/changes", schema)
         self._snapshots = VersionedFolder(spark, f"{path}/snapshots", schema)
         self._keys, self._newest_by, self._snapshot_every = list(keys), list(newest_by), snapshot_every
 
-    def has(self, version: int) -> bool:
-        return self._changes.has(version)
-
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Apply ``rows``, one per key, as ``version``; return false if that was applied before."""
         applied = self._changes.write(rows, version)

@@ -29,7 +29,7 @@ class ChunkFramer:
         self.pending = VersionedFolder(spark, f"{path}/pending", _PENDING)
 
     def start(self, chunks: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-        return for_each_batch(chunks, self.apply, checkpoint, available_now)
+        return for_each_batch(chunks, self.apply, self._lines.path, checkpoint, available_now)
 
     def apply(self, chunks: DataFrame, batch_id: int) -> None:
         located = materialize(locate_chunks(_resume(self.pending.read([batch_id - 1]), chunks)))

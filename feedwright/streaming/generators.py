@@ -57,31 +57,33 @@ class SpecStreams:
     ``k``-th share of every definition's offsets, so each stream goes on where it stopped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, seed: int) -> None:
-        self._spark, self._path, self._seed = spark, path, seed
-        self.records = VersionedFolder(spark, f"{path}/records", SPEC_RECORD)
-
-    def start(
-        self,
-        specs: DataFrame,
-        checkpoint: str,
-        rows_per_batch: int = 1_000_000_000,
-        min_batches: int = 2,
-        available_now: bool = True,
-    ) -> StreamingQuery:
-        """Produce the records that are still due. The batch sizes are fixed by the first start."""
+    def __init__(self, spark: SparkSession, path: str, seed: int, rows_per_batch: int = 1_000_000_000) -> None:
+        self._spark, self._path, self._seed, self._rows_per_batch = spark, path, seed, rows_per_batch
+        self._schedule = VersionedFolder(spark, f"{path}/schedule", "n_parts INT")
+        self._records = VersionedFolder(spark, f"{path}/records", SPEC_RECORD)
+
+    def start(self, specs: DataFrame, checkpoint: str) -> StreamingQuery:
+        """Produce the records that are still due, and then end."""
         runnable = write_once(runnable_specs(specs), f"{self._path}/definitions")
-        schedule = VersionedFolder(self._spark, f"{self._path}/schedule", "n_parts INT")
-        if not schedule.finished():
-            n_parts = max(math.ceil((runnable.agg(F.sum("n_records")).first()[0] or 0) / rows_per_batch), min_batches)
-            schedule.write(self._spark.range(n_parts, numPartitions=n_parts).select(F.lit(n_parts).alias("n_parts")))
-        ticks = self._spark.readStream.schema(schedule.schema).option("maxFilesPerTrigger", 1)
 
         def produce(tick: DataFrame, part: int) -> None:
             ranges = offsets_of_part(runnable, part, tick.first()["n_parts"])
-            self.records.write(generate_records(ranges, self._seed), part)
-
-        return for_each_batch(ticks.parquet(schedule.finished()[0]), produce, checkpoint, available_now)
+            self._records.write(generate_records(ranges, self._seed), part)
+
+        return for_each_batch(self._ticks(runnable), produce, self._records.path, checkpoint, available_now=True)
+
+    def read(self) -> DataFrame:
+        return self._records.read()
+
+    def _ticks(self, runnable: DataFrame) -> DataFrame:
+        """A stream with one micro-batch per share, read from a schedule that has one small file for each."""
+        if not self._schedule.finished():
+            volume = runnable.agg(F.sum("n_records")).first()[0] or 0
+            n_parts = max(math.ceil(volume / self._rows_per_batch), 2)
+            ticks = self._spark.range(n_parts, numPartitions=n_parts)
+            self._schedule.write(ticks.select(F.lit(n_parts).alias("n_parts")))
+        reader = self._spark.readStream.schema(self._schedule.schema).option("maxFilesPerTrigger", 1)
+        return reader.parquet(self._schedule.finished()[0])
 
 
 def load_test(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedwright.session import default_settings, is_local
-from feedwright.storage import PARQUET_SETTINGS, file_system
+from feedwright.storage import PARQUET_SETTINGS, file_system, holds_files
 
 # State lives on the executors' disks instead of their heaps, and only its changes are uploaded.
 _STATE_SETTINGS = {
@@ -31,8 +31,16 @@ _LOCAL_DISK_SETTINGS = {
 }
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
-    """Start a query under the library's defaults; whatever the session sets itself takes precedence."""
+def start(
+    spark: SparkSession, writer: DataStreamWriter, output: str | None, checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    """Start a query under the library's defaults; whatever the session sets itself takes precedence.
+
+    A new checkpoint numbers its micro-batches from 0. An ``output`` folder from an earlier checkpoint
+    would take them for replays and silently drop their rows, so that combination is refused.
+    """
+    if output is not None and holds_files(spark, output) and not holds_files(spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{output} was written under another checkpoint than {checkpoint}")
     settings = PARQUET_SETTINGS | _STATE_SETTINGS
     if file_system(spark, checkpoint)[0].getUri().getScheme() == "file":
         settings |= _LOCAL_DISK_SETTINGS
@@ -46,11 +54,11 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, availa
 
 
 def for_each_batch(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], output: str | None, checkpoint: str, available_now: bool
 ) -> StreamingQuery:
     """Call ``apply(rows, batch_id)`` for each micro-batch. After a crash, the last one comes again."""
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-    return start(stream.sparkSession, writer, checkpoint, available_now)
+    return start(stream.sparkSession, writer, output, checkpoint, available_now)
 
 
 def finish(*queries: StreamingQuery) -> None:

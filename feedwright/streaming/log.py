@@ -7,7 +7,7 @@ in a table. Every write bears the batch's number, so a replayed batch changes no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedwright.functions.clock import plus_seconds
 from feedwright.operators.commits import audit_commits, match_commits
-from feedwright.operators.offsets import BEFORE_FIRST, assign_offsets
+from feedwright.operators.offsets import ARRIVAL_ORDER, BEFORE_FIRST, assign_offsets
 from feedwright.operators.spread import lookup_join
 from feedwright.schemas import TABLES
 from feedwright.storage import UpsertTable, VersionedFolder, materialize
@@ -23,10 +23,10 @@ from feedwright.streaming.lifecycle import for_each_batch
 from feedwright.streaming.sinks import to_table
 
 _NUMBERED_LINES = f"{TABLES['feed_lines']}, seq BIGINT"
-_MARKS = "feed STRING, latest_seq BIGINT, last_line_id BIGINT"
+_MARKS = "feed STRING, latest_seq BIGINT, last_place STRUCT<untimed: BOOLEAN, received_at: TIMESTAMP, line_id: BIGINT>"
 _JUDGED_COMMITS = f"{TABLES['feed_commits']}, prev_seq BIGINT, in_order BOOLEAN"
 _POSITIONS = (
-    f"{TABLES['feed_positions']}, n_accepted BIGINT, n_rejected BIGINT, first_rejected_no BIGINT, last_commit_no BIGINT"
+    f"{TABLES['feed_positions']}, n_accepted BIGINT, n_rejected BIGINT, first_rejected_no BIGINT, last_place BIGINT"
 )
 _EVENTS = "feed STRING, seq BIGINT, at TIMESTAMP, batch_id BIGINT"
 _MATCHES = "batch_id BIGINT, feed STRING, committed_at TIMESTAMP, timed_out BOOLEAN"
@@ -44,16 +44,16 @@ class OffsetAssigner:
         self._marks = UpsertTable(spark, f"{path}/marks", _MARKS, ["feed"])
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-        return for_each_batch(lines, self.apply, checkpoint, available_now)
+        return for_each_batch(lines, self.apply, self._numbered.path, checkpoint, available_now)
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         marks = materialize(self._marks.read(before=batch_id))
-        new = _not_handled(lines, self._numbered, batch_id, marks, "line_id", "last_line_id")
+        place = F.struct(F.col("received_at").isNull().alias("untimed"), *ARRIVAL_ORDER)
+        new = _not_handled(lines, "line_id", place, marks, lambda: self._numbered.read_before(batch_id))
         self._numbered.write(assign_offsets(new, marks), batch_id)
-        reached = self._numbered.read([batch_id]).select(
-            "feed", F.col("seq").alias("latest_seq"), F.col("line_id").alias("last_line_id")
-        )
-        self._marks.upsert(_merge_per_feed(marks, reached, [F.max("latest_seq"), F.max("last_line_id")]), batch_id)
+        numbered = self._numbered.read([batch_id])
+        reached = numbered.select("feed", F.col("seq").alias("latest_seq"), place.alias("last_place"))
+        self._marks.upsert(_merge_per_feed(marks, reached, latest_seq=F.max, last_place=F.max), batch_id)
 
     def read(self) -> DataFrame:
         """The lines so far, each with its ``seq``."""
@@ -83,11 +83,12 @@ class CommitGuard:
         self._positions = UpsertTable(spark, f"{path}/positions", _POSITIONS, ["feed"])
 
     def start(self, commits: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-        return for_each_batch(commits, self.apply, checkpoint, available_now)
+        return for_each_batch(commits, self.apply, self._judged.path, checkpoint, available_now)
 
     def apply(self, commits: DataFrame, batch_id: int) -> None:
         positions = materialize(self._positions.read(before=batch_id))
-        new = _not_handled(commits, self._judged, batch_id, positions, "commit_no", "last_commit_no")
+        place = F.col("commit_no")
+        new = _not_handled(commits, "commit_no", place, positions, lambda: self._judged.read_before(batch_id))
         self._judged.write(audit_commits(new, positions), batch_id)
         accepted = F.col("in_order")
         effects = self._judged.read([batch_id]).select(
@@ -96,20 +97,14 @@ class CommitGuard:
             accepted.cast("long").alias("n_accepted"),
             (~accepted).cast("long").alias("n_rejected"),
             F.when(~accepted, F.col("commit_no")).alias("first_rejected_no"),
-            F.col("commit_no").alias("last_commit_no"),
+            place.alias("last_place"),
         )
-        totals = [
-            F.max("committed"),
-            F.sum("n_accepted"),
-            F.sum("n_rejected"),
-            F.min("first_rejected_no"),
-            F.max("last_commit_no"),
-        ]
-        self._positions.upsert(_merge_per_feed(positions, effects, totals), batch_id)
+        totals = {"committed": F.max, "n_accepted": F.sum, "n_rejected": F.sum, "first_rejected_no": F.min}
+        self._positions.upsert(_merge_per_feed(positions, effects, **totals, last_place=F.max), batch_id)
 
     def read(self) -> DataFrame:
         """Each feed's position, with its numbers of accepted and rejected commits."""
-        return self._positions.read().drop("last_commit_no")
+        return self._positions.read().drop("last_place")
 
     def quarantine(self) -> DataFrame:
         """The rejected commits, each with the position that it met as ``prev_seq``."""
@@ -136,7 +131,7 @@ class CommitMatcher:
         planned = batches.select("feed", F.col("end_seq").alias("seq"), F.col("planned_at").alias("at"), "batch_id")
         committed = commits.select("feed", "seq", F.col("committed_at").alias("at"))
         events = planned.unionByName(committed, allowMissingColumns=True).dropna(subset=["seq", "at"])
-        return for_each_batch(events, self.apply, checkpoint, available_now)
+        return for_each_batch(events, self.apply, self._journal.path, checkpoint, available_now)
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         self._journal.write(events, batch_id)
@@ -155,26 +150,26 @@ class CommitMatcher:
 
 
 def _not_handled(
-    rows: DataFrame, handled: VersionedFolder, batch_id: int, feeds: DataFrame, key: str, greatest_key: str
+    rows: DataFrame, key: str, place: Column, feeds: DataFrame, read_handled: Callable[[], DataFrame]
 ) -> DataFrame:
     """The rows of a micro-batch whose ``feed`` and ``key`` no earlier one had.
 
-    A key above the feed's greatest so far is new for certain. Only the other rows, which are copies
-    or late, are looked up in the earlier output, within their own range of keys. So there is no
-    state per row, and a stream that comes in order never reads its history.
+    A row whose ``place`` in the feed's order lies beyond the feed's ``last_place`` is new for certain.
+    Only the other rows, which are copies or late, are looked up in the earlier output, within their
+    own range of keys. So there is no state per row, and a stream in order never reads its history.
     """
-    marked = lookup_join(rows, feeds.select("feed", greatest_key), ["feed"])
-    doubtful = F.coalesce(F.col(key) <= F.col(greatest_key), F.lit(False))
+    marked = lookup_join(rows, feeds.select("feed", "last_place"), ["feed"])
+    doubtful = F.coalesce(place <= F.col("last_place"), F.lit(False))
     low, high = marked.where(doubtful).agg(F.min(key), F.max(key)).first()
     if low is None:
         return rows
-    earlier = handled.read_before(batch_id).where(F.col(key).between(low, high)).select("feed", key)
-    late = marked.where(doubtful).distinct().join(earlier, ["feed", key], "left_anti")
+    earlier = read_handled().where(F.col(key).between(low, high)).select("feed", key)
+    late = materialize(marked.where(doubtful).distinct().join(earlier, ["feed", key], "left_anti"))
     return marked.where(~doubtful).unionByName(late).select(*rows.columns)
 
 
-def _merge_per_feed(stored: DataFrame, effects: DataFrame, totals: Sequence[Column]) -> DataFrame:
-    """The rows of ``stored`` for the feeds that ``effects`` touch, with those effects added in."""
+def _merge_per_feed(stored: DataFrame, effects: DataFrame, **aggregates: Callable[[str], Column]) -> DataFrame:
+    """The rows of ``stored`` for the feeds that ``effects`` touch, each column merged by its aggregate."""
     both = stored.withColumn("touched", F.lit(False)).unionByName(effects.withColumn("touched", F.lit(True)))
-    merged = both.groupBy("feed").agg(*totals, F.bool_or("touched").alias("touched"))
-    return merged.where("touched").drop("touched").toDF(*stored.columns)
+    totals = (aggregate(name).alias(name) for name, aggregate in aggregates.items())
+    return both.groupBy("feed").agg(*totals, F.bool_or("touched").alias("touched")).where("touched")

@@ -77,7 +77,8 @@ class StallAlerts:
         self._silences = VersionedFolder(spark, path, schema, partition_by=["active"])
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-        return for_each_batch(lines.select("feed", "received_at"), self.apply, checkpoint, available_now)
+        arrivals = lines.select("feed", "received_at")
+        return for_each_batch(arrivals, self.apply, self._silences.path, checkpoint, available_now)
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         known = self._silences.read([batch_id - 1]).where("active")

@@ -28,7 +28,7 @@ class CurrentRsvps:
         self._table = UpsertTable(spark, path, schema, ["rsvp_id"], newest_by=VERSION_ORDER)
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-        return for_each_batch(lines, self.apply, checkpoint, available_now)
+        return for_each_batch(lines, self.apply, self._table.path, checkpoint, available_now)
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         fields = ["response", "guests", "member_id", "event_id"]

@@ -16,7 +16,7 @@ def to_files(
     """Append each row exactly once to a folder of ``json``, ``orc``, ``csv`` or ``parquet`` files."""
     form = file_format_named(file_format)
     writer = form.encode(stream).writeStream.format(form.name).options(path=path, **form.options)
-    return start(stream.sparkSession, writer, checkpoint, available_now)
+    return start(stream.sparkSession, writer, path, checkpoint, available_now)
 
 
 def read_files(spark: SparkSession, path: str, schema: str, file_format: str = "json") -> DataFrame:
@@ -45,7 +45,7 @@ def to_console(
         print(f"Batch {batch_id}")
         rows.show(num_rows, truncate)
 
-    return for_each_batch(stream, print_batch, checkpoint, available_now)
+    return for_each_batch(stream, print_batch, record and record.path, checkpoint, available_now)
 
 
 def to_table(changes: DataFrame, table: UpsertTable, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -56,4 +56,4 @@ def to_table(changes: DataFrame, table: UpsertTable, checkpoint: str, available_
             # The table has this batch already, but Spark saves its own state only if the rows are computed.
             rows.write.format("noop").mode("append").save()
 
-    return for_each_batch(changes, upsert, checkpoint, available_now)
+    return for_each_batch(changes, upsert, table.path, checkpoint, available_now)

@@ -95,6 +95,14 @@ def test_an_interrupted_batch_appears_once_and_earlier_files_stay(spark, paths,
     assert first_files.items() <= data_files(output).items()
 
 
+def test_old_output_is_refused_under_a_new_checkpoint(spark, paths):
+    source, output, checkpoint = paths
+    land(Path(source), "feed_lines", [(1, "f", at(0), "x")])
+    finish(capture_lines(spark, *paths, available_now=True))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        capture_lines(spark, source, output, f"{checkpoint}-new")
+
+
 def test_a_job_may_start_before_anything_has_landed(spark, paths):
     finish(capture_lines(spark, *paths, available_now=True))
     assert read_files(spark, paths[1], RSVP_RECORD).isEmpty()

@@ -68,7 +68,7 @@ def test_the_live_format_reads_all_its_urls_and_warns(spark, tmp_path, caplog):
     for name in "abc":
         (tmp_path / name).write_text(f"{name}\n\n")
     urls = " ".join((tmp_path / name).as_uri() for name in "abc")
-    stream = open_source(spark, "RSVP_FEED", {"urls": urls, "endless": False, "numPartitions": 2})
+    stream = open_source(spark, "RSVP_FEED", {"urls": urls, "endless": False, "urlsPerPartition": 2})
     finish(to_files(stream, str(tmp_path / "output"), str(tmp_path / "checkpoint"), available_now=True))
     found = read_files(spark, str(tmp_path / "output"), RSVP_RECORD).where("timestamp > '2024-01-01'")
     assert rows_of(found.select("rsvp")) == Counter([("a",), ("b",), ("c",)] + [("",)] * 3)
@@ -105,14 +105,15 @@ def test_the_seeded_stream_is_reproducible_and_resumes(spark, tmp_path):
 def test_streams_of_many_definitions_resume_with_the_same_values(spark, tmp_path):
     definitions = [(1, "random_alpha", "4", None, at(0), 10), (2, "random_alpha", "0", None, None, 1)]
     specs = table_of(spark, "source_specs", [*definitions, (3, "random_alpha", "x", None, at(0), 5)])
-    streams, checkpoint = SpecStreams(spark, str(tmp_path / "output"), seed=7), tmp_path / "checkpoint"
-    finish(streams.start(specs, str(checkpoint), rows_per_batch=4))
+    streams = SpecStreams(spark, str(tmp_path / "output"), seed=7, rows_per_batch=4)
+    checkpoint = tmp_path / "checkpoint"
+    finish(streams.start(specs, str(checkpoint)))
     forget_last_commit(checkpoint)
     next(tmp_path.glob("output/records/version=2/*/_SUCCESS")).unlink()
-    assert rows_of(streams.records.read().where("spec_id = 1").select("seq")) == Counter((seq,) for seq in range(8))
+    assert rows_of(streams.read().where("spec_id = 1").select("seq")) == Counter((seq,) for seq in range(8))
     finish(streams.start(specs, str(checkpoint)))
     expected = [(1, seq, at(0), alphanumeric_for_key(4, f"1:{seq}", 7)) for seq in range(10)] + [(2, 0, None, "")]
-    assert rows_of(streams.records.read()) == Counter(expected)
+    assert rows_of(streams.read()) == Counter(expected)
 
 
 def test_the_load_test_drives_each_sink_at_rising_rates(spark):
@@ -131,7 +132,8 @@ def test_a_replay_delivers_every_row_once_over_several_batches(spark, tmp_path,
         land(tmp_path / "feed_positions.parquet", "feed_positions", rows[file::n_files])
     batches = []
     stream = replay_table(spark, str(tmp_path), "feed_positions", order)
-    finish(for_each_batch(stream, lambda batch, _: batches.append(rows_of(batch)), str(tmp_path / "checkpoint"), True))
+    checkpoint = str(tmp_path / "checkpoint")
+    finish(for_each_batch(stream, lambda batch, _: batches.append(rows_of(batch)), None, checkpoint, True))
     assert len(batches) >= 3 and sum(batches, Counter()) == Counter(rows)
     if order:
         keys = [sorted((committed is None, committed, feed) for feed, committed in batch) for batch in batches]

@@ -9,6 +9,7 @@ blocks. That is repeated, with wider blocks, until what is left of every feed is
 from __future__ import annotations
 
 import heapq
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -50,23 +51,21 @@ def chain_reach(batches: DataFrame, block_size: int = 100_000) -> DataFrame:
     )
 
 
-def _shorten(links: DataFrame, block_size: int) -> DataFrame:
-    """Replace blocks by shortcuts until no feed has more links than one block.
+def _shorten(links: DataFrame, block_size: int, longest_before: float = math.inf) -> DataFrame:
+    """Replace the blocks of long feeds by shortcuts until no feed has more links than one block.
 
     Where long links crisscross so densely that the blocks share nearly all their offsets, a pass
-    gains little. The blocks are then doubled, so the loop always ends.
+    gains little. The blocks are then doubled, so that it always ends.
     """
-    longest = _longest_feed(links)
-    while longest > block_size:
-        links, before = materialize(_replace_blocks(links, block_size)), longest
-        longest = _longest_feed(links)
-        if longest > before / 2:
-            block_size *= 2
-    return links
-
-
-def _longest_feed(links: DataFrame) -> int:
-    return links.groupBy("feed").count().agg(F.max("count")).first()[0] or 0
+    long_feeds = links.groupBy("feed").count().where(F.col("count") > block_size)
+    longest = long_feeds.agg(F.max("count")).first()[0]
+    if longest is None:
+        return links
+    if longest > longest_before / 2:
+        return _shorten(links, 2 * block_size)
+    names = materialize(long_feeds.select("feed"))
+    shortcuts = materialize(_replace_blocks(lookup_join(links, names, ["feed"], "left_semi"), block_size))
+    return lookup_join(links, names, ["feed"], "left_anti").unionByName(_shorten(shortcuts, block_size, longest))
 
 
 def _replace_blocks(links: DataFrame, block_size: int) -> DataFrame:

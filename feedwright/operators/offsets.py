@@ -78,23 +78,29 @@ def read_range(log: DataFrame, start: int | None, end: int) -> DataFrame:
     return log.where((F.col("seq") > (BEFORE_FIRST if start is None else start)) & (F.col("seq") <= end))
 
 
-def read_ranges(log: DataFrame, requests: DataFrame, block_bits: int = 5) -> DataFrame:
+def read_ranges(log: DataFrame, requests: DataFrame, block_bits: int = 6) -> DataFrame:
     """The log rows of each request's ``feed`` in its ``(start_seq, end_seq]``, with its ``batch_id``.
 
-    A join on ``feed`` alone would compare every request with every record of the feed. Offsets are
-    therefore grouped into blocks of ``2 ** block_bits``, and each request is paired with just the
-    blocks in its range that hold records. The work grows with the result, even for a range that
-    spans billions of missing offsets. A block that holds very many copies, or that very many requests
-    ask for, is split by adaptive execution's skew join, which nothing after the join stands in the way of.
+    A join on ``feed`` alone would compare every request with every record of the feed. Each request
+    is therefore expanded to single offsets, but only within the blocks of ``2 ** block_bits`` offsets
+    that hold records. The join is then on equal keys, and the work grows with the result, even for a
+    range that spans billions of missing offsets. Adaptive execution splits an offset that has very
+    many copies or requests.
     """
     ranges = requests.select("batch_id", "feed", position("start_seq").alias("start_seq"), "end_seq")
-    blocked = log.withColumn("_block", F.shiftright("seq", block_bits))
-    wanted = _blocks_in_ranges(blocked, ranges.where(F.col("end_seq") > F.col("start_seq")), block_bits)
-    in_range = (F.col("seq") > F.col("start_seq")) & (F.col("seq") <= F.col("end_seq"))
-    return blocked.join(wanted, ["feed", "_block"]).where(in_range).select("batch_id", *log.columns)
+    blocks = log.groupBy("feed", F.shiftright("seq", block_bits).alias("block")).agg(
+        F.min("seq").alias("lowest"), F.max("seq").alias("highest")
+    )
+    first, last = F.greatest(F.col("start_seq") + 1, "lowest"), F.least("end_seq", "highest")
+    wanted = (
+        _blocks_in_ranges(blocks, ranges.where(F.col("end_seq") > F.col("start_seq")), block_bits)
+        .where(first <= last)
+        .select("batch_id", "feed", F.explode(F.sequence(first, last)).alias("seq"))
+    )
+    return log.join(wanted, ["feed", "seq"]).select("batch_id", *log.columns)
 
 
-def _blocks_in_ranges(blocked: DataFrame, ranges: DataFrame, block_bits: int) -> DataFrame:
+def _blocks_in_ranges(blocks: DataFrame, ranges: DataFrame, block_bits: int) -> DataFrame:
     """Pair each range with the occupied blocks that it touches.
 
     Blocks and the ends of ranges are sorted together. The number of occupied blocks before an end
@@ -103,25 +109,23 @@ def _blocks_in_ranges(blocked: DataFrame, ranges: DataFrame, block_bits: int) ->
     opens, occupied, closes = 0, 1, 2
 
     def end_of_range(offset: Column, kind: int) -> Column:
-        return F.struct(F.shiftright(offset, block_bits).alias("_block"), F.lit(kind).alias("kind"))
+        return F.struct(F.shiftright(offset, block_bits).alias("block"), F.lit(kind).alias("kind"))
 
     ends = ranges.select(
         "*", F.inline(F.array(end_of_range(F.col("start_seq") + 1, opens), end_of_range(F.col("end_seq"), closes)))
     )
-    blocks = blocked.select("feed", "_block").distinct().withColumn("kind", F.lit(occupied))
+    points = ends.unionByName(blocks.withColumn("kind", F.lit(occupied)), allowMissingColumns=True)
     is_block = F.col("kind") == occupied
-    points = ends.unionByName(blocks, allowMissingColumns=True)
     ranked = materialize(
-        running(points, ["feed"], ["_block", "kind", "batch_id"], block_no=sum_before(is_block.cast("long")))
+        running(points, ["feed"], ["block", "kind", "batch_id"], block_no=sum_before(is_block.cast("long")))
     )
     spans = (
         ranked.where(~is_block)
         .groupBy(*ranges.columns)
         .agg(F.min("block_no").alias("first"), (F.max("block_no") - 1).alias("last"))
     )
-    numbered_blocks = ranked.where(is_block).select("feed", "block_no", "_block")
-    touched = explode_range(spans, "first", "last", "block_no")
-    return touched.join(numbered_blocks, ["feed", "block_no"]).select(*ranges.columns, "_block")
+    numbered_blocks = ranked.where(is_block).select(*blocks.columns, "block_no")
+    return explode_range(spans, "first", "last", "block_no").join(numbered_blocks, ["feed", "block_no"])
 
 
 def seek_by_time(log: DataFrame, times: Sequence[datetime]) -> DataFrame:

@@ -49,6 +49,13 @@ def test_adjoining_ranges_tile_the_log(spark, odd_dir, borders):
     assert rows_of(pieces) == rows_of(read_range(log.where("feed = 'main'"), borders[0], borders[-1]))
 
 
+def test_ranges_beside_a_crowded_offset_are_not_compared_with_its_rows(spark):
+    """Comparing them would take ten billion steps."""
+    log = spark.range(100_001).selectExpr("'f' AS feed", "IF(id = 0, 3L, 5L) AS seq")
+    requests = spark.range(100_000).selectExpr("id AS batch_id", "'f' AS feed", "2L AS start_seq", "4L AS end_seq")
+    assert rows_of(read_ranges(log, requests).select("seq")) == {(3,): 100_000}
+
+
 def test_trimming_keeps_offsets_and_marks(spark, five_records):
     at_one, at_end = (table_of(spark, "feed_positions", [("f", committed)]) for committed in (1, 4))
     trimmed = trim_committed(five_records, at_one)

@@ -58,10 +58,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in ready_made_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
+    spark = get_session(f"feedwright {args.command}", args.master)
     try:
-        finish(*args.run(get_session(f"feedwright {args.command}", args.master), args) or ())
+        finish(*args.run(spark, args) or ())
     except KeyboardInterrupt:
-        print("Stopped. Run the same command again to resume.")
+        print("Stopped.")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import time
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -41,13 +40,8 @@ def print_random_alpha(
     options = {"len": length, "rowsPerSecond": rows_per_second, "numRows": count, "includeOffset": True}
     stream = open_source(spark, RANDOM_ALPHA, options | {"startedAt": started_ms, "seed": started_ms})
     stream.printSchema()
-    query = to_console(stream, f"{checkpoint}/query", record=record)
-    try:
-        last_due = None if count is None else started_ms / 1000 + count / rows_per_second
-        query.awaitTermination(None if last_due is None else max(last_due - time.time(), 0) + 0.01)
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    last_due = math.inf if count is None else (started_ms + 1) / 1000 + count / rows_per_second
+    finish(to_console(stream, f"{checkpoint}/query", record=record), drain_at=last_due)
 
 
 class SpecStreams:

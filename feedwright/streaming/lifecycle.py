@@ -6,6 +6,8 @@ has arrived so far and ends; otherwise it runs until it is stopped.
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from feedwright.session import default_settings, is_local
 from feedwright.storage import PARQUET_SETTINGS, file_system, holds_files
 
+_POLL_SECONDS = 0.05
+
 # State lives on the executors' disks instead of their heaps, and only its changes are uploaded.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -61,12 +65,19 @@ def for_each_batch(
     return start(stream.sparkSession, writer, output, checkpoint, available_now)
 
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait until the queries have ended. If one fails, or the wait is interrupted, stop them all."""
+def finish(*queries: StreamingQuery, drain_at: float = math.inf) -> None:
+    """Wait until the queries have ended. If one fails, or the wait is interrupted, stop them all.
+
+    At the epoch second ``drain_at``, they handle what has arrived and are stopped. The wait sleeps in
+    Python and not in the JVM, where an interrupt would break the connection to it.
+    """
     try:
         running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while running and time.time() < drain_at:
+            time.sleep(_POLL_SECONDS)
+            running = [query for query in running if query.isActive or not query.awaitTermination(1)]
+        for query in running:
+            query.processAllAvailable()
     finally:
         for query in queries:
             query.stop()

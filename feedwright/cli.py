@@ -108,7 +108,9 @@ def _parser() -> argparse.ArgumentParser:
     console.add_argument("--count", type=int, help="stop after this many records")
 
     consume = command("consume", _consume)
-    consume.add_argument("--data", required=True, help="folder with feed_log.parquet and feed_positions.parquet")
+    state = consume.add_mutually_exclusive_group(required=True)
+    state.add_argument("--data", help="folder with feed_log.parquet and feed_positions.parquet")
+    state.add_argument("--after", help="folder of the cycle whose log and positions to go on from")
     consume.add_argument("--output", required=True, help="folder of this cycle; give it again to resume")
 
     query = command("query", _query)
@@ -170,7 +172,11 @@ def _random_alpha(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Deliver each feed's new records, commit them and trim the log."""
-    ConsumeCycle(spark, args.output).run(*read_tables(spark, args.data, "feed_log", "feed_positions")).show()
+    if args.after:
+        tables = ConsumeCycle(spark, args.after).outcome()
+    else:
+        tables = read_tables(spark, args.data, "feed_log", "feed_positions")
+    ConsumeCycle(spark, args.output).run(*tables).show()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -39,7 +39,7 @@ class ConsumeCycle:
 
     The offset ``ranges`` are fixed first, so a resumed cycle delivers what it set out to, even if
     the log has grown since. Records are ``delivered`` before the ``positions`` move, and the
-    ``trimmed_log`` is written last. Feed the last two to the next cycle, under a new path.
+    ``trimmed_log`` is written last. Give the ``outcome`` to the next cycle, under a new path.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -80,6 +80,10 @@ class ConsumeCycle:
     def trim(self, log: DataFrame) -> None:
         self.trimmed_log.write(trim_committed(log, self._after(self.positions)))
 
+    def outcome(self) -> tuple[DataFrame, DataFrame]:
+        """The log and the positions that this cycle leaves."""
+        return self._after(self.trimmed_log), self.positions.read()
+
     def report(self) -> DataFrame:
         """Per feed: its range, the records and bytes delivered, and the log rows dropped."""
         volumes = (

@@ -10,7 +10,7 @@ from feedwright.operators.scan import max_before, running
 
 
 def audit_tiling(batches: DataFrame) -> DataFrame:
-    """Judge whether each batch starts where the feed's earlier batches ended.
+    """Tell whether each batch starts where the feed's earlier batches ended.
 
     ``verdict`` is ``invalid`` or ``empty`` for a range that reads nothing, and otherwise ``first``,
     ``ok``, ``gap`` or ``overlap``. ``n_offsets`` counts the offsets skipped or read again.

@@ -54,4 +54,6 @@ def test_log_commands(spark, tmp_path, run, capsys):
     run("query latest_offset --data @ --output @result")
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == Counter([("news", 2)])
     run("consume --data @ --output @cycle")
-    assert "news" in capsys.readouterr().out
+    assert "|news|0|2|2|2|3|" in capsys.readouterr().out.replace(" ", "")
+    run("consume --after @cycle --output @next")
+    assert "|news|2|2|0|0|0|" in capsys.readouterr().out.replace(" ", "")

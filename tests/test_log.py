@@ -102,7 +102,7 @@ def test_a_second_cycle_delivers_nothing(spark, odd, tmp_path):
     first, second = (ConsumeCycle(spark, str(tmp_path / name)) for name in "12")
     first.run(log, positions)
     assert rows_of(first.delivered.read()) == rows_of(trim_committed(log, positions))
-    second.run(first.trimmed_log.read(), first.positions.read())
+    second.run(*first.outcome())
     assert second.delivered.read().isEmpty()
     assert rows_of(second.positions.read()) == rows_of(first.positions.read())
 

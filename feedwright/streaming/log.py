@@ -47,7 +47,7 @@ class OffsetAssigner:
         return for_each_batch(lines, self.apply, self._numbered.path, checkpoint, available_now)
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
-        marks = materialize(self._marks.read(before=batch_id))
+        marks = _state_of_feeds(self._marks, lines, batch_id)
         place = F.struct(F.col("received_at").isNull().alias("untimed"), *ARRIVAL_ORDER)
         new = _not_handled(lines, "line_id", place, marks, lambda: self._numbered.read_before(batch_id))
         self._numbered.write(assign_offsets(new, marks), batch_id)
@@ -86,7 +86,7 @@ class CommitGuard:
         return for_each_batch(commits, self.apply, self._judged.path, checkpoint, available_now)
 
     def apply(self, commits: DataFrame, batch_id: int) -> None:
-        positions = materialize(self._positions.read(before=batch_id))
+        positions = _state_of_feeds(self._positions, commits, batch_id)
         place = F.col("commit_no")
         new = _not_handled(commits, "commit_no", place, positions, lambda: self._judged.read_before(batch_id))
         self._judged.write(audit_commits(new, positions), batch_id)
@@ -149,6 +149,11 @@ class CommitMatcher:
         return self._matches.read()
 
 
+def _state_of_feeds(table: UpsertTable, rows: DataFrame, batch_id: int) -> DataFrame:
+    """What ``table`` held before this micro-batch, for just the feeds that its ``rows`` belong to."""
+    return materialize(table.read(before=batch_id).join(rows.select("feed").distinct(), "feed", "left_semi"))
+
+
 def _not_handled(
     rows: DataFrame, key: str, place: Column, feeds: DataFrame, read_handled: Callable[[], DataFrame]
 ) -> DataFrame:
@@ -169,7 +174,6 @@ def _not_handled(
 
 
 def _merge_per_feed(stored: DataFrame, effects: DataFrame, **aggregates: Callable[[str], Column]) -> DataFrame:
-    """The rows of ``stored`` for the feeds that ``effects`` touch, each column merged by its aggregate."""
-    both = stored.withColumn("touched", F.lit(False)).unionByName(effects.withColumn("touched", F.lit(True)))
+    """One row per feed from the rows of both tables, each column merged by its aggregate."""
     totals = (aggregate(name).alias(name) for name, aggregate in aggregates.items())
-    return both.groupBy("feed").agg(*totals, F.bool_or("touched").alias("touched")).where("touched")
+    return stored.unionByName(effects).groupBy("feed").agg(*totals)

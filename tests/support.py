@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 import os
+import time
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -15,6 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from feedwright.functions.alphanumeric import ALPHABET
 from feedwright.schemas import TABLES
@@ -83,6 +85,16 @@ def forget_last_commit(checkpoint: Path) -> None:
     (checkpoint / "commits" / f".{last}.crc").unlink(missing_ok=True)
 
 
+def run_until(query: StreamingQuery, condition: Callable[[], bool], timeout_seconds: float = 120) -> None:
+    """Let an endless query run until ``condition`` holds, and then stop it."""
+    deadline = time.monotonic() + timeout_seconds
+    try:
+        while not query.awaitTermination(0.3) and not condition():
+            assert time.monotonic() < deadline, "the query did not get there in time"
+    finally:
+        query.stop()
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

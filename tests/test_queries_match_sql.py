@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from feedwright.cli import ready_made_queries
 from feedwright.plans import alpha_sql, archive_sql, feeds_sql, log_sql, rsvps_sql, streams_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 QUERIES = ready_made_queries()
 SQL = {
@@ -19,4 +21,6 @@ SQL = {
 
 @pytest.mark.parametrize("name", SQL)
 def test_query_matches_its_sql(spark, tables_dir, name):
-    assert_matches_sql(QUERIES[name](spark, tables_dir), SQL[name], tables_dir)
+    result = QUERIES[name](spark, tables_dir)
+    assert_matches_sql(result, SQL[name], tables_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))

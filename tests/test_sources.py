@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from collections import Counter
 
@@ -10,18 +11,29 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from feedwright.functions.alphanumeric import alphanumeric_for_key
+from feedwright.operators.records import as_alpha_records
 from feedwright.operators.specs import check_specs
 from feedwright.plans import alpha
 from feedwright.schemas import ALPHA_RECORD, RSVP_RECORD
 from feedwright.sources.formats import RandomAlphaSource, check_definition, open_source, register_sources
 from feedwright.sources.random_alpha import random_alpha
 from feedwright.sources.replay import replay_table
-from feedwright.sources.tables import read_table
+from feedwright.sources.tables import read_table, stream_table, table_path
 from feedwright.storage import VersionedFolder
 from feedwright.streaming.generators import NUMBERED_ALPHA_RECORD, SpecStreams, print_random_alpha
 from feedwright.streaming.lifecycle import finish, for_each_batch
-from feedwright.streaming.sinks import read_files, to_files
-from tests.support import assert_evenly_drawn, at, data_dir, forget_last_commit, land, rows_of, stored_rows, table_of
+from feedwright.streaming.sinks import read_files, to_console, to_files
+from tests.support import (
+    assert_evenly_drawn,
+    at,
+    data_dir,
+    forget_last_commit,
+    land,
+    rows_of,
+    run_until,
+    stored_rows,
+    table_of,
+)
 
 
 def test_a_definition_is_refused_exactly_when_its_verdict_is_not_ok(spark, odd_dir):
@@ -102,6 +114,21 @@ def test_the_seeded_stream_is_reproducible_and_resumes(spark, tmp_path):
     assert rows_of(read_files(spark, output, ALPHA_RECORD)) == expected
 
 
+def test_the_paced_stream_is_printed_as_it_comes(spark, tmp_path, capsys):
+    query = to_console(random_alpha(spark, 7, rows_per_second=3), str(tmp_path))
+    run_until(query, lambda: any(progress.numInputRows for progress in query.recentProgress))
+    assert re.search(r"\|\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\|[0-9A-Za-z]{7}\|", capsys.readouterr().out)
+    assert not spark.streams.active
+
+
+def test_typed_records_are_the_same_for_a_table_and_its_stream(spark, odd_dir, tmp_path):
+    stream = stream_table(spark, table_path(odd_dir, "alpha_records"), "alpha_records")
+    records = as_alpha_records(stream.selectExpr("alpha AS value", "spec_id", "ts AS timestamp"))
+    finish(to_files(records, str(tmp_path / "output"), str(tmp_path / "checkpoint"), available_now=True))
+    streamed = read_files(spark, str(tmp_path / "output"), "timestamp BIGINT, value STRING")
+    assert rows_of(streamed) == rows_of(alpha.typed_alpha_view(spark, odd_dir))
+
+
 def test_streams_of_many_definitions_resume_with_the_same_values(spark, tmp_path):
     definitions = [(1, "random_alpha", "4", None, at(0), 10), (2, "random_alpha", "0", None, None, 1)]
     specs = table_of(spark, "source_specs", [*definitions, (3, "random_alpha", "x", None, at(0), 5)])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections import Counter
 from pathlib import Path
 
@@ -17,7 +16,7 @@ from feedwright.streaming.log import CommitGuard, CommitMatcher, LatestOffsets,
 from feedwright.streaming.monitors import Sessions, StallAlerts, Throughput, with_heartbeat
 from feedwright.streaming.rsvps import CurrentRsvps, TrendingEvents
 from tests import odd_tables
-from tests.support import assert_matches_sql, at, forget_last_commit, land, rows_of, stored_rows
+from tests.support import assert_matches_sql, at, forget_last_commit, land, rows_of, run_until, stored_rows
 from tests.test_framing import expected_stream_lines
 
 
@@ -142,11 +141,5 @@ def test_a_heartbeat_raises_alerts_when_all_feeds_are_silent(spark, tmp_path):
     land(tmp_path / "lines", "feed_lines", [(1, "only", at(0), "")])
     job = StallAlerts(spark, str(tmp_path / "output"))
     lines = with_heartbeat(stream_table(spark, str(tmp_path / "lines"), "feed_lines"))
-    query = job.start(lines, str(tmp_path / "checkpoint"))
-    try:
-        deadline = time.monotonic() + 90
-        while job.read().isEmpty() and query.isActive and time.monotonic() < deadline:
-            time.sleep(0.5)
-    finally:
-        query.stop()
+    run_until(job.start(lines, str(tmp_path / "checkpoint")), lambda: not job.read().isEmpty())
     assert rows_of(job.read()) == Counter([("only", at(0), at(3_600), None, True)])

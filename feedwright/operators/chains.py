@@ -69,7 +69,11 @@ def _shorten(links: DataFrame, block_size: int, longest_before: float = math.inf
 
 
 def _replace_blocks(links: DataFrame, block_size: int) -> DataFrame:
-    placed = running(links, ["feed"], ["start", "end"], place=count_before())
+    """One pass. Replays from a feed's lowest offset are common, so those links join the block of their end."""
+    roots = links.groupBy("feed").agg(F.min("start").alias("root"))
+    near = F.when(F.col("start") == F.col("root"), F.col("end")).otherwise(F.col("start"))
+    located = lookup_join(links, roots, ["feed"]).withColumn("near", near)
+    placed = running(located, ["feed"], ["near", "start", "end"], place=count_before())
     blocks = materialize(placed.withColumn("block", F.floor(F.col("place") / block_size)))
     shared = materialize(
         blocks.select("feed", "block", F.explode(F.array("start", "end")).alias("offset"))
@@ -85,12 +89,15 @@ def _replace_blocks(links: DataFrame, block_size: int) -> DataFrame:
 
 
 def _shortcuts_of_block(block: pd.DataFrame) -> pd.DataFrame:
-    """Links from each way into the block to the next shared offsets and to its furthest dead end."""
+    """Links from each way into the block to the next shared offsets and to its furthest dead end.
+
+    Links point upwards, so the fewest hops to an offset are final once all lower offsets are visited.
+    """
     onward = defaultdict(list)
     for start, end, hops in zip(block["start"].tolist(), block["end"].tolist(), block["hops"].tolist()):
         onward[start].append((end, hops))
     shared = {*block["start"][block["start_shared"]].tolist(), *block["end"][block["end_shared"]].tolist()}
-    entries = (shared & onward.keys()) | set(block["start"][block["place"] == 0].tolist())
+    entries = (shared | {int(block["root"].iat[0])}) & onward.keys()
     shortcuts = []
     for entry in entries:
         fewest, frontier = {entry: 0}, [entry]

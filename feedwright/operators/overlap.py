@@ -17,7 +17,7 @@ def feed_overlap(rsvps: DataFrame, tile_size: int = 512) -> DataFrame:
 
     Mirrors share millions of versions, so pairs are not formed per version. Versions with the same
     set of feeds are merged first, and each set is paired once, with its number of versions as the
-    weight. Every pair that is formed is a row of the result.
+    weight. Every pair that is formed adds to a row of the result.
     """
     carried = materialize(rsvps.select("feed", *_VERSION).distinct())
     shared = (

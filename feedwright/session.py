@@ -58,6 +58,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with the tasks that use it, so workers need no installed copy."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+def ship_with_tasks(*module_names: str) -> None:
+    """Send the code of modules along with the tasks that use it, so workers need no installed copy."""
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])

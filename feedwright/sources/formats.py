@@ -25,8 +25,7 @@ from feedwright.functions import alphanumeric
 from feedwright.session import ship_with_tasks
 from feedwright.sources.http import NO_RECOVERY_WARNING, Listening, listen
 
-for _module_name in (__name__, alphanumeric.__name__):
-    ship_with_tasks(_module_name)
+ship_with_tasks(__name__, alphanumeric.__name__)
 
 RANDOM_ALPHA = "random_alpha"
 RSVP_FEED = "rsvp_feed"

@@ -149,6 +149,7 @@ def test_chains_reach_as_far_as_a_plain_walk(spark, block_size):
         "dead end": [(-1, 2), (-1, 5_000)] + chain[5:200],
         "fan": [(-1, end) for end in range(0, 300, 2)] + [(start, 400) for start in range(1, 300, 2)] + [(298, 299)],
         "dense": [(start, start + rng.randrange(1, 60)) for start in rng.choices(range(100), k=150)],
+        "replayed": chain[:600] + [(-1, end) for end in range(1, 590)],
         "single": [(7, 8)],
     }
     batches = [(0, feed, start, end, None) for feed, links in feeds.items() for start, end in links]

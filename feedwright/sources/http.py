@@ -44,7 +44,8 @@ class Listening:
     After an error, an endpoint is tried again after ``retry_seconds``, then twice that, and so on.
     After ``max_failures`` in a row without a line, it is left alone until the next micro-batch. A
     body that ends cleanly is requested again only if the feed is ``endless``. ``opener`` has the
-    signature of ``urllib.request.urlopen``; replace it to add authentication.
+    signature of ``urllib.request.urlopen``; replace it to add authentication. The default also opens
+    ``file:`` URLs, so take endpoints only from those whom you trust.
     """
 
     hold_seconds: float = 60.0

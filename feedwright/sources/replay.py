@@ -52,7 +52,10 @@ def _files_for(spark: SparkSession, n_bytes: float) -> int:
 
 
 def _in_ranges(rows: DataFrame, n_files: int, order: Sequence[str]) -> DataFrame:
-    """Even ranges of ``order``. A row's place in its input file breaks ties, so many copies are spread too."""
+    """Even ranges of ``order``, which also spread a large group of copies.
+
+    Ties are broken by a row's place in its input split, which a retried task finds unchanged.
+    """
     placed = rows.withColumn("_place", F.monotonically_increasing_id())
     return placed.repartitionByRange(n_files, *(F.asc_nulls_last(name) for name in order), "_place").drop("_place")
 

@@ -77,6 +77,8 @@ def capture_live(
 ) -> StreamingQuery:
     """Listen to each ``url`` in ``endpoints``, and append its lines with their ``feed`` to JSON files.
 
-    With ``available_now``, the job listens for one period and ends.
+    Endpoints whose bodies end are polled once per ``hold_seconds``. With ``available_now``, the job
+    listens for one such period and ends.
     """
-    return to_files(http_feed(endpoints, listening), output, checkpoint, "json", available_now)
+    lines = http_feed(endpoints, listening)
+    return to_files(lines, output, checkpoint, "json", available_now, every_seconds=listening.hold_seconds)

@@ -22,7 +22,9 @@ class Throughput:
     forget older windows instead.
     """
 
-    def __init__(self, spark: SparkSession, path: str, window: str = "10 minutes", max_lateness: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, window: str = "10 minutes", max_lateness: str | None = None
+    ) -> None:
         self._window, self._max_lateness = window, max_lateness
         schema = "feed STRING, window_start TIMESTAMP, n_lines BIGINT, n_blank BIGINT, n_bytes BIGINT"
         self._table = UpsertTable(spark, path, schema, ["feed", "window_start"])
@@ -50,7 +52,9 @@ class Sessions:
     neighbouring periods. So open sessions show at once, and a late line can still bridge two.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_gap_seconds: int = 1_800, remember: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, max_gap_seconds: int = 1_800, remember: str | None = None
+    ) -> None:
         self._max_gap_seconds, self._remember = max_gap_seconds, remember
         schema = "feed STRING, period BIGINT, first_at TIMESTAMP, last_at TIMESTAMP, n_lines BIGINT"
         self._activity = UpsertTable(spark, path, schema, ["feed", "period"])
@@ -86,18 +90,8 @@ class StallAlerts:
         periods = activity_by_period(lines, self._limit)
         activity = materialize(periods.unionByName(last_heard, allowMissingColumns=True))
         now = activity.agg(F.max("last_at")).scalar()
-
-        was_known = F.col("alerted").isNotNull()
-        heard_until = F.max(F.when(was_known, F.col("last_at"))).over(Window.partitionBy("feed"))
-        is_news = F.coalesce(F.col("last_at") > heard_until, F.lit(True))
-        silences = (
-            activity.withColumn("counts", was_known | is_news)
-            .where("counts")
-            .withColumn("cleared_at", F.lead("first_at").over(Window.partitionBy("feed").orderBy("last_at")))
-            .withColumnRenamed("last_at", "silent_from")
-        )
         too_long = F.coalesce("cleared_at", now) > plus_seconds("silent_from", self._limit)
-        judged = silences.withColumns(
+        judged = _silences_after(activity).withColumns(
             {"alerted": F.coalesce("alerted", F.lit(False)) | too_long, "active": F.col("cleared_at").isNull()}
         )
         self._silences.write(judged.where(F.col("alerted") | F.col("active")), batch_id)
@@ -112,6 +106,22 @@ class StallAlerts:
         )
 
 
+def _silences_after(activity: DataFrame) -> DataFrame:
+    """The silence that follows each stretch of activity, up to ``cleared_at`` or still open.
+
+    A feed's row from the last micro-batch is the one that has ``alerted``. Lines from before it come
+    too late to change an alert, and are left out.
+    """
+    is_known = F.col("alerted").isNotNull()
+    heard_until = F.max(F.when(is_known, F.col("last_at"))).over(Window.partitionBy("feed"))
+    return (
+        activity.withColumn("too_late", ~is_known & F.coalesce(F.col("last_at") <= heard_until, F.lit(False)))
+        .where(~F.col("too_late"))
+        .withColumn("cleared_at", F.lead("first_at").over(Window.partitionBy("feed").orderBy("last_at")))
+        .withColumnRenamed("last_at", "silent_from")
+    )
+
+
 def with_heartbeat(lines: DataFrame) -> DataFrame:
     """Add a row without a feed every second, which keeps a monitor's clock running."""
     beats = lines.sparkSession.readStream.format("rate").option("numPartitions", 1).load()

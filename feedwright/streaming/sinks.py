@@ -11,11 +11,20 @@ from feedwright.streaming.lifecycle import for_each_batch, start
 
 
 def to_files(
-    stream: DataFrame, path: str, checkpoint: str, file_format: str = "json", available_now: bool = False
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    file_format: str = "json",
+    available_now: bool = False,
+    every_seconds: float = 0,
 ) -> StreamingQuery:
-    """Append each row exactly once to a folder of ``json``, ``orc``, ``csv`` or ``parquet`` files."""
+    """Append each row exactly once to a folder of ``json``, ``orc``, ``csv`` or ``parquet`` files.
+
+    A running query starts a micro-batch at most ``every_seconds``; a longer interval gives fewer files.
+    """
     form = file_format_named(file_format)
     writer = form.encode(stream).writeStream.format(form.name).options(path=path, **form.options)
+    writer = writer.trigger(processingTime=f"{int(every_seconds * 1000)} milliseconds")
     return start(stream.sparkSession, writer, path, checkpoint, available_now)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import itertools
 import threading
 import time
@@ -15,7 +16,7 @@ from feedwright.sources.http import LIVE_RECORD, Listening, listen
 from feedwright.streaming.capture import capture_live
 from feedwright.streaming.lifecycle import finish
 from feedwright.streaming.sinks import read_files
-from tests.support import rows_of, table_of
+from tests.support import rows_of, run_until, table_of
 
 
 def response(*reads, status=200, length=None) -> SimpleNamespace:
@@ -108,3 +109,18 @@ def test_each_micro_batch_listens_to_every_endpoint_once(spark, tmp_path, caplog
     found = rows_of(read_files(spark, output, LIVE_RECORD).select("feed", "rsvp"))
     assert found == Counter({(feed, f"{feed}{no}"): 2 for feed in "abcdefg" for no in (1, 2)})
     assert "cannot be recovered" in caplog.text
+
+
+def test_a_running_capture_reconnects_within_a_period_and_goes_on_in_the_next(spark, tmp_path):
+    def flaky(url: str, timeout: float) -> io.BytesIO:
+        attempt = len(list(tmp_path.glob("attempt-*")))
+        (tmp_path / f"attempt-{attempt}").touch()
+        if attempt % 2 == 0:
+            raise URLError("refused")
+        return io.BytesIO(f"answer {attempt}\n".encode())
+
+    endpoints, output = table_of(spark, "feed STRING, url STRING", [("f", "unused")]), str(tmp_path / "output")
+    listening = Listening(hold_seconds=2, retry_seconds=0.01, endless=False, opener=flaky)
+    query = capture_live(endpoints, output, str(tmp_path / "checkpoint"), listening)
+    run_until(query, lambda: len(query.recentProgress) >= 2)
+    assert {("answer 1",), ("answer 3",)} <= set(rows_of(read_files(spark, output, LIVE_RECORD).select("rsvp")))

@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.operators.components import connected_components
 from feedwright.operators.rsvps import current_versions, said_yes
 from feedwright.operators.spread import lookup_join
-from feedwright.session import ship_with_tasks
 from feedwright.storage import materialize
 
-ship_with_tasks(__name__)
-
-_EDGES = "node BIGINT, parent BIGINT"
-
 
 def group_circles(rsvps: DataFrame) -> DataFrame:
     """Each group's circle, named by its smallest group, with the circle's numbers of groups and members.
@@ -41,47 +33,3 @@ def group_circles(rsvps: DataFrame) -> DataFrame:
     )
     sizes = groups.groupBy("circle_id").agg(F.count("*").alias("n_groups"), F.sum("n_anchored").alias("n_members"))
     return lookup_join(groups, sizes, ["circle_id"]).select("group_id", "circle_id", "n_groups", "n_members")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, parent)`` for every node but the smallest of its component, which is the parent.
-
-    ``edges`` has two ``BIGINT`` columns. Each pass rewires them without changing what is connected:
-    every task merges the edges that it holds into stars, before and after a shuffle by node, and
-    then each edge jumps to its parent's parent. Chains thus halve in every pass. Nothing is ever
-    grouped by parent, so a giant component is spread like any other rows.
-    """
-    edges = edges.toDF("node", "parent")
-    while True:
-        stars = edges.mapInArrow(_merge_into_stars, _EDGES).repartition("node").mapInArrow(_merge_into_stars, _EDGES)
-        edges = materialize(stars)
-        if _is_settled(edges):
-            return edges
-        parents = edges.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("grandparent"))
-        jumps = lookup_join(edges.withColumnRenamed("parent", "via"), materialize(parents), ["via"])
-        edges = jumps.select("node", F.coalesce("grandparent", "via").alias("parent"))
-
-
-def _is_settled(edges: DataFrame) -> bool:
-    """Whether no node has two parents, and no parent has one."""
-    roles = edges.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "id"))
-    as_child, as_parent = F.count_if(F.col("is_parent") == 0), F.count_if(F.col("is_parent") == 1)
-    unsettled = roles.groupBy("id").agg((as_child + F.least(as_parent, F.lit(1)) > 1).alias("unsettled"))
-    return not unsettled.agg(F.bool_or("unsettled")).first()[0]
-
-
-def _merge_into_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Point every node of one partition at the smallest node that it is connected to there."""
-    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not ends:
-        return
-    ids, indexes = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    left, right = indexes.reshape(2, -1)
-    root = np.arange(len(ids))
-    while (apart := root[left] != root[right]).any():
-        left, right = root[left[apart]], root[right[apart]]
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while (root != root[root]).any():
-            root = root[root]
-    moved = root != np.arange(len(ids))
-    yield pa.record_batch({"node": ids[moved], "parent": ids[root[moved]]})

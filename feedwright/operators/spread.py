@@ -18,14 +18,14 @@ _BYTES_PER_FIELD = 16
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` table that has at most one row per key.
 
-    The lookup table is measured, and broadcast if it is within the session's
+    The lookup table is computed once, measured, and broadcast if it is within the session's
     ``spark.sql.autoBroadcastJoinThreshold``. Otherwise the rows are split by key. A key with more
     than one shuffle partition's share of the rows is hot; there are fewer hot keys than partitions,
     so their lookup rows can be broadcast and their rows are joined where they lie. Only the other
     keys are shuffled. Unlike salting, this also spreads exact copies and needs no random numbers,
     which would not be the same in a retried task.
     """
-    keys = list(on)
+    keys, lookup = list(on), materialize(lookup)
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     hot = F.broadcast(_hot_keys(rows, keys))

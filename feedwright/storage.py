@@ -46,9 +46,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, cutting its lineage.
 
     The columns are aliased first. Otherwise they keep their identity, and Spark cannot always tell
-    them from the originals when the result is joined back to its own input.
+    them from the originals when the result is joined back to its own input. A table that is kept
+    already is returned as it is.
     """
     shared_dir(df.sparkSession)
+    if df._jdf.logicalPlan().nodeName() == "LogicalRDD" and df._jdf.logicalPlan().rdd().isCheckpointed():
+        return df
     return df.toDF(*df.columns).checkpoint()
 
 

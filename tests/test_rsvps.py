@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedwright.jobs.rsvps import load_rsvps
 from feedwright.operators import estimates
-from feedwright.operators.circles import connected_components
+from feedwright.operators.components import connected_components
 from feedwright.operators.overlap import feed_overlap
 from feedwright.plans import rsvps
 from feedwright.plans.rsvps_sql import RSVPS

@@ -27,6 +27,7 @@ _LEGAL_STEMS = (
 )
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([.-][\w-]+)?(\.(txt|md|rst))?$"
 _SOURCE_FILE = r"(?i)\.(py|js|ts|java|scala|c|h|cc|cpp|go|rs|rb|php|sh|json|html)$"
+_COMMENT_CONTINUATION = r"\n[ \t]*+(?:#|//|\*|--|;)"
 _MAX_TEMPLATE_CHARS = 5_000_000
 
 
@@ -40,8 +41,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Each file's columns but its text, with ``license``, ``cosine``, ``origin`` and ``license_path``.
 
-    A file's header is all its lines with legal wording; that of a LICENSE or COPYING file is its whole
-    text. The header takes the licence of the nearest of the ``(license, text)`` templates, if the cosine
+    A file's header is all its lines and comment blocks with legal wording; that of a LICENSE or COPYING
+    file is its whole text. The header takes the licence of the nearest of the ``(license, text)`` templates, if the cosine
     is at least ``min_cosine``, and ties go to the name that sorts first. ``origin`` is then ``own``.
     Other files have ``inherited`` the best-matching licence file of the nearest folder above them that
     has one. If that file matches nothing, its licence is ``NOASSERTION``: unknown terms must not give way
@@ -136,10 +137,11 @@ def _idf(n_holding: Column, n_templates: int) -> Column:
 
 
 def _legal_lines(text: Column) -> Column:
-    """The lower-cased lines with legal wording, or null if there are none."""
-    stems = "|".join(_LEGAL_STEMS)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"(?i){stems}"))
-    return F.nullif(F.lower(F.array_join(lines, "\n")), F.lit(""))
+    """The lower-cased lines and comment blocks with legal wording, or null if there are none."""
+    initials = "".join(sorted({stem[0] for stem in _LEGAL_STEMS}))
+    wording = f"(?i)(?=[{initials}])(?:{'|'.join(_LEGAL_STEMS)})"
+    blocks = F.split(F.regexp_replace(text, _COMMENT_CONTINUATION, " "), "\n")
+    return F.when(text.rlike(wording), F.lower(F.array_join(F.filter(blocks, lambda block: block.rlike(wording)), "\n")))
 
 
 def _folder_of(path: Column) -> Column:

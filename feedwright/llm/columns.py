@@ -16,6 +16,18 @@ from feedwright.storage import materialize
 
 BlockFunction = Callable[[pa.Array], Mapping[str, object]]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """Have the session hand Python 2 MB at a time, unless it sets a limit of its own.
+
+    Ten thousand documents, Spark's default, are held several times over outside the executor's heap.
+    """
+    if df.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_BYTES_SETTING, "2m")
+    return df
+
 
 def text_of(column: str) -> Column:
     """A text column as every operator reads it: null is empty, and invalid UTF-8 becomes U+FFFD."""
@@ -50,7 +62,7 @@ def with_block_columns(df: DataFrame, source: Column, schema: str, prepare: Call
     # Otherwise Spark would run the function once more for every filter on one of its results.
     once_per_row = F.arrow_udf(compute_blocks, fields).asNondeterministic()
     result = spare_name(df, "result")
-    computed = df.withColumn(result, once_per_row(source))
+    computed = in_small_batches(df).withColumn(result, once_per_row(source))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
@@ -73,8 +85,8 @@ def sum_over_blocks(rows: DataFrame, size: int, count: Callable[[pa.RecordBatch]
         used = np.flatnonzero(totals)
         yield pa.record_batch({"slot": used, "n": totals[used]})
 
-    sums = rows.mapInArrow(count_partition, "slot BIGINT, n BIGINT").groupBy("slot").agg(F.sum("n").alias("n"))
-    return dense_vector(sums, size, np.int64)
+    counts = in_small_batches(rows).mapInArrow(count_partition, "slot BIGINT, n BIGINT")
+    return dense_vector(counts.groupBy("slot").agg(F.sum("n")), size, np.int64)
 
 
 def dense_vector(entries: DataFrame, size: int, dtype: type) -> np.ndarray:

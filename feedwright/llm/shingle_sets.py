@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.llm.columns import in_small_batches
 from feedwright.llm.words import Words, block_ranges, run_lengths, run_starts
 
 LEVEL_SHIFT = np.uint64(56)
 
 _HASH_MASK = np.uint64((1 << 56) - 1)
-_POSTINGS_PER_BUCKET = 1 << 20
-_POSTINGS_PER_SEND = 1 << 20
+_POSTINGS_PER_BUCKET = 1 << 19
+_POSTINGS_PER_SEND = 1 << 18
 _MAX_HOT_SHINGLES = 1 << 18
 _HOT_IN_BLOCK = 3
 _RUNS = "bucket BIGINT, postings BINARY"
@@ -48,7 +49,7 @@ def summarise_sets(texts: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch({"doc_id": ids, "n_shingles": sizes, "digest": digests, "frequent": frequent})
 
     schema = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, frequent ARRAY<STRUCT<shingle: BIGINT, n_docs: BIGINT>>"
-    return texts.mapInArrow(summarise, schema)
+    return in_small_batches(texts).mapInArrow(summarise, schema)
 
 
 def map_ordered_sets(

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import string
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,10 @@ ALPHABET = string.digits + string.ascii_uppercase + string.ascii_lowercase
 # Up to this length, one expression per character compiles to faster code than a loop does.
 _UNROLLED_LENGTH = 16
 
+# The five constants of the XXH64 specification, and the seed with which Spark starts it.
+_XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+_SPARK_HASH_SEED = 42
+
 
 def random_alphanumeric(length: int | Column, key: Column | None = None, seed: int = 0) -> Column:
     """A string of ``length`` characters, each drawn evenly from ``ALPHABET``.
@@ -42,6 +48,38 @@ def alphanumeric_for_key(length: int, key: object, seed: int = 0) -> str:
     return "".join(ALPHABET[int.from_bytes(digest[:4], "big") % len(ALPHABET)] for digest in digests)
 
 
+def counter_string(length: int, counter: Column, seed: int) -> Column:
+    """A cheap string for a record's number: character ``i`` follows from ``xxhash64(seed, counter, i)``."""
+
+    def character(position: Column) -> Column:
+        draw = F.xxhash64(F.lit(seed).cast("long"), counter.cast("long"), position.cast("long"))
+        return F.substr(F.lit(ALPHABET), (F.pmod(draw, F.lit(len(ALPHABET))) + 1).cast("int"), F.lit(1))
+
+    if length <= _UNROLLED_LENGTH:
+        return F.concat(F.lit(""), *(character(F.lit(i)) for i in range(length)))
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(length - 1)), character), "")
+
+
+def counter_strings(length: int, counters: np.ndarray, seed: int) -> pa.Array:
+    """The strings of ``counter_string`` for many counters at once, without a Python step per row."""
+    state = _xxhash64(np.array([seed], np.int64), np.array([_SPARK_HASH_SEED], np.uint64))
+    draws = _xxhash64(np.arange(length), _xxhash64(counters, state)[:, None]).view(np.int64)
+    characters = np.frombuffer(ALPHABET.encode(), np.uint8)[draws % len(ALPHABET)]
+    offsets = np.arange(len(counters) + 1, dtype=np.int32) * np.int32(length)
+    return pa.StringArray.from_buffers(len(counters), pa.py_buffer(offsets), pa.py_buffer(characters.ravel()))
+
+
+def _xxhash64(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """XXH64 of eight bytes each."""
+    p1, p2, p3, p4, p5 = map(np.uint64, _XXH64_PRIMES)
+    lane = values.astype(np.uint64) * p2
+    state = (seeds + p5 + 8) ^ (lane << 31 | lane >> 33) * p1
+    state = (state << 27 | state >> 37) * p1 + p4
+    state = (state ^ state >> 33) * p2
+    state = (state ^ state >> 29) * p3
+    return state ^ state >> 32
+
+
 def _character(prefix: Column, position: Column) -> Column:
     digest = F.md5(F.concat(prefix, position.cast("string")))
     draw = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")

@@ -8,78 +8,103 @@ null without spoiling the others.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# One JSON string, with its content as a group. Applied from the left, it never starts within another.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _WHITE_SPACE = " \t\r\n"
 _LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
+_TAG = "s"
 
 
 @dataclass(frozen=True)
 class JsonField:
-    """The value at ``path``, which is keys joined by dots, is parsed as a SQL type and then finished."""
+    """The value at ``path``, which is keys joined by dots.
+
+    It is parsed as a SQL type and taken ``from_parsed``. Where that fails, it is taken ``from_text``,
+    which gets the content of a string after a tag, and any other value as JSON.
+    """
 
     path: str
     parsed_as: str
-    finish: Callable[[Column], Column] = lambda value: value
+    from_text: Callable[[Column], Column]
+    from_parsed: Callable[[Column], Column] = lambda value: value
 
 
 def integer(path: str) -> JsonField:
     """A number without fraction or exponent that fits 64 bits."""
-    return JsonField(path, "BIGINT")
+    return JsonField(path, "BIGINT", _integer_of)
 
 
 def number(path: str) -> JsonField:
-    return JsonField(path, "DOUBLE")
+    return JsonField(path, "DOUBLE", lambda text: F.when(text.rlike("^-?[0-9]"), text.try_cast("double")))
 
 
 def instant(path: str) -> JsonField:
     """An integer of epoch milliseconds within the years 1970 to 9999."""
-    return JsonField(
-        path, "BIGINT", lambda millis: F.when(millis.between(0, _LAST_MILLISECOND_OF_9999), F.timestamp_millis(millis))
-    )
+    return JsonField(path, "BIGINT", lambda text: _instant_of(_integer_of(text)), _instant_of)
 
 
 def string(path: str) -> JsonField:
     """A string. Any JSON value would convert to one, but only a string converts to bytes."""
-    return JsonField(path, "VARIANT", lambda value: F.try_variant_get(value, "$", "binary").cast("string"))
+    return JsonField(path, "VARIANT", _string_of, lambda value: F.try_variant_get(value, "$", "binary").cast("string"))
 
 
 def strings(path: str) -> JsonField:
     """An array in which every element that is not a string is null."""
     return JsonField(
-        path, "VARIANT", lambda value: F.try_variant_get(value, "$", "array<binary>").cast("array<string>")
+        path,
+        "VARIANT",
+        lambda text: F.when(text.startswith("["), F.transform(F.from_json(text, "array<string>"), _string_of)),
+        lambda value: F.try_variant_get(value, "$", "array<binary>").cast("array<string>"),
     )
 
 
 def read_fields(df: DataFrame, text: str, fields: Mapping[str, JsonField]) -> DataFrame:
-    """Add ``is_object`` and the given ``fields`` of the JSON in column ``text``.
+    """Add ``is_object`` and the given ``fields`` of the JSON in column ``text``. Of repeated keys, the last wins.
 
     The parser skips all other fields, so ask only for those that are needed. A line is parsed as the
     first element of an array whose second element is its hash: it was one whole value only if the
-    hash comes out in that place. Spark reports broken JSON and a mistyped field alike as faulty, so
-    those few lines are parsed once more, without types, to tell the two apart.
+    hash comes out in that place. Spark reports broken JSON and a mistyped field alike as faulty. Those
+    few lines are parsed once more for the hash alone, so that the verdict does not depend on the
+    fields, and their values are then read as text, which no type can fail.
     """
     line, seal = F.col(text), F.xxhash64(text)
-    array = F.concat(F.lit("["), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    element_type = _struct_type({field.path: field.parsed_as for field in fields.values()} | {"_seal": "BIGINT"})
-    schema = f"_sealed ARRAY<{element_type}>, faulty STRING"
-    parsed = F.from_json(F.concat(F.lit('{"_sealed":'), array, F.lit("}")), schema, _STRICT)
-
-    elements = F.col("_parsed._sealed")
-    is_sealed = (
-        F.when(F.col("_parsed.faulty").isNull(), F.get(elements, 1)["_seal"])
-        .otherwise(F.try_variant_get(F.try_parse_json(array), "$[1]._seal", "bigint"))
-        .eqNullSafe(seal)
+    document = F.concat(F.lit('{"_sealed":['), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+
+    def parsed_with(types: Mapping[str, str]) -> Column:
+        return F.from_json(document, f"_sealed ARRAY<{_struct_type(types | {'_seal': 'BIGINT'})}>, faulty STRING", _STRICT)
+
+    def is_sealed(parsed: Column) -> Column:
+        return F.get(parsed["_sealed"], 1)["_seal"].eqNullSafe(seal)
+
+    typed = parsed_with({field.path: field.parsed_as for field in fields.values()})
+    attempted = df.withColumn("_parsed", F.when(F.ltrim(line, F.lit(_WHITE_SPACE)).startswith("{"), typed))
+    parsed, is_faulty = F.col("_parsed"), F.col("_parsed.faulty").isNotNull()
+    top_keys = {"_seal", *(field.path.partition(".")[0] for field in fields.values())}
+    as_text = _members(F.regexp_replace(line, _JSON_STRING, f'"{_TAG}$1"'), sorted(top_keys))
+    objects = evaluate_once(
+        attempted,
+        _typed=F.when(~is_faulty & is_sealed(parsed), F.get(parsed["_sealed"], 0)),
+        _as_text=F.when(is_faulty & is_sealed(parsed_with({})), as_text),
     )
-    attempted = df.withColumn("_parsed", F.when(F.ltrim(line, F.lit(_WHITE_SPACE)).startswith("{"), parsed))
-    objects = evaluate_once(attempted, _object=F.when(is_sealed, F.get(elements, 0)))
-    values = (field.finish(F.col(f"_object.{field.path}")).alias(name) for name, field in fields.items())
-    return objects.select(*df.columns, F.col("_object").isNotNull().alias("is_object"), *values)
+
+    def value_of(field: JsonField) -> Column:
+        top_key, *inner_keys = field.path.split(".")
+        found = F.col("_as_text")[_TAG + top_key]
+        for key in inner_keys:
+            found = F.when(found.startswith("{"), _members(found, [key]))[_TAG + key]
+        from_parsed = field.from_parsed(F.col(f"_typed.{field.path}"))
+        return F.when(F.col("_as_text").isNull(), from_parsed).otherwise(field.from_text(found))
+
+    is_object = F.col("_typed").isNotNull() | F.col("_as_text").isNotNull()
+    values = (value_of(field).alias(name) for name, field in fields.items())
+    return objects.select(*df.columns, is_object.alias("is_object"), *values)
 
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -92,6 +117,22 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select(*(name for name in df.columns if name not in columns), F.inline(F.array(row)))
 
 
+def _members(tagged_object: Column, keys: Iterable[str]) -> Column:
+    return F.from_json(tagged_object, ", ".join(f"`{_TAG}{key}` STRING" for key in keys))
+
+
+def _integer_of(text: Column) -> Column:
+    return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("long"))
+
+
+def _instant_of(millis: Column) -> Column:
+    return F.when(millis.between(0, _LAST_MILLISECOND_OF_9999), F.timestamp_millis(millis))
+
+
+def _string_of(text: Column) -> Column:
+    return F.when(text.startswith(_TAG), F.substr(text, F.lit(len(_TAG) + 1)))
+
+
 def _struct_type(types_by_path: Mapping[str, str]) -> str:
     members: dict[str, dict[str, str]] = {}
     for path, sql_type in types_by_path.items():

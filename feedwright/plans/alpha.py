@@ -18,15 +18,18 @@ from feedwright.streaming.lifecycle import finish
 SEED = 42
 LENGTH = 5
 
+_MAX_ROWS_PER_CORE_SECOND = 500_000
+_MIN_TRIAL_RATE = 250_000
+
 
 def random_alpha_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print as many random records as earlier runs emitted, and return every one of them.
 
-    The pace is raised so that all records fall due within a second.
+    The pace is raised to what the cores can keep up with, which also bounds a micro-batch.
     """
     count, work = read_table(spark, data_dir, "alpha_records").count(), scratch_dir(spark, "console")
     printed = VersionedFolder(spark, f"{work}/printed", generators.NUMBERED_ALPHA_RECORD)
-    pace = max(count, DEFAULT_ROWS_PER_SECOND)
+    pace = min(max(count, DEFAULT_ROWS_PER_SECOND), _max_pace(spark))
     generators.print_random_alpha(spark, f"{work}/checkpoint", LENGTH, pace, count, printed)
     return printed.read()
 
@@ -40,11 +43,18 @@ def random_alpha_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_alpha_load_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time the file sinks at up to the rate that would deliver all requested records in a second."""
+    """The rate that each file sink sustains, with strings as long as the requested records are on average.
+
+    The search starts at the rate that would deliver all requested records in a second.
+    """
     runnable = runnable_specs(read_table(spark, data_dir, "source_specs"))
-    volume, length = runnable.agg(F.sum("n_records"), F.percentile_approx("value_length", 0.5)).first()
-    rates = {max((volume or 0) // divisor, 1) for divisor in (16, 4, 1)}
-    return generators.load_test(spark, scratch_dir(spark, "load-test"), sorted(rates), length or LENGTH)
+    n_characters = F.sum(F.col("n_records").cast("double") * F.col("value_length"))
+    volume, length = runnable.agg(F.sum("n_records"), F.try_divide(n_characters, F.sum("n_records"))).first()
+    sinks = {name: generators.file_sink(name) for name in ("json", "orc", "csv")}
+    first_rate = min(max(volume or 0, _MIN_TRIAL_RATE), _max_pace(spark))
+    return generators.load_test(
+        spark, scratch_dir(spark, "load-test"), sinks, first_rate, LENGTH if length is None else round(length)
+    )
 
 
 def named_format_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +78,7 @@ def random_alphanumeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def alpha_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed values, repeats and uneven characters in each recorded run."""
     return audit_runs(*read_tables(spark, data_dir, "alpha_records", "source_specs"))
+
+
+def _max_pace(spark: SparkSession) -> int:
+    return _MAX_ROWS_PER_CORE_SECOND * spark.sparkContext.defaultParallelism

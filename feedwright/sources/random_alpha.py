@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.functions.alphanumeric import random_alphanumeric
+from feedwright.functions.alphanumeric import counter_string, random_alphanumeric
 from feedwright.functions.clock import ingest_timestamp
 from feedwright.sources.formats import DEFAULT_ROWS_PER_SECOND
 
@@ -33,5 +33,5 @@ def random_alpha(
             rowsPerBatch=rows_per_second, startTimestamp=int(start.timestamp() * 1000), advanceMillisPerBatch=1000
         )
     ticks = reader.option("numPartitions", partitions or spark.sparkContext.defaultParallelism).load()
-    value = random_alphanumeric(length) if seed is None else random_alphanumeric(length, F.col("value"), seed)
+    value = random_alphanumeric(length) if seed is None else counter_string(length, F.col("value"), seed)
     return ticks.select(ingest_timestamp("timestamp").alias("timestamp"), value.alias("value"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
+from functools import partial
+from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,15 @@ from feedwright.streaming.sinks import to_console, to_files
 NUMBERED_ALPHA_RECORD = f"seq BIGINT, {ALPHA_RECORD}"
 SPEC_RECORD = f"spec_id BIGINT, {NUMBERED_ALPHA_RECORD}"
 
+# Starts a query that writes a stream below a new folder.
+Sink = Callable[[DataFrame, str], StreamingQuery]
+
+_LIMITS = (
+    "sink STRING, sustained_per_second BIGINT, sustained_batch_seconds DOUBLE, "
+    "failed_per_second BIGINT, failed_batch_seconds DOUBLE, n_trials INT"
+)
+_POLL_SECONDS = 0.05
+
 
 def print_random_alpha(
     spark: SparkSession,
@@ -80,32 +91,59 @@ class SpecStreams:
         return reader.parquet(self._schedule.finished()[0])
 
 
+def file_sink(file_format: str) -> Sink:
+    """The sink that appends to files of ``file_format``."""
+    return lambda stream, folder: to_files(stream, f"{folder}/files", f"{folder}/checkpoint", file_format)
+
+
 def load_test(
     spark: SparkSession,
     path: str,
-    rates: Sequence[int],
+    sinks: Mapping[str, Sink],
+    first_rate: int,
     length: int = 5,
-    file_formats: Sequence[str] = ("json", "orc", "csv"),
-    interval_seconds: int = 1,
+    interval_seconds: float = 0.5,
+    warm_batches: int = 3,
 ) -> DataFrame:
-    """Time each file sink on one trigger interval's worth of random records at each rate.
+    """Per sink, the highest rate of random records that it sustained, and the rate at which it fell behind.
+
+    A trial streams one trigger interval's worth of records per micro-batch. The first batch is left
+    out; the rate is sustained if the median of the next ``warm_batches``, from planning to commit,
+    is within the interval. ``sustained_per_second`` is null if even one row per batch takes longer.
+    """
+
+    def batch_seconds(name: str, rate: int) -> float:
+        stream = random_alpha(spark, length, math.ceil(rate * interval_seconds), start=datetime.now(UTC))
+        query = sinks[name](stream, f"{path}/{name}-{rate}")
+        try:
+            while len(query.recentProgress) <= warm_batches and not query.awaitTermination(_POLL_SECONDS):
+                pass
+            return median(progress.batchDuration for progress in query.recentProgress[1 : warm_batches + 1]) / 1000
+        finally:
+            query.stop()
+
+    rows = [(name, *find_limit(partial(batch_seconds, name), first_rate, interval_seconds)) for name in sinks]
+    return spark.createDataFrame(rows, _LIMITS)
+
+
+def find_limit(
+    batch_seconds: Callable[[int], float], first_rate: int, interval_seconds: float
+) -> tuple[int | None, float | None, int, float, int]:
+    """The last good rate and the failed one, at most twice that, each with its time; and the trials.
 
-    A rate is ``sustained`` if its micro-batch, from planning to commit, took no longer than the
-    interval; otherwise a real stream would fall further behind with every batch.
+    The rate doubles until a trial fails. If the first one fails, it is halved until one passes.
     """
-    trials = []
-    for file_format in file_formats:
-        for rate in sorted(rates):
-            folder = f"{path}/{file_format}-{rate}"
-            stream = random_alpha(spark, length, rate * interval_seconds, start=datetime.now(UTC))
-            query = to_files(stream, f"{folder}/files", f"{folder}/checkpoint", file_format, available_now=True)
-            finish(query)
-            progress = query.lastProgress
-            trials.append((file_format, rate, progress.numInputRows, progress.batchDuration / 1000))
-    measured = spark.createDataFrame(trials, "sink STRING, offered_per_second BIGINT, n_rows BIGINT, seconds DOUBLE")
-    return measured.withColumns(
-        {
-            "written_per_second": F.try_divide("n_rows", "seconds"),
-            "sustained": F.col("seconds") <= interval_seconds,
-        }
-    )
+    seconds: dict[int, float] = {}
+
+    def is_sustained(rate: int) -> bool:
+        if rate not in seconds:
+            seconds[rate] = batch_seconds(rate)
+        return seconds[rate] <= interval_seconds
+
+    failed = max(first_rate, 1)
+    while is_sustained(failed):
+        failed *= 2
+    while failed > 1 and not is_sustained((failed + 1) // 2):
+        failed = (failed + 1) // 2
+    good = (failed + 1) // 2 if failed > 1 else None
+    return good, seconds.get(good), failed, seconds[failed], len(seconds)

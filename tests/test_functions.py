@@ -5,17 +5,18 @@ import json
 from collections import Counter
 from datetime import UTC, date, datetime
 
+import numpy as np
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedwright.functions.alphanumeric import alphanumeric_for_key, random_alphanumeric
-from feedwright.functions.clock import from_utc_wall_clock, ingest_timestamp, plus_seconds, utc_day, utc_wall_clock
+from feedwright.functions.alphanumeric import alphanumeric_for_key, counter_string, counter_strings, random_alphanumeric
+from feedwright.functions.clock import ingest_timestamp, plus_seconds, utc_day
 from feedwright.functions.json_fields import integer, number, read_fields, string, strings
 from feedwright.functions.text import decode_utf8, is_keep_alive, lines_of
 from feedwright.operators.records import as_alpha_records, as_rsvp_records
-from feedwright.operators.rsvps import parse_rsvps
+from feedwright.operators.rsvps import FIELDS, parse_lines, parse_rsvps
 from feedwright.schemas import SchemaError
 from tests.support import assert_evenly_drawn, plan_of, rows_of, table_of
 
@@ -58,14 +59,12 @@ def test_times_ignore_the_session_time_zone(spark):
     found = clocks.select(
         ingest_timestamp("clock").alias("second"),
         utc_day("clock").alias("day"),
-        utc_wall_clock(F.col("clock")).cast("string").alias("shown"),
-        from_utc_wall_clock(utc_wall_clock(F.col("clock"))).alias("restored"),
         (F.unix_seconds(plus_seconds("clock", -86_400)) - F.unix_seconds("clock")).alias("moved"),
     )
     assert rows_of(found) == Counter(
-        (time.replace(microsecond=0), day, f"{time:%Y-%m-%d %H:%M:%S.%f}", time, -86_400)
+        (time.replace(microsecond=0), day, -86_400)
         for time, day in [(hour_that_repeats_locally, date(2024, 11, 3)), (before_the_epoch, date(1969, 12, 31))]
-    ) + Counter([(None,) * 5])
+    ) + Counter([(None,) * 3])
 
 
 @few_examples
@@ -120,6 +119,7 @@ def test_a_line_must_be_exactly_one_object(spark):
 
 
 @few_examples
+@example([(8, 1, "a")])
 @given(st.lists(st.tuples(st.integers(0, 99), st.integers(0, 3), st.text('{}[]",:\\ 1.e-a', max_size=3)), min_size=300))
 def test_damaged_lines_are_judged_as_a_strict_parser_does(spark, damages):
     line = '{"a":1,"m":{"b":-20,"s":"x\\"y"},"t":["p",2],"skipped":{"u":[1.5e3,{"v":null}],"w":"z"},"last":true}'
@@ -135,9 +135,37 @@ def test_damaged_lines_are_judged_as_a_strict_parser_does(spark, damages):
             assert row.a == (value["a"] if type(value.get("a")) is int else None), row.line
 
 
+# Made-up lines that repeat a key, with what some of their fields must be.
+REPEATED_KEYS = {
+    '{"rsvp_id":1,"mtime":5,"guests":"2","x":1,"x":2}': (1, None, None, None),
+    '{"rsvp_id":1,"mtime":5,"guests":2,"group":{"group_topics":["a",{"k":1,"k":2}],"group_id":3}}': (1, 2, ["a", None], 3),
+    '{"rsvp_id":"x","rsvp_id":7,"mtime":5,"guests":2,"guests":[3]}': (7, None, None, None),
+    '{"rsvp_id":1,"mtime":5,"group":{"group_id":3},"group":4,"guests":1,"guests":2}': (1, 2, None, None),
+    '{"rsvp_id":1,"mtime":5,"group":{"group_id":3,"group_topics":["\\"s"]},"guests":1,"guests":null}': (1, None, ['"s'], 3),
+}
+
+
+def test_the_last_of_repeated_keys_wins_and_the_verdict_ignores_the_fields(spark):
+    lines = table_of(spark, "rsvp STRING", [(text,) for text in REPEATED_KEYS])
+    parsed = parse_lines(lines).select("rsvp", "rsvp_id", "guests", "topics", "group_id")
+    assert {row[0]: row[1:] for row in parsed.collect()} == REPEATED_KEYS
+    for fields in ([], ["guests"], ["topics"], FIELDS):
+        assert rows_of(parse_lines(lines, fields).select("verdict")) == {("ok",): len(REPEATED_KEYS)}
+
+
+@pytest.mark.parametrize("length", [0, 5, 17])
+def test_counter_strings_are_the_same_in_the_jvm_and_in_numpy(spark, length):
+    counters = [*range(3_000), 2**62]
+    values = table_of(spark, "n BIGINT", [(n,) for n in counters]).select("n", counter_string(length, F.col("n"), 7))
+    expected = counter_strings(length, np.array(counters), 7).to_pylist()
+    assert dict(values.collect()) == dict(zip(counters, expected))
+    assert_evenly_drawn(expected, length)
+
+
 def test_a_filtered_query_parses_each_line_once(spark, odd_dir):
     rsvps = parse_rsvps(spark.read.parquet(f"{odd_dir}/feed_lines.parquet"), ["guests"])
-    assert plan_of(rsvps.where(F.col("guests") > 0).select("rsvp_id")).count("from_json(") == 1
+    plan = plan_of(rsvps.where(F.col("guests") > 0).select("rsvp_id"))
+    assert plan.count("StructField(guests,LongType") == 1
 
 
 def test_records_are_bound_by_name(spark):

@@ -7,13 +7,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from feedwright.functions.clock import from_utc_wall_clock, utc_wall_clock
+from feedwright.session import pin_machines_to_utc
 
-# Characters that a CSV field cannot hold as they are, and how they are written. "%" must come first.
-_CSV_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D", "\0": "%00", "\ufeff": "%EF%BB%BF"}
+# Characters that a CSV field cannot hold as they are, and how they are written.
+_CSV_ESCAPES = {"\n": "%0A", "\r": "%0D", "\0": "%00", "\ufeff": "%EF%BB%BF"}
 _CSV_NULL = "%N"
+# A percent sign is escaped only where it could be taken for an escape or for null.
+_CSV_AMBIGUOUS_PERCENT = r"%(?=25|0A|0D|00|EF%BB%BF)|^%(?=N\z)"
 
 
 @dataclass(frozen=True)
@@ -31,13 +33,16 @@ class FileFormat:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
     recoding: Recoding | None = None
+    prepare: Callable[[SparkSession], None] = lambda spark: None
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """``rows`` as they are to be written."""
+        self.prepare(rows.sparkSession)
         return rows.withColumns({name: self.recoding.encode(F.col(name)) for name in self._recoded(rows.schema)})
 
     def read(self, spark: SparkSession, paths: list[str], schema: str, **options: str) -> DataFrame:
         """The rows that were encoded and written to ``paths``."""
+        self.prepare(spark)
         fields = StructType.fromDDL(schema)
         recoded = self._recoded(fields)
         stored = [StructField(f.name, self.recoding.stored_type) if f.name in recoded else f for f in fields]
@@ -49,6 +54,7 @@ class FileFormat:
 
 
 def _escape(text: Column) -> Column:
+    text = F.when(text.contains("%"), F.regexp_replace(text, _CSV_AMBIGUOUS_PERCENT, "%25")).otherwise(text)
     for raw, escaped in _CSV_ESCAPES.items():
         text = F.replace(text, F.lit(raw), F.lit(escaped))
     return text
@@ -56,7 +62,7 @@ def _escape(text: Column) -> Column:
 
 def _unescape(text: Column) -> Column:
     restored = text
-    for raw, escaped in reversed(_CSV_ESCAPES.items()):
+    for raw, escaped in (_CSV_ESCAPES | {"%": "%25"}).items():
         restored = F.replace(restored, F.lit(escaped), F.lit(raw))
     return F.when(text.contains("%"), restored).otherwise(text)
 
@@ -66,9 +72,9 @@ PARQUET = FileFormat("parquet")
 # Times are written in UTC, to the millisecond.
 JSON = FileFormat("json", {"timeZone": "UTC"})
 
-# Spark's ORC instants shift by the difference between the time zones of the writing and the reading
-# machine. Times without a zone do not, so instants are stored as such times, in UTC.
-ORC = FileFormat("orc", recoding=Recoding(TimestampType(), TimestampNTZType(), utc_wall_clock, from_utc_wall_clock))
+# An ORC timestamp is what the writing machine's clock shows, whatever the session's time zone. So it is
+# the same instant for every reader only if all machines go by UTC.
+ORC = FileFormat("orc", prepare=pin_machines_to_utc)
 
 # With the escapes, no text can be mistaken for null and each record is one physical line, which
 # lets many tasks share one large file. Times are as in JSON.

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
 
 def ingest_timestamp(clock: Column | str | None = None) -> Column:
     """The second in which a record arrived: ``clock``, or else the wall clock, cut down to it."""
@@ -29,13 +27,3 @@ def utc_day(instant: Column | str) -> Column:
 def plus_seconds(instant: Column | str, seconds: int) -> Column:
     """``instant`` moved by elapsed time, which a change of daylight saving time does not stretch."""
     return F.timestamp_micros(F.unix_micros(instant) + seconds * 1_000_000)
-
-
-def utc_wall_clock(instant: Column) -> Column:
-    """What a clock in UTC shows at ``instant``, as a ``TIMESTAMP_NTZ``."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
-
-
-def from_utc_wall_clock(time: Column) -> Column:
-    """The instant at which a clock in UTC shows ``time``."""
-    return F.timestamp_seconds((time - F.expr(_EPOCH)).cast("decimal(19, 6)"))

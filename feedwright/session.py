@@ -9,11 +9,16 @@ from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.executor.defaultJavaOptions": "-Duser.timezone=UTC",
+    # Jobs that run for ever release the checkpoints of their past micro-batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "5min",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Several jobs build and compile their plans anew for every micro-batch.
@@ -45,6 +50,20 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * _BYTE_UNITS[unit]
 
 
+def pin_machines_to_utc(spark: SparkSession) -> None:
+    """Make the driver's JVM go by UTC, and check that the executors' do. The session's time zone stays."""
+    java = spark._jvm.java
+    utc = java.util.TimeZone.getTimeZone("UTC")
+    if not java.util.TimeZone.getDefault().hasSameRules(utc):
+        spark.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+        java.util.TimeZone.setDefault(utc)
+    if not spark.sparkContext._jsc.sc().isLocal():
+        own_zone = F.reflect(F.lit("java.time.ZoneId"), F.lit("systemDefault"))
+        for (zone,) in spark.range(spark.sparkContext.defaultParallelism).select(own_zone).distinct().collect():
+            if not java.util.TimeZone.getTimeZone(zone).hasSameRules(utc):
+                raise RuntimeError(f"executors go by {zone}; add -Duser.timezone=UTC to their Java options")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of ``settings`` that the session leaves unset."""

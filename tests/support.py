@@ -14,6 +14,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.orc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +39,8 @@ def at(seconds: float) -> datetime:
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -78,6 +81,13 @@ def stored_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
 
 
+def orc_records(folder: Path) -> list[tuple]:
+    """``(timestamp, rsvp)`` of the ORC files below ``folder``, as a reader other than Spark finds them."""
+    records = pa.concat_tables(pyarrow.orc.read_table(file) for file in folder.rglob("part-*.orc"))
+    assert pa.types.is_timestamp(records["timestamp"].type)
+    return [(row["timestamp"].to_pydatetime().replace(tzinfo=UTC), row["rsvp"]) for row in records.to_pylist()]
+
+
 def forget_last_commit(checkpoint: Path) -> None:
     """Leave a checkpoint as a crash would, just before its last micro-batch was marked as done."""
     last = max(int(file.name) for file in (checkpoint / "commits").iterdir() if file.name.isdigit())

@@ -6,6 +6,7 @@ import csv
 import json
 import time
 from collections import Counter
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -21,8 +22,9 @@ from feedwright.streaming.capture import (
 )
 from feedwright.streaming.lifecycle import finish
 from feedwright.streaming.sinks import read_files, to_files
+from tests.conftest import AWKWARD_TIME_ZONE
 from tests.odd_tables import AWKWARD_TEXTS
-from tests.support import at, forget_last_commit, land, rows_of
+from tests.support import at, forget_last_commit, land, orc_records, rows_of
 
 
 @pytest.fixture
@@ -47,25 +49,29 @@ def test_any_text_survives_and_a_restart_adds_nothing(spark, paths, file_format)
 
 
 def test_other_tools_can_read_the_files(spark, tmp_path):
-    line = '{"k": "6,9"} '
+    line = '{"k": "6,9", "sure": "100%"} '
     land(tmp_path / "source", "feed_lines", [(1, "f", at(7.5), line)])
-    for name in ("json", "csv"):
+    for name in ("json", "csv", "orc"):
         folders = (str(tmp_path / folder) for folder in ("source", name, f"{name}-checkpoint"))
         finish(capture_lines(spark, *folders, name, available_now=True))
     (as_json,), (as_csv,) = (data_files(tmp_path / name).values() for name in ("json", "csv"))
     assert json.loads(as_json) == {"timestamp": "2024-03-08T00:00:07.000Z", "rsvp": line}
     assert list(csv.reader([as_csv.decode()])) == [["2024-03-08T00:00:07.000Z", line]]
+    assert orc_records(tmp_path / "orc") == [(at(7), line)]
 
 
 def test_orc_times_do_not_depend_on_the_zone_of_the_machine(spark, paths):
+    skipped_in_new_york = datetime(2024, 3, 10, 2, 30, tzinfo=UTC)
     zones = spark._jvm.java.util.TimeZone
     own_zone = zones.getDefault()
-    land(Path(paths[0]), "feed_lines", [(1, "f", at(7), "x")])
+    land(Path(paths[0]), "feed_lines", [(1, "f", skipped_in_new_york, "x")])
     try:
         zones.setDefault(zones.getTimeZone("America/New_York"))
         finish(capture_lines(spark, *paths, "orc", available_now=True))
         zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
-        assert rows_of(read_files(spark, paths[1], RSVP_RECORD, "orc")) == Counter([(at(7), "x")])
+        assert rows_of(read_files(spark, paths[1], RSVP_RECORD, "orc")) == Counter([(skipped_in_new_york, "x")])
+        assert orc_records(Path(paths[1])) == [(skipped_in_new_york, "x")]
+        assert spark.conf.get("spark.sql.session.timeZone") == AWKWARD_TIME_ZONE
     finally:
         zones.setDefault(own_zone)
 

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedwright.file_formats import FILE_FORMATS
+from feedwright.file_formats import FILE_FORMATS, JSON
 from feedwright.jobs.consumer import ConsumeCycle
 from feedwright.plans import alpha, archive, feeds, log, predictions, rsvps, streams
 from feedwright.session import get_session
 from feedwright.sources.formats import DEFAULT_ROWS_PER_SECOND
-from feedwright.sources.http import Listening
+from feedwright.sources.http import Listening, fetch_feeds
 from feedwright.sources.tables import read_tables, stream_table
 from feedwright.storage import scratch_dir
 from feedwright.streaming import capture
@@ -22,8 +23,9 @@ from feedwright.streaming.dedup import FirstDeliveries
 from feedwright.streaming.framing import ChunkFramer
 from feedwright.streaming.generators import print_random_alpha
 from feedwright.streaming.lifecycle import finish
+from feedwright.streaming.live import LiveCapture
 from feedwright.streaming.log import CommitGuard, CommitMatcher, LatestOffsets, OffsetAssigner
-from feedwright.streaming.monitors import Sessions, StallAlerts, Throughput
+from feedwright.streaming.monitors import Sessions, StallAlerts, Throughput, with_heartbeat
 from feedwright.streaming.rsvps import CurrentRsvps, TrendingEvents
 
 # Each stateful job, and the tables that it streams.
@@ -89,17 +91,26 @@ def _parser() -> argparse.ArgumentParser:
     responses.add_argument("--source", required=True)
     responses.add_argument("--failures", required=True, help="folder for the report on failed responses")
 
-    live = command("capture-live", _capture_live, streaming=True)
-    endpoints = live.add_mutually_exclusive_group(required=True)
-    endpoints.add_argument("--url", nargs="+")
-    endpoints.add_argument("--endpoints", help="Parquet table with the columns feed and url")
-    live.add_argument("--hold-seconds", type=float, default=Listening.hold_seconds)
-    live.add_argument("--finite", action="store_true", help="do not reconnect when a body ends cleanly")
+    live = command("capture-live", _capture_live)
+    live.add_argument("--output", required=True, help="folder for records/, failures/ and landing/")
+    live.add_argument("--checkpoint", required=True, help="folder from which a restart resumes")
+    live.add_argument("--seconds", type=float, default=math.inf, help="stop after this long")
+    live.add_argument("--connections", type=int, default=Listening.connections, help="per task")
+    live.add_argument("--max-failures", type=int, help="give an endpoint up after so many in a row")
+
+    fetch = command("fetch", _fetch)
+    fetch.add_argument("--output", required=True, help="new folder for the lines and failures as JSON")
+    fetch.add_argument("--max-failures", type=int, default=8)
+    for http in (live, fetch):
+        endpoints = http.add_mutually_exclusive_group(required=True)
+        endpoints.add_argument("--url", nargs="+")
+        endpoints.add_argument("--endpoints", help="Parquet table with the columns feed and url")
 
     stream = command("stream", _stream, streaming=True)
     stream.add_argument("job", choices=list(STREAMING_JOBS))
     stream.add_argument("--source", nargs="+", required=True, help="one folder of Parquet files per input")
     stream.add_argument("--max-files-per-batch", type=int)
+    stream.add_argument("--heartbeat", action="store_true", help="stall-alerts: go by the wall clock, not the lines")
 
     console = command("random-alpha", _random_alpha)
     console.add_argument("--checkpoint", help="folder from which a restart resumes; by default a new one")
@@ -142,14 +153,22 @@ def _capture_responses(spark: SparkSession, args: argparse.Namespace) -> Sequenc
     return capture.capture_responses(spark, *paths, available_now=args.once)
 
 
-def _capture_live(spark: SparkSession, args: argparse.Namespace) -> list[StreamingQuery]:
-    """Listen to HTTP endpoints, and append their lines to JSON Lines files."""
+def _capture_live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Hold connections to endless HTTP feeds, and append their lines to JSON Lines files."""
+    listening = Listening(max_failures=args.max_failures, connections=args.connections)
+    LiveCapture(spark, args.output, listening).run(_endpoints(spark, args), args.checkpoint, args.seconds)
+
+
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read the finite bodies of HTTP endpoints once, into JSON Lines files."""
+    heard = fetch_feeds(_endpoints(spark, args), Listening(endless=False, max_failures=args.max_failures))
+    heard.write.options(**JSON.options).json(args.output)
+
+
+def _endpoints(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.endpoints:
-        endpoints = spark.read.parquet(args.endpoints)
-    else:
-        endpoints = spark.createDataFrame([(url, url) for url in args.url], "feed STRING, url STRING")
-    listening = Listening(hold_seconds=args.hold_seconds, endless=not args.finite)
-    return [capture.capture_live(endpoints, args.output, args.checkpoint, listening, available_now=args.once)]
+        return spark.read.parquet(args.endpoints)
+    return spark.createDataFrame([(url, url) for url in args.url], "feed STRING, url STRING")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> list[StreamingQuery]:
@@ -161,6 +180,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> list[StreamingQuer
         stream_table(spark, path, table, max_files_per_batch=args.max_files_per_batch)
         for path, table in zip(args.source, tables)
     ]
+    if args.heartbeat:
+        if job_type is not StallAlerts:
+            raise SystemExit("only stall-alerts takes a heartbeat")
+        inputs = [with_heartbeat(lines) for lines in inputs]
     return [job_type(spark, args.output).start(*inputs, args.checkpoint, args.once)]
 
 

@@ -24,6 +24,9 @@ TABLES = {
         "started_at TIMESTAMP, n_records BIGINT"
     ),
     "alpha_records": "spec_id BIGINT, ts TIMESTAMP, alpha STRING",
+    "endpoints": "endpoint_id BIGINT, feed STRING, url STRING",
+    "endpoint_replies": "reply_id BIGINT, endpoint_id BIGINT, http_status INT, ending STRING",
+    "endpoint_pieces": "piece_id BIGINT, reply_id BIGINT, arrives_at TIMESTAMP, piece BINARY",
 }
 
 

@@ -1,8 +1,7 @@
 """The stream formats ``random_alpha`` and ``rsvp_feed``, for ``spark.readStream.format(...)``.
 
 Both fix their schema, check their options when they are loaded, and ignore options that they do not
-know. Their offsets follow from the clock, so they keep rising across restarts without any state of
-their own. Executors produce all rows, and nothing runs on after the query has stopped.
+know. Their offsets keep rising across restarts, and nothing runs on after the query has stopped.
 """
 
 from __future__ import annotations
@@ -15,9 +14,10 @@ import time
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition, SimpleDataSourceStreamReader
 from pyspark.sql.types import StructType
 
 from feedwright import schemas
@@ -38,7 +38,8 @@ MAX_LENGTH = 2**31 - 1
 # The pace of the random source unless another is asked for: one record every 2 milliseconds.
 DEFAULT_ROWS_PER_SECOND = 500
 
-_CHARACTERS_PER_PARTITION = 100_000
+_CHARACTERS_AT_ONCE = 1 << 20
+_GATHER_SECONDS = 0.5
 
 
 def register_sources(spark: SparkSession) -> None:
@@ -56,7 +57,8 @@ def open_source(
     """
     source = check_definition(source_format, options, schema)
     spark.dataSource.register(type(source))
-    return spark.readStream.format(source.name()).options(**source.options).load()
+    defaults = {"numpartitions": spark.sparkContext.defaultParallelism}
+    return spark.readStream.format(source.name()).options(**defaults | dict(source.options)).load()
 
 
 def check_definition(source_format: str | None, options: Mapping[str, object], schema: object = None) -> DataSource:
@@ -102,9 +104,10 @@ class _FixedSchemaSource(DataSource):
 class RandomAlphaSource(_FixedSchemaSource):
     """Random strings of digits and letters, each with the second in which it was due.
 
-    Options: ``len`` (required), ``rowsPerSecond``, ``seed``, and ``startedAt``, the epoch
-    millisecond of offset 0. Given that, ``numRows`` ends the stream and ``includeOffset`` adds
-    the column ``seq``. Use the same options when resuming from a checkpoint.
+    Options: ``len`` (required), ``rowsPerSecond``, ``seed``, ``numPartitions``, and ``startedAt``,
+    the epoch millisecond of offset 0. Given that, ``numRows`` ends the stream and ``includeOffset``
+    adds the column ``seq``. Use the same options when resuming from a checkpoint. Executors draw
+    the strings, a whole Arrow batch at a time.
     """
 
     @classmethod
@@ -122,6 +125,7 @@ class RandomAlphaSource(_FixedSchemaSource):
             started_ms=self._integer("startedAt", None),
             n_rows=self._integer("numRows", None),
             with_offset=self._flag("includeOffset", False),
+            max_partitions=self._integer("numPartitions", 8, least=1),
         )
         if reader.started_ms is None and (reader.n_rows is not None or reader.with_offset):
             raise ValueError("options 'numRows' and 'includeOffset' count from option 'startedAt', which is missing")
@@ -142,8 +146,10 @@ class _RandomAlphaReader(DataSourceStreamReader):
     started_ms: int | None
     n_rows: int | None
     with_offset: bool
+    max_partitions: int
 
     def __post_init__(self) -> None:
+        self._rows_at_once = _CHARACTERS_AT_ONCE // (self.length + 1) + 1
         self._first = 0 if self.started_ms is not None else self._due()
         self._latest = self._first
 
@@ -155,17 +161,19 @@ class _RandomAlphaReader(DataSourceStreamReader):
         return {"next": self._latest}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        offsets, size = range(start["next"], end["next"]), _CHARACTERS_PER_PARTITION // (self.length + 1) + 1
+        offsets = range(start["next"], end["next"])
+        size = max(math.ceil(len(offsets) / self.max_partitions), self._rows_at_once)
         return [InputPartition(offsets[first : first + size]) for first in range(0, max(len(offsets), 1), size)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        offsets = partition.value
-        seconds = (((self.started_ms or 0) + seq * 1000 // self.rows_per_second) // 1000 for seq in offsets)
-        values = (alphanumeric.alphanumeric_for_key(self.length, seq, self.seed) for seq in offsets)
-        columns = {"seq": pa.array(offsets, pa.int64())} if self.with_offset else {}
-        columns["timestamp"] = pa.array((second * 1_000_000 for second in seconds), pa.timestamp("us", "UTC"))
-        columns["value"] = pa.array(values, pa.string())
-        yield pa.record_batch(columns)
+        for first in partition.value[:: self._rows_at_once]:
+            offsets = np.arange(first, min(first + self._rows_at_once, partition.value.stop))
+            whole_seconds, rest = np.divmod(offsets, self.rows_per_second)
+            seconds = whole_seconds + ((self.started_ms or 0) + rest * 1000 // self.rows_per_second) // 1000
+            columns = {"seq": offsets} if self.with_offset else {}
+            columns["timestamp"] = pa.array(seconds * 1_000_000, pa.timestamp("us", "UTC"))
+            columns["value"] = alphanumeric.counter_strings(self.length, offsets, self.seed)
+            yield pa.record_batch(columns)
 
     def _due(self) -> int:
         due = max(time.time_ns() // 1_000_000 - (self.started_ms or 0), 0) * self.rows_per_second // 1000
@@ -173,12 +181,13 @@ class _RandomAlphaReader(DataSourceStreamReader):
 
 
 class RsvpFeedSource(_FixedSchemaSource):
-    """The lines of live HTTP feeds, each with the second in which it was read.
+    """The lines of a few live HTTP feeds, each with the second in which it was read.
 
-    Options: ``urls``, separated by white space and required when the query starts;
-    ``holdSeconds``, the length of a micro-batch; ``timeoutSeconds``; ``urlsPerPartition``, the
-    connections that one task holds; and ``endless``, false for endpoints that are polled once per
-    period. All tasks must be able to run at once.
+    Options: ``urls``, at most 64, separated by white space and required when the query starts;
+    ``timeoutSeconds``; ``maxFailures`` in a row, after which the query fails; and ``endless``, false
+    for small bodies that are read once, as one micro-batch. The connections stay open across
+    micro-batches, in the query's source process beside the driver. To receive on the executors, use
+    ``streaming.live.LiveCapture`` or ``sources.http.fetch_feeds``.
     """
 
     columns = SCHEMAS[RSVP_FEED]
@@ -190,38 +199,47 @@ class RsvpFeedSource(_FixedSchemaSource):
     def __init__(self, options: Mapping[str, str]) -> None:
         super().__init__(options)
         logging.getLogger(__name__).warning(NO_RECOVERY_WARNING)
-        self._urls_per_partition = self._integer("urlsPerPartition", 64, least=1)
         self._listening = Listening(
-            hold_seconds=self._integer("holdSeconds", 60, least=1),
-            timeout_seconds=self._integer("timeoutSeconds", 30, least=1),
             endless=self._flag("endless", True),
+            timeout_seconds=self._integer("timeoutSeconds", 30, least=1),
+            max_failures=self._integer("maxFailures", 8, least=1),
         )
 
-    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+    def simpleStreamReader(self, schema: StructType) -> SimpleDataSourceStreamReader:
         self._refuse_user_schema()
         urls = self.options.get("urls", "").split()
-        if not urls:
-            raise ValueError("name the endpoints with option 'urls'")
-        return _RsvpFeedReader(urls, math.ceil(len(urls) / self._urls_per_partition), self._listening)
+        if not 1 <= len(urls) <= self._listening.connections:
+            raise ValueError(f"name 1 to {self._listening.connections} endpoints with option 'urls'")
+        return RsvpFeedReader(urls, self._listening)
 
 
-@dataclass
-class _RsvpFeedReader(DataSourceStreamReader):
-    """An offset is the number of the current period of ``hold_seconds``. Each micro-batch listens once."""
+class RsvpFeedReader(SimpleDataSourceStreamReader):
+    """An offset is the number of lines so far. A read takes what was heard since the last one."""
 
-    urls: list[str]
-    n_partitions: int
-    listening: Listening
+    def __init__(self, urls: list[str], listening: Listening) -> None:
+        self._endpoints, self._listening = [(url, url) for url in urls], listening
+        self._heard: Iterator[pa.RecordBatch] | None = None
+        self._fatal: str | None = None
 
     def initialOffset(self) -> dict:
-        return {"period": -1}
-
-    def latestOffset(self) -> dict:
-        return {"period": int(time.time() // self.listening.hold_seconds)}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(self.urls[i :: self.n_partitions]) for i in range(self.n_partitions)]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        for lines in listen([(url, url) for url in partition.value], self.listening):
-            yield lines.select(["timestamp", "rsvp"])
+        return {"lines": 0}
+
+    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
+        """The lines heard before an endpoint is given up are still delivered; the next read then fails."""
+        self._heard = self._heard or listen(self._endpoints, self._listening)
+        lines, deadline = [], time.monotonic() + (_GATHER_SECONDS if self._listening.endless else math.inf)
+        while not self._fatal and time.monotonic() < deadline and (batch := next(self._heard, None)) is not None:
+            for row in batch.to_pylist():
+                if row["error"] is None:
+                    lines.append((row["timestamp"], row["rsvp"]))
+                elif row["gave_up"]:
+                    self._fatal = f"gave up on {row['url']}: {row['error']}"
+                else:
+                    logging.getLogger(__name__).warning("%s failed: %s", row["url"], row["error"])
+        if self._fatal and not lines:
+            raise ConnectionError(self._fatal)
+        return iter(lines), {"lines": start["lines"] + len(lines)}
+
+    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
+        """Spark asks for this after a restart, when the lines of an unfinished micro-batch are gone."""
+        return iter(())

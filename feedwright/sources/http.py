@@ -1,146 +1,213 @@
-"""Live feeds over HTTP, received on the executors.
+"""Reading feeds over HTTP: framing, reconnecting and reporting, for many endpoints side by side.
 
-A live feed cannot be replayed. Lines are missed while no connection is open, which is the case for
-a moment between micro-batches, and a retried task hears other lines than the failed one did. Where
-every line counts, let the sender land files instead.
+``listen`` is the one reader. It runs in executor tasks for ``fetch_feeds`` and for
+``streaming.live.LiveCapture``, and behind the format ``rsvp_feed``. It never closes a healthy
+connection until it is stopped, and every failed attempt becomes a row.
 """
 
 from __future__ import annotations
 
-import codecs
 import contextlib
-import io
-import logging
 import queue
 import threading
 import time
 import urllib.request
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from http import HTTPStatus
 from http.client import HTTPException
 from typing import BinaryIO
+from urllib.error import HTTPError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from feedwright.session import ship_with_tasks
+from feedwright.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-LIVE_RECORD = "feed STRING, timestamp TIMESTAMP, rsvp STRING"
+# A row is a line, or a failed attempt with its ``error`` and whether it was the endpoint's last.
+HEARD = "feed STRING, timestamp TIMESTAMP, rsvp STRING, url STRING, error STRING, gave_up BOOLEAN"
 NO_RECOVERY_WARNING = "A live feed cannot be recovered: lines sent while no connection is open are lost."
 
-_LINES = pa.schema([("feed", pa.string()), ("timestamp", pa.timestamp("us", "UTC")), ("rsvp", pa.string())])
+HEARD_ARROW = pa.schema(
+    {
+        "feed": pa.string(),
+        "timestamp": pa.timestamp("us", "UTC"),
+        "rsvp": pa.string(),
+        "url": pa.string(),
+        "error": pa.string(),
+        "gave_up": pa.bool_(),
+    }
+)
 _READ_BYTES = 64 << 10
 _BUFFERED_READS = 256
 _POLL_SECONDS = 0.05
+_MAX_DOUBLINGS = 6
 
 
 @dataclass(frozen=True)
 class Listening:
-    """How long a micro-batch holds its connections, and how it deals with their ending.
+    """How connections are opened, and how their ending is dealt with.
 
-    After an error, an endpoint is tried again after ``retry_seconds``, then twice that, and so on.
-    After ``max_failures`` in a row without a line, it is left alone until the next micro-batch. A
-    body that ends cleanly is requested again only if the feed is ``endless``. ``opener`` has the
-    signature of ``urllib.request.urlopen``; replace it to add authentication. The default also opens
-    ``file:`` URLs, so take endpoints only from those whom you trust.
+    After an error an endpoint is tried again after ``retry_seconds``, doubling up to 64 times that. It
+    is given up only on status 410, or after ``max_failures`` in a row without a new line. An ``endless``
+    feed is also requested again when its body ends. A finite body is done then; if it has to be
+    fetched again, the leading lines that were heard before are skipped.
+
+    A task holds at most ``connections`` at once, each in a thread. ``opener`` has the signature of
+    ``urllib.request.urlopen``; replace it to add authentication. The default also opens ``file:``
+    URLs, so take endpoints only from those whom you trust. ``clock`` is asked after every read.
     """
 
-    hold_seconds: float = 60.0
+    endless: bool = True
     timeout_seconds: float = 30.0
     retry_seconds: float = 1.0
-    max_failures: int = 8
-    endless: bool = True
+    max_failures: int | None = None
+    connections: int = 64
     opener: Callable[..., BinaryIO] = urllib.request.urlopen
+    clock: Callable[[], float | None] = time.time
 
+    def __post_init__(self) -> None:
+        if not self.endless and self.max_failures is None:
+            raise ValueError("finite bodies need max_failures, or a dead endpoint would be tried for ever")
 
-def http_feed(endpoints: DataFrame, listening: Listening, n_tasks: int | None = None) -> DataFrame:
-    """A stream of ``(feed, timestamp, rsvp)`` from a table of ``(feed, url)``.
 
-    The endpoints are divided among ``n_tasks``, by default one per core. All tasks must be able to
-    run at once, or some endpoints are not listened to part of the time.
+def fetch_feeds(endpoints: DataFrame, listening: Listening) -> DataFrame:
+    """Read the finite body of each ``(feed, url)`` on the executors, as rows of ``HEARD``.
+
+    This is a batch job, so the rows of a task that is lost and run again appear once.
     """
-    logging.getLogger(__name__).warning(NO_RECOVERY_WARNING)
-    spark = endpoints.sparkSession
-    n_tasks = n_tasks or spark.sparkContext.defaultParallelism
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", n_tasks).load()
-    assigned = ticks.select((F.col("value") % n_tasks).cast("int").alias("task")).join(
-        endpoints.select("feed", "url", F.pmod(F.hash("url"), n_tasks).alias("task")), "task"
-    )
+    if listening.endless:
+        raise ValueError("an endless feed never finishes a task; use streaming.live.LiveCapture")
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (heard for heard in listen(endpoints_in(batch), listening) if heard.num_rows)
+
+    spread = endpoints.select("feed", "url").repartition(shuffle_partitions(endpoints.sparkSession), "feed", "url")
+    return spread.mapInArrow(fetch, HEARD)
 
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mine = [(row["feed"], row["url"]) for batch in batches for row in batch.to_pylist()]
-        return listen(mine, listening)
 
-    return assigned.repartitionById(n_tasks, "task").mapInArrow(receive, LIVE_RECORD)
+def endpoints_in(batch: pa.RecordBatch) -> list[tuple[str, str]]:
+    return list(zip(batch["feed"].to_pylist(), batch["url"].to_pylist()))
 
 
-def listen(endpoints: Sequence[tuple[str, str]], listening: Listening) -> Iterator[pa.RecordBatch]:
-    """Hold a connection to each ``(feed, url)`` at once, and yield their lines as they arrive.
+def listen(
+    endpoints: Sequence[tuple[str, str]], listening: Listening, should_stop: Callable[[], bool] = lambda: False
+) -> Iterator[pa.RecordBatch]:
+    """Yield what has been heard from each ``(feed, url)``, or an empty batch, about 20 times a second.
 
-    The buffer is bounded: if the sink falls behind, reading pauses and TCP slows the senders down.
+    It ends when all endpoints are done, or once ``should_stop``; all that was read by then is yielded.
+    The buffer is bounded: if the consumer falls behind, reading pauses and TCP slows the senders down.
     """
-    reads: queue.Queue = queue.Queue(_BUFFERED_READS)
-    done = threading.Event()
-    receivers = [
-        threading.Thread(target=_receive, args=(feed, url, listening, reads, done), daemon=True)
-        for feed, url in endpoints
-    ]
-    deadline = time.monotonic() + listening.hold_seconds
+    if listening.endless and len(endpoints) > listening.connections:
+        raise ValueError(f"{len(endpoints)} endless feeds cannot share {listening.connections} connections")
+    reads: queue.Queue[list[tuple] | Exception] = queue.Queue(_BUFFERED_READS)
+    waiting, stopped = list(reversed(endpoints)), threading.Event()
+
+    def offer(item: list[tuple] | Exception) -> None:
+        while not stopped.is_set():
+            with contextlib.suppress(queue.Full):
+                return reads.put(item, timeout=1)
+
+    def serve() -> None:
+        try:
+            while not stopped.is_set() and (endpoint := _pop(waiting)):
+                for rows in _follow(*endpoint, listening, stopped):
+                    offer(rows)
+        except Exception as error:
+            offer(error)
+
+    threads = [threading.Thread(target=serve, daemon=True) for _ in endpoints[: listening.connections]]
     try:
-        for receiver in receivers:
-            receiver.start()
-        while not done.is_set():
-            if time.monotonic() >= deadline or not any(receiver.is_alive() for receiver in receivers):
-                done.set()
-            elif reads.empty():
+        for thread in threads:
+            thread.start()
+        while not stopped.is_set():
+            if should_stop() or not any(thread.is_alive() for thread in threads):
+                stopped.set()
+            elif reads.qsize() < _BUFFERED_READS // 2:
                 time.sleep(_POLL_SECONDS)
-            if arrived := [row for _ in range(reads.qsize()) for row in reads.get()]:
-                yield pa.record_batch([list(column) for column in zip(*arrived)], schema=_LINES)
+            yield _drain(reads)
     finally:
-        done.set()
+        stopped.set()
+
 
+def _pop(waiting: list[tuple[str, str]]) -> tuple[str, str] | None:
+    with contextlib.suppress(IndexError):
+        return waiting.pop()
+    return None
 
-def _receive(feed: str, url: str, listening: Listening, reads: queue.Queue, done: threading.Event) -> None:
-    failures = 0
-    while failures < listening.max_failures:
+
+def _drain(reads: queue.Queue) -> pa.RecordBatch:
+    rows = []
+    for item in (reads.get() for _ in range(reads.qsize())):
+        if isinstance(item, Exception):
+            raise item
+        rows += item
+    return pa.record_batch([[row[place] for row in rows] for place in range(len(HEARD_ARROW))], schema=HEARD_ARROW)
+
+
+def _follow(feed: str, url: str, listening: Listening, stopped: threading.Event) -> Iterator[list[tuple]]:
+    """One endpoint's rows, over as many connections as it takes."""
+    failures, heard_before = 0, array("q")
+    while not stopped.is_set():
         try:
-            for lines in _read_lines(url, listening, done):
-                failures, second = 0, int(time.time()) * 1_000_000
-                _offer(reads, [(feed, second, line) for line in lines], done)
+            reads = _read_lines(url, listening, stopped)
+            for second, lines in reads if listening.endless else _beyond(heard_before, reads):
+                failures = 0
+                yield [(feed, second, line.decode(errors="replace"), None, None, None) for line in lines]
             if not listening.endless:
                 return
         except (OSError, HTTPException, ValueError) as error:
-            logging.getLogger(__name__).warning("feed %s failed: %s", feed, error)
-        if done.wait(listening.retry_seconds * 2**failures):
-            return
-        failures += 1
+            failures += 1
+            gave_up = failures == listening.max_failures or getattr(error, "code", None) == HTTPStatus.GONE
+            yield [(feed, _second(listening), None, url, f"{type(error).__name__}: {error}", gave_up)]
+            if gave_up:
+                return
+        stopped.wait(listening.retry_seconds * 2 ** min(max(failures - 1, 0), _MAX_DOUBLINGS))
+
 
+def _beyond(heard: array, reads: Iterator[tuple[int | None, list[bytes]]]) -> Iterator[tuple[int | None, list[bytes]]]:
+    """Leave out the leading lines whose hashes ``heard`` has in the same places, and note the others."""
+    place = 0
+    for second, lines in reads:
+        n_known = 0
+        while n_known < len(lines) and place + n_known < len(heard) and heard[place + n_known] == hash(lines[n_known]):
+            n_known += 1
+        if n_known < len(lines):
+            heard[place + n_known :] = array("q", map(hash, lines[n_known:]))
+            yield second, lines[n_known:]
+        place += len(lines)
 
-def _read_lines(url: str, listening: Listening, done: threading.Event) -> Iterator[list[str]]:
-    """The lines that each read of a response completes. An error page or a torn line is never yielded."""
-    decoder = io.IncrementalNewlineDecoder(codecs.getincrementaldecoder("utf-8")("replace"), translate=True)
+
+def _read_lines(url: str, listening: Listening, stopped: threading.Event) -> Iterator[tuple[int | None, list[bytes]]]:
+    """The lines that each read of a response completes. An error page or a torn line is never yielded.
+
+    A CR ends its line at once, so the line is not lost if the connection breaks before an LF.
+    """
     with listening.opener(url, timeout=listening.timeout_seconds) as response:
         status = getattr(response, "status", None)
         if status is not None and not 200 <= status <= 299:
-            raise HTTPException(f"status {status}")
-        unfinished = ""
+            raise HTTPError(url, status, "no success", None, None)
+        unfinished, after_cr, second = [], False, None
         while data := response.read1(_READ_BYTES):
-            if done.is_set():
-                return
-            *lines, unfinished = (unfinished + decoder.decode(data)).split("\n")
+            second, fresh = _second(listening), data.removeprefix(b"\n") if after_cr else data
+            *lines, tail = fresh.replace(b"\r\n", b"\n").replace(b"\r", b"\n").split(b"\n")
+            after_cr = data.endswith(b"\r")
             if lines:
-                yield lines
+                lines[0], unfinished = b"".join([*unfinished, lines[0]]), []
+                yield second, lines
+            unfinished.append(tail)
+            if stopped.is_set():
+                return
         if getattr(response, "length", None):
             raise HTTPException("the body ended before its announced length")
-        if last := unfinished + decoder.decode(b"", final=True):
-            yield last.removesuffix("\n").split("\n")
+        if last := b"".join(unfinished):
+            yield second, [last]
 
 
-def _offer(reads: queue.Queue, rows: list[tuple], done: threading.Event) -> None:
-    while not done.is_set():
-        with contextlib.suppress(queue.Full):
-            reads.put(rows, timeout=1)
-            return
+def _second(listening: Listening) -> int | None:
+    now = listening.clock()
+    return None if now is None else int(now // 1) * 1_000_000

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from feedwright.operators.framing import split_lines
 from feedwright.operators.health import succeeded
 from feedwright.operators.records import as_rsvp_records, stamp_lines
-from feedwright.sources.http import Listening, http_feed
 from feedwright.sources.landed import landed_feed
 from feedwright.sources.tables import stream_table
 from feedwright.streaming.sinks import to_files
@@ -70,15 +69,3 @@ def capture_landed(
 ) -> StreamingQuery:
     """Append the lines of the text files that land in ``source`` to ``output``, each file once."""
     return to_files(landed_feed(spark, source, max_files_per_batch), output, checkpoint, file_format, available_now)
-
-
-def capture_live(
-    endpoints: DataFrame, output: str, checkpoint: str, listening: Listening, *, available_now: bool = False
-) -> StreamingQuery:
-    """Listen to each ``url`` in ``endpoints``, and append its lines with their ``feed`` to JSON files.
-
-    Endpoints whose bodies end are polled once per ``hold_seconds``. With ``available_now``, the job
-    listens for one such period and ends.
-    """
-    lines = http_feed(endpoints, listening)
-    return to_files(lines, output, checkpoint, "json", available_now, every_seconds=listening.hold_seconds)

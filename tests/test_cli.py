@@ -4,11 +4,14 @@ from collections import Counter
 
 import pytest
 
+from feedwright import cli
 from feedwright.cli import main, ready_made_queries
 from feedwright.schemas import RSVP_RECORD
+from feedwright.streaming.live import LiveCapture
 from feedwright.streaming.log import LatestOffsets
+from feedwright.streaming.monitors import StallAlerts
 from feedwright.streaming.sinks import read_files
-from tests.support import at, land, rows_of, session_settings
+from tests.support import at, land, rows_of, run_until, session_settings
 
 
 @pytest.fixture
@@ -33,7 +36,6 @@ def test_every_query_is_listed_with_its_purpose(capsys):
         ("capture --source @lines --format csv", "csv"),
         ("capture-landed --source @texts --format orc", "orc"),
         ("capture-responses --source @responses --failures @failures", "json"),
-        ("capture-live --url file://@texts/body --finite", "json"),
     ],
 )
 def test_capture_commands(spark, tmp_path, run, command, file_format):
@@ -46,6 +48,22 @@ def test_capture_commands(spark, tmp_path, run, command, file_format):
     assert rows_of(captured.select("rsvp")) == {("hello",): 1}
 
 
+def test_http_commands(spark, tmp_path, run):
+    (tmp_path / "body").write_text("hello\n")
+    run("fetch --url file://@body --output @fetched")
+    assert rows_of(spark.read.json(str(tmp_path / "fetched")).select("rsvp")) == {("hello",): 1}
+    run("capture-live --url file://@missing --max-failures 1 --output @live --checkpoint @checkpoint")
+    assert LiveCapture(spark, str(tmp_path / "live")).failures().first().gave_up
+
+
+def test_a_heartbeat_can_be_asked_for(spark, tmp_path, monkeypatch, run):
+    land(tmp_path / "lines", "feed_lines", [(1, "dead", at(0), "")])
+    alerts = StallAlerts(spark, str(tmp_path / "alerts"))
+    monkeypatch.setattr(cli, "finish", lambda query: run_until(query, lambda: not alerts.read().isEmpty()))
+    run("stream stall-alerts --heartbeat --source @lines --output @alerts --checkpoint @checkpoint")
+    assert alerts.read().first().feed == "dead"
+
+
 def test_log_commands(spark, tmp_path, run, capsys):
     land(tmp_path / "feed_log.parquet", "feed_log", [("news", seq, at(seq), "x") for seq in range(3)])
     land(tmp_path / "feed_positions.parquet", "feed_positions", [("news", 0)])

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-import io
-import itertools
 import threading
 import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from http.client import IncompleteRead
 from types import SimpleNamespace
 from urllib.error import URLError
 
-from feedwright.sources.http import LIVE_RECORD, Listening, listen
-from feedwright.streaming.capture import capture_live
-from feedwright.streaming.lifecycle import finish
-from feedwright.streaming.sinks import read_files
-from tests.support import rows_of, run_until, table_of
+import pytest
+
+from feedwright.sources.formats import RsvpFeedReader
+from feedwright.sources.http import Listening, fetch_feeds, listen
+from feedwright.streaming.live import LiveCapture
+from tests.support import rows_of, table_of
+
+ENDPOINTS = "feed STRING, url STRING"
 
 
 def response(*reads, status=200, length=None) -> SimpleNamespace:
@@ -37,7 +39,7 @@ def opener_of(responses):
 
     @contextmanager
     def opener(url: str, timeout: float):
-        answer = next(remaining, URLError("no more answers"))
+        answer = next(remaining, response(status=410))
         if isinstance(answer, Exception):
             raise answer
         yield answer
@@ -45,9 +47,36 @@ def opener_of(responses):
     return opener
 
 
+def clock_feed():
+    """An opener whose feed sends the number of every hundredth of a second, whether anyone listens or not."""
+
+    @contextmanager
+    def opener(url: str, timeout: float):
+        sent = int(time.time() * 100)
+
+        def read1(size: int) -> bytes:
+            nonlocal sent
+            time.sleep(0.03)
+            first, sent = sent, int(time.time() * 100)
+            return "".join(f"{number}\n" for number in range(first, sent)).encode()
+
+        yield SimpleNamespace(status=200, read1=read1)
+
+    return opener
+
+
+def assert_unbroken(lines: list[str], at_least: int) -> None:
+    numbers = sorted(map(int, lines))
+    assert len(numbers) >= at_least and numbers == list(range(numbers[0], numbers[0] + len(numbers)))
+
+
+def hear_rows(responses, **policy) -> list[dict]:
+    listening = Listening(**{"retry_seconds": 0, "max_failures": 8, "opener": opener_of(responses)} | policy)
+    return [row for batch in listen([("f", "unused")], listening) for row in batch.to_pylist()]
+
+
 def hear(responses, **policy) -> list[str]:
-    listening = Listening(**{"hold_seconds": 30, "retry_seconds": 0.001, "opener": opener_of(responses)} | policy)
-    return [line for batch in listen([("f", "unused")], listening) for line in batch["rsvp"].to_pylist()]
+    return [row["rsvp"] for row in hear_rows(responses, **policy) if row["error"] is None]
 
 
 def test_lines_may_be_cut_anywhere():
@@ -71,56 +100,85 @@ def test_errors_lead_to_a_new_connection_and_never_to_records():
     assert hear(answers, endless=False) == ["one", "two", "three", "four"]
 
 
-def test_an_endpoint_that_keeps_failing_is_left_alone():
-    assert hear([URLError("refused")] * 3 + [response(b"never asked for\n")], max_failures=3) == []
+def test_a_line_that_ends_in_cr_survives_a_reset_before_its_lf():
+    assert hear([response(b"a\r", ConnectionResetError()), response(b"b\r", b"\n", b"\n")]) == ["a", "b", ""]
 
 
-def test_endless_connections_are_held_side_by_side_and_then_released():
-    @contextmanager
-    def endless(url: str, timeout: float):
-        numbers = itertools.count()
+def test_a_finite_body_that_is_fetched_again_repeats_nothing():
+    answers = [response(b"a\na\nb\nc", TimeoutError()), response(b"a\n", TimeoutError()), response(b"a\na", b"\nb\nc\na")]
+    assert hear(answers, endless=False) == ["a", "a", "b", "c", "a"]
+    assert hear([response(b"a\nb\n", TimeoutError()), response(b"a\nnew\nb\n")], endless=False) == ["a", "b", "new", "b"]
 
-        def read1(size: int) -> bytes:
-            time.sleep(0.01)
-            return f"{next(numbers)}\n".encode()
 
-        yield SimpleNamespace(status=200, read1=read1)
+def test_every_failure_is_a_row_and_the_last_says_so():
+    rows = hear_rows([URLError("refused"), response(status=503), URLError("refused"), response(b"x\n")], max_failures=3)
+    assert [(row["rsvp"], row["gave_up"]) for row in rows] == [(None, False), (None, False), (None, True)]
+    assert "503" in rows[1]["error"] and rows[1]["url"] == "unused"
 
-    n_threads, started = threading.active_count(), time.time()
-    batches = listen([("a", "unused"), ("b", "unused")], Listening(hold_seconds=1.2, opener=endless))
-    rows = [row for batch in batches for row in batch.to_pylist()]
-    for feed in "ab":
-        lines = [row["rsvp"] for row in rows if row["feed"] == feed]
-        assert lines and lines == [str(number) for number in range(len(lines))]
-    seconds = {row["timestamp"].timestamp() for row in rows}
-    assert len(seconds) > 1 and all(second.is_integer() and started - 1 < second <= time.time() for second in seconds)
-    time.sleep(0.5)
-    assert threading.active_count() <= n_threads
 
+def test_an_endless_feed_is_not_given_up_unless_it_is_gone():
+    assert hear([URLError("refused")] * 100 + [response(b"back\n")], max_failures=None) == ["back"]
 
-def test_each_micro_batch_listens_to_every_endpoint_once(spark, tmp_path, caplog):
+
+def test_a_fault_in_the_opener_is_raised():
+    with pytest.raises(KeyError):
+        hear([KeyError("token")])
+
+
+def test_threads_are_bounded_and_released():
+    n_threads, seen = threading.active_count(), []
+
+    @contextmanager
+    def opener(url: str, timeout: float):
+        seen.append(threading.active_count())
+        time.sleep(0.002)
+        yield response(url.encode())
+
+    endpoints = [("f", str(number)) for number in range(300)]
+    heard = listen(endpoints, Listening(endless=False, max_failures=1, connections=5, opener=opener))
+    assert sorted(int(line) for batch in heard for line in batch["rsvp"].to_pylist()) == list(range(300))
+    assert max(seen) <= n_threads + 5 and threading.active_count() <= n_threads
+    with pytest.raises(ValueError, match="cannot share"):
+        next(listen(endpoints, Listening(connections=5)))
+
+
+def test_the_format_keeps_its_connection_between_reads():
+    reader, started = RsvpFeedReader(["unused"], Listening(opener=clock_feed())), time.time()
+    rows, offset = [], reader.initialOffset()
+    for _ in range(4):
+        heard, offset = reader.read(offset)
+        rows += heard
+        time.sleep(0.2)
+    assert_unbroken([line for _, line in rows], at_least=200)
+    assert offset == {"lines": len(rows)}
+    assert all(stamp.microsecond == 0 and started - 1 < stamp.timestamp() <= time.time() for stamp, _ in rows)
+
+
+def test_fetching_reads_every_endpoint_once_and_reports_the_dead_one(spark, tmp_path):
     for feed in "abcdefg":
         (tmp_path / feed).write_text(f"{feed}1\n{feed}2")
-    endpoints = table_of(spark, "feed STRING, url STRING", [(feed, (tmp_path / feed).as_uri()) for feed in "abcdefgh"])
-    output, checkpoint = str(tmp_path / "output"), str(tmp_path / "checkpoint")
-    for _ in range(2):
-        listening = Listening(endless=False, max_failures=1, retry_seconds=0.01)
-        finish(capture_live(endpoints, output, checkpoint, listening, available_now=True))
-    found = rows_of(read_files(spark, output, LIVE_RECORD).select("feed", "rsvp"))
-    assert found == Counter({(feed, f"{feed}{no}"): 2 for feed in "abcdefg" for no in (1, 2)})
-    assert "cannot be recovered" in caplog.text
-
-
-def test_a_running_capture_reconnects_within_a_period_and_goes_on_in_the_next(spark, tmp_path):
-    def flaky(url: str, timeout: float) -> io.BytesIO:
-        attempt = len(list(tmp_path.glob("attempt-*")))
-        (tmp_path / f"attempt-{attempt}").touch()
-        if attempt % 2 == 0:
-            raise URLError("refused")
-        return io.BytesIO(f"answer {attempt}\n".encode())
-
-    endpoints, output = table_of(spark, "feed STRING, url STRING", [("f", "unused")]), str(tmp_path / "output")
-    listening = Listening(hold_seconds=2, retry_seconds=0.01, endless=False, opener=flaky)
-    query = capture_live(endpoints, output, str(tmp_path / "checkpoint"), listening)
-    run_until(query, lambda: len(query.recentProgress) >= 2)
-    assert {("answer 1",), ("answer 3",)} <= set(rows_of(read_files(spark, output, LIVE_RECORD).select("rsvp")))
+    endpoints = table_of(spark, ENDPOINTS, [(feed, (tmp_path / feed).as_uri()) for feed in "abcdefgh"])
+    heard = fetch_feeds(endpoints, Listening(endless=False, max_failures=1)).select("feed", "rsvp", "gave_up")
+    assert rows_of(heard) == Counter([(f, f"{f}{no}", None) for f in "abcdefg" for no in (1, 2)] + [("h", None, True)])
+
+
+def test_a_capture_has_no_gap_and_no_repeat_at_the_borders_of_micro_batches(spark, tmp_path, caplog):
+    endpoints = table_of(spark, ENDPOINTS, [(feed, "unused") for feed in "abca"])
+    capture = LiveCapture(spark, str(tmp_path / "out put"), Listening(connections=2, opener=clock_feed()), roll_seconds=0.5)
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(capture.run, endpoints, str(tmp_path / "checkpoint"), seconds=120)
+        while not running.done() and not (tmp_path / "checkpoint/records/commits/4").exists():
+            time.sleep(0.2)
+        capture.stop()
+        running.result()
+    records = capture.records().collect()
+    for feed in "abc":
+        assert_unbroken([row.rsvp for row in records if row.feed == feed], at_least=100)
+    assert (tmp_path / "checkpoint/records/commits/4").exists() and capture.failures().isEmpty()
+    assert not spark.streams.active and "cannot be recovered" in caplog.text
+
+
+def test_a_capture_that_could_not_hear_all_its_feeds_is_refused(spark, tmp_path):
+    endpoints = table_of(spark, ENDPOINTS, [(str(number), "unused") for number in range(9)])
+    with pytest.raises(ValueError, match="no core"):
+        LiveCapture(spark, str(tmp_path / "output"), Listening(connections=2)).run(endpoints, str(tmp_path / "checkpoint"))

@@ -79,7 +79,12 @@ def find_outages(lines: DataFrame, max_silence_seconds: int = HOUR_SECONDS) -> D
 
     A silence is ``ongoing`` if it lasts up to the latest arrival on any feed.
     """
-    activity = materialize(activity_by_period(lines, max_silence_seconds))
+    return outages_between(activity_by_period(lines, max_silence_seconds), max_silence_seconds)
+
+
+def outages_between(activity: DataFrame, max_silence_seconds: int) -> DataFrame:
+    """The outages that the periods of ``activity_by_period(lines, max_silence_seconds)`` leave."""
+    activity = materialize(activity)
     now = activity.agg(F.max("last_at")).scalar()
     silences = activity.select(
         "feed",

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.operators.offsets import ARRIVAL_ORDER
-from feedwright.sources.replay import replay_table
+from feedwright.sources.replay import replay_in_order, replay_table
 from feedwright.storage import scratch_dir
 from feedwright.streaming import dedup, framing, log, monitors, rsvps
 from feedwright.streaming.lifecycle import finish
@@ -13,8 +15,8 @@ from feedwright.streaming.lifecycle import finish
 
 def stream_assign_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each feed's lines as they stream in."""
-    lines = replay_table(spark, data_dir, "feed_lines", order=ARRIVAL_ORDER)
-    return _backfill(log.OffsetAssigner, lines).select("line_id", "feed", "seq")
+    numbered = _backfill_in_order(log.OffsetAssigner, spark, data_dir, "feed_lines", ARRIVAL_ORDER)
+    return numbered.select("line_id", "feed", "seq")
 
 
 def stream_latest_offset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +26,7 @@ def stream_latest_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_commit_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply streaming commits to the positions, setting the faulty ones aside."""
-    return _backfill(log.CommitGuard, replay_table(spark, data_dir, "feed_commits", order=["commit_no", "feed"]))
+    return _backfill_in_order(log.CommitGuard, spark, data_dir, "feed_commits", ["commit_no", "feed"])
 
 
 def stream_batch_commit_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stall_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each feed that stays silent for over an hour, and clear it when lines return."""
-    return _backfill(monitors.StallAlerts, replay_table(spark, data_dir, "feed_lines", order=ARRIVAL_ORDER))
+    return _backfill(monitors.StallAlerts, replay_table(spark, data_dir, "feed_lines"))
 
 
 def stream_rsvp_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +78,12 @@ def _backfill(job_type: type, *streams: DataFrame) -> DataFrame:
     job = job_type(spark, f"{work}/output")
     finish(job.start(*streams, f"{work}/checkpoint", available_now=True))
     return job.read()
+
+
+def _backfill_in_order(job_type: type, spark: SparkSession, data_dir: str, table: str, order: Sequence[str]) -> DataFrame:
+    """Like ``_backfill``, but the job is started anew on its checkpoint for each range of ``order``."""
+    work = scratch_dir(spark, job_type.__name__)
+    job = job_type(spark, f"{work}/output")
+    for stream in replay_in_order(spark, data_dir, table, order):
+        finish(job.start(stream, f"{work}/checkpoint", available_now=True))
+    return job.read()

@@ -3,43 +3,63 @@
 from __future__ import annotations
 
 import math
-import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.schemas import TABLES
 from feedwright.sources.tables import read_table, stream_table, table_path
-from feedwright.storage import file_system, glob_paths, scratch_dir
+from feedwright.storage import file_system, literal_path, scratch_dir
 
 _MIN_FILE_BYTES = 256 << 10
 _MAX_FILE_BYTES = 128 << 20
 _MAX_FILES_PER_CORE = 4
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, table: str, order: Sequence[str] = (), min_batches: int = 3
-) -> DataFrame:
+def replay_table(spark: SparkSession, data_dir: str, table: str, min_batches: int = 3) -> DataFrame:
     """Stream all rows of a table, unchanged, in ``min_batches`` or more micro-batches of bounded size.
 
-    A table with enough files is streamed where it lies, in no particular order. It is first copied
-    to scratch space if it has too few files, or if the micro-batches are to follow ``order``
-    (ascending, nulls last).
+    The files are streamed where they lie, in no particular order. Only a table of fewer than
+    ``min_batches`` files is first copied to scratch space.
     """
     path, rows = table_path(data_dir, table), read_table(spark, data_dir, table)
     n_files = len(rows.inputFiles())
-    if order or n_files < min_batches:
+    if n_files < min_batches:
         n_files = min_batches * _files_for(spark, _stored_bytes(spark, path) / min_batches)
         path = scratch_dir(spark, f"replay-{table}")
-        if order:
-            _in_ranges(rows, n_files, order).write.parquet(path)
-            _date_in_name_order(spark, path)
-        else:
-            rows.repartition(n_files).write.parquet(path)
+        rows.repartition(n_files).write.parquet(path)
     per_batch = min(n_files // min_batches, _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
     return stream_table(spark, path, table, max_files_per_batch=per_batch)
 
 
+def replay_in_order(
+    spark: SparkSession, data_dir: str, table: str, order: Sequence[str], min_batches: int = 3
+) -> Iterator[DataFrame]:
+    """Release a table range by range of ``order`` (ascending, nulls last), and yield its stream each time.
+
+    Drain the stream with ``available_now`` before asking for the next range, which then is exactly one
+    micro-batch. The ranges are written once, as numbered folders, and each is released by moving its
+    folder while the job is idle. So the order rests on no file times, and holds on object stores too.
+    """
+    n_bytes, work = _stored_bytes(spark, table_path(data_dir, table)), scratch_dir(spark, f"replay-{table}")
+    batch_bytes = _MAX_FILE_BYTES * _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    n_batches = max(min_batches, math.ceil(n_bytes / batch_bytes))
+    n_files = _files_for(spark, n_bytes / n_batches)
+    ranged = _in_ranges(read_table(spark, data_dir, table), n_batches * n_files, order)
+    ranged.withColumn("_range", F.floor(F.spark_partition_id() / n_files)).write.partitionBy("_range").parquet(work)
+
+    system, released = file_system(spark, f"{work}/released")
+    system.mkdirs(released)
+    stream = spark.readStream.schema(TABLES[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
+    stream = stream.parquet(literal_path(released.toString()))
+    for number in range(n_batches):
+        folder = released.getParent().suffix(f"/_range={number}")
+        if system.exists(folder) and not system.rename(folder, released.suffix(f"/{number}")):
+            raise OSError(f"could not release {folder.toString()}")
+        yield stream
+
+
 def _stored_bytes(spark: SparkSession, path: str) -> int:
     system, location = file_system(spark, path)
     return system.getContentSummary(location).getLength()
@@ -58,14 +78,3 @@ def _in_ranges(rows: DataFrame, n_files: int, order: Sequence[str]) -> DataFrame
     """
     placed = rows.withColumn("_place", F.monotonically_increasing_id())
     return placed.repartitionByRange(n_files, *(F.asc_nulls_last(name) for name in order), "_place").drop("_place")
-
-
-def _date_in_name_order(spark: SparkSession, folder: str) -> None:
-    """A file stream takes the oldest files first, so give the sorted files rising modification times."""
-    files = sorted(glob_paths(spark, folder, "part-*"), key=lambda file: int(file.rsplit("/", 1)[1].split("-")[1]))
-    oldest = int(time.time()) - len(files)
-    for place, file in enumerate(files):
-        system, location = file_system(spark, file)
-        system.setTimes(location, (oldest + place) * 1000, -1)
-        if system.getFileStatus(location).getModificationTime() != (oldest + place) * 1000:
-            raise OSError(f"an ordered replay needs a file system that can set modification times, unlike {folder}")

@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -166,6 +167,9 @@ class UpsertTable:
         self._snapshots = VersionedFolder(spark, f"{path}/snapshots", schema)
         self._keys, self._newest_by, self._snapshot_every = list(keys), list(newest_by), snapshot_every
 
+    def next_version(self) -> int:
+        return self._changes.next_version()
+
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Apply ``rows``, one per key, as ``version``; return false if that was applied before."""
         applied = self._changes.write(rows, version)
@@ -190,8 +194,51 @@ class UpsertTable:
         return rows.groupBy(*self._keys).agg(newest).select(*self._keys, "_values.*").select(*columns)
 
 
-def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as a Parquet table at ``path`` unless an earlier run did, and return the table."""
-    table = VersionedFolder(rows.sparkSession, path, rows.schema.toNullable().toDDL(), partition_by=partition_by)
+class BucketedTable:
+    """A table of which each version replaces the rows of some keys, and reads only their hash buckets.
+
+    A version holds the buckets that it touched, and an index of where every bucket was last written.
+    Give a path the same ``n_buckets`` for all its life.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, n_buckets: int) -> None:
+        self._rows = VersionedFolder(spark, f"{path}/rows", f"{schema}, bucket INT", partition_by=["bucket"])
+        self._index = VersionedFolder(spark, f"{path}/index", "bucket INT, written_in BIGINT")
+        self._bucket = F.pmod(F.hash(key), F.lit(n_buckets))
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self._bucket).distinct().collect()}
+
+    def read(self, version: int, buckets: set[int] | None = None) -> DataFrame:
+        """All rows of ``version``, or those of some ``buckets``."""
+        wanted = {bucket: old for bucket, old in self._places(version).items() if buckets is None or bucket in buckets}
+        versions = self._rows.finished(set(wanted.values()))
+        folders = (glob_paths(self._rows.spark, versions[old], f"bucket={bucket}") for bucket, old in wanted.items())
+        return self._rows.read_folders(sum(folders, [])).drop("version", "bucket")
+
+    def replace(self, buckets: set[int], rows: DataFrame, version: int) -> None:
+        """Make ``version`` of the one before it, with ``rows`` in place of all that ``buckets`` held."""
+        self._rows.write(rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket"), version)
+        places = self._places(version - 1) | dict.fromkeys(buckets, version)
+        index = pa.table({"bucket": pa.array(places, pa.int32()), "written_in": pa.array(places.values(), pa.int64())})
+        self._index.write(self._index.spark.createDataFrame(index).coalesce(1), version)
+
+    def _places(self, version: int) -> dict[int, int]:
+        return dict(self._index.read([version]).collect())
+
+
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: FileFormat = PARQUET) -> DataFrame:
+    """Write ``rows`` as the next version of the table at ``path``, and return that version.
+
+    It replaces the one before as a whole, so a repeated or interrupted run adds no rows.
+    """
+    table = VersionedFolder(rows.sparkSession, path, rows.schema.toNullable().toDDL(), file_format, partition_by)
+    table.write(rows, version := table.next_version())
+    return table.read([version])
+
+
+def write_once(rows: DataFrame, path: str) -> DataFrame:
+    """Pin a job's settings: return what the first run wrote to ``path``, which is ``rows`` if this is it."""
+    table = VersionedFolder(rows.sparkSession, path, rows.schema.toNullable().toDDL())
     table.write(rows)
     return table.read()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedwright.functions.text import decode_utf8
 from feedwright.operators.framing import assemble_lines, locate_chunks
 from feedwright.operators.spread import lookup_join
-from feedwright.storage import VersionedFolder, materialize
+from feedwright.storage import BucketedTable, VersionedFolder, materialize
 from feedwright.streaming.lifecycle import for_each_batch
 
 _PENDING = "connection_id BIGINT, chunk_no BIGINT, received_at TIMESTAMP, chunk BINARY, next_line_no BIGINT"
@@ -22,17 +22,24 @@ class ChunkFramer:
     cluster however much one connection has waiting. These rows are the chunks that came too early
     and one *cursor* per connection. A cursor stands in for all chunks used so far: it bears the
     number of the last one, the bytes of the unfinished line, and ``next_line_no``.
+
+    A micro-batch frames only its own connections, and reads and writes only their buckets of that
+    table. Choose ``n_buckets`` well above the number of connections that are open at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 32) -> None:
         self._lines = VersionedFolder(spark, f"{path}/lines", "connection_id BIGINT, line_no BIGINT, rsvp STRING")
-        self.pending = VersionedFolder(spark, f"{path}/pending", _PENDING)
+        self.pending = BucketedTable(spark, f"{path}/pending", _PENDING, "connection_id", n_buckets)
 
     def start(self, chunks: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         return for_each_batch(chunks, self.apply, self._lines.path, checkpoint, available_now)
 
     def apply(self, chunks: DataFrame, batch_id: int) -> None:
-        located = materialize(locate_chunks(_resume(self.pending.read([batch_id - 1]), chunks)))
+        connections = materialize(chunks.select("connection_id").distinct())
+        buckets = self.pending.buckets_of(connections)
+        stored = self.pending.read(batch_id - 1, buckets)
+        own, others = (lookup_join(stored, connections, ["connection_id"], how) for how in ("left_semi", "left_anti"))
+        located = materialize(locate_chunks(_resume(own, chunks)))
         lines = materialize(assemble_lines(located, keep=["chunk_base", "line_base", "first_new_line"]))
         line_no = F.col("line_base") + F.col("line_no")
         finished = lines.where(F.col("terminated") & (line_no >= F.col("first_new_line")))
@@ -46,7 +53,8 @@ class ChunkFramer:
             line_no.alias("next_line_no"),
         )
         early = located.where(~F.col("in_body")).withColumn("chunk_no", F.col("chunk_base") + F.col("chunk_no"))
-        self.pending.write(cursors.unionByName(early, allowMissingColumns=True), batch_id)
+        waiting = cursors.unionByName(early, allowMissingColumns=True).select(*others.columns)
+        self.pending.replace(buckets, waiting.unionByName(others), batch_id)
 
     def read(self) -> DataFrame:
         """The lines so far."""

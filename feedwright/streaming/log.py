@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedwright.functions.clock import plus_seconds
+from feedwright.functions.clock import period_number
 from feedwright.operators.commits import audit_commits, match_commits
 from feedwright.operators.offsets import ARRIVAL_ORDER, BEFORE_FIRST, assign_offsets
 from feedwright.operators.spread import lookup_join
@@ -28,7 +28,6 @@ _JUDGED_COMMITS = f"{TABLES['feed_commits']}, prev_seq BIGINT, in_order BOOLEAN"
 _POSITIONS = (
     f"{TABLES['feed_positions']}, n_accepted BIGINT, n_rejected BIGINT, first_rejected_no BIGINT, last_place BIGINT"
 )
-_EVENTS = "feed STRING, seq BIGINT, at TIMESTAMP, batch_id BIGINT"
 _MATCHES = "batch_id BIGINT, feed STRING, committed_at TIMESTAMP, timed_out BOOLEAN"
 
 
@@ -115,35 +114,36 @@ class CommitMatcher:
     """Pairs a stream of planned batches with a stream of commits, whichever of them runs ahead.
 
     A stream-stream join would pair every retry of a batch with every repeat of its commit, and
-    needs a watermark that drops late rows. Here both streams are journalled, and each micro-batch
-    matches again only the offsets that it touches, within the time that it spans. A batch counts as
-    ``timed_out`` until its commit is seen.
+    needs a watermark that drops late rows. Here Spark's keyed state holds the distinct events of each
+    offset in each period of ``within_seconds``, together with the commits of the next period. A
+    micro-batch reads and matches again only the keys that it touches, however long the history is.
+    A batch counts as ``timed_out`` until its commit is seen.
     """
 
     def __init__(self, spark: SparkSession, path: str, within_seconds: int = 300) -> None:
         self._within_seconds = within_seconds
-        self._journal = VersionedFolder(spark, f"{path}/journal", _EVENTS)
         self._matches = UpsertTable(spark, f"{path}/matches", _MATCHES, ["batch_id"])
 
     def start(
         self, batches: DataFrame, commits: DataFrame, checkpoint: str, available_now: bool = False
     ) -> StreamingQuery:
+        period = period_number("at", self._within_seconds)
         planned = batches.select("feed", F.col("end_seq").alias("seq"), F.col("planned_at").alias("at"), "batch_id")
         committed = commits.select("feed", "seq", F.col("committed_at").alias("at"))
-        events = planned.unionByName(committed, allowMissingColumns=True).dropna(subset=["seq", "at"])
-        return for_each_batch(events, self.apply, self._journal.path, checkpoint, available_now)
-
-    def apply(self, events: DataFrame, batch_id: int) -> None:
-        self._journal.write(events, batch_id)
-        new, at = self._journal.read([batch_id]), F.col("at")
-        first_us, last_us = new.agg(F.min(F.unix_micros(at)), F.max(F.unix_micros(at))).first()
-        first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in (first_us, last_us))
-        nearby = self._journal.read().where(
-            at.between(plus_seconds(first, -self._within_seconds), plus_seconds(last, self._within_seconds))
+        events = planned.withColumn("period", period).unionByName(
+            committed.withColumn("period", F.explode(F.array(period - 1, period))), allowMissingColumns=True
         )
-        touched = lookup_join(nearby, new.select("feed", "seq").distinct(), ["feed", "seq"], "left_semi")
-        undecided = touched.where(F.col("batch_id").isNull() | (at <= last))
-        self._matches.upsert(match_commits(undecided, self._within_seconds), batch_id)
+        touched = (
+            events.dropna(subset=["seq", "at"])
+            .groupBy("feed", "seq", "period")
+            .agg(F.collect_set(F.struct("at", "batch_id")).alias("events"))
+        )
+        return for_each_batch(touched, self.apply, self._matches.path, checkpoint, available_now)
+
+    def apply(self, touched: DataFrame, batch_id: int) -> None:
+        has_batch = F.exists("events", lambda event: event.batch_id.isNotNull())
+        events = materialize(touched.where(has_batch).select("feed", "seq", F.inline("events")))
+        self._matches.upsert(match_commits(events, self._within_seconds), batch_id)
 
     def read(self) -> DataFrame:
         return self._matches.read()

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedwright.functions.clock import HOUR_SECONDS, plus_seconds
 from feedwright.functions.text import byte_length, is_keep_alive
-from feedwright.operators.health import activity_by_period, merge_sessions
-from feedwright.storage import UpsertTable, VersionedFolder, materialize
+from feedwright.operators.health import activity_by_period, merge_sessions, outages_between
+from feedwright.storage import UpsertTable
 from feedwright.streaming.dedup import first_of_each
-from feedwright.streaming.lifecycle import for_each_batch
 from feedwright.streaming.sinks import to_table
 
+_ACTIVITY = "feed STRING, period BIGINT, first_at TIMESTAMP, last_at TIMESTAMP, n_lines BIGINT"
+
 
 class Throughput:
     """A table of the lines, keep-alives and bytes of each feed in each window of arrival time.
@@ -56,8 +57,7 @@ class Sessions:
         self, spark: SparkSession, path: str, max_gap_seconds: int = 1_800, remember: str | None = None
     ) -> None:
         self._max_gap_seconds, self._remember = max_gap_seconds, remember
-        schema = "feed STRING, period BIGINT, first_at TIMESTAMP, last_at TIMESTAMP, n_lines BIGINT"
-        self._activity = UpsertTable(spark, path, schema, ["feed", "period"])
+        self._activity = UpsertTable(spark, path, _ACTIVITY, ["feed", "period"])
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
         arrivals = first_of_each(lines.select("line_id", "feed", "received_at"), ["line_id"], self._remember)
@@ -70,58 +70,30 @@ class Sessions:
 class StallAlerts:
     """Raises an alert when a feed has been silent for too long, and clears it when lines return.
 
-    The clock is the latest arrival on any feed, so a replay raises the alerts that the live run did.
-    Add ``with_heartbeat`` to a live stream to notice when all feeds fall silent together. Each
-    micro-batch writes the silence in which every feed now is, and the alerts that it cleared.
+    The job keeps each feed's first and last arrival per period current, and the alerts follow from that
+    table. So lines may come in any order: a late one shortens, splits or withdraws the alert that it
+    falls into. The clock is the latest arrival on any feed, so a replay gives the alerts that the live
+    run did. Add ``with_heartbeat`` to a live stream to notice when all feeds fall silent together.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_silence_seconds: int = HOUR_SECONDS) -> None:
         self._limit = max_silence_seconds
-        schema = "feed STRING, silent_from TIMESTAMP, cleared_at TIMESTAMP, alerted BOOLEAN, active BOOLEAN"
-        self._silences = VersionedFolder(spark, path, schema, partition_by=["active"])
+        self._activity = UpsertTable(spark, path, _ACTIVITY, ["feed", "period"])
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-        arrivals = lines.select("feed", "received_at")
-        return for_each_batch(arrivals, self.apply, self._silences.path, checkpoint, available_now)
-
-    def apply(self, lines: DataFrame, batch_id: int) -> None:
-        known = self._silences.read([batch_id - 1]).where("active")
-        last_heard = known.select("feed", F.col("silent_from").alias("last_at"), "alerted")
-        periods = activity_by_period(lines, self._limit)
-        activity = materialize(periods.unionByName(last_heard, allowMissingColumns=True))
-        now = activity.agg(F.max("last_at")).scalar()
-        too_long = F.coalesce("cleared_at", now) > plus_seconds("silent_from", self._limit)
-        judged = _silences_after(activity).withColumns(
-            {"alerted": F.coalesce("alerted", F.lit(False)) | too_long, "active": F.col("cleared_at").isNull()}
-        )
-        self._silences.write(judged.where(F.col("alerted") | F.col("active")), batch_id)
+        return to_table(activity_by_period(lines, self._limit), self._activity, checkpoint, available_now)
 
     def read(self) -> DataFrame:
         """Every alert so far. It is ``active`` until a line clears it."""
-        current = self._silences.read([self._silences.next_version() - 1]).where("active")
-        alerts = self._silences.read().where(~F.col("active")).unionByName(current)
-        raised_at = plus_seconds("silent_from", self._limit).alias("raised_at")
-        return alerts.where(F.col("alerted") & F.col("feed").isNotNull()).select(
-            "feed", "silent_from", raised_at, "cleared_at", "active"
+        return outages_between(self._activity.read(), self._limit).dropna(subset="feed").select(
+            "feed",
+            "silent_from",
+            plus_seconds("silent_from", self._limit).alias("raised_at"),
+            F.col("silent_until").alias("cleared_at"),
+            F.col("ongoing").alias("active"),
         )
 
 
-def _silences_after(activity: DataFrame) -> DataFrame:
-    """The silence that follows each stretch of activity, up to ``cleared_at`` or still open.
-
-    A feed's row from the last micro-batch is the one that has ``alerted``. Lines from before it come
-    too late to change an alert, and are left out.
-    """
-    is_known = F.col("alerted").isNotNull()
-    heard_until = F.max(F.when(is_known, F.col("last_at"))).over(Window.partitionBy("feed"))
-    return (
-        activity.withColumn("too_late", ~is_known & F.coalesce(F.col("last_at") <= heard_until, F.lit(False)))
-        .where(~F.col("too_late"))
-        .withColumn("cleared_at", F.lead("first_at").over(Window.partitionBy("feed").orderBy("last_at")))
-        .withColumnRenamed("last_at", "silent_from")
-    )
-
-
 def with_heartbeat(lines: DataFrame) -> DataFrame:
     """Add a row without a feed every second, which keeps a monitor's clock running."""
     beats = lines.sparkSession.readStream.format("rate").option("numPartitions", 1).load()

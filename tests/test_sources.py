@@ -6,21 +6,22 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from feedwright.functions.alphanumeric import alphanumeric_for_key
+from feedwright.functions.alphanumeric import alphanumeric_for_key, counter_strings
 from feedwright.operators.records import as_alpha_records
 from feedwright.operators.specs import check_specs
 from feedwright.plans import alpha
 from feedwright.schemas import ALPHA_RECORD, RSVP_RECORD
 from feedwright.sources.formats import RandomAlphaSource, check_definition, open_source, register_sources
 from feedwright.sources.random_alpha import random_alpha
-from feedwright.sources.replay import replay_table
+from feedwright.sources.replay import replay_in_order, replay_table
 from feedwright.sources.tables import read_table, stream_table, table_path
 from feedwright.storage import VersionedFolder
-from feedwright.streaming.generators import NUMBERED_ALPHA_RECORD, SpecStreams, print_random_alpha
+from feedwright.streaming.generators import NUMBERED_ALPHA_RECORD, SpecStreams, find_limit, load_test, print_random_alpha
 from feedwright.streaming.lifecycle import finish, for_each_batch
 from feedwright.streaming.sinks import read_files, to_console, to_files
 from tests.support import (
@@ -80,13 +81,19 @@ def test_the_live_format_reads_all_its_urls_and_warns(spark, tmp_path, caplog):
     for name in "abc":
         (tmp_path / name).write_text(f"{name}\n\n")
     urls = " ".join((tmp_path / name).as_uri() for name in "abc")
-    stream = open_source(spark, "RSVP_FEED", {"urls": urls, "endless": False, "urlsPerPartition": 2})
+    stream = open_source(spark, "RSVP_FEED", {"urls": urls, "endless": False})
     finish(to_files(stream, str(tmp_path / "output"), str(tmp_path / "checkpoint"), available_now=True))
     found = read_files(spark, str(tmp_path / "output"), RSVP_RECORD).where("timestamp > '2024-01-01'")
     assert rows_of(found.select("rsvp")) == Counter([("a",), ("b",), ("c",)] + [("",)] * 3)
     assert "cannot be recovered" in caplog.text
 
 
+def test_the_live_format_fails_on_a_dead_endpoint(spark, tmp_path):
+    stream = open_source(spark, "rsvp_feed", {"urls": (tmp_path / "missing").as_uri(), "maxFailures": 1})
+    with pytest.raises(PySparkException, match="gave up on file:"):
+        finish(to_files(stream, str(tmp_path / "output"), str(tmp_path / "checkpoint")))
+
+
 def test_the_console_gets_as_many_random_records_as_asked_for(spark, capsys):
     folder, started = data_dir("sf0.01"), time.time()
     records = sorted(rows_of(alpha.random_alpha_to_console(spark, folder)).elements())
@@ -110,7 +117,7 @@ def test_the_seeded_stream_is_reproducible_and_resumes(spark, tmp_path):
     for partitions in (1, 3):
         stream = random_alpha(spark, 5, rows_per_second=10, seed=42, start=at(0), partitions=partitions)
         finish(to_files(stream, output, checkpoint, available_now=True))
-    expected = Counter((at(seq // 10), alphanumeric_for_key(5, seq, 42)) for seq in range(20))
+    expected = Counter((at(seq // 10), value) for seq, value in enumerate(counter_strings(5, np.arange(20), 42).to_pylist()))
     assert rows_of(read_files(spark, output, ALPHA_RECORD)) == expected
 
 
@@ -143,12 +150,26 @@ def test_streams_of_many_definitions_resume_with_the_same_values(spark, tmp_path
     assert rows_of(streams.read()) == Counter(expected)
 
 
-def test_the_load_test_drives_each_sink_at_rising_rates(spark):
-    trials = alpha.random_alpha_load_test(spark, data_dir("sf0.001")).collect()
-    assert Counter(trial.sink for trial in trials) == {"json": 3, "orc": 3, "csv": 3}
-    for trial in trials:
-        assert trial.n_rows == trial.offered_per_second
-        assert trial.sustained == (trial.written_per_second >= trial.offered_per_second)
+@pytest.mark.parametrize(("first_rate", "limit", "expected"), [(10, 100, (80, 160)), (999, 100, (63, 125)), (8, 0, (None, 1))])
+def test_the_search_brackets_the_limit_from_either_side(first_rate, limit, expected):
+    good, _, failed, _, _ = find_limit(lambda rate: 0.5 if rate <= limit else 2.0, first_rate, interval_seconds=1)
+    assert (good, failed) == expected
+
+
+def test_the_load_test_finds_the_limit_of_a_sink_that_is_slow_on_purpose(spark, tmp_path):
+    def at_most_1_500_rows_a_second(stream, folder):
+        return for_each_batch(stream, lambda rows, _: time.sleep(rows.count() / 1_500), None, folder, False)
+
+    (row,) = load_test(spark, str(tmp_path), {"slow": at_most_1_500_rows_a_second}, 400, interval_seconds=2).collect()
+    assert (row.sustained_per_second, row.failed_per_second) == (800, 1_600)
+
+
+def test_each_file_sink_gets_a_rate_that_it_sustains_and_one_that_it_does_not(spark):
+    limits = alpha.random_alpha_load_test(spark, data_dir("sf0.001")).collect()
+    assert [row.sink for row in limits] == ["json", "orc", "csv"]
+    for row in limits:
+        assert row.sustained_batch_seconds <= 0.5 < row.failed_batch_seconds
+        assert row.sustained_per_second < row.failed_per_second <= 2 * row.sustained_per_second
 
 
 @pytest.mark.parametrize("n_files", [1, 7])
@@ -157,10 +178,9 @@ def test_a_replay_delivers_every_row_once_over_several_batches(spark, tmp_path,
     rows = [(f"f{i}", None if i % 10 == 0 else i * 37 % 101) for i in range(98)]
     for file in range(n_files):
         land(tmp_path / "feed_positions.parquet", "feed_positions", rows[file::n_files])
-    batches = []
-    stream = replay_table(spark, str(tmp_path), "feed_positions", order)
-    checkpoint = str(tmp_path / "checkpoint")
-    finish(for_each_batch(stream, lambda batch, _: batches.append(rows_of(batch)), None, checkpoint, True))
+    batches, table, checkpoint = [], (spark, str(tmp_path), "feed_positions"), str(tmp_path / "checkpoint")
+    for stream in replay_in_order(*table, order) if order else [replay_table(*table)]:
+        finish(for_each_batch(stream, lambda batch, _: batches.append(rows_of(batch)), None, checkpoint, True))
     assert len(batches) >= 3 and sum(batches, Counter()) == Counter(rows)
     if order:
         keys = [sorted((committed is None, committed, feed) for feed, committed in batch) for batch in batches]

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import gc
+import time
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from feedwright.storage import UpsertTable, VersionedFolder, scratch_dir, shared_dir, write_once
+from feedwright.storage import UpsertTable, VersionedFolder, materialize, publish, scratch_dir, shared_dir, write_once
 from tests.support import plan_of, rows_of, table_of
 
 SCHEMA = "key STRING, value BIGINT"
@@ -45,7 +47,29 @@ def test_any_folder_name_will_do(spark, tmp_path, name):
 
 
 def test_a_partitioned_table_may_be_empty(spark, tmp_path):
-    assert write_once(table_of(spark, SCHEMA, []), str(tmp_path), partition_by=["key"]).isEmpty()
+    assert publish(table_of(spark, SCHEMA, []), str(tmp_path), partition_by=["key"]).isEmpty()
+
+
+def test_a_published_table_follows_its_input_and_a_pinned_one_does_not(spark, tmp_path):
+    for value in (5, 9):
+        rows = table_of(spark, SCHEMA, [("a", value)])
+        assert rows_of(publish(rows, str(tmp_path / "published"))) == Counter([("a", value)])
+        assert rows_of(write_once(rows, str(tmp_path / "pinned"))) == Counter([("a", 5)])
+
+
+def test_a_checkpoint_is_released_once_nothing_refers_to_it(spark):
+    def checkpoints() -> set[Path]:
+        return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).iterdir())
+
+    kept = materialize(spark.range(3))
+    before, deadline = checkpoints(), time.monotonic() + 60
+    assert materialize(kept) is kept and materialize(spark.range(4)).count() == 4
+    while checkpoints() - before:
+        assert time.monotonic() < deadline
+        gc.collect()
+        spark._jvm.System.gc()
+        time.sleep(0.5)
+    assert kept.count() == 3
 
 
 def test_upserts_are_merged_across_snapshots(spark, tmp_path):

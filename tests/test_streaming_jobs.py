@@ -53,7 +53,7 @@ def arrival(line: tuple) -> tuple:
         (CommitGuard, halves("feed_commits", lambda row: row[1], repeat=200), streams_sql.STREAM_COMMIT_GUARD),
         (Throughput, halves("feed_lines"), streams_sql.STREAM_FEED_THROUGHPUT),
         (Sessions, halves("feed_lines", repeat=40), streams_sql.STREAM_FEED_SESSIONS),
-        (StallAlerts, halves("feed_lines", arrival, repeat=40), streams_sql.STREAM_STALL_ALERTS),
+        (StallAlerts, halves("feed_lines", repeat=40), streams_sql.STREAM_STALL_ALERTS),
         (CurrentRsvps, halves("feed_lines", repeat=40), streams_sql.STREAM_RSVP_UPSERT),
         (TrendingEvents, halves("feed_lines", repeat=40), streams_sql.STREAM_TRENDING_EVENTS),
         (CommitMatcher, halves("feed_batches") + halves("feed_commits"), streams_sql.STREAM_BATCH_COMMIT_MATCH),
@@ -76,7 +76,35 @@ def test_a_crlf_may_span_micro_batches(spark, tmp_path):
     waves = [{"feed_chunks": [(1, no, "f", None, chunk)]} for no, chunk in enumerate(chunks)]
     job = run_in_waves(spark, tmp_path, ChunkFramer, waves, crash=False)
     assert rows_of(job.read()) == Counter([(1, 0, "a"), (1, 1, "é")])
-    assert rows_of(job.pending.read([3]).select("chunk_no", "chunk", "next_line_no")) == Counter([(3, b"b", 2)])
+    assert rows_of(job.pending.read(3).select("chunk_no", "chunk", "next_line_no")) == Counter([(3, b"b", 2)])
+
+
+def test_a_small_batch_of_chunks_touches_only_its_own_bucket(spark, tmp_path):
+    history = {"feed_chunks": [(connection, no, "f", None, b"x") for connection in range(300) for no in (0, 2)]}
+    run_in_waves(spark, tmp_path, ChunkFramer, [history], crash=False)
+    own = spark.range(7, 8).selectExpr("pmod(hash(id), 32)").first()[0]
+    others = [file for file in tmp_path.glob("output/pending/rows/*/*/*/*.parquet") if file.parent.name != f"bucket={own}"]
+    contents = {file: file.read_bytes() for file in others}
+    for file in others:
+        file.write_bytes(b"made unreadable, so that reading it fails the job")
+    job = run_in_waves(spark, tmp_path, ChunkFramer, [{"feed_chunks": [(7, 1, "f", None, b"\n")]}], crash=False)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert len(others) >= 31 and rows_of(job.read()) == Counter([(7, 0, "x")])
+    assert [folder.name for folder in tmp_path.glob("output/pending/rows/version=1/*/bucket=*")] == [f"bucket={own}"]
+    assert job.pending.read(1).count() == 599
+
+
+def test_a_late_commit_after_a_long_history_touches_only_its_own_offset(spark, tmp_path):
+    history = {"feed_batches": [(n, "f", None, n, at(n * 10)) for n in range(2_000)], "feed_commits": []}
+    run_in_waves(spark, tmp_path, CommitMatcher, [history], crash=False)
+    land(tmp_path / "feed_commits", "feed_commits", [("f", 1, 29, at(590)), ("f", 2, 1_999, at(99_999))])
+    job = CommitMatcher(spark, str(tmp_path / "output"))
+    inputs = [stream_table(spark, str(tmp_path / table), table) for table in ("feed_batches", "feed_commits")]
+    finish(query := job.start(*inputs, str(tmp_path / "checkpoint"), available_now=True))
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 4
+    assert spark.read.parquet(f"{tmp_path}/output/matches/changes/version=1").count() == 1
+    assert rows_of(job.read().where("NOT timed_out")) == Counter([(29, "f", at(590), False)])
 
 
 def test_a_late_line_gets_the_next_offset_even_after_a_crash_between_writes(spark, tmp_path):
@@ -137,6 +165,14 @@ def test_an_alert_is_raised_during_a_stall_and_cleared_after_it(spark, tmp_path)
     assert rows_of(job.read()) == Counter([("quiet", at(0), at(3_600), at(4_500), False)])
 
 
+def test_late_lines_move_an_alert_and_never_clear_it_before_it_is_raised(spark, tmp_path):
+    first = {"feed_lines": [(1, "quiet", at(1_000), ""), (2, "busy", at(9_000), "")]}
+    late = {"feed_lines": [(3, "quiet", at(500), ""), (4, "quiet", at(3_000), "")]}
+    job = run_in_waves(spark, tmp_path, StallAlerts, [first, late])
+    assert rows_of(job.read()) == Counter([("quiet", at(3_000), at(6_600), None, True)])
+    assert run_in_waves(spark, tmp_path, StallAlerts, [{"feed_lines": [(5, "quiet", at(6_000), "")]}]).read().isEmpty()
+
+
 def test_a_heartbeat_raises_alerts_when_all_feeds_are_silent(spark, tmp_path):
     land(tmp_path / "lines", "feed_lines", [(1, "only", at(0), "")])
     job = StallAlerts(spark, str(tmp_path / "output"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,26 +14,31 @@ from feedwright.session import broadcast_limit, shuffle_partitions
 from feedwright.storage import materialize
 
 _BYTES_PER_FIELD = 16
+_SALTS_PER_TASK = 4
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` table that has at most one row per key.
 
     The lookup table is computed once, measured, and broadcast if it is within the session's
-    ``spark.sql.autoBroadcastJoinThreshold``. Otherwise the rows are split by key. A key with more
-    than one shuffle partition's share of the rows is hot; there are fewer hot keys than partitions,
-    so their lookup rows can be broadcast and their rows are joined where they lie. Only the other
-    keys are shuffled. Unlike salting, this also spreads exact copies and needs no random numbers,
-    which would not be the same in a retried task.
+    ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled, and hot keys are salted:
+    a key with several times a task's share of the rows gets as many salts, and as many copies of its
+    lookup row. There are few such keys, however large the table. A row's salt follows from its input
+    partition, which also spreads exact copies and is the same in a retried task. Finding the hot keys
+    reads only the key columns, so the rest of ``rows`` is read once.
     """
     keys, lookup = list(on), materialize(lookup)
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     hot = F.broadcast(_hot_keys(rows, keys))
-    is_hot = F.struct(*keys) == F.col("_hot_key")
-    hot_lookup = F.broadcast(lookup.join(hot, is_hot, "left_semi"))
-    hot_rows = rows.join(hot, is_hot, "left_semi").join(hot_lookup, keys, how)
-    return hot_rows.unionByName(rows.join(hot, is_hot, "left_anti").join(lookup, keys, how))
+    salt, n_salts = f"_salt_{uuid.uuid4().hex}", F.coalesce(hot["_n_salts"], F.lit(1))
+
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.join(hot, F.struct(*keys) == hot["_hot_key"], "left")
+        return marked.withColumn(salt, value).drop(hot["_hot_key"], hot["_n_salts"])
+
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted(rows, F.spark_partition_id() % n_salts).join(copies, [*keys, salt], how).drop(salt)
 
 
 def explode_range(df: DataFrame, first: str, last: str, out: str, run_length: int = 16_384) -> DataFrame:
@@ -67,5 +73,7 @@ def _row_bytes(table: DataFrame) -> Column:
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys as structs, which are equal even where they hold null; null can be a hot key too."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_n_rows"))
-    fair_share = counts.agg(F.sum("_n_rows") / shuffle_partitions(rows.sparkSession)).scalar()
-    return materialize(counts.where(F.col("_n_rows") > fair_share).select(F.struct(*keys).alias("_hot_key")))
+    n_shares = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    n_salts = F.ceil(F.col("_n_rows") * n_shares / counts.agg(F.sum("_n_rows")).scalar()).cast("int")
+    hot = counts.select(F.struct(*keys).alias("_hot_key"), n_salts.alias("_n_salts"))
+    return materialize(hot.where(F.col("_n_salts") > 1))

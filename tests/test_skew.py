@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedwright.operators.scan import count_before, max_before, min_after, running, sum_after, sum_before
 from feedwright.operators.spread import explode_range, lookup_join
+from feedwright.sources.tables import read_tables
 from tests.support import plan_of, rows_of, session_settings, table_of
 
 
@@ -71,15 +72,22 @@ def test_lookup_join_equals_a_plain_join(spark, how, threshold):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         joined = lookup_join(rows, lookup, ["key"], how)
         assert rows_of(joined) == expected
-        assert ("Union" in plan_of(joined)) == (threshold != "10MB")
+        assert joined.columns == rows.join(lookup, "key", how).columns
+        assert ("_salt" in plan_of(joined)) == (threshold != "10MB")
+
+
+def test_a_shuffled_lookup_join_scans_its_rows_once(spark, as_if_large, odd_dir):
+    log, positions = read_tables(spark, odd_dir, "feed_log", "feed_positions")
+    assert plan_of(lookup_join(log, positions, ["feed"])).count("FileScan") == 1
 
 
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_copies_of_a_hot_key_are_not_gathered_by_a_join(spark, as_if_large, hot_key):
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id"))
-    rows = spark.range(40_000, numPartitions=8).select(key.alias("id"))
-    joined = lookup_join(rows, spark.range(40_000).withColumn("value", F.col("id") + 1), ["id"])
-    assert largest_share_of_a_task(joined) < 0.2
+    rows = spark.range(40_000, numPartitions=32).select(key.alias("id"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+        joined = lookup_join(rows, spark.range(40_000).withColumn("value", F.col("id") + 1), ["id"])
+        assert largest_share_of_a_task(joined) < 0.2
 
 
 def test_ranges_are_expanded_exactly(spark):

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from feedwright.file_formats import JSON, ORC
 from feedwright.functions.clock import utc_day
 from feedwright.functions.text import byte_length
-from feedwright.operators.archive import OK, listed_lines, repair_timestamps, unreadable_text, validate_lines
-from feedwright.storage import VersionedFolder, glob_paths, write_once
+from feedwright.operators.archive import OK, heal, listed_lines, repair_timestamps, unreadable_text, validate_lines
+from feedwright.storage import VersionedFolder, glob_paths, materialize, publish
 
 _VALIDATED = (
     "file_id BIGINT, line_no BIGINT, feed STRING, timestamp TIMESTAMP, rsvp STRING, json_line STRING, verdict STRING"
@@ -22,14 +22,24 @@ _VALIDATED = (
 
 def load_archive(lines: DataFrame, output: str) -> DataFrame:
     """Write the archive's lines as a typed Parquet table, and return it, quarantine included."""
-    return write_once(_validated(lines), output, partition_by=["verdict"])
+    return publish(_validated(lines), output, partition_by=["verdict"])
 
 
 def repair_archive(lines: DataFrame, output: str) -> DataFrame:
     """Write the archive as new JSON Lines files with true timestamps, and return it, quarantine included."""
-    files = VersionedFolder(lines.sparkSession, output, f"{_VALIDATED}, repaired BOOLEAN", JSON, ["verdict"])
-    files.write(repair_timestamps(_validated(lines)))
-    return files.read()
+    return publish(repair_timestamps(_validated(lines)), output, ["verdict"], JSON)
+
+
+def backfill_archive(log: DataFrame, lines: DataFrame, manifest: DataFrame, output: str) -> DataFrame:
+    """Write the archive, healed from the log, as new JSON Lines files, and return all that is written.
+
+    Beside the unreadable lines of the listed files, ``verdict=surplus`` holds the records that had been
+    archived too often. Files that the manifest does not list are ignored.
+    """
+    checked = materialize(repair_timestamps(_validated(listed_lines(lines, manifest))).drop("repaired"))
+    healed = heal(log, checked.where(F.col("verdict") == OK), manifest)
+    everything = healed.unionByName(checked.where(F.col("verdict") != OK), allowMissingColumns=True)
+    return publish(everything, output, ["verdict"], JSON)
 
 
 class CompactedStore:

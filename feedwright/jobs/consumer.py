@@ -1,7 +1,7 @@
 """The consumer's bookkeeping: deliver, commit, trim and append.
 
 Each job leaves its inputs alone and writes new tables under the path that it is given. Running it
-again with the same path finishes whatever is missing and repeats nothing.
+again with the same path repeats no row: a table is replaced as a whole, and a cycle is finished.
 """
 
 from __future__ import annotations
@@ -14,24 +14,24 @@ from feedwright.operators.commits import advance_positions
 from feedwright.operators.offsets import append_lines, position, trim_committed
 from feedwright.operators.spread import lookup_join
 from feedwright.schemas import TABLES
-from feedwright.storage import VersionedFolder, write_once
+from feedwright.storage import VersionedFolder, publish
 
-_RANGES = "feed STRING, start_seq BIGINT, end_seq BIGINT, n_logged BIGINT"
+_RANGES = "feed STRING, start_seq BIGINT, end_seq BIGINT"
 
 
 def trim_log(log: DataFrame, positions: DataFrame, output: str) -> DataFrame:
     """Apply retention: write the records that are not committed yet as a new log, and return it."""
-    return write_once(trim_committed(log, positions), output)
+    return publish(trim_committed(log, positions), output)
 
 
 def append_to_log(log: DataFrame, positions: DataFrame, lines: DataFrame, output: str) -> DataFrame:
     """Write a new log with all old records and the lines that it lacked, and return it."""
-    return write_once(append_lines(log, positions, lines), output)
+    return publish(append_lines(log, positions, lines), output)
 
 
 def update_positions(positions: DataFrame, commits: DataFrame, output: str) -> DataFrame:
     """Write a new positions table, which also records each feed's old position, and return it."""
-    return write_once(advance_positions(positions, commits), output)
+    return publish(advance_positions(positions, commits), output)
 
 
 class ConsumeCycle:
@@ -47,6 +47,7 @@ class ConsumeCycle:
         self.delivered = VersionedFolder(spark, f"{path}/delivered", TABLES["feed_log"])
         self.positions = VersionedFolder(spark, f"{path}/positions", TABLES["feed_positions"])
         self.trimmed_log = VersionedFolder(spark, f"{path}/log", TABLES["feed_log"])
+        self._dropped = VersionedFolder(spark, f"{path}/dropped", "feed STRING, n_trimmed BIGINT")
 
     def run(self, log: DataFrame, positions: DataFrame) -> DataFrame:
         """Take the steps that are still to do, and return the report."""
@@ -62,11 +63,7 @@ class ConsumeCycle:
             log.select("feed", "seq")
             .unionByName(positions.select("feed", "committed"), allowMissingColumns=True)
             .groupBy("feed")
-            .agg(
-                start.alias("start_seq"),
-                F.greatest(start, F.max("seq")).alias("end_seq"),
-                F.count("seq").alias("n_logged"),
-            )
+            .agg(start.alias("start_seq"), F.greatest(start, F.max("seq")).alias("end_seq"))
         )
 
     def deliver(self, log: DataFrame) -> None:
@@ -78,7 +75,12 @@ class ConsumeCycle:
         self.positions.write(self.ranges.read().withColumnRenamed("end_seq", "committed"))
 
     def trim(self, log: DataFrame) -> None:
-        self.trimmed_log.write(trim_committed(log, self._after(self.positions)))
+        positions = self._after(self.positions)
+        if not self.trimmed_log.finished():
+            offsets = lookup_join(log.select("feed", "seq"), positions, ["feed"], "inner")
+            dropped = offsets.groupBy("feed").agg(F.count_if(F.col("seq") <= F.col("committed")).alias("n_trimmed"))
+            self._dropped.write(dropped, self._dropped.next_version())
+            self.trimmed_log.write(trim_committed(log, positions))
 
     def outcome(self) -> tuple[DataFrame, DataFrame]:
         """The log and the positions that this cycle leaves."""
@@ -91,9 +93,9 @@ class ConsumeCycle:
             .groupBy("feed")
             .agg(F.count("*").alias("n_delivered"), F.sum(byte_length("payload")).alias("n_bytes"))
         )
-        feeds = self.ranges.read().join(volumes, "feed", "left").fillna(0, ["n_delivered", "n_bytes"])
-        n_trimmed = F.col("n_logged").alias("n_trimmed")
-        return feeds.select("feed", "start_seq", "end_seq", "n_delivered", "n_bytes", n_trimmed)
+        dropped = self._dropped.read([self._dropped.next_version() - 1])
+        feeds = self.ranges.read().join(volumes, "feed", "left").join(dropped, "feed", "left")
+        return feeds.fillna(0, ["n_delivered", "n_bytes", "n_trimmed"])
 
     @staticmethod
     def _after(step: VersionedFolder) -> DataFrame:

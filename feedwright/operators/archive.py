@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.functions.clock import DAY_SECONDS
+from feedwright.functions.clock import DAY_SECONDS, ingest_timestamp
 from feedwright.functions.json_fields import evaluate_once, read_fields, string
 from feedwright.functions.text import byte_length, fingerprint
-from feedwright.operators.spread import lookup_join
+from feedwright.operators.spread import explode_range, lookup_join
 from feedwright.storage import materialize
 
 OK = "ok"
+SURPLUS = "surplus"
 
 # How the JSON sink writes an instant, such as 2024-03-05T00:08:10.000Z or ...10.000+05:30.
 _INSTANT_FORM = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}(Z|[+-]\d\d:\d\d)\z"
@@ -93,6 +94,29 @@ def reconcile(log: DataFrame, lines: DataFrame, manifest: DataFrame) -> DataFram
     return with_text.select("feed", "ts", "payload", "first_seq", "n_logged", "n_archived").distinct()
 
 
+def heal(log: DataFrame, records: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The archive as the log says it should be: ``(feed, timestamp, rsvp, restored, verdict)``.
+
+    ``records`` are the readable, repaired records of the listed files. Every logged record of an
+    archived feed comes once, and is ``restored`` if the archive lacked it. Archived records that the
+    log no longer has all stay; further copies of those that it has get the verdict ``surplus``.
+    Equal records are only counted, and then spelled out again, so no task has to pair them.
+    """
+    keys = ["feed", "timestamp", "rsvp"]
+    logged = _having(log.dropna(subset=["ts", "payload"]), manifest, "feed").distinct()
+    logged = logged.select("feed", ingest_timestamp("ts").alias("timestamp"), F.col("payload").alias("rsvp"), "seq")
+    counts = (
+        logged.unionByName(records.select(*keys), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.count("seq").alias("n_logged"), F.count_if(F.col("seq").isNull()).alias("n_archived"))
+        .withColumns({"first": F.lit(1).cast("long"), "last": F.greatest("n_logged", "n_archived")})
+    )
+    copy_no, n_logged = F.col("copy_no"), F.col("n_logged")
+    verdict = F.when((n_logged > 0) & (copy_no > n_logged), SURPLUS).otherwise(OK)
+    copies = explode_range(counts, "first", "last", "copy_no")
+    return copies.select(*keys, (copy_no > F.col("n_archived")).alias("restored"), verdict.alias("verdict"))
+
+
 def unreadable_text() -> Column:
     """The raw text of a validated line that is not ``ok``, to keep with it in quarantine."""
     return F.when(F.col("verdict") != OK, F.col("json_line"))

@@ -3,7 +3,9 @@
 Offsets are the nodes of a graph and batches its links, all of which point upwards. Following links
 with joins would take one Spark job per link of the longest chain. Instead, a long feed is cut into
 blocks, and each block is replaced by shortcuts between the offsets that it shares with other
-blocks. That is repeated, with wider blocks, until what is left of every feed is small.
+blocks. That is repeated until what is left of a feed fits one block. Where links crisscross so that
+nothing shrinks, chains are short in blocks, and the blocks pass their distances on in a few rounds.
+No task ever holds more than one block of a feed.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ ship_with_tasks(__name__)
 
 _LINKS = "feed STRING, start BIGINT, end BIGINT, hops BIGINT"
 _REACH = "feed STRING, reach_seq BIGINT, n_batches BIGINT"
+_DISTANCES = "feed STRING, start BIGINT, distance BIGINT"
+_MAX_STEPS_PER_LINK = 16
 
 
 def chain_reach(batches: DataFrame, block_size: int = 100_000) -> DataFrame:
@@ -40,32 +44,48 @@ def chain_reach(batches: DataFrame, block_size: int = 100_000) -> DataFrame:
     )
     links = materialize(usable.distinct().withColumn("hops", F.lit(1).cast("long")))
     extents = links.groupBy("feed").agg(F.min("start").alias("first_start"), F.max("end").alias("last_end"))
-    reaches = (
-        _shorten(links, block_size)
-        .repartition("feed")
-        .sortWithinPartitions("feed", "start")
-        .mapInPandas(_follow_feeds, _REACH)
-    )
-    return extents.join(reaches, "feed").select(
+    return extents.join(_reaches(links, block_size), "feed").select(
         "feed", "first_start", "reach_seq", "n_batches", (F.col("reach_seq") == F.col("last_end")).alias("complete")
     )
 
 
-def _shorten(links: DataFrame, block_size: int, longest_before: float = math.inf) -> DataFrame:
-    """Replace the blocks of long feeds by shortcuts until no feed has more links than one block.
+def _reaches(links: DataFrame, block_size: int, n_links_before: float = math.inf) -> DataFrame:
+    """Follow the feeds that fit one block. Shorten the others, for as long as a pass halves their links."""
+    long_feeds = materialize(links.groupBy("feed").count().where(F.col("count") > block_size))
+    n_links = long_feeds.agg(F.sum("count")).first()[0]
+    if n_links is None:
+        return links.repartition("feed").sortWithinPartitions("feed", "start").mapInPandas(_follow_feeds, _REACH)
+    long, short = (lookup_join(links, long_feeds, ["feed"], how) for how in ("left_semi", "left_anti"))
+    if n_links > n_links_before / 2:
+        return _reaches(short, block_size).unionByName(_relax_in_rounds(long, block_size))
+    shortened = materialize(_replace_blocks(long, block_size))
+    return _reaches(short, block_size).unionByName(_reaches(shortened, block_size, n_links))
 
-    Where long links crisscross so densely that the blocks share nearly all their offsets, a pass
-    gains little. The blocks are then doubled, so that it always ends.
-    """
-    long_feeds = links.groupBy("feed").count().where(F.col("count") > block_size)
-    longest = long_feeds.agg(F.max("count")).first()[0]
-    if longest is None:
-        return links
-    if longest > longest_before / 2:
-        return _shorten(links, 2 * block_size)
-    names = materialize(long_feeds.select("feed"))
-    shortcuts = materialize(_replace_blocks(lookup_join(links, names, ["feed"], "left_semi"), block_size))
-    return lookup_join(links, names, ["feed"], "left_anti").unionByName(_shorten(shortcuts, block_size, longest))
+
+def _relax_in_rounds(links: DataFrame, block_size: int) -> DataFrame:
+    """Bellman-Ford between blocks. In a round, each block that learned a shorter distance passes it on."""
+    placed = running(links, ["feed"], ["start", "end"], place=count_before())
+    blocks = materialize(placed.withColumn("block", F.floor(F.col("place") / block_size)))
+    known = news = materialize(blocks.groupBy("feed").agg(F.min("start").alias("start"), F.lit(0).alias("distance")))
+    while not news.isEmpty():
+        informed = materialize(lookup_join(blocks, news, ["feed", "start"]))
+        active = informed.dropna(subset="distance").select("feed", "block").distinct()
+        working = lookup_join(informed, active, ["feed", "block"], "left_semi").groupBy("feed", "block")
+        offers = working.applyInPandas(_distances_in_block, _DISTANCES).withColumn("is_new", F.lit(True))
+        best = known.withColumn("is_new", F.lit(False)).unionByName(offers).groupBy("feed", "start")
+        merged = materialize(best.agg(F.min(F.struct("distance", "is_new")).alias("best")).select("*", "best.*"))
+        known, news = (rows.select("feed", "start", "distance") for rows in (merged, merged.where("is_new")))
+    return known.groupBy("feed").agg(F.max("start").alias("reach_seq"), F.max_by("distance", "start").alias("n_batches"))
+
+
+def _distances_in_block(block: pd.DataFrame) -> pd.DataFrame:
+    """The fewest hops to each offset that the block's links lead to from its offsets with a ``distance``."""
+    block, given = block.sort_values("start"), block.dropna(subset="distance")
+    fewest = dict(zip(given["start"].tolist(), given["distance"].astype("int64").tolist()))
+    for start, end, hops in zip(block["start"].tolist(), block["end"].tolist(), block["hops"].tolist()):
+        if start in fewest:
+            fewest[end] = min(fewest.get(end, math.inf), fewest[start] + hops)
+    return pd.DataFrame({"feed": block["feed"].iat[0], "start": list(fewest), "distance": list(fewest.values())})
 
 
 def _replace_blocks(links: DataFrame, block_size: int) -> DataFrame:
@@ -92,17 +112,21 @@ def _shortcuts_of_block(block: pd.DataFrame) -> pd.DataFrame:
     """Links from each way into the block to the next shared offsets and to its furthest dead end.
 
     Links point upwards, so the fewest hops to an offset are final once all lower offsets are visited.
+    A block whose ways in overlap so much that the searches take more than linear time stays as it is.
     """
     onward = defaultdict(list)
     for start, end, hops in zip(block["start"].tolist(), block["end"].tolist(), block["hops"].tolist()):
         onward[start].append((end, hops))
     shared = {*block["start"][block["start_shared"]].tolist(), *block["end"][block["end_shared"]].tolist()}
     entries = (shared | {int(block["root"].iat[0])}) & onward.keys()
-    shortcuts = []
+    shortcuts, steps_left = [], _MAX_STEPS_PER_LINK * len(block)
     for entry in entries:
         fewest, frontier = {entry: 0}, [entry]
         while frontier:
             offset = heapq.heappop(frontier)
+            steps_left -= len(onward.get(offset, ()))
+            if steps_left < 0:
+                return block[["feed", "start", "end", "hops"]]
             for end, hops in onward.get(offset, ()):
                 if end not in fewest and end not in shared:
                     heapq.heappush(frontier, end)

@@ -17,17 +17,19 @@ from feedwright.functions.clock import utc_day
 def distinct_members(rsvps: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Distinct members per ``country`` and ``day``, and with a null day for the whole period.
 
-    The daily HyperLogLog sketches are merged for the whole period. With 14 bits the standard error
-    is 0.8 percent, and small counts are all but exact.
+    The daily theta sketches are merged for each row. A union keeps exactly the ``2**precision_bits``
+    smallest hashes of its members, so the estimate depends on the set alone, and not on copies, order
+    or partitioning. With 14 bits it is exact up to 16,384 members, and has a standard error of 0.8
+    percent beyond.
     """
     daily = (
         rsvps.where(F.col("member_id").isNotNull())
         .groupBy("country", utc_day("modified_at").alias("day"))
-        .agg(F.hll_sketch_agg("member_id", precision_bits).alias("sketch"))
+        .agg(F.theta_sketch_agg("member_id", precision_bits).alias("sketch"))
     )
     country, day = F.col("country"), F.col("day")
     return daily.groupingSets([[country, day], [country]], country, day).agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_members")
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", precision_bits)).alias("n_members")
     )
 
 

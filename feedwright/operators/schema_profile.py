@@ -2,58 +2,49 @@
 
 from __future__ import annotations
 
-import json
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.json_fields import read_fields
-from feedwright.session import ship_with_tasks
+from feedwright.functions.text import fingerprint
+from feedwright.storage import materialize
 
-ship_with_tasks(__name__)
-
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Each pattern goes on where its last match ended and passes whole strings, so it never looks into one.
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)[-+.0-9eE]++'
+_TYPES_BY_FIRST_CHARACTER = {"{": "object", "[": "array", "": "string", "0": "number", "t": "boolean", "f": "boolean"}
 
 
 def profile_fields(lines: DataFrame) -> DataFrame:
     """For each dotted ``path`` and ``json_type``: in how many lines it occurs, and from when to when.
 
-    Lines are first grouped by shape, of which a feed has few. Only one example of each shape is
-    taken apart, so the lines are not multiplied by their number of fields. Arrays are not entered,
-    and copies of a line count once.
+    Lines are first reduced to their skeletons, of which a feed has few. Those are opened level by
+    level, so lines are not multiplied by their number of fields, and no step leaves the JVM even if
+    every line has its own keys. Arrays are not entered, and copies of a line count once. A key that an
+    object repeats counts under each of its types.
     """
-    # An object that repeats a key has no variant, and so stands for itself.
-    shape = F.coalesce(F.schema_of_variant(F.try_parse_json("rsvp")), "rsvp")
-    shapes = (
-        read_fields(lines.select("line_id", "received_at", "rsvp").distinct(), "rsvp", {})
-        .where("is_object")
-        .groupBy(shape)
-        .agg(
-            F.any_value("rsvp").alias("example"),
-            F.count("*").alias("n_lines"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-        )
-    )
-    fields = F.udf(_fields_of, "array<struct<path: string, json_type: string>>", useArrow=True)
-    return (
-        shapes.select("n_lines", "first_seen", "last_seen", F.inline(fields("example")))
-        .groupBy("path", "json_type")
-        .agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-    )
-
-
-def _fields_of(example: str) -> list[tuple[str, str]]:
-    fields, unopened = set(), [("", json.loads(example, parse_int=float))]
-    while unopened:
-        prefix, members = unopened.pop()
-        for key, value in members.items():
-            path = prefix + key.encode(errors="replace").decode()
-            fields.add((path, _JSON_TYPES[type(value)]))
-            if isinstance(value, dict):
-                unopened.append((f"{path}.", value))
-    return sorted(fields)
+    objects = read_fields(lines.select("line_id", "received_at", "rsvp"), "rsvp", {}).where("is_object")
+    skeletons = objects.select("line_id", "received_at", _skeleton(F.col("rsvp")).alias("value")).distinct()
+    level = skeletons.groupBy("value").agg(*_totals(F.count("*"), "received_at", "received_at"))
+    level, levels = level.withColumns({"skeleton": fingerprint("value"), "prefix": F.lit("")}), []
+    while not levels or not level.isEmpty():
+        members = level.select("*", F.explode(F.from_json("value", "map<string, string>")).alias("key", "member"))
+        opened = members.withColumns({"path": F.concat("prefix", "key"), "value": F.col("member")})
+        levels.append(materialize(opened.drop("prefix", "key", "member")))
+        level = levels[-1].where(F.col("value").startswith("{")).withColumn("prefix", F.concat("path", F.lit(".")))
+    types = F.create_map(*(F.lit(part) for pair in _TYPES_BY_FIRST_CHARACTER.items() for part in pair))
+    json_type = F.coalesce(F.try_element_at(types, F.substring("value", 1, 1)), F.lit("null"))
+    fields = reduce(DataFrame.unionByName, levels).withColumn("json_type", json_type).drop("value").distinct()
+    return fields.groupBy("path", "json_type").agg(*_totals(F.sum("n_lines"), "first_seen", "last_seen"))
+
+
+def _skeleton(json: Column) -> Column:
+    """Valid JSON with every string value made empty and every number 0. Keys stay as they are."""
+    return F.regexp_replace(F.regexp_replace(json, _UP_TO_STRING_VALUE, '$1""'), _UP_TO_NUMBER, r"$1\0")
+
+
+def _totals(n_lines: Column, first: str, last: str) -> list[Column]:
+    return [n_lines.alias("n_lines"), F.min(first).alias("first_seen"), F.max(last).alias("last_seen")]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.jobs.archive import CompactedStore, load_archive, repair_archive
+from feedwright.jobs.archive import CompactedStore, backfill_archive, load_archive, repair_archive
 from feedwright.operators import archive
 from feedwright.sources.tables import on_all_cores, read_table, read_tables
 from feedwright.storage import scratch_dir
@@ -41,5 +41,12 @@ def archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.reconcile(log, _lines(spark, data_dir), manifest)
 
 
+def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heal the archive from the log: restore what was never written, and set surplus copies aside."""
+    log, manifest = read_tables(spark, data_dir, "feed_log", "archive_manifest")
+    files = backfill_archive(log, _lines(spark, data_dir), manifest, scratch_dir(spark, "healed"))
+    return files.where(F.col("verdict") == archive.OK).select("feed", "timestamp", "rsvp", "restored")
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "archive_lines"))

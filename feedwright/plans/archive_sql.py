@@ -50,3 +50,16 @@ logged AS (
 SELECT l.*, count(a.file_id) AS n_archived
 FROM logged l LEFT JOIN listed a ON a.feed = l.feed AND a.instant = l.ts AND a.rsvp = l.payload
 GROUP BY ALL HAVING n_archived <> n_logged"""
+
+ARCHIVE_BACKFILL = f"""
+WITH {_VALIDATED},
+logged AS (
+  SELECT feed, date_trunc('second', ts) AS instant, payload AS rsvp,
+         row_number() OVER (PARTITION BY feed, instant, payload) AS copy_no
+  FROM (SELECT DISTINCT * FROM feed_log)
+  WHERE ts IS NOT NULL AND payload IS NOT NULL AND feed IN (SELECT feed FROM archive_manifest)),
+archived AS (SELECT feed, instant, rsvp, count(*) AS n_archived FROM listed GROUP BY ALL)
+SELECT feed, instant AS "timestamp", rsvp, copy_no > coalesce(n_archived, 0) AS restored
+FROM logged LEFT JOIN archived USING (feed, instant, rsvp)
+UNION ALL
+SELECT feed, instant, rsvp, false FROM listed ANTI JOIN logged USING (feed, instant, rsvp)"""

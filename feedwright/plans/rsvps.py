@@ -5,24 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.jobs.rsvps import load_rsvps
+from feedwright.jobs.warehouse import Warehouse
 from feedwright.operators import attendance, circles, estimates, overlap, rsvps, schema_profile
 from feedwright.plans.inputs import read_rsvps
-from feedwright.sources.tables import read_table
+from feedwright.sources.tables import on_all_cores, read_table
 from feedwright.storage import scratch_dir
 
 
 def rsvp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed table of RSVPs and the quarantine of all other lines; return the former."""
-    table, _ = load_rsvps(read_table(spark, data_dir, "feed_lines"), scratch_dir(spark, "rsvps"))
+    table, _ = load_rsvps(_lines(spark, data_dir), scratch_dir(spark, "rsvps"))
     return table.select(
         *("line_id", "feed", "rsvp_id", "modified_at", "response", "guests", "member_id"),
         *("event_id", "event_at", "group_id", "group_name", "topics", "lat", "lon"),
     )
 
 
+def rsvp_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fact table and the four dimension tables, and return each fact with its current names."""
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    warehouse.load(_lines(spark, data_dir))
+    return warehouse.named_facts()
+
+
 def rsvp_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that occur in the lines, and when they did."""
-    return schema_profile.profile_fields(read_table(spark, data_dir, "feed_lines"))
+    return schema_profile.profile_fields(_lines(spark, data_dir))
 
 
 def rsvp_response_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +81,7 @@ def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_busy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups behind at least 5 percent of a feed's RSVP lines."""
     return estimates.busy_groups(read_rsvps(spark, data_dir, "group_id"), min_share=0.05, tolerance=0.01)
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "feed_lines"))

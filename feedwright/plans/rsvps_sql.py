@@ -32,7 +32,9 @@ fields AS (
          CASE WHEN json_type(j, '$.group.group_topics') = 'ARRAY' THEN
            [CASE WHEN json_type(t) = 'VARCHAR' THEN t->>'$' END FOR t IN json_extract(j, '$.group.group_topics[*]')]
          END AS topics,
-         {_number("venue.lat")} AS lat, {_number("venue.lon")} AS lon
+         {_string("member.member_name")} AS member_name, {_integer("venue.venue_id")} AS venue_id,
+         {_string("venue.venue_name")} AS venue_name, {_number("venue.lat")} AS lat,
+         {_number("venue.lon")} AS lon
   FROM objects),
 rsvps AS (SELECT * FROM fields WHERE rsvp_id IS NOT NULL AND modified_at IS NOT NULL),
 newest AS (
@@ -127,3 +129,14 @@ sizes AS (
   SELECT circle_id, count(DISTINCT group_id) AS n_groups, count(DISTINCT member_id) AS n_members
   FROM labels JOIN links USING (group_id) GROUP BY circle_id)
 SELECT group_id, circle_id, n_groups, n_members FROM labels JOIN sizes USING (circle_id)"""
+
+
+def _current_name(kind: str) -> str:
+    return f"""{kind}_id, (SELECT {kind}_name FROM rsvps WHERE rsvps.{kind}_id = newest.{kind}_id
+                   ORDER BY modified_at DESC, line_id DESC LIMIT 1) AS {kind}_name"""
+
+
+RSVP_WAREHOUSE_LOAD = f"""
+WITH {RSVPS}
+SELECT rsvp_id, response, guests, {", ".join(map(_current_name, ["member", "event", "group", "venue"]))}
+FROM newest"""

@@ -6,8 +6,8 @@ from datetime import UTC, datetime
 
 import pytest
 
-from feedwright.jobs.archive import CompactedStore, load_archive, repair_archive
-from tests.support import rows_of, table_of
+from feedwright.jobs.archive import CompactedStore, backfill_archive, load_archive, repair_archive
+from tests.support import at, orc_records, rows_of, table_of
 
 # Made-up damaged lines, by the reason for which they are set aside.
 UNREADABLE = {'{"timestamp":"2024-03-': "not_json", '{"timestamp":"soon","rsvp":"x"}': "bad_timestamp"}
@@ -52,8 +52,32 @@ def test_compacting_again_replaces_its_days_and_keeps_the_others(spark, tmp_path
         "day=2024-03-01": 1,
         "day=2024-03-02": 1,
     }
+    stored = orc_records(next(tmp_path.glob("*/*/verdict=ok/day=2024-03-02")))
+    assert stored == [(datetime(2024, 3, 2, 4, tzinfo=UTC), "old")] * 30
     store.compact(lines, manifest)
     assert contents() == {(1, "x"): 30, (2, "old"): 30}
     store.compact(archive_of(spark, {0: [record(second_day, "new")]}), manifest)
     assert contents() == {(1, "x"): 30, (2, "new"): 1}
     assert rows_of(store.quarantine().select("json_line", "verdict")) == Counter(UNREADABLE.items())
+
+
+def test_a_backfill_restores_and_sets_aside_and_may_be_repeated(spark, tmp_path):
+    stamp = "2024-03-08T00:00:07.000Z"
+    archived = [record(stamp, text) for text in ["thrice"] * 3 + ["trimmed"] * 2 + ["half"]]
+    lines = archive_of(spark, {1: [*archived, *UNREADABLE], 2: [record(stamp, "lost")]})
+    texts = ["thrice", "half", "half", "lost", None]
+    log = [("f", seq, at(7.5), text) for seq, text in enumerate(texts)] * 2 + [("never archived", 0, at(7), "x")]
+    inputs = table_of(spark, "feed_log", log), lines, table_of(spark, "archive_manifest", [(1, "f", None)] * 2)
+    backfill_archive(*inputs, str(tmp_path))
+    next(tmp_path.glob("*/*/_SUCCESS")).unlink()
+    for _ in range(2):
+        healed = backfill_archive(*inputs, str(tmp_path))
+        assert rows_of(healed.where(healed.timestamp == at(7)).select("rsvp", "restored", "verdict")) == {
+            ("thrice", False, "ok"): 1,
+            ("thrice", False, "surplus"): 2,
+            ("trimmed", False, "ok"): 2,
+            ("half", False, "ok"): 1,
+            ("half", True, "ok"): 1,
+            ("lost", True, "ok"): 1,
+        }
+        assert rows_of(healed.where("timestamp IS NULL").select("json_line", "verdict")) == Counter(UNREADABLE.items())

@@ -97,6 +97,20 @@ def test_applying_the_same_commits_again_changes_nothing(odd, tmp_path):
     assert rows_of(twice.select("action").distinct()) == Counter([("unchanged",)])
 
 
+def test_new_commits_on_an_old_path_give_new_positions(spark, tmp_path):
+    positions = table_of(spark, "feed_positions", [("f", 0)])
+    for seq in (5, 9):
+        commits = table_of(spark, "feed_commits", [("f", 1, seq, None)])
+        assert update_positions(positions, commits, str(tmp_path)).select("committed").collect() == [(seq,)]
+
+
+def test_rows_that_arrive_within_a_cycle_count_as_trimmed_if_they_are(spark, tmp_path):
+    records, positions = [("f", seq, at(seq), "x") for seq in range(3)], table_of(spark, "feed_positions", [])
+    cycle = ConsumeCycle(spark, str(tmp_path))
+    cycle.fix_ranges(table_of(spark, "feed_log", records), positions)
+    assert cycle.run(table_of(spark, "feed_log", records + records[:2]), positions).first().n_trimmed == 5
+
+
 def test_a_second_cycle_delivers_nothing(spark, odd, tmp_path):
     log, positions, *_ = odd
     first, second = (ConsumeCycle(spark, str(tmp_path / name)) for name in "12")
@@ -155,3 +169,21 @@ def test_chains_reach_as_far_as_a_plain_walk(spark, block_size):
     batches = [(0, feed, start, end, None) for feed, links in feeds.items() for start, end in links]
     found = chains.chain_reach(table_of(spark, "feed_batches", batches), block_size)
     assert rows_of(found) == Counter((feed, *walk_chains(links)) for feed, links in feeds.items())
+
+
+def test_a_crisscrossing_feed_is_never_held_by_one_task(spark, monkeypatch):
+    rng, block_size, grouped = random.Random(3), 300, type(spark.range(0).groupBy())
+    links = [(start, start + rng.randrange(1, 300)) for start in rng.choices(range(-1, 300), k=3_000)]
+    apply_in_pandas, follow_feeds = grouped.applyInPandas, chains._follow_feeds
+
+    def bounded(groups, function, schema):
+        return apply_in_pandas(groups, lambda block: function(block) if len(block) <= block_size else None, schema)
+
+    def follow_none(frames):
+        assert not sum(len(frame) for frame in frames)
+        return follow_feeds(iter(()))
+
+    monkeypatch.setattr(grouped, "applyInPandas", bounded)
+    monkeypatch.setattr(chains, "_follow_feeds", follow_none)
+    found = chains.chain_reach(table_of(spark, "feed_batches", [(0, "f", *link, None) for link in links]), block_size)
+    assert rows_of(found) == Counter([("f", *walk_chains(links))])

@@ -10,13 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright.jobs.rsvps import load_rsvps
+from feedwright.jobs.warehouse import DIMENSIONS, Warehouse
 from feedwright.operators import estimates
 from feedwright.operators.components import connected_components
 from feedwright.operators.overlap import feed_overlap
+from feedwright.operators.schema_profile import profile_fields
 from feedwright.plans import rsvps
-from feedwright.plans.rsvps_sql import RSVPS
+from feedwright.plans.rsvps_sql import RSVP_WAREHOUSE_LOAD, RSVPS
 from feedwright.sources.tables import read_table
-from tests.support import at, rows_of, run_sql, table_of
+from tests.support import assert_matches_sql, at, plan_of, rows_of, run_sql, table_of
 
 
 def exact(select: str, folder: str) -> list[tuple]:
@@ -125,3 +127,39 @@ def test_estimates_hold_when_the_sketches_overflow(more_than_a_sketch_holds):
     assert_close_counts(estimates.distinct_members(lines), [("xa", day, 200_000) for day in (at(0).date(), None)])
     assert_close_quantiles(estimates.delivery_delay(lines), [("f", range(-9, 299_991))])
     assert_busy_groups(estimates.busy_groups(lines), list(rows_of(lines.groupBy("feed", "group_id").count())))
+
+
+def test_member_estimates_depend_on_the_set_of_members_alone(spark):
+    def lines(ids):
+        day = F.timestamp_seconds(F.col("id") % 2 * 86_400)
+        return ids.select(F.lit("xa").alias("country"), F.col("id").alias("member_id"), day.alias("modified_at"))
+
+    once = spark.range(50_000, numPartitions=1)
+    again = once.unionAll(spark.range(0, 50_000, 3)).unionAll(once).repartition(7).sortWithinPartitions(F.hash("id"))
+    estimated = rows_of(estimates.distinct_members(lines(once)))
+    assert estimated == rows_of(estimates.distinct_members(lines(again)))
+    assert all(abs(n - (25_000 if day else 50_000)) < 0.025 * n for _, day, n in estimated)
+
+
+def test_lines_with_keys_of_their_own_are_profiled_in_the_jvm(spark, as_if_large):
+    texts = [f'{{"k{n}":{{"in":-1.5e3}},"both":"x\\":1","both":[{n}]}}' for n in range(500)]
+    texts.append('{"a" : "" , ":1x":true,"a.b":null,"a":{"b":null}}')
+    profile = profile_fields(table_of(spark, "feed_lines", [(n, "f", None, text) for n, text in enumerate(texts)] * 2))
+    expected = [(f"k{n}{path}", kind, 1) for n in range(500) for path, kind in (("", "object"), (".in", "number"))]
+    expected += [("both", "string", 500), ("both", "array", 500)]
+    expected += [("a", "string", 1), ("a", "object", 1), (":1x", "boolean", 1), ("a.b", "null", 1)]
+    assert rows_of(profile.select("path", "json_type", "n_lines")) == Counter(expected)
+    assert "Python" not in plan_of(profile)
+
+
+def test_the_warehouse_does_not_depend_on_the_order_or_repeats_of_loads(spark, odd_dir, tmp_path):
+    lines, warehouse = read_table(spark, odd_dir, "feed_lines"), Warehouse(spark, str(tmp_path))
+    warehouse.load(lines.where("line_id % 2 = 1"))
+    next(tmp_path.glob("fact/changes/*/*/_SUCCESS")).unlink()
+    for _ in range(2):
+        warehouse.load(lines.where("line_id % 2 <> 1"))
+        assert_matches_sql(warehouse.named_facts(), RSVP_WAREHOUSE_LOAD, odd_dir)
+    for name in DIMENSIONS:
+        ids = rows_of(warehouse.table(name).select(f"{name}_id"))
+        assert ids == Counter(exact(f"SELECT DISTINCT {name}_id FROM rsvps WHERE {name}_id IS NOT NULL", odd_dir))
+    assert warehouse.table("group").columns == ["group_id", "group_name", "city", "country", "topics"]

@@ -189,7 +189,9 @@ def _find_links(sets: DataFrame, join: JaccardJoin, count_links: bool) -> DataFr
     sets, parts = sets.withColumn("settled", F.lit(None).cast("long")), _count_parts(sets, join)
     if count_links or parts.isEmpty():
         return _verify(sets, parts, _tiles(_matching_families(sets), parts), join)
-    slices = explode_range(parts.withColumns({"first": F.lit(0), "last": F.col("n_parts") - 1}), "first", "last", "part")
+    slices = explode_range(
+        parts.withColumns({"first": F.lit(0), "last": F.col("n_parts") - 1}), "first", "last", "part"
+    )
     with_first_slice = slices.select(_cell("family", F.lit(0)).alias("left"), _cell("family", "part").alias("right"))
     early = _verify(sets, parts, with_first_slice, join)
     roots = connected_components(early.select("doc_id", "root"))

@@ -148,10 +148,10 @@ def _unit_vectors(texts: pa.Array, idf: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def _spherical_kmeans(vectors: np.ndarray, k: int, max_rounds: int = 15) -> np.ndarray:
+def _spherical_kmeans(vectors: np.ndarray, k: int, max_passes: int = 15) -> np.ndarray:
     """At most ``k`` unit centroids, started from the first vectors, which are in random order."""
     centroids, assigned = vectors[:k], None
-    for _ in range(max_rounds):
+    for _ in range(max_passes):
         nearest = (vectors @ centroids.T).argmax(axis=1)
         if np.array_equal(nearest, assigned):
             break

@@ -12,7 +12,7 @@ from feedwright.llm.license_templates import TEMPLATES
 from feedwright.operators.spread import lookup_join
 from feedwright.storage import materialize
 
-# Stems of legal wording. A line that has one is part of its file's header, wherever in the file it stands.
+# Stems of legal wording. A passage that has one is part of its file's header, wherever it stands.
 _LEGAL_STEMS = (
     "licen",
     "copyright",
@@ -25,9 +25,12 @@ _LEGAL_STEMS = (
     "the software",
     "this software",
 )
+# Looking at the first letter alone spares most places of a text the alternatives.
+_LEGAL_WORDING = f"(?i)(?=[{''.join(stem[0] for stem in _LEGAL_STEMS)}])(?:{'|'.join(_LEGAL_STEMS)})"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([.-][\w-]+)?(\.(txt|md|rst))?$"
 _SOURCE_FILE = r"(?i)\.(py|js|ts|java|scala|c|h|cc|cpp|go|rs|rb|php|sh|json|html)$"
-_COMMENT_CONTINUATION = r"\n[ \t]*+(?:#|//|\*|--|;)"
+_COMMENT_BLOCK = r"(?m:^)(?:[ \t]*+(?:#|//|/?\*|--|;)[^\n]*+\n?)++"
+_SENTENCE = r"(?:[^\n.]++|\.(?! ++\p{Lu}))++"
 _MAX_TEMPLATE_CHARS = 5_000_000
 
 
@@ -41,12 +44,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Each file's columns but its text, with ``license``, ``cosine``, ``origin`` and ``license_path``.
 
-    A file's header is all its lines and comment blocks with legal wording; that of a LICENSE or COPYING
-    file is its whole text. The header takes the licence of the nearest of the ``(license, text)`` templates, if the cosine
-    is at least ``min_cosine``, and ties go to the name that sorts first. ``origin`` is then ``own``.
-    Other files have ``inherited`` the best-matching licence file of the nearest folder above them that
-    has one. If that file matches nothing, its licence is ``NOASSERTION``: unknown terms must not give way
-    to those further up. With neither, ``origin`` is ``none`` and the rest null.
+    A file's header is all its sentences and comment blocks with legal wording; that of a LICENSE or
+    COPYING file is its whole text. The header, or failing that its best line, takes the licence of the
+    nearest of the ``(license, text)`` templates, if the cosine is at least ``min_cosine``. Ties go to the
+    name that sorts first, and ``origin`` is ``own``. Other files have ``inherited`` the best-matching
+    licence file of the nearest folder above them that has one. If that file matches nothing, its licence
+    is ``NOASSERTION``: unknown terms must not give way to those further up. With neither, ``origin`` is
+    ``none`` and the rest null.
 
     A null text has no header, a null path inherits nothing, and repeated rows each get the same answer.
     Texts are read once and never shuffled, and a header that many files share is matched once.
@@ -56,14 +60,14 @@ def scan_licenses(
     header, digest, folder, own, inherited = (
         spare_name(files, stem) for stem in ("header", "digest", "folder", "own", "inherited")
     )
-    whole_or_lines = F.when(is_license_file, F.lower(text_of(text_col))).otherwise(_legal_lines(text_of(text_col)))
-    scanned = materialize(files.withColumn(header, whole_or_lines).drop(text_col))
+    wording = F.when(is_license_file, F.lower(text_of(text_col))).otherwise(_legal_passages(text_of(text_col)))
+    scanned = materialize(files.withColumn(header, wording).drop(text_col))
     scanned = scanned.withColumns({digest: F.unhex(F.sha2(header, 256)), folder: _folder_of(path)})
 
     headers = scanned.select(F.col(digest).alias("digest"), F.col(header).alias("text")).dropna().distinct()
-    matches = nearest_templates(headers, templates).where(F.col("cosine") >= min_cosine)
-    matches = matches.select(F.col("digest").alias(digest), F.struct("license", "cosine").alias(own))
-    matched = lookup_join(scanned.drop(header), matches, [digest])
+    matched = lookup_join(
+        scanned.drop(header), _match_headers(headers, templates, min_cosine).toDF(digest, own), [digest]
+    )
 
     verdict = F.struct(
         F.coalesce(F.col(own).license, F.lit("NOASSERTION")).alias("license"), F.col(own).cosine.alias("cosine")
@@ -108,6 +112,16 @@ def nearest_templates(headers: DataFrame, templates: Sequence[tuple[str, str]])
     )
 
 
+def _match_headers(headers: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
+    """Per digest the ``(license, cosine)`` of the whole header, or else of the best of its legal lines."""
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_LEGAL_WORDING))
+    parts = headers.select("digest", F.posexplode(F.array_union(F.array("text"), lines)).alias("part", "text"))
+    matches = nearest_templates(parts.select(F.struct("digest", "part").alias("digest"), "text"), templates)
+    rank = F.struct(F.col("digest.part") > 0, -F.col("cosine"), "license")
+    close = matches.where(F.col("cosine") >= min_cosine)
+    return close.groupBy(F.col("digest.digest")).agg(F.min_by(F.struct("license", "cosine"), rank))
+
+
 def _template_postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Per term its ``idf`` and its weight in each unit-length template. The templates' size is checked."""
     if not templates or sum(len(text) for _, text in templates) > _MAX_TEMPLATE_CHARS:
@@ -125,7 +139,9 @@ def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     words = F.col("words")
     pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda one, other: F.concat(one, F.lit(" "), other))
     return (
-        texts.select(*keys, F.regexp_extract_all("text", F.lit(r"[a-z]++[0-9]*+|[0-9]++(?:\.[0-9]++)?"), 0).alias("words"))
+        texts.select(
+            *keys, F.regexp_extract_all("text", F.lit(r"[a-z]++[0-9]*+|[0-9]++(?:\.[0-9]++)?"), 0).alias("words")
+        )
         .select(*keys, F.explode(F.concat(words, F.array_compact(pairs))).alias("term"))
         .groupBy(*keys, "term")
         .agg((1 + F.log(F.count("*"))).alias("tf"))
@@ -136,12 +152,11 @@ def _idf(n_holding: Column, n_templates: int) -> Column:
     return F.log((1 + n_templates) / n_holding)
 
 
-def _legal_lines(text: Column) -> Column:
-    """The lower-cased lines and comment blocks with legal wording, or null if there are none."""
-    initials = "".join(sorted({stem[0] for stem in _LEGAL_STEMS}))
-    wording = f"(?i)(?=[{initials}])(?:{'|'.join(_LEGAL_STEMS)})"
-    blocks = F.split(F.regexp_replace(text, _COMMENT_CONTINUATION, " "), "\n")
-    return F.when(text.rlike(wording), F.lower(F.array_join(F.filter(blocks, lambda block: block.rlike(wording)), "\n")))
+def _legal_passages(text: Column) -> Column:
+    """The lower-cased sentences and comment blocks with legal wording, or null if there are none."""
+    passages = F.regexp_extract_all(text, F.lit(f"{_COMMENT_BLOCK}|{_SENTENCE}"), 0)
+    legal = F.filter(passages, lambda passage: passage.rlike(_LEGAL_WORDING))
+    return F.when(text.rlike(_LEGAL_WORDING), F.lower(F.array_join(legal, "\n")))
 
 
 def _folder_of(path: Column) -> Column:

@@ -90,8 +90,8 @@ class _Writer:
             case "date":
                 year, month, day = draw.randint(1930, 2025), draw.randint(1, 12), draw.randint(1, 28)
                 name = _MONTHS.split()[month - 1]
-                forms = f"{year}-{month:02}-{day:02}|{day:02}/{month:02}/{year}|{day} {name} {year}|{name} {day}, {year}"
-                return self._one_of(forms)
+                in_digits = f"{year}-{month:02}-{day:02}|{day:02}/{month:02}/{year}"
+                return self._one_of(f"{in_digits}|{day} {name} {year}|{name} {day}, {year}")
             case "ipv4" | "bad_ipv4":
                 parts = [draw.randrange(256) for _ in range(4)]
                 parts[draw.randrange(4)] += draw.randint(256, 700) * (part == "bad_ipv4")

@@ -140,4 +140,5 @@ class _Case:
         total = backward[0, _OUTSIDE]
         segments = entering[self.firsts, 1:] + scores + backward[self.firsts + self.lengths, 1:]
         changes = forward[:n, :, None] + transitions + leaving[:, None, :]
-        return self.true_segments - np.exp(segments - total), self.true_transitions - np.exp(changes - total).sum(axis=0)
+        expected_segments, expected_transitions = np.exp(segments - total), np.exp(changes - total).sum(axis=0)
+        return self.true_segments - expected_segments, self.true_transitions - expected_transitions

@@ -78,7 +78,9 @@ def read_fields(df: DataFrame, text: str, fields: Mapping[str, JsonField]) -> Da
     document = F.concat(F.lit('{"_sealed":['), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
 
     def parsed_with(types: Mapping[str, str]) -> Column:
-        return F.from_json(document, f"_sealed ARRAY<{_struct_type(types | {'_seal': 'BIGINT'})}>, faulty STRING", _STRICT)
+        return F.from_json(
+            document, f"_sealed ARRAY<{_struct_type(types | {'_seal': 'BIGINT'})}>, faulty STRING", _STRICT
+        )
 
     def is_sealed(parsed: Column) -> Column:
         return F.get(parsed["_sealed"], 1)["_seal"].eqNullSafe(seal)

@@ -4,7 +4,7 @@ Offsets are the nodes of a graph and batches its links, all of which point upwar
 with joins would take one Spark job per link of the longest chain. Instead, a long feed is cut into
 blocks, and each block is replaced by shortcuts between the offsets that it shares with other
 blocks. That is repeated until what is left of a feed fits one block. Where links crisscross so that
-nothing shrinks, chains are short in blocks, and the blocks pass their distances on in a few rounds.
+nothing shrinks, chains are short in blocks, and the blocks pass their distances on in a few steps.
 No task ever holds more than one block of a feed.
 """
 
@@ -57,13 +57,13 @@ def _reaches(links: DataFrame, block_size: int, n_links_before: float = math.inf
         return links.repartition("feed").sortWithinPartitions("feed", "start").mapInPandas(_follow_feeds, _REACH)
     long, short = (lookup_join(links, long_feeds, ["feed"], how) for how in ("left_semi", "left_anti"))
     if n_links > n_links_before / 2:
-        return _reaches(short, block_size).unionByName(_relax_in_rounds(long, block_size))
+        return _reaches(short, block_size).unionByName(_relax_blocks(long, block_size))
     shortened = materialize(_replace_blocks(long, block_size))
     return _reaches(short, block_size).unionByName(_reaches(shortened, block_size, n_links))
 
 
-def _relax_in_rounds(links: DataFrame, block_size: int) -> DataFrame:
-    """Bellman-Ford between blocks. In a round, each block that learned a shorter distance passes it on."""
+def _relax_blocks(links: DataFrame, block_size: int) -> DataFrame:
+    """Bellman-Ford between blocks. In a step, each block that learned a shorter distance passes it on."""
     placed = running(links, ["feed"], ["start", "end"], place=count_before())
     blocks = materialize(placed.withColumn("block", F.floor(F.col("place") / block_size)))
     known = news = materialize(blocks.groupBy("feed").agg(F.min("start").alias("start"), F.lit(0).alias("distance")))
@@ -75,7 +75,9 @@ def _relax_in_rounds(links: DataFrame, block_size: int) -> DataFrame:
         best = known.withColumn("is_new", F.lit(False)).unionByName(offers).groupBy("feed", "start")
         merged = materialize(best.agg(F.min(F.struct("distance", "is_new")).alias("best")).select("*", "best.*"))
         known, news = (rows.select("feed", "start", "distance") for rows in (merged, merged.where("is_new")))
-    return known.groupBy("feed").agg(F.max("start").alias("reach_seq"), F.max_by("distance", "start").alias("n_batches"))
+    return known.groupBy("feed").agg(
+        F.max("start").alias("reach_seq"), F.max_by("distance", "start").alias("n_batches")
+    )
 
 
 def _distances_in_block(block: pd.DataFrame) -> pd.DataFrame:

@@ -80,7 +80,9 @@ def _backfill(job_type: type, *streams: DataFrame) -> DataFrame:
     return job.read()
 
 
-def _backfill_in_order(job_type: type, spark: SparkSession, data_dir: str, table: str, order: Sequence[str]) -> DataFrame:
+def _backfill_in_order(
+    job_type: type, spark: SparkSession, data_dir: str, table: str, order: Sequence[str]
+) -> DataFrame:
     """Like ``_backfill``, but the job is started anew on its checkpoint for each range of ``order``."""
     work = scratch_dir(spark, job_type.__name__)
     job = job_type(spark, f"{work}/output")

@@ -227,7 +227,9 @@ class BucketedTable:
         return dict(self._index.read([version]).collect())
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: FileFormat = PARQUET) -> DataFrame:
+def publish(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: FileFormat = PARQUET
+) -> DataFrame:
     """Write ``rows`` as the next version of the table at ``path``, and return that version.
 
     It replaces the one before as a whole, so a repeated or interrupted run adds no rows.

@@ -21,9 +21,9 @@ BIG = 2**40
 START_MS = int(START.timestamp() * 1000)
 
 AWKWARD_TEXTS = [
-    *(None, "", " ", " \t ", "null", "NULL", "\\N", "%N", "%0A", "100%25", "%\n", "%%00", "%EF%BB%BF", "#comment", '"', '""', ",", "\\", '\\"'),
+    *(None, "", " ", " \t ", "null", "NULL", "\\N", "%N", "%0A", "100%25", "#comment", '"', '""', ",", "\\", '\\"'),
     *("  pad  ", 'q"c,\\z', "a\nb", "a\r\nb", "a\rb", "nul\0", "\0", "\ufeffmarked", "café", "cafe\u0301"),
-    *("\u2028\x85\x0c", "\U0001f600", "x" * 70_000),
+    *("\u2028\x85\x0c", "\U0001f600", "x" * 70_000, "%\n", "%%00", "%EF%BB%BF"),
 ]
 
 NOT_RSVPS = [

@@ -138,10 +138,14 @@ def test_damaged_lines_are_judged_as_a_strict_parser_does(spark, damages):
 # Made-up lines that repeat a key, with what some of their fields must be.
 REPEATED_KEYS = {
     '{"rsvp_id":1,"mtime":5,"guests":"2","x":1,"x":2}': (1, None, None, None),
-    '{"rsvp_id":1,"mtime":5,"guests":2,"group":{"group_topics":["a",{"k":1,"k":2}],"group_id":3}}': (1, 2, ["a", None], 3),
+    '{"rsvp_id":1,"mtime":5,"guests":2,"group":{"group_topics":["a",{"k":1,"k":2}],"group_id":3}}': (
+        1, 2, ["a", None], 3
+    ),
     '{"rsvp_id":"x","rsvp_id":7,"mtime":5,"guests":2,"guests":[3]}': (7, None, None, None),
     '{"rsvp_id":1,"mtime":5,"group":{"group_id":3},"group":4,"guests":1,"guests":2}': (1, 2, None, None),
-    '{"rsvp_id":1,"mtime":5,"group":{"group_id":3,"group_topics":["\\"s"]},"guests":1,"guests":null}': (1, None, ['"s'], 3),
+    '{"rsvp_id":1,"mtime":5,"group":{"group_id":3,"group_topics":["\\"s"]},"guests":1,"guests":null}': (
+        1, None, ['"s'], 3
+    ),
 }
 
 

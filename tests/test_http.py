@@ -105,9 +105,12 @@ def test_a_line_that_ends_in_cr_survives_a_reset_before_its_lf():
 
 
 def test_a_finite_body_that_is_fetched_again_repeats_nothing():
-    answers = [response(b"a\na\nb\nc", TimeoutError()), response(b"a\n", TimeoutError()), response(b"a\na", b"\nb\nc\na")]
+    answers = [
+        response(b"a\na\nb\nc", TimeoutError()), response(b"a\n", TimeoutError()), response(b"a\na", b"\nb\nc\na")
+    ]
     assert hear(answers, endless=False) == ["a", "a", "b", "c", "a"]
-    assert hear([response(b"a\nb\n", TimeoutError()), response(b"a\nnew\nb\n")], endless=False) == ["a", "b", "new", "b"]
+    changed = [response(b"a\nb\n", TimeoutError()), response(b"a\nnew\nb\n")]
+    assert hear(changed, endless=False) == ["a", "b", "new", "b"]
 
 
 def test_every_failure_is_a_row_and_the_last_says_so():
@@ -164,7 +167,9 @@ def test_fetching_reads_every_endpoint_once_and_reports_the_dead_one(spark, tmp_
 
 def test_a_capture_has_no_gap_and_no_repeat_at_the_borders_of_micro_batches(spark, tmp_path, caplog):
     endpoints = table_of(spark, ENDPOINTS, [(feed, "unused") for feed in "abca"])
-    capture = LiveCapture(spark, str(tmp_path / "out put"), Listening(connections=2, opener=clock_feed()), roll_seconds=0.5)
+    capture = LiveCapture(
+        spark, str(tmp_path / "out put"), Listening(connections=2, opener=clock_feed()), roll_seconds=0.5
+    )
     with ThreadPoolExecutor(1) as background:
         running = background.submit(capture.run, endpoints, str(tmp_path / "checkpoint"), seconds=120)
         while not running.done() and not (tmp_path / "checkpoint/records/commits/4").exists():
@@ -180,5 +185,6 @@ def test_a_capture_has_no_gap_and_no_repeat_at_the_borders_of_micro_batches(spar
 
 def test_a_capture_that_could_not_hear_all_its_feeds_is_refused(spark, tmp_path):
     endpoints = table_of(spark, ENDPOINTS, [(str(number), "unused") for number in range(9)])
+    capture = LiveCapture(spark, str(tmp_path / "output"), Listening(connections=2))
     with pytest.raises(ValueError, match="no core"):
-        LiveCapture(spark, str(tmp_path / "output"), Listening(connections=2)).run(endpoints, str(tmp_path / "checkpoint"))
+        capture.run(endpoints, str(tmp_path / "checkpoint"))

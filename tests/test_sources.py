@@ -21,7 +21,13 @@ from feedwright.sources.random_alpha import random_alpha
 from feedwright.sources.replay import replay_in_order, replay_table
 from feedwright.sources.tables import read_table, stream_table, table_path
 from feedwright.storage import VersionedFolder
-from feedwright.streaming.generators import NUMBERED_ALPHA_RECORD, SpecStreams, find_limit, load_test, print_random_alpha
+from feedwright.streaming.generators import (
+    NUMBERED_ALPHA_RECORD,
+    SpecStreams,
+    find_limit,
+    load_test,
+    print_random_alpha,
+)
 from feedwright.streaming.lifecycle import finish, for_each_batch
 from feedwright.streaming.sinks import read_files, to_console, to_files
 from tests.support import (
@@ -117,7 +123,9 @@ def test_the_seeded_stream_is_reproducible_and_resumes(spark, tmp_path):
     for partitions in (1, 3):
         stream = random_alpha(spark, 5, rows_per_second=10, seed=42, start=at(0), partitions=partitions)
         finish(to_files(stream, output, checkpoint, available_now=True))
-    expected = Counter((at(seq // 10), value) for seq, value in enumerate(counter_strings(5, np.arange(20), 42).to_pylist()))
+    expected = Counter(
+        (at(seq // 10), value) for seq, value in enumerate(counter_strings(5, np.arange(20), 42).to_pylist())
+    )
     assert rows_of(read_files(spark, output, ALPHA_RECORD)) == expected
 
 
@@ -150,7 +158,9 @@ def test_streams_of_many_definitions_resume_with_the_same_values(spark, tmp_path
     assert rows_of(streams.read()) == Counter(expected)
 
 
-@pytest.mark.parametrize(("first_rate", "limit", "expected"), [(10, 100, (80, 160)), (999, 100, (63, 125)), (8, 0, (None, 1))])
+@pytest.mark.parametrize(
+    ("first_rate", "limit", "expected"), [(10, 100, (80, 160)), (999, 100, (63, 125)), (8, 0, (None, 1))]
+)
 def test_the_search_brackets_the_limit_from_either_side(first_rate, limit, expected):
     good, _, failed, _, _ = find_limit(lambda rate: 0.5 if rate <= limit else 2.0, first_rate, interval_seconds=1)
     assert (good, failed) == expected

@@ -83,7 +83,9 @@ def test_a_small_batch_of_chunks_touches_only_its_own_bucket(spark, tmp_path):
     history = {"feed_chunks": [(connection, no, "f", None, b"x") for connection in range(300) for no in (0, 2)]}
     run_in_waves(spark, tmp_path, ChunkFramer, [history], crash=False)
     own = spark.range(7, 8).selectExpr("pmod(hash(id), 32)").first()[0]
-    others = [file for file in tmp_path.glob("output/pending/rows/*/*/*/*.parquet") if file.parent.name != f"bucket={own}"]
+    others = [
+        file for file in tmp_path.glob("output/pending/rows/*/*/*/*.parquet") if file.parent.name != f"bucket={own}"
+    ]
     contents = {file: file.read_bytes() for file in others}
     for file in others:
         file.write_bytes(b"made unreadable, so that reading it fails the job")

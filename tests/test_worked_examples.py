@@ -28,7 +28,9 @@ def run(spark, tmp_path):
 
 
 def rsvp(rsvp_id: int, second: float, response: object = "yes", **fields: object) -> str:
-    return json.dumps({"rsvp_id": rsvp_id, "mtime": round(at(second).timestamp() * 1000), "response": response} | fields)
+    return json.dumps(
+        {"rsvp_id": rsvp_id, "mtime": round(at(second).timestamp() * 1000), "response": response} | fields
+    )
 
 
 def lines(*texts: str) -> list[tuple]:
@@ -50,13 +52,15 @@ def test_the_peaks_of_records_and_bytes_may_fall_at_different_times(run):
     log = [("f", 0, at(0), "a"), ("f", 1, at(1), None), ("f", 2, at(5), "ééé"), ("f", 2, at(5), "ééé")]
     log += [("never held", 0, at(5), "x")]
     commits = [("f", 1, 1, at(5)), ("never held", 1, 0, at(5))]
-    assert run("backlog_peak", feed_log=log, feed_commits=commits) == Counter([("f", 2, at(1), 6), ("never held", 0, None, 0)])
+    found = run("backlog_peak", feed_log=log, feed_commits=commits)
+    assert found == Counter([("f", 2, at(1), 6), ("never held", 0, None, 0)])
 
 
 def test_a_commit_overruns_only_what_had_arrived_by_then(run):
     log = [("f", 0, at(10), "x"), ("f", 5, at(20), "x"), ("f", 3, at(30), "x"), ("f", 99, None, "x")]
     commits = [("f", 1, 7, at(9)), ("f", 2, 5, at(19)), ("f", 3, 5, at(20)), ("f", 4, 6, at(40)), ("f", 4, 6, at(40))]
-    assert run("commit_overrun_audit", feed_log=log, feed_commits=commits) == Counter([("f", 2, 5, 0, 5), ("f", 4, 6, 5, 1)])
+    found = run("commit_overrun_audit", feed_log=log, feed_commits=commits)
+    assert found == Counter([("f", 2, 5, 0, 5), ("f", 4, 6, 5, 1)])
 
 
 def test_each_batch_is_held_against_the_furthest_earlier_end(run):
@@ -96,7 +100,9 @@ def test_copies_are_no_reuse_but_null_differs_from_empty(run):
 
 
 def test_lag_counts_missing_offsets_and_the_backlog_does_not(run):
-    log = [("f", 2, at(0), "old"), ("f", 4, at(7), "é"), ("f", 4, at(7), "é"), ("f", 4, at(5), None), ("f", 9, None, "abc")]
+    log = [
+        ("f", 2, at(0), "old"), ("f", 4, at(7), "é"), ("f", 4, at(7), "é"), ("f", 4, at(5), None), ("f", 9, None, "abc")
+    ]
     tables = {"feed_positions": [("f", 1), ("ahead", 50)], "feed_commits": [("f", 1, 3, None), ("f", 2, None, None)]}
     assert run("consumer_lag", feed_log=[*log, ("ahead", 5, at(0), "x")], **tables) == Counter(
         [("f", 3, 9, 6, 3, 5, at(5)), ("ahead", 50, 5, 0, 0, 0, None)]
@@ -128,7 +134,11 @@ def test_an_outage_is_more_than_an_hour_and_may_be_ongoing(run):
     arrivals = [("f", 0), ("f", 3_600), ("f", 7_200.000001), ("f", 11_000), ("dead", 7_399), ("quiet", 7_400)]
     found = run("feed_outages", feed_lines=[(n, feed, at(second), None) for n, (feed, second) in enumerate(arrivals)])
     assert found == Counter(
-        [("f", at(3_600), at(7_200.000001), False), ("f", at(7_200.000001), at(11_000), False), ("dead", at(7_399), None, True)]
+        [
+            ("f", at(3_600), at(7_200.000001), False),
+            ("f", at(7_200.000001), at(11_000), False),
+            ("dead", at(7_399), None, True),
+        ]
     )
 
 
@@ -139,7 +149,9 @@ def test_an_error_page_has_text_but_no_object_under_a_status_of_success(run):
 
 
 def test_a_lost_chunk_strands_all_that_follow_it(run):
-    chunks = [(1, 0, b"a\nb"), (1, 0, b"a\nb"), (1, 1, None), (1, 3, b"cd\n"), (1, 4, b"e"), (2, 0, b"a\r"), (3, 1, b"x")]
+    chunks = [
+        (1, 0, b"a\nb"), (1, 0, b"a\nb"), (1, 1, None), (1, 3, b"cd\n"), (1, 4, b"e"), (2, 0, b"a\r"), (3, 1, b"x")
+    ]
     found = run("connection_audit", feed_chunks=[(connection, no, "f", None, data) for connection, no, data in chunks])
     assert found == Counter([(1, 4, 7, 2, 2, 4, True), (2, 1, 2, None, 0, 0, False), (3, 1, 1, 0, 1, 1, False)])
 
@@ -152,9 +164,15 @@ def test_files_are_complete_orphaned_or_missing(run):
 
 def test_only_listed_files_count_in_reconciling_and_1970_is_repaired(run):
     stamps = {"true": "2024-03-08T01:00:00.000+01:00", "shrunk": "1970-01-20T18:57:36.000Z"}
-    written = [(1, "true", "twice"), (1, "shrunk", "twice"), (1, "shrunk", "once"), (2, "true", "lost"), (1, "true", "extra")]
-    archive = [(file, n, "f", json.dumps({"timestamp": stamps[how], "rsvp": text})) for n, (file, how, text) in enumerate(written)]
-    log = [("f", seq, at(0), text) for seq, text in enumerate(["twice", "once", "lost", "lost"])] * 2 + [("g", 0, at(0), "x")]
+    written = [
+        (1, "true", "twice"), (1, "shrunk", "twice"), (1, "shrunk", "once"), (2, "true", "lost"), (1, "true", "extra")
+    ]
+    archive = [
+        (file, no, "f", json.dumps({"timestamp": stamps[how], "rsvp": text}))
+        for no, (file, how, text) in enumerate(written)
+    ]
+    log = [("f", seq, at(0), text) for seq, text in enumerate(["twice", "once", "lost", "lost"])] * 2
+    log += [("g", 0, at(0), "x")]
     found = run("archive_reconcile", feed_log=log, archive_lines=archive, archive_manifest=[(1, "f", None)] * 2)
     assert found == Counter([("f", at(0), "twice", 0, 1, 2), ("f", at(0), "lost", 2, 2, 0)])
 
@@ -173,7 +191,9 @@ def test_a_profile_ignores_order_spacing_arrays_and_copies(run):
 
 
 def test_periods_adjoin_and_exactly_one_is_open(run):
-    table = lines(rsvp(1, 30, "no"), rsvp(1, 10), rsvp(1, 20), rsvp(1, 30, "Yes"), rsvp(1, 40, "Yes", guests="2"), rsvp(2, 0, 7))
+    table = lines(
+        rsvp(1, 30, "no"), rsvp(1, 10), rsvp(1, 20), rsvp(1, 30, "Yes"), rsvp(1, 40, "Yes", guests="2"), rsvp(2, 0, 7)
+    )
     assert run("rsvp_response_history", feed_lines=table * 2) == Counter(
         [(1, at(10), at(30), "yes", None), (1, at(30), None, "Yes", None), (2, at(0), None, None, None)]
     )
@@ -223,6 +243,8 @@ def test_ten_topics_are_ranked_and_compared_even_with_unranked_ones(run):
 
 def test_a_withdrawn_yes_does_not_connect_groups(run):
     links = [(1, 30), (1, 20), (2, 20), (2, 10), (2, 10), (10, 40), (1, 40)]
-    texts = [rsvp(n, 0, member={"member_id": member}, group={"group_id": group}) for n, (member, group) in enumerate(links)]
+    texts = [
+        rsvp(n, 0, member={"member_id": member}, group={"group_id": group}) for n, (member, group) in enumerate(links)
+    ]
     found = run("group_circles", feed_lines=lines(*texts, rsvp(6, 1, "no")))
     assert found == Counter([(10, 10, 3, 2), (20, 10, 3, 2), (30, 10, 3, 2), (40, 40, 1, 1)])

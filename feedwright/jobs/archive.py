@@ -6,11 +6,11 @@ the quarantine, where a line keeps its raw text in ``json_line``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.file_formats import JSON, ORC
-from feedwright.functions.clock import utc_day
+from feedwright.functions.clock import DAY_SECONDS, utc_day
 from feedwright.functions.text import byte_length
 from feedwright.operators.archive import OK, heal, listed_lines, repair_timestamps, unreadable_text, validate_lines
 from feedwright.storage import VersionedFolder, glob_paths, materialize, publish
@@ -69,7 +69,8 @@ class CompactedStore:
             for _, run in sorted(self._runs.finished().items())
             for folder in glob_paths(self._spark, run, f"verdict={OK}/day=*")
         }
-        return self._runs.read_folders(newest_by_day.values()).select("day", "feed", "timestamp", "rsvp")
+        stored = self._runs.read_folders(newest_by_day.values())
+        return stored.select("day", "feed", _on_its_day("timestamp", "day"), "rsvp")
 
     def quarantine(self) -> DataFrame:
         """The unreadable lines that any compaction met."""
@@ -90,5 +91,11 @@ class CompactedStore:
         )
 
 
+def _on_its_day(instant: str, day: str) -> Column:
+    """ORC's calendar lacks ten days of October 1582, and moves their instants on. The folder has the true day."""
+    days_off = F.datediff(utc_day(instant), day).cast("long")
+    return F.timestamp_micros(F.unix_micros(instant) - days_off * DAY_SECONDS * 1_000_000).alias(instant)
+
+
 def _validated(lines: DataFrame) -> DataFrame:
     return validate_lines(lines).withColumn("json_line", unreadable_text())

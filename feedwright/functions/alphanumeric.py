@@ -48,16 +48,16 @@ def alphanumeric_for_key(length: int, key: object, seed: int = 0) -> str:
     return "".join(ALPHABET[int.from_bytes(digest[:4], "big") % len(ALPHABET)] for digest in digests)
 
 
-def counter_string(length: int, counter: Column, seed: int) -> Column:
+def counter_string(length: int | Column, counter: Column, seed: int) -> Column:
     """A cheap string for a record's number: character ``i`` follows from ``xxhash64(seed, counter, i)``."""
 
     def character(position: Column) -> Column:
         draw = F.xxhash64(F.lit(seed).cast("long"), counter.cast("long"), position.cast("long"))
         return F.substr(F.lit(ALPHABET), (F.pmod(draw, F.lit(len(ALPHABET))) + 1).cast("int"), F.lit(1))
 
-    if length <= _UNROLLED_LENGTH:
+    if isinstance(length, int) and length <= _UNROLLED_LENGTH:
         return F.concat(F.lit(""), *(character(F.lit(i)) for i in range(length)))
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(length - 1)), character), "")
+    return F.array_join(F.transform(F.array_repeat(F.lit(0), length), lambda _, position: character(position)), "")
 
 
 def counter_strings(length: int, counters: np.ndarray, seed: int) -> pa.Array:

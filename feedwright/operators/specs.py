@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedwright.functions.alphanumeric import random_alphanumeric
+from feedwright.functions.alphanumeric import counter_string
 from feedwright.functions.text import ascii_lower
 from feedwright.operators.spread import explode_range
 from feedwright.sources.formats import DEFAULT_ROWS_PER_SECOND, INTEGER_FORM, RANDOM_ALPHA, SCHEMAS
@@ -59,12 +59,11 @@ def generate_records(ranges: DataFrame, seed: int) -> DataFrame:
     A record depends only on the seed, its definition and its offset. Its time is when the source,
     at its default pace, would have produced it.
     """
-    key = F.concat_ws(":", "spec_id", "seq")
     return explode_range(ranges, "first_seq", "last_seq", "seq").select(
         "spec_id",
         "seq",
         _second_of_record().alias("timestamp"),
-        random_alphanumeric(F.col("value_length"), key, seed).alias("value"),
+        counter_string(F.col("value_length"), F.xxhash64("spec_id", "seq"), seed).alias("value"),
     )
 
 

@@ -45,7 +45,8 @@ def random_alpha_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_alpha_load_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate that each file sink sustains, with strings as long as the requested records are on average.
 
-    The search starts at the rate that would deliver all requested records in a second.
+    The search starts at the rate that would deliver all requested records in a second, held between
+    250,000 a second and what the cores can generate.
     """
     runnable = runnable_specs(read_table(spark, data_dir, "source_specs"))
     n_characters = F.sum(F.col("n_records").cast("double") * F.col("value_length"))

@@ -22,9 +22,9 @@ SELECT spec_id,
        CASE WHEN verdict = 'ok' AND name = 'random_alpha' THEN length END AS value_length
 FROM specs"""
 
-RANDOM_ALPHA_SOURCE = f"""
-SELECT spec_id, seq, date_trunc('second', started_at + to_milliseconds(2 * seq)) AS "timestamp",
-       {_seeded_string("spec_id || ':' || seq", "value_length")} AS value
+# The records that the definitions ask for. Their characters are drawn by a hash that DuckDB lacks.
+REQUESTED_RECORDS = f"""
+SELECT spec_id, seq, date_trunc('second', started_at + to_milliseconds(2 * seq)) AS "timestamp", value_length
 FROM (
   SELECT spec_id, started_at, value_length, unnest(range(n_records)) AS seq
   FROM source_specs JOIN ({NAMED_FORMAT_READ}) USING (spec_id) WHERE value_length IS NOT NULL)"""

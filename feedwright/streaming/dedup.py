@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +24,9 @@ def first_of_each(stream: DataFrame, keys: Sequence[str], remember: str | None =
     Keys are remembered for ever, or for at least the wall-clock interval ``remember``, such as
     ``"7 days"``, which bounds the state and still treats no row as late. Spark's streaming
     ``dropDuplicates`` shuffles every copy to one task, so copies are thinned out before the shuffle.
+    Only the keys go to Python for that.
     """
-    thinned = stream.mapInArrow(partial(_thin_out, keys=list(keys)), stream.schema)
+    thinned = stream.where(F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()(F.struct(*keys)))
     if remember is None:
         return thinned.dropDuplicates(list(keys))
     timed = thinned.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", remember)
@@ -51,8 +51,7 @@ class FirstDeliveries:
         return read_files(self._spark, self._path, TABLES["feed_lines"], "parquet")
 
 
-def _thin_out(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(batch.num_rows)))
-        firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"]
-        yield batch if len(firsts) == batch.num_rows else batch.take(firsts.combine_chunks())
+def _is_first_in_batch(keys: pa.Array) -> pa.Array:
+    numbered = pa.Table.from_struct_array(keys).append_column("_row", pa.array(np.arange(len(keys))))
+    firsts = numbered.group_by(keys.type.names, use_threads=False).aggregate([("_row", "min")])["_row_min"]
+    return pa.array(np.isin(np.arange(len(keys)), firsts.to_numpy()))

@@ -8,13 +8,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from feedwright.functions.alphanumeric import alphanumeric_for_key, counter_strings
+from feedwright.functions.alphanumeric import ALPHABET, counter_strings
 from feedwright.operators.records import as_alpha_records
 from feedwright.operators.specs import check_specs
-from feedwright.plans import alpha
+from feedwright.plans import alpha, alpha_sql
 from feedwright.schemas import ALPHA_RECORD, RSVP_RECORD
 from feedwright.sources.formats import RandomAlphaSource, check_definition, open_source, register_sources
 from feedwright.sources.random_alpha import random_alpha
@@ -37,6 +38,7 @@ from tests.support import (
     forget_last_commit,
     land,
     rows_of,
+    run_sql,
     run_until,
     stored_rows,
     table_of,
@@ -144,6 +146,25 @@ def test_typed_records_are_the_same_for_a_table_and_its_stream(spark, odd_dir, t
     assert rows_of(streamed) == rows_of(alpha.typed_alpha_view(spark, odd_dir))
 
 
+def drawn_value(length: int, spec_id: int, seq: int, seed: int) -> str:
+    def chained(*numbers: int) -> int:
+        state = 42
+        for number in numbers:
+            state = xxhash.xxh64_intdigest(number.to_bytes(8, "little", signed=True), state)
+        return state - (state >> 63 << 64)
+
+    return "".join(ALPHABET[chained(seed, chained(spec_id, seq), place) % 62] for place in range(length))
+
+
+def test_every_definition_gets_its_records_with_reproducible_values(spark, tables_dir):
+    requested = [tuple(row.values()) for row in run_sql(alpha_sql.REQUESTED_RECORDS, tables_dir).to_pylist()]
+    expected = [(spec, seq, stamp, drawn_value(n, spec, seq, alpha.SEED)) for spec, seq, stamp, n in requested]
+    found = alpha.random_alpha_source(spark, tables_dir)
+    assert found.dtypes == [("spec_id", "bigint"), ("seq", "bigint"), ("timestamp", "timestamp"), ("value", "string")]
+    assert rows_of(found) == Counter(expected)
+    assert_evenly_drawn([character for *_, value in expected for character in value], length=1)
+
+
 def test_streams_of_many_definitions_resume_with_the_same_values(spark, tmp_path):
     definitions = [(1, "random_alpha", "4", None, at(0), 10), (2, "random_alpha", "0", None, None, 1)]
     specs = table_of(spark, "source_specs", [*definitions, (3, "random_alpha", "x", None, at(0), 5)])
@@ -154,7 +175,7 @@ def test_streams_of_many_definitions_resume_with_the_same_values(spark, tmp_path
     next(tmp_path.glob("output/records/version=2/*/_SUCCESS")).unlink()
     assert rows_of(streams.read().where("spec_id = 1").select("seq")) == Counter((seq,) for seq in range(8))
     finish(streams.start(specs, str(checkpoint)))
-    expected = [(1, seq, at(0), alphanumeric_for_key(4, f"1:{seq}", 7)) for seq in range(10)] + [(2, 0, None, "")]
+    expected = [(1, seq, at(0), drawn_value(4, 1, seq, 7)) for seq in range(10)] + [(2, 0, None, "")]
     assert rows_of(streams.read()) == Counter(expected)
 
 

@@ -1,9 +1,10 @@
-"""Shingle sets in one global order, rarest shingle first, without a row per shingle.
+"""Shingle sets in one global order, rarest shingle first.
 
 A posting is a 56-bit shingle hash with a document id. Postings travel in packed runs: first to the
 bucket that counts their shingle, then back to the bucket of their document. On the way the free top
 byte becomes the shingle's level, the logarithm of its document frequency, so that sorting these *keys*
 gives the global order. Shingles of a single document can be in no intersection, and are dropped.
+Runs get shorter as buckets get more; at worst each is one posting, still without a Python step of its own.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,10 @@ LEVEL_SHIFT = np.uint64(56)
 
 _HASH_MASK = np.uint64((1 << 56) - 1)
 _POSTINGS_PER_BUCKET = 1 << 19
-_POSTINGS_PER_SEND = 1 << 18
+_MIN_POSTINGS_PER_SEND = 1 << 18
+_MAX_POSTINGS_PER_SEND = 1 << 21
+_POSTINGS_PER_RUN = 64
+_POSTING_BYTES = 16
 _MAX_HOT_SHINGLES = 1 << 18
 _HOT_IN_BLOCK = 3
 _RUNS = "bucket BIGINT, postings BINARY"
@@ -69,11 +74,13 @@ def map_ordered_sets(
     n_postings = summaries.agg(F.sum("n_shingles")).first()[0] or 0
     n_buckets = _next_prime(max(n_postings // _POSTINGS_PER_BUCKET, texts.sparkSession.sparkContext.defaultParallelism))
     hot_shingles, hot_levels = _hot_shingles(summaries)
+    n_per_send = min(max(_POSTINGS_PER_RUN * n_buckets, _MIN_POSTINGS_PER_SEND), _MAX_POSTINGS_PER_SEND)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         may_be_hot = np.zeros(1 << 22, bool)
         may_be_hot[hot_shingles >> np.uint64(34)] = True
-        for keys, owners in _gathered((hashes, ids[text]) for ids, text, hashes in _sets(batches, width)):
+        blocks = ((hashes, ids[text]) for ids, text, hashes in _sets(batches, width))
+        for keys, owners in _gathered(blocks, n_per_send):
             buckets = ((keys >> np.uint64(24)) * np.uint64(n_buckets) >> np.uint64(32)).view(np.int64)
             suspects = np.flatnonzero(may_be_hot[keys >> np.uint64(34)])
             places = np.searchsorted(hot_shingles, keys[suspects]).clip(max=len(hot_shingles) - 1)
@@ -124,12 +131,12 @@ def _levels(n_docs: np.ndarray) -> np.ndarray:
     return np.frexp(n_docs - 1)[1].astype(np.uint64) << LEVEL_SHIFT
 
 
-def _gathered(blocks: Iterable[Postings]) -> Iterator[Postings]:
+def _gathered(blocks: Iterable[Postings], n_wanted: int) -> Iterator[Postings]:
     held, n_held = [], 0
     for block in blocks:
         held.append(block)
         n_held += len(block[0])
-        if n_held >= _POSTINGS_PER_SEND:
+        if n_held >= n_wanted:
             yield tuple(map(np.concatenate, zip(*held)))
             held, n_held = [], 0
     if n_held:
@@ -139,21 +146,38 @@ def _gathered(blocks: Iterable[Postings]) -> Iterator[Postings]:
 def _pack(buckets: np.ndarray, keys: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
     """One run per bucket. Bytes of equal significance lie together, where the shuffle's codec shrinks them."""
     placed = np.sort(buckets << 32 | np.arange(len(buckets)))
-    order, starts = placed & 0xFFFFFFFF, run_starts(placed >> 32)
-    planes = np.stack([keys[order], owners[order].view(np.uint64)], axis=1).view(np.uint8)
-    runs = [planes[start:end].T.tobytes() for start, end in zip(starts, [*starts[1:], len(order)])]
-    return pa.record_batch({"bucket": placed[starts] >> 32, "postings": pa.array(runs, pa.binary())})
+    order, (used, lengths) = placed & 0xFFFFFFFF, run_lengths(placed >> 32)
+    postings = np.stack([keys[order], owners[order].view(np.uint64)], axis=1).view(np.uint8)
+    data = np.empty(postings.size, np.uint8)
+    for byte, places in enumerate(_byte_places(lengths)):
+        data[places] = postings[:, byte]
+    offsets = _POSTING_BYTES * np.concatenate([[0], np.cumsum(lengths)])
+    runs = pa.Array.from_buffers(pa.large_binary(), len(used), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return pa.record_batch({"bucket": used, "postings": runs.cast(pa.binary())})
 
 
 def _unpack(runs: pa.Table) -> Postings:
-    parts = [np.frombuffer(run.as_buffer(), np.uint8).reshape(16, -1).T for run in runs["postings"]]
-    rows = np.empty((sum(map(len, parts)), 16), np.uint8)
-    if parts:
-        np.concatenate(parts, out=rows)
-    keys, owners = rows.view(np.uint64).T
+    values = runs["postings"].cast(pa.large_binary()).combine_chunks()
+    lengths = pc.binary_length(values).to_numpy() // _POSTING_BYTES
+    postings = np.empty((lengths.sum(), _POSTING_BYTES), np.uint8)
+    if len(postings):
+        start = np.frombuffer(values.buffers()[1], np.int64)[values.offset]
+        data = np.frombuffer(values.buffers()[2], np.uint8, postings.size, start)
+        for byte, places in enumerate(_byte_places(lengths)):
+            postings[:, byte] = data[places]
+    keys, owners = postings.view(np.uint64).T
     return keys.copy(), owners.astype(np.int64)
 
 
+def _byte_places(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Where each posting's first byte lies in adjoining runs of these lengths, then its second, and so on."""
+    steps = np.repeat(lengths, lengths)
+    places = np.repeat((_POSTING_BYTES - 1) * (np.cumsum(lengths) - lengths), lengths) + np.arange(len(steps))
+    for _ in range(_POSTING_BYTES):
+        yield places
+        places += steps
+
+
 def _next_prime(at_least: int) -> int:
     """A prime number of buckets spreads ids evenly, even if they rise in steps."""
     candidate = max(at_least, 2)

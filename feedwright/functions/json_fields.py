@@ -88,24 +88,18 @@ def read_fields(df: DataFrame, text: str, fields: Mapping[str, JsonField]) -> Da
     typed = parsed_with({field.path: field.parsed_as for field in fields.values()})
     attempted = df.withColumn("_parsed", F.when(F.ltrim(line, F.lit(_WHITE_SPACE)).startswith("{"), typed))
     parsed, is_faulty = F.col("_parsed"), F.col("_parsed.faulty").isNotNull()
-    top_keys = {"_seal", *(field.path.partition(".")[0] for field in fields.values())}
-    as_text = _members(F.regexp_replace(line, _JSON_STRING, f'"{_TAG}$1"'), sorted(top_keys))
+    tagged = F.regexp_replace(line, _JSON_STRING, f'"{_TAG}$1"')
+    # As the body of a lambda, the rare path is evaluated once and stays out of the generated code.
+    from_text = F.transform(F.array(_members(tagged, _top_keys(fields))), lambda top: _values_from_text(top, fields))[0]
+    reread = attempted.withColumn("_reread", F.when(is_faulty & is_sealed(parsed_with({})), from_text))
     objects = evaluate_once(
-        attempted,
-        _typed=F.when(~is_faulty & is_sealed(parsed), F.get(parsed["_sealed"], 0)),
-        _as_text=F.when(is_faulty & is_sealed(parsed_with({})), as_text),
+        reread, _typed=F.when(~is_faulty & is_sealed(parsed), F.get(parsed["_sealed"], 0)), _reread=F.col("_reread")
     )
-
-    def value_of(field: JsonField) -> Column:
-        top_key, *inner_keys = field.path.split(".")
-        found = F.col("_as_text")[_TAG + top_key]
-        for key in inner_keys:
-            found = F.when(found.startswith("{"), _members(found, [key]))[_TAG + key]
-        from_parsed = field.from_parsed(F.col(f"_typed.{field.path}"))
-        return F.when(F.col("_as_text").isNull(), from_parsed).otherwise(field.from_text(found))
-
-    is_object = F.col("_typed").isNotNull() | F.col("_as_text").isNotNull()
-    values = (value_of(field).alias(name) for name, field in fields.items())
+    values = (
+        F.coalesce(field.from_parsed(F.col(f"_typed.{field.path}")), F.col("_reread")[name]).alias(name)
+        for name, field in fields.items()
+    )
+    is_object = F.col("_typed").isNotNull() | F.col("_reread").isNotNull()
     return objects.select(*df.columns, is_object.alias("is_object"), *values)
 
 
@@ -119,6 +113,21 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select(*(name for name in df.columns if name not in columns), F.inline(F.array(row)))
 
 
+def _top_keys(fields: Mapping[str, JsonField]) -> list[str]:
+    return sorted({"_seal", *(field.path.partition(".")[0] for field in fields.values())})
+
+
+def _values_from_text(top: Column, fields: Mapping[str, JsonField]) -> Column:
+    values = []
+    for name, field in fields.items():
+        top_key, *inner_keys = field.path.split(".")
+        found = top[_TAG + top_key]
+        for key in inner_keys:
+            found = F.when(found.startswith("{"), _members(found, [key]))[_TAG + key]
+        values.append(field.from_text(found).alias(name))
+    return F.struct(*values)
+
+
 def _members(tagged_object: Column, keys: Iterable[str]) -> Column:
     return F.from_json(tagged_object, ", ".join(f"`{_TAG}{key}` STRING" for key in keys))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -205,16 +206,21 @@ class BucketedTable:
         self._rows = VersionedFolder(spark, f"{path}/rows", f"{schema}, bucket INT", partition_by=["bucket"])
         self._index = VersionedFolder(spark, f"{path}/index", "bucket INT, written_in BIGINT")
         self._bucket = F.pmod(F.hash(key), F.lit(n_buckets))
+        self._latest: tuple[int, dict[int, int]] = (-1, {})
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
         return {bucket for (bucket,) in rows.select(self._bucket).distinct().collect()}
 
     def read(self, version: int, buckets: set[int] | None = None) -> DataFrame:
         """All rows of ``version``, or those of some ``buckets``."""
-        wanted = {bucket: old for bucket, old in self._places(version).items() if buckets is None or bucket in buckets}
-        versions = self._rows.finished(set(wanted.values()))
-        folders = (glob_paths(self._rows.spark, versions[old], f"bucket={bucket}") for bucket, old in wanted.items())
-        return self._rows.read_folders(sum(folders, [])).drop("version", "bucket")
+        wanted = defaultdict(list)
+        for bucket, written_in in self._places(version).items():
+            if buckets is None or bucket in buckets:
+                wanted[written_in].append(str(bucket))
+        folders = []
+        for written_in, folder in self._rows.finished(wanted).items():
+            folders += glob_paths(self._rows.spark, folder, "bucket={" + ",".join(wanted[written_in]) + "}")
+        return self._rows.read_folders(folders).drop("version", "bucket")
 
     def replace(self, buckets: set[int], rows: DataFrame, version: int) -> None:
         """Make ``version`` of the one before it, with ``rows`` in place of all that ``buckets`` held."""
@@ -222,9 +228,10 @@ class BucketedTable:
         places = self._places(version - 1) | dict.fromkeys(buckets, version)
         index = pa.table({"bucket": pa.array(places, pa.int32()), "written_in": pa.array(places.values(), pa.int64())})
         self._index.write(self._index.spark.createDataFrame(index).coalesce(1), version)
+        self._latest = (version, places)
 
     def _places(self, version: int) -> dict[int, int]:
-        return dict(self._index.read([version]).collect())
+        return self._latest[1] if self._latest[0] == version else dict(self._index.read([version]).collect())
 
 
 def publish(

@@ -35,10 +35,10 @@ class ChunkFramer:
         return for_each_batch(chunks, self.apply, self._lines.path, checkpoint, available_now)
 
     def apply(self, chunks: DataFrame, batch_id: int) -> None:
-        connections = materialize(chunks.select("connection_id").distinct())
+        connections = materialize(chunks.select("connection_id").distinct().withColumn("is_own", F.lit(True)))
         buckets = self.pending.buckets_of(connections)
-        stored = self.pending.read(batch_id - 1, buckets)
-        own, others = (lookup_join(stored, connections, ["connection_id"], how) for how in ("left_semi", "left_anti"))
+        stored = lookup_join(self.pending.read(batch_id - 1, buckets), connections, ["connection_id"])
+        own, others = (stored.where(rows).drop("is_own") for rows in ("is_own", "is_own IS NULL"))
         located = materialize(locate_chunks(_resume(own, chunks)))
         lines = materialize(assemble_lines(located, keep=["chunk_base", "line_base", "first_new_line"]))
         line_no = F.col("line_base") + F.col("line_no")

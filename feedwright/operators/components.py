@@ -29,8 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.toDF("node", "parent")
     while True:
-        by_node = edges.mapInArrow(_merge_into_stars, _EDGES).repartition("node").sortWithinPartitions("node")
-        edges = materialize(by_node.mapInArrow(_merge_into_stars, _EDGES))
+        edges = materialize(merged_within_tasks(merged_within_tasks(edges).repartition("node")))
         if _is_settled(edges):
             return edges
         parents = edges.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("grandparent"))
@@ -38,6 +37,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = jumps.select("node", F.coalesce("grandparent", "via").alias("parent"))
 
 
+def merged_within_tasks(edges: DataFrame) -> DataFrame:
+    """Each partition's edges as stars, which do not depend on the order in which the edges arrive.
+
+    A task that is repeated after the loss of an executor must give the same rows: some readers have
+    its first output and others get its second, and parts of two different forests may not connect.
+    """
+    return edges.sortWithinPartitions("node", "parent").mapInArrow(_merge_into_stars, _EDGES)
+
+
 def smallest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
     """For each of the nodes 0 to ``n_nodes - 1``, the smallest that the edges connect it to."""
     root = np.arange(n_nodes)

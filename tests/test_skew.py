@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from feedwright.operators import components
 from feedwright.operators.scan import count_before, max_before, min_after, running, sum_after, sum_before
 from feedwright.operators.spread import explode_range, lookup_join
 from feedwright.sources.tables import read_tables
@@ -99,3 +100,13 @@ def test_ranges_are_expanded_exactly(spark):
 def test_one_long_range_is_shared_among_tasks(spark):
     one_range = table_of(spark, "low BIGINT, high BIGINT", [(1, 100_000)])
     assert largest_share_of_a_task(explode_range(one_range, "low", "high", "n", run_length=500)) < 0.4
+
+
+def test_a_repeated_task_merges_the_same_edges_in_any_order(spark, monkeypatch):
+    monkeypatch.setattr(components, "_EDGES_AT_ONCE", 50)
+    draw = random.Random(2)
+    edges = [(draw.randrange(200), draw.randrange(200)) for _ in range(300)]
+    tables = [table_of(spark, "node BIGINT, parent BIGINT", rows).coalesce(1) for rows in (edges, edges[::-1])]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        first, second = (rows_of(components.merged_within_tasks(table)) for table in tables)
+    assert first == second and first.total() > 200

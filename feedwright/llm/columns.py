@@ -17,6 +17,7 @@ from feedwright.storage import materialize
 BlockFunction = Callable[[pa.Array], Mapping[str, object]]
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_HASH_BITS = 64
 
 
 def in_small_batches(df: DataFrame) -> DataFrame:
@@ -97,6 +98,18 @@ def dense_vector(entries: DataFrame, size: int, dtype: type) -> np.ndarray:
     return vector
 
 
-def bounded_sample(rows: DataFrame, key: str, limit: int, seed: int = 0) -> DataFrame:
-    """At most ``limit`` rows, chosen by a hash of ``key``: the same in every run, and safe to broadcast."""
-    return materialize(rows.orderBy(F.xxhash64(key, F.lit(seed)), key).limit(limit))
+def bounded_sample(rows: DataFrame, key: str, limit: int, seed: int = 0, *, tier: Column | int = 0) -> DataFrame:
+    """At most ``limit`` rows, chosen by a hash of ``key``: the same in every run, and safe to broadcast.
+
+    Rows of a lower ``tier``, a small integer, are preferred. A plain top-k would send ``limit`` rows from
+    every partition to one task. So a histogram first shows how many bits the chosen hashes can have,
+    and only about twice the limit travel.
+    """
+    draw = F.xxhash64(key, F.lit(seed))
+    band = _HASH_BITS * tier + F.length(F.bin(draw.bitwiseXOR(-(1 << _HASH_BITS - 1))))
+    n_rows = 0
+    for last_band, n_in_band in sorted(rows.groupBy(band).count().collect()):
+        if (n_rows := n_rows + n_in_band) >= limit:
+            rows = rows.where(band <= last_band)
+            break
+    return materialize(rows.orderBy(band, draw, key).limit(limit))

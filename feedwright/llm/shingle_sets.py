@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.columns import in_small_batches
+from feedwright.llm.columns import bounded_sample, in_small_batches
 from feedwright.llm.words import Words, block_ranges, run_lengths, run_starts
 
 LEVEL_SHIFT = np.uint64(56)
@@ -122,7 +122,8 @@ def _sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[np.nd
 
 def _hot_shingles(summaries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     totals = summaries.select(F.inline("frequent")).groupBy("shingle").agg(F.sum("n_docs").alias("n_docs"))
-    hottest = totals.orderBy(F.desc("n_docs"), "shingle").limit(_MAX_HOT_SHINGLES).toArrow().sort_by("shingle")
+    commonest_first = -F.ceil(F.log2("n_docs"))
+    hottest = bounded_sample(totals, "shingle", _MAX_HOT_SHINGLES, tier=commonest_first).toArrow().sort_by("shingle")
     return hottest["shingle"].to_numpy().astype(np.uint64), _levels(hottest["n_docs"].to_numpy())
 
 

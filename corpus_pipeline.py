@@ -6,14 +6,19 @@ but the last return the columns that they were given. ``sf_dir`` is the folder o
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.llm import bpe, jaccard_join, mixing, pii, quality_rules
 from feedwright.llm.columns import with_word_count
 from feedwright.llm.queries import multilingual_vocabulary, trusted_ids
+from feedwright.session import get_session
 from feedwright.sources.tables import on_all_cores, table_path
-from feedwright.storage import scratch_dir
+from feedwright.storage import glob_paths, literal_path, scratch_dir
 
 _OWN = ("doc_id", "text", "source")
 
@@ -58,17 +63,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents, writing each one's result as Parquet to the shared folder."""
-    folder = scratch_dir(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the documents, writing each one's result as Parquet and reading it back.
+
+    Results go to ``<run_dir>/<stage>/attempt-<id>``, by default in a new part of the shared folder. A
+    ``run_dir`` belongs to one input. Give it again to resume: finished stages are not repeated, and
+    what an interrupted attempt left behind is never read.
+    """
+    run_dir = run_dir or scratch_dir(spark, "corpus")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        if markers := glob_paths(spark, f"{run_dir}/{name}", "attempt-*/_SUCCESS"):
+            attempt = markers[0].removesuffix("/_SUCCESS")
+        else:
+            attempt = f"{run_dir}/{name}/attempt-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(attempt)
+        docs = spark.read.parquet(literal_path(attempt))
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder of this run; give it again to resume")
+    args = parser.parse_args(argv)
+    tokens = run(get_session("corpus pipeline", args.master), args.data, args.output)
+    tokens.groupBy("source").agg(F.count("*").alias("n_rows"), F.sum("n_tokens").alias("n_tokens")).show()
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The columns that operators read, and the whole ``row``, where no added column can replace one."""
     return on_all_cores(docs).select(*_OWN, F.struct("*").alias("row"))
@@ -81,3 +104,7 @@ def _with_new_text(rows: DataFrame, docs: DataFrame) -> DataFrame:
         n_chars = F.when(F.col("text") != F.col("row.text"), F.length("text")).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
     return rows.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()

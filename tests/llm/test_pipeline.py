@@ -67,3 +67,34 @@ def test_an_empty_table_passes_through(spark, folder):
 def test_the_sample_documents_become_tokens(spark):
     tokens = corpus_pipeline.run(spark, data_dir("sf0.001"))
     assert tokens.count() > 100 and tokens.where("NOT round_trip_ok OR n_tokens = 0").isEmpty()
+
+
+def test_an_interrupted_run_goes_on_from_its_last_finished_stage(spark, folder, monkeypatch):
+    documents(spark, [(doc, prose(doc, 30)) for doc in range(10)]).write.parquet(f"{folder}/documents.parquet")
+    calls = []
+
+    def drop_odd(spark, docs, sf_dir):
+        calls.append("drop_odd")
+        return docs.where("doc_id % 2 = 0")
+
+    def crash_once(spark, docs, sf_dir):
+        calls.append("crash_once")
+        if calls.count("crash_once") == 1:
+            docs.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(leftovers)
+            raise ConnectionError
+        return docs.where("doc_id > 0")
+
+    run_dir = f"{folder}/run [1]"
+    leftovers = f"{run_dir}/second/attempt-0"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_odd), ("second", crash_once)])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, folder, run_dir)
+    for _ in range(2):
+        assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, run_dir).collect()) == [2, 4, 6, 8]
+    assert calls == ["drop_odd", "crash_once", "crash_once"]
+
+
+def test_a_run_over_no_documents_gives_no_tokens(spark, folder, capsys):
+    documents(spark, []).write.parquet(f"{folder}/documents.parquet")
+    corpus_pipeline.main(["--data", folder, "--output", f"{folder}/run"])
+    assert "n_tokens" in capsys.readouterr().out and corpus_pipeline.run(spark, folder, f"{folder}/run").isEmpty()

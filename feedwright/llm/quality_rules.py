@@ -20,6 +20,7 @@ from feedwright.llm.words import Words, hash_spans, mix
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
+MIN_LOG_RATIO = -0.25
 REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 
@@ -75,7 +76,7 @@ def fit_likelihood_ratio(
 
 
 def judge_quality(
-    docs: DataFrame, model: LikelihoodRatio, *, min_log_ratio: float = -0.25, text_col: str = "text"
+    docs: DataFrame, model: LikelihoodRatio, *, min_log_ratio: float = MIN_LOG_RATIO, text_col: str = "text"
 ) -> DataFrame:
     """Add the measures of every whole text, and the verdicts ``base_failed`` and ``kept``.
 

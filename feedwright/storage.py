@@ -102,11 +102,12 @@ class VersionedFolder:
     partition_by: Sequence[str] = ()
 
     def finished(self, among: Iterable[int] | None = None) -> dict[int, str]:
-        """The folder of each finished version; ``among`` spares listing a long history."""
-        numbers = "*" if among is None else "{" + ",".join(map(str, among)) + "}"
-        if numbers == "{}":
-            return {}
-        markers = glob_paths(self.spark, self.path, f"version={numbers}/attempt=*/_SUCCESS")
+        """The folder of each finished version; ``among`` spares listing a long history.
+
+        Hadoop opens alternatives that hold a slash one by one. For others it lists the whole folder.
+        """
+        patterns = [f"version={number}/attempt=*/_SUCCESS" for number in (["*"] if among is None else among)]
+        markers = glob_paths(self.spark, self.path, "{" + ",".join(patterns) + "}") if patterns else []
         folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
         return {int(folder.split("/")[-2].removeprefix("version=")): folder for folder in folders}
 
@@ -181,7 +182,8 @@ class UpsertTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before version ``before`` was applied."""
         end = self._changes.next_version() if before is None else before
-        snapshots = self._snapshots.finished()
+        last_due = end - end % self._snapshot_every - 1
+        snapshots = (last_due >= 0 and self._snapshots.finished([last_due])) or self._snapshots.finished()
         base = max((version for version in snapshots if version < end), default=-1)
         changes = self._changes.finished(range(base + 1, end))
         rows = self._changes.read_folders(changes.values())

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from feedwright import storage
 from feedwright.storage import UpsertTable, VersionedFolder, materialize, publish, scratch_dir, shared_dir, write_once
 from tests.support import plan_of, rows_of, table_of
 
@@ -111,3 +112,18 @@ def test_only_a_local_session_may_fall_back_on_a_temporary_folder():
     assert Path(shared_dir(session_on("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_dir(session_on("yarn", {}))
+
+
+def test_a_micro_batch_finds_its_state_without_listing_the_history(spark, tmp_path, monkeypatch):
+    schema, patterns, glob_paths = "key STRING, value BIGINT", [], storage.glob_paths
+    table = storage.UpsertTable(spark, str(tmp_path / "a [b] {c}"), schema, ["key"], snapshot_every=2)
+    for version in range(5):
+        table.upsert(table_of(spark, schema, [(f"key{version % 3}", version)]), version)
+
+    def recording(spark, folder, pattern):
+        patterns.append(pattern)
+        return glob_paths(spark, folder, pattern)
+
+    monkeypatch.setattr(storage, "glob_paths", recording)
+    assert sorted(table.read(before=5).collect()) == [("key0", 3), ("key1", 4), ("key2", 2)]
+    assert patterns == ["{version=3/attempt=*/_SUCCESS}", "{version=4/attempt=*/_SUCCESS}"]

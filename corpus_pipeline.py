@@ -63,14 +63,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the documents, writing each one's result as Parquet and reading it back.
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the documents, in a new part of the shared folder."""
+    return run_in(spark, sf_dir, scratch_dir(spark, "corpus"))
 
-    Results go to ``<run_dir>/<stage>/attempt-<id>``, by default in a new part of the shared folder. A
-    ``run_dir`` belongs to one input. Give it again to resume: finished stages are not repeated, and
+
+def run_in(spark: SparkSession, sf_dir: str, run_dir: str) -> DataFrame:
+    """Apply the stages, writing each one's result as Parquet to ``<run_dir>/<stage>`` and reading it back.
+
+    A ``run_dir`` belongs to one input. Give it again to resume: finished stages are not repeated, and
     what an interrupted attempt left behind is never read.
     """
-    run_dir = run_dir or scratch_dir(spark, "corpus")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         if markers := glob_paths(spark, f"{run_dir}/{name}", "attempt-*/_SUCCESS"):
@@ -88,7 +91,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
     parser.add_argument("--output", required=True, help="folder of this run; give it again to resume")
     args = parser.parse_args(argv)
-    tokens = run(get_session("corpus pipeline", args.master), args.data, args.output)
+    tokens = run_in(get_session("corpus pipeline", args.master), args.data, args.output)
     tokens.groupBy("source").agg(F.count("*").alias("n_rows"), F.sum("n_tokens").alias("n_tokens")).show()
 
 

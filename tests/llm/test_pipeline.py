@@ -88,13 +88,13 @@ def test_an_interrupted_run_goes_on_from_its_last_finished_stage(spark, folder,
     leftovers = f"{run_dir}/second/attempt-0"
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_odd), ("second", crash_once)])
     with pytest.raises(ConnectionError):
-        corpus_pipeline.run(spark, folder, run_dir)
+        corpus_pipeline.run_in(spark, folder, run_dir)
     for _ in range(2):
-        assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, run_dir).collect()) == [2, 4, 6, 8]
+        assert sorted(row.doc_id for row in corpus_pipeline.run_in(spark, folder, run_dir).collect()) == [2, 4, 6, 8]
     assert calls == ["drop_odd", "crash_once", "crash_once"]
 
 
 def test_a_run_over_no_documents_gives_no_tokens(spark, folder, capsys):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     corpus_pipeline.main(["--data", folder, "--output", f"{folder}/run"])
-    assert "n_tokens" in capsys.readouterr().out and corpus_pipeline.run(spark, folder, f"{folder}/run").isEmpty()
+    assert "n_tokens" in capsys.readouterr().out and corpus_pipeline.run_in(spark, folder, f"{folder}/run").isEmpty()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from feedwright.session import pin_machines_to_utc
+from feedwright.session import require_machines_on_utc
 
 # Characters that a CSV field cannot hold as they are, and how they are written.
 _CSV_ESCAPES = {"\n": "%0A", "\r": "%0D", "\0": "%00", "\ufeff": "%EF%BB%BF"}
@@ -74,7 +74,7 @@ JSON = FileFormat("json", {"timeZone": "UTC"})
 
 # An ORC timestamp is what the writing machine's clock shows, whatever the session's time zone. So it is
 # the same instant for every reader only if all machines go by UTC.
-ORC = FileFormat("orc", prepare=pin_machines_to_utc)
+ORC = FileFormat("orc", prepare=require_machines_on_utc)
 
 # With the escapes, no text can be mistaken for null and each record is one physical line, which
 # lets many tasks share one large file. Times are as in JSON.

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +29,24 @@ _SETTINGS = {
 
 
 def get_session(app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the running session or start one. Without ``master``, ``spark-submit`` decides."""
+    """Start a session under the library's defaults, with all machines on UTC, or return the running one.
+
+    A running session gets only the ``settings`` that are asked for. Without ``master``, ``spark-submit`` decides.
+    """
+    if _is_running():
+        return SparkSession.builder.config(map=dict(settings or {})).getOrCreate()
     builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    zones = spark._jvm.java.util.TimeZone
+    zones.setDefault(zones.getTimeZone("UTC"))
+    return spark
+
+
+def _is_running() -> bool:
+    try:
+        return SparkSession.active() is not None
+    except PySparkRuntimeError:
+        return False
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -50,18 +66,17 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * _BYTE_UNITS[unit]
 
 
-def pin_machines_to_utc(spark: SparkSession) -> None:
-    """Make the driver's JVM go by UTC, and check that the executors' do. The session's time zone stays."""
-    java = spark._jvm.java
-    utc = java.util.TimeZone.getTimeZone("UTC")
-    if not java.util.TimeZone.getDefault().hasSameRules(utc):
-        spark.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
-        java.util.TimeZone.setDefault(utc)
-    if not spark.sparkContext._jsc.sc().isLocal():
+def require_machines_on_utc(spark: SparkSession) -> None:
+    """Raise unless the JVMs that run tasks go by UTC, as ``get_session`` starts them. Nothing is changed."""
+    zones = spark._jvm.java.util.TimeZone
+    if spark.sparkContext._jsc.sc().isLocal():
+        found = [zones.getDefault().getID()]
+    else:
         own_zone = F.reflect(F.lit("java.time.ZoneId"), F.lit("systemDefault"))
-        for (zone,) in spark.range(spark.sparkContext.defaultParallelism).select(own_zone).distinct().collect():
-            if not java.util.TimeZone.getTimeZone(zone).hasSameRules(utc):
-                raise RuntimeError(f"executors go by {zone}; add -Duser.timezone=UTC to their Java options")
+        found = [zone for (zone,) in spark.range(spark.sparkContext.defaultParallelism).select(own_zone).collect()]
+    for zone in set(found):
+        if not zones.getTimeZone(zone).hasSameRules(zones.getTimeZone("UTC")):
+            raise RuntimeError(f"tasks run in the time zone {zone}; start their JVMs with -Duser.timezone=UTC")
 
 
 @contextmanager

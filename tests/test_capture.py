@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import csv
 import json
+import os
+import subprocess
+import sys
 import time
 from collections import Counter
 from datetime import UTC, datetime
@@ -62,16 +65,27 @@ def test_other_tools_can_read_the_files(spark, tmp_path):
 
 def test_orc_times_do_not_depend_on_the_zone_of_the_machine(spark, paths):
     skipped_in_new_york = datetime(2024, 3, 10, 2, 30, tzinfo=UTC)
+    land(Path(paths[0]), "feed_lines", [(1, "f", skipped_in_new_york, "x")])
+    command = [sys.executable, "-m", "feedwright", "--master", "local[1]", "capture", "--format", "orc", "--once"]
+    command += [f"--{name}={path}" for name, path in zip(("source", "output", "checkpoint"), paths)]
+    in_new_york = os.environ | {"TZ": "America/New_York"}
+    subprocess.run(command, cwd=Path(__file__).parents[1], env=in_new_york, check=True, timeout=300)
+    assert rows_of(read_files(spark, paths[1], RSVP_RECORD, "orc")) == Counter([(skipped_in_new_york, "x")])
+    assert orc_records(Path(paths[1])) == [(skipped_in_new_york, "x")]
+    assert spark.conf.get("spark.sql.session.timeZone") == AWKWARD_TIME_ZONE
+
+
+def test_orc_is_refused_in_a_jvm_that_is_not_on_utc_and_leaves_its_zone_alone(spark, paths):
     zones = spark._jvm.java.util.TimeZone
     own_zone = zones.getDefault()
-    land(Path(paths[0]), "feed_lines", [(1, "f", skipped_in_new_york, "x")])
+    land(Path(paths[0]), "feed_lines", [(1, "f", at(0), "x")])
     try:
-        zones.setDefault(zones.getTimeZone("America/New_York"))
-        finish(capture_lines(spark, *paths, "orc", available_now=True))
         zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
-        assert rows_of(read_files(spark, paths[1], RSVP_RECORD, "orc")) == Counter([(skipped_in_new_york, "x")])
-        assert orc_records(Path(paths[1])) == [(skipped_in_new_york, "x")]
-        assert spark.conf.get("spark.sql.session.timeZone") == AWKWARD_TIME_ZONE
+        with pytest.raises(RuntimeError, match="Asia/Tokyo"):
+            capture_lines(spark, *paths, "orc", available_now=True)
+        with pytest.raises(RuntimeError, match="Asia/Tokyo"):
+            read_files(spark, paths[1], RSVP_RECORD, "orc")
+        assert zones.getDefault().getID() == "Asia/Tokyo"
     finally:
         zones.setDefault(own_zone)
 

@@ -11,7 +11,7 @@ from feedwright.streaming.live import LiveCapture
 from feedwright.streaming.log import LatestOffsets
 from feedwright.streaming.monitors import StallAlerts
 from feedwright.streaming.sinks import read_files
-from tests.support import at, land, rows_of, run_until, session_settings
+from tests.support import at, land, rows_of, run_until
 
 
 @pytest.fixture
@@ -19,8 +19,7 @@ def run(spark, tmp_path):
     """Run a command line in which ``@`` stands for the test's folder."""
 
     def run_command(command: str) -> None:
-        with session_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
-            main([word.replace("@", f"{tmp_path}/") for word in command.split()])
+        main([word.replace("@", f"{tmp_path}/") for word in command.split()])
 
     return run_command
 

@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("node", "parent")
     while True:
         edges = materialize(merged_within_tasks(merged_within_tasks(edges).repartition("node")))
-        if _is_settled(edges):
+        if are_stars(edges):
             return edges
         parents = edges.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("grandparent"))
         jumps = lookup_join(edges.withColumnRenamed("parent", "via"), parents, ["via"])
@@ -57,7 +57,7 @@ def smallest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.
     return root
 
 
-def _is_settled(edges: DataFrame) -> bool:
+def are_stars(edges: DataFrame) -> bool:
     """Whether no node has two parents, and no parent has one."""
     roles = edges.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "id"))
     as_child, as_parent = F.count_if(F.col("is_parent") == 0), F.count_if(F.col("is_parent") == 1)

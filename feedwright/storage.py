@@ -26,6 +26,7 @@ from feedwright.session import default_settings, is_local
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 _SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_ABSURD_BYTES = 1 << 64
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -50,11 +51,18 @@ def materialize(df: DataFrame) -> DataFrame:
     The columns are aliased first. Otherwise they keep their identity, and Spark cannot always tell
     them from the originals when the result is joined back to its own input. A table that is kept
     already is returned as it is.
+
+    A checkpoint inherits its plan's estimated size, and a join multiplies estimates. In a loop of
+    self-joins their digits would double until planning stalls, so an absurd estimate is dropped.
     """
     shared_dir(df.sparkSession)
     if df._jdf.logicalPlan().nodeName() == "LogicalRDD" and df._jdf.logicalPlan().rdd().isCheckpointed():
         return df
-    return df.toDF(*df.columns).checkpoint()
+    kept = df.toDF(*df.columns).checkpoint()
+    plan, spark = kept._jdf.logicalPlan(), df.sparkSession
+    if plan.stats().sizeInBytes() < _ABSURD_BYTES:
+        return kept
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -73,6 +73,13 @@ def test_a_checkpoint_is_released_once_nothing_refers_to_it(spark):
     assert kept.count() == 3
 
 
+def test_size_estimates_do_not_explode_in_a_loop_of_self_joins(spark):
+    rows = spark.range(3)
+    for _ in range(9):
+        rows = materialize(rows.join(rows, "id"))
+    assert rows._jdf.logicalPlan().stats().sizeInBytes() < 1 << 64 and rows.count() == 3 and materialize(rows) is rows
+
+
 def test_upserts_are_merged_across_snapshots(spark, tmp_path):
     table, states = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=3), [{}]
     for version, changes in enumerate([{"a": 1, None: 1}, {"b": 2}, {"a": None}, {}, {None: 5}, {"b": 0}, {"c": 7}]):

@@ -11,9 +11,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm import bpe, jaccard_join, language_id, mixing, pii, quality_classifier, quality_rules, sharding
+from feedwright.llm import (
+    bpe,
+    jaccard_join,
+    language_id,
+    minhash,
+    mixing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    sharding,
+)
 from feedwright.llm.columns import with_word_count
+from feedwright.llm.conversations import repair_conversations, repair_report, repaired_turns
 from feedwright.llm.licenses import scan_licenses
+from feedwright.llm.periodic_runs import MIN_RUN_WORDS, find_periodic_runs
 from feedwright.llm.vector_search import quantised, top_k_inner_products
 from feedwright.session import get_session
 from feedwright.sources.tables import on_all_cores
@@ -47,6 +59,10 @@ def _parser() -> argparse.ArgumentParser:
     dedup = command("dedup", _dedup)
     dedup.add_argument("--shingle-words", type=int, default=jaccard_join.JaccardJoin.shingle_words)
     dedup.add_argument("--threshold", type=float, default=jaccard_join.JaccardJoin.threshold)
+    dedup.add_argument("--minhash", action="store_true", help="find candidates by MinHash instead of the exact join")
+
+    command("collapse", _collapse).add_argument("--min-words", type=int, default=MIN_RUN_WORDS)
+    command("repair", _repair).add_argument("--report", action="store_true", help="write faults and edits, not turns")
 
     command("redact", _redact).add_argument("--labelled", help="table with text and pii, to train the span model on")
     command("licenses", _licenses)
@@ -96,9 +112,21 @@ def _language(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
 
 def _dedup(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    if args.minhash:
+        return minhash.drop_near_duplicates(docs, minhash.MinHash(args.shingle_words, args.threshold))
     return jaccard_join.drop_near_duplicates(docs, jaccard_join.JaccardJoin(args.shingle_words, args.threshold))
 
 
+def _collapse(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Cut each stretch in which a text repeats itself down to its first period."""
+    return find_periodic_runs(docs, min_words=args.min_words).withColumn("text", F.col("collapsed")).drop("collapsed")
+
+
+def _repair(turns: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Make the roles of each conversation alternate, by the cheapest edits."""
+    return (repair_report if args.report else repaired_turns)(repair_conversations(turns))
+
+
 def _redact(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Replace personal data and secrets by placeholders."""
     if args.labelled:

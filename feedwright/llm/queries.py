@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.text import byte_length
 from feedwright.llm import bpe, jaccard_join, language_id, mixing, pii, quality_classifier, quality_rules, sharding
 from feedwright.llm.columns import with_word_count
+from feedwright.llm.minhash import MinHash, minhash_components
 from feedwright.llm.pii_patterns import PATTERN_KINDS
 from feedwright.llm.vector_search import quantised, top_k_inner_products
 from feedwright.sources.tables import on_all_cores, table_path
@@ -123,5 +124,10 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.jaccard_components(read_documents(spark, data_dir), join, count_links=True).drop("n_rows")
 
 
+def minhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its component, and whether it is the one kept, at 80 percent similarity of word pairs."""
+    return minhash_components(read_documents(spark, data_dir), MinHash(shingle_words=2, threshold=0.8)).drop("n_rows")
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds

@@ -14,16 +14,17 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scored QUALIFY rank <= 10
 """
 
-JACCARD_CLASSES = r"""
+# The documents that links lead to, given the words per shingle and the least similarity in percent.
+_REACH = r"""
 WITH RECURSIVE words AS (
   SELECT doc_id, regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
   ) AS words
   FROM documents
 ), shingles AS (
-  SELECT DISTINCT doc_id, unnest(
-    list_transform(range(1, greatest(len(words) - 3, 1) + 1), lambda i: array_to_string(words[i:i + 3], ' '))
-  ) AS shingle
+  SELECT DISTINCT doc_id, unnest(list_transform(
+    range(greatest(len(words) - {width} + 1, 1)), lambda i: array_to_string(words[i + 1:i + {width}], ' ')
+  )) AS shingle
   FROM words WHERE len(words) > 0
 ), sizes AS (
   SELECT doc_id, count(shingle) AS n_shingles FROM words LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -32,13 +33,20 @@ WITH RECURSIVE words AS (
   FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY ALL
 ), links AS (
   SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
-  WHERE 100 * n_common >= 85 * (a.n_shingles + b.n_shingles - n_common)
+  WHERE 100 * n_common >= {percent} * (a.n_shingles + b.n_shingles - n_common)
 ), reach(doc_id, reached) AS (
   SELECT doc_id, doc_id FROM sizes
   UNION
   SELECT reach.doc_id, other FROM reach JOIN links ON one = reached
-)
+)"""
+
+JACCARD_CLASSES = f"""{_REACH.format(width=4, percent=85)}
 SELECT doc_id, n_shingles, min(reached) AS component_id,
        (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+MINHASH_CLASSES = f"""{_REACH.format(width=2, percent=80)}
+SELECT doc_id, n_shingles, min(reached) AS component_id, min(reached) = doc_id AS kept
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
+"""

@@ -78,3 +78,10 @@ def test_a_search_is_written_once_and_never_over_an_earlier_result(spark, comman
     assert command("search", embeddings, *options).collect() == [(1, 1, 2, 2)]
     with pytest.raises(AnalysisException, match="already exists"):
         command("search", embeddings, *options)
+
+
+def test_runs_are_collapsed_and_conversations_repaired(spark, command):
+    assert command("collapse", numbered(spark, ["so " * 4 + "it is"]), "--min-words", 4).first().text == "so it is"
+    # The turn is made up.
+    turns = spark.sql("SELECT 1 AS conv_id, 0 AS turn, 'user' AS role, 'Hello?' AS text")
+    assert [row.role for row in sorted(command("repair", turns).collect())] == ["user", "assistant"]

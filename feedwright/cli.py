@@ -6,19 +6,24 @@ import argparse
 import inspect
 import math
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedwright.file_formats import FILE_FORMATS, JSON
 from feedwright.jobs.consumer import ConsumeCycle
+from feedwright.jobs.rollback import Rollback
+from feedwright.jobs.segments import SegmentedLog
 from feedwright.plans import alpha, archive, feeds, log, predictions, rsvps, streams
 from feedwright.session import get_session
 from feedwright.sources.formats import DEFAULT_ROWS_PER_SECOND
 from feedwright.sources.http import Listening, fetch_feeds
-from feedwright.sources.tables import read_tables, stream_table
+from feedwright.sources.receivers import Receiving
+from feedwright.sources.tables import read_table, read_tables, stream_table
 from feedwright.storage import scratch_dir
 from feedwright.streaming import capture
+from feedwright.streaming.catch_up import CatchUp
 from feedwright.streaming.dedup import FirstDeliveries
 from feedwright.streaming.framing import ChunkFramer
 from feedwright.streaming.generators import print_random_alpha
@@ -92,11 +97,12 @@ def _parser() -> argparse.ArgumentParser:
     responses.add_argument("--failures", required=True, help="folder for the report on failed responses")
 
     live = command("capture-live", _capture_live)
-    live.add_argument("--output", required=True, help="folder for records/, failures/ and landing/")
+    live.add_argument("--output", required=True, help="folder for heard/ and landing/")
     live.add_argument("--checkpoint", required=True, help="folder from which a restart resumes")
     live.add_argument("--seconds", type=float, default=math.inf, help="stop after this long")
     live.add_argument("--connections", type=int, default=Listening.connections, help="per task")
     live.add_argument("--max-failures", type=int, help="give an endpoint up after so many in a row")
+    live.add_argument("--twins", action="store_true", help="hear each endpoint twice, to outlive a lost executor")
 
     fetch = command("fetch", _fetch)
     fetch.add_argument("--output", required=True, help="new folder for the lines and failures as JSON")
@@ -117,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     console.add_argument("--len", type=int, default=5)
     console.add_argument("--rows-per-second", type=int, default=DEFAULT_ROWS_PER_SECOND)
     console.add_argument("--count", type=int, help="stop after this many records")
+    console.add_argument("--max-rows-per-batch", type=int, help="by default, ten seconds' worth")
 
     consume = command("consume", _consume)
     state = consume.add_mutually_exclusive_group(required=True)
@@ -124,6 +131,29 @@ def _parser() -> argparse.ArgumentParser:
     state.add_argument("--after", help="folder of the cycle whose log and positions to go on from")
     consume.add_argument("--output", required=True, help="folder of this cycle; give it again to resume")
 
+    catch_up = command("catch-up", _catch_up)
+    catch_up.add_argument("--data", required=True, help="folder with feed_log.parquet and feed_positions.parquet")
+    catch_up.add_argument("--output", required=True, help="folder for delivered/, positions/ and queue/")
+    catch_up.add_argument("--checkpoint", required=True, help="folder from which a restart resumes")
+    catch_up.add_argument("--max-entries-per-batch", type=int, required=True)
+
+    rollback = command("rollback", _rollback)
+    rollback.add_argument("--data", required=True, help="folder with the commits, the archive and the log")
+    rollback.add_argument("--to", type=_instant, required=True, help="such as 2024-03-05T00:00Z")
+    rollback.add_argument("--output", required=True, help="folder of this rollback; give it again to resume")
+
+    append = command("log-append", _log_append)
+    read = command("log-read", _log_read)
+    trim = command("log-trim", _log_trim)
+    for segments in (append, read, trim):
+        segments.add_argument("--store", required=True, help="folder of the segmented log")
+    append.add_argument("--rows", required=True, help="Parquet table of log rows")
+    read.add_argument("--feed", required=True)
+    read.add_argument("--after", type=int, help="the last offset that is not wanted")
+    read.add_argument("--through", type=int, required=True, help="the last offset that is wanted")
+    read.add_argument("--output", required=True, help="new folder for the rows as Parquet")
+    trim.add_argument("--positions", required=True, help="Parquet table with the columns feed and committed")
+
     query = command("query", _query)
     query.add_argument("name", choices=list(ready_made_queries()), metavar="name")
     query.add_argument("--data", required=True, help="folder with the tables")
@@ -133,6 +163,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _instant(text: str) -> datetime:
+    if (instant := datetime.fromisoformat(text)).tzinfo is None:
+        raise argparse.ArgumentTypeError("the time needs a zone, such as Z or +01:00")
+    return instant
+
+
 def _capture(spark: SparkSession, args: argparse.Namespace) -> list[StreamingQuery]:
     """Append stored feed lines, stamped with their arrival second, to a folder of files."""
     paths = (args.source, args.output, args.checkpoint)
@@ -156,7 +192,8 @@ def _capture_responses(spark: SparkSession, args: argparse.Namespace) -> Sequenc
 def _capture_live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Hold connections to endless HTTP feeds, and append their lines to JSON Lines files."""
     listening = Listening(max_failures=args.max_failures, connections=args.connections)
-    LiveCapture(spark, args.output, listening).run(_endpoints(spark, args), args.checkpoint, args.seconds)
+    live = LiveCapture(spark, args.output, listening, Receiving(twins=args.twins))
+    live.run(_endpoints(spark, args), args.checkpoint, args.seconds)
 
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -190,7 +227,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> list[StreamingQuer
 def _random_alpha(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a stream of timestamped random strings."""
     checkpoint = args.checkpoint or scratch_dir(spark, "random-alpha")
-    print_random_alpha(spark, checkpoint, args.len, args.rows_per_second, args.count)
+    print_random_alpha(spark, checkpoint, args.len, args.rows_per_second, args.count, None, args.max_rows_per_batch)
 
 
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -202,6 +239,36 @@ def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
     ConsumeCycle(spark, args.output).run(*tables).show()
 
 
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Deliver the log's backlog in micro-batches of bounded size, committing after each."""
+    tables = read_tables(spark, args.data, "feed_log", "feed_positions")
+    CatchUp(spark, args.output).run(*tables, args.checkpoint, args.max_entries_per_batch)
+
+
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the positions and the archive's manifest as of some time, and set the later files' lines aside."""
+    rollback = Rollback(spark, args.output, args.to)
+    rollback.run(*read_tables(spark, args.data, "feed_commits", "archive_manifest", "archive_lines"))
+    rollback.report(read_table(spark, args.data, "feed_log")).show()
+
+
+def _log_append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add rows to a segmented log, or start one."""
+    SegmentedLog(spark, args.store).append(spark.read.parquet(args.rows))
+
+
+def _log_read(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy one feed's range of offsets out of a segmented log."""
+    SegmentedLog(spark, args.store).read_range(args.feed, args.after, args.through).write.parquet(args.output)
+
+
+def _log_trim(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Trim the committed rows off a segmented log, and print the files that it no longer needs."""
+    store = SegmentedLog(spark, args.store)
+    store.retain(spark.read.parquet(args.positions), free=False)
+    print(*store.free(), sep="\n")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     result = ready_made_queries()[args.name](spark, args.data)

@@ -69,8 +69,8 @@ def _unescape(text: Column) -> Column:
 
 PARQUET = FileFormat("parquet")
 
-# Times are written in UTC, to the millisecond.
-JSON = FileFormat("json", {"timeZone": "UTC"})
+# Times are written in UTC, to the millisecond. By default, a text of 20 million characters would be read as null.
+JSON = FileFormat("json", {"timeZone": "UTC", "maxStringLen": str(2**31 - 1)})
 
 # An ORC timestamp is what the writing machine's clock shows, whatever the session's time zone. So it is
 # the same instant for every reader only if all machines go by UTC.

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from feedwright.functions.alphanumeric import counter_string
 from feedwright.functions.text import ascii_lower
 from feedwright.operators.spread import explode_range
-from feedwright.sources.formats import DEFAULT_ROWS_PER_SECOND, INTEGER_FORM, RANDOM_ALPHA, SCHEMAS
+from feedwright.sources.formats import DEFAULT_ROWS_PER_SECOND, RANDOM_ALPHA, SCHEMAS
+from feedwright.sources.options import INTEGER_FORM
 
 OK = "ok"
 

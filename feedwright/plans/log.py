@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.jobs import consumer
+from feedwright.jobs.rollback import Rollback
+from feedwright.jobs.segments import SegmentedLog
 from feedwright.operators import batches, chains, commits, log_audits, offsets
 from feedwright.sources.tables import read_table, read_tables
 from feedwright.storage import scratch_dir
+from feedwright.streaming.catch_up import CatchUp
+from feedwright.streaming.lifecycle import drain
 
 REWIND_POINTS = [datetime(2024, 3, day, tzinfo=UTC) for day in range(1, 9)]
+ROLLBACK_CUTOFF = datetime(2024, 3, 5, tzinfo=UTC)
+CATCH_UP_BATCHES = 8
 
 
 def assign_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +114,42 @@ def batch_tiling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_chain_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feed can be replayed by chaining its recorded micro-batches."""
     return chains.chain_reach(read_table(spark, data_dir, "feed_batches"))
+
+
+def log_segment_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log in segments, apply retention, and say what became of each segment."""
+    return _segmented_log(spark, data_dir).retain(read_table(spark, data_dir, "feed_positions"))
+
+
+def segment_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the records of each recorded micro-batch from a segmented log, opening only the files that hold some."""
+    return _segmented_log(spark, data_dir).read_ranges(read_table(spark, data_dir, "feed_batches"))
+
+
+def segment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a segmented log holds once its committed head is trimmed off."""
+    store = _segmented_log(spark, data_dir)
+    store.retain(read_table(spark, data_dir, "feed_positions"))
+    return store.read()
+
+
+def stream_log_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the whole backlog as a stream, an eighth of its entries per micro-batch."""
+    work = scratch_dir(spark, "catch-up")
+    job = CatchUp(spark, f"{work}/output")
+    if n_entries := job.queue.top_up(*read_tables(spark, data_dir, "feed_log", "feed_positions")):
+        drain(job.start(f"{work}/checkpoint", math.ceil(n_entries / CATCH_UP_BATCHES)))
+    return job.read()
+
+
+def feed_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll the positions and the archive back to the start of 5 March 2024, and say what the log can replay."""
+    rollback = Rollback(spark, scratch_dir(spark, "rollback"), ROLLBACK_CUTOFF)
+    rollback.run(*read_tables(spark, data_dir, "feed_commits", "archive_manifest", "archive_lines"))
+    return rollback.report(read_table(spark, data_dir, "feed_log"))
+
+
+def _segmented_log(spark: SparkSession, data_dir: str) -> SegmentedLog:
+    store = SegmentedLog(spark, scratch_dir(spark, "segments"))
+    store.append(read_table(spark, data_dir, "feed_log"))
+    return store

@@ -148,3 +148,34 @@ walk(feed, seq, hops) AS (
 SELECT feed, first_start, max(seq) AS reach_seq, first(hops ORDER BY seq DESC, hops) AS n_batches,
        max(seq) = last_end AS complete
 FROM walk JOIN extents USING (feed) GROUP BY feed, first_start, last_end"""
+
+LOG_SEGMENT_RETENTION = """
+SELECT feed, seq >> 8 AS segment_no,
+       CASE WHEN NOT bool_or(stays) THEN 'dropped' WHEN bool_and(stays) THEN 'kept' ELSE 'cut' END AS action,
+       count(*) FILTER (NOT stays) AS n_removed, count(*) FILTER (stays) AS n_rows,
+       min(seq) FILTER (stays) AS first_seq, max(seq) FILTER (stays) AS last_seq
+FROM (SELECT feed, seq, seq > coalesce(committed, -1) AS stays FROM feed_log LEFT JOIN feed_positions USING (feed))
+GROUP BY ALL"""
+
+SEGMENT_RANGE_READ = OFFSET_RANGE_READ
+
+SEGMENT_BACKLOG = TRIM_COMMITTED
+
+STREAM_LOG_CATCH_UP = f"""
+SELECT (entry_no - 1) // ((max(entry_no) OVER () + 7) // 8) AS batch_no, feed, seq, ts, payload
+FROM (SELECT *, dense_rank() OVER (ORDER BY feed, seq) AS entry_no FROM ({TRIM_COMMITTED}))"""
+
+FEED_ROLLBACK = """
+WITH ranges AS (
+  SELECT feed, greatest(max(seq), -1) AS from_seq,
+         greatest(max(seq) FILTER (committed_at <= TIMESTAMPTZ '2024-03-05 00:00:00+00'), -1) AS to_seq
+  FROM (FROM feed_commits UNION ALL BY NAME SELECT feed FROM archive_manifest) GROUP BY feed
+), withdrawn AS (
+  SELECT DISTINCT file_id, feed FROM archive_manifest WHERE listed_at > TIMESTAMPTZ '2024-03-05 00:00:00+00'
+), counted AS (
+  SELECT *, (SELECT count(*) FROM withdrawn w WHERE w.feed = r.feed) AS n_files,
+         (SELECT count(*) FROM withdrawn w JOIN archive_lines USING (file_id) WHERE w.feed = r.feed) AS n_lines,
+         (SELECT count(DISTINCT seq) FROM feed_log l WHERE l.feed = r.feed AND seq > to_seq AND seq <= from_seq)
+           AS n_replayable
+  FROM ranges r)
+SELECT *, try(from_seq - n_replayable - to_seq) AS n_missing FROM counted"""

@@ -6,9 +6,7 @@ know. Their offsets keep rising across restarts, and nothing runs on after the q
 
 from __future__ import annotations
 
-import logging
 import math
-import re
 import secrets
 import time
 from collections.abc import Iterator, Mapping
@@ -17,37 +15,42 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition, SimpleDataSourceStreamReader
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
 from feedwright import schemas
 from feedwright.functions import alphanumeric
 from feedwright.session import ship_with_tasks
-from feedwright.sources.http import NO_RECOVERY_WARNING, Listening, listen
+from feedwright.sources.options import FixedSchemaSource
+from feedwright.sources.rsvp_feed import RSVP_FEED, RsvpFeedSource
+from feedwright.sources.shared_folder import Bookmark, SharedFolder
+from feedwright.sources.subscriptions import serve_subscriptions
 
 ship_with_tasks(__name__, alphanumeric.__name__)
 
 RANDOM_ALPHA = "random_alpha"
-RSVP_FEED = "rsvp_feed"
 SCHEMAS = {RANDOM_ALPHA: schemas.ALPHA_RECORD, RSVP_FEED: schemas.RSVP_RECORD}
 
-# The form of a whole number in an option, and the greatest length of a random string.
-INTEGER_FORM = "[+-]?[0-9]+"
+# The greatest length of a random string.
 MAX_LENGTH = 2**31 - 1
 
 # The pace of the random source unless another is asked for: one record every 2 milliseconds.
 DEFAULT_ROWS_PER_SECOND = 500
 
 _CHARACTERS_AT_ONCE = 1 << 20
-_GATHER_SECONDS = 0.5
 
 
 def register_sources(spark: SparkSession) -> None:
     """Make both formats available in this session."""
-    for source in (RandomAlphaSource, RsvpFeedSource):
+    for source in (RandomAlphaSource, _with_receivers(spark)):
         spark.dataSource.register(source)
 
 
+def _with_receivers(spark: SparkSession) -> type[DataSource]:
+    """``rsvp_feed``, able to have this session start receivers for its ``urls``."""
+    return type(RsvpFeedSource.__name__, (RsvpFeedSource,), {"home": serve_subscriptions(spark)})
+
+
 def open_source(
     spark: SparkSession, source_format: str | None, options: Mapping[str, object], schema: object = None
 ) -> DataFrame:
@@ -56,7 +59,8 @@ def open_source(
     With plain ``readStream``, Spark lets a schema from the caller pass until the query starts.
     """
     source = check_definition(source_format, options, schema)
-    spark.dataSource.register(type(source))
+    subscribes = source.name() == RSVP_FEED and "urls" in source.options
+    spark.dataSource.register(_with_receivers(spark) if subscribes else type(source))
     defaults = {"numpartitions": spark.sparkContext.defaultParallelism}
     return spark.readStream.format(source.name()).options(**defaults | dict(source.options)).load()
 
@@ -72,42 +76,16 @@ def check_definition(source_format: str | None, options: Mapping[str, object], s
     return source
 
 
-class _FixedSchemaSource(DataSource):
-    """Spark asks a source for its schema only if the caller gave none, which is how this one can tell."""
-
-    columns: str
-    _asked_for_schema = False
-
-    def schema(self) -> str:
-        self._asked_for_schema = True
-        return self.columns
-
-    def _refuse_user_schema(self) -> None:
-        if not self._asked_for_schema:
-            raise ValueError(f"{self.name()} has a fixed schema and takes none from the caller")
-
-    def _integer(self, name: str, default: int | None, least: int = 0, greatest: int = 2**63 - 1) -> int | None:
-        text = self.options.get(name.lower())
-        if text is None:
-            return default
-        if not re.fullmatch(INTEGER_FORM, text) or not least <= int(text) <= greatest:
-            raise ValueError(f"option '{name}' must be a whole number from {least} to {greatest}, got {text!r}")
-        return int(text)
-
-    def _flag(self, name: str, default: bool) -> bool:
-        text = self.options.get(name.lower(), str(default)).lower()
-        if text not in ("true", "false"):
-            raise ValueError(f"option '{name}' must be true or false, got {text!r}")
-        return text == "true"
-
-
-class RandomAlphaSource(_FixedSchemaSource):
+class RandomAlphaSource(FixedSchemaSource):
     """Random strings of digits and letters, each with the second in which it was due.
 
     Options: ``len`` (required), ``rowsPerSecond``, ``seed``, ``numPartitions``, and ``startedAt``,
     the epoch millisecond of offset 0. Given that, ``numRows`` ends the stream and ``includeOffset``
     adds the column ``seq``. Use the same options when resuming from a checkpoint. Executors draw
     the strings, a whole Arrow batch at a time.
+
+    ``maxRowsPerBatch`` bounds every micro-batch, also the first after a long pause; the stream then
+    catches up without a gap. It needs ``bookmark``, a folder that belongs to the checkpoint from its start.
     """
 
     @classmethod
@@ -126,7 +104,11 @@ class RandomAlphaSource(_FixedSchemaSource):
             n_rows=self._integer("numRows", None),
             with_offset=self._flag("includeOffset", False),
             max_partitions=self._integer("numPartitions", 8, least=1),
+            max_rows_per_batch=self._integer("maxRowsPerBatch", None, least=1),
+            bookmark_uri=options.get("bookmark"),
         )
+        if reader.max_rows_per_batch is not None and reader.bookmark_uri is None:
+            raise ValueError("option 'maxRowsPerBatch' counts from the folder in option 'bookmark', which is missing")
         if reader.started_ms is None and (reader.n_rows is not None or reader.with_offset):
             raise ValueError("options 'numRows' and 'includeOffset' count from option 'startedAt', which is missing")
         self.columns = ("seq BIGINT, " if reader.with_offset else "") + SCHEMAS[RANDOM_ALPHA]
@@ -147,20 +129,26 @@ class _RandomAlphaReader(DataSourceStreamReader):
     n_rows: int | None
     with_offset: bool
     max_partitions: int
+    max_rows_per_batch: int | None
+    bookmark_uri: str | None
 
     def __post_init__(self) -> None:
         self._rows_at_once = _CHARACTERS_AT_ONCE // (self.length + 1) + 1
-        self._first = 0 if self.started_ms is not None else self._due()
-        self._latest = self._first
+        self._first = {"next": 0 if self.started_ms is not None else self._due()}
+        self._latest = self._first["next"]
+        self._bookmark = self.bookmark_uri and Bookmark(SharedFolder(self.bookmark_uri), self._first)
 
     def initialOffset(self) -> dict:
-        return {"next": self._first}
+        return self._bookmark.first if self._bookmark else self._first
 
     def latestOffset(self) -> dict:
-        self._latest = max(self._latest, self._due())
+        planned = self._bookmark.planned["next"] if self._bookmark else self._latest
+        self._latest = min(max(planned, self._due()), planned + (self.max_rows_per_batch or math.inf))
         return {"next": self._latest}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        if self._bookmark:
+            self._bookmark.move(start, end)
         offsets = range(start["next"], end["next"])
         size = max(math.ceil(len(offsets) / self.max_partitions), self._rows_at_once)
         return [InputPartition(offsets[first : first + size]) for first in range(0, max(len(offsets), 1), size)]
@@ -178,68 +166,3 @@ class _RandomAlphaReader(DataSourceStreamReader):
     def _due(self) -> int:
         due = max(time.time_ns() // 1_000_000 - (self.started_ms or 0), 0) * self.rows_per_second // 1000
         return due if self.n_rows is None else min(due, self.n_rows)
-
-
-class RsvpFeedSource(_FixedSchemaSource):
-    """The lines of a few live HTTP feeds, each with the second in which it was read.
-
-    Options: ``urls``, at most 64, separated by white space and required when the query starts;
-    ``timeoutSeconds``; ``maxFailures`` in a row, after which the query fails; and ``endless``, false
-    for small bodies that are read once, as one micro-batch. The connections stay open across
-    micro-batches, in the query's source process beside the driver. To receive on the executors, use
-    ``streaming.live.LiveCapture`` or ``sources.http.fetch_feeds``.
-    """
-
-    columns = SCHEMAS[RSVP_FEED]
-
-    @classmethod
-    def name(cls) -> str:
-        return RSVP_FEED
-
-    def __init__(self, options: Mapping[str, str]) -> None:
-        super().__init__(options)
-        logging.getLogger(__name__).warning(NO_RECOVERY_WARNING)
-        self._listening = Listening(
-            endless=self._flag("endless", True),
-            timeout_seconds=self._integer("timeoutSeconds", 30, least=1),
-            max_failures=self._integer("maxFailures", 8, least=1),
-        )
-
-    def simpleStreamReader(self, schema: StructType) -> SimpleDataSourceStreamReader:
-        self._refuse_user_schema()
-        urls = self.options.get("urls", "").split()
-        if not 1 <= len(urls) <= self._listening.connections:
-            raise ValueError(f"name 1 to {self._listening.connections} endpoints with option 'urls'")
-        return RsvpFeedReader(urls, self._listening)
-
-
-class RsvpFeedReader(SimpleDataSourceStreamReader):
-    """An offset is the number of lines so far. A read takes what was heard since the last one."""
-
-    def __init__(self, urls: list[str], listening: Listening) -> None:
-        self._endpoints, self._listening = [(url, url) for url in urls], listening
-        self._heard: Iterator[pa.RecordBatch] | None = None
-        self._fatal: str | None = None
-
-    def initialOffset(self) -> dict:
-        return {"lines": 0}
-
-    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
-        """The lines heard before an endpoint is given up are still delivered; the next read then fails."""
-        self._heard = self._heard or listen(self._endpoints, self._listening)
-        lines, deadline = [], time.monotonic() + (_GATHER_SECONDS if self._listening.endless else math.inf)
-        while not self._fatal and time.monotonic() < deadline and (batch := next(self._heard, None)) is not None:
-            for row in batch.to_pylist():
-                if row["error"] is None:
-                    lines.append((row["timestamp"], row["rsvp"]))
-                elif row["gave_up"]:
-                    self._fatal = f"gave up on {row['url']}: {row['error']}"
-                else:
-                    logging.getLogger(__name__).warning("%s failed: %s", row["url"], row["error"])
-        if self._fatal and not lines:
-            raise ConnectionError(self._fatal)
-        return iter(lines), {"lines": start["lines"] + len(lines)}
-
-    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
-        """Spark asks for this after a restart, when the lines of an unfinished micro-batch are gone."""
-        return iter(())

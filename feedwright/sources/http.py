@@ -1,17 +1,21 @@
 """Reading feeds over HTTP: framing, reconnecting and reporting, for many endpoints side by side.
 
-``listen`` is the one reader. It runs in executor tasks for ``fetch_feeds`` and for
-``streaming.live.LiveCapture``, and behind the format ``rsvp_feed``. It never closes a healthy
-connection until it is stopped, and every failed attempt becomes a row.
+``listen`` is the one reader. It runs in executor tasks, for ``fetch_feeds`` and for ``receivers``. It
+never closes a healthy connection until it is stopped, and every failed attempt becomes a row. A long
+line is passed on in numbered fragments while it is still unfinished, so the reader never holds it whole.
 """
 
 from __future__ import annotations
 
+import codecs
 import contextlib
-import queue
+import os
+import socket
+import stat
 import threading
 import time
 import urllib.request
+import zlib
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -22,28 +26,40 @@ from urllib.error import HTTPError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from feedwright.functions.line_bytes import cut_piece
 from feedwright.session import ship_with_tasks, shuffle_partitions
+from feedwright.storage import materialize
 
 ship_with_tasks(__name__)
 
-# A row is a line, or a failed attempt with its ``error`` and whether it was the endpoint's last.
-HEARD = "feed STRING, timestamp TIMESTAMP, rsvp STRING, url STRING, error STRING, gave_up BOOLEAN"
-NO_RECOVERY_WARNING = "A live feed cannot be recovered: lines sent while no connection is open are lost."
-
+# A row is a line or a fragment of one, or a failed attempt with its ``error`` and whether it was the
+# endpoint's last. ``connection`` is the nanosecond of the attempt, and ``fragment_no`` is null in a whole line.
+HEARD = (
+    "feed STRING, timestamp TIMESTAMP, url STRING, connection BIGINT, error STRING, gave_up BOOLEAN, "
+    "line_no BIGINT, fragment_no BIGINT, ends_line BOOLEAN, rsvp STRING"
+)
 HEARD_ARROW = pa.schema(
     {
         "feed": pa.string(),
         "timestamp": pa.timestamp("us", "UTC"),
-        "rsvp": pa.string(),
         "url": pa.string(),
+        "connection": pa.int64(),
         "error": pa.string(),
         "gave_up": pa.bool_(),
+        "line_no": pa.int64(),
+        "fragment_no": pa.int64(),
+        "ends_line": pa.bool_(),
+        "rsvp": pa.string(),
     }
 )
+NO_RECOVERY_WARNING = "A live feed cannot be recovered: lines sent while no connection is open are lost."
+
 _READ_BYTES = 64 << 10
 _BUFFERED_READS = 256
 _POLL_SECONDS = 0.05
+_HANG_UP_SECONDS = 1.0
 _MAX_DOUBLINGS = 6
 
 
@@ -59,6 +75,7 @@ class Listening:
     A task holds at most ``connections`` at once, each in a thread. ``opener`` has the signature of
     ``urllib.request.urlopen``; replace it to add authentication. The default also opens ``file:``
     URLs, so take endpoints only from those whom you trust. ``clock`` is asked after every read.
+    An unfinished line is passed on as a fragment whenever ``fragment_bytes`` of it have gathered.
     """
 
     endless: bool = True
@@ -66,6 +83,7 @@ class Listening:
     retry_seconds: float = 1.0
     max_failures: int | None = None
     connections: int = 64
+    fragment_bytes: int = 256 << 10
     opener: Callable[..., BinaryIO] = urllib.request.urlopen
     clock: Callable[[], float | None] = time.time
 
@@ -75,9 +93,10 @@ class Listening:
 
 
 def fetch_feeds(endpoints: DataFrame, listening: Listening) -> DataFrame:
-    """Read the finite body of each ``(feed, url)`` on the executors, as rows of ``HEARD``.
+    """Read the finite body of each ``(feed, url)`` on the executors, once, when this is called.
 
-    This is a batch job, so the rows of a task that is lost and run again appear once.
+    The rows are ``feed, timestamp, rsvp, url, error, gave_up``: whole lines, and failed attempts. This is
+    a batch job, so the rows of a task that is lost and run again appear once.
     """
     if listening.endless:
         raise ValueError("an endless feed never finishes a task; use streaming.live.LiveCapture")
@@ -87,7 +106,19 @@ def fetch_feeds(endpoints: DataFrame, listening: Listening) -> DataFrame:
             yield from (heard for heard in listen(endpoints_in(batch), listening) if heard.num_rows)
 
     spread = endpoints.select("feed", "url").repartition(shuffle_partitions(endpoints.sparkSession), "feed", "url")
-    return spread.mapInArrow(fetch, HEARD)
+    lines = join_fragments(materialize(spread.mapInArrow(fetch, HEARD)))
+    return lines.select("feed", "timestamp", "rsvp", "url", "error", "gave_up")
+
+
+def join_fragments(heard: DataFrame) -> DataFrame:
+    """Put the fragments of each finished line together, and drop those of torn lines. Only they are shuffled."""
+    fragments = heard.where(F.col("fragment_no").isNotNull()).groupBy("feed", "url", "connection", "line_no")
+    joined = fragments.agg(
+        F.max_by("timestamp", "fragment_no").alias("timestamp"),
+        F.bool_or("ends_line").alias("ends_line"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("fragment_no", "rsvp"))).rsvp, "").alias("rsvp"),
+    )
+    return heard.where(F.col("fragment_no").isNull()).unionByName(joined.where("ends_line"), allowMissingColumns=True)
 
 
 def endpoints_in(batch: pa.RecordBatch) -> list[tuple[str, str]]:
@@ -99,39 +130,93 @@ def listen(
 ) -> Iterator[pa.RecordBatch]:
     """Yield what has been heard from each ``(feed, url)``, or an empty batch, about 20 times a second.
 
-    It ends when all endpoints are done, or once ``should_stop``; all that was read by then is yielded.
-    The buffer is bounded: if the consumer falls behind, reading pauses and TCP slows the senders down.
+    It ends when all endpoints are done, or once ``should_stop``. The connections are then closed, even
+    silent ones, and all that was read is yielded. The buffer is bounded: if the consumer falls behind,
+    reading pauses and TCP slows the senders down.
     """
     if listening.endless and len(endpoints) > listening.connections:
         raise ValueError(f"{len(endpoints)} endless feeds cannot share {listening.connections} connections")
-    reads: queue.Queue[list[tuple] | Exception] = queue.Queue(_BUFFERED_READS)
-    waiting, stopped = list(reversed(endpoints)), threading.Event()
-
-    def offer(item: list[tuple] | Exception) -> None:
-        while not stopped.is_set():
-            with contextlib.suppress(queue.Full):
-                return reads.put(item, timeout=1)
+    inbox, waiting = _Inbox(), list(reversed(endpoints))
 
     def serve() -> None:
         try:
-            while not stopped.is_set() and (endpoint := _pop(waiting)):
-                for rows in _follow(*endpoint, listening, stopped):
-                    offer(rows)
+            while not inbox.stopped.is_set() and (endpoint := _pop(waiting)):
+                for rows in _follow(*endpoint, listening, inbox):
+                    inbox.put(rows)
         except Exception as error:
-            offer(error)
+            inbox.put(error)
 
     threads = [threading.Thread(target=serve, daemon=True) for _ in endpoints[: listening.connections]]
     try:
         for thread in threads:
             thread.start()
-        while not stopped.is_set():
-            if should_stop() or not any(thread.is_alive() for thread in threads):
-                stopped.set()
-            elif reads.qsize() < _BUFFERED_READS // 2:
-                time.sleep(_POLL_SECONDS)
-            yield _drain(reads)
+        while not should_stop() and any(thread.is_alive() for thread in threads):
+            yield inbox.take(_POLL_SECONDS)
     finally:
-        stopped.set()
+        inbox.stop()
+    deadline = time.monotonic() + _HANG_UP_SECONDS
+    for thread in threads:
+        thread.join(max(deadline - time.monotonic(), 0))
+    yield inbox.take(0)
+
+
+class _Inbox:
+    """What the reading threads share with their consumer: the rows so far, and the means to stop them."""
+
+    def __init__(self) -> None:
+        self.stopped, self._changed = threading.Event(), threading.Condition()
+        self._reads: list[list[tuple] | Exception] = []
+        self._sockets: set[socket.socket] = set()
+
+    def put(self, read: list[tuple] | Exception) -> None:
+        """A thread waits for room after it has handed its rows over, so a stop loses none."""
+        with self._changed:
+            self._reads.append(read)
+            if len(self._reads) == _BUFFERED_READS // 2:
+                self._changed.notify_all()
+            self._changed.wait_for(lambda: len(self._reads) < _BUFFERED_READS or self.stopped.is_set())
+
+    def take(self, seconds: float) -> pa.RecordBatch:
+        with self._changed:
+            self._changed.wait_for(lambda: len(self._reads) >= _BUFFERED_READS // 2, seconds)
+            reads, self._reads = self._reads, []
+            self._changed.notify_all()
+        rows = []
+        for read in reads:
+            if isinstance(read, Exception):
+                raise read
+            rows += read
+        return pa.record_batch([[row[place] for row in rows] for place in range(len(HEARD_ARROW))], schema=HEARD_ARROW)
+
+    def stop(self) -> None:
+        with self._changed:
+            self.stopped.set()
+            self._changed.notify_all()
+            for each in self._sockets:
+                with contextlib.suppress(OSError):
+                    each.shutdown(socket.SHUT_RDWR)
+
+    @contextlib.contextmanager
+    def interruptible(self, response: BinaryIO) -> Iterator[None]:
+        """Let ``stop`` shut a response's socket down. Closing the response would wait for the read in progress."""
+        own = _socket_of(response)
+        if own is None:
+            yield
+            return
+        with self._changed:
+            self._sockets.add(own)
+        try:
+            yield
+        finally:
+            with self._changed, own:
+                self._sockets.remove(own)
+
+
+def _socket_of(response: BinaryIO) -> socket.socket | None:
+    with contextlib.suppress(AttributeError, OSError):
+        if stat.S_ISSOCK(os.fstat(response.fileno()).st_mode):
+            return socket.socket(fileno=os.dup(response.fileno()))
+    return None
 
 
 def _pop(waiting: list[tuple[str, str]]) -> tuple[str, str] | None:
@@ -140,72 +225,88 @@ def _pop(waiting: list[tuple[str, str]]) -> tuple[str, str] | None:
     return None
 
 
-def _drain(reads: queue.Queue) -> pa.RecordBatch:
-    rows = []
-    for item in (reads.get() for _ in range(reads.qsize())):
-        if isinstance(item, Exception):
-            raise item
-        rows += item
-    return pa.record_batch([[row[place] for row in rows] for place in range(len(HEARD_ARROW))], schema=HEARD_ARROW)
-
-
-def _follow(feed: str, url: str, listening: Listening, stopped: threading.Event) -> Iterator[list[tuple]]:
+def _follow(feed: str, url: str, listening: Listening, inbox: _Inbox) -> Iterator[list[tuple]]:
     """One endpoint's rows, over as many connections as it takes."""
-    failures, heard_before = 0, array("q")
-    while not stopped.is_set():
+    failures, heard_before = 0, None if listening.endless else array("I")
+    while not inbox.stopped.is_set():
+        connection = time.time_ns()
         try:
-            reads = _read_lines(url, listening, stopped)
-            for second, lines in reads if listening.endless else _beyond(heard_before, reads):
-                failures = 0
-                yield [(feed, second, line.decode(errors="replace"), None, None, None) for line in lines]
+            for second, texts in _read_body(url, listening, inbox, body := _Body(listening, heard_before)):
+                failures = 0 if body.has_new_line else failures
+                yield [(feed, second, url, connection, None, None, *text) for text in texts]
             if not listening.endless:
                 return
         except (OSError, HTTPException, ValueError) as error:
+            if inbox.stopped.is_set():
+                return
             failures += 1
             gave_up = failures == listening.max_failures or getattr(error, "code", None) == HTTPStatus.GONE
-            yield [(feed, _second(listening), None, url, f"{type(error).__name__}: {error}", gave_up)]
+            message = f"{type(error).__name__}: {error}"
+            yield [(feed, _second(listening), url, connection, message, gave_up, None, None, None, None)]
             if gave_up:
                 return
-        stopped.wait(listening.retry_seconds * 2 ** min(max(failures - 1, 0), _MAX_DOUBLINGS))
-
+        inbox.stopped.wait(listening.retry_seconds * 2 ** min(max(failures - 1, 0), _MAX_DOUBLINGS))
 
-def _beyond(heard: array, reads: Iterator[tuple[int | None, list[bytes]]]) -> Iterator[tuple[int | None, list[bytes]]]:
-    """Leave out the leading lines whose hashes ``heard`` has in the same places, and note the others."""
-    place = 0
-    for second, lines in reads:
-        n_known = 0
-        while n_known < len(lines) and place + n_known < len(heard) and heard[place + n_known] == hash(lines[n_known]):
-            n_known += 1
-        if n_known < len(lines):
-            heard[place + n_known :] = array("q", map(hash, lines[n_known:]))
-            yield second, lines[n_known:]
-        place += len(lines)
 
-
-def _read_lines(url: str, listening: Listening, stopped: threading.Event) -> Iterator[tuple[int | None, list[bytes]]]:
-    """The lines that each read of a response completes. An error page or a torn line is never yielded.
-
-    A CR ends its line at once, so the line is not lost if the connection breaks before an LF.
-    """
-    with listening.opener(url, timeout=listening.timeout_seconds) as response:
-        status = getattr(response, "status", None)
+def _read_body(url: str, listening: Listening, inbox: _Inbox, body: _Body) -> Iterator[tuple[int | None, list[tuple]]]:
+    """The second of each read of a response, and what it yields. An error page or a torn line is never finished."""
+    with listening.opener(url, timeout=listening.timeout_seconds) as response, inbox.interruptible(response):
+        status, second = getattr(response, "status", None), None
         if status is not None and not 200 <= status <= 299:
             raise HTTPError(url, status, "no success", None, None)
-        unfinished, after_cr, second = [], False, None
-        while data := response.read1(_READ_BYTES):
-            second, fresh = _second(listening), data.removeprefix(b"\n") if after_cr else data
-            *lines, tail = fresh.replace(b"\r\n", b"\n").replace(b"\r", b"\n").split(b"\n")
-            after_cr = data.endswith(b"\r")
-            if lines:
-                lines[0], unfinished = b"".join([*unfinished, lines[0]]), []
-                yield second, lines
-            unfinished.append(tail)
-            if stopped.is_set():
-                return
+        while not inbox.stopped.is_set() and (data := response.read1(_READ_BYTES)):
+            second = _second(listening)
+            if texts := body.add(data):
+                yield second, texts
+        if inbox.stopped.is_set():
+            return
         if getattr(response, "length", None):
             raise HTTPException("the body ended before its announced length")
-        if last := b"".join(unfinished):
-            yield second, [last]
+        if texts := body.end():
+            yield second, texts
+
+
+class _Body:
+    """Turns the bytes of one response into ``(line_no, fragment_no, ends_line, text)``.
+
+    ``heard_before`` has a checksum for each line of a finite body that earlier attempts gave. The leading
+    lines that match it are left out; if one was passed on in fragments, it is never finished.
+    """
+
+    def __init__(self, listening: Listening, heard_before: array | None) -> None:
+        self.has_new_line = False
+        self._fragment_bytes, self._heard = listening.fragment_bytes, heard_before
+        self._unfinished, self._after_cr = bytearray(), False
+        self._line_no = self._n_fragments = self._checksum = 0
+        self._decoder = codecs.getincrementaldecoder("utf-8")("replace")
+
+    def add(self, data: bytes) -> list[tuple]:
+        lines, tail, self._after_cr = cut_piece(data, self._after_cr)
+        if lines:
+            lines[0], self._unfinished = self._unfinished + lines[0], bytearray()
+        texts = [text for line in lines if (text := self._finish(line))]
+        self._unfinished += tail
+        if len(self._unfinished) >= self._fragment_bytes:
+            texts.append((self._line_no, self._n_fragments, False, self._decoder.decode(self._unfinished)))
+            self._checksum = zlib.crc32(self._unfinished, self._checksum)
+            self._n_fragments, self._unfinished = self._n_fragments + 1, bytearray()
+        return texts
+
+    def end(self) -> list[tuple]:
+        """At an orderly end, a last line needs no terminator."""
+        return self.add(b"\n") if self._unfinished or self._n_fragments else []
+
+    def _finish(self, rest: bytes) -> tuple | None:
+        line_no, fragment_no, checksum = self._line_no, self._n_fragments or None, self._checksum
+        text = self._decoder.decode(rest, final=True) if fragment_no else rest.decode(errors="replace")
+        self._line_no, self._n_fragments, self._checksum = line_no + 1, 0, 0
+        if self._heard is not None:
+            checksum = zlib.crc32(rest, checksum)
+            if line_no < len(self._heard) and self._heard[line_no] == checksum:
+                return None
+            self._heard[line_no:] = array("I", [checksum])
+        self.has_new_line = True
+        return line_no, fragment_no, True, text
 
 
 def _second(listening: Listening) -> int | None:

@@ -9,12 +9,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -77,6 +75,12 @@ def file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, so that code outside the JVM finds the same place."""
+    system, hadoop_path = file_system(spark, path)
+    return system.makeQualified(hadoop_path).toUri().toString()
+
+
 def holds_files(spark: SparkSession, folder: str) -> bool:
     system, hadoop_path = file_system(spark, folder)
     return system.exists(hadoop_path) and system.listFiles(hadoop_path, True).hasNext()
@@ -205,45 +209,6 @@ class UpsertTable:
         return rows.groupBy(*self._keys).agg(newest).select(*self._keys, "_values.*").select(*columns)
 
 
-class BucketedTable:
-    """A table of which each version replaces the rows of some keys, and reads only their hash buckets.
-
-    A version holds the buckets that it touched, and an index of where every bucket was last written.
-    Give a path the same ``n_buckets`` for all its life.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, n_buckets: int) -> None:
-        self._rows = VersionedFolder(spark, f"{path}/rows", f"{schema}, bucket INT", partition_by=["bucket"])
-        self._index = VersionedFolder(spark, f"{path}/index", "bucket INT, written_in BIGINT")
-        self._bucket = F.pmod(F.hash(key), F.lit(n_buckets))
-        self._latest: tuple[int, dict[int, int]] = (-1, {})
-
-    def buckets_of(self, rows: DataFrame) -> set[int]:
-        return {bucket for (bucket,) in rows.select(self._bucket).distinct().collect()}
-
-    def read(self, version: int, buckets: set[int] | None = None) -> DataFrame:
-        """All rows of ``version``, or those of some ``buckets``."""
-        wanted = defaultdict(list)
-        for bucket, written_in in self._places(version).items():
-            if buckets is None or bucket in buckets:
-                wanted[written_in].append(str(bucket))
-        folders = []
-        for written_in, folder in self._rows.finished(wanted).items():
-            folders += glob_paths(self._rows.spark, folder, "bucket={" + ",".join(wanted[written_in]) + "}")
-        return self._rows.read_folders(folders).drop("version", "bucket")
-
-    def replace(self, buckets: set[int], rows: DataFrame, version: int) -> None:
-        """Make ``version`` of the one before it, with ``rows`` in place of all that ``buckets`` held."""
-        self._rows.write(rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket"), version)
-        places = self._places(version - 1) | dict.fromkeys(buckets, version)
-        index = pa.table({"bucket": pa.array(places, pa.int32()), "written_in": pa.array(places.values(), pa.int64())})
-        self._index.write(self._index.spark.createDataFrame(index).coalesce(1), version)
-        self._latest = (version, places)
-
-    def _places(self, version: int) -> dict[int, int]:
-        return self._latest[1] if self._latest[0] == version else dict(self._index.read([version]).collect())
-
-
 def publish(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: FileFormat = PARQUET
 ) -> DataFrame:

@@ -2,82 +2,113 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
+from feedwright.functions.line_bytes import cut_piece
 from feedwright.functions.text import decode_utf8
-from feedwright.operators.framing import assemble_lines, locate_chunks
-from feedwright.operators.spread import lookup_join
-from feedwright.storage import BucketedTable, VersionedFolder, materialize
-from feedwright.streaming.lifecycle import for_each_batch
+from feedwright.session import ship_with_tasks
+from feedwright.streaming.sinks import read_files, to_files
+
+ship_with_tasks(__name__)
 
-_PENDING = "connection_id BIGINT, chunk_no BIGINT, received_at TIMESTAMP, chunk BINARY, next_line_no BIGINT"
+_CURSOR = "next_chunk_no BIGINT, next_line_no BIGINT, tail BINARY, after_cr BOOLEAN, n_early BIGINT, n_parts BIGINT"
+_MAX_TAIL_BYTES = 64 << 10
+_BYTES_AT_ONCE = 4 << 20
 
 
 class ChunkFramer:
     """Appends each line to a folder once, as soon as its terminator and all earlier bytes are there.
 
-    What cannot be emitted yet is kept as rows of the table ``pending``, so it is spread over the
-    cluster however much one connection has waiting. These rows are the chunks that came too early
-    and one *cursor* per connection. A cursor stands in for all chunks used so far: it bears the
-    number of the last one, the bytes of the unfinished line, and ``next_line_no``.
-
-    A micro-batch frames only its own connections, and reads and writes only their buckets of that
-    table. Choose ``n_buckets`` well above the number of connections that are open at a time.
+    What cannot be emitted yet is in Spark's keyed state, per connection: a ``cursor``, a map of the
+    chunks that came ``early``, and the first ``parts`` of a long unfinished line. A micro-batch reads and
+    writes only the entries that its own chunks concern. A task holds a few megabytes and one line at a
+    time, however much a connection brings or has waiting.
     """
 
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 32) -> None:
-        self._lines = VersionedFolder(spark, f"{path}/lines", "connection_id BIGINT, line_no BIGINT, rsvp STRING")
-        self.pending = BucketedTable(spark, f"{path}/pending", _PENDING, "connection_id", n_buckets)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._lines = spark, f"{path}/lines"
 
     def start(self, chunks: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-        return for_each_batch(chunks, self.apply, self._lines.path, checkpoint, available_now)
-
-    def apply(self, chunks: DataFrame, batch_id: int) -> None:
-        connections = materialize(chunks.select("connection_id").distinct().withColumn("is_own", F.lit(True)))
-        buckets = self.pending.buckets_of(connections)
-        stored = lookup_join(self.pending.read(batch_id - 1, buckets), connections, ["connection_id"])
-        own, others = (stored.where(rows).drop("is_own") for rows in ("is_own", "is_own IS NULL"))
-        located = materialize(locate_chunks(_resume(own, chunks)))
-        lines = materialize(assemble_lines(located, keep=["chunk_base", "line_base", "first_new_line"]))
-        line_no = F.col("line_base") + F.col("line_no")
-        finished = lines.where(F.col("terminated") & (line_no >= F.col("first_new_line")))
-        self._lines.write(finished.withColumns({"line_no": line_no, "rsvp": decode_utf8(F.col("data"))}), batch_id)
-
-        cursors = lines.where(~F.col("terminated")).select(
-            "connection_id",
-            (F.col("chunk_base") + F.col("last_chunk_no")).alias("chunk_no"),
-            "received_at",
-            F.when(F.col("ends_in_cr"), F.lit(b"\r")).otherwise(F.col("data")).alias("chunk"),
-            line_no.alias("next_line_no"),
+        data = F.coalesce("chunk", F.lit(b"")).alias("chunk")
+        connections = chunks.where(F.col("chunk_no") >= 0).select("connection_id", "chunk_no", data)
+        framed = connections.groupBy("connection_id").transformWithStateInPandas(
+            _Framing(), "connection_id BIGINT, line_no BIGINT, rsvp BINARY", "append", "none"
         )
-        early = located.where(~F.col("in_body")).withColumn("chunk_no", F.col("chunk_base") + F.col("chunk_no"))
-        waiting = cursors.unionByName(early, allowMissingColumns=True).select(*others.columns)
-        self.pending.replace(buckets, waiting.unionByName(others), batch_id)
+        lines = framed.withColumn("rsvp", decode_utf8(F.col("rsvp")))
+        return to_files(lines, self._lines, checkpoint, "parquet", available_now)
 
     def read(self) -> DataFrame:
         """The lines so far."""
-        return self._lines.read()
-
-
-def _resume(pending: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The unused chunks, numbered so that each connection's cursor is chunk 0 of a new body.
-
-    If the bytes so far ended in CR, the cursor holds that CR, so that a following LF is recognised
-    as part of it. The line that this CR ends was emitted before, and lies below ``first_new_line``.
-    """
-    is_cursor = F.col("next_line_no").isNotNull()
-    bases = pending.where(is_cursor).select(
-        "connection_id",
-        F.col("chunk_no").alias("chunk_base"),
-        (F.col("next_line_no") - (F.col("chunk") == F.lit(b"\r")).cast("int")).alias("line_base"),
-        F.col("next_line_no").alias("first_new_line"),
-    )
-    both = pending.unionByName(chunks.drop("feed"), allowMissingColumns=True)
-    return (
-        lookup_join(both, bases, ["connection_id"])
-        .where(is_cursor | (F.col("chunk_no") > F.coalesce("chunk_base", F.lit(-1))))
-        .fillna(0, ["chunk_base", "line_base", "first_new_line"])
-        .withColumn("chunk_no", F.col("chunk_no") - F.col("chunk_base"))
-    )
+        return read_files(self._spark, self._lines, "connection_id BIGINT, line_no BIGINT, rsvp STRING", "parquet")
+
+    def cursors(self, checkpoint: str) -> DataFrame:
+        """Per connection the chunk and line that come next, the end of its unfinished line, and what waits."""
+        state = self._spark.read.format("statestore").option("stateVarName", "cursor").load(checkpoint)
+        return state.select("key.connection_id", "value.*")
+
+
+@dataclass
+class _Cursor:
+    next_chunk_no: int = 0
+    next_line_no: int = 0
+    tail: bytes = b""
+    after_cr: bool = False
+    n_early: int = 0
+    n_parts: int = 0
+
+
+class _Framing(StatefulProcessor):
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._cursor = handle.getValueState("cursor", _CURSOR)
+        self._early = handle.getMapState("early", "chunk_no BIGINT", "chunk BINARY")
+        self._parts = handle.getMapState("parts", "part_no BIGINT", "part BINARY")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        cursor = _Cursor(*self._cursor.get() or ())
+        for chunks in rows:
+            unused = chunks[chunks["chunk_no"] >= cursor.next_chunk_no]
+            arrived = dict(zip(unused["chunk_no"].tolist(), unused["chunk"].tolist()))
+            while pieces := self._take_next(cursor, arrived):
+                if lines := self._cut(cursor, b"".join(pieces)):
+                    numbers = range(cursor.next_line_no - len(lines), cursor.next_line_no)
+                    yield pd.DataFrame({"connection_id": key[0], "line_no": numbers, "rsvp": lines})
+            may_be_copy = cursor.n_early > 0
+            for number, chunk in arrived.items():
+                if not (may_be_copy and self._early.containsKey((number,))):
+                    self._early.updateValue((number,), (chunk,))
+                    cursor.n_early += 1
+        self._cursor.update(astuple(cursor))
+
+    def _take_next(self, cursor: _Cursor, arrived: dict[int, bytes]) -> list[bytes]:
+        """A bounded run of the chunks that are due, out of the state or out of ``arrived``."""
+        pieces, n_bytes = [], 0
+        while n_bytes < _BYTES_AT_ONCE:
+            piece = arrived.pop(cursor.next_chunk_no, None)
+            if cursor.n_early and (stored := self._early.getValue((cursor.next_chunk_no,))):
+                self._early.removeKey((cursor.next_chunk_no,))
+                piece, cursor.n_early = stored[0], cursor.n_early - 1
+            if piece is None:
+                break
+            pieces.append(piece)
+            cursor.next_chunk_no, n_bytes = cursor.next_chunk_no + 1, n_bytes + len(piece) + 1
+        return pieces
+
+    def _cut(self, cursor: _Cursor, data: bytes) -> list[bytes]:
+        """The lines that ``data`` finishes. A long tail is set aside, so that it is not written again and again."""
+        lines, tail, cursor.after_cr = cut_piece(data, cursor.after_cr)
+        if lines:
+            parts = [self._parts.getValue((number,))[0] for number in range(cursor.n_parts)]
+            if parts:
+                self._parts.clear()
+            lines[0], cursor.tail, cursor.n_parts = b"".join([*parts, cursor.tail, lines[0]]), b"", 0
+        cursor.tail, cursor.next_line_no = bytes(cursor.tail) + tail, cursor.next_line_no + len(lines)
+        if len(cursor.tail) > _MAX_TAIL_BYTES:
+            self._parts.updateValue((cursor.n_parts,), (cursor.tail,))
+            cursor.tail, cursor.n_parts = b"", cursor.n_parts + 1
+        return lines

@@ -16,7 +16,7 @@ from feedwright.operators.specs import generate_records, offsets_of_part, runnab
 from feedwright.schemas import ALPHA_RECORD
 from feedwright.sources.formats import DEFAULT_ROWS_PER_SECOND, RANDOM_ALPHA, open_source
 from feedwright.sources.random_alpha import random_alpha
-from feedwright.storage import VersionedFolder, write_once
+from feedwright.storage import VersionedFolder, full_uri, write_once
 from feedwright.streaming.lifecycle import finish, for_each_batch
 from feedwright.streaming.sinks import to_console, to_files
 
@@ -31,6 +31,7 @@ _LIMITS = (
     "failed_per_second BIGINT, failed_batch_seconds DOUBLE, n_trials INT"
 )
 _POLL_SECONDS = 0.05
+_CATCH_UP_SECONDS = 10
 
 
 def print_random_alpha(
@@ -40,15 +41,19 @@ def print_random_alpha(
     rows_per_second: int = DEFAULT_ROWS_PER_SECOND,
     count: int | None = None,
     record: VersionedFolder | None = None,
+    max_rows_per_batch: int | None = None,
 ) -> None:
     """Print the random source's schema and micro-batches, until interrupted or ``count`` records are out.
 
     The source's start time and seed are kept with the checkpoint, so a restart goes on at the next
-    offset. ``record``, with schema ``NUMBERED_ALPHA_RECORD``, receives every record in full.
+    offset, in micro-batches of at most ``max_rows_per_batch``; by default, ten seconds' worth. ``record``,
+    with schema ``NUMBERED_ALPHA_RECORD``, receives every record in full.
     """
     now = spark.range(1).select(F.unix_millis(F.current_timestamp()).alias("started_ms"))
     started_ms = write_once(now, f"{checkpoint}/clock").first()["started_ms"]
     options = {"len": length, "rowsPerSecond": rows_per_second, "numRows": count, "includeOffset": True}
+    options["maxRowsPerBatch"] = max_rows_per_batch or _CATCH_UP_SECONDS * rows_per_second
+    options["bookmark"] = full_uri(spark, f"{checkpoint}/bookmark")
     stream = open_source(spark, RANDOM_ALPHA, options | {"startedAt": started_ms, "seed": started_ms})
     stream.printSchema()
     last_due = math.inf if count is None else (started_ms + 1) / 1000 + count / rows_per_second

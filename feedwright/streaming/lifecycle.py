@@ -81,3 +81,16 @@ def finish(*queries: StreamingQuery, drain_at: float = math.inf) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def drain(query: StreamingQuery) -> None:
+    """Let a query commit all that has arrived, and stop it. It is an error if the query ends before that.
+
+    A source that is written in Python needs this: with ``available_now`` it gets only one micro-batch.
+    """
+    try:
+        query.processAllAvailable()
+        if not query.isActive:
+            raise query.exception() or RuntimeError("the query was stopped before it had committed everything")
+    finally:
+        query.stop()

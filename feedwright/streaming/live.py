@@ -1,156 +1,95 @@
 """Capture endless HTTP feeds without a gap.
 
-A task of a micro-batch has to end, and would take its connections with it. So receiving and committing
-are two jobs. Long-running tasks hold the connections and roll what they hear into a shared landing
-folder, and a file stream commits those files exactly once. No micro-batch touches a connection.
+``Receivers`` hold the connections and land what they hear. One stream of the format ``rsvp_feed`` appends
+that to the output exactly once, and the receivers then free it. No micro-batch touches a connection.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-import re
+import threading
 import time
-import uuid
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor, wait
 
-import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedwright.operators.scan import count_before, running
-from feedwright.session import ship_with_tasks
-from feedwright.sources.http import HEARD, NO_RECOVERY_WARNING, Listening, endpoints_in, listen
-from feedwright.storage import file_system, literal_path
-from feedwright.streaming.lifecycle import finish
+from feedwright.schemas import refuse_user_schema
+from feedwright.sources.formats import RSVP_FEED, open_source
+from feedwright.sources.http import Listening
+from feedwright.sources.receivers import Receivers, Receiving
+from feedwright.sources.shared_folder import SharedFolder
+from feedwright.storage import full_uri
+from feedwright.streaming.lifecycle import drain
 from feedwright.streaming.sinks import read_files, to_files
+from feedwright.streaming.twins import merge_twins
 
-ship_with_tasks(__name__)
-
-LIVE_RECORD = "feed STRING, timestamp TIMESTAMP, rsvp STRING"
-LIVE_FAILURE = "feed STRING, timestamp TIMESTAMP, url STRING, error STRING, gave_up BOOLEAN"
-
-_ROLL_BYTES = 32 << 20
-_STOP_POLL_SECONDS = 0.5
-
-
-def arrow_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """A local or mounted folder, or one on HDFS, S3, GCS or Azure, as a task can reach it from Python."""
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+_WRITTEN = "feed STRING, timestamp TIMESTAMP, rsvp STRING, url STRING, error STRING, gave_up BOOLEAN, kind STRING"
+_LOOK_SECONDS = 0.25
 
 
 class LiveCapture:
-    """Appends the lines of live endpoints to JSON files in ``path/records``, and errors to ``path/failures``.
+    """Appends the lines of live endpoints, and their errors, to JSON Lines files in ``path/heard``.
+
+    The two lie apart, in ``kind=record`` and ``kind=failure``. What is heard lands in ``path/landing``
+    every few seconds, is safe from then on, and is freed once it is committed. A run frees only what it
+    landed itself: the last segments of a crashed run are committed by the next one, and stay.
 
-    What is heard lands in ``path/landing`` every ``roll_seconds``, and is safe from then on. If an
-    executor is lost, Spark runs its tasks elsewhere and they connect anew; the lines that they had not
-    landed yet, and those sent in the meantime, are lost, since a live feed cannot be replayed.
+    If an executor is lost, Spark runs its tasks elsewhere and they connect anew. A live feed cannot be
+    replayed, so the lines that they had not landed, and those sent meanwhile, are lost, unless ``receiving``
+    asks for twins. Spark places the twins of an endpoint; if they share an executor, they go down together.
     """
 
-    def __init__(self, spark: SparkSession, path: str, listening: Listening = Listening(), roll_seconds: float = 5):
-        self._spark, self._listening, self._roll_seconds = spark, listening, roll_seconds
-        self._records, self._failures = f"{path}/records", f"{path}/failures"
-        self._system, landing = file_system(spark, f"{path}/landing")
-        self._system.mkdirs(landing)
-        self._landing = self._system.makeQualified(landing)
-        self._stop_marker = f"_stop-{uuid.uuid4().hex}"
-
-    def run(self, endpoints: DataFrame, checkpoint: str, seconds: float = math.inf, in_turns: bool = False) -> None:
-        """Receive and commit until all ``(feed, url)`` are given up, ``seconds`` pass, or ``stop`` is called.
-
-        Every task needs a core of its own, and the stream one more. Too few cores are an error, as some
-        feeds would go unheard, unless the feeds end by themselves and may be heard ``in_turns``.
-        """
-        logging.getLogger(__name__).warning(NO_RECOVERY_WARNING)
-        n_tasks, receivers = self._receivers(endpoints)
-        if not in_turns and n_tasks >= self._spark.sparkContext.defaultParallelism:
-            raise ValueError(f"{n_tasks} receiving tasks leave no core to commit; add cores or raise 'connections'")
-        queries, deadline = self.commit(checkpoint), time.monotonic() + seconds
-        with ThreadPoolExecutor(1) as background:
-            receiving = background.submit(receivers.write.format("noop").mode("append").save)
-            try:
-                while time.monotonic() < deadline and all(query.isActive for query in queries):
-                    if wait([receiving], _STOP_POLL_SECONDS).done:
-                        break
-            finally:
-                self.stop()
-                wait([receiving])
-                for query in queries:
-                    query.stop()
-        for failure in filter(None, [receiving.exception(), *(query.exception() for query in queries)]):
-            raise failure
-        finish(*self.commit(checkpoint, available_now=True))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        listening: Listening = Listening(),
+        receiving: Receiving = Receiving(),
+        schema: object = None,
+    ) -> None:
+        refuse_user_schema(schema)
+        self._spark, self._listening, self._receiving = spark, listening, receiving
+        self._heard, self._landing = f"{path}/heard", SharedFolder(full_uri(spark, f"{path}/landing"))
+        self._stopped = threading.Event()
+
+    def run(self, endpoints: DataFrame, checkpoint: str, seconds: float = math.inf) -> None:
+        """Receive and commit until all ``(feed, url)`` are given up, ``seconds`` pass, or ``stop`` is called."""
+        receivers = Receivers(self._landing, self._listening, self._receiving)
+        dealt = receivers.deal(endpoints)
+        query, deadline = self.commit(checkpoint), time.monotonic() + seconds
+        try:
+            receivers.receive(dealt, lambda: query.isActive and time.monotonic() < deadline and not self.is_stopped)
+            drain(query)
+        finally:
+            query.stop()
+        receivers.free_all()
 
     def stop(self) -> None:
-        """Have the tasks land what they hold and close their connections. This instance is then spent."""
-        self._system.create(self._landing.suffix(f"/{self._stop_marker}")).close()
-
-    def commit(self, checkpoint: str, available_now: bool = False) -> list[StreamingQuery]:
-        """Append the landed files to the records and the failures, each file once."""
-        landed = self._spark.readStream.schema(HEARD).parquet(literal_path(self._landing.toString()))
-        lines = landed.where(F.col("error").isNull()).select("feed", "timestamp", "rsvp")
-        failures = landed.where(F.col("error").isNotNull()).drop("rsvp")
-        return [
-            to_files(lines, self._records, f"{checkpoint}/records", "json", available_now, self._roll_seconds),
-            to_files(failures, self._failures, f"{checkpoint}/failures", "json", available_now, self._roll_seconds),
-        ]
+        """Have ``run`` close the connections, commit what was heard, and return. This instance is then spent."""
+        self._stopped.set()
+
+    @property
+    def is_stopped(self) -> bool:
+        return self._stopped.is_set()
+
+    def commit(self, checkpoint: str) -> StreamingQuery:
+        """Start the stream that appends each landed line and failure once."""
+        heard = open_source(self._spark, RSVP_FEED, {"path": self._landing.uri, "includeDetails": True})
+        is_failure = F.col("error").isNotNull()
+        rows = (merge_twins(heard) if self._receiving.twins else heard).select(
+            *("feed", "timestamp", "rsvp", "error", "gave_up"),
+            F.when(is_failure, F.col("url")).alias("url"),
+            F.when(is_failure, "failure").otherwise("record").alias("kind"),
+        )
+        return to_files(rows, self._heard, checkpoint, every_seconds=_LOOK_SECONDS, partition_by=["kind"])
 
     def records(self) -> DataFrame:
-        return read_files(self._spark, self._records, LIVE_RECORD)
+        return self._read("record").select("feed", "timestamp", "rsvp")
 
     def failures(self) -> DataFrame:
         """One row for each failed attempt to connect and each broken connection."""
-        return read_files(self._spark, self._failures, LIVE_FAILURE)
+        return self._read("failure").select("feed", "timestamp", "url", "error", "gave_up")
 
-    def _receivers(self, endpoints: DataFrame) -> tuple[int, DataFrame]:
-        """Deal the distinct endpoints out evenly, so that no task has more than it can hold."""
-        listening, roll_seconds, marker = self._listening, self._roll_seconds, self._stop_marker
-        landing_uri = self._landing.toUri().toString()
-        numbered = running(endpoints.select("feed", "url").distinct(), [], ["feed", "url"], place=count_before())
-        n_tasks = max(math.ceil(numbered.count() / listening.connections), 1)
-
-        def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, landing = [each for batch in batches for each in endpoints_in(batch)], _Landing(landing_uri, marker)
-            yield pa.record_batch({"n_files": [landing.roll(listen(own, listening, landing.is_stopped), roll_seconds)]})
-
-        dealt = numbered.repartitionById(n_tasks, (F.col("place") % n_tasks).cast("int"))
-        return n_tasks, dealt.mapInArrow(receive, "n_files BIGINT")
-
-
-class _Landing:
-    """A task's side of the landing folder."""
-
-    def __init__(self, uri: str, stop_marker: str) -> None:
-        self._system, self._folder = arrow_file_system(uri)
-        self._stop_marker, self._next_look = f"{self._folder}/{stop_marker}", 0.0
-
-    def is_stopped(self) -> bool:
-        if time.monotonic() < self._next_look:
-            return False
-        self._next_look = time.monotonic() + _STOP_POLL_SECONDS
-        return self._system.get_file_info(self._stop_marker).is_file
-
-    def roll(self, heard: Iterator[pa.RecordBatch], roll_seconds: float) -> int:
-        """Write ``heard`` as files of bounded age and size, and return their number."""
-        held, n_bytes, due, n_files = [], 0, time.monotonic() + roll_seconds, 0
-        try:
-            for batch in heard:
-                held, n_bytes = held + [batch] * bool(batch.num_rows), n_bytes + batch.nbytes
-                if n_bytes >= _ROLL_BYTES or time.monotonic() >= due:
-                    n_files += self._land(held)
-                    held, n_bytes, due = [], 0, time.monotonic() + roll_seconds
-        finally:
-            n_files += self._land(held)
-        return n_files
-
-    def _land(self, batches: list[pa.RecordBatch]) -> bool:
-        """A file is written under a name that Spark ignores, so that it appears whole."""
-        if batches:
-            name = f"part-{uuid.uuid4().hex}.parquet"
-            pq.write_table(pa.Table.from_batches(batches), f"{self._folder}/_{name}", filesystem=self._system)
-            self._system.move(f"{self._folder}/_{name}", f"{self._folder}/{name}")
-        return bool(batches)
+    def _read(self, kind: str) -> DataFrame:
+        return read_files(self._spark, self._heard, _WRITTEN).where(F.col("kind") == kind)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +19,7 @@ def to_files(
     file_format: str = "json",
     available_now: bool = False,
     every_seconds: float = 0,
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append each row exactly once to a folder of ``json``, ``orc``, ``csv`` or ``parquet`` files.
 
@@ -24,7 +27,7 @@ def to_files(
     """
     form = file_format_named(file_format)
     writer = form.encode(stream).writeStream.format(form.name).options(path=path, **form.options)
-    writer = writer.trigger(processingTime=f"{int(every_seconds * 1000)} milliseconds")
+    writer = writer.partitionBy(*partition_by).trigger(processingTime=f"{int(every_seconds * 1000)} milliseconds")
     return start(stream.sparkSession, writer, path, checkpoint, available_now)
 
 

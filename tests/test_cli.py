@@ -74,3 +74,14 @@ def test_log_commands(spark, tmp_path, run, capsys):
     assert "|news|0|2|2|2|3|" in capsys.readouterr().out.replace(" ", "")
     run("consume --after @cycle --output @next")
     assert "|news|2|2|0|0|0|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_segmented_log_commands(spark, tmp_path, run, capsys):
+    land(tmp_path / "log", "feed_log", [("news", seq, at(seq), "x") for seq in range(5)])
+    land(tmp_path / "positions", "feed_positions", [("news", 1)])
+    run("log-append --store @store --rows @log")
+    (first_file,) = tmp_path.glob("store/files/*/part-*")
+    run("log-trim --store @store --positions @positions")
+    run("log-read --store @store --feed news --through 3 --output @range")
+    assert capsys.readouterr().out.split() == [f"file:{first_file}"]
+    assert rows_of(spark.read.parquet(str(tmp_path / "range")).select("seq")) == Counter([(2,), (3,)])

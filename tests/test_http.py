@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import io
+import socket
 import threading
 import time
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from http.client import IncompleteRead
+from http.client import HTTPResponse, IncompleteRead
 from types import SimpleNamespace
 from urllib.error import URLError
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from feedwright.sources.formats import RsvpFeedReader
 from feedwright.sources.http import Listening, fetch_feeds, listen
-from feedwright.streaming.live import LiveCapture
 from tests.support import rows_of, table_of
 
 ENDPOINTS = "feed STRING, url STRING"
@@ -47,29 +48,6 @@ def opener_of(responses):
     return opener
 
 
-def clock_feed():
-    """An opener whose feed sends the number of every hundredth of a second, whether anyone listens or not."""
-
-    @contextmanager
-    def opener(url: str, timeout: float):
-        sent = int(time.time() * 100)
-
-        def read1(size: int) -> bytes:
-            nonlocal sent
-            time.sleep(0.03)
-            first, sent = sent, int(time.time() * 100)
-            return "".join(f"{number}\n" for number in range(first, sent)).encode()
-
-        yield SimpleNamespace(status=200, read1=read1)
-
-    return opener
-
-
-def assert_unbroken(lines: list[str], at_least: int) -> None:
-    numbers = sorted(map(int, lines))
-    assert len(numbers) >= at_least and numbers == list(range(numbers[0], numbers[0] + len(numbers)))
-
-
 def hear_rows(responses, **policy) -> list[dict]:
     listening = Listening(**{"retry_seconds": 0, "max_failures": 8, "opener": opener_of(responses)} | policy)
     return [row for batch in listen([("f", "unused")], listening) for row in batch.to_pylist()]
@@ -145,16 +123,51 @@ def test_threads_are_bounded_and_released():
         next(listen(endpoints, Listening(connections=5)))
 
 
-def test_the_format_keeps_its_connection_between_reads():
-    reader, started = RsvpFeedReader(["unused"], Listening(opener=clock_feed())), time.time()
-    rows, offset = [], reader.initialOffset()
-    for _ in range(4):
-        heard, offset = reader.read(offset)
-        rows += heard
-        time.sleep(0.2)
-    assert_unbroken([line for _, line in rows], at_least=200)
-    assert offset == {"lines": len(rows)}
-    assert all(stamp.microsecond == 0 and started - 1 < stamp.timestamp() <= time.time() for stamp, _ in rows)
+PIECES = st.sampled_from([b"a", b"bc", b"\r", b"\n", b"\xc3", b"\xa9", b"\xe2\x82", b"\xed\xa0", b"\xf0\x9f\x98", b"\x80"])
+
+
+@settings(deadline=None, max_examples=40)
+@given(st.lists(st.lists(PIECES, min_size=1, max_size=4).map(b"".join), max_size=30), st.integers(1, 5))
+def test_fragments_add_up_to_the_lines(reads, fragment_bytes):
+    lines = {}
+    for row in hear_rows([response(*reads)], endless=False, fragment_bytes=fragment_bytes):
+        assert (row["fragment_no"] or 0) == len(lines.setdefault(row["line_no"], []))
+        lines[row["line_no"]].append(row["rsvp"])
+    expected = [line.decode(errors="replace") for line in b"".join(reads).splitlines()]
+    assert list(map("".join, lines.values())) == expected
+
+
+def test_stopping_closes_a_silent_chunked_connection_at_once():
+    ours, theirs = socket.socketpair()
+    theirs.sendall(b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n3\r\none\r\n5\r\n\ntorn\r\n")
+    theirs.settimeout(5)
+
+    def opener(url: str, timeout: float) -> HTTPResponse:
+        answer = HTTPResponse(ours)
+        answer.begin()
+        return answer
+
+    n_threads, rows = threading.active_count(), []
+    with ours, theirs:
+        for batch in listen([("f", "unused")], Listening(opener=opener), should_stop=lambda: bool(rows)):
+            rows += batch.to_pylist()
+        assert [row["rsvp"] for row in rows] == ["one"]
+        assert theirs.recv(1) == b"" and threading.active_count() <= n_threads
+
+
+def test_a_slow_consumer_pauses_reading_and_a_stop_loses_nothing_that_was_read():
+    sent, heard = [], []
+
+    def read1(size: int) -> bytes:
+        sent.append(str(len(sent)))
+        return f"{sent[-1]}\n".encode()
+
+    endless = Listening(opener=opener_of([SimpleNamespace(read1=read1)]))
+    for batch in listen([("f", "unused")], endless, should_stop=lambda: len(heard) > 600):
+        heard += batch["rsvp"].to_pylist()
+        time.sleep(0.1)
+        assert len(sent) - len(heard) <= 300
+    assert heard == sent
 
 
 def test_fetching_reads_every_endpoint_once_and_reports_the_dead_one(spark, tmp_path):
@@ -165,26 +178,16 @@ def test_fetching_reads_every_endpoint_once_and_reports_the_dead_one(spark, tmp_
     assert rows_of(heard) == Counter([(f, f"{f}{no}", None) for f in "abcdefg" for no in (1, 2)] + [("h", None, True)])
 
 
-def test_a_capture_has_no_gap_and_no_repeat_at_the_borders_of_micro_batches(spark, tmp_path, caplog):
-    endpoints = table_of(spark, ENDPOINTS, [(feed, "unused") for feed in "abca"])
-    capture = LiveCapture(
-        spark, str(tmp_path / "out put"), Listening(connections=2, opener=clock_feed()), roll_seconds=0.5
-    )
-    with ThreadPoolExecutor(1) as background:
-        running = background.submit(capture.run, endpoints, str(tmp_path / "checkpoint"), seconds=120)
-        while not running.done() and not (tmp_path / "checkpoint/records/commits/4").exists():
-            time.sleep(0.2)
-        capture.stop()
-        running.result()
-    records = capture.records().collect()
-    for feed in "abc":
-        assert_unbroken([row.rsvp for row in records if row.feed == feed], at_least=100)
-    assert (tmp_path / "checkpoint/records/commits/4").exists() and capture.failures().isEmpty()
-    assert not spark.streams.active and "cannot be recovered" in caplog.text
-
-
-def test_a_capture_that_could_not_hear_all_its_feeds_is_refused(spark, tmp_path):
-    endpoints = table_of(spark, ENDPOINTS, [(str(number), "unused") for number in range(9)])
-    capture = LiveCapture(spark, str(tmp_path / "output"), Listening(connections=2))
-    with pytest.raises(ValueError, match="no core"):
-        capture.run(endpoints, str(tmp_path / "checkpoint"))
+def test_fetching_joins_the_fragments_of_a_long_line_once_however_often_it_is_sent(spark):
+    long, attempts = "é" * 5_000, []
+
+    @contextmanager
+    def opener(url: str, timeout: float):
+        """A made-up body that breaks off within its second long line, and comes whole the next time."""
+        attempts.append(url)
+        body = io.BytesIO(f"a\n{long}\nb\n{long}!".encode()[: 15_000 * len(attempts)])
+        yield SimpleNamespace(read1=lambda _: body.read(333 * len(attempts)), length=2 - len(attempts))
+
+    listening = Listening(endless=False, max_failures=3, retry_seconds=0, fragment_bytes=1_000, opener=opener)
+    heard = fetch_feeds(table_of(spark, ENDPOINTS, [("f", "unused")]), listening)
+    assert rows_of(heard.select("rsvp")) == Counter([("a",), (long,), ("b",), (None,), (f"{long}!",)])

@@ -29,7 +29,7 @@ from feedwright.streaming.generators import (
     load_test,
     print_random_alpha,
 )
-from feedwright.streaming.lifecycle import finish, for_each_batch
+from feedwright.streaming.lifecycle import drain, finish, for_each_batch
 from feedwright.streaming.sinks import read_files, to_console, to_files
 from tests.support import (
     assert_evenly_drawn,
@@ -120,6 +120,37 @@ def test_the_console_job_resumes_at_the_next_offset(spark, tmp_path):
     assert rows_of(printed.read().select("seq")) == Counter((seq,) for seq in range(50))
 
 
+def test_after_a_long_pause_the_random_source_catches_up_in_bounded_batches(spark, tmp_path):
+    an_hour_ago, batches = int(time.time() - 3_600) * 1_000, {}
+    options = {"len": 1, "startedAt": an_hour_ago, "includeOffset": True, "bookmark": tmp_path / "bookmark"}
+
+    def note(rows, batch_id: int) -> None:
+        batches[batch_id] = sorted(row.seq for row in rows.collect())
+
+    for n_rows, limit in ((80, 40), (130, 20)):
+        stream = open_source(spark, "random_alpha", options | {"numRows": n_rows, "maxRowsPerBatch": limit})
+        drain(for_each_batch(stream, note, None, str(tmp_path / "checkpoint"), available_now=False))
+    assert list(map(len, batches.values())) == [40, 40, 20, 20, 10]
+    assert sum(batches.values(), []) == list(range(130))
+    with pytest.raises(ValueError, match="option 'bookmark'"):
+        check_definition("random_alpha", {"len": 1, "maxRowsPerBatch": 5})
+
+
+def test_a_random_source_that_goes_by_the_clock_resumes_at_its_bookmark(tmp_path):
+    def new_reader():
+        options = {"len": 1, "rowsPerSecond": 10**6, "maxRowsPerBatch": 100, "bookmark": tmp_path}
+        source = check_definition("random_alpha", options)
+        return source.streamReader(source.schema())
+
+    first = start = new_reader().initialOffset()
+    for _ in range(3):
+        time.sleep(0.01)
+        end = (reader := new_reader()).latestOffset()
+        assert reader.initialOffset() == first and end["next"] == start["next"] + 100
+        assert [part.value for part in reader.partitions(start, end)] == [range(start["next"], end["next"])]
+        start = end
+
+
 def test_the_seeded_stream_is_reproducible_and_resumes(spark, tmp_path):
     output, checkpoint = str(tmp_path / "output"), str(tmp_path / "checkpoint")
     for partitions in (1, 3):

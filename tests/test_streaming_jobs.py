@@ -76,25 +76,20 @@ def test_a_crlf_may_span_micro_batches(spark, tmp_path):
     waves = [{"feed_chunks": [(1, no, "f", None, chunk)]} for no, chunk in enumerate(chunks)]
     job = run_in_waves(spark, tmp_path, ChunkFramer, waves, crash=False)
     assert rows_of(job.read()) == Counter([(1, 0, "a"), (1, 1, "é")])
-    assert rows_of(job.pending.read(3).select("chunk_no", "chunk", "next_line_no")) == Counter([(3, b"b", 2)])
-
-
-def test_a_small_batch_of_chunks_touches_only_its_own_bucket(spark, tmp_path):
-    history = {"feed_chunks": [(connection, no, "f", None, b"x") for connection in range(300) for no in (0, 2)]}
-    run_in_waves(spark, tmp_path, ChunkFramer, [history], crash=False)
-    own = spark.range(7, 8).selectExpr("pmod(hash(id), 32)").first()[0]
-    others = [
-        file for file in tmp_path.glob("output/pending/rows/*/*/*/*.parquet") if file.parent.name != f"bucket={own}"
-    ]
-    contents = {file: file.read_bytes() for file in others}
-    for file in others:
-        file.write_bytes(b"made unreadable, so that reading it fails the job")
-    job = run_in_waves(spark, tmp_path, ChunkFramer, [{"feed_chunks": [(7, 1, "f", None, b"\n")]}], crash=False)
-    for file, content in contents.items():
-        file.write_bytes(content)
-    assert len(others) >= 31 and rows_of(job.read()) == Counter([(7, 0, "x")])
-    assert [folder.name for folder in tmp_path.glob("output/pending/rows/version=1/*/bucket=*")] == [f"bucket={own}"]
-    assert job.pending.read(1).count() == 599
+    cursors = job.cursors(str(tmp_path / "checkpoint"))
+    assert rows_of(cursors.select("next_chunk_no", "tail", "next_line_no")) == Counter([(4, b"b", 2)])
+
+
+def test_a_small_batch_of_chunks_touches_only_its_own_keys(spark, tmp_path):
+    waiting = [(connection, no, "f", None, b"x") for connection in range(300) for no in (0, 2)]
+    long_line = [(300, 0, "f", None, b"y" * 100_000), *((300, no, "f", None, b"z") for no in range(3, 200))]
+    job = run_in_waves(spark, tmp_path, ChunkFramer, [{"feed_chunks": waiting + long_line}], crash=False)
+    land(tmp_path / "feed_chunks", "feed_chunks", [(7, 1, "f", None, b"\n"), (300, 1, "f", None, b"!\r"), waiting[19]])
+    chunks, checkpoint = stream_table(spark, str(tmp_path / "feed_chunks"), "feed_chunks"), str(tmp_path / "checkpoint")
+    finish(query := job.start(chunks, checkpoint, available_now=True))
+    assert rows_of(job.read()) == Counter([(7, 0, "x"), (300, 0, "y" * 100_000 + "!")])
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 3
+    assert job.cursors(checkpoint).groupBy().sum("n_early", "n_parts").first() == (299 + 197, 0)
 
 
 def test_a_late_commit_after_a_long_history_touches_only_its_own_offset(spark, tmp_path):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.llm.columns import spare_name, text_of, with_block_columns
-from feedwright.llm.words import Words
+from feedwright.llm.words import Words, each_of
 
 MIN_RUN_WORDS = 12
 
@@ -72,7 +72,7 @@ def split_at_rare_words(ids: np.ndarray, borders: np.ndarray, min_words: int) ->
         starts, ends = starts[is_long], ends[is_long]
         if not len(starts):
             break
-        segment, place = _each_of(starts, ends - starts)
+        segment, place = each_of(starts, ends - starts)
         is_rare = (before[place] < starts[segment]) & (after[place] >= ends[segment])
         is_split = np.bincount(segment[is_rare], minlength=len(starts)) > 0
         stable += zip(starts[~is_split], ends[~is_split])
@@ -110,9 +110,9 @@ def _scan_lags(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, min_words:
     sizes, found = ends - starts, []
     matcher = _Matcher(ids, starts, sizes)
     for least_lag in 1 << np.arange(int(sizes.max() // 2).bit_length()):
-        segment, lag = _each_of(np.full(len(sizes), least_lag), np.clip(sizes // 2 - least_lag + 1, 0, least_lag))
+        segment, lag = each_of(np.full(len(sizes), least_lag), np.clip(sizes // 2 - least_lag + 1, 0, least_lag))
         stride = np.maximum(lag, min_words - lag)
-        probed, number = _each_of(np.ones_like(lag), (sizes[segment] - lag) // stride)
+        probed, number = each_of(np.ones_like(lag), (sizes[segment] - lag) // stride)
         lag, stride = lag[probed], stride[probed]
         probe = matcher.firsts[segment[probed]] + number * stride - 1
         is_equal = matcher.words[probe] == matcher.words[probe + lag]
@@ -133,9 +133,9 @@ class _Matcher:
 
     def __init__(self, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
         self.firsts = np.cumsum(sizes + 1) - sizes
-        own, n_places = _each_of(self.firsts, sizes)[1], int(sizes.sum()) + len(sizes) + 1
+        own, n_places = each_of(self.firsts, sizes)[1], int(sizes.sum()) + len(sizes) + 1
         self.origin = np.zeros(n_places, np.int64)
-        self.origin[own] = _each_of(starts, sizes)[1]
+        self.origin[own] = each_of(starts, sizes)[1]
         self.words = (ids.max() + 1 + np.arange(n_places)).astype(np.int32)
         self.words[own] = ids[self.origin[own]]
         self._levels = [self.words]
@@ -182,9 +182,3 @@ def _without_bytes(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Arr
 
 def _binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-
-def _each_of(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The integers of several ranges end to end, and before them which range each belongs to."""
-    owner = np.repeat(np.arange(len(counts)), counts)
-    return owner, (firsts + counts - np.cumsum(counts))[owner] + np.arange(len(owner))

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Mapping
-from functools import cache
+from functools import cache, partial
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 from feedwright.llm.columns import bounded_sample, spare_name, text_of, with_block_columns
 from feedwright.llm.pii_examples import made_up_examples
 from feedwright.llm.pii_patterns import Span, pattern_spans
-from feedwright.llm.pii_segments import ANCHOR
-from feedwright.llm.semi_crf import SpanModel, fit_span_model
+from feedwright.llm.pii_segments import Bounds
+from feedwright.llm.semi_crf import Decoder, SpanModel, fit_span_model
 
 _SPANS = "pii ARRAY<STRUCT<kind: STRING, start: INT, end: INT, by_pattern: BOOLEAN>>"
 
@@ -32,29 +31,33 @@ def default_span_model() -> SpanModel:
     return fit_span_model(made_up_examples())
 
 
-def train_span_model(labelled: DataFrame, *, max_examples: int = 5_000, max_chars: int = 2_000) -> SpanModel:
+def train_span_model(
+    labelled: DataFrame, bounds: Bounds = Bounds(), *, max_examples: int = 5_000, max_chars: int = 2_000
+) -> SpanModel:
     """Train on rows of ``text`` and ``pii``, an array of ``(kind, start, end)``; null means no spans.
 
     The sample is bounded: at most ``max_examples`` rows, chosen by hash among those of at most
-    ``max_chars`` characters. Label sentences or paragraphs rather than whole documents.
+    ``max_chars`` characters. Label sentences or paragraphs rather than whole documents. ``bounds`` says how
+    long an entity may be. ``SpanModel.save`` and ``SpanModel.load`` keep the result.
     """
     short = labelled.select("text", "pii").where(F.length("text") <= max_chars)
     rows = sorted(bounded_sample(short, "text", max_examples).collect(), key=lambda row: row.text)
-    return fit_span_model((row.text, [Span(s.kind, s.start, s.end) for s in row.pii or ()]) for row in rows)
+    return fit_span_model([(row.text, [Span(s.kind, s.start, s.end) for s in row.pii or ()]) for row in rows], bounds)
 
 
 def find_pii(docs: DataFrame, model: SpanModel, *, text_col: str = "text") -> DataFrame:
     """Add ``pii``, the spans ``(kind, start, end, by_pattern)`` of every whole text, by start.
 
     Places are code points, the end exclusive. All spans of ``pattern_spans`` are there, and may overlap
-    one another. The model adds those of its spans that touch none of them. A null or empty text has
-    none. Every row is kept, and nothing is shuffled.
+    one another. The model scores every segment within its ``bounds``, wherever it stands, and adds those of
+    its best labelling that touch none of them; ``Decoder.decode`` says how ties go. A null or empty text has
+    none. Every row is kept, repeated ones too, an empty table gives an empty table, and nothing is shuffled.
     """
 
-    def find(texts: pa.Array) -> Mapping[str, list]:
-        return {"pii": _spans_of_block(texts, model)}
+    def find(decoder: Decoder, texts: pa.Array) -> Mapping[str, list]:
+        return {"pii": _spans_of_block(texts, decoder)}
 
-    return with_block_columns(docs, text_of(text_col), _SPANS, lambda: find)
+    return with_block_columns(docs, text_of(text_col), _SPANS, lambda: partial(find, Decoder(model)))
 
 
 def redact_pii(docs: DataFrame, model: SpanModel, *, text_col: str = "text") -> DataFrame:
@@ -63,24 +66,24 @@ def redact_pii(docs: DataFrame, model: SpanModel, *, text_col: str = "text") ->
     Texts without personal data, null included, stay exactly as they are, and never return from Python.
     """
 
-    def redact(texts: pa.Array) -> Mapping[str, list]:
-        found = _spans_of_block(texts, model)
+    def redact(decoder: Decoder, texts: pa.Array) -> Mapping[str, list]:
+        found = _spans_of_block(texts, decoder)
         return {out: [_masked(texts[row].as_py(), spans) if spans else None for row, spans in enumerate(found)]}
 
     out = spare_name(docs, "redacted")
-    redacted = with_block_columns(docs, text_of(text_col), f"{out} STRING", lambda: redact)
+    redacted = with_block_columns(docs, text_of(text_col), f"{out} STRING", lambda: partial(redact, Decoder(model)))
     return redacted.withColumn(text_col, F.coalesce(out, text_col)).drop(out)
 
 
-def _spans_of_block(texts: pa.Array, model: SpanModel) -> list[list[tuple[str, int, int, bool]]]:
-    found = [[] for _ in range(len(texts))]
-    for row in np.flatnonzero(pc.match_substring_regex(texts, ANCHOR)):
-        text = texts[row].as_py()
-        fixed = pattern_spans(text)
+def _spans_of_block(block: pa.Array, decoder: Decoder) -> list[list[tuple[str, int, int, bool]]]:
+    texts, found = block.to_pylist(), []
+    may_match = pc.match_substring_regex(block, "[0-9@]").to_pylist()
+    for text, has_digit_or_at_sign, learned in zip(texts, may_match, decoder.decode(texts)):
+        fixed = pattern_spans(text) if has_digit_or_at_sign else []
         starts, covered_to = [span.start for span in fixed], [0, *accumulate((span.end for span in fixed), max)]
-        added = [span for span in model.spans(text) if covered_to[bisect_left(starts, span.end)] <= span.start]
+        added = [span for span in learned if covered_to[bisect_left(starts, span.end)] <= span.start]
         spans = [(*span, True) for span in fixed] + [(*span, False) for span in added]
-        found[row] = sorted(spans, key=lambda span: span[1])
+        found.append(sorted(spans, key=lambda span: span[1]))
     return found
 
 

@@ -3,52 +3,117 @@
 from __future__ import annotations
 
 import random
+import re
 import string
 from collections.abc import Iterator
 
+from feedwright.llm import pii_words
 from feedwright.llm.pii_patterns import Span, iban_remainder, is_card_number
 
 # In a format, # is a digit, % a digit from 2 to 9, ^ a capital, and {...} a part that _Writer draws.
-# Per kind: the formats of its values, and the words that may lead up to one.
-_ENTITIES = {
-    "email": (
+# Each entry is a kind, the formats of some of its values, and the words that may lead up to those.
+_ENTITIES = (
+    (
+        "email",
         "{word}@{word}.com|{word}.##@{word}#.{word}.org|{word}_{word}@{word}.co.uk|{word}.{word}@{word}.net"
-        "|{word} [at] {word} [dot] com|{word}(at){word}.de|{word}.{word} (at) {word} (dot) org|{word}[at]{word}.com",
-        "|||contact |write to |Email: ",
+        "|{word} [at] {word} [dot] com|{word}(at){word}.de|{word}.{word} (at) {word} (dot) org|{word}[at]{word}.com"
+        "|{word} at {word} dot com|{word}.{word} [at] {word}.org|{word}[at]{word}[dot]net|{word} AT {word} DOT com",
+        "|||contact |write to |Email: |me at |or ",
     ),
-    "ip": ("{ipv4}|{ipv4}|{ipv6}|2001:{hex4}::{hex4}|fe80::{hex4}:{hex4}", "|||from |host |IP: "),
-    "card": ("{card}|{card}|{grouped_card}", "|||card |paid with "),
-    "phone": (
-        "+1 (###) ###-####|+1 (###) ###-####|(%##) ###-####|%##-###-####|%##.###.####|+44 ## #### ####"
-        "|+49 ### #######|+33 # ## ## ## ##|+1-%##-###-####|+%##########",
-        "|||call |phone: |Tel. |mobile ",
+    (
+        "ip",
+        "{ipv4}|{ipv4}|{ipv6}|{ipv6}|2001:{hex}::{hex}|fe80::{hex}:{hex}|fe80::{hex}:{hex}:{hex}:{hex}"
+        "|2001:{hex}:{hex}::{hex}:{hex}:{hex}|2001:{hex}:{hex}::{hex}",
+        "|||from |host |IP: |address |addr=",
     ),
-    "ssn": ("###-##-####", "|SSN |ssn: |social security number "),
-    "iban": ("{iban}|{grouped_iban}", "||IBAN |account "),
-    "secret": (
-        "{hex40}|{hex32}|{base62}|{base62}|sk_live_{base62}|ghp_{base62}|{word}###",
-        'token = "|token = "|api_key="|secret: |password: |Password is |Bearer |key = \'',
+    ("card", "{card}|{card}|{grouped_card}", "|||card |paid with |number is "),
+    (
+        "phone",
+        "+1 (###) ###-####|(%##) ###-####|%##-###-####|%##.###.####|+44 ## #### ####|+49 ### #######|1-%##-###-####"
+        "|+33 # ## ## ## ##|+1-%##-###-####|+%##########|(%##)###-####|(0#) #### ####",
+        "||||call |phone: |Tel. |mobile |me at |on |number is ",
     ),
-    "person": ("{Word} {Word}|{Word} {Word}|{Word}|{Word} ^. {Word}", "Mr. |Mrs. |Ms. |Dr. |Prof. |my name is |Name: "),
-    "address": ("{number} {Word} {street}|{number} {Word} {Word} {street}", "||at |lives at |Address: "),
-    "birthdate": ("{date}", "born |born on |DOB: |date of birth: |birthday "),
-}
-# Numbers and codes that identify nobody.
+    (
+        "phone",
+        "0## #### ####|0#### ######|0# ## ## ## ##|%## ### ####|%##-####|0##########|%#########|0## #######|0###/######",
+        "call |Phone: |tel: |Tel. |mobile |call me on |call us at |phone number is |Fax: |ring |cell: |telephone ",
+    ),
+    ("ssn", "###-##-####", "||SSN |ssn: |social security number |number is "),
+    ("ssn", "### ## ####|#########", "SSN |SSN: |ssn=|SSN is |Social Security number: |social security number is "),
+    ("iban", "{iban}|{grouped_iban}", "||IBAN |IBAN: |account |to "),
+    (
+        "secret",
+        "{hex40}|{hex40}|{hex32}|{base62}|{base62}|{letters}|{word}{word}{word}{word}{word}{word}|{word}###|{base62}=="
+        "|{base62}.{base62}.{base62}|{code}/{code}/{base62}|{code}-{base62}|{code}_{base62}|{Word}#{word}##!|{uuid}"
+        "|{code}|{code}@{code}|{code}&#|{Word}####|{code}+{base62}=|{Word}###$",
+        'token = "|token = "|api_key="|secret: |password: |Password is |Bearer |key = \'|SECRET_KEY=|"token": "'
+        "|DB_PASSWORD=|apikey=|API key is |pwd=|password |token: |Password: |access token is |password to |Key: ",
+    ),
+    (
+        "secret",
+        "{word}|{word}{word}|{Word}{word}|{word}-{word}-{word}|{word}_{word}|{Word}{Word}",
+        'secret: |password: |Password: |password="|password = \'|passwd=|PASSWORD=|"password": "|passphrase: ',
+    ),
+    (
+        "secret",
+        "sk_live_{base62}|ghp_{base62}|sk-{base62}|xoxb-###########-{base62}|eyJ{base62}.{base62}.{base62}",
+        "|||use |key |with |token: |key=|Bearer ",
+    ),
+    (
+        "person",
+        "{Word}|{Word}|{Word}|{surname}|{Word} {surname}|{given} {surname}|{Word} ^. {Word}|^. {Word}",
+        "Mr. |Mrs. |Ms. |Dr. |Prof. |Mr |Mrs |Ms |Dr |Miss |Professor |Herr |Frau |Dear Mr |Dear Ms. |Mme |Sir ",
+    ),
+    (
+        "person",
+        "{Word} {surname}|{Word} {Word}|{given} {surname}|{given}|{Word}|{Word} ^. {Word}",
+        "my name is |My name is |Name: |Dear |Dear |Hi |Hello |Regards,\n|Sincerely,\n|regards, |Thanks,\n|Patient: "
+        '|Author: |Attn: |"name": "|Customer: |Full name: ',
+    ),
+    (
+        "person",
+        "{given} {Word}|{given} {Word}|{given} {surname}|{given} ^. {Word}|{given} {given} {Word}|{given} {given}",
+        "|||||by |with |I am |From: |contact |and |to |Contact |{Word} ",
+    ),
+    ("person", "{Word} {Word}|{Word} {surname}", "signed by |Signed by |patient |Patient |employee |From: |I am "),
+    (
+        "address",
+        "{number} {Word} {street}|{number} {Word} {street}|{number} {Word} {Word} {street}|{number}^ {Word} {street}"
+        "|{number} ^. {Word} {street}|{number} {Word} ##th {street}|{number} #th {street}|{number} {given} {street}",
+        "||at |lives at |Address: |to |is ",
+    ),
+    ("birthdate", "{date}", "born |born on |DOB: |date of birth: |birthday |Date of birth: |DOB |birthday is |Born: "),
+)
+# Numbers, codes, names and phrases that identify nobody.
 _LOOKALIKES = (
     "{bad_card}|{bad_card}|{bad_card}|{bad_grouped_card}|{bad_ipv4}|{bad_ipv4}|{date}|on {date}|since {date}|19##|20##"
     "|{number}|{number} {word}|{number} {Word}|{number} {Word} {Word}|#.#|version #|Version #.#|v#.##.#|CC BY-NC #.#"
     "|$##.##|##%|#,###,###|##:##|##:##:##|19##-20##|order ########|ISBN 978-#-##-######-#|ref ####-####|commit {hex40}"
     "|checksum {hex32}|{word}#|{word}##|{word}####|{Word}###|^#|^^-###|@{word}|{word} @ {word}|### ###|## ## ##"
     "|#####|######|#########|##########|############|+##|+# ###|page ##|{word}_##|{word}#{word}|(at {word})"
+    "|{Word} {Word}|the {Word} {Word} {Word}|{Word} {Word} {institution}|{given} {institution}|Dear {institution}"
+    "|Dear {Word} {institution}|the {Word} {street}|{given} {word}|{word}{word}{word}{word}{word}{word}|{Word}{Word}"
+    "|the key {word} {word}|a secret {word}|your password {word}|the token is {word}|the key is to {word}|key. {Word}"
+    "|the name of the {Word}|{cue} {word}|{cue}. {Word} {word}|{cue}, {word}|{cue} {common} {word}|call {word}|id={uuid}"
+    "|20##-0#-1#T##:##:##.###Z|20##-0#-2# ##:##:##,### INFO [{word}-#]|GET /{word}/v#/{number} HTTP/1.1|pid=#####"
+    "|{number},#.####,{number},-##.##,####|#.### ##.## {number} ###|{word}={number} {word}=#.##ms|{word}.{word}({word})"
+    "|token = {word}.{word}()|key={word}|{word} = {word}_{word}|{word}: {word}|https://{word}.com/{word}/{code}"
 )
-_STREETS = "Street St Avenue Ave Road Rd Lane Drive Boulevard Way"
-_MONTHS = "January February March April May June July August September October November December"
-_COMMON_WORDS = "the of and to in a is that it for on was as with be by at from de la der die und que en"
-_ENDINGS = ("", "", "", "", "", ".", ".", ",", ",", ";", ")", "!!", "***", "###", "%%%", "$$$", "&&&", " |")
+_LISTS = {
+    "given": pii_words.GIVEN_NAMES.split(),
+    "street": pii_words.STREETS.split(),
+    "institution": pii_words.INSTITUTIONS.split(),
+    "particle": [*pii_words.PARTICLES.split(), "de"],
+    "common": pii_words.COMMON_WORDS.split(),
+    "cue": [word for cue, words in pii_words.CUES.items() for word in words.split() if cue != "title"],
+}
+_POOLS = {"#": string.digits, "%": string.digits[2:], "^": string.ascii_uppercase}
+_SYLLABLES = [consonant + vowel for consonant in "bcdfghklmnprstvz" for vowel in "aeiou"]
+_ENDINGS = ("", "", "", "", "", ".", ".", ",", ",", ";", ")", "!!", "***", "###", "%%%", "$$$", "&&&", " |", "?", ":")
 
 
-def made_up_examples(n_examples: int = 2_400, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
-    """Short texts in which entities and harmless lookalikes stand amid filler words, in equal shares."""
+def made_up_examples(n_examples: int = 6_000, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
+    """Short texts in which entities and harmless lookalikes stand amid filler words, in equal shares, and plain prose."""
     writer = _Writer(random.Random(seed))
     return (writer.example() for _ in range(n_examples))
 
@@ -59,69 +124,80 @@ class _Writer:
 
     def example(self) -> tuple[str, list[Span]]:
         draw, text, spans = self._draw, "", []
+        if draw.random() < 0.15:
+            return self._prose(), spans
         for _ in range(draw.choice((1, 1, 1, 2))):
-            text += self._filler()
+            text, endings = text + self._filler(), _ENDINGS
             if draw.random() < 0.5:
                 text += self._fill(self._one_of(_LOOKALIKES))
             else:
-                kind = draw.choice(list(_ENTITIES))
-                value, cue = (self._one_of(options) for options in _ENTITIES[kind])
-                value, text = self._fill(value), text + cue
+                kind, values, cues = draw.choice(_ENTITIES)
+                value, text = self._fill(self._one_of(values)), text + self._fill(self._one_of(cues))
                 spans.append(Span(kind, len(text), len(text) + len(value)))
-                text += value + (cue[-1] if cue.endswith(('"', "'")) else "")
-            is_name = bool(spans) and spans[-1].kind == "person"
-            text += draw.choice((".", ",", " and", " is")) if is_name else draw.choice(_ENDINGS)
-            text += draw.choice("    \n")
-        return text + self._filler(), spans
+                text += value + (text[-1] if text.endswith(('"', "'")) else "")
+                after_name = (".", ",", ",", "\n", "'s", "!", f" {self['word']}", f" {self['common']}")
+                endings = {"person": after_name, "secret": _ENDINGS[:11]}.get(kind, _ENDINGS)
+            text += draw.choice(endings) + draw.choice("    \n")
+        return (text + self._filler()).rstrip(" "), spans
 
     def __getitem__(self, part: str) -> str:
         """A random value for one part of a format."""
         draw = self._draw
+        if part in _LISTS:
+            return draw.choice(_LISTS[part])
         match part:
             case "word":
-                syllables = range(draw.randint(1, 4))
-                return "".join(draw.choice("bcdfghklmnprstvz") + draw.choice("aeiou") for _ in syllables)
+                return "".join(draw.choices(_SYLLABLES, k=draw.randint(1, 4)))
             case "Word":
                 return self["word"].title()
             case "number":
                 return str(draw.randint(1, 10 ** draw.randint(1, 4)))
-            case "street":
-                return draw.choice(_STREETS.split())
+            case "surname":
+                return self._fill(self._one_of("{Word}|{Word}-{Word}|O'{Word}|Mc{Word}|{particle} {Word}"))
             case "date":
                 year, month, day = draw.randint(1930, 2025), draw.randint(1, 12), draw.randint(1, 28)
-                name = _MONTHS.split()[month - 1]
-                in_digits = f"{year}-{month:02}-{day:02}|{day:02}/{month:02}/{year}"
-                return self._one_of(f"{in_digits}|{day} {name} {year}|{name} {day}, {year}")
+                name = pii_words.MONTHS.split()[month - 1]
+                padded = f"{year}-{month:02}-{day:02}|{day:02}/{month:02}/{year}|{day:02}.{month:02}.{year}"
+                in_words = f"{day} {name} {year}|{name} {day}, {year}|{day}th {name} {year}|{name} {day}th, {year}"
+                return self._one_of(f"{padded}|{month}/{day}/{year}|{in_words}")
             case "ipv4" | "bad_ipv4":
                 parts = [draw.randrange(256) for _ in range(4)]
                 parts[draw.randrange(4)] += draw.randint(256, 700) * (part == "bad_ipv4")
                 return ".".join(map(str, parts))
             case "ipv6":
-                return ":".join(self["hex4"] for _ in range(8))
-            case "hex4" | "hex32" | "hex40":
-                return "".join(draw.choices("0123456789abcdef", k=int(part[3:])))
-            case "base62":
-                return "".join(draw.choices(string.ascii_letters + string.digits, k=draw.randint(20, 44)))
+                return ":".join(self["hex"] for _ in range(8))
+            case "uuid":
+                return self._fill("{hex8}-{hex4}-{hex4}-{hex4}-{hex4}{hex8}")
+            case "hex" | "hex4" | "hex8" | "hex32" | "hex40":
+                return "".join(draw.choices("0123456789abcdef", k=int(part[3:] or draw.choice("13444"))))
+            case "base62" | "code" | "letters":
+                length = draw.randint(6, 14) if part == "code" else draw.randint(20, 44)
+                return "".join(draw.choices(string.ascii_letters + string.digits * (part != "letters"), k=length))
             case "card" | "bad_card":
                 digits = self._fill("#" * draw.choice((15, 16, 16, 16)))
                 return digits if is_card_number(digits) == (part == "card") else self[part]
             case "iban":
-                country, account = draw.choice(("DE", "FR", "ES", "GB")), self._fill("#" * draw.choice((18, 20, 23)))
+                country = draw.choice(("DE", "FR", "ES", "GB", "NL"))
+                account = self._fill(draw.choice(("####", "####", "^^^^")) + "#" * draw.choice((10, 14, 14, 16, 19)))
                 return f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
         value = self[part.replace("grouped_", "")]
         separator = " " if "iban" in part else draw.choice(" -.")
         return separator.join(value[at : at + 4] for at in range(0, len(value), 4))
 
     def _fill(self, form: str) -> str:
-        pools = {"#": string.digits, "%": string.digits[2:], "^": string.ascii_uppercase}
-        return "".join(self._draw.choice(pools.get(character, character)) for character in form).format_map(self)
+        return re.sub("[#%^]", lambda sign: self._draw.choice(_POOLS[sign[0]]), form).format_map(self)
 
     def _one_of(self, options: str) -> str:
         return self._draw.choice(options.split("|"))
 
+    def _prose(self) -> str:
+        """Sentences without any entity, but with the small words that often lead up to one."""
+        forms = "{word}|{word}|{word}|{word}|{word},|{word}. {Word}|{common}|{common}|at|or|to|{word}-{word}|({word})"
+        return " ".join(self._fill(self._one_of(forms)) for _ in range(14))
+
     def _filler(self) -> str:
         draw, words = self._draw, []
         for _ in range(draw.randint(0, 3)):
-            word = draw.choice((draw.choice(_COMMON_WORDS.split()), self["word"], self["word"], self["Word"]))
+            word = self[draw.choice(("common", "word", "word", "Word"))]
             words.append((word.upper() if draw.random() < 0.05 else word) + draw.choice(_ENDINGS[:10] + _ENDINGS) + " ")
         return "".join(words)

@@ -1,140 +1,250 @@
-"""Candidate segments for personal data, and the features that describe each as a whole."""
+"""All candidate segments of a block of texts, and the hashed features that describe each as a whole.
+
+A token is a run of letters and digits, or any single other character but a space. Whatever describes a
+segment is a difference of two running sums over the tokens, so it takes a few array steps for any length.
+"""
 
 from __future__ import annotations
 
-import ipaddress
 import re
-from collections.abc import Iterator
-from itertools import groupby
-
-from feedwright.llm.pii_patterns import digits_of, has_small_parts, iban_remainder, is_card_number
-
-MAX_TOKENS = 16
-MAX_WORDS = 7
-
-_TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra"
-_CUES = {
-    "secret": "token secret password passwd pwd key apikey bearer",
-    "birth": "born birth birthday dob geboren",
-    "phone": "phone tel telephone mobile cell call fax",
-    "name": f"name {_TITLES.lower().replace('|', ' ')}",
-    "ssn": "ssn security",
-    "record": "order invoice commit version build isbn ref ticket serial checksum",
-}
-_CUE_OF = {word: cue for cue, words in _CUES.items() for word in words.split()}
-_SPELLED_OUT = {"at", "dot", "AT", "DOT"}
-
-# Every entity holds an anchor: a digit, an at sign, or the word that a title or a field's name introduces.
-# The pattern is valid both for Python and for Arrow, which skips texts without any anchor.
-ANCHOR = rf"[0-9]+|@|[\[(]at|(?:(?:{_TITLES})\.|[Nn]ame(?: is|:)|[Pp]assword(?: is|:| ?=)) ?[\"']?[^\s\"']"
-_ANCHOR = re.compile(ANCHOR)
-_TOKEN = re.compile(r"[^\W_]+|\S")
-_HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
-_IPV4 = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from feedwright.llm import pii_words
+from feedwright.llm.pii_patterns import iban_remainder
+from feedwright.llm.words import each_of, hash_spans, mix
+
+# Stands between texts. No valid text holds it, and it is as many words long as a feature looks back.
+_EDGE = "\ud800" * 3
+_LOWER, _UPPER, _DIGIT, _NOT_HEX, _UNSPACED, _SPACE, _INNER_UPPER = (np.uint8(1 << bit) for bit in range(7))
+_FIRST_UNSPACED_SCRIPT = 0x2E80
+_MULTIPLIER = 0x9E3779B97F4A7C15
+_LONG_WORD = 16
+_FIRSTS_AT_ONCE = 4_096
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
-_EMAIL = re.compile(r"[\w.%+-]+(?:@| ?[\[(]at[\])] ?)[\w-]+(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]+)+")
-_REACH = 160
-_MAX_CHARS = 256
-
-
-def passages(text: str) -> Iterator[Passage]:
-    """The stretches of ``text`` around its anchors. No entity can lie anywhere else."""
-    anchors: list[int] = []
-    for match in _ANCHOR.finditer(text):
-        if anchors and match.start() - anchors[-1] > 2 * _REACH:
-            yield Passage(text, anchors)
-            anchors = []
-        anchors.append(match.end() - 1)
-    if anchors:
-        yield Passage(text, anchors)
-
-
-class Passage:
-    """The tokens near some anchors: runs of letters and digits, and single other characters."""
-
-    def __init__(self, text: str, anchors: list[int]) -> None:
-        matches = list(_TOKEN.finditer(text, max(anchors[0] - _REACH, 0), anchors[-1] + _REACH))
-        self.text = text
-        self.starts, self.ends = [m.start() for m in matches], [m.end() for m in matches]
-        self._words = [m.group().lower() for m in matches]
-        self._shapes = [_shape(m.group()) for m in matches]
-        gaps = (text[end:start] for end, start in zip(self.ends, self.starts[1:]))
-        self._gaps = ["\n", *(gap if gap in ("", " ") else "\n" for gap in gaps), "\n"]
-        self._is_anchor, token = [False] * len(matches), 0
-        for anchor in anchors:
-            while token < len(matches) - 1 and self.ends[token] <= anchor:
-                token += 1
-            self._is_anchor[token] = True
+
+# The kinds of token that are counted in a segment, each in so many bits of one running sum.
+_COUNT_BITS = 7
+_PLAIN_WORDS, _CAPITALISED, _GAPS, _AT_SIGNS, _SPELLED_DOTS, _ABOVE_255, _UNLIKE_CARD = range(7)
+
+
+@dataclass(frozen=True)
+class Bounds:
+    """An entity lies within a line, and has at most so many tokens and words. A token may be of any length."""
+
+    max_tokens: int = 16
+    max_words: int = 7
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.max_words <= self.max_tokens < 1 << _COUNT_BITS:
+            raise ValueError(f"an entity may have 1 to 127 tokens, and no more words than tokens: {self}")
+
+
+def _character_kinds(points: np.ndarray) -> np.ndarray:
+    characters = points.view("U1")
+    is_upper, is_digit = np.strings.isupper(characters), (points >= ord("0")) & (points <= ord("9"))
+    is_letter = np.strings.isalnum(characters) & ~is_digit
+    kinds = np.where(is_upper, _UPPER, _LOWER) | _NOT_HEX * ((points | 0x20) > ord("f"))
+    kinds |= _UNSPACED * (points >= _FIRST_UNSPACED_SCRIPT)
+    return kinds * is_letter | _DIGIT * is_digit | _SPACE * (np.strings.isspace(characters) & (points != ord("\n")))
+
+
+def _word_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The bit that tells the cases of a Latin letter apart is left out."""
+    return hash_spans((points | 0x20).astype(np.uint8) | (points > 0xFF).view(np.uint8) << 7, starts, ends)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def _lexicon() -> tuple[np.ndarray, ...]:
+    """Sorted word hashes, each with its class in lower case, its class otherwise (0 for none), and its cue."""
+    months = " ".join(f"{month} {month[:3]}" for month in pii_words.MONTHS.split())
+    lists = [(words, "kK", cue) for cue, words in enumerate(pii_words.CUES.values(), 1)]
+    lists += [(pii_words.GIVEN_NAMES, "\0G", 0), (months, "\0J", 0), (pii_words.STREETS, "\0S", 0)]
+    lists += [(pii_words.INSTITUTIONS, "\0O", 0), (pii_words.PARTICLES, "v\0", 0), (pii_words.COMMON_WORDS, "cC", 0)]
+    lists += [("at", "pp", 0), ("dot", "qq", 0)]
+    entries = {word: (*map(ord, classes), cue) for words, classes, cue in lists for word in words.split()}
+    ends = np.cumsum(list(map(len, entries)))
+    hashes = _word_hashes(_code_points("".join(entries)), np.concatenate([[0], ends[:-1]]), ends)
+    return np.sort(hashes), *np.array(list(entries.values()))[np.argsort(hashes)].T
+
+
+_LATIN_KINDS = _character_kinds(np.arange(256, dtype=np.uint32))
+_LISTED, _LOWER_CLASSES, _UPPER_CLASSES, _CUES = _lexicon()
+
+
+class Tokens:
+    """The tokens of some texts. ``starts`` and ``ends`` count code points from the texts' ``origins``."""
+
+    def __init__(self, texts: Sequence[str]) -> None:
+        self._text = _EDGE.join(["", *texts, ""])
+        self.origins = np.cumsum([len(_EDGE), *(len(text) + len(_EDGE) for text in texts)])
+        points = _code_points(self._text)
+        kinds, beyond_latin = _LATIN_KINDS[points.astype(np.uint8)], np.flatnonzero(points > 0xFF)
+        kinds[beyond_latin] = _character_kinds(points[beyond_latin])
+        run = (kinds & _UNSPACED) | ((kinds & (_LOWER | _UPPER | _DIGIT)) > 0)
+        goes_on, is_ink = np.concatenate([[False], (run[1:] == run[:-1]) & (run[1:] > 0), [False]]), kinds != _SPACE
+        self.starts, self.ends = np.flatnonzero(is_ink & ~goes_on[:-1]), np.flatnonzero(is_ink & ~goes_on[1:]) + 1
+        kinds |= _INNER_UPPER * (goes_on[:-1] & ((kinds & _UPPER) > 0))
+
+        self._is_word, self._hashes = run[self.starts] > 0, _word_hashes(points, self.starts, self.ends)
+        self._gaps = np.minimum(self.starts - np.roll(self.ends, 1), 2).clip(0)
+        self._classify(points[self.starts], np.bitwise_or.reduceat(kinds, self.starts))
+        self._count(points, np.flatnonzero(kinds & _DIGIT))
+        self._by_shape = _SegmentHash(self._shapes, self._gaps)
+        self._by_outline = _SegmentHash(self._classes, self._gaps, merge_repeats=True)
+        self._by_skeleton = _SegmentHash(np.where(self._is_word, ord("w"), self._classes), self._gaps)
 
     def __len__(self) -> int:
         return len(self.starts)
 
-    def candidates(self, first: int) -> list[int]:
-        """The lengths, in tokens, of the segments from token ``first`` that could be an entity."""
-        if not (self._words[first][0].isalnum() or self._words[first] in "+("):
-            return []
-        lengths, n_words, is_anchored = [], 1, False
-        for last in range(first, min(first + MAX_TOKENS, len(self))):
-            gap = self._gaps[last] if last > first else ""
-            n_words += gap == " "
-            if gap == "\n" or n_words > MAX_WORDS or self.ends[last] - self.starts[first] > _MAX_CHARS:
-                break
-            is_anchored |= self._is_anchor[last]
-            if is_anchored and self._words[last][0].isalnum():
-                lengths.append(last - first + 1)
-        return lengths
-
-    def features(self, first: int, length: int) -> tuple[str, ...]:
-        end = first + length
-        value = self.text[self.starts[first] : self.ends[end - 1]]
-        shapes, gaps = self._shapes[first:end], ["", *self._gaps[first + 1 : end]]
-        outline = "".join(part for part, _ in groupby(gap + shape[0] for gap, shape in zip(gaps, shapes)))
-        digits, n_words = digits_of(value), gaps.count(" ") + 1
-        earlier = [word for word in self._words[max(first - 5, 0) : first] if word[0].isalnum()][::-1][:3]
-        cue = next((_CUE_OF[word] for word in earlier if word in _CUE_OF), "")
-        before = (self._shapes[first - 1][0] if first else "") + self._gaps[first]
-        after = self._gaps[end] + (self._shapes[end][0] if end < len(self) else "")
-        goes_on = end + 1 < len(self) and not self._gaps[end] and not self._gaps[end + 1]
-        return (
-            "bias",
-            "shape " + "".join(gap + shape for gap, shape in zip(gaps, shapes)),
-            f"outline {outline}",
-            f"cued outline {cue} {outline}",
-            f"cued size {cue} {n_words} {min(len(value).bit_length(), 6)}",
-            f"digits {min(len(digits), 24)} {n_words}",
-            f"plain words {shapes.count('a')}",
-            f"valid {_validity(value, digits)}",
-            f"opens {before}|{shapes[0][0]}",
-            f"closes {shapes[-1][0]}|{after}",
-            f"goes on {goes_on and self._words[end + 1][0].isalnum()}",
-            f"follows {earlier[0] if earlier else ''}",
-            f"first {self._words[first] if shapes[0][0] in 'aTU' else shapes[0]}",
-            f"last {self._words[end - 1] if shapes[-1][0] in 'aTU' else shapes[-1]}",
+    def candidates(self, bounds: Bounds) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The first and last token of every segment within ``bounds``, in order, some thousands at a time.
+
+        An entity begins and ends with a letter or a digit, or with a sign such as phone numbers and secrets have.
+        """
+        firsts = np.flatnonzero(self._is_word | self._is_any("+("))
+        may_end = self._is_word | (self._is_any("=!$#*") & (self._gaps == 0))
+        is_break, has_gap = self._is_any("\0\n"), self._gaps > 0
+        next_break = np.flatnonzero(is_break)[np.cumsum(is_break)[firsts]]
+        gaps = np.append(np.flatnonzero(has_gap), [len(self)] * bounds.max_words)
+        stops = np.minimum(next_break, gaps[np.cumsum(has_gap)[firsts] + bounds.max_words - 1])
+        lasts, n_before = np.flatnonzero(may_end), _running_sum(may_end)
+        counts = n_before[np.minimum(stops, firsts + bounds.max_tokens)] - n_before[firsts]
+        for some in (slice(at, at + _FIRSTS_AT_ONCE) for at in range(0, len(firsts), _FIRSTS_AT_ONCE)):
+            owner, number = each_of(n_before[firsts[some]], counts[some])
+            yield firsts[some][owner], lasts[number]
+
+    def opening_features(self) -> list[np.ndarray]:
+        """For each token, what goes before a segment that begins with it."""
+        previous, before_that = (self._hashes[self._word_at(-step)] for step in (1, 2))
+        border = (np.roll(self._classes, 1) << 2 | self._gaps) << 8 | self._classes
+        joint = (np.roll(self._is_word, 2) & (np.roll(self._gaps, 1) + self._gaps == 0)) * np.roll(self._classes, 1)
+        cued = self._cues << 16 | self._shapes
+        return [border, joint, previous, mix(previous) + before_that, cued, self._cues << 16 | border >> 8]
+
+    def closing_features(self) -> list[np.ndarray]:
+        """For each token, what follows a segment that ends with it."""
+        gap, following = np.roll(self._gaps, -1), np.roll(self._classes, -1)
+        joint = (np.roll(self._is_word, -2) & (np.roll(gap, -1) + gap == 0)) * following
+        return [(following << 2 | gap) << 8 | self._classes, joint, self._hashes[self._word_at(1)], self._shapes]
+
+    def span_features(self, firsts: np.ndarray, lasts: np.ndarray) -> list[np.ndarray]:
+        """For some segments: their shape in three grains, their counts, their cue, and the checksum that they pass."""
+        counts = self._counts_through[lasts] - self._counts_before[firsts]
+        n_digits = np.minimum(self._digits_before[1:][lasts] - self._digits_before[firsts], 24)
+        outline, cues, n_gaps = self._by_outline(firsts, lasts), self._cues[firsts], _field(counts, _GAPS)
+        size = np.minimum((self.ends[lasts] - self.starts[firsts]) >> 3, 5)
+        return [
+            self._by_shape(firsts, lasts),
+            outline,
+            outline + cues.view(np.uint64),
+            self._by_skeleton(firsts, lasts) + (_field(counts, _ABOVE_255) > 0),
+            (cues << 8 | n_gaps) << 4 | size,
+            (n_digits << 8 | n_gaps) << 4 | self._checksums(firsts, lasts, counts, n_digits),
+            _field(counts, _PLAIN_WORDS, through=_GAPS),
+            _field(counts, _GAPS, through=_SPELLED_DOTS),
+        ]
+
+    def _classify(self, initials: np.ndarray, kinds: np.ndarray) -> None:
+        """A class is a sign itself, or a letter for a kind of word. A shape adds the size of a number or code."""
+        sizes, letters = self.ends - self.starts, kinds & (_LOWER | _UPPER)
+        cases = {
+            "d": letters == 0,
+            "h": kinds & (_DIGIT | _NOT_HEX) == _DIGIT,
+            "x": kinds & _DIGIT > 0,
+            "W": kinds & _UNSPACED > 0,
+            "L": sizes >= _LONG_WORD,
+            "a": letters == _LOWER,
+            "I": sizes == 1,
+            "U": letters == _UPPER,
+            "M": kinds & _INNER_UPPER > 0,
+        }
+        signs = np.where(initials == ord(_EDGE[0]), 0, np.clip(initials, 1, 127))
+        classes = np.where(self._is_word, np.select(list(cases.values()), list(map(ord, cases)), ord("T")), signs)
+        listed = np.flatnonzero(np.isin(self._hashes >> np.uint64(48), _LISTED >> np.uint64(48), kind="table"))
+        entry = np.searchsorted(_LISTED, self._hashes[listed]).clip(max=len(_LISTED) - 1)
+        is_listed = (_LISTED[entry] == self._hashes[listed]) & (classes[listed] != ord("I"))
+        listed, entry = listed[is_listed], entry[is_listed]
+        special = np.where(classes[listed] == ord("a"), _LOWER_CLASSES[entry], _UPPER_CLASSES[entry])
+        classes[listed[special > 0]] = special[special > 0]
+        self._classes, self._is_capital_code = classes, (letters == _UPPER) & (kinds & _DIGIT > 0)
+        rough_sizes = np.minimum(sizes >> 2, 5) * self._is_any("hxM")
+        self._shapes = np.where(classes == ord("d"), np.minimum(sizes, 20), rough_sizes) << 8 | classes
+
+        own_cues, self._cues = np.zeros((2, len(self)), np.int64)
+        own_cues[listed] = _CUES[entry]
+        for distance in range(len(_EDGE), 0, -1):
+            cues = own_cues[self._word_at(-distance)]
+            self._cues = np.where(cues > 0, cues << 1 | (distance > 1), self._cues)
+
+    def _count(self, points: np.ndarray, digit_places: np.ndarray) -> None:
+        digits = points[digit_places].astype(np.int64) - ord("0")
+        n_digits = np.bincount(np.searchsorted(self.ends, digit_places, "right"), minlength=len(self))
+        self._digits_before = _running_sum(n_digits)
+        doubled, is_odd = 2 * digits - 9 * (digits > 4), np.arange(len(digits)) & 1
+        self._luhn = np.stack([_running_sum(np.where(is_odd == parity, doubled, digits)) for parity in (0, 1)])
+
+        is_number = self._classes == ord("d")
+        is_above, three = is_number & (n_digits > 3), np.flatnonzero(is_number & (n_digits == 3))
+        is_above[three] = digits[self._digits_before[three, None] + np.arange(3)] @ [100, 10, 1] > 255
+        counted = {
+            _PLAIN_WORDS: self._is_any("ack"),
+            _CAPITALISED: self._is_any("TGM"),
+            _GAPS: self._gaps > 0,
+            _AT_SIGNS: self._is_any("@p"),
+            _SPELLED_DOTS: self._is_any("q"),
+            _ABOVE_255: is_above,
+            _UNLIKE_CARD: ~self._is_any("d-."),
+        }
+        own = sum(values.astype(np.int64) << _COUNT_BITS * field for field, values in counted.items())
+        self._counts_through = np.cumsum(own)
+        self._counts_before = self._counts_through - (own & ~(1 << _COUNT_BITS * _GAPS))
+
+    def _checksums(self, firsts: np.ndarray, lasts: np.ndarray, counts: np.ndarray, n_digits: np.ndarray) -> np.ndarray:
+        """1 for a card number and 3 for an IBAN, one more if its check fails, and otherwise 0."""
+        verdicts, numbers = np.zeros_like(firsts), np.flatnonzero(n_digits >= 10)
+        cards = numbers[(_field(counts[numbers], _UNLIKE_CARD) == 0) & (n_digits[numbers] >= 13)]
+        start, end = self._digits_before[firsts[cards]], self._digits_before[lasts[cards] + 1]
+        verdicts[cards] = 1 + ((self._luhn[end & 1, end] - self._luhn[end & 1, start]) % 10 > 0)
+        for place in numbers[self._is_capital_code[firsts[numbers]]]:
+            compact = self._text[self.starts[firsts[place]] : self.ends[lasts[place]]].replace(" ", "")
+            verdicts[place] = 3 + (iban_remainder(compact) != 1) if _IBAN.fullmatch(compact) else 0
+        return verdicts
+
+    def _is_any(self, classes: str) -> np.ndarray:
+        return np.isin(np.arange(128), list(classes.encode()))[self._classes]
+
+    def _word_at(self, step: int) -> np.ndarray:
+        """For each token, the word that lies so many words after it, or before it."""
+        counts = self._is_word | (self._classes == 0)
+        return np.flatnonzero(counts).take(np.cumsum(counts) + step - (counts if step < 0 else 1), mode="clip")
+
+
+class _SegmentHash:
+    """A polynomial hash of the codes of a segment's tokens and of the gaps between them."""
+
+    def __init__(self, codes: np.ndarray, gaps: np.ndarray, merge_repeats: bool = False) -> None:
+        spaced = codes << 2 | gaps
+        counts = (spaced != np.roll(spaced, 1)) if merge_repeats else np.ones(len(codes), bool)
+        powers, self._inverses = (
+            np.cumprod(np.where(counts, np.uint64(pow(_MULTIPLIER, sign, 1 << 64)), np.uint64(1))) for sign in (1, -1)
         )
+        self._through = np.cumsum(mix(spaced.view(np.uint64)) * counts * powers)
+        self._lead = mix(codes.view(np.uint64)) - self._through * self._inverses
+
+    def __call__(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        return self._through[lasts] * self._inverses[firsts] + self._lead[firsts]
+
+
+def _field(counts: np.ndarray, field: int, through: int | None = None) -> np.ndarray:
+    n_fields = 1 if through is None else through - field + 1
+    return (counts >> _COUNT_BITS * field) & (1 << _COUNT_BITS * n_fields) - 1
 
 
-def _shape(token: str) -> str:
-    """Digits with their number, lower, title or upper case, hexadecimal or mixed with a rough length."""
-    if token in _SPELLED_OUT or not token[0].isalnum():
-        return f"~{token.lower()}" if len(token) > 1 else token
-    if token.isdigit():
-        return f"d{min(len(token), 20)}"
-    if token.isalpha() and len(token) < 24:
-        return "T" if token.istitle() else "U" if token.isupper() else "a"
-    return f"{'h' if _HEX.fullmatch(token) else 'x'}{min(len(token).bit_length(), 6)}"
-
-
-def _validity(value: str, digits: str) -> str:
-    """The format, if any, whose syntax and checksum the whole value satisfies."""
-    if _IPV4.fullmatch(value):
-        return "ip" if has_small_parts(value) else "bad ip"
-    if len(digits) >= 13 and value.replace(" ", "").replace("-", "").replace(".", "") == digits:
-        return "card" if is_card_number(digits) else "bad card"
-    if _IBAN.fullmatch(compact := value.replace(" ", "")):
-        return "iban" if iban_remainder(compact) == 1 else "bad iban"
-    if value.count(":") >= 2:
-        try:
-            return f"ip{ipaddress.IPv6Address(value).version}"
-        except ValueError:
-            return ""
-    return "email" if ("@" in value or "at" in value) and _EMAIL.fullmatch(value) else ""
+def _running_sum(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(values)])

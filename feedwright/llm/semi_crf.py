@@ -1,144 +1,252 @@
-"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over candidate segments.
+"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over all segments of whole texts.
 
-A labelling cuts a passage into segments: single tokens outside any entity, and entities of bounded
-length. It scores the sum of its segments' whole-span features and of the transitions between labels.
+A labelling cuts a text into segments: single tokens outside any entity, and entities of bounded length.
+It scores the sum of its entities' whole-span features, and of the transitions between entities that
+touch. Outside tokens are the zero against which both are measured.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import astuple, dataclass
+from pathlib import Path
 
 import numpy as np
 
 from feedwright.llm.pii_patterns import Span
-from feedwright.llm.pii_segments import MAX_TOKENS, Passage, passages
+from feedwright.llm.pii_segments import Bounds, Tokens
+from feedwright.llm.words import run_lengths
 
-_OUTSIDE = 0
+_SLOT_BITS = 17
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_TEMPLATE_STEP = 0x632BE59BD9B4E019
+# Weights are whole multiples of this, so that sums are exact in any order.
+_WEIGHT_STEP = 2.0**-10
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Label 0 is outside, label ``i`` is ``kinds[i - 1]``. Row 0 of ``weights`` is for unknown features."""
+    """One row of ``weights`` for each feature in ``keys``, and then one per template for its unknown features.
+
+    No transition is positive, so an entity that scores 0 or less is in no best labelling.
+    """
 
     kinds: tuple[str, ...]
-    rows: dict[str, int]
+    keys: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
+    bounds: Bounds = Bounds()
 
     def spans(self, text: str) -> list[Span]:
-        """The entities of the best labelling of the whole text, in order."""
-        return [span for passage in passages(text) for span in self.decode(passage)]
-
-    def scores(self, passage: Passage, first: int, lengths: Sequence[int]) -> np.ndarray:
-        """The score of each of some segments from ``first``, as each kind."""
-        rows = [[self.rows.get(name, 0) for name in passage.features(first, length)] for length in lengths]
-        return self.weights[rows].sum(axis=1)
-
-    def decode(self, passage: Passage) -> list[Span]:
-        """Viterbi over segments: ``best[end, label]`` is the best labelling whose last segment ends so."""
-        shape = (len(passage) + 1, len(self.kinds) + 1)
-        best, length_of, entered_from = np.full(shape, -np.inf), np.ones(shape, np.uint8), np.zeros(shape, np.uint8)
-        best[0, _OUTSIDE] = 0
-        for first in range(len(passage)):
-            ways = best[first][:, None] + self.transitions
-            entry, entered_from[first] = ways.max(axis=0), ways.argmax(axis=0)
-            best[first + 1, _OUTSIDE] = entry[_OUTSIDE]
-            if lengths := passage.candidates(first):
-                ends, scores = first + np.array(lengths), entry[1:] + self.scores(passage, first, lengths)
-                is_better = scores > best[ends, 1:]
-                best[ends, 1:] = np.where(is_better, scores, best[ends, 1:])
-                length_of[ends, 1:] = np.where(is_better, ends[:, None] - first, length_of[ends, 1:])
-        found, end, label = [], len(passage), int(best[-1].argmax())
-        while end:
-            first = end - int(length_of[end, label])
-            if label != _OUTSIDE:
-                found.append(Span(self.kinds[label - 1], passage.starts[first], passage.ends[end - 1]))
-            end, label = first, int(entered_from[first, label])
-        return found[::-1]
+        """The entities of the best labelling of one text, in order. For many texts, use a ``Decoder``."""
+        return Decoder(self).decode([text])[0]
+
+    def save(self, path: str | Path) -> None:
+        with open(path, "xb") as file:
+            np.savez_compressed(file, self.kinds, self.keys, self.weights, self.transitions, astuple(self.bounds))
+
+    @classmethod
+    def load(cls, path: str | Path) -> SpanModel:
+        with np.load(path) as stored:
+            kinds, *arrays, bounds = stored.values()
+        return cls(tuple(kinds.tolist()), *arrays, Bounds(*bounds.tolist()))
+
+
+class Decoder:
+    """Labels blocks of texts.
+
+    Every candidate segment is scored, at first with each feature's best weight over all kinds. Few stay
+    above 0; those are scored as each kind, and Viterbi's recursion chooses among them.
+    """
+
+    def __init__(self, model: SpanModel) -> None:
+        self._model, self._table = model, _FeatureTable(model.keys)
+        self._best_weights = model.weights.max(axis=1, initial=-np.inf)
+
+    def decode(self, texts: Sequence[str]) -> list[list[Span]]:
+        """Each text's entities. Of tied labellings, that whose last entity ends first wins, then starts first."""
+        tokens, found = Tokens(texts), [[] for _ in texts]
+        for first, last, kind in self._best_labelling(*self.promising_entities(tokens)):
+            row = int(tokens.origins.searchsorted(tokens.starts[first], "right")) - 1
+            start, end = int(tokens.starts[first] - tokens.origins[row]), int(tokens.ends[last] - tokens.origins[row])
+            found[row].append(Span(self._model.kinds[kind], start, end))
+        return found
+
+    def promising_entities(self, tokens: Tokens, above: float = 0.0) -> tuple[np.ndarray, ...]:
+        """The first token, last token, kind and score of all entities that score ``above`` a value."""
+        opening, closing = self._table.rows_of_tokens(tokens)
+        best_opening, best_closing = (sum(self._best_weights[own] for own in rows) for rows in (opening, closing))
+        found = [(*np.zeros((3, 0), np.int64), np.zeros(0))]
+        for firsts, lasts in tokens.candidates(self._model.bounds):
+            whole = self._table.rows(tokens.span_features(firsts, lasts), len(opening) + len(closing))
+            best = sum((self._best_weights[own] for own in whole), best_opening[firsts] + best_closing[lasts])
+            firsts, lasts = firsts[kept := np.flatnonzero(best > above)], lasts[kept]
+            rows = [own[firsts] for own in opening] + [own[lasts] for own in closing] + [own[kept] for own in whole]
+            scores = sum(self._model.weights.take(own, axis=0) for own in rows)
+            segment, kind = np.nonzero(scores > above)
+            found.append((firsts[segment], lasts[segment], kind, scores[segment, kind]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _best_labelling(self, *entities: np.ndarray) -> list[tuple[int, int, int]]:
+        """By rising end, each entity's best labelling that ends with it: after a touching one, or after a gap."""
+        order = np.lexsort((entities[2], entities[0], entities[1]))
+        firsts, lasts, kinds, scores = (values[order] for values in entities)
+        touching = map(range, lasts.searchsorted(firsts - 1).tolist(), lasts.searchsorted(firsts).tolist())
+        transitions, kinds = self._model.transitions.tolist(), kinds.tolist()
+        totals, came_from, best_of_first = [], [], [(0.0, None)]
+        for entity, (kind, score, neighbours) in enumerate(zip(kinds, scores.tolist(), touching)):
+            total, before = best_of_first[neighbours.start]
+            for other in neighbours:
+                if (joined := totals[other] + transitions[kinds[other]][kind]) > total:
+                    total, before = joined, other
+            totals.append(total + score)
+            came_from.append(before)
+            best_of_first.append((totals[-1], entity) if totals[-1] > best_of_first[-1][0] else best_of_first[-1])
+        chosen, entity = [], best_of_first[-1][1]
+        while entity is not None:
+            chosen.append((firsts[entity], lasts[entity], kinds[entity]))
+            entity = came_from[entity]
+        return chosen[::-1]
+
+
+class _FeatureTable:
+    """Finds a feature's row with one probe. The model holds at most one feature for each slot."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._n_keys, self._keys = len(keys), np.append(keys, np.uint64(0))
+        self._rows = np.full(1 << _SLOT_BITS, len(keys))
+        self._rows[_slots(keys)] = np.arange(len(keys))
+
+    def rows(self, features: list[np.ndarray], first_template: int = 0) -> list[np.ndarray]:
+        found = []
+        for template, keys in enumerate(_keys(features, first_template), first_template):
+            rows = self._rows[_slots(keys)]
+            found.append(np.where(self._keys[rows] == keys, rows, self._n_keys + template))
+        return found
+
+    def rows_of_tokens(self, tokens: Tokens) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        opening = self.rows(tokens.opening_features())
+        return opening, self.rows(tokens.closing_features(), len(opening))
+
+
+def _keys(features: list[np.ndarray], first_template: int = 0) -> Iterator[np.ndarray]:
+    for template, values in enumerate(features, first_template + 1):
+        yield (values.view(np.uint64) + np.uint64(template * _TEMPLATE_STEP % 2**64)) * _MULTIPLIER
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
 def fit_span_model(
-    examples: Iterable[tuple[str, Sequence[Span]]], *, epochs: int = 4, rate: float = 0.5, min_count: int = 2
+    examples: Iterable[tuple[str, Sequence[Span]]],
+    bounds: Bounds = Bounds(),
+    *,
+    epochs: int = 4,
+    rate: float = 0.5,
+    batch_size: int = 128,
+    min_steps: int = 40,
 ) -> SpanModel:
-    """Maximise the conditional likelihood of labelled texts by AdaGrad.
+    """Maximise the conditional likelihood of labelled texts by AdaGrad, over batches of similar length.
 
-    Features that fewer than ``min_count`` passages have are left out. So is a passage with a labelled
-    span that is no candidate segment, since the model could never give it.
+    A text with a labelled span that is no candidate segment, or with spans that overlap, teaches
+    nothing, since the model could never give it. Without any example the model finds nothing.
     """
-    examples = list(examples)
+    examples = sorted(examples, key=lambda example: len(example[0]))
     kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
-    names: dict[str, int] = {}
-    cases = [_Case(passage, spans, kinds, names) for text, spans in examples for passage in passages(text)]
-    cases = [case for case in cases if case.is_learnable]
-    counts = Counter(feature for case in cases for feature in np.unique(case.features).tolist())
-    rows = {name: row for row, name in enumerate((n for n, i in names.items() if counts[i] >= min_count), 1)}
-    renumbered = np.array([rows.get(name, 0) for name in names], np.int32)
-
-    weights, transitions = np.zeros((len(rows) + 1, len(kinds))), np.zeros((len(kinds) + 1,) * 2)
-    weight_squares, transition_squares = np.full_like(weights, 1e-3), np.full_like(transitions, 1e-3)
+    batches = [_Batch(examples[at : at + batch_size], kinds, bounds) for at in range(0, len(examples) or 1, batch_size)]
+    keys = _frequent_keys(batches)
+    table = _FeatureTable(keys)
+    rows = [np.stack(table.rows(batch.features)) for batch in batches]
+
+    weights, transitions = np.zeros((len(keys) + len(rows[0]), len(kinds)), np.float32), np.zeros((len(kinds),) * 2)
+    weight_squares, transition_squares = np.full_like(weights, 1.0), np.full_like(transitions, 1.0)
     shuffler = np.random.default_rng(0)
-    for _ in range(epochs):
-        for case in (cases[index] for index in shuffler.permutation(len(cases))):
-            features = renumbered[case.features]
-            by_segment, by_transition = case.gradient(weights[features].sum(axis=1), transitions)
-            used, places = np.unique(features, return_inverse=True)
-            gradient = np.zeros((len(used), len(kinds)))
-            np.add.at(gradient, places.reshape(features.shape), by_segment[:, None, :])
-            gradient[used == 0] = 0
-            weight_squares[used] += gradient**2
-            weights[used] += rate * gradient / np.sqrt(weight_squares[used])
+    for _ in range(max(epochs, min_steps // len(batches)) * bool(kinds)):
+        for number in shuffler.permutation(len(batches)):
+            scores = sum(weights.take(own, axis=0) for own in rows[number])
+            by_segment, by_transition = batches[number].gradient(scores, transitions)
+            segment, kind = np.nonzero(np.abs(by_segment) > 1e-4)
+            places, values = rows[number][:, segment] * len(kinds) + kind, by_segment[segment, kind]
+            gradient = np.bincount(places.ravel(), np.tile(values, len(places)), weights.size).reshape(weights.shape)
+            weight_squares += gradient**2
+            weights += rate * gradient / np.sqrt(weight_squares)
             transition_squares += by_transition**2
-            transitions += 0.1 * rate * by_transition / np.sqrt(transition_squares)
-    return SpanModel(kinds, rows, weights, transitions)
-
-
-class _Case:
-    """A labelled passage: its candidate segments, their features, and what the true labelling uses."""
-
-    def __init__(self, passage: Passage, spans: Sequence[Span], kinds: tuple[str, ...], names: dict[str, int]) -> None:
-        segments = [(first, length) for first in range(len(passage)) for length in passage.candidates(first)]
-        self.n_tokens = len(passage)
-        self.firsts, self.lengths = np.array(segments, int).reshape(-1, 2).T
-        numbered = [[names.setdefault(name, len(names)) for name in passage.features(*each)] for each in segments]
-        self.features = np.array(numbered, np.int32)
-        places = {(passage.starts[i], passage.ends[i + n - 1]): place for place, (i, n) in enumerate(segments)}
-        inside = [span for span in spans if span.start < passage.ends[-1] and span.end > passage.starts[0]]
-        self.is_learnable = bool(segments) and all((span.start, span.end) in places for span in inside)
-        self.true_segments = np.zeros((len(segments), len(kinds)))
-        self.true_transitions = np.zeros((len(kinds) + 1,) * 2)
-        entity_at = {}
-        for span in inside if self.is_learnable else ():
-            place, kind = places[span.start, span.end], kinds.index(span.kind)
-            entity_at[segments[place][0]] = (place, kind)
-        first, before = 0, _OUTSIDE
-        while first < self.n_tokens:
-            length, label = 1, _OUTSIDE
-            if first in entity_at:
-                place, kind = entity_at[first]
-                self.true_segments[place, kind], length, label = 1, segments[place][1], kind + 1
-            self.true_transitions[before, label] += 1
-            first, before = first + length, label
+            transitions = np.minimum(transitions + rate * by_transition / np.sqrt(transition_squares), 0)
+    weights, transitions = (np.round(values / _WEIGHT_STEP) * _WEIGHT_STEP for values in (weights, transitions))
+    return SpanModel(kinds, keys, weights, transitions, bounds)
+
+
+def _frequent_keys(batches: list[_Batch], min_true: int = 2, min_any: int = 30) -> np.ndarray:
+    """The features of several true entities, or of many segments. The first kind wins a contested slot."""
+    keys = [np.stack(list(_keys(batch.features))) for batch in batches]
+    of_true = [own[:, batch.true_segments.any(axis=1)] for own, batch in zip(keys, batches)]
+    ranked = []
+    for found, least in ((of_true, min_true), (keys, min_any)):
+        distinct, counts = run_lengths(np.sort(np.concatenate(found, axis=None)))
+        ranked.append(distinct[counts >= least][np.argsort(-counts[counts >= least], kind="stable")])
+    ranked = np.concatenate(ranked)
+    return ranked[np.unique(_slots(ranked), return_index=True)[1]]
+
+
+class _Batch:
+    """Labelled texts: their candidate segments by first token within the text, and what the truth uses."""
+
+    def __init__(self, examples: list[tuple[str, Sequence[Span]]], kinds: tuple[str, ...], bounds: Bounds) -> None:
+        tokens = Tokens([text for text, _ in examples])
+        firsts, lasts = np.concatenate([np.zeros((2, 0), np.int64), *tokens.candidates(bounds)], axis=1)
+        places = tokens.starts[firsts] << 32 | tokens.ends[lasts]
+        true_segments, is_learnable = np.zeros((len(firsts), len(kinds))), np.ones(len(examples), bool)
+        self._true_transitions = np.zeros((len(kinds),) * 2)
+        for row, ((_, spans), origin) in enumerate(zip(examples, tokens.origins.tolist())):
+            spans = sorted(set(spans), key=lambda span: span.start)
+            wanted = [(origin + span.start) << 32 | origin + span.end for span in spans]
+            own, labels = places.searchsorted(wanted), np.array([kinds.index(span.kind) for span in spans], int)
+            own = own[own < len(places)]
+            n_between = firsts[own[1:]] - lasts[own[:-1]] - 1
+            is_learnable[row] = places[own].tolist() == wanted and (n_between >= 0).all()
+            if is_learnable[row]:
+                true_segments[own, labels] = 1
+                np.add.at(self._true_transitions, (labels[:-1], labels[1:]), n_between == 0)
+
+        text = tokens.origins.searchsorted(tokens.starts[firsts], "right") - 1
+        first_tokens = tokens.starts.searchsorted(tokens.origins)[text]
+        order = np.flatnonzero(is_learnable[text])
+        order = order[np.argsort((firsts - first_tokens)[order], kind="stable")]
+        firsts, lasts, self._text, self.true_segments = firsts[order], lasts[order], text[order], true_segments[order]
+        self._begins, self._ends = firsts - first_tokens[order], lasts + 1 - first_tokens[order]
+        self._shape = (self._ends.max(initial=0) + 1, len(examples))
+        self.features = [values[firsts] for values in tokens.opening_features()]
+        self.features += [values[lasts] for values in tokens.closing_features()] + tokens.span_features(firsts, lasts)
 
     def gradient(self, scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The true counts of segments and transitions less their expectation, by forward-backward."""
-        n, n_labels = self.n_tokens, len(transitions)
-        potential = np.full((n, MAX_TOKENS, n_labels), -np.inf)
-        potential[:, 0, _OUTSIDE] = 0
-        potential[self.firsts, self.lengths - 1, 1:] = scores
-        forward, backward = np.full((2, n + MAX_TOKENS, n_labels), -np.inf)
-        forward[0, _OUTSIDE] = backward[n] = 0
-        entering, leaving = np.empty((2, n, n_labels))
-        for first in range(n):
-            entering[first] = np.logaddexp.reduce(forward[first][:, None] + transitions)
-            ends = forward[first + 1 : first + 1 + MAX_TOKENS]
-            np.logaddexp(ends, entering[first] + potential[first], out=ends)
-        for first in reversed(range(n)):
-            leaving[first] = np.logaddexp.reduce(potential[first] + backward[first + 1 : first + 1 + MAX_TOKENS])
-            backward[first] = np.logaddexp.reduce(transitions + leaving[first], axis=1)
-        total = backward[0, _OUTSIDE]
-        segments = entering[self.firsts, 1:] + scores + backward[self.firsts + self.lengths, 1:]
-        changes = forward[:n, :, None] + transitions + leaving[:, None, :]
-        expected_segments, expected_transitions = np.exp(segments - total), np.exp(changes - total).sum(axis=0)
-        return self.true_segments - expected_segments, self.true_transitions - expected_transitions
+        """The true counts of entities and transitions less their expectation, by forward-backward in logs.
+
+        All texts step through their places together. Label 0 is outside, and shorter texts end in such tokens.
+        """
+        n_places, steps = self._shape[0], np.exp(np.pad(transitions, (1, 0)))
+        borders = self._begins.searchsorted(np.arange(n_places + 1))
+        ended, entering, leaving, remaining = np.full((4, *self._shape, len(steps)), -np.inf)
+        ended[0, :, 0] = remaining[-1] = 0
+        for place, own in enumerate(map(slice, borders, borders[1:-1])):
+            entering[place] = _log_product(ended[place], steps)
+            ended[place + 1, :, 0] = entering[place, :, 0]
+            ends, text = self._ends[own], self._text[own]
+            ended[ends, text, 1:] = np.logaddexp(ended[ends, text, 1:], entering[place, text, 1:] + scores[own])
+        onward = np.zeros(scores.shape)
+        for place, own in reversed(list(enumerate(map(slice, borders, borders[1:-1])))):
+            onward[own] = scores[own] + remaining[self._ends[own], self._text[own], 1:]
+            text, counts = run_lengths(self._text[own])
+            leaving[place, :, 0] = remaining[place + 1, :, 0]
+            leaving[place, text, 1:] = np.logaddexp.reduceat(onward[own], np.cumsum(counts) - counts)
+            remaining[place] = _log_product(leaving[place], steps.T)
+        totals = remaining[0, :, :1]
+        expected = np.exp(entering[self._begins, self._text, 1:] + onward - totals[self._text])
+        peaks = ended.max(axis=2, keepdims=True)
+        changes = np.tensordot(np.exp(ended - peaks), np.exp(leaving + peaks - totals), ((0, 1), (0, 1))) * steps
+        return self.true_segments - expected, self._true_transitions - changes[1:, 1:]
+
+
+def _log_product(logs: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    peaks = logs.max(axis=1, keepdims=True)
+    return peaks + np.log(np.exp(logs - peaks) @ matrix)

@@ -70,6 +70,12 @@ def run_lengths(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[starts], np.diff(starts, append=len(ordered))
 
 
+def each_of(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The integers of several ranges end to end, and before them which range each belongs to."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, (firsts + counts - np.cumsum(counts))[owner] + np.arange(len(owner))
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ``data[start:end]``, read eight bytes at a time."""
     lanes = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))

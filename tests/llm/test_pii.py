@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import time
-from itertools import product
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -16,7 +16,8 @@ from feedwright.llm import queries
 from feedwright.llm.pii import default_span_model, find_pii, redact_pii, train_span_model
 from feedwright.llm.pii_examples import made_up_examples
 from feedwright.llm.pii_patterns import Span, pattern_spans
-from feedwright.llm.pii_segments import passages
+from feedwright.llm.pii_segments import Bounds, Tokens
+from feedwright.llm.semi_crf import Decoder, SpanModel, fit_span_model
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_extra_columns_survive,
@@ -26,6 +27,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
+from tests.llm.pii_samples import hand_written
 from tests.support import data_dir, stored_rows
 
 
@@ -88,22 +90,75 @@ def test_boundaries_and_kinds_are_chosen_together(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in default_span_model().spans(text)] == expected
 
 
-@pytest.mark.parametrize("text", ["tel 555 0134", "a@b.c 7", "Dr. Ab 12", "1.2.3.4"])
-def test_the_decoder_finds_the_best_of_all_labellings(text):
-    model, (passage,) = default_span_model(), passages(text)
+def test_hand_written_texts_are_labelled_right():
+    texts, spans = zip(*hand_written())
+    found = {(number, span) for number, own in enumerate(Decoder(default_span_model()).decode(texts)) for span in own}
+    true = {(number, span) for number, own in enumerate(spans) for span in own}
+    assert len(found & true) >= 0.9 * max(len(found), len(true))
 
-    def labellings(first: int, before: int):
-        if first == len(passage):
-            yield 0.0, []
-            return
-        for score, spans in labellings(first + 1, 0):
-            yield score + model.transitions[before, 0], spans
-        for length, (kind, name) in product(passage.candidates(first), enumerate(model.kinds)):
-            own = model.transitions[before, kind + 1] + model.scores(passage, first, [length])[0, kind]
-            span = Span(name, passage.starts[first], passage.ends[first + length - 1])
-            yield from ((own + score, [span, *spans]) for score, spans in labellings(first + length, kind + 1))
 
-    assert model.decode(passage) == max(labellings(0, 0))[1]
+@pytest.mark.parametrize(
+    ("form", "kind", "value"),
+    [
+        ('token = "{}"', "secret", "aB3" * 100),
+        ('token = "{}"', "secret", "aB3" * 100_000),
+        ('api_key="{}"', "secret", "qwhzbkrtplmxvncsdfgjyaeiouqwhzbk"),
+        ("secret: {}", "secret", "correcthorsebattery"),
+        ("Mr {}", "person", "Smith"),
+        ("Dear {}", "person", "Maria Gonzalez"),
+    ],
+    ids=lambda value: value[:20],
+)
+def test_an_entity_needs_no_digit_and_its_tokens_may_be_of_any_length(form, kind, value):
+    text = form.format(value)
+    assert [(span.kind, text[span.start : span.end]) for span in default_span_model().spans(text)] == [(kind, value)]
+
+
+@pytest.mark.parametrize("text", ["tel 555 0134", "a@b.c 7", "Dr. Ab 12", "1.2.3.4", "so\nit goes on"])
+@pytest.mark.parametrize("is_trained", [True, False])
+def test_the_decoder_finds_the_best_of_all_labellings(text, is_trained):
+    model, tokens, draw = default_span_model(), Tokens([text]), np.random.default_rng(len(text))
+    if not is_trained:
+        weights, transitions = draw.normal(-0.3, 1, model.weights.shape), -5 * draw.random(model.transitions.shape)
+        model = replace(model, weights=weights, transitions=transitions)
+    entities, origin = list(zip(*Decoder(model).promising_entities(tokens, above=-np.inf))), tokens.origins[0]
+
+    def labellings(place: int, before: int | None):
+        yield 0.0, []
+        for first, last, kind, score in (entity for entity in entities if entity[0] >= place):
+            score += model.transitions[before, kind] if first == place else 0
+            span = Span(model.kinds[kind], tokens.starts[first] - origin, tokens.ends[last] - origin)
+            yield from ((score + rest, [span, *spans]) for rest, spans in labellings(last + 1, kind))
+
+    assert len(entities) >= 60 and model.spans(text) == max(labellings(0, None))[1]
+
+
+def test_every_segment_within_the_bounds_is_scored_and_ties_go_to_the_earliest_end():
+    text, model = "one two three-four five\nsix", default_span_model()
+    tokens = Tokens([text])
+    ((firsts, lasts),) = tokens.candidates(Bounds(max_tokens=3, max_words=2))
+    places = zip(tokens.starts[firsts] - tokens.origins[0], tokens.ends[lasts] - tokens.origins[0])
+    expected = "one|one two|two|two three|three|three-four|four|four five|five|six"
+    assert "|".join(text[start:end] for start, end in places) == expected
+    indifferent = replace(model, weights=np.ones_like(model.weights), transitions=model.transitions - 99)
+    assert indifferent.spans("one two") == [Span(model.kinds[0], 0, 3)]
+
+
+def test_a_text_is_labelled_alike_whatever_its_neighbours_in_a_block():
+    decoder, texts = Decoder(default_span_model()), ["Dear Mr", "Smith", "password:", "hunter2", "", "Dear Ann"]
+    assert decoder.decode(texts) == [decoder.decode([text])[0] for text in texts]
+
+
+def test_the_model_takes_linear_time_on_numbers_and_long_runs():
+    decoder, started = Decoder(default_span_model()), time.process_time()
+    assert not any(decoder.decode(["1," * 100_000, "a" * 500_000, "- " * 100_000, "12.5 7 3021\n" * 20_000]))
+    assert time.process_time() - started < 10
+
+
+def test_a_model_can_be_saved_and_one_without_examples_finds_nothing(tmp_path):
+    default_span_model().save(tmp_path / "model")
+    assert SpanModel.load(tmp_path / "model").spans("Mr Smith") == [Span("person", 3, 8)]
+    assert fit_span_model([]).spans("Mr Smith") == []
 
 
 def test_a_model_learns_new_kinds_from_a_table(spark):

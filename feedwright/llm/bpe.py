@@ -10,7 +10,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +23,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # white space, and punctuation that follows a letter or digit.
 _SAFE_BOUNDARY = re.compile(r"(?<=\S)[ \t\r\n]|(?<=[^\W_])[.,;:!?、。，]")
 
+# Unicode's White_Space. The look-ahead in SPLIT_PATTERN overflows the stack of tiktoken's regex engine on a
+# giant run of it. Such a run is one piece, but for a last character that goes with what follows.
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_GIANT_CHARS = 1 << 16
+_GIANT_BLANK = re.compile(rf"(?<![{_WHITE}])([{_WHITE}]{{{_GIANT_CHARS},}})(?![^{_WHITE}])")
+
 _TOKEN = np.dtype("<u4")
 
 
@@ -117,12 +122,13 @@ class _Codec:
             return None
 
     def _encode_chunk(self, chunk: str) -> np.ndarray:
-        if len(chunk) <= 4 * self._chunk_chars:
-            return np.array(self._encoding.encode_ordinary(chunk), _TOKEN)
-        # A long run without a safe boundary can overflow the stack of tiktoken's own regex engine.
-        self._whole_pieces = self._whole_pieces or self._splitting_by(r"(?s).+")
-        pieces = (match.group() for match in regex.finditer(SPLIT_PATTERN, chunk))
-        return np.fromiter((token for piece in pieces for token in self._whole_pieces.encode_ordinary(piece)), _TOKEN)
+        """All but giant runs of white space is split by tiktoken itself, and so by its own Unicode classes."""
+        first, *further = _GIANT_BLANK.split(chunk) if len(chunk) >= _GIANT_CHARS else [chunk]
+        ids = self._encoding.encode_ordinary(first)
+        for blank, rest in zip(further[0::2], further[1::2]):
+            self._whole_pieces = self._whole_pieces or self._splitting_by(r"(?s).+")
+            ids += self._whole_pieces.encode_ordinary(blank) + self._encoding.encode_ordinary(rest)
+        return np.array(ids, _TOKEN)
 
     def _splitting_by(self, pattern: str) -> tiktoken.Encoding:
         return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})

@@ -10,7 +10,7 @@ the survivors are scored exactly.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,22 +18,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_MAX_SQUARED_NORM = 2.0**62
 _CANDIDATES_AT_ONCE = 1_024
 _PAIRS_AT_ONCE = 1 << 14
 _NO_SCORE = np.iinfo(np.int64).min
+_OVERFLOW = np.iinfo(np.int64).max
 _MATCHES = "query_id BIGINT, vec_id BIGINT, score BIGINT"
 
 
 def quantised(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` of each component, as integers.
+    """``floor(scale * x)`` of each component, as whole doubles, which hold it exactly however large it is.
 
-    The result is null for a vector that is null, holds a null or non-finite component, or is so long
-    that an inner product could exceed 64 bits.
+    The result is null for a vector that is null, or holds a null or non-finite component.
     """
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_norm < _MAX_SQUARED_NORM, F.transform(scaled, lambda x: F.floor(x)))
+    floors = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x))
+    return F.when(F.forall(scaled, lambda x: F.abs(x) < math.inf), floors)
 
 
 def top_k_inner_products(
@@ -49,10 +48,13 @@ def top_k_inner_products(
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` best candidates other than its own id.
 
-    Vectors are arrays of integers, as from ``quantised``. Ranks start at 1, and ties go to the smaller
-    id. Rows with a null id or vector take no part, a repeated id counts once, and a shorter vector is
-    padded with zeros. Both sides are cut into blocks by hash, and each pair of blocks is searched in a
-    task; so neither side has to fit any one machine, and no pair of vectors becomes a row.
+    Vectors are arrays of whole numbers, as from ``quantised``. Ranks start at 1, and ties go to the smaller
+    id. Rows with a null id or vector take no part, a repeated id counts once with its least vector, and a
+    shorter vector is padded with zeros. An empty side gives an empty table. Vectors of any size are scored
+    exactly; it is an error only if a score that would be returned does not fit 64 bits.
+
+    Both sides are cut into blocks by hash, and each pair of blocks is searched in a task. So neither side
+    has to fit any one machine, and no pair of vectors becomes a row.
     """
     queries, candidates = (
         side.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).dropna(subset="id")
@@ -75,7 +77,9 @@ def top_k_inner_products(
         .applyInArrow(search, _MATCHES)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    overflow = F.raise_error(F.format_string("the score of %d and %d does not fit 64 bits", "query_id", "vec_id"))
+    return best.withColumn("score", F.when(F.abs("score") == _OVERFLOW, overflow).otherwise(F.col("score")))
 
 
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
@@ -97,13 +101,12 @@ def search_tile(queries: pa.Table, candidates: pa.Table, k: int, segment_lengths
         # The runs double, so that the first ones set a threshold for the later ones to be held against.
         run = slice(start, start + min(max(start, 2 * k), _CANDIDATES_AT_ONCE))
         run_ids, run_vectors, start = ids[run], vectors[run], run.stop
-        rounding = 1e-9 * query_norms * np.linalg.norm(run_vectors, axis=1).max() + 1e-9
-        needed = best_scores[:, -1] - rounding
-        rows, columns = np.nonzero(query_ids[:, None] != run_ids)
-        for length, query_level in zip(segment_lengths, query_levels):
-            survives = _products(query_level, segment_statistics(run_vectors, length), rows, columns) >= needed[rows]
-            rows, columns = rows[survives], columns[survives]
-        scores = _products(query_vectors, run_vectors, rows, columns)
+        norms = np.linalg.norm(run_vectors, axis=1)
+        needed = best_scores[:, -1] - (1e-9 * query_norms * norms.max() + 1e-9)
+        levels = zip(query_levels, (segment_statistics(run_vectors, length) for length in segment_lengths))
+        rows, columns = _survivors(query_ids[:, None] != run_ids, levels, needed)
+        is_narrow = (query_norms[rows] + 1) * (norms[columns] + 1) < 2.0**62
+        scores = _exact_scores(query_vectors, run_vectors, rows, columns, is_narrow)
         gains = scores > best_scores[rows, -1]
         best_scores, best_ids = _merged(best_scores, best_ids, rows[gains], scores[gains], run_ids[columns[gains]])
     rows, places = np.nonzero(best_scores != _NO_SCORE)
@@ -113,17 +116,42 @@ def search_tile(queries: pa.Table, candidates: pa.Table, k: int, segment_lengths
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in ascending order, which settles ties, and their vectors."""
     rows = rows.filter(rows["vector"].is_valid())
-    lists = rows["vector"].combine_chunks()
-    vectors = np.zeros((len(lists), width), np.int64)
+    lists, ids = rows["vector"].combine_chunks(), rows["id"].to_numpy()
+    vectors = np.zeros((len(lists), width), np.int64 if pa.types.is_integer(lists.type.value_type) else np.float64)
     vectors[np.arange(width) < pc.list_value_length(lists).to_numpy()[:, None]] = lists.flatten().fill_null(0)
-    ids, first = np.unique(rows["id"].to_numpy(), return_index=True)
-    return ids, vectors[first]
+    order = np.argsort(ids) if len(np.unique(ids)) == len(ids) else np.lexsort((*vectors.T[::-1], ids))
+    ids, first = np.unique(ids[order], return_index=True)
+    return ids, vectors[order[first]]
+
+
+def _survivors(
+    is_left: np.ndarray, levels: Iterator[tuple[np.ndarray, np.ndarray]], needed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that no level's bound rules out. While many are left, a matrix product beats picking them out."""
+    while 16 * np.count_nonzero(is_left) > is_left.size and (level := next(levels, None)):
+        is_left &= ~(level[0] @ level[1].T < needed[:, None])
+    rows, columns = np.nonzero(is_left)
+    for level in levels:
+        stays = ~(_products(*level, rows, columns) < needed[rows])
+        rows, columns = rows[stays], columns[stays]
+    return rows, columns
+
+
+def _exact_scores(
+    left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray, is_narrow: np.ndarray
+) -> np.ndarray:
+    """Pairs whose norms may overflow 64 bits are scored in Python's integers, and then clipped to ``_OVERFLOW``."""
+    scores = np.empty(len(rows), np.int64)
+    integers = (side.clip(-(2**62), 2**62).astype(np.int64) for side in (left, right))
+    scores[is_narrow] = _products(*integers, rows[is_narrow], columns[is_narrow])
+    for pair in np.flatnonzero(~is_narrow):
+        score = sum(int(x) * int(y) for x, y in zip(left[rows[pair]].tolist(), right[columns[pair]].tolist()))
+        scores[pair] = min(max(score, -_OVERFLOW), _OVERFLOW)
+    return scores
 
 
 def _products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """The inner products of some pairs. While many are left, a matrix product beats picking them out."""
-    if left.dtype.kind == "f" and 16 * len(rows) > len(left) * len(right):
-        return (left @ right.T)[rows, columns]
+    """The inner products of some pairs."""
     runs = (slice(at, at + _PAIRS_AT_ONCE) for at in range(0, max(len(rows), 1), _PAIRS_AT_ONCE))
     return np.concatenate([np.einsum("ij,ij->i", left[rows[run]], right[columns[run]]) for run in runs])
 

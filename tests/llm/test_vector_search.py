@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from feedwright.llm import queries, queries_sql, vector_search
 from feedwright.llm.vector_search import quantised, search_tile, segment_statistics, top_k_inner_products
@@ -55,7 +56,7 @@ def test_most_candidates_are_never_scored_exactly(monkeypatch):
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_give_few_rows(spark):
-    embeddings = [[0.5, -0.0001], [1.0, 2.0], None, [None, 1.0], [float("nan"), 1.0], [float("inf"), 1.0], [1e30, 1.0]]
+    embeddings = [[0.5, -0.0001], [1.0, 2.0], None, [None, 1.0], [float("nan"), 1.0], [float("inf"), 1.0]]
     table = spark.createDataFrame(list(enumerate(embeddings)), "vec_id INT, embedding ARRAY<FLOAT>")
     table = table.withColumn("vector", quantised("embedding", 1024))
     score = 512 * 1024 - 2048
@@ -65,6 +66,16 @@ def test_unusable_vectors_take_no_part_and_few_candidates_give_few_rows(spark):
     ).isEmpty() and top_k_inner_products(table.limit(0), table).isEmpty()
 
 
+def test_huge_vectors_take_part_and_only_a_returned_score_may_overflow(spark):
+    embeddings = [(0, [1.0, 0.0]), (1, [3e6, 0.0]), (2, [2.0, 1e30]), (3, [-1e30, 0.0]), (4, [9.0]), (4, [0.5])]
+    table = spark.createDataFrame(embeddings, "vec_id INT, embedding ARRAY<FLOAT>")
+    table = table.withColumn("vector", quantised("embedding", 1024))
+    found = top_k_inner_products(table.where("vec_id = 0"), table, k=3)
+    assert sorted(found.collect()) == [(0, 1, 1, 3_000_000 << 20), (0, 2, 2, 2 << 20), (0, 3, 4, 1 << 19)]
+    with pytest.raises(PySparkException, match="0 and 3 does not fit"):
+        top_k_inner_products(table.where("vec_id = 0"), table, k=4).collect()
+
+
 def test_the_report_matches_its_sql(spark):
     folder = data_dir("sf0.1")
     expected = run_sql(queries_sql.TOP_INNER_PRODUCTS, folder, "embeddings")

@@ -24,8 +24,10 @@ from feedwright.llm import (
 )
 from feedwright.llm.columns import with_word_count
 from feedwright.llm.conversations import repair_conversations, repair_report, repaired_turns
+from feedwright.llm.license_templates import TEMPLATES, read_templates
 from feedwright.llm.licenses import scan_licenses
 from feedwright.llm.periodic_runs import MIN_RUN_WORDS, find_periodic_runs
+from feedwright.llm.semi_crf import SpanModel
 from feedwright.llm.vector_search import quantised, top_k_inner_products
 from feedwright.session import get_session
 from feedwright.sources.tables import on_all_cores
@@ -64,8 +66,10 @@ def _parser() -> argparse.ArgumentParser:
     command("collapse", _collapse).add_argument("--min-words", type=int, default=MIN_RUN_WORDS)
     command("repair", _repair).add_argument("--report", action="store_true", help="write faults and edits, not turns")
 
-    command("redact", _redact).add_argument("--labelled", help="table with text and pii, to train the span model on")
-    command("licenses", _licenses)
+    span_model = command("redact", _redact).add_mutually_exclusive_group()
+    span_model.add_argument("--labelled", help="table with text and pii, to train the span model on")
+    span_model.add_argument("--model", type=SpanModel.load, help="saved span model on this machine")
+    command("licenses", _licenses).add_argument("--templates", help="folder with further texts, as <licence>.txt")
 
     mix = command("mix", _mix)
     mix.add_argument("--weights", required=True, help="table with source and weight")
@@ -131,12 +135,12 @@ def _redact(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Replace personal data and secrets by placeholders."""
     if args.labelled:
         return pii.redact_pii(docs, pii.train_span_model(docs.sparkSession.read.parquet(args.labelled)))
-    return pii.redact_pii(docs, pii.default_span_model())
+    return pii.redact_pii(docs, args.model or pii.default_span_model())
 
 
 def _licenses(files: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Find the licence of each row of path and text, its own or that of a folder above it."""
-    return scan_licenses(files)
+    return scan_licenses(files, read_templates(args.templates) if args.templates else TEMPLATES)
 
 
 def _mix(docs: DataFrame, args: argparse.Namespace) -> DataFrame:

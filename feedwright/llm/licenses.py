@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedwright.functions.text import fingerprint
 from feedwright.llm.columns import spare_name, text_of
-from feedwright.llm.license_templates import TEMPLATES
+from feedwright.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from feedwright.operators.spread import lookup_join
 from feedwright.storage import materialize
 
+UNKNOWN_TERMS = "NOASSERTION"
+
 # Stems of legal wording. A passage that has one is part of its file's header, wherever it stands.
 _LEGAL_STEMS = (
     "licen",
@@ -32,6 +36,8 @@ _SOURCE_FILE = r"(?i)\.(py|js|ts|java|scala|c|h|cc|cpp|go|rs|rb|php|sh|json|html
 _COMMENT_BLOCK = r"(?m:^)(?:[ \t]*+(?:#|//|/?\*|--|;)[^\n]*+\n?)++"
 _SENTENCE = r"(?:[^\n.]++|\.(?! ++\p{Lu}))++"
 _MAX_TEMPLATE_CHARS = 5_000_000
+# A licence's text also names other licences, so one of its paragraphs decides only if it is this close.
+_MIN_PARAGRAPH_COSINE = 0.8
 
 
 def scan_licenses(
@@ -39,20 +45,25 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     *,
     min_cosine: float = 0.5,
+    min_margin: float = 0.01,
     path_col: str = "path",
     text_col: str = "text",
 ) -> DataFrame:
     """Each file's columns but its text, with ``license``, ``cosine``, ``origin`` and ``license_path``.
 
     A file's header is all its sentences and comment blocks with legal wording; that of a LICENSE or
-    COPYING file is its whole text. The header, or failing that its best line, takes the licence of the
-    nearest of the ``(license, text)`` templates, if the cosine is at least ``min_cosine``. Ties go to the
-    name that sorts first, and ``origin`` is ``own``. Other files have ``inherited`` the best-matching
-    licence file of the nearest folder above them that has one. If that file matches nothing, its licence
+    COPYING file is its whole text. The header takes the licence of the nearest of the ``(license, text)``
+    templates, if the cosine is at least ``min_cosine``. Failing that, its best line decides; in a licence
+    file, only the first paragraph that is nearly a template does, such as a title. ``origin`` is then ``own``.
+    If another licence ties with the nearest or comes within ``min_margin``, the answer is ``NOASSERTION``.
+
+    Other files have ``inherited`` the best-matching licence file of the nearest folder above them that has
+    one, and so has a file that only reserves all rights. If that licence file matches nothing, its licence
     is ``NOASSERTION``: unknown terms must not give way to those further up. With neither, ``origin`` is
     ``none`` and the rest null.
 
-    A null text has no header, a null path inherits nothing, and repeated rows each get the same answer.
+    A null text has no header, a null path inherits nothing, repeated rows each get the same answer, and
+    an empty table gives an empty table.
     Texts are read once and never shuffled, and a header that many files share is matched once.
     """
     path = F.col(path_col)
@@ -62,15 +73,15 @@ def scan_licenses(
     )
     wording = F.when(is_license_file, F.lower(text_of(text_col))).otherwise(_legal_passages(text_of(text_col)))
     scanned = materialize(files.withColumn(header, wording).drop(text_col))
-    scanned = scanned.withColumns({digest: F.unhex(F.sha2(header, 256)), folder: _folder_of(path)})
+    key = fingerprint(F.concat(is_license_file.cast("string"), header))
+    scanned = scanned.withColumns({digest: key, folder: _folder_of(path)})
 
-    headers = scanned.select(F.col(digest).alias("digest"), F.col(header).alias("text")).dropna().distinct()
-    matched = lookup_join(
-        scanned.drop(header), _match_headers(headers, templates, min_cosine).toDF(digest, own), [digest]
-    )
+    headers = scanned.select(digest, header, is_license_file).toDF("digest", "text", "is_whole").dropna().distinct()
+    matches = _match_headers(headers, templates, min_cosine, min_margin)
+    matched = lookup_join(scanned.drop(header), matches.toDF(digest, own), [digest])
 
     verdict = F.struct(
-        F.coalesce(F.col(own).license, F.lit("NOASSERTION")).alias("license"), F.col(own).cosine.alias("cosine")
+        F.coalesce(F.col(own).license, F.lit(UNKNOWN_TERMS)).alias("license"), F.col(own).cosine.alias("cosine")
     )
     declared = matched.where(is_license_file).select(
         F.col(folder).alias("ancestor"), verdict.withField("path", path).alias("terms")
@@ -78,7 +89,8 @@ def scan_licenses(
     governing = _nearest_ancestors(scanned.select(F.col(folder).alias("folder")).dropna().distinct(), declared)
     joined = lookup_join(matched, governing.toDF(folder, inherited), [folder])
 
-    has_own = F.col(own).isNotNull() | is_license_file
+    gives_way = (F.col(own).license == RIGHTS_RESERVED) & F.col(inherited).isNotNull()
+    has_own = is_license_file | (F.col(own).isNotNull() & ~gives_way)
     terms = F.when(has_own, verdict.withField("path", path)).otherwise(F.col(inherited))
     origin = F.when(has_own, "own").when(F.col(inherited).isNotNull(), "inherited").otherwise("none")
     added = {"license": terms.license, "cosine": terms.cosine, "origin": origin, "license_path": terms.path}
@@ -86,8 +98,9 @@ def scan_licenses(
 
 
 def nearest_templates(headers: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """``(digest, license, cosine)`` for each row ``(digest, text)`` that shares a term with a template.
+    """``(digest, license, cosine, margin)`` for each row ``(digest, text)`` that shares a term with a template.
 
+    The margin is the lead of the nearest licence over the next.
     Terms are words and word pairs, weighted by ``1 + log(count)`` and by their rarity among the
     templates. A term that no template has counts as rare, and so draws the cosine down.
     """
@@ -102,32 +115,50 @@ def nearest_templates(headers: DataFrame, templates: Sequence[tuple[str, str]])
         .groupBy("digest", "template", "license")
         .agg(F.sum(F.col("own_weight") * F.col("weight")).alias("product"))
     )
-    is_norm = F.col("template").isNull()
-    best = F.min(F.when(~is_norm, F.struct((-F.round("product", 9)).alias("negated"), "license")))
-    return (
-        products.groupBy("digest")
-        .agg(best.alias("best"), F.sqrt(F.max(F.when(is_norm, F.col("product")))).alias("norm"))
-        .where(F.col("best").isNotNull())
-        .select("digest", "best.license", F.round(-F.col("best.negated") / F.col("norm"), 6).alias("cosine"))
+    by_license = products.groupBy("digest", "license", F.col("template").isNull().alias("is_norm"))
+    candidate = F.struct((-F.round("product", 9)).alias("negated"), "license")
+    ranked = (
+        by_license.agg(F.max("product").alias("product"))
+        .groupBy("digest")
+        .agg(
+            F.sort_array(F.collect_list(F.when(~F.col("is_norm"), candidate))).alias("ranking"),
+            F.sqrt(F.max(F.when(F.col("is_norm"), F.col("product")))).alias("norm"),
+        )
+    )
+    best, second = (F.coalesce(-F.get("ranking", place).negated / F.col("norm"), F.lit(0.0)) for place in (0, 1))
+    return ranked.where(F.size("ranking") > 0).select(
+        "digest",
+        F.get("ranking", 0).license.alias("license"),
+        F.round(best, 6).alias("cosine"),
+        F.round(best - second, 6).alias("margin"),
     )
 
 
-def _match_headers(headers: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
-    """Per digest the ``(license, cosine)`` of the whole header, or else of the best of its legal lines."""
+def _match_headers(
+    headers: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float, min_margin: float
+) -> DataFrame:
+    """Per digest the ``(license, cosine)`` of the whole header, or else of one of its lines or paragraphs."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_LEGAL_WORDING))
-    parts = headers.select("digest", F.posexplode(F.array_union(F.array("text"), lines)).alias("part", "text"))
-    matches = nearest_templates(parts.select(F.struct("digest", "part").alias("digest"), "text"), templates)
-    rank = F.struct(F.col("digest.part") > 0, -F.col("cosine"), "license")
-    close = matches.where(F.col("cosine") >= min_cosine)
-    return close.groupBy(F.col("digest.digest")).agg(F.min_by(F.struct("license", "cosine"), rank))
+    pieces = F.when(F.col("is_whole"), F.split("text", r"\n[^\w\n]*+\n")).otherwise(lines)
+    parts = headers.select("*", F.posexplode(F.array_union(F.array("text"), pieces)).alias("part", "piece"))
+    numbered = parts.select(F.struct("digest", "is_whole", "part"), "piece").toDF("digest", "text")
+    matches = nearest_templates(numbered, templates).select("digest.*", "license", "cosine", "margin")
+    paragraph_no = F.when(F.col("is_whole"), F.col("part")).otherwise(0)
+    least = F.when(paragraph_no > 0, max(_MIN_PARAGRAPH_COSINE, min_cosine)).otherwise(min_cosine)
+    only_reserves = F.col("license") == RIGHTS_RESERVED
+    close = matches.where((F.col("cosine") >= least) & ~(only_reserves & (paragraph_no > 0)))
+    rank = F.struct(only_reserves, F.col("part") > 0, paragraph_no, -F.col("cosine"), "license")
+    name = F.when(F.col("margin") >= min_margin, F.col("license")).otherwise(UNKNOWN_TERMS)
+    return close.groupBy("digest").agg(F.min_by(F.struct(name.alias("license"), "cosine"), rank))
 
 
 def _template_postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Per term its ``idf`` and its weight in each unit-length template. The templates' size is checked."""
     if not templates or sum(len(text) for _, text in templates) > _MAX_TEMPLATE_CHARS:
         raise ValueError(f"give at least one template, and at most {_MAX_TEMPLATE_CHARS} characters in all")
-    rows = [F.struct(F.lit(name).alias("license"), F.lit(text.lower()).alias("text")) for name, text in templates]
-    texts = spark.range(0, 1, 1, 1).select(F.posexplode(F.array(*rows)).alias("template", "row"))
+    listed = json.dumps([{"license": name, "text": text.lower()} for name, text in templates])
+    rows = F.from_json(F.lit(listed), "ARRAY<STRUCT<license: STRING, text: STRING>>")
+    texts = spark.range(0, 1, 1, 1).select(F.posexplode(rows).alias("template", "row"))
     counts = _term_counts(texts.select("template", "row.*"), "template", "license")
     weighted = counts.withColumn("idf", _idf(F.count("*").over(Window.partitionBy("term")), len(templates)))
     weight = F.col("tf") * F.col("idf")

@@ -4,10 +4,11 @@ import math
 import re
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
-from feedwright.llm.license_templates import LONG_FORMS, NOTICES, TEMPLATES
+from feedwright.llm.license_templates import LONG_FORMS, NOTICES, TEMPLATES, read_templates
 from feedwright.llm.licenses import nearest_templates, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, assert_extra_columns_survive, prose, with_clashing_columns
 from tests.support import plan_of, rows_of, table_of
@@ -79,6 +80,43 @@ def test_files_inherit_from_the_nearest_folder_that_has_terms(spark, as_if_large
     assert_extra_columns_survive(found)
 
 
+SYSTEM_LICENSES = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "BSD": "BSD-3-Clause",
+    "Artistic": "NOASSERTION",
+}
+
+
+def test_the_full_texts_that_this_machine_has_get_their_own_licence(spark):
+    files = [file for file in Path("/usr/share/common-licenses").glob("*") if file.name in SYSTEM_LICENSES]
+    if not files:
+        pytest.skip("this system keeps no licence texts")
+    found = scan_licenses(table_of(spark, FILES, [(f"{file.name}/COPYING", file.read_text()) for file in files]))
+    assert {row.path: row.license for row in found.collect()} == {
+        f"{file.name}/COPYING": SYSTEM_LICENSES[file.name] for file in files
+    }
+
+
+def test_texts_that_differ_from_the_templates(spark, tmp_path):
+    (tmp_path / "Made-Up-1.0.txt").write_text(prose(7, 900))
+    mentions = "You may also use the GNU Lesser General Public License, version 2.1, for parts of a larger work."
+    shared = "Shared under the Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International license"
+    reserved = "// Copyright 2009. All rights reserved.\n// Use of this source code is governed by a BSD-style license."
+    cases = [
+        ("a/LICENSE", f"MOZILLA PUBLIC LICENSE\nVersion 2.0\n====\n\n{prose(1, 900)}\n\n{mentions}", "MPL-2.0"),
+        ("b/LICENSE", f"Our Own Terms\n\nAll rights reserved.\n\n{prose(2, 900)}\n\n{mentions}", "NOASSERTION"),
+        ("c/LICENSE", f"Copyright 2024 Nobody\n{prose(7, 850)}", "Made-Up-1.0"),
+        ("d/LICENSE", LONG_FORMS["GPL-2.0"].replace("version 2", "version 7"), "NOASSERTION"),
+        ("e/LICENSE", LONG_FORMS["BSD-3-Clause"].replace("the copyright holder", "Made Up Ltd"), "BSD-3-Clause"),
+        ("e/main.go", reserved, "BSD-3-Clause"),
+        ("f/essay.md", shared, "CC-BY-NC-ND-4.0"),
+        ("f/photo.txt", "All rights reserved.", "LicenseRef-Proprietary"),
+    ]
+    found = scan_licenses(table_of(spark, FILES, [case[:2] for case in cases]), read_templates(tmp_path))
+    assert {row.path: row.license for row in found.collect()} == {path: name for path, _, name in cases}
+
+
 def test_an_empty_table_is_fine_but_templates_are_needed(spark):
     assert scan_licenses(table_of(spark, FILES, [])).isEmpty()
     with pytest.raises(ValueError, match="at least one template"):

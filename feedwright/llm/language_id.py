@@ -53,7 +53,7 @@ def train_language_model(
     *,
     centroids_per_language: int = 4,
     max_examples_per_language: int = 1_000,
-    max_languages: int = 512,
+    max_languages: int = 8_192,
     bits: int = 14,
     rejection_quantile: float = 0.01,
     language_col: str = "lang",
@@ -65,7 +65,8 @@ def train_language_model(
     At most ``max_examples_per_language`` examples, chosen by a hash of their id, go to spherical
     k-means, one task per language. A language accepts a text that is at least nine tenths as close to
     it as the farthest ``rejection_quantile`` of its own examples. Rows without a language, or without
-    a letter, teach nothing. More than ``max_languages`` labels are an error, which bounds the model.
+    a letter, teach nothing. More than ``max_languages`` labels are an error, which bounds the model;
+    the default exceeds the number of ISO 639-3 codes. A centroid takes ``4 << bits`` bytes.
     """
     size = 1 << bits
     rows = examples.select(

@@ -119,9 +119,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document its component and number of links, at 85 percent similarity of four-word shingles."""
+    """Per document its component, at 85 percent similarity of four-word shingles."""
     join = jaccard_join.JaccardJoin(shingle_words=4, threshold=0.85)
-    return jaccard_join.jaccard_components(read_documents(spark, data_dir), join, count_links=True).drop("n_rows")
+    return jaccard_join.jaccard_components(read_documents(spark, data_dir), join).drop("n_rows")
 
 
 def minhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import NumericType
 
 from feedwright.llm.columns import spare_name
 from feedwright.operators.scan import running, sum_before
-from feedwright.storage import materialize
+from feedwright.storage import literal_path, materialize
 
 _MAX_FILES = 1 << 20
 
@@ -82,7 +82,7 @@ def hilbert_shards(
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     """Write the result of ``hilbert_shards`` to a new ``path/shard=S/file=F`` each, and return what is there."""
     sharded.sortWithinPartitions("shard", "file", "slot").write.partitionBy("shard", "file").parquet(path)
-    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(literal_path(path))
 
 
 def shard_manifest(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:

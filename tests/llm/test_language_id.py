@@ -42,6 +42,13 @@ def test_without_examples_everything_is_undetermined(spark):
     assert identify_language(documents(spark, []), model).isEmpty()
 
 
+def test_hundreds_of_languages_are_learned_and_a_tie_goes_to_the_first_name(spark):
+    texts = [chr(0x4E00 + number) * 3 + " " + chr(0x9000 - 7 * number) * 2 for number in range(513)]
+    rows = [(number, text, f"l{number:03}") for number, text in enumerate([*texts, texts[0]])]
+    found = identify_language(numbered(spark, texts), train_language_model(documents(spark, rows), bits=12))
+    assert {doc: row.language for doc, row in by_id(found).items()} == {row[0]: row[2] for row in rows[:-1]}
+
+
 def test_too_many_labels_are_refused(spark):
     with pytest.raises(ValueError, match="more than 2"):
         train_language_model(documents(spark, examples()), max_languages=2)

@@ -13,6 +13,7 @@ tile as a matrix, and returns a spanning forest of its links.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -82,7 +83,7 @@ def jaccard_components(
     itself, and what that connects is not compared again; its cost is then linear.
 
     Repeated rows are one document, with their number in ``n_rows``. An id that has texts with different
-    sets is linked with nothing. Rows without an id are ignored.
+    sets is linked with nothing. Rows without an id are ignored. An empty table gives an empty table.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text")).dropna()
     summaries = materialize(summarise_sets(texts, join.shingle_words))
@@ -188,7 +189,7 @@ def _find_links(sets: DataFrame, join: JaccardJoin, count_links: bool) -> DataFr
     """``(doc_id, root, n_links)`` for every set with a link, once per tile."""
     sets, parts = sets.withColumn("settled", F.lit(None).cast("long")), _count_parts(sets, join)
     if count_links or parts.isEmpty():
-        return _verify(sets, parts, _tiles(_matching_families(sets), parts), join)
+        return _verify(sets, parts, _tiles(_matching_families(sets, join), parts), join)
     slices = explode_range(
         parts.withColumns({"first": F.lit(0), "last": F.col("n_parts") - 1}), "first", "last", "part"
     )
@@ -199,7 +200,7 @@ def _find_links(sets: DataFrame, join: JaccardJoin, count_links: bool) -> DataFr
     regrouped = lookup_join(sets.drop("settled"), settled, ["doc_id"])
     regrouped = regrouped.withColumn("family", F.xxhash64("family", "settled"))
     parts = _count_parts(regrouped, join)
-    return early.unionAll(_verify(regrouped, parts, _tiles(_matching_families(regrouped), parts), join))
+    return early.unionAll(_verify(regrouped, parts, _tiles(_matching_families(regrouped, join), parts), join))
 
 
 def _count_parts(sets: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -209,22 +210,36 @@ def _count_parts(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     return materialize(parts.where(F.col("n_parts") > 1))
 
 
-def _matching_families(sets: DataFrame) -> DataFrame:
-    """The pairs of families whose prefixes share enough keys, unless they are known to be connected."""
-    keys = (
-        sets.select("family", "settled", "matches", "n_short", F.posexplode("prefix").alias("place", "key"))
-        .groupBy("key", "family", "settled")
+def _matching_families(sets: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The pairs of families whose prefixes share enough keys, unless they are known to be connected.
+
+    Sizes are cut into bands so wide that the larger set of a link is in the smaller one's band or the next.
+    A key that many families share is joined in tiles, by hash of both families.
+    """
+    band = F.floor(F.log("n_shingles") / math.log(1.001 / join.threshold))
+    keys = materialize(
+        sets.select("*", band.alias("band"), F.posexplode("prefix").alias("place", "key"))
+        .groupBy("key", "band", "family", "settled")
         .agg(
             F.min("matches").alias("matches"),
             F.bool_or(F.col("place") < F.col("n_short")).alias("is_short"),
             F.count("*").alias("n_sets"),
         )
     )
-    small, large = keys.where("is_short").alias("small"), keys.alias("large")
-    has_two_sets = (F.col("small.family") != F.col("large.family")) | (F.col("large.n_sets") > 1)
+    crowds = keys.groupBy("key").agg(F.ceil(F.count("*") / join.tile_side).alias("n_parts")).where("n_parts > 1")
+    parted = lookup_join(keys, crowds, ["key"]).fillna(1, ["n_parts"])
+
+    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = side.withColumn(f"{own}_part", F.pmod(F.xxhash64("family"), "n_parts"))
+        return placed.withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))).alias(own)
+
+    reaching_up = parted.where("is_short").withColumn("meets_in", F.explode(F.array("band", F.col("band") + 1)))
+    small = in_tiles(reaching_up, "small", "large")
+    large = in_tiles(parted.withColumn("meets_in", F.col("band")), "large", "small")
+    has_two_sets = F.expr("small.family <> large.family OR small.band <> large.band OR large.n_sets > 1")
     is_connected = F.coalesce(F.col("small.settled") == F.col("large.settled"), F.lit(False))
     return (
-        small.join(large, "key")
+        small.join(large.hint("merge"), ["key", "meets_in", "small_part", "large_part"])
         .where(has_two_sets & ~is_connected)
         .groupBy(F.col("small.family").alias("one"), F.col("large.family").alias("other"))
         .agg((F.count("*") >= F.min(F.least("small.matches", "large.matches"))).alias("is_match"))

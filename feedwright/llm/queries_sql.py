@@ -40,14 +40,11 @@ WITH RECURSIVE words AS (
   SELECT reach.doc_id, other FROM reach JOIN links ON one = reached
 )"""
 
-JACCARD_CLASSES_AND_LINKS = f"""{_REACH.format(width=4, percent=85)}
-SELECT doc_id, n_shingles, min(reached) AS component_id,
-       (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+JACCARD_CLASSES = f"""{_REACH.format(width=4, percent=85)}
+SELECT doc_id, n_shingles, min(reached) AS component_id
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
-JACCARD_CLASSES = f"SELECT * EXCLUDE (n_links) FROM ({JACCARD_CLASSES_AND_LINKS})"
-
 MINHASH_CLASSES = f"""{_REACH.format(width=2, percent=80)}
 SELECT doc_id, n_shingles, min(reached) AS component_id, min(reached) = doc_id AS kept
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles

@@ -60,7 +60,8 @@ def encode_documents(
     That is the layout that trainers map into memory. The ids are those that tiktoken gives for the
     whole text, although a long one is encoded in chunks of about ``chunk_chars``. The names of
     special tokens are ordinary text. ``round_trip`` also adds ``decoded``, the bytes that the ids
-    stand for, in the same pass. A null or empty text has no tokens; every row is kept.
+    stand for, in the same pass. A null or empty text has no tokens. Every row is kept, repeated ones
+    too, and an empty table gives an empty table.
     """
 
     def prepare() -> BlockFunction:

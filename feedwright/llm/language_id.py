@@ -114,7 +114,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text_col: str =
 
     ``language`` is the nearest one, or ``und`` if the text is too far from it. A text that is null or
     has no letter, and any text under a model without examples, is ``und`` in both columns with
-    similarity 0. Ties go to the language that sorts first. Every row is kept.
+    similarity 0. Ties go to the language that sorts first. Every row is kept, repeated ones too, and
+    an empty table gives an empty table.
     """
     return with_block_columns(docs, text_of(text_col), _VERDICT, lambda: model.identify)
 

@@ -62,7 +62,7 @@ def plan_mix(
     source may be taken in part. ``weights`` has ``(source, weight)``. Null is a source like any other.
     A source without a positive weight gets nothing, and a null or negative size counts as 0. Repeated
     rows share a key; if the budget ends among them, each gets an equal part, rounded down. The same
-    ``seed`` gives the same mix under any partitioning.
+    ``seed`` gives the same mix under any partitioning. An empty table gives an empty table.
     """
     size = F.greatest(F.col(size_col).cast("long"), F.lit(0))
     source, key = F.struct(F.col(source_col).alias("name")), F.xxhash64(id_col, size, F.lit(seed))

@@ -99,7 +99,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text") -> DataFrame:
     """Add ``score``, the probability of label 1, from a sparse dot product over the whole text.
 
-    A null or empty text is scored by the intercept and its length alone. Every row is kept.
+    A null or empty text is scored by the intercept and its length alone. Every row is kept, repeated
+    ones too, and an empty table gives an empty table.
     """
     return with_block_columns(
         docs, text_of(text_col), "score DOUBLE", lambda: lambda texts: {"score": model.probabilities(texts)}

@@ -85,7 +85,8 @@ def judge_quality(
     in windows of eight that occur twice or more; and ``log_ratio``, the mean over the n-grams.
     A text fails the base rules if it has under 20 words or over 30 percent repeated ones. It is kept
     if it passes them and its ``log_ratio`` is at least ``min_log_ratio``. A null or empty text
-    measures 0 throughout and fails. Each row is judged by itself, so repeated rows fare alike.
+    measures 0 throughout and fails. Each row is judged by itself, so repeated rows fare alike. An
+    empty table gives an empty table.
     """
     measured = with_block_columns(docs, text_of(text_col), _MEASURES, lambda: lambda texts: _measure(texts, model))
     n_words = F.col("n_words")

@@ -56,7 +56,8 @@ def hilbert_shards(
     most one. Each shard is cut into files of at most ``rows_per_file`` rows, or more where that would
     give over a million files; a file is the most that one task sorts. Numbers are quantised by value,
     other types by their text, and null comes first. A crowded cell is split by id. Rows
-    that agree in id and cells, as repeated rows do, stay in one file, and may unbalance its shard.
+    that agree in id and cells, as repeated rows do, stay in one file, and may unbalance its shard. Texts
+    of any length are only carried along. An empty table gives an empty table.
     """
     if not 1 <= bits <= 16 or not 1 <= bits * len(dimensions) <= 62 or min(n_shards, rows_per_file) < 1:
         raise ValueError("need 1 to 16 bits per dimension, at most 62 in all, and at least one shard and row per file")

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +72,15 @@ def by_id(result: DataFrame) -> dict:
     return {row.doc_id: row for row in result.collect()}
 
 
+def with_changed_table(folder: str, copy: Path, table: str, rows: list[dict]) -> str:
+    """A folder like ``folder``, in which ``table`` holds other rows."""
+    pq.write_table(pa.Table.from_pylist(rows), copy / f"{table}.parquet")
+    for other in Path(folder).iterdir():
+        if other.stem != table:
+            (copy / other.name).symlink_to(other)
+    return str(copy)
+
+
 def run_sql(sql: str, folder: str, table: str) -> list[tuple]:
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{Path(folder) / table}.parquet'")

@@ -1,11 +1,22 @@
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from feedwright.llm import queries
 from feedwright.llm.language_id import identify_language, train_language_model
-from tests.llm.corpus import assert_extra_columns_survive, by_id, documents, numbered, prose, with_clashing_columns
+from tests.llm.corpus import (
+    assert_extra_columns_survive,
+    by_id,
+    documents,
+    numbered,
+    prose,
+    with_changed_table,
+    with_clashing_columns,
+)
 from tests.support import data_dir, stored_rows
 
 # Made-up languages. The first is written in two scripts.
@@ -17,6 +28,17 @@ def examples() -> list[tuple]:
     return [*rows, *rows[:9], (900, None, "one"), (901, "123", "digits"), (902, prose(1, 40, "uvwxyz"), None)]
 
 
+def plain_vector(text: str, idf: np.ndarray) -> np.ndarray:
+    """The hashed pairs and triples of bytes of each word, which is padded with spaces."""
+    counts, shift = Counter(), 33 - len(idf).bit_length()
+    for padded in (b"  %s " % word for word in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode())):
+        grams = (padded[end - size : end] for end in range(3, len(padded) + 1) for size in (2, 3))
+        counts.update(int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> shift for gram in grams)
+    vector = np.zeros(len(idf))
+    vector[list(counts)] = (1 + np.log(list(counts.values()))) * idf[list(counts)]
+    return vector / np.linalg.norm(vector)
+
+
 def test_each_script_of_a_language_gets_a_centroid_and_strangers_are_rejected(spark):
     model = train_language_model(documents(spark, examples()), max_examples_per_language=50)
     assert set(model.languages) == {"one", "two", "other"} and len(model.languages) <= 12
@@ -29,6 +51,8 @@ def test_each_script_of_a_language_gets_a_centroid_and_strangers_are_rejected(sp
     assert all(row.rejected and row.nearest_language != "und" for row in found[9:11])
     assert all((row.nearest_language, row.similarity) == ("und", 0) for row in found[11:])
     assert_extra_columns_survive(result)
+    for row in (*found[:4], *found[8:11]):
+        assert row.similarity == pytest.approx(max(model.centroids @ plain_vector(row.text, model.idf)), abs=1e-4)
 
 
 def test_the_model_does_not_depend_on_partitioning(spark):
@@ -54,8 +78,10 @@ def test_too_many_labels_are_refused(spark):
         train_language_model(documents(spark, examples()), max_languages=2)
 
 
-def test_held_out_documents_get_their_language(spark):
+def test_held_out_documents_get_their_language_although_it_is_never_seen(spark, tmp_path):
     folder = data_dir("sf0.01")
     found = by_id(queries.language_predictions(spark, folder))
     held_out = [doc for doc in stored_rows(folder, "documents") if found[doc["doc_id"]].held_out]
     assert len(held_out) > 250 and np.mean([found[doc["doc_id"]].lang_pred == doc["lang"] for doc in held_out]) >= 0.98
+    docs = [doc | {"lang": "xx"} if found[doc["doc_id"]].held_out else doc for doc in stored_rows(folder, "documents")]
+    assert by_id(queries.language_predictions(spark, with_changed_table(folder, tmp_path, "documents", docs))) == found

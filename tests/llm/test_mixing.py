@@ -51,6 +51,17 @@ def test_each_source_gets_its_capped_target_to_the_word(spark, as_if_large, size
     assert_extra_columns_survive(planned)
 
 
+def test_documents_are_taken_in_the_order_of_their_keys_even_very_long_ones(spark, sized):
+    docs = sized.unionAll(with_word_count(documents(spark, [(999, prose(1, 200_000), None, "hot")]), "size"))
+    planned = plan_mix(docs, cycling_weights(docs), seed=3).withColumn("key", F.xxhash64("doc_id", "size", F.lit(3)))
+    rows, taken = sorted(planned.drop("text").collect(), key=lambda row: row.key), Counter()
+    left = {row.source: int(row.target + 0.5) for row in rows}
+    for row in rows * 3:
+        taken[row.doc_id] += (n_words := min(row.size, left[row.source]))
+        left[row.source] -= n_words
+    assert {row.doc_id: row.taken for row in rows} == dict(taken) and taken[999] > 0
+
+
 def test_only_the_seed_changes_the_choice(spark, sized):
     def taken(docs, seed):
         return rows_of(plan_mix(docs, cycling_weights(docs), seed=seed).select("doc_id", "taken"))

@@ -60,6 +60,19 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
     assert Counter(decoded) == Counter(row.text.encode() for row in mix)
 
 
+@pytest.mark.parametrize("name", ["jaccard_join", "pii", "source_mix", "bpe"])
+def test_each_later_stage_meets_odd_rows_by_itself(spark, folder, name):
+    rows = [*enumerate(ODD_TEXTS), (0, None), (8, "two words"), (None, "no id")]
+    result = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(documents(spark, rows)), folder).collect()
+    if name == "bpe":
+        found = Counter((row.doc_id, row.n_tokens > 0) for row in result if row.round_trip_ok)
+        assert found == Counter((doc, bool(text)) for doc, text in rows)
+        return
+    with_words = [row for row in rows if WORD.search(row[1] or "")]
+    expected = {"jaccard_join": set(rows) - {(5, "ONE")}, "pii": rows, "source_mix": with_words}
+    assert Counter((row.doc_id, row.text) for row in result) == Counter(expected[name])
+
+
 def test_an_empty_table_passes_through(spark, folder):
     assert not any(stage_results(spark, documents(spark, []), folder).values())
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from feedwright.llm import queries
@@ -21,6 +23,7 @@ from tests.llm.corpus import (
     documents,
     numbered,
     prose,
+    with_changed_table,
     with_clashing_columns,
 )
 from tests.support import data_dir, stored_rows
@@ -39,6 +42,11 @@ def plain_measures(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def buckets_of(text: str | None, bits: int) -> list[int]:
+    words = Words(pa.array([text or ""]))
+    return words.ngram_buckets(words.hashes(), bits).ravel().tolist()
+
+
 def mixed_corpus() -> list[str]:
     """Every fifth text is made-up junk: its words are shouted, or strung together with bars."""
     junk = (lambda text: text.upper().replace(" ", "!! "), lambda text: text.replace(" ", " | "))
@@ -69,7 +77,10 @@ def test_the_ratio_comes_from_all_rows_and_rejects_what_trusted_text_lacks(spark
     buckets = words.ngram_buckets(words.hashes(), 12)
     raw, target = (np.bincount(part.ravel(), minlength=4096) for part in (buckets, buckets[:, words.text % 5 == 1]))
     assert np.allclose(model.log_ratios, np.log((target + 8) / (raw * target.sum() / raw.sum() + 8)), atol=1e-5)
-    assert {doc for doc, row in by_id(judge_quality(docs, model)).items() if not row.kept} == set(range(0, 400, 5))
+    found = by_id(judge_quality(docs, model))
+    assert {doc for doc, row in found.items() if not row.kept} == set(range(0, 400, 5))
+    for row in found.values():
+        assert row.log_ratio == pytest.approx(np.mean(model.log_ratios[buckets_of(row.text, 12)]), abs=1e-5)
 
 
 def test_the_report_keeps_good_documents_and_drops_bad_ones(spark):
@@ -98,6 +109,12 @@ def test_the_classifier_learns_from_a_bounded_sample_with_odd_labels(spark):
     assert all((found[doc].score >= 0.5) == (doc % 5 > 0) for doc in range(300, 400))
     assert all(0 <= row.score <= 1 for row in found.values()) and found[400].score == found[401].score
     assert_extra_columns_survive(scored)
+    intercept, by_length, by_ngram = np.split(model.weights, [1, -(1 << model.bits)])
+    for row in found.values():
+        n_words, counts = len(WORD.findall(row.text or "")), Counter(buckets_of(row.text, model.bits))
+        margin = (intercept[0] + by_length[n_words.bit_length()]) / 2
+        margin += sum(by_ngram[bucket] * math.sqrt(count / n_words) for bucket, count in counts.items())
+        assert row.score == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-5)
 
 
 def test_without_examples_nothing_is_known(spark):
@@ -109,10 +126,13 @@ def test_without_examples_nothing_is_known(spark):
     ).isEmpty()
 
 
-def test_the_classifier_is_right_on_held_out_documents(spark):
+def test_the_classifier_is_right_on_held_out_documents_and_never_sees_their_labels(spark, tmp_path):
     folder = data_dir("sf0.01")
     found = by_id(queries.quality_scores(spark, folder))
-    held_out = [label for label in stored_rows(folder, "labels") if found[label["doc_id"]].held_out]
+    labels = stored_rows(folder, "labels")
+    held_out = [label for label in labels if found[label["doc_id"]].held_out]
     assert len(held_out) > 50 and np.mean(
         [found[row["doc_id"]].predicted == row["quality"] for row in held_out]
     ) >= 0.95
+    labels = [row | {"quality": row["quality"] ^ found[row["doc_id"]].held_out} for row in labels]
+    assert by_id(queries.quality_scores(spark, with_changed_table(folder, tmp_path, "labels", labels))) == found

@@ -43,6 +43,18 @@ def test_files_can_be_skipped_by_either_dimension(spark, as_if_large, tmp_path):
     assert manifest.where("'20' BETWEEN min_y AND max_y").count() == 8
 
 
+def test_a_grid_is_stored_along_the_drawn_curve_with_long_texts_and_under_any_path(spark, tmp_path):
+    curve = [(0, 0)]
+    for side in (1, 2, 4):
+        left = [(y, x) for x, y in curve] + [(x, y + side) for x, y in curve]
+        curve = left + [(2 * side - 1 - x, y) for x, y in reversed(left)]
+    columns = ("id AS doc_id", "id % 8 AS x", "id div 8 AS y", "repeat('é', 9000 * id) AS text")
+    points = spark.range(64).selectExpr(*columns)
+    stored = write_shards(hilbert_shards(points, ["x", "y"], 5, bits=3), str(tmp_path / "run [1]"))
+    found = stored.orderBy("shard", "slot").selectExpr("x", "y", "length(text)").collect()
+    assert found == [(x, y, 9_000 * (x + 8 * y)) for x, y in curve]
+
+
 def test_nulls_and_a_crowded_cell_are_cut_evenly(spark, as_if_large):
     draw = random.Random(0)
     rows = [(doc, "same", "en", "hot") for doc in range(-100, 200)]

@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, redact, mix, tokenize.
 
 Each stage is a function ``(spark, docs, sf_dir)``. It sees only what the stage before it kept, and all
-but the last return the columns that they were given. ``sf_dir`` is the folder of the tables.
+but the last return the columns that they were given. ``sf_dir`` is the folder of the tables. Every
+stage reads texts whole, ignores columns that it does not know, and turns an empty table into an empty table.
 """
 
 from __future__ import annotations
@@ -24,31 +25,43 @@ _OWN = ("doc_id", "text", "source")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive or unlike those labelled as good."""
+    """Drop texts that are null, empty, short, repetitive or unlike those labelled as good.
+
+    Repeated rows all stay or all go. A row without an id is judged like any other, but is never trusted.
+    """
     rows = _wrapped(docs)
     model = quality_rules.fit_likelihood_ratio(rows, trusted_ids(spark, sf_dir))
     return quality_rules.judge_quality(rows, model).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents connected by 80 percent similarity of five-word shingles, keep that of the smallest id."""
+    """Of documents connected by 80 percent similarity of five-word shingles, keep that of the smallest id.
+
+    Null and empty texts, and rows without an id, all stay. Of repeated rows, one stays.
+    """
     return jaccard_join.drop_near_duplicates(on_all_cores(docs), jaccard_join.JaccardJoin(5, 0.8))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by placeholders. Every document stays."""
+    """Replace personal data and secrets by placeholders. Every row stays, and null and empty texts stay so."""
     return _with_new_text(pii.redact_pii(_wrapped(docs), pii.default_span_model()), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rebalance the words to source weights 1, 2, 3, 1, 2, 3 and so on; a document comes once per epoch."""
+    """Rebalance the words to source weights 1, 2, 3, 1, 2, 3 and so on; a document comes once per epoch.
+
+    Null is a source like any other. Null and empty texts have no words and go. Repeated rows each count.
+    """
     sized = with_word_count(_wrapped(docs), "size")
     planned = mixing.plan_mix(sized, mixing.cycling_weights(docs), share=1.0, max_epochs=3)
     return _with_new_text(mixing.apply_mix(planned), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row its packed token ids, their number, and whether they decode to the text; null has no tokens."""
+    """Per row its packed token ids, their number, and whether they decode to the text.
+
+    Null and empty texts have no tokens. Every row stays, repeated ones too.
+    """
     encoded = bpe.encode_documents(on_all_cores(docs.select(*_OWN)), multilingual_vocabulary(), round_trip=True)
     is_intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select("doc_id", "source", "n_tokens", "tokens", is_intact.alias("round_trip_ok"))

@@ -3,9 +3,9 @@
 Offsets are the nodes of a graph and batches its links, all of which point upwards. Following links
 with joins would take one Spark job per link of the longest chain. Instead, a long feed is cut into
 blocks, and each block is replaced by shortcuts between the offsets that it shares with other
-blocks. That is repeated until what is left of a feed fits one block. Where links crisscross so that
-nothing shrinks, chains are short in blocks, and the blocks pass their distances on in a few steps.
-No task ever holds more than one block of a feed.
+blocks. Neighbours then merge into new blocks, so after logarithmically many passes what is left of a
+feed fits one. Where links crisscross so widely that nothing shrinks, chains are short in blocks, and
+the blocks pass their distances on step by step. No task ever holds more than one block of a feed.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ import heapq
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice, repeat
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +29,16 @@ from feedwright.storage import materialize
 
 ship_with_tasks(__name__)
 
+Link = tuple[int, int, int]
+Onward = dict[int, list[tuple[int, int]]]
+
 _LINKS = "feed STRING, start BIGINT, end BIGINT, hops BIGINT"
 _REACH = "feed STRING, reach_seq BIGINT, n_batches BIGINT"
 _DISTANCES = "feed STRING, start BIGINT, distance BIGINT"
 _MAX_STEPS_PER_LINK = 16
+_MAX_SWEPT_ENTRIES = 512
+_MAX_WIDENING = 64
+_MAX_WIDENED_LINKS = 1 << 19
 
 
 def chain_reach(batches: DataFrame, block_size: int = 100_000) -> DataFrame:
@@ -38,18 +46,20 @@ def chain_reach(batches: DataFrame, block_size: int = 100_000) -> DataFrame:
 
     ``n_batches`` is the length of the shortest chain to ``reach_seq``, and ``complete`` says that
     no batch ends above it. ``block_size`` is the number of links that one task works on at a time.
+    Blocks that are too short to shrink are widened, up to 64 times and half a million links.
     """
     usable = batches.select("feed", position("start_seq").alias("start"), F.col("end_seq").alias("end")).where(
         F.col("end") > F.col("start")
     )
     links = materialize(usable.distinct().withColumn("hops", F.lit(1).cast("long")))
     extents = links.groupBy("feed").agg(F.min("start").alias("first_start"), F.max("end").alias("last_end"))
-    return extents.join(_reaches(links, block_size), "feed").select(
+    reaches = _reaches(links, block_size, widest=min(_MAX_WIDENING * block_size, _MAX_WIDENED_LINKS))
+    return extents.join(reaches, "feed").select(
         "feed", "first_start", "reach_seq", "n_batches", (F.col("reach_seq") == F.col("last_end")).alias("complete")
     )
 
 
-def _reaches(links: DataFrame, block_size: int, n_links_before: float = math.inf) -> DataFrame:
+def _reaches(links: DataFrame, block_size: int, n_links_before: float = math.inf, widest: int = 0) -> DataFrame:
     """Follow the feeds that fit one block. Shorten the others, for as long as a pass halves their links."""
     long_feeds = materialize(links.groupBy("feed").count().where(F.col("count") > block_size))
     n_links = long_feeds.agg(F.sum("count")).first()[0]
@@ -58,10 +68,21 @@ def _reaches(links: DataFrame, block_size: int, n_links_before: float = math.inf
     long, short = (lookup_join(links, long_feeds, ["feed"], how) for how in ("left_semi", "left_anti"))
     if n_links > n_links_before / 2:
         return _reaches(short, block_size).unionByName(_relax_blocks(long, block_size))
-    shortened = materialize(_replace_blocks(long, block_size))
+    blocks = _cut_into_blocks(long, block_size)
+    if block_size < widest and block_size < (needed := _most_shared_offsets(blocks) ** 2) <= widest:
+        return _reaches(links, needed)
+    shortcuts = blocks.groupBy("feed", "block").applyInPandas(_shortcuts_of_block, _LINKS)
+    shortened = materialize(shortcuts.groupBy("feed", "start", "end").agg(F.min("hops").alias("hops")))
     return _reaches(short, block_size).unionByName(_reaches(shortened, block_size, n_links))
 
 
+def _most_shared_offsets(blocks: DataFrame) -> int:
+    """Half of a block's shared offsets lead in and half out, so its shortcuts are about a quarter of their square."""
+    ends = F.array(*(F.when(F.col(f"{side}_shared"), F.col(side)) for side in ("start", "end")))
+    offsets = blocks.select("feed", "block", F.explode(ends).alias("offset")).groupBy("feed", "block")
+    return offsets.agg(F.count_distinct("offset").alias("n_shared")).agg(F.max("n_shared")).first()[0]
+
+
 def _relax_blocks(links: DataFrame, block_size: int) -> DataFrame:
     """Bellman-Ford between blocks. In a step, each block that learned a shorter distance passes it on."""
     placed = running(links, ["feed"], ["start", "end"], place=count_before())
@@ -90,8 +111,11 @@ def _distances_in_block(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"feed": block["feed"].iat[0], "start": list(fewest), "distance": list(fewest.values())})
 
 
-def _replace_blocks(links: DataFrame, block_size: int) -> DataFrame:
-    """One pass. Replays from a feed's lowest offset are common, so those links join the block of their end."""
+def _cut_into_blocks(links: DataFrame, block_size: int) -> DataFrame:
+    """Each link's ``block``, and whether it shares its start and its end with another block.
+
+    Replays from a feed's lowest offset are common, so those links join the block of their end.
+    """
     roots = links.groupBy("feed").agg(F.min("start").alias("root"))
     near = F.when(F.col("start") == F.col("root"), F.col("end")).otherwise(F.col("start"))
     located = lookup_join(links, roots, ["feed"]).withColumn("near", near)
@@ -106,35 +130,61 @@ def _replace_blocks(links: DataFrame, block_size: int) -> DataFrame:
     for side in ("start", "end"):
         flags = shared.select("feed", F.col("offset").alias(side), F.col("shared").alias(f"{side}_shared"))
         blocks = lookup_join(blocks, flags, ["feed", side]).fillna(False, [f"{side}_shared"])
-    shortcuts = blocks.groupBy("feed", "block").applyInPandas(_shortcuts_of_block, _LINKS)
-    return shortcuts.groupBy("feed", "start", "end").agg(F.min("hops").alias("hops"))
+    return blocks
 
 
 def _shortcuts_of_block(block: pd.DataFrame) -> pd.DataFrame:
     """Links from each way into the block to the next shared offsets and to its furthest dead end.
 
     Links point upwards, so the fewest hops to an offset are final once all lower offsets are visited.
-    A block whose ways in overlap so much that the searches take more than linear time stays as it is.
+    A block that would not get smaller stays as it is.
     """
     onward = defaultdict(list)
     for start, end, hops in zip(block["start"].tolist(), block["end"].tolist(), block["hops"].tolist()):
         onward[start].append((end, hops))
     shared = {*block["start"][block["start_shared"]].tolist(), *block["end"][block["end_shared"]].tolist()}
-    entries = (shared | {int(block["root"].iat[0])}) & onward.keys()
-    shortcuts, steps_left = [], _MAX_STEPS_PER_LINK * len(block)
+    entries = sorted((shared | {int(block["root"].iat[0])}) & onward.keys())
+    shortcuts = _search_from_each(entries, onward, shared, _MAX_STEPS_PER_LINK * len(block))
+    if shortcuts is None and len(entries) <= _MAX_SWEPT_ENTRIES:
+        shortcuts = list(islice(_sweep_from_all(entries, onward, shared), len(block)))
+    if shortcuts is None or len(shortcuts) >= len(block):
+        return block[["feed", "start", "end", "hops"]]
+    return pd.DataFrame(shortcuts, columns=["start", "end", "hops"], dtype="int64").assign(feed=block["feed"].iat[0])
+
+
+def _search_from_each(entries: list[int], onward: Onward, shared: set[int], steps_left: int) -> list[Link] | None:
+    """Cheap while the ways in lead to different links; null if they overlap too much for ``steps_left``."""
+    shortcuts = []
     for entry in entries:
         fewest, frontier = {entry: 0}, [entry]
         while frontier:
             offset = heapq.heappop(frontier)
             steps_left -= len(onward.get(offset, ()))
             if steps_left < 0:
-                return block[["feed", "start", "end", "hops"]]
+                return None
             for end, hops in onward.get(offset, ()):
                 if end not in fewest and end not in shared:
                     heapq.heappush(frontier, end)
                 fewest[end] = min(fewest.get(end, fewest[offset] + hops), fewest[offset] + hops)
         shortcuts += [(entry, end, fewest[end]) for end in (fewest.keys() & shared | {max(fewest)}) - {entry}]
-    return pd.DataFrame(shortcuts, columns=["start", "end", "hops"], dtype="int64").assign(feed=block["feed"].iat[0])
+    return shortcuts
+
+
+def _sweep_from_all(entries: list[int], onward: Onward, shared: set[int]) -> Iterator[Link]:
+    """Visit each link once, carrying the fewest hops from all ways in as one vector."""
+    sources, unreached = np.array(entries), np.full(len(entries), np.inf)
+    furthest, hops_to_furthest, ahead = sources.copy(), np.zeros(len(entries)), {}
+    for offset in sorted(onward.keys() | {end for links in onward.values() for end, _ in links}):
+        fewest = ahead.pop(offset, unreached)
+        is_reached = fewest < np.inf
+        furthest[is_reached], hops_to_furthest[is_reached] = offset, fewest[is_reached]
+        if offset in shared or offset == entries[0]:
+            yield from zip(sources[is_reached].tolist(), repeat(offset), map(int, fewest[is_reached]))
+            fewest = np.where(sources == offset, 0, np.inf)
+        for end, hops in onward.get(offset, ()):
+            ahead[end] = np.minimum(ahead.get(end, unreached), fewest + hops)
+    moved = furthest > sources
+    yield from zip(sources[moved].tolist(), furthest[moved].tolist(), map(int, hops_to_furthest[moved]))
 
 
 def _follow_feeds(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -187,3 +187,12 @@ def test_a_crisscrossing_feed_is_never_held_by_one_task(spark, monkeypatch):
     monkeypatch.setattr(chains, "_follow_feeds", follow_none)
     found = chains.chain_reach(table_of(spark, "feed_batches", [(0, "f", *link, None) for link in links]), block_size)
     assert rows_of(found) == Counter([("f", *walk_chains(links))])
+
+
+def test_sixty_four_blocks_of_interleaved_links_take_a_few_passes(spark, monkeypatch):
+    links = [(start, start + step) for start in range(9_600) for step in (1, 30)]
+    passes, cut = [], chains._cut_into_blocks
+    monkeypatch.setattr(chains, "_cut_into_blocks", lambda *arguments: passes.append(1) or cut(*arguments))
+    monkeypatch.delattr(chains, "_relax_blocks")
+    found = chains.chain_reach(table_of(spark, "feed_batches", [(0, "f", *link, None) for link in links]), 300)
+    assert rows_of(found) == Counter([("f", *walk_chains(links))]) and len(passes) <= 4

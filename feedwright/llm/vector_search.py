@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_QUERIES_AT_ONCE = 1_024
 _CANDIDATES_AT_ONCE = 1_024
 _PAIRS_AT_ONCE = 1 << 14
 _NO_SCORE = np.iinfo(np.int64).min
@@ -41,8 +42,9 @@ def top_k_inner_products(
     k: int = 10,
     *,
     segment_lengths: Sequence[int] = (16, 4, 2),
-    queries_per_block: int = 2_048,
+    queries_per_block: int = 65_536,
     candidates_per_block: int = 16_384,
+    block_bytes: int = 32 << 20,
     id_col: str = "vec_id",
     vector_col: str = "vector",
 ) -> DataFrame:
@@ -54,14 +56,15 @@ def top_k_inner_products(
     exactly; it is an error only if a score that would be returned does not fit 64 bits.
 
     Both sides are cut into blocks by hash, and each pair of blocks is searched in a task. So neither side
-    has to fit any one machine, and no pair of vectors becomes a row.
+    has to fit any one machine, and no pair of vectors becomes a row. Long vectors get fewer to a block,
+    so that it stays within ``block_bytes``. The candidates are shuffled once per block of queries.
     """
     queries, candidates = (
         side.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).dropna(subset="id")
         for side in (queries, candidates)
     )
-    n_query_blocks = max(1, math.ceil(queries.count() / queries_per_block))
-    n_candidate_blocks = max(1, math.ceil(candidates.count() / candidates_per_block))
+    n_query_blocks = _count_blocks(queries, queries_per_block, block_bytes)
+    n_candidate_blocks = _count_blocks(candidates, candidates_per_block, block_bytes)
 
     def in_tiles(side: DataFrame, own: str, n_own: int, other: str, n_other: int):
         placed = side.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int"))
@@ -82,6 +85,11 @@ def top_k_inner_products(
     return best.withColumn("score", F.when(F.abs("score") == _OVERFLOW, overflow).otherwise(F.col("score")))
 
 
+def _count_blocks(side: DataFrame, max_rows: int, max_bytes: int) -> int:
+    n_rows, n_components = side.agg(F.count("vector"), F.sum(F.array_size("vector"))).first()
+    return max(1, math.ceil(n_rows / max_rows), math.ceil(8 * (n_components or 0) / max_bytes))
+
+
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     """Each segment's mean and deviation, scaled so that the product of two such rows caps ``x.q``."""
     padded = np.pad(vectors, ((0, 0), (0, -vectors.shape[1] % length)))
@@ -93,6 +101,19 @@ def search_tile(queries: pa.Table, candidates: pa.Table, k: int, segment_lengths
     """The ``k`` best matches of each query among the candidates of one block."""
     width = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 1 for side in (queries, candidates))
     (query_ids, query_vectors), (ids, vectors) = _matrix(queries, width), _matrix(candidates, width)
+    parts = (slice(at, at + _QUERIES_AT_ONCE) for at in range(0, max(len(query_ids), 1), _QUERIES_AT_ONCE))
+    found = (_search(query_ids[part], query_vectors[part], ids, vectors, k, segment_lengths) for part in parts)
+    return pa.concat_tables(found)
+
+
+def _search(
+    query_ids: np.ndarray,
+    query_vectors: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    k: int,
+    segment_lengths: Sequence[int],
+) -> pa.Table:
     query_levels = [segment_statistics(query_vectors, length) for length in segment_lengths]
     query_norms = np.linalg.norm(query_vectors, axis=1)
     best_scores, best_ids = np.full((len(query_ids), k), _NO_SCORE), np.zeros((len(query_ids), k), np.int64)
@@ -151,7 +172,10 @@ def _exact_scores(
 
 
 def _products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """The inner products of some pairs."""
+    """The inner products of some pairs. Many pairs of integers go by a matrix product, if doubles hold it exactly."""
+    if left.dtype.kind == "i" and 16 * len(rows) > len(left) * len(right):
+        if np.linalg.norm(left, axis=1).max() * np.linalg.norm(right, axis=1).max() < 2.0**52:
+            return (left.astype(np.float64) @ right.T)[rows, columns].astype(np.int64)
     runs = (slice(at, at + _PAIRS_AT_ONCE) for at in range(0, max(len(rows), 1), _PAIRS_AT_ONCE))
     return np.concatenate([np.einsum("ij,ij->i", left[rows[run]], right[columns[run]]) for run in runs])
 

@@ -24,7 +24,7 @@ from feedwright.session import ship_with_tasks
 from feedwright.sources.options import FixedSchemaSource
 from feedwright.sources.rsvp_feed import RSVP_FEED, RsvpFeedSource
 from feedwright.sources.shared_folder import Bookmark, SharedFolder
-from feedwright.sources.subscriptions import serve_subscriptions
+from feedwright.sources.subscriptions import serve_subscriptions, subscriptions_home
 
 ship_with_tasks(__name__, alphanumeric.__name__)
 
@@ -42,13 +42,16 @@ _CHARACTERS_AT_ONCE = 1 << 20
 
 def register_sources(spark: SparkSession) -> None:
     """Make both formats available in this session."""
-    for source in (RandomAlphaSource, _with_receivers(spark)):
-        spark.dataSource.register(source)
+    serve_subscriptions(spark)
+    for source in (RandomAlphaSource, RsvpFeedSource):
+        _register(spark, source)
 
 
-def _with_receivers(spark: SparkSession) -> type[DataSource]:
-    """``rsvp_feed``, able to have this session start receivers for its ``urls``."""
-    return type(RsvpFeedSource.__name__, (RsvpFeedSource,), {"home": serve_subscriptions(spark)})
+def _register(spark: SparkSession, source: type[DataSource]) -> None:
+    """A source travels as its class, so that is where ``rsvp_feed`` learns of this session's mailbox."""
+    if source is RsvpFeedSource:
+        source = type(source.__name__, (source,), {"home": subscriptions_home(spark)})
+    spark.dataSource.register(source)
 
 
 def open_source(
@@ -59,8 +62,9 @@ def open_source(
     With plain ``readStream``, Spark lets a schema from the caller pass until the query starts.
     """
     source = check_definition(source_format, options, schema)
-    subscribes = source.name() == RSVP_FEED and "urls" in source.options
-    spark.dataSource.register(_with_receivers(spark) if subscribes else type(source))
+    if source.name() == RSVP_FEED and "urls" in source.options:
+        serve_subscriptions(spark)
+    _register(spark, type(source))
     defaults = {"numpartitions": spark.sparkContext.defaultParallelism}
     return spark.readStream.format(source.name()).options(**defaults | dict(source.options)).load()
 

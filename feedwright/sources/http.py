@@ -121,7 +121,7 @@ def join_fragments(heard: DataFrame) -> DataFrame:
     return heard.where(F.col("fragment_no").isNull()).unionByName(joined.where("ends_line"), allowMissingColumns=True)
 
 
-def endpoints_in(batch: pa.RecordBatch) -> list[tuple[str, str]]:
+def endpoints_in(batch: pa.RecordBatch | pa.Table) -> list[tuple[str, str]]:
     return list(zip(batch["feed"].to_pylist(), batch["url"].to_pylist()))
 
 

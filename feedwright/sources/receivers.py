@@ -29,6 +29,7 @@ from feedwright.sources.shared_folder import SharedFolder
 ship_with_tasks(__name__)
 
 _STOP_NOTE = "_stop"
+_SHARES = "_shares"
 _POLL_SECONDS = 0.5
 _FREEING_THREADS = 16
 
@@ -59,13 +60,25 @@ class Receivers:
         self.folder = landing / self._name
 
     def deal(self, endpoints: DataFrame) -> DataFrame:
-        """Spread the distinct ``(feed, url)`` evenly over tasks, or raise if some would find no core."""
+        """Spread the distinct ``(feed, url)`` evenly over tasks, or raise if some would find no core.
+
+        Each task's share is noted in the run's folder, and the result has just a row per task. Tasks that
+        read a shuffle would be drawn to its host, and all run anew beside the old ones if that were lost.
+        """
         numbered = running(endpoints.select("feed", "url").distinct(), [], ["feed", "url"], place=count_before())
         n_tasks = max(math.ceil(numbered.count() / self._listening.connections), 1)
         n_cores = n_tasks * (1 + self._receiving.twins)
         if not self._receiving.in_turns and n_cores >= endpoints.sparkSession.sparkContext.defaultParallelism:
             raise ValueError(f"{n_cores} receiving tasks leave no core to commit; add cores or raise 'connections'")
-        return numbered.repartitionById(n_tasks, (F.col("place") % n_tasks).cast("int"))
+        shares_uri = (self.folder / _SHARES).uri
+
+        def note_share(task: tuple[pa.Scalar], share: pa.Table) -> pa.Table:
+            SharedFolder(shares_uri).write_note(str(task[0]), endpoints_in(share))
+            return pa.table({"n_endpoints": [share.num_rows]})
+
+        noted = numbered.groupBy(F.col("place") % n_tasks).applyInArrow(note_share, "n_endpoints BIGINT")
+        noted.write.format("noop").mode("append").save()
+        return endpoints.sparkSession.range(n_tasks, numPartitions=n_tasks)
 
     def receive(self, dealt: DataFrame, is_wanted: Callable[[], bool]) -> str | None:
         """Hear the ``dealt`` endpoints for as long as that ``is_wanted``, and free the committed segments meanwhile.
@@ -106,7 +119,8 @@ class Receivers:
         n_restarts = 0 if self._receiving.in_turns else self._receiving.max_restarts
         while True:
             try:
-                return dealt.mapInArrow(task.run, "given_up STRING").agg(F.max("given_up")).first()[0]
+                reasons = dealt.mapInArrow(task.run, "given_up STRING").dropna().collect()
+                return reasons[0].given_up if reasons else None
             except (PySparkException, Py4JJavaError):
                 if (n_restarts := n_restarts - 1) < 0 or self.folder.holds(_STOP_NOTE):
                     raise
@@ -123,7 +137,8 @@ class _Task:
     next_look: float = 0.0
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, endpoints = SharedFolder(self.run_uri), [each for batch in batches for each in endpoints_in(batch)]
+        run, (number,) = SharedFolder(self.run_uri), [number for batch in batches for number in batch["id"].to_pylist()]
+        endpoints = (run / _SHARES).read_note(str(number), [])
         heard = listen(endpoints, self.listening, lambda: self._is_stopped(run))
         Lane(run, self.replica).roll(map(self._note_failures, heard), self.receiving.roll_seconds)
         if self.given_up and self.receiving.all_or_none:

@@ -64,10 +64,12 @@ class RsvpFeedSource(FixedSchemaSource):
         urls, path = self.options.get("urls", "").split(), self.options.get("path")
         if not urls and not path:
             raise ValueError("name the endpoints with option 'urls', or their landing folder with option 'path'")
+        if urls and self.home is None:
+            raise ValueError("option 'urls' needs a session in which register_sources was called")
         landing = SharedFolder(path or f"{self.home}/landing-{uuid.uuid4().hex}")
         if not urls:
             return RsvpFeedReader(landing, schema.names, self._max_bytes)
-        subscribe = partial(Subscription, SharedFolder(self.home) / "mailbox", landing, urls, self._listening)
+        subscribe = partial(Subscription, SharedFolder(self.home), landing, urls, self._listening)
         return RsvpFeedReader(landing, schema.names, self._max_bytes, subscribe, not self._listening["endless"])
 
 

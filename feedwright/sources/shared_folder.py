@@ -46,10 +46,11 @@ class SharedFolder:
         return {info.base_name for info in found if not info.is_file}
 
     def read_note(self, name: str, default: object = None) -> object:
-        if not self.holds(name):
+        try:
+            with self.system.open_input_stream(self.path(name)) as note:
+                return json.loads(note.read())
+        except FileNotFoundError:
             return default
-        with self.system.open_input_stream(self.path(name)) as note:
-            return json.loads(note.read())
 
     def write_note(self, name: str, content: object) -> None:
         """A reader finds the old content or the new one, never a part."""

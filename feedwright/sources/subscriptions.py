@@ -11,7 +11,6 @@ import os
 import threading
 import time
 import uuid
-from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -26,6 +25,8 @@ from feedwright.storage import full_uri, scratch_dir
 
 ship_with_tasks(__name__)
 
+_HOMES: dict[SparkSession, str] = {}
+_MAILBOX = "mailbox"
 _POLL_SECONDS = 0.1
 _ROLL_SECONDS = 1
 
@@ -33,10 +34,10 @@ _ROLL_SECONDS = 1
 class Subscription:
     """The source's side: ask for some endpoints to be heard, with the given fields of ``Listening``."""
 
-    def __init__(self, mailbox: SharedFolder, landing: SharedFolder, urls: list[str], listening: dict) -> None:
-        self._mailbox, self._name = mailbox, uuid.uuid4().hex
+    def __init__(self, home: SharedFolder, landing: SharedFolder, urls: list[str], listening: dict) -> None:
+        self._mailbox, self._name = home / _MAILBOX, uuid.uuid4().hex
         request = {"landing": landing.uri, "urls": urls, "listening": listening, "process": os.getpid()}
-        mailbox.write_note(f"{self._name}.request", request)
+        self._mailbox.write_note(f"{self._name}.request", request)
 
     def outcome(self, wait: bool = False) -> dict | None:
         """Once the receivers have ended, their ``error``, which may be null."""
@@ -45,12 +46,17 @@ class Subscription:
         return found
 
 
-@cache
-def serve_subscriptions(spark: SparkSession) -> str:
-    """Have the session answer subscriptions. Its ``mailbox`` lies in the folder that is returned."""
-    home = SharedFolder(full_uri(spark, scratch_dir(spark, "subscriptions")))
-    spark.streams.addListener(_Switchboard(spark, home / "mailbox"))
-    return home.uri
+def serve_subscriptions(spark: SparkSession) -> None:
+    """Have the session answer subscriptions from now on."""
+    if subscriptions_home(spark) is None:
+        home = SharedFolder(full_uri(spark, scratch_dir(spark, "subscriptions")))
+        spark.streams.addListener(_Switchboard(spark, home / _MAILBOX))
+        _HOMES[spark] = home.uri
+
+
+def subscriptions_home(spark: SparkSession) -> str | None:
+    """The folder with the session's mailbox, if it answers subscriptions."""
+    return _HOMES.get(spark)
 
 
 class _Switchboard(StreamingQueryListener):

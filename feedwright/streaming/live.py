@@ -25,7 +25,7 @@ from feedwright.streaming.sinks import read_files, to_files
 from feedwright.streaming.twins import merge_twins
 
 _WRITTEN = "feed STRING, timestamp TIMESTAMP, rsvp STRING, url STRING, error STRING, gave_up BOOLEAN, kind STRING"
-_LOOK_SECONDS = 0.25
+_LOOKS_PER_ROLL = 4
 
 
 class LiveCapture:
@@ -37,7 +37,7 @@ class LiveCapture:
 
     If an executor is lost, Spark runs its tasks elsewhere and they connect anew. A live feed cannot be
     replayed, so the lines that they had not landed, and those sent meanwhile, are lost, unless ``receiving``
-    asks for twins. Spark places the twins of an endpoint; if they share an executor, they go down together.
+    asks for twins. Spark places each twin on a random executor; two that share one go down together.
     """
 
     def __init__(
@@ -82,7 +82,8 @@ class LiveCapture:
             F.when(is_failure, F.col("url")).alias("url"),
             F.when(is_failure, "failure").otherwise("record").alias("kind"),
         )
-        return to_files(rows, self._heard, checkpoint, every_seconds=_LOOK_SECONDS, partition_by=["kind"])
+        interval = self._receiving.roll_seconds / _LOOKS_PER_ROLL
+        return to_files(rows, self._heard, checkpoint, every_seconds=interval, partition_by=["kind"])
 
     def records(self) -> DataFrame:
         return self._read("record").select("feed", "timestamp", "rsvp")

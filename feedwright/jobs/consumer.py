@@ -20,7 +20,10 @@ _RANGES = "feed STRING, start_seq BIGINT, end_seq BIGINT"
 
 
 def trim_log(log: DataFrame, positions: DataFrame, output: str) -> DataFrame:
-    """Apply retention: write the records that are not committed yet as a new log, and return it."""
+    """Apply retention: write the records that are not committed yet as a new log, and return it.
+
+    That copies the whole backlog. Keep a log that is trimmed often as a ``segments.SegmentedLog``.
+    """
     return publish(trim_committed(log, positions), output)
 
 

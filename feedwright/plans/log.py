@@ -139,6 +139,7 @@ def stream_log_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     job = CatchUp(spark, f"{work}/output")
     if n_entries := job.queue.top_up(*read_tables(spark, data_dir, "feed_log", "feed_positions")):
         drain(job.start(f"{work}/checkpoint", math.ceil(n_entries / CATCH_UP_BATCHES)))
+        job.queue.free_committed()
     return job.read()
 
 

@@ -33,6 +33,7 @@ FEED_BACKLOG = "feed_backlog"
 
 # The note that lists each queued file with the numbers of its first entry and of the one after its last.
 _CONTENTS_NOTE = "_contents"
+_COMMITTED_NOTE = "_committed"
 _NOTHING_QUEUED = {"n_loads": 0, "n_entries": 0, "files": []}
 _ROWS_AT_ONCE = 4_096
 
@@ -44,6 +45,7 @@ class BacklogQueue:
         self._spark, self._folder = spark, SharedFolder(full_uri(spark, path))
         self._loads = VersionedFolder(spark, f"{path}/loads", TABLES["feed_log"])
         self._marks = UpsertTable(spark, f"{path}/marks", TABLES["feed_positions"], ["feed"])
+        self._own_files: dict[str, int] = {}
 
     def top_up(self, log: DataFrame, positions: DataFrame) -> int:
         """Queue the rows above each feed's position and above what was queued before; return all entries so far.
@@ -51,14 +53,15 @@ class BacklogQueue:
         An interrupted call is finished by the next one.
         """
         contents = self._folder.read_note(_CONTENTS_NOTE, _NOTHING_QUEUED)
-        number, n_entries, files = contents["n_loads"], contents["n_entries"], list(contents["files"])
+        number, n_entries, n_committed = contents["n_loads"], contents["n_entries"], self.free_committed()
+        files = [file for file in contents["files"] if file[-1] > n_committed]
         if number:
             both = positions.select("feed", "committed").unionByName(self._marks.read(before=number))
             positions = both.groupBy("feed").agg(F.max("committed").alias("committed"))
         # Going by the input partition last spreads an entry with very many rows over several files.
         backlog = trim_committed(bind(log, TABLES["feed_log"]), positions).withColumn("share", F.spark_partition_id())
         in_order = backlog.repartitionByRange("feed", "seq", "share").sortWithinPartitions("feed", "seq")
-        self._loads.write(in_order, number)
+        is_own = self._loads.write(in_order, number)
 
         load, entry, last_entry = self._loads.read([number]), F.struct("feed", "seq"), None
         self._marks.upsert(load.groupBy("feed").agg(F.max("seq").alias("committed")), number)
@@ -68,9 +71,19 @@ class BacklogQueue:
             start = n_entries - (first == last_entry)
             n_entries, last_entry = start + n_own, last
             files.append([name, start, n_entries])
+            if is_own:
+                self._own_files[name] = n_entries
         self._folder.write_note(_CONTENTS_NOTE, {"n_loads": number + 1, "n_entries": n_entries, "files": files})
         return n_entries
 
+    def free_committed(self) -> int:
+        """Remove the files that this instance wrote and the stream has committed, and return its offset."""
+        n_committed = self._folder.read_note(_COMMITTED_NOTE, 0)
+        for name in [name for name, after_last in self._own_files.items() if after_last <= n_committed]:
+            self._folder.system.delete_file(self._folder.path(name))
+            del self._own_files[name]
+        return n_committed
+
     def stream(self, max_entries_per_batch: int) -> DataFrame:
         self._spark.dataSource.register(BacklogSource)
         reader = self._spark.readStream.format(FEED_BACKLOG).option("maxEntriesPerBatch", max_entries_per_batch)
@@ -134,6 +147,9 @@ class _BacklogReader(DataSourceStreamReader):
                 if (row := row + batch.num_rows) >= end:
                     return
 
+    def commit(self, end: dict) -> None:
+        self._folder.write_note(_COMMITTED_NOTE, end["next"])
+
     def _contents(self) -> dict:
         return self._folder.read_note(_CONTENTS_NOTE, _NOTHING_QUEUED)
 

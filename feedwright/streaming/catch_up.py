@@ -27,6 +27,7 @@ class CatchUp:
         """Deliver all that lies above the stored ``positions`` and was not delivered before, and then end."""
         if self.queue.top_up(log, positions):
             drain(self.start(checkpoint, max_entries_per_batch))
+            self.queue.free_committed()
 
     def start(self, checkpoint: str, max_entries_per_batch: int) -> StreamingQuery:
         """Deliver what is in the ``queue`` or comes into it, until stopped."""

@@ -35,7 +35,8 @@ _ENTITIES = (
     ),
     (
         "phone",
-        "0## #### ####|0#### ######|0# ## ## ## ##|%## ### ####|%##-####|0##########|%#########|0## #######|0###/######",
+        "0## #### ####|0#### ######|0# ## ## ## ##|%## ### ####|%##-####|0##########|%#########"
+        "|0## #######|0###/######",
         "call |Phone: |tel: |Tel. |mobile |call me on |call us at |phone number is |Fax: |ring |cell: |telephone ",
     ),
     ("ssn", "###-##-####", "||SSN |ssn: |social security number |number is "),
@@ -94,10 +95,11 @@ _LOOKALIKES = (
     "|{Word} {Word}|the {Word} {Word} {Word}|{Word} {Word} {institution}|{given} {institution}|Dear {institution}"
     "|Dear {Word} {institution}|the {Word} {street}|{given} {word}|{word}{word}{word}{word}{word}{word}|{Word}{Word}"
     "|the key {word} {word}|a secret {word}|your password {word}|the token is {word}|the key is to {word}|key. {Word}"
-    "|the name of the {Word}|{cue} {word}|{cue}. {Word} {word}|{cue}, {word}|{cue} {common} {word}|call {word}|id={uuid}"
-    "|20##-0#-1#T##:##:##.###Z|20##-0#-2# ##:##:##,### INFO [{word}-#]|GET /{word}/v#/{number} HTTP/1.1|pid=#####"
-    "|{number},#.####,{number},-##.##,####|#.### ##.## {number} ###|{word}={number} {word}=#.##ms|{word}.{word}({word})"
-    "|token = {word}.{word}()|key={word}|{word} = {word}_{word}|{word}: {word}|https://{word}.com/{word}/{code}"
+    "|the name of the {Word}|{cue} {word}|{cue}. {Word} {word}|{cue}, {word}|{cue} {common} {word}|call {word}"
+    "|id={uuid}|20##-0#-1#T##:##:##.###Z|20##-0#-2# ##:##:##,### INFO [{word}-#]|GET /{word}/v#/{number} HTTP/1.1"
+    "|pid=#####|{number},#.####,{number},-##.##,####|#.### ##.## {number} ###|{word}={number} {word}=#.##ms"
+    "|{word}.{word}({word})|token = {word}.{word}()|key={word}"
+    "|{word} = {word}_{word}|{word}: {word}|https://{word}.com/{word}/{code}"
 )
 _LISTS = {
     "given": pii_words.GIVEN_NAMES.split(),
@@ -113,7 +115,7 @@ _ENDINGS = ("", "", "", "", "", ".", ".", ",", ",", ";", ")", "!!", "***", "###"
 
 
 def made_up_examples(n_examples: int = 6_000, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
-    """Short texts in which entities and harmless lookalikes stand amid filler words, in equal shares, and plain prose."""
+    """Plain prose, and short texts in which entities and harmless lookalikes stand amid filler words."""
     writer = _Writer(random.Random(seed))
     return (writer.example() for _ in range(n_examples))
 

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.operators.rsvps import OK, parse_lines
+from feedwright.operators.rsvps import FIELDS, OK, parse_lines
 from feedwright.storage import publish
 
 
-def load_rsvps(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Write each distinct line either as an RSVP or to quarantine, and return the two tables.
+def load_rsvps(lines: DataFrame, output: str, fields: Iterable[str] = FIELDS) -> tuple[DataFrame, DataFrame]:
+    """Write each distinct line either as an RSVP with some ``fields`` or to quarantine, and return the two tables.
 
     They are the folders ``verdict=ok`` and ``verdict=<reason>`` of a single write, so a crash cannot
     leave a line in both or in neither. Only quarantined lines keep their raw text, and copies are
     dropped after parsing, so the text of an RSVP is never shuffled.
     """
     is_rsvp = F.col("verdict") == OK
-    parsed = parse_lines(lines).withColumn("rsvp", F.when(~is_rsvp, F.col("rsvp"))).distinct()
+    parsed = parse_lines(lines, fields).withColumn("rsvp", F.when(~is_rsvp, F.col("rsvp"))).distinct()
     table = publish(parsed, output, partition_by=["verdict"])
     return table.where(is_rsvp).drop("rsvp", "verdict"), table.where(~is_rsvp).select(*lines.columns, "verdict")

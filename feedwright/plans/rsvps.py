@@ -14,11 +14,10 @@ from feedwright.storage import scratch_dir
 
 def rsvp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed table of RSVPs and the quarantine of all other lines; return the former."""
-    table, _ = load_rsvps(_lines(spark, data_dir), scratch_dir(spark, "rsvps"))
-    return table.select(
-        *("line_id", "feed", "rsvp_id", "modified_at", "response", "guests", "member_id"),
-        *("event_id", "event_at", "group_id", "group_name", "topics", "lat", "lon"),
-    )
+    fields = ("response", "guests", "member_id", "event_id", "event_at")
+    fields += ("group_id", "group_name", "topics", "lat", "lon")
+    table, _ = load_rsvps(_lines(spark, data_dir), scratch_dir(spark, "rsvps"), fields)
+    return table.select("line_id", "feed", "rsvp_id", "modified_at", *fields)
 
 
 def rsvp_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ ship_with_tasks(__name__)
 
 # The note in which the stream tells the receivers how many segments of each lane it has committed.
 COMMITTED_NOTE = "_committed"
+# The note that ends a run. A later run leaves it in the folders of all earlier ones.
+STOP_NOTE = "_stop"
 
 _SEGMENT_NAME = re.compile(r"(?P<lane>(?:.+/)?replica(?P<replica>\d+)-\w+)-(?P<number>\d+)\.parquet")
 _ROLL_BYTES = 16 << 20
@@ -48,15 +50,40 @@ def landed_segments(folder: SharedFolder) -> list[Segment]:
     return sorted(Segment(info.mtime_ns, name["lane"], int(name["number"]), info.size) for name, info in named if name)
 
 
+class Watcher:
+    """Lists a landing folder again and again, without the runs that are over.
+
+    A crashed run leaves its last segments behind. Once it has been stopped for ``grace_seconds`` and has
+    nothing new, this watcher looks at it no more.
+    """
+
+    def __init__(self, landing: SharedFolder, grace_seconds: float = 600) -> None:
+        self._landing, self._grace_seconds = landing, grace_seconds
+        self._idle_since: dict[str, float] = {}
+        self._over: set[str] = set()
+
+    def new_segments(self, planned: Mapping[str, int]) -> list[Segment]:
+        """The segments beyond the ``planned`` counts per lane, oldest first."""
+        found = []
+        for run in self._landing.folders() - self._over:
+            landed = (own._replace(lane=f"{run}/{own.lane}") for own in landed_segments(self._landing / run))
+            found += (new := [own for own in landed if own.number >= planned.get(own.lane, 0)])
+            if new or not (self._landing / run).holds(STOP_NOTE):
+                self._idle_since.pop(run, None)
+            elif self._idle_since.setdefault(run, time.monotonic()) + self._grace_seconds <= time.monotonic():
+                self._over.add(run)
+        return sorted(found)
+
+
 def admit(segments: list[Segment], planned: Mapping[str, int], max_lane_bytes: int) -> dict[str, int]:
     """The counts per lane after one more micro-batch, which ends when the first lane has had its fill.
 
-    Segments are taken by age, so the receivers of one endpoint stay in step while a backlog is worked off.
+    New segments go by age, so the receivers of one endpoint stay in step while a backlog is worked off.
     A lane waits at a number that the listing has missed.
     """
     counts, taken = dict(planned), Counter()
     sizes = {(segment.lane, segment.number): segment.n_bytes for segment in segments}
-    for lane in (segment.lane for segment in segments if segment.number >= planned.get(segment.lane, 0)):
+    for lane in (segment.lane for segment in segments):
         if (lane, number := counts.get(lane, 0)) in sizes:
             if taken[lane] and taken[lane] + sizes[lane, number] > max_lane_bytes:
                 break

@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 from feedwright.operators.scan import count_before, running
 from feedwright.session import ship_with_tasks
 from feedwright.sources.http import Listening, endpoints_in, listen
-from feedwright.sources.landing import COMMITTED_NOTE, Lane, landed_segments, segment_name
+from feedwright.sources.landing import COMMITTED_NOTE, STOP_NOTE, Lane, landed_segments, segment_name
 from feedwright.sources.shared_folder import SharedFolder
 
 ship_with_tasks(__name__)
 
-_STOP_NOTE = "_stop"
 _SHARES = "_shares"
 _POLL_SECONDS = 0.5
 _FREEING_THREADS = 16
@@ -81,12 +80,15 @@ class Receivers:
         return endpoints.sparkSession.range(n_tasks, numPartitions=n_tasks)
 
     def receive(self, dealt: DataFrame, is_wanted: Callable[[], bool]) -> str | None:
-        """Hear the ``dealt`` endpoints for as long as that ``is_wanted``, and free the committed segments meanwhile.
+        """Hear the ``dealt`` endpoints for as long as ``is_wanted()``, and free the committed segments meanwhile.
 
-        When this returns, the connections are closed and all that was heard has landed. If an endpoint was
-        given up, the result says why.
+        Earlier runs in the landing folder are told to stop. When this returns, the connections are closed
+        and all that was heard has landed. If an endpoint was given up, the result says why.
         """
         self.folder.create()
+        for earlier in (self._landing / name for name in self._landing.folders() - {self._name}):
+            if not earlier.holds(STOP_NOTE):
+                earlier.write_note(STOP_NOTE, True)
         with ThreadPoolExecutor() as background:
             jobs = [background.submit(self._run_job, dealt, replica) for replica in range(1 + self._receiving.twins)]
             try:
@@ -96,7 +98,7 @@ class Receivers:
                         break
                     self.free_committed()
             finally:
-                self.folder.write_note(_STOP_NOTE, True)
+                self.folder.write_note(STOP_NOTE, True)
         return max(filter(None, [job.result() for job in jobs]), default=None)
 
     def free_committed(self) -> None:
@@ -122,7 +124,7 @@ class Receivers:
                 reasons = dealt.mapInArrow(task.run, "given_up STRING").dropna().collect()
                 return reasons[0].given_up if reasons else None
             except (PySparkException, Py4JJavaError):
-                if (n_restarts := n_restarts - 1) < 0 or self.folder.holds(_STOP_NOTE):
+                if (n_restarts := n_restarts - 1) < 0 or self.folder.holds(STOP_NOTE):
                     raise
                 logging.getLogger(__name__).exception("the receivers of replica %d failed and start again", replica)
 
@@ -142,7 +144,7 @@ class _Task:
         heard = listen(endpoints, self.listening, lambda: self._is_stopped(run))
         Lane(run, self.replica).roll(map(self._note_failures, heard), self.receiving.roll_seconds)
         if self.given_up and self.receiving.all_or_none:
-            run.write_note(_STOP_NOTE, True)
+            run.write_note(STOP_NOTE, True)
         yield pa.record_batch({"given_up": pa.array([self.given_up], pa.string())})
 
     def _note_failures(self, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -156,4 +158,4 @@ class _Task:
         if time.monotonic() < self.next_look:
             return False
         self.next_look = time.monotonic() + _POLL_SECONDS
-        return run.holds(_STOP_NOTE)
+        return run.holds(STOP_NOTE)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import sys
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 from feedwright.schemas import RSVP_RECORD
 from feedwright.session import ship_with_tasks
 from feedwright.sources.http import NO_RECOVERY_WARNING
-from feedwright.sources.landing import COMMITTED_NOTE, admit, landed_segments, read_segment, segment_name
+from feedwright.sources.landing import COMMITTED_NOTE, Watcher, admit, read_segment, segment_name
 from feedwright.sources.options import FixedSchemaSource
 from feedwright.sources.shared_folder import Bookmark, SharedFolder
 from feedwright.sources.subscriptions import Subscription
@@ -37,8 +38,8 @@ class RsvpFeedSource(FixedSchemaSource):
     ``Receivers`` land there. Without ``path``, each start takes a new folder: an unfinished micro-batch is
     still replayed, but lines that had landed after it are lost.
 
-    A micro-batch takes about ``maxBytesPerReceiver`` at most from each task. ``includeDetails`` adds the
-    columns ``DETAILS``, and a row for each failed attempt.
+    A micro-batch takes about ``maxBytesPerReceiver`` at most from each task; by default, finite bodies
+    come as one. ``includeDetails`` adds the columns ``DETAILS``, and a row for each failed attempt.
     """
 
     # Where the session takes subscriptions; set by ``formats.register_sources``.
@@ -52,9 +53,10 @@ class RsvpFeedSource(FixedSchemaSource):
         super().__init__(options)
         logging.getLogger(__name__).warning(NO_RECOVERY_WARNING)
         self.columns = f"{RSVP_RECORD}, {DETAILS}" if self._flag("includeDetails", False) else RSVP_RECORD
-        self._max_bytes = self._integer("maxBytesPerReceiver", MAX_BYTES_PER_RECEIVER, least=1)
+        endless = self._flag("endless", True)
+        self._max_bytes = self._integer("maxBytesPerReceiver", MAX_BYTES_PER_RECEIVER if endless else sys.maxsize, 1)
         self._listening = {
-            "endless": self._flag("endless", True),
+            "endless": endless,
             "timeout_seconds": self._integer("timeoutSeconds", 30, least=1),
             "max_failures": self._integer("maxFailures", 8, least=1),
         }
@@ -90,7 +92,7 @@ class RsvpFeedReader(DataSourceStreamReader):
         self._landing, self._columns, self._max_lane_bytes = landing, columns, max_lane_bytes
         self._subscribe, self._await_end = subscribe, await_end
         self._subscription: Subscription | None = None
-        self._bookmark = Bookmark(landing, self._offset({}))
+        self._bookmark, self._watcher = Bookmark(landing, self._offset({})), Watcher(landing)
 
     def initialOffset(self) -> dict:
         return self._bookmark.first
@@ -98,8 +100,8 @@ class RsvpFeedReader(DataSourceStreamReader):
     def latestOffset(self) -> dict:
         """The lines heard before the receivers failed are still delivered; then the query fails."""
         outcome = self._subscribed() and self._subscription.outcome(self._await_end)
-        segments, planned = landed_segments(self._landing), self._bookmark.planned["lanes"]
-        counts = admit(segments, planned, self._max_lane_bytes)
+        planned = self._bookmark.planned["lanes"]
+        counts = admit(self._watcher.new_segments(planned), planned, self._max_lane_bytes)
         if counts != planned:
             runs = self._landing.folders()
             return self._offset({lane: count for lane, count in counts.items() if lane.partition("/")[0] in runs})

@@ -6,7 +6,9 @@ overlap with a line that the other receiver has passed on. So neither receiver w
 may drop out at any time, and a text that the feed itself repeats comes out as often as it was sent.
 
 An overlap of a few such texts can be chance. The alignment is therefore redone as lines come in, and a
-line that was held back wrongly is made up for by the next one with its text.
+line that was held back wrongly is made up for by the next one with its text. If an endpoint tells its
+connections different things, as by a greeting or a skipped line, they are matched by short runs of lines
+instead, and only the next few lines come twice.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ MAX_LEAD_LINES = 1 << 18
 
 _STATE = "connections ARRAY<BIGINT>, replicas ARRAY<INT>, digests ARRAY<BINARY>, passed ARRAY<BINARY>"
 _CERTAIN_LINES = 16
+_RUN_LINES = 4
 _AT_ONCE_NS = 30 * 10**9
 _MAX_CONNECTIONS = 64
 
@@ -85,7 +88,7 @@ class Twins:
         is_due = np.ones(len(own), bool)
         for (other_connection, other_replica), other in self._stretches.items():
             if other_replica != replica:
-                mine, theirs = overlap(own, other.digests, connection - other_connection)
+                mine, theirs = _same_lines(own, other.digests, connection - other_connection)
                 is_due[mine] &= ~other.passed[theirs]
         was_due, is_due = np.split(is_due, [len(known.passed)])
         passed, goes_out = known.passed.copy(), is_due.copy()
@@ -107,13 +110,31 @@ class Twins:
         """Neither receiver can hear a line from before the end of a long overlap again."""
         stretches, newest_first = self._stretches, sorted(self._stretches, reverse=True)
         for pair in ((one, other) for one in newest_first for other in newest_first if one[1] < other[1]):
-            shared = overlap(*(stretches[key].digests for key in pair))
-            if shared[0].stop - shared[0].start >= _CERTAIN_LINES:
+            shared = _same_lines(*(stretches[key].digests for key in pair))
+            if len(shared[0]) >= _CERTAIN_LINES:
                 self._stretches = {key: own for key, own in stretches.items() if key > pair[key[1]]}
-                self._stretches |= {key: stretches[key][own.stop - _CERTAIN_LINES :] for key, own in zip(pair, shared)}
+                self._stretches |= {key: stretches[key][own[-_CERTAIN_LINES] :] for key, own in zip(pair, shared)}
                 return
 
 
+def _same_lines(one: np.ndarray, other: np.ndarray, later_by_ns: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The places in two sequences that hold the same line: their overlap, or else the runs that both have once."""
+    exact = tuple(np.arange(part.start, part.stop) for part in overlap(one, other, later_by_ns))
+    if len(exact[0]) >= _RUN_LINES or min(len(one), len(other)) < _RUN_LINES:
+        return exact
+    (runs, starts), (other_runs, other_starts) = _single_runs(one), _single_runs(other)
+    _, mine, theirs = np.intersect1d(runs, other_runs, assume_unique=True, return_indices=True)
+    places, first = np.unique(starts[mine, None] + np.arange(_RUN_LINES), return_index=True)
+    return (places, (other_starts[theirs, None] + np.arange(_RUN_LINES)).ravel()[first]) if len(places) else exact
+
+
+def _single_runs(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash and the start of each run of a few lines that occurs only once."""
+    hashes = np.lib.stride_tricks.sliding_window_view(digests, _RUN_LINES) @ 1_000_003 ** np.arange(_RUN_LINES)
+    runs, starts, counts = np.unique(hashes, return_index=True, return_counts=True)
+    return runs[counts == 1], starts[counts == 1]
+
+
 def overlap(one: np.ndarray, other: np.ndarray, later_by_ns: int = 0) -> tuple[slice, slice]:
     """The longest parts that are equal, begin where one of two sequences begins, and end where one ends.
 

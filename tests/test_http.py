@@ -123,7 +123,8 @@ def test_threads_are_bounded_and_released():
         next(listen(endpoints, Listening(connections=5)))
 
 
-PIECES = st.sampled_from([b"a", b"bc", b"\r", b"\n", b"\xc3", b"\xa9", b"\xe2\x82", b"\xed\xa0", b"\xf0\x9f\x98", b"\x80"])
+# Letters, line ends, and made-up pieces of characters.
+PIECES = st.sampled_from(b"a bc \r \n \xc3 \xa9 \xe2\x82 \xed\xa0 \xf0\x9f\x98 \x80".split(b" "))
 
 
 @settings(deadline=None, max_examples=40)

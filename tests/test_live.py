@@ -21,7 +21,7 @@ from pyspark.errors import PySparkException
 from feedwright.schemas import RSVP_RECORD, SchemaError
 from feedwright.sources.formats import register_sources
 from feedwright.sources.http import HEARD_ARROW, Listening, listen
-from feedwright.sources.landing import Lane, Segment, admit, landed_segments
+from feedwright.sources.landing import STOP_NOTE, Lane, Segment, Watcher, admit, landed_segments
 from feedwright.sources.receivers import Receivers, Receiving
 from feedwright.sources.rsvp_feed import RsvpFeedReader
 from feedwright.sources.shared_folder import SharedFolder
@@ -103,7 +103,18 @@ def test_a_backlog_is_admitted_by_age_and_size_and_never_across_a_missed_segment
     listed = [Segment(1, "a", 0, 60), Segment(2, "b", 1, 9), Segment(3, "c", 0, 500), Segment(4, "a", 1, 60)]
     listed.append(Segment(5, "d", 0, 1))
     assert (first := admit(listed, {}, max_lane_bytes=100)) == {"a": 1, "c": 1}
-    assert admit(listed, first, max_lane_bytes=100) == {"a": 2, "c": 1, "d": 1}
+    assert admit([listed[1], *listed[3:]], first, max_lane_bytes=100) == {"a": 2, "c": 1, "d": 1}
+
+
+def test_the_leftovers_of_a_crashed_run_are_delivered_and_then_listed_no_more(tmp_path, monkeypatch):
+    landing = SharedFolder(str(tmp_path))
+    land_lines(Lane((landing / "crashed").create()), "last words")
+    (landing / "crashed").write_note(STOP_NOTE, True)
+    watcher = Watcher(landing, grace_seconds=0)
+    planned = admit(watcher.new_segments({}), {}, 1)
+    assert list(planned.values()) == [1] and watcher.new_segments(planned) == []
+    monkeypatch.delattr(SharedFolder, "files")
+    assert watcher.new_segments(planned) == []
 
 
 def test_a_landing_folder_serves_only_its_own_checkpoint(tmp_path):
@@ -138,7 +149,7 @@ def test_a_very_long_line_comes_back_whole_and_the_receiver_never_holds_it(spark
     capture = LiveCapture(spark, str(tmp_path / "output"))
     capture.run(table_of(spark, ENDPOINTS, []), str(tmp_path / "checkpoint"))
     assert sorted(capture.records().toArrow()["rsvp"].to_pylist()) == ["short", "xé" + piece.decode() * n_pieces]
-    assert capture.failures().count() == 3 and len(run.files()) == 3
+    assert capture.failures().count() == 3 and len(landed_segments(run)) == 3 and run.holds(STOP_NOTE)
 
 
 def test_the_format_holds_one_connection_on_an_executor_until_its_query_stops(spark, tmp_path):
@@ -263,3 +274,16 @@ def test_twins_in_step_remember_only_a_few_lines():
         assert not twins.hear(2, 1, np.arange(start, start + 100) % 7).any()
         saved = twins.save()
     assert [len(flags) for flags in saved[3]] == [16, 16]
+
+
+@pytest.mark.parametrize("batch_size", [1, 50])
+def test_twins_fall_back_in_step_after_a_greeting_and_a_skipped_line(batch_size):
+    heard = [np.array([-1, *range(300)]), np.array([-2, *range(120), *range(121, 300)])]
+    saved, passed = None, Counter()
+    for start in range(0, 300, batch_size):
+        twins = Twins(saved)
+        for replica, lines in enumerate(own[start : start + batch_size] for own in heard):
+            passed.update(lines[twins.hear(replica, replica, lines)].tolist())
+        saved = twins.save()
+    assert passed.keys() == set(range(-2, 300)) and max(map(len, saved[3])) < 20
+    assert {line for line, count in passed.items() if count > 1} <= {0, 1, 2, 121, 122, 123}

@@ -31,7 +31,7 @@ from feedwright.operators.spread import lookup_join
 from feedwright.storage import materialize
 
 _HASH_BITS = np.uint64(56)
-_SHINGLES_PER_WEIGHT = 1_024
+_BYTES_PER_WEIGHT = 8_192
 # A pair on the threshold falls short by this many standard deviations less than once in a million.
 _TOLERATED_DEVIATIONS = 5.2
 
@@ -42,7 +42,8 @@ class MinHash:
 
     A-Z are lower-cased. A text of fewer words than a shingle is one shingle; one without words, or null,
     has none and is linked with nothing. Shingles are compared by 56-bit hashes. The default bands suit
-    thresholds from 0.8 up; for lower ones, choose them by ``miss_chance``.
+    thresholds from 0.8 up; for lower ones, choose them by ``miss_chance``. In a part, a text counts once
+    for every 8 kB.
     """
 
     shingle_words: int = 5
@@ -128,7 +129,7 @@ def minhash_components(
     sketch = "n_shingles BIGINT, digest BINARY, signature BINARY"
     sketches = materialize(with_block_columns(texts, F.col("text"), sketch, lambda: minhash.sketch).drop("text"))
     members = _with_leaders(sketches)
-    leaders = members.where(F.col("doc_id") == F.col("leader")).select("doc_id", "n_shingles").hint("merge")
+    leaders = members.where(F.col("doc_id") == F.col("leader")).select("doc_id").hint("merge")
 
     signatures = sketches.select("doc_id", F.col("signature").alias("payload")).dropDuplicates(["doc_id"])
     signatures = materialize(signatures.join(leaders, "doc_id", "left_semi"))
@@ -136,10 +137,10 @@ def minhash_components(
 
     stars = star_components(likely)
     clustered = stars.unionAll(stars.select("parent", "parent").distinct()).toDF("doc_id", "group")
-    weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_WEIGHT, F.lit(1.0))
-    clusters = materialize(clustered.join(leaders, "doc_id").select("group", "doc_id", weight.alias("weight")))
-    fetched = lookup_join(texts, clusters, ["doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    payloads = materialize(fetched.toDF("doc_id", "payload"))
+    fetched = materialize(lookup_join(texts, clustered, ["doc_id"], "inner").dropDuplicates(["doc_id"]))
+    weight = F.greatest(F.octet_length("text") / _BYTES_PER_WEIGHT, F.lit(1.0))
+    clusters = fetched.select("group", "doc_id", weight.alias("weight"))
+    payloads = fetched.select("doc_id", F.col("text").alias("payload"))
     confirmed = link_within_groups(clusters, payloads, minhash.set_test, minhash.part_size)
 
     component = F.coalesce("root", "leader", "doc_id")

@@ -25,8 +25,8 @@ _SPANS = "pii ARRAY<STRUCT<kind: STRING, start: INT, end: INT, by_pattern: BOOLE
 def default_span_model() -> SpanModel:
     """A model trained on generated sentences. For a real corpus, label some of it and train on that.
 
-    Beyond the patterns' kinds it knows ``ssn``, ``iban``, ``secret``, ``person``, ``address`` and
-    ``birthdate``, and other spellings such as IPv6, national phone numbers and "name [at] host".
+    Beyond the patterns' kinds it knows ``ssn``, ``iban``, ``secret``, ``person``, ``address``, ``birthdate``
+    and ``document`` numbers, and other spellings such as IPv6, national phone numbers and "name [at] host".
     """
     return fit_span_model(made_up_examples())
 

@@ -46,24 +46,28 @@ _ENTITIES = (
         "secret",
         "{hex40}|{hex40}|{hex32}|{base62}|{base62}|{letters}|{word}{word}{word}{word}{word}{word}|{word}###|{base62}=="
         "|{base62}.{base62}.{base62}|{code}/{code}/{base62}|{code}-{base62}|{code}_{base62}|{Word}#{word}##!|{uuid}"
-        "|{code}|{code}@{code}|{code}&#|{Word}####|{code}+{base62}=|{Word}###$",
+        "|{code}|{code}@{code}|{code}&#|{Word}####|{Word}###$|{capitals}|{base64}|{base64}|{base64}=|^@{code}!",
         'token = "|token = "|api_key="|secret: |password: |Password is |Bearer |key = \'|SECRET_KEY=|"token": "'
         "|DB_PASSWORD=|apikey=|API key is |pwd=|password |token: |Password: |access token is |password to |Key: ",
     ),
     (
         "secret",
         "{word}|{word}{word}|{Word}{word}|{word}-{word}-{word}|{word}_{word}|{Word}{Word}",
-        'secret: |password: |Password: |password="|password = \'|passwd=|PASSWORD=|"password": "|passphrase: ',
+        'secret: |password: |Password: |password="|password = \'|passwd=|PASSWORD=|"password": "|passphrase: '
+        "|my password is |The password is ",
     ),
+    ("secret", "####|######", "PIN: |PIN is |pin=|passcode: |PIN |password: "),
+    ("document", "^#######|^########|#########|^^#######", "passport |passport number |Passport No. |licence number "),
     (
         "secret",
-        "sk_live_{base62}|ghp_{base62}|sk-{base62}|xoxb-###########-{base62}|eyJ{base62}.{base62}.{base62}",
+        "sk_live_{base62}|ghp_{base62}|sk-{base62}|xoxb-###########-{base62}|eyJ{base62}.{base62}.{base62}|{capitals}",
         "|||use |key |with |token: |key=|Bearer ",
     ),
     (
         "person",
         "{Word}|{Word}|{Word}|{surname}|{Word} {surname}|{given} {surname}|{Word} ^. {Word}|^. {Word}",
-        "Mr. |Mrs. |Ms. |Dr. |Prof. |Mr |Mrs |Ms |Dr |Miss |Professor |Herr |Frau |Dear Mr |Dear Ms. |Mme |Sir ",
+        "Mr. |Mrs. |Ms. |Dr. |Prof. |Mr |Mrs |Ms |Dr |Miss |Professor |Herr |Frau |Dear Mr |Dear Ms. |Mme |Sir "
+        "|{title} |{title} |{title} |Mr. and Mrs. |Mr and Mrs ",
     ),
     (
         "person",
@@ -77,6 +81,13 @@ _ENTITIES = (
         "|||||by |with |I am |From: |contact |and |to |Contact |{Word} ",
     ),
     ("person", "{Word} {Word}|{Word} {surname}", "signed by |Signed by |patient |Patient |employee |From: |I am "),
+    ("person", "{WORD}, {WORD}|{WORD} {WORD}|{Word}, {given}", "Patient: |Name: |NAME: |Applicant: |Employee: "),
+    ("person", "{small_given} {word}", "my name is |My name is |name: "),
+    (
+        "address",
+        "{Word}straße ##|{Word}gasse #|## rue {Word}|# rue de la {Word}|Calle {Word} ##|PO Box {number}|P.O. Box ###",
+        "||at |in der |au |en |Address: |to ",
+    ),
     (
         "address",
         "{number} {Word} {street}|{number} {Word} {street}|{number} {Word} {Word} {street}|{number}^ {Word} {street}"
@@ -84,6 +95,7 @@ _ENTITIES = (
         "||at |lives at |Address: |to |is ",
     ),
     ("birthdate", "{date}", "born |born on |DOB: |date of birth: |birthday |Date of birth: |DOB |birthday is |Born: "),
+    ("birthdate", "{date}", "D.O.B. |was born on |geboren am |Birthdate: "),
 )
 # Numbers, codes, names and phrases that identify nobody.
 _LOOKALIKES = (
@@ -99,10 +111,14 @@ _LOOKALIKES = (
     "|id={uuid}|20##-0#-1#T##:##:##.###Z|20##-0#-2# ##:##:##,### INFO [{word}-#]|GET /{word}/v#/{number} HTTP/1.1"
     "|pid=#####|{number},#.####,{number},-##.##,####|#.### ##.## {number} ###|{word}={number} {word}=#.##ms"
     "|{word}.{word}({word})|token = {word}.{word}()|key={word}"
+    "|Hi {institution}|Hello {institution}|password is {common} {word}|the password is {state}|License {number}"
     "|{word} = {word}_{word}|{word}: {word}|https://{word}.com/{word}/{code}"
 )
 _LISTS = {
     "given": pii_words.GIVEN_NAMES.split(),
+    "small_given": pii_words.GIVEN_NAMES.lower().split(),
+    "title": pii_words.CUES["title"].title().split(),
+    "state": "required invalid incorrect wrong expired missing empty stored used too weak set".split(),
     "street": pii_words.STREETS.split(),
     "institution": pii_words.INSTITUTIONS.split(),
     "particle": [*pii_words.PARTICLES.split(), "de"],
@@ -114,7 +130,7 @@ _SYLLABLES = [consonant + vowel for consonant in "bcdfghklmnprstvz" for vowel in
 _ENDINGS = ("", "", "", "", "", ".", ".", ",", ",", ";", ")", "!!", "***", "###", "%%%", "$$$", "&&&", " |", "?", ":")
 
 
-def made_up_examples(n_examples: int = 6_000, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
+def made_up_examples(n_examples: int = 7_000, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """Plain prose, and short texts in which entities and harmless lookalikes stand amid filler words."""
     writer = _Writer(random.Random(seed))
     return (writer.example() for _ in range(n_examples))
@@ -152,6 +168,12 @@ class _Writer:
                 return "".join(draw.choices(_SYLLABLES, k=draw.randint(1, 4)))
             case "Word":
                 return self["word"].title()
+            case "WORD":
+                return self["word"].upper()
+            case "capitals":
+                return "".join(draw.choices(string.ascii_uppercase + "234567", k=20))
+            case "base64":
+                return "".join(self["code"] + draw.choice("+/") for _ in range(draw.randint(1, 6))) + self["base62"]
             case "number":
                 return str(draw.randint(1, 10 ** draw.randint(1, 4)))
             case "surname":

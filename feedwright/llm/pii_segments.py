@@ -22,6 +22,7 @@ _LOWER, _UPPER, _DIGIT, _NOT_HEX, _UNSPACED, _SPACE, _INNER_UPPER = (np.uint8(1
 _FIRST_UNSPACED_SCRIPT = 0x2E80
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _LONG_WORD = 16
+_ENDING_LETTERS = 5
 _FIRSTS_AT_ONCE = 4_096
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 
@@ -60,21 +61,26 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
+def _hashes_of(words: list[str]) -> np.ndarray:
+    borders = np.cumsum([0, *map(len, words)])
+    return _word_hashes(_code_points("".join(words)), borders[:-1], borders[1:])
+
+
 def _lexicon() -> tuple[np.ndarray, ...]:
     """Sorted word hashes, each with its class in lower case, its class otherwise (0 for none), and its cue."""
     months = " ".join(f"{month} {month[:3]}" for month in pii_words.MONTHS.split())
     lists = [(words, "kK", cue) for cue, words in enumerate(pii_words.CUES.values(), 1)]
-    lists += [(pii_words.GIVEN_NAMES, "\0G", 0), (months, "\0J", 0), (pii_words.STREETS, "\0S", 0)]
+    lists += [(pii_words.GIVEN_NAMES, "gG", 0), (months, "\0J", 0), (pii_words.STREETS, "\0S", 0)]
     lists += [(pii_words.INSTITUTIONS, "\0O", 0), (pii_words.PARTICLES, "v\0", 0), (pii_words.COMMON_WORDS, "cC", 0)]
-    lists += [("at", "pp", 0), ("dot", "qq", 0)]
+    lists += [(pii_words.STREET_OPENERS, "rr", 0), ("at", "pp", 0), ("dot", "qq", 0)]
     entries = {word: (*map(ord, classes), cue) for words, classes, cue in lists for word in words.split()}
-    ends = np.cumsum(list(map(len, entries)))
-    hashes = _word_hashes(_code_points("".join(entries)), np.concatenate([[0], ends[:-1]]), ends)
+    hashes = _hashes_of(list(entries))
     return np.sort(hashes), *np.array(list(entries.values()))[np.argsort(hashes)].T
 
 
 _LATIN_KINDS = _character_kinds(np.arange(256, dtype=np.uint32))
 _LISTED, _LOWER_CLASSES, _UPPER_CLASSES, _CUES = _lexicon()
+_STREET_ENDINGS = _hashes_of(pii_words.STREET_ENDINGS.split())
 
 
 class Tokens:
@@ -93,7 +99,7 @@ class Tokens:
 
         self._is_word, self._hashes = run[self.starts] > 0, _word_hashes(points, self.starts, self.ends)
         self._gaps = np.minimum(self.starts - np.roll(self.ends, 1), 2).clip(0)
-        self._classify(points[self.starts], np.bitwise_or.reduceat(kinds, self.starts))
+        self._classify(points, np.bitwise_or.reduceat(kinds, self.starts))
         self._count(points, np.flatnonzero(kinds & _DIGIT))
         self._by_shape = _SegmentHash(self._shapes, self._gaps)
         self._by_outline = _SegmentHash(self._classes, self._gaps, merge_repeats=True)
@@ -150,9 +156,9 @@ class Tokens:
             _field(counts, _GAPS, through=_SPELLED_DOTS),
         ]
 
-    def _classify(self, initials: np.ndarray, kinds: np.ndarray) -> None:
+    def _classify(self, points: np.ndarray, kinds: np.ndarray) -> None:
         """A class is a sign itself, or a letter for a kind of word. A shape adds the size of a number or code."""
-        sizes, letters = self.ends - self.starts, kinds & (_LOWER | _UPPER)
+        initials, sizes, letters = points[self.starts], self.ends - self.starts, kinds & (_LOWER | _UPPER)
         cases = {
             "d": letters == 0,
             "h": kinds & (_DIGIT | _NOT_HEX) == _DIGIT,
@@ -166,6 +172,9 @@ class Tokens:
         }
         signs = np.where(initials == ord(_EDGE[0]), 0, np.clip(initials, 1, 127))
         classes = np.where(self._is_word, np.select(list(cases.values()), list(map(ord, cases)), ord("T")), signs)
+        names = np.flatnonzero((sizes > _ENDING_LETTERS) & (kinds & _UPPER > 0))
+        endings = _word_hashes(points, self.ends[names] - _ENDING_LETTERS, self.ends[names])
+        classes[names[np.isin(endings, _STREET_ENDINGS)]] = ord("Z")
         listed = np.flatnonzero(np.isin(self._hashes >> np.uint64(48), _LISTED >> np.uint64(48), kind="table"))
         entry = np.searchsorted(_LISTED, self._hashes[listed]).clip(max=len(_LISTED) - 1)
         is_listed = (_LISTED[entry] == self._hashes[listed]) & (classes[listed] != ord("I"))

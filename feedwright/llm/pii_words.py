@@ -2,14 +2,16 @@
 
 # Words that announce a value, by what they announce.
 CUES = {
-    "secret": "token secret password passwd pwd pass passphrase passcode key apikey bearer credential credentials",
+    "secret": "token secret pass key apikey bearer credential credentials",
+    "password": "password passwd pwd passphrase passcode pin",
+    "document": "passport licence license",
     "birth": "born birth birthday birthdate dob geboren",
     "phone": "phone tel telephone mobile cell call fax ring dial whatsapp",
-    "title": "mr mrs ms miss mx dr prof professor sir herr frau mme sra",
+    "title": "mr mrs ms miss mx dr prof professor sir officer judge senator president captain herr frau mme sra",
     "greeting": "dear hi hello regards sincerely thanks cheers",
     "name": "name patient customer author attn signed applicant employee",
     "ssn": "ssn security",
-    "record": "order invoice commit version build isbn ref ticket serial checksum sha hash id",
+    "record": "order invoice commit version build isbn ref ticket serial checksum sha hash",
 }
 
 GIVEN_NAMES = """
@@ -26,9 +28,16 @@ Victor Wei William Yuki
 
 MONTHS = "January February March April May June July August September October November December"
 
-# Words that end the name of a street, and the name of something that is no person.
+# Words that end the name of a street, that begin it, and the last five letters of names that are one word.
 STREETS = "Street St Avenue Ave Road Rd Lane Ln Drive Boulevard Blvd Way Court Place Terrace Square Parkway Close"
-INSTITUTIONS = "University College Hospital Foundation Company Inc Ltd Group Bank License Team Support Service Airport"
+STREET_OPENERS = "rue calle avenida box"
+STREET_ENDINGS = "traße rasse gasse platz allee"
+
+# Words in the names of things and groups, which are no person.
+INSTITUTIONS = """
+University College Hospital Foundation Company Inc Ltd Group Bank Public Team Support Service Airport World Everyone
+Colleagues Friends Reader Holder
+"""
 
 # Small words within names, and the commonest words of a few languages.
 PARTICLES = "van von da di del bin"

@@ -22,11 +22,12 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _TEMPLATE_STEP = 0x632BE59BD9B4E019
 # Weights are whole multiples of this, so that sums are exact in any order.
 _WEIGHT_STEP = 2.0**-10
+_NEGLIGIBLE_SCORE = -8
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """One row of ``weights`` for each feature in ``keys``, and then one per template for its unknown features.
+    """``weights`` has a row of zeros for unknown features, and then a row for each feature in ``keys``.
 
     No transition is positive, so an entity that scores 0 or less is in no best labelling.
     """
@@ -75,11 +76,11 @@ class Decoder:
     def promising_entities(self, tokens: Tokens, above: float = 0.0) -> tuple[np.ndarray, ...]:
         """The first token, last token, kind and score of all entities that score ``above`` a value."""
         opening, closing = self._table.rows_of_tokens(tokens)
-        best_opening, best_closing = (sum(self._best_weights[own] for own in rows) for rows in (opening, closing))
+        best_opening, best_closing = (sum(map(self._best_weights.take, rows)) for rows in (opening, closing))
         found = [(*np.zeros((3, 0), np.int64), np.zeros(0))]
         for firsts, lasts in tokens.candidates(self._model.bounds):
             whole = self._table.rows(tokens.span_features(firsts, lasts), len(opening) + len(closing))
-            best = sum((self._best_weights[own] for own in whole), best_opening[firsts] + best_closing[lasts])
+            best = sum(map(self._best_weights.take, whole), best_opening[firsts] + best_closing[lasts])
             firsts, lasts = firsts[kept := np.flatnonzero(best > above)], lasts[kept]
             rows = [own[firsts] for own in opening] + [own[lasts] for own in closing] + [own[kept] for own in whole]
             scores = sum(self._model.weights.take(own, axis=0) for own in rows)
@@ -113,16 +114,12 @@ class _FeatureTable:
     """Finds a feature's row with one probe. The model holds at most one feature for each slot."""
 
     def __init__(self, keys: np.ndarray) -> None:
-        self._n_keys, self._keys = len(keys), np.append(keys, np.uint64(0))
-        self._rows = np.full(1 << _SLOT_BITS, len(keys))
-        self._rows[_slots(keys)] = np.arange(len(keys))
+        self._keys, self._rows = np.zeros(1 << _SLOT_BITS, np.uint64), np.zeros(1 << _SLOT_BITS, np.int32)
+        self._keys[_slots(keys)], self._rows[_slots(keys)] = keys, 1 + np.arange(len(keys))
 
     def rows(self, features: list[np.ndarray], first_template: int = 0) -> list[np.ndarray]:
-        found = []
-        for template, keys in enumerate(_keys(features, first_template), first_template):
-            rows = self._rows[_slots(keys)]
-            found.append(np.where(self._keys[rows] == keys, rows, self._n_keys + template))
-        return found
+        probes = ((keys, _slots(keys)) for keys in _keys(features, first_template))
+        return [self._rows.take(slots) * (self._keys.take(slots) == keys) for keys, slots in probes]
 
     def rows_of_tokens(self, tokens: Tokens) -> tuple[list[np.ndarray], list[np.ndarray]]:
         opening = self.rows(tokens.opening_features())
@@ -159,20 +156,21 @@ def fit_span_model(
     table = _FeatureTable(keys)
     rows = [np.stack(table.rows(batch.features)) for batch in batches]
 
-    weights, transitions = np.zeros((len(keys) + len(rows[0]), len(kinds)), np.float32), np.zeros((len(kinds),) * 2)
+    weights, transitions = np.zeros((len(keys) + 1, len(kinds)), np.float32), np.zeros((len(kinds),) * 2)
     weight_squares, transition_squares = np.full_like(weights, 1.0), np.full_like(transitions, 1.0)
-    shuffler = np.random.default_rng(0)
-    for _ in range(max(epochs, min_steps // len(batches)) * bool(kinds)):
-        for number in shuffler.permutation(len(batches)):
-            scores = sum(weights.take(own, axis=0) for own in rows[number])
-            by_segment, by_transition = batches[number].gradient(scores, transitions)
-            segment, kind = np.nonzero(np.abs(by_segment) > 1e-4)
-            places, values = rows[number][:, segment] * len(kinds) + kind, by_segment[segment, kind]
-            gradient = np.bincount(places.ravel(), np.tile(values, len(places)), weights.size).reshape(weights.shape)
-            weight_squares += gradient**2
-            weights += rate * gradient / np.sqrt(weight_squares)
-            transition_squares += by_transition**2
-            transitions = np.minimum(transitions + rate * by_transition / np.sqrt(transition_squares), 0)
+    shuffler, n_epochs = np.random.default_rng(0), max(epochs, min_steps // len(batches)) * bool(kinds)
+    for number in (number for _ in range(n_epochs) for number in shuffler.permutation(len(batches))):
+        used = rows[number]
+        scores = sum(weights.take(own, axis=0) for own in used)
+        by_segment, by_transition = batches[number].gradient(scores, transitions)
+        segment, kind = np.nonzero(np.abs(by_segment) > 1e-4)
+        places, values = used.take(segment, axis=1) * len(kinds) + kind, by_segment[segment, kind]
+        gradient = np.bincount(places.ravel(), np.tile(values, len(used)), weights.size).reshape(weights.shape)
+        gradient[0] = 0
+        weight_squares += gradient**2
+        weights += rate * gradient / np.sqrt(weight_squares)
+        transition_squares += by_transition**2
+        transitions = np.minimum(transitions + rate * by_transition / np.sqrt(transition_squares), 0)
     weights, transitions = (np.round(values / _WEIGHT_STEP) * _WEIGHT_STEP for values in (weights, transitions))
     return SpanModel(kinds, keys, weights, transitions, bounds)
 
@@ -196,7 +194,7 @@ class _Batch:
         tokens = Tokens([text for text, _ in examples])
         firsts, lasts = np.concatenate([np.zeros((2, 0), np.int64), *tokens.candidates(bounds)], axis=1)
         places = tokens.starts[firsts] << 32 | tokens.ends[lasts]
-        true_segments, is_learnable = np.zeros((len(firsts), len(kinds))), np.ones(len(examples), bool)
+        true_segments, is_learnable = np.zeros((len(firsts), len(kinds)), np.float32), np.ones(len(examples), bool)
         self._true_transitions = np.zeros((len(kinds),) * 2)
         for row, ((_, spans), origin) in enumerate(zip(examples, tokens.origins.tolist())):
             spans = sorted(set(spans), key=lambda span: span.start)
@@ -223,28 +221,30 @@ class _Batch:
         """The true counts of entities and transitions less their expectation, by forward-backward in logs.
 
         All texts step through their places together. Label 0 is outside, and shorter texts end in such tokens.
+        Segments whose score makes them negligible as any kind are left out of the sums.
         """
-        n_places, steps = self._shape[0], np.exp(np.pad(transitions, (1, 0)))
-        borders = self._begins.searchsorted(np.arange(n_places + 1))
+        likely = np.flatnonzero((scores > _NEGLIGIBLE_SCORE).any(axis=1))
+        scores, begins, ends, text = scores[likely], self._begins[likely], self._ends[likely], self._text[likely]
+        steps, borders = np.exp(np.pad(transitions, (1, 0))), begins.searchsorted(np.arange(self._shape[0]))
+        by_place = list(enumerate(map(slice, borders, borders[1:])))
         ended, entering, leaving, remaining = np.full((4, *self._shape, len(steps)), -np.inf)
         ended[0, :, 0] = remaining[-1] = 0
-        for place, own in enumerate(map(slice, borders, borders[1:-1])):
+        for place, own in by_place:
             entering[place] = _log_product(ended[place], steps)
-            ended[place + 1, :, 0] = entering[place, :, 0]
-            ends, text = self._ends[own], self._text[own]
-            ended[ends, text, 1:] = np.logaddexp(ended[ends, text, 1:], entering[place, text, 1:] + scores[own])
+            ended[place + 1, :, 0], reached = entering[place, :, 0], np.s_[ends[own], text[own], 1:]
+            ended[reached] = np.logaddexp(ended[reached], entering[place, text[own], 1:] + scores[own])
         onward = np.zeros(scores.shape)
-        for place, own in reversed(list(enumerate(map(slice, borders, borders[1:-1])))):
-            onward[own] = scores[own] + remaining[self._ends[own], self._text[own], 1:]
-            text, counts = run_lengths(self._text[own])
+        for place, own in reversed(by_place):
+            onward[own] = scores[own] + remaining[ends[own], text[own], 1:]
+            texts, counts = run_lengths(text[own])
             leaving[place, :, 0] = remaining[place + 1, :, 0]
-            leaving[place, text, 1:] = np.logaddexp.reduceat(onward[own], np.cumsum(counts) - counts)
+            leaving[place, texts, 1:] = np.logaddexp.reduceat(onward[own], np.cumsum(counts) - counts)
             remaining[place] = _log_product(leaving[place], steps.T)
-        totals = remaining[0, :, :1]
-        expected = np.exp(entering[self._begins, self._text, 1:] + onward - totals[self._text])
+        totals, by_segment = remaining[0, :, :1], self.true_segments.copy()
+        by_segment[likely] -= np.exp(entering[begins, text, 1:] + onward - totals[text])
         peaks = ended.max(axis=2, keepdims=True)
         changes = np.tensordot(np.exp(ended - peaks), np.exp(leaving + peaks - totals), ((0, 1), (0, 1))) * steps
-        return self.true_segments - expected, self._true_transitions - changes[1:, 1:]
+        return by_segment, self._true_transitions - changes[1:, 1:]
 
 
 def _log_product(logs: np.ndarray, matrix: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ import uuid
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
-from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
+from pyspark.sql.streaming.listener import QueryIdleEvent, QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
 from feedwright.session import ship_with_tasks
 from feedwright.sources.http import Listening
@@ -74,6 +74,9 @@ class _Switchboard(StreamingQueryListener):
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         self._starting.discard(event.progress.runId)
 
+    def onQueryIdle(self, event: QueryIdleEvent) -> None:
+        self._starting.discard(event.runId)
+
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         self._starting.discard(event.runId)
 

@@ -32,6 +32,7 @@ from feedwright.storage import materialize
 
 _HASH_BITS = np.uint64(56)
 _BYTES_PER_WEIGHT = 8_192
+_MAX_BITMAP_WORDS = 1 << 21
 # A pair on the threshold falls short by this many standard deviations less than once in a million.
 _TOLERATED_DEVIATIONS = 5.2
 
@@ -137,7 +138,7 @@ def minhash_components(
 
     stars = star_components(likely)
     clustered = stars.unionAll(stars.select("parent", "parent").distinct()).toDF("doc_id", "group")
-    fetched = materialize(lookup_join(texts, clustered, ["doc_id"], "inner").dropDuplicates(["doc_id"]))
+    fetched = materialize(_with_texts(clustered, texts))
     weight = F.greatest(F.octet_length("text") / _BYTES_PER_WEIGHT, F.lit(1.0))
     clusters = fetched.select("group", "doc_id", weight.alias("weight"))
     payloads = fetched.select("doc_id", F.col("text").alias("payload"))
@@ -172,6 +173,20 @@ def _with_leaders(sketches: DataFrame) -> DataFrame:
     return materialize(lookup_join(members, leaders, ["digest"]).drop("digest"))
 
 
+def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add one text to each row with a ``doc_id``, without shuffling most of the others.
+
+    A text must first find its bit set in a hashed bitmap of the wanted ids. That has about 16 bits per
+    id, and at most two million words, so it can be broadcast; a fuller one only lets more texts through.
+    """
+    n_words = min(wanted.count() // 4 + 1, _MAX_BITMAP_WORDS)
+    word, bit = F.pmod(F.xxhash64("doc_id"), F.lit(n_words)), F.expr("shiftleft(1L, hash(doc_id) & 63)")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    likely = texts.join(F.broadcast(bitmap), is_set, "left_semi")
+    return likely.dropDuplicates(["doc_id"]).join(wanted.hint("merge"), "doc_id")
+
+
 def _buckets(signatures: DataFrame, minhash: MinHash) -> DataFrame:
     """``(group, doc_id, weight)`` for the buckets with several members; of those with the same members, one.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.clock import ingest_timestamp
 from feedwright.functions.text import byte_length, fingerprint
 from feedwright.operators.scan import count_before, running, sum_before
-from feedwright.operators.spread import explode_range, lookup_join
+from feedwright.operators.spread import explode_range, lookup_join, plan_splits, split_join
 from feedwright.storage import materialize
 
 BEFORE_FIRST = -1
@@ -78,35 +78,44 @@ def read_range(log: DataFrame, start: int | None, end: int) -> DataFrame:
     return log.where((F.col("seq") > (BEFORE_FIRST if start is None else start)) & (F.col("seq") <= end))
 
 
-def read_ranges(log: DataFrame, requests: DataFrame, block_bits: int = 6) -> DataFrame:
+def read_ranges(log: DataFrame, requests: DataFrame, block_bits: int = 6, task_rows: int = 1 << 20) -> DataFrame:
     """The log rows of each request's ``feed`` in its ``(start_seq, end_seq]``, with its ``batch_id``.
 
     A join on ``feed`` alone would compare every request with every record of the feed. Each request
     is therefore expanded to single offsets, but only within the blocks of ``2 ** block_bits`` offsets
     that hold records. The join is then on equal keys, and the work grows with the result, even for a
-    range that spans billions of missing offsets. Adaptive execution splits an offset that has very
-    many copies or requests.
+    range that spans billions of missing offsets. A block whose copies or requests could give more than
+    ``task_rows`` rows is split over several tasks.
     """
     ranges = requests.select("batch_id", "feed", position("start_seq").alias("start_seq"), "end_seq")
-    blocks = log.groupBy("feed", F.shiftright("seq", block_bits).alias("block")).agg(
-        F.min("seq").alias("lowest"), F.max("seq").alias("highest")
+    block = F.shiftright("seq", block_bits).alias("block")
+    occupied = log.groupBy("feed", block).agg(
+        F.min("seq").alias("lowest"), F.max("seq").alias("highest"), F.count("*").alias("n_rows")
     )
+    blocks, touches = _number_blocks(occupied, ranges.where(F.col("end_seq") > F.col("start_seq")), block_bits)
+    n_rows, n_requests = F.col("n_rows").cast("double"), F.greatest("n_requests", F.lit(1))
+    n_wanted = n_requests * (F.col("highest") - F.col("lowest") + 1)
+    splits = plan_splits(blocks, F.struct("feed", "block"), n_rows * n_requests, n_rows >= n_wanted, task_rows)
+    if splits is None:
+        found = log.join(_wanted_offsets(touches.join(blocks, ["feed", "block_no"])), ["feed", "seq"])
+    else:
+        wanted = _wanted_offsets(lookup_join(materialize(touches), blocks, ["feed", "block_no"], "inner"))
+        found = split_join(log, wanted, ["feed", "seq"], F.struct("feed", block), splits)
+    return found.select("batch_id", *log.columns)
+
+
+def _wanted_offsets(touched: DataFrame) -> DataFrame:
     first, last = F.greatest(F.col("start_seq") + 1, "lowest"), F.least("end_seq", "highest")
-    wanted = (
-        _blocks_in_ranges(blocks, ranges.where(F.col("end_seq") > F.col("start_seq")), block_bits)
-        .where(first <= last)
-        .select("batch_id", "feed", F.explode(F.sequence(first, last)).alias("seq"))
-    )
-    return log.join(wanted, ["feed", "seq"]).select("batch_id", *log.columns)
+    return touched.where(first <= last).select("batch_id", "feed", F.explode(F.sequence(first, last)).alias("seq"))
 
 
-def _blocks_in_ranges(blocks: DataFrame, ranges: DataFrame, block_bits: int) -> DataFrame:
-    """Pair each range with the occupied blocks that it touches.
+def _number_blocks(blocks: DataFrame, ranges: DataFrame, block_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The occupied blocks with their ``block_no`` and ``n_requests``, and each range once per number that it touches.
 
     Blocks and the ends of ranges are sorted together. The number of occupied blocks before an end
     turns a range of offsets into a dense range of block numbers, which can be expanded.
     """
-    opens, occupied, closes = 0, 1, 2
+    opens, occupied, closes = -1, 0, 1
 
     def end_of_range(offset: Column, kind: int) -> Column:
         return F.struct(F.shiftright(offset, block_bits).alias("block"), F.lit(kind).alias("kind"))
@@ -116,16 +125,14 @@ def _blocks_in_ranges(blocks: DataFrame, ranges: DataFrame, block_bits: int) ->
     )
     points = ends.unionByName(blocks.withColumn("kind", F.lit(occupied)), allowMissingColumns=True)
     is_block = F.col("kind") == occupied
-    ranked = materialize(
-        running(points, ["feed"], ["block", "kind", "batch_id"], block_no=sum_before(is_block.cast("long")))
-    )
+    folds = {"block_no": sum_before(is_block.cast("long")), "n_requests": sum_before(-F.col("kind"))}
+    ranked = materialize(running(points, ["feed"], ["block", "kind", "batch_id"], **folds))
     spans = (
         ranked.where(~is_block)
         .groupBy(*ranges.columns)
         .agg(F.min("block_no").alias("first"), (F.max("block_no") - 1).alias("last"))
     )
-    numbered_blocks = ranked.where(is_block).select(*blocks.columns, "block_no")
-    return explode_range(spans, "first", "last", "block_no").join(numbered_blocks, ["feed", "block_no"])
+    return ranked.where(is_block).select(*blocks.columns, *folds), explode_range(spans, "first", "last", "block_no")
 
 
 def seek_by_time(log: DataFrame, times: Sequence[datetime]) -> DataFrame:

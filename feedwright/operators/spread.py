@@ -1,4 +1,4 @@
-"""A join and a range expansion that stay parallel when one key dominates."""
+"""Joins and a range expansion that stay parallel when one key dominates."""
 
 from __future__ import annotations
 
@@ -41,6 +41,39 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return salted(rows, F.spark_partition_id() % n_salts).join(copies, [*keys, salt], how).drop(salt)
 
 
+def plan_splits(groups: DataFrame, group: Column, n_pairs: Column, by_left: Column, task_rows: int) -> DataFrame | None:
+    """The ``splits`` for ``split_join``, or none if no group of keys gives more than ``task_rows`` joined rows.
+
+    ``groups`` has a row per ``group``, which joins to about ``n_pairs`` rows. ``by_left`` says whether its left
+    side is the larger. Only a group with over a quarter of a task's share is split, so there are fewer
+    than four per shuffle partition, whatever the size of the data.
+    """
+    crowded = groups.where(n_pairs > task_rows)
+    if (total := crowded.agg(F.sum(n_pairs)).first()[0]) is None:
+        return None
+    share = max(task_rows, total / (_SALTS_PER_TASK * shuffle_partitions(groups.sparkSession)))
+    n_salts = F.ceil(n_pairs / share).cast("int").alias("_n_salts")
+    return materialize(crowded.where(n_pairs > share).select(group.alias("_group"), n_salts, by_left.alias("_by_left")))
+
+
+def split_join(left: DataFrame, right: DataFrame, on: Sequence[str], group: Column, splits: DataFrame) -> DataFrame:
+    """An inner join in which a key may have very many rows on either side, or on both.
+
+    In each ``group`` of keys that ``splits`` names, the larger side is dealt over several salts, and the smaller
+    is copied to all of them. Left rows are dealt by their input partition, which also spreads exact copies.
+    Right rows are dealt by their hash.
+    """
+    salt, n_salts = f"_salt_{uuid.uuid4().hex}", F.coalesce("_n_salts", F.lit(1))
+
+    def salted(side: DataFrame, is_dealt: Column, draw: Column) -> DataFrame:
+        marked = side.withColumn(salt, draw).join(F.broadcast(splits), group == F.col("_group"), "left")
+        salts = F.when(is_dealt, F.array(F.pmod(salt, n_salts))).otherwise(F.sequence(F.lit(0), n_salts - 1))
+        return marked.select(*side.columns, F.explode(salts).alias(salt))
+
+    lefts = salted(left, F.col("_by_left"), F.spark_partition_id())
+    return lefts.join(salted(right, ~F.col("_by_left"), F.hash(*right.columns)), [*on, salt]).drop(salt)
+
+
 def explode_range(df: DataFrame, first: str, last: str, out: str, run_length: int = 16_384) -> DataFrame:
     """One row for each integer ``out`` from ``first`` to ``last``; none if ``last`` is the smaller.
 

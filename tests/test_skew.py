@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright.operators import components
+from feedwright.operators.offsets import read_ranges
 from feedwright.operators.scan import count_before, max_before, min_after, running, sum_after, sum_before
 from feedwright.operators.spread import explode_range, lookup_join
 from feedwright.sources.tables import read_tables
@@ -110,3 +111,13 @@ def test_a_repeated_task_merges_the_same_edges_in_any_order(spark, monkeypatch):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
         first, second = (rows_of(components.merged_within_tasks(table)) for table in tables)
     assert first == second and first.total() > 200
+
+
+@pytest.mark.parametrize(("n_copies", "n_retries"), [(6_000, 1), (1, 6_000), (90, 70)])
+def test_a_crowded_offset_is_read_by_several_tasks(spark, as_if_large, n_copies, n_retries):
+    copies = spark.range(n_copies + 3, numPartitions=16)
+    log = copies.selectExpr("'f' AS feed", f"if(id < {n_copies}, 5, 100 + id - {n_copies}) AS seq")
+    retries = [(number, "f", 4, 5, None) for number in range(n_retries)]
+    found = read_ranges(log, table_of(spark, "feed_batches", [*retries, (-1, "f", 100, 999, None)]), task_rows=100)
+    expected = {(number, "f", 5): n_copies for number in range(n_retries)} | {(-1, "f", 101): 1, (-1, "f", 102): 1}
+    assert rows_of(found) == expected and largest_share_of_a_task(found) < 0.6

@@ -16,6 +16,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
 _UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)[-+.0-9eE]++'
 _TYPES_BY_FIRST_CHARACTER = {"{": "object", "[": "array", "": "string", "0": "number", "t": "boolean", "f": "boolean"}
+_MAX_LEVELS_PER_PASS = 16
 
 
 def profile_fields(lines: DataFrame) -> DataFrame:
@@ -23,27 +24,48 @@ def profile_fields(lines: DataFrame) -> DataFrame:
 
     Lines are first reduced to their skeletons, of which a feed has few. Those are opened level by
     level, so lines are not multiplied by their number of fields, and no step leaves the JVM even if
-    every line has its own keys. Arrays are not entered, and copies of a line count once. A key that an
-    object repeats counts under each of its types.
+    every line has its own keys. Each pass opens twice as many levels as the one before, up to 16, so a
+    deep line costs few checkpoints. Arrays are not entered, and copies of a line count once. A key that
+    an object repeats counts under each of its types.
     """
     objects = read_fields(lines.select("line_id", "received_at", "rsvp"), "rsvp", {}).where("is_object")
     skeletons = objects.select("line_id", "received_at", _skeleton(F.col("rsvp")).alias("value")).distinct()
-    level = skeletons.groupBy("value").agg(*_totals(F.count("*"), "received_at", "received_at"))
-    level, levels = level.withColumns({"skeleton": fingerprint("value"), "prefix": F.lit("")}), []
-    while not levels or not level.isEmpty():
-        members = level.select("*", F.explode(F.from_json("value", "map<string, string>")).alias("key", "member"))
-        opened = members.withColumns({"path": F.concat("prefix", "key"), "value": F.col("member")})
-        levels.append(materialize(opened.drop("prefix", "key", "member")))
-        level = levels[-1].where(F.col("value").startswith("{")).withColumn("prefix", F.concat("path", F.lit(".")))
+    shapes = skeletons.groupBy("value").agg(*_totals(F.count("*"), "received_at", "received_at"))
+    pending = shapes.withColumns({"skeleton": fingerprint("value"), "path": F.lit(None).cast("string")})
+    passes = []
+    while not passes or not pending.isEmpty():
+        for _ in range(min(2 << len(passes), _MAX_LEVELS_PER_PASS)):
+            pending = _open_objects(pending)
+        opened = materialize(pending)
+        passes.append(opened.where(~_is_unopened() & F.col("path").isNotNull()))
+        pending = opened.where(_is_unopened())
     types = F.create_map(*(F.lit(part) for pair in _TYPES_BY_FIRST_CHARACTER.items() for part in pair))
     json_type = F.coalesce(F.try_element_at(types, F.substring("value", 1, 1)), F.lit("null"))
-    fields = reduce(DataFrame.unionByName, levels).withColumn("json_type", json_type).drop("value").distinct()
+    fields = reduce(DataFrame.unionByName, passes).withColumn("json_type", json_type).drop("value").distinct()
     return fields.groupBy("path", "json_type").agg(*_totals(F.sum("n_lines"), "first_seen", "last_seen"))
 
 
+def _is_unopened() -> Column:
+    return F.coalesce(F.col("value").like("{_%"), F.lit(False))
+
+
+def _open_objects(fields: DataFrame) -> DataFrame:
+    """Add a row for each member of an unopened object, of which only the first brace stays. Other rows pass."""
+
+    def field(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), value.alias("value"))
+
+    entries = F.map_entries(F.from_json("value", "map<string, string>"))
+    members = F.transform(entries, lambda entry: field(F.concat_ws(".", "path", entry.key), entry.value))
+    opened = F.when(_is_unopened(), F.concat(F.array(field(F.col("path"), F.lit("{"))), members))
+    unchanged = F.array(field(F.col("path"), F.col("value")))
+    return fields.select(*fields.drop("path", "value").columns, F.inline(opened.otherwise(unchanged)))
+
+
 def _skeleton(json: Column) -> Column:
-    """Valid JSON with every string value made empty and every number 0. Keys stay as they are."""
-    return F.regexp_replace(F.regexp_replace(json, _UP_TO_STRING_VALUE, '$1""'), _UP_TO_NUMBER, r"$1\0")
+    """A JSON object from its first brace on, with every string value made empty and every number 0."""
+    without_texts = F.regexp_replace(F.ltrim(json, F.lit(" \t\r\n")), _UP_TO_STRING_VALUE, '$1""')
+    return F.regexp_replace(without_texts, _UP_TO_NUMBER, r"$1\0")
 
 
 def _totals(n_lines: Column, first: str, last: str) -> list[Column]:

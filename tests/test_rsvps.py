@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedwright.jobs.rsvps import load_rsvps
 from feedwright.jobs.warehouse import DIMENSIONS, Warehouse
-from feedwright.operators import estimates
+from feedwright.operators import estimates, schema_profile
 from feedwright.operators.components import connected_components
 from feedwright.operators.overlap import feed_overlap
 from feedwright.operators.schema_profile import profile_fields
@@ -152,6 +152,20 @@ def test_lines_with_keys_of_their_own_are_profiled_in_the_jvm(spark, as_if_large
     assert "Python" not in plan_of(profile)
 
 
+def test_a_deep_line_is_profiled_in_few_passes(spark, monkeypatch):
+    materialize, passes = schema_profile.materialize, []
+    monkeypatch.setattr(schema_profile, "materialize", lambda rows: passes.append(rows) or materialize(rows))
+    texts = ['{"a":' * 40 + "{}" + "}" * 40, '{"":{"":"{x}"}}', " { } "]
+    profile = profile_fields(table_of(spark, "feed_lines", [(n, "f", None, text) for n, text in enumerate(texts)]))
+    expected = [(".".join("a" * depth), "object", 1) for depth in range(1, 41)] + [("", "object", 1), (".", "string", 1)]
+    assert rows_of(profile.select("path", "json_type", "n_lines")) == Counter(expected) and len(passes) == 5
+
+
+def test_white_space_before_a_line_does_not_hide_its_fields(spark):
+    profile = profile_fields(table_of(spark, "feed_lines", [(0, "f", None, ' \t{"a":1}')]))
+    assert rows_of(profile.select("path", "json_type", "n_lines")) == Counter([("a", "number", 1)])
+
+
 def test_the_warehouse_does_not_depend_on_the_order_or_repeats_of_loads(spark, odd_dir, tmp_path):
     lines, warehouse = read_table(spark, odd_dir, "feed_lines"), Warehouse(spark, str(tmp_path))
     warehouse.load(lines.where("line_id % 2 = 1"))

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import byte_length
@@ -31,13 +32,16 @@ from feedwright.storage import (
 )
 
 SEGMENT_BITS = 8
+FILE_BYTES = 128 << 20
 
 _LOG = TABLES["feed_log"]
 _SEGMENT = ["feed", "segment_no"]
-_INDEX = "file STRING, feed STRING, segment_no BIGINT, first_seq BIGINT, last_seq BIGINT, n_rows BIGINT"
+_INDEX = "file STRING, feed STRING, segment_no BIGINT, first_seq BIGINT, last_seq BIGINT, n_rows BIGINT, n_bytes BIGINT"
 _BYTES_BESIDE_PAYLOAD = 32
 _MIN_FILE_BYTES = 64 << 10
 _FILES_PER_CORE = 3
+# The bits of an index's version above these count the micro-batches that it holds.
+_CHANGE_BITS = 32
 
 
 class SegmentedLog:
@@ -47,18 +51,42 @@ class SegmentedLog:
     change leaves the log as it was, and can simply be made again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_bytes: int = 128 << 20) -> None:
+    def __init__(self, spark: SparkSession, path: str, file_bytes: int = FILE_BYTES) -> None:
         self._spark, self._files, self._file_bytes = spark, f"{path}/files", file_bytes
         self._index = VersionedFolder(spark, f"{path}/index", _INDEX)
         self._own_folders: set[str] = set()
+        self._version: int | None = None
 
     def index(self) -> DataFrame:
         """One row for each segment and each file that holds rows of it."""
-        return self._index.read([self._index.next_version() - 1])
+        return self._index.read([self._latest()])
 
-    def append(self, log: DataFrame) -> None:
-        """Add all rows of ``log`` as they are, in new files."""
-        self._publish(self.index().unionByName(self._write(bind(log, _LOG))))
+    def append(self, log: DataFrame, batch_id: int | None = None) -> None:
+        """Add all rows of ``log`` as they are, in new files.
+
+        A stream gives each micro-batch's ``batch_id``, counting from 0. One that is replayed adds nothing,
+        even if its rows have been trimmed since, and skipping one is an error.
+        """
+        latest = self._latest()
+        version = latest + 1 if batch_id is None else batch_id + 1 << _CHANGE_BITS
+        if version > _after_next_batch(latest):
+            raise ValueError(f"the log lacks a micro-batch before number {batch_id}")
+        if version > latest:
+            self._publish(self.index().unionByName(self._write(bind(log, _LOG))), version)
+
+    def adopt(self, table: str) -> None:
+        """Add the files of a Parquet table where they lie, reading only their feeds and offsets.
+
+        That suits a log whose files follow time or offsets already. They are never altered, merged or deleted,
+        and must stay while the index names them. Each must hold all of the log's columns itself. Files that
+        the index names already are skipped, but those that retention has let go would come back.
+        """
+        files = set(self._spark.read.schema(_LOG).parquet(literal_path(table)).inputFiles())
+        known = set(map(self._location, _names(self.index())))
+        if new := sorted(file for file in files if self._location(file) not in known):
+            bind(self._spark.read.parquet(literal_path(self._location(new[0]))), _LOG)
+            entries = _entries(self._read_files(new), F.col("_metadata.file_path"))
+            self._publish(self.index().unionByName(entries, allowMissingColumns=True), self._latest() + 1)
 
     def read(self) -> DataFrame:
         return self._read_files(_names(self.index()))
@@ -94,17 +122,37 @@ class SegmentedLog:
             after = lookup_join(before, affected, ["file"], "left_anti")
             if boundary := _names(affected.where("has_backlog")):
                 after = after.unionByName(self._write(offsets.trim_committed(self._read_files(boundary), positions)))
-            self._publish(after)
+            self._publish(after, self._latest() + 1)
         if free:
             self.free()
         return _compare(before, self.index())
 
+    def compact(self, free: bool = True) -> int:
+        """Merge the files that are less than half full into full ones, and return how many were merged.
+
+        Frequent appends leave many of those, each with a sliver of many feeds. No row changes, and the
+        other files are not opened. Turn ``free`` off while others may still read the old files.
+        """
+        before = self.index()
+        sizes = before.groupBy("file").agg(F.sum("n_bytes").alias("n_bytes"))
+        small = materialize(sizes.where(2 * F.col("n_bytes") < self._file_bytes).select("file"))
+        if len(names := _names(small)) > 1:
+            merged = self._write(self._read_files(names), files_per_core=0)
+            self._publish(lookup_join(before, small, ["file"], "left_anti").unionByName(merged), self._latest() + 1)
+        if free:
+            self.free()
+        return len(names) if len(names) > 1 else 0
+
     def free(self) -> list[str]:
         """Delete the files that the index no longer names, if this instance wrote them; return the other such files.
 
         Those are from earlier runs. Nothing reads them again, and the storage's own retention may remove them.
         """
         in_use, foreign = set(_names(self.index())), []
+        for folder in self._own_folders - {name.partition("/")[0] for name in in_use}:
+            system, location = file_system(self._spark, f"{self._files}/{folder}")
+            system.delete(location, True)
+            self._own_folders.remove(folder)
         for path in glob_paths(self._spark, self._files, "*/part-*"):
             folder, name = path.split("/")[-2:]
             if f"{folder}/{name}" in in_use:
@@ -116,14 +164,23 @@ class SegmentedLog:
                 foreign.append(path)
         return foreign
 
-    def _write(self, log: DataFrame) -> DataFrame:
+    def _latest(self) -> int:
+        """The index's version. Only the first call lists them all; later ones look for the two that can follow."""
+        if self._version is None:
+            self._version = self._index.next_version() - 1
+        while later := self._index.finished([self._version + 1, _after_next_batch(self._version)]):
+            self._version = max(later)
+        return self._version
+
+    def _write(self, log: DataFrame, files_per_core: int = _FILES_PER_CORE) -> DataFrame:
         """Write rows to a new folder, and index what its files really hold.
 
         A segment stays in one file, unless it is larger than a file. Then its rows go by their input partition.
         """
         rows = _with_segment_no(log)
         row_bytes = byte_length("payload") + _BYTES_BESIDE_PAYLOAD
-        sizes = materialize(rows.groupBy(*_SEGMENT).agg(F.sum(row_bytes).alias("n_bytes")))
+        totals = F.sum(row_bytes).alias("n_bytes"), F.avg(row_bytes).alias("row_bytes")
+        sizes = materialize(rows.groupBy(*_SEGMENT).agg(*totals))
         n_bytes, largest = sizes.agg(F.sum("n_bytes"), F.max("n_bytes")).first()
         if n_bytes is None:
             return empty_table(self._spark, _INDEX)
@@ -132,27 +189,39 @@ class SegmentedLog:
             rows = lookup_join(rows, sizes.where(F.col("n_bytes") > self._file_bytes), _SEGMENT)
             rows = rows.withColumn("share", F.when(F.col("n_bytes").isNotNull(), F.spark_partition_id()))
             order.append("share")
-        for_the_cores = min(_FILES_PER_CORE * self._spark.sparkContext.defaultParallelism, n_bytes // _MIN_FILE_BYTES)
+        for_the_cores = min(files_per_core * self._spark.sparkContext.defaultParallelism, n_bytes // _MIN_FILE_BYTES)
         ranged = rows.repartitionByRange(max(math.ceil(n_bytes / self._file_bytes), for_the_cores), *order)
         self._own_folders.add(folder := uuid.uuid4().hex)
         with default_settings(self._spark, PARQUET_SETTINGS):
             ranged.select(*log.columns).sortWithinPartitions("feed", "seq").write.parquet(f"{self._files}/{folder}")
-        written = self._read_files([folder]).withColumn("file", F.concat(F.lit(f"{folder}/"), "_metadata.file_name"))
-        return (
-            _with_segment_no(written)
-            .groupBy("file", *_SEGMENT)
-            .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count("*").alias("n_rows"))
-        )
+        written = _entries(self._read_files([folder]), F.concat(F.lit(f"{folder}/"), "_metadata.file_name"))
+        own_bytes = F.ceil(F.col("n_rows") * F.col("row_bytes")).alias("n_bytes")
+        return written.join(sizes, _SEGMENT, "left").select(*written.columns, own_bytes)
 
-    def _publish(self, index: DataFrame) -> None:
+    def _publish(self, index: DataFrame, version: int) -> None:
         """The index is sorted by feed, so that a lookup skips most of it too."""
-        in_order = index.repartitionByRange(*_SEGMENT).sortWithinPartitions(*_SEGMENT)
-        self._index.write(in_order, self._index.next_version())
+        self._index.write(index.repartitionByRange(*_SEGMENT).sortWithinPartitions(*_SEGMENT), version)
 
     def _read_files(self, names: list[str]) -> DataFrame:
         if not names:
             return empty_table(self._spark, _LOG)
-        return self._spark.read.schema(_LOG).parquet(*(literal_path(f"{self._files}/{name}") for name in names))
+        return self._spark.read.schema(_LOG).parquet(*(literal_path(self._location(name)) for name in names))
+
+    def _location(self, name: str) -> str:
+        """The index names an adopted file by its URI, and any other by its place below ``files``."""
+        return unquote(name.replace(":///", ":/", 1)) if ":" in name else f"{self._files}/{name}"
+
+
+def _after_next_batch(version: int) -> int:
+    return (max(version, 0) >> _CHANGE_BITS) + 1 << _CHANGE_BITS
+
+
+def _entries(stored: DataFrame, file: Column) -> DataFrame:
+    return (
+        _with_segment_no(stored.withColumn("file", file))
+        .groupBy("file", *_SEGMENT)
+        .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count("*").alias("n_rows"))
+    )
 
 
 def _with_segment_no(log: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ import pytest
 
 from feedwright.jobs.segments import SegmentedLog
 from feedwright.operators.offsets import trim_committed
+from feedwright.schemas import SchemaError
 from feedwright.storage import VersionedFolder
-from tests.support import rows_of, table_of
+from tests.support import land, rows_of, table_of
 
 FILE_BYTES = 30_000
 POSITIONS = {"long": 2_999, "small0": 7}
@@ -107,3 +108,50 @@ def test_an_empty_store_takes_appends_and_spreads_a_crowded_segment(spark, folde
     assert max(map(len, stored(folder).values())) <= 2_000
     report = store.retain(table_of(spark, "feed_positions", [("f", 5)]))
     assert rows_of(report) == Counter([("f", 0, "cut", 8_000, 1, 6, 6)]) and len(stored(folder)) == 1
+
+
+def test_compaction_merges_slivers_and_leaves_full_files_alone(spark, folder):
+    store, reader = (SegmentedLog(spark, str(folder), FILE_BYTES) for _ in range(2))
+    assert store.compact() == 0 and reader.read().isEmpty()
+    store.append(table_of(spark, "feed_log", [("full", seq, None, "x" * 80) for seq in range(200)]))
+    (full,) = stored(folder)
+    for seq in range(3):
+        store.append(table_of(spark, "feed_log", [("a", seq, None, None), *[("b", seq, None, "copy")] * 2]))
+    before = rows_of(reader.read())
+    assert scanned_files(reader.read_range("a", None, 9)) == 3
+    assert store.compact() == 3 and store.compact() == 0
+    assert scanned_files(reader.read_range("a", None, 9)) == 1 and rows_of(reader.read()) == before
+    assert full in stored(folder) and len(list((folder / "files").iterdir())) == 2
+
+
+def test_a_micro_batch_is_appended_once_even_if_its_rows_are_gone(spark, folder):
+    store, rows = SegmentedLog(spark, str(folder)), table_of(spark, "feed_log", [("f", 0, None, None)])
+    store.append(rows, batch_id=0)
+    store.retain(table_of(spark, "feed_positions", [("f", 0)]))
+    SegmentedLog(spark, str(folder)).append(rows, batch_id=0)
+    assert store.read().isEmpty()
+    with pytest.raises(ValueError, match="lacks a micro-batch"):
+        store.append(rows, batch_id=2)
+    SegmentedLog(spark, str(folder)).append(rows, batch_id=1)
+    assert store.read().count() == 1
+
+
+def test_an_adopted_table_is_pruned_and_trimmed_but_never_changed(spark, folder, tmp_path):
+    table, store = tmp_path / "old [log] 100% a+b", SegmentedLog(spark, str(folder))
+    for first in range(0, 1_200, 300):
+        land(table, "feed_log", [("f", seq, None, str(seq)) for seq in range(first, first + 300)])
+    originals = {file: file.read_bytes() for file in table.iterdir()}
+    store.adopt(str(table))
+    store.adopt(str(table))
+    assert not stored(folder) and store.read().count() == 1_200 and scanned_files(store.read_range("f", 310, 320)) == 1
+
+    store.retain(table_of(spark, "feed_positions", [("f", 499)]))
+    assert store.compact() == 0 and [len(rows) for rows in stored(folder).values()] == [100]
+    assert rows_of(store.read()) == Counter(("f", seq, None, str(seq)) for seq in range(500, 1_200))
+    assert {file: file.read_bytes() for file in table.iterdir()} == originals
+
+
+def test_files_that_leave_a_column_to_their_folder_are_not_adopted(spark, folder, tmp_path):
+    table_of(spark, "feed_log", [("f", 0, None, "x")]).write.partitionBy("feed").parquet(str(tmp_path / "by-feed"))
+    with pytest.raises(SchemaError, match="'feed' is missing"):
+        SegmentedLog(spark, str(folder)).adopt(str(tmp_path / "by-feed"))

@@ -31,6 +31,7 @@ from feedwright.streaming.lifecycle import finish
 from feedwright.streaming.live import LiveCapture
 from feedwright.streaming.log import CommitGuard, CommitMatcher, LatestOffsets, OffsetAssigner
 from feedwright.streaming.monitors import Sessions, StallAlerts, Throughput, with_heartbeat
+from feedwright.streaming.retention import RetainedLog
 from feedwright.streaming.rsvps import CurrentRsvps, TrendingEvents
 
 # Each stateful job, and the tables that it streams.
@@ -39,6 +40,7 @@ STREAMING_JOBS = {
     "latest-offsets": (LatestOffsets, ["feed_log"]),
     "commit-guard": (CommitGuard, ["feed_commits"]),
     "commit-match": (CommitMatcher, ["feed_batches", "feed_commits"]),
+    "retained-log": (RetainedLog, ["feed_log", "feed_commits"]),
     "chunk-framing": (ChunkFramer, ["feed_chunks"]),
     "first-deliveries": (FirstDeliveries, ["feed_lines"]),
     "throughput": (Throughput, ["feed_lines"]),
@@ -145,9 +147,10 @@ def _parser() -> argparse.ArgumentParser:
     append = command("log-append", _log_append)
     read = command("log-read", _log_read)
     trim = command("log-trim", _log_trim)
-    for segments in (append, read, trim):
+    for segments in (append, read, trim, command("log-compact", _log_compact)):
         segments.add_argument("--store", required=True, help="folder of the segmented log")
     append.add_argument("--rows", required=True, help="Parquet table of log rows")
+    append.add_argument("--in-place", action="store_true", help="index the table's files instead of copying them")
     read.add_argument("--feed", required=True)
     read.add_argument("--after", type=int, help="the last offset that is not wanted")
     read.add_argument("--through", type=int, required=True, help="the last offset that is wanted")
@@ -254,7 +257,11 @@ def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _log_append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add rows to a segmented log, or start one."""
-    SegmentedLog(spark, args.store).append(spark.read.parquet(args.rows))
+    store = SegmentedLog(spark, args.store)
+    if args.in_place:
+        store.adopt(args.rows)
+    else:
+        store.append(spark.read.parquet(args.rows))
 
 
 def _log_read(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -269,6 +276,13 @@ def _log_trim(spark: SparkSession, args: argparse.Namespace) -> None:
     print(*store.free(), sep="\n")
 
 
+def _log_compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of a segmented log, and print the files that it no longer needs."""
+    store = SegmentedLog(spark, args.store)
+    store.compact(free=False)
+    print(*store.free(), sep="\n")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     result = ready_made_queries()[args.name](spark, args.data)

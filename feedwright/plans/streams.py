@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedwright.operators.offsets import ARRIVAL_ORDER
 from feedwright.sources.replay import replay_in_order, replay_table
 from feedwright.storage import scratch_dir
-from feedwright.streaming import dedup, framing, log, monitors, rsvps
+from feedwright.streaming import dedup, framing, log, monitors, retention, rsvps
 from feedwright.streaming.lifecycle import finish
 
 
@@ -35,6 +35,16 @@ def stream_batch_commit_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(log.CommitMatcher, *streams)
 
 
+def stream_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a segmented log from streams of records and commits, and return the backlog that its files still hold."""
+    work = scratch_dir(spark, "retained-log")
+    job = retention.RetainedLog(spark, f"{work}/output")
+    streams = (replay_table(spark, data_dir, table) for table in ("feed_log", "feed_commits"))
+    finish(job.start(*streams, f"{work}/checkpoint", available_now=True))
+    job.tidy()
+    return job.store.read()
+
+
 def stream_chunk_framing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit the whole lines in a stream of raw chunks."""
     return _backfill(framing.ChunkFramer, replay_table(spark, data_dir, "feed_chunks"))

@@ -48,3 +48,8 @@ WITH {RSVPS}
 SELECT event_id, time_bucket(INTERVAL 15 MINUTES, modified_at) - to_minutes(15 * n) AS window_start,
        count(DISTINCT rsvp_id) AS n_rsvps
 FROM rsvps, range(4) t(n) WHERE response = 'yes' AND event_id IS NOT NULL GROUP BY 1, 2 HAVING n_rsvps >= 3"""
+
+STREAM_LOG_RETENTION = """
+SELECT feed, seq, ts, payload
+FROM feed_log LEFT JOIN (SELECT feed, max(seq) AS committed FROM feed_commits GROUP BY feed) USING (feed)
+WHERE seq > greatest(committed, -1)"""

@@ -85,3 +85,13 @@ def test_segmented_log_commands(spark, tmp_path, run, capsys):
     run("log-read --store @store --feed news --through 3 --output @range")
     assert capsys.readouterr().out.split() == [f"file:{first_file}"]
     assert rows_of(spark.read.parquet(str(tmp_path / "range")).select("seq")) == Counter([(2,), (3,)])
+
+
+def test_a_log_is_started_in_place_and_its_appends_are_merged(spark, tmp_path, run, capsys):
+    for seq, option in enumerate(("--in-place", "", "")):
+        land(tmp_path / f"rows{seq}", "feed_log", [("news", seq, at(seq), "x")])
+        run(f"log-append --store @store --rows @rows{seq} {option}")
+    run("log-compact --store @store")
+    run("log-read --store @store --feed news --through 9 --output @range")
+    assert len(capsys.readouterr().out.split()) == 2
+    assert rows_of(spark.read.parquet(str(tmp_path / "range")).select("seq")) == Counter([(0,), (1,), (2,)])

@@ -3,7 +3,7 @@
 Spark orders the turns, marks their faults, and gathers them into *sections* of bounded size. Python
 sees one character per row, and ``repair_grammar`` parses those. Most conversations are one section and
 are shuffled once. A long one is spread over the cluster: its sections are parsed apart, the costs in
-their cells decide how they join, and each then applies its own edits.
+their cells decide, up a tree of bounded groups, how they join, and each then applies its own edits.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from collections.abc import Mapping
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from feedwright.functions.text import byte_length, fingerprint
 from feedwright.llm.columns import BlockFunction, text_of, with_block_columns
@@ -34,6 +36,11 @@ FAULTS = ("gaps", "blank", "duplicate", "truncated", "illegal")
 
 _SECTION = ["conv_id", "section"]
 _OPTIONS = "options ARRAY<STRUCT<stretch: STRING, cost: BIGINT, rank: INT, audit: STRING>>"
+_JOINED = (
+    "conv_id BIGINT, section BIGINT, best INT, "
+    "options ARRAY<STRUCT<stretch: STRING, cost: BIGINT, rank: INT, n_turns: BIGINT, ends_inserted: BOOLEAN>>, "
+    "picks ARRAY<ARRAY<STRUCT<section: BIGINT, choice: INT, n_before: BIGINT>>>"
+)
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _BYTES_PER_PLACE = 4_096
 _TIE_CHARACTERS = 64
@@ -138,8 +145,8 @@ def _repair_in_sections(rows: DataFrame, costs: EditCosts, section_rows: int) ->
         sized = option.withField("n_turns", n_turns).withField("ends_inserted", option.audit.endswith("I"))
         return sized.dropFields("audit")
 
-    outlines = parsed.select(*_SECTION, F.transform("options", outline).alias("options")).groupBy("conv_id")
-    choices = outlines.applyInArrow(_choose_options, "conv_id BIGINT, section BIGINT, choice INT, first_turn BIGINT")
+    outlines = parsed.select(*_SECTION, F.transform("options", outline).alias("options"))
+    choices = _choose_options(outlines, fan_in=max(section_rows, 2))
     chosen = lookup_join(parsed, choices, _SECTION).withColumn("repair", F.get("options", "choice"))
     return _edited(chosen, is_whole=False)
 
@@ -182,29 +189,57 @@ def _parsed(sections: DataFrame, costs: EditCosts, is_whole: bool) -> DataFrame:
     return with_block_columns(sections, F.col("terminals"), _OPTIONS, prepare)
 
 
-def _choose_options(sections: pa.Table) -> pa.Table:
-    """Join the cells of one conversation's sections, with each audit's rank within its cell in its place.
+def _choose_options(outlines: DataFrame, fan_in: int) -> DataFrame:
+    """For each section the ``choice`` among its options that the best repair makes, and its ``first_turn``.
 
-    Ranks order whole audits rightly only if no audit of a section is a prefix of another, so a turn
-    that is inserted at a border is left to the later section.
+    Groups of ``fan_in`` sections are joined into one each, again and again, until a conversation is one
+    section. Its best option then picks those of its parts. So no task holds more than ``fan_in`` cells.
+    """
+    fields = StructType.fromDDL(_JOINED)
+    schema = to_arrow_schema(fields)
+
+    def join_group(key: tuple[pa.Scalar, pa.Scalar], sections: pa.Table) -> pa.Table:
+        joined = _join_outlines(sections.sort_by("section").to_pylist())
+        return pa.Table.from_pylist([{"conv_id": key[0].as_py(), "section": key[1].as_py(), **joined}], schema)
+
+    groups = outlines.withColumn("group", F.expr(f"section div {fan_in}")).groupBy("conv_id", "group")
+    joined = materialize(groups.applyInArrow(join_group, fields))
+    if joined.where(F.col("section") > 0).isEmpty():
+        chosen = joined.withColumns({"choice": F.col("best"), "first_turn": F.lit(0)})
+    else:
+        chosen = joined.join(_choose_options(joined.select(*_SECTION, "options"), fan_in).hint("merge"), _SECTION)
+    picked = chosen.select("conv_id", "first_turn", F.inline(F.get("picks", "choice")))
+    return picked.select(*_SECTION, "choice", (F.col("first_turn") + F.col("n_before")).alias("first_turn"))
+
+
+def _join_outlines(sections: list[dict]) -> dict:
+    """The ``options`` of adjoining sections as one, what each ``picks`` of theirs, and the ``best`` as a whole.
+
+    Cells are joined with each audit's rank within its cell in its place. Ranks order whole audits rightly
+    only if no audit of a section is a prefix of another, so a turn that is inserted at a border is left
+    to the later section.
     """
-    sections = sections.sort_by("section")
-    options = sections["options"].to_pylist()
     cells = [
-        {each["stretch"]: (each["cost"], str(each["rank"])) for each in own if is_last or not each["ends_inserted"]}
-        for own, is_last in zip(options, [False] * (len(options) - 1) + [True])
+        {
+            option["stretch"]: (option["cost"], str(option["rank"]))
+            for option in section["options"]
+            if section is sections[-1] or not option["ends_inserted"]
+        }
+        for section in sections
     ]
-    top = join_cells(cells)
-    whole = best_conversation(top)
-    choices, first_turns, n_turns, next_role = [], [], 0, whole[:1]
-    for own, rank in zip(options, top[whole][1]):
-        fits = (each["rank"] == int(rank) and each["stretch"][:1] in ("", next_role) for each in own)
-        choices.append(list(fits).index(True))
-        first_turns.append(n_turns)
-        if stretch := own[choices[-1]]["stretch"]:
-            n_turns, next_role = n_turns + own[choices[-1]]["n_turns"], dict(NEIGHBOURS)[stretch[1]]
-    chosen = sections.select(_SECTION).append_column("choice", pa.array(choices, pa.int32()))
-    return chosen.append_column("first_turn", pa.array(first_turns, pa.int64()))
+    top, options, picks = join_cells(cells), [], []
+    in_order = sorted({ranks for _, ranks in top.values()})
+    for stretch, (cost, ranks) in top.items():
+        own_picks, n_turns, next_role = [], 0, stretch[:1]
+        for section, rank in zip(sections, map(int, ranks)):
+            fits = [each["rank"] == rank and each["stretch"][:1] in ("", next_role) for each in section["options"]]
+            option = section["options"][choice := fits.index(True)]
+            own_picks.append((section["section"], choice, n_turns))
+            if option["stretch"]:
+                n_turns, next_role = n_turns + option["n_turns"], dict(NEIGHBOURS)[option["stretch"][1]]
+        options.append((stretch, cost, in_order.index(ranks), n_turns, option["ends_inserted"]))
+        picks.append(own_picks)
+    return {"best": list(top).index(best_conversation(top)), "options": options, "picks": picks}
 
 
 def _edited(sections: DataFrame, is_whole: bool) -> DataFrame:

@@ -153,6 +153,17 @@ def test_a_huge_conversation_and_a_huge_group_of_copies_are_spread(spark):
     assert repair_report(sections).first()[-2:] == (18_000, "K" + "D" * 6_000 + "K" * 5_999)
 
 
+def test_a_long_ragged_conversation_is_joined_over_several_levels(spark):
+    draw, roles = random.Random(9), ["user", "assistant"] * 5 + ["system", "tool"]
+    rows = [(turn, draw.choice(roles), draw.choice([f"{turn}.", f"{turn}.", str(turn), " "])) for turn in range(1_500)]
+    sections = repair_conversations(table_of(spark, TURNS, [(3, *row) for row in rows]), section_rows=7)
+    report, messages = plain_repair(rows)
+    assert repair_report(sections).collect() == [(3, *report)]
+    assert sorted(row[1:4] for row in repaired_turns(sections).collect()) == [
+        (turn, *message) for turn, message in enumerate(messages)
+    ]
+
+
 def test_an_empty_table_and_free_insertions(spark):
     assert repair_report(repair_conversations(table_of(spark, TURNS, []))).isEmpty()
     with pytest.raises(ValueError, match="must cost"):

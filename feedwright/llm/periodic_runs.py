@@ -128,7 +128,8 @@ def _scan_lags(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, min_words:
 class _Matcher:
     """Some segments end to end, between separators, with a number for every stretch of 1, 2, 4... words.
 
-    Equal stretches have equal numbers, so a match of any length is measured exactly in a few steps.
+    Equal stretches have equal numbers, so a match of any length is measured exactly in a few steps. The
+    doubling ends at the first length at which no stretch occurs twice.
     """
 
     def __init__(self, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
@@ -138,10 +139,11 @@ class _Matcher:
         self.origin[own] = each_of(starts, sizes)[1]
         self.words = (ids.max() + 1 + np.arange(n_places)).astype(np.int32)
         self.words[own] = ids[self.origin[own]]
-        self._levels = [self.words]
-        while 2 * (half := 1 << len(self._levels) - 1) < sizes.max():
+        self._levels, n_distinct = [self.words], 0
+        while n_distinct < n_places and 2 * (half := 1 << len(self._levels) - 1) < sizes.max():
             halves = self._levels[-1].astype(np.int64) << 32 | np.roll(self._levels[-1], -half)
             self._levels.append(np.unique(halves, return_inverse=True)[1].astype(np.int32))
+            n_distinct = self._levels[-1].max() + 1
 
     def matches_around(self, places: np.ndarray, lags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many words before each place, and how many from it on, equal the word one lag later."""

@@ -67,6 +67,12 @@ def test_words_that_are_rich_in_nested_runs():
     assert_like_the_definition([list(fibonacci), thue_morse, draw.choices("ab", k=900)], 12)
 
 
+@pytest.mark.parametrize("n_matches", [15, 16, 17, 31, 32, 33])
+def test_a_short_run_in_a_long_table_is_measured_in_full(n_matches):
+    cells = random.Random(n_matches).choices([str(number) for number in range(40)], k=1_500)
+    assert_like_the_definition([[*cells[:700], *("xyz" * 20)[: n_matches + 3], *cells[700:]]], 12)
+
+
 def peeling(n_words: int) -> list[int]:
     """0 1 0 2 1 3 2 ...: each split takes one word off the end, and makes the next one rare."""
     return [0, *(word for step in range(1, n_words // 2) for word in (step, step - 1))]

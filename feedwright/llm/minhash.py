@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 from feedwright.llm.columns import spare_name, text_of, with_block_columns
 from feedwright.llm.group_links import link_within_groups
 from feedwright.llm.stars import star_components
-from feedwright.llm.words import Words, block_ranges, mix, run_starts
+from feedwright.llm.words import Words, block_ranges, each_of, mix, run_starts
 from feedwright.operators.spread import lookup_join
 from feedwright.storage import materialize
 
 _HASH_BITS = np.uint64(56)
 _BYTES_PER_WEIGHT = 8_192
 _MAX_BITMAP_WORDS = 1 << 21
+# Picking a shingle out of a tile takes about as long as passing over this many.
+_PICKING_COST = 4
 # A pair on the threshold falls short by this many standard deviations less than once in a million.
 _TOLERATED_DEVIATIONS = 5.2
 
@@ -91,7 +93,10 @@ class MinHash:
         return lambda one, others: (rows[others] == rows[one]).sum(axis=1, dtype=np.int32) >= least
 
     def set_test(self, texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
-        """Whether full sets reach the threshold, decided in integers."""
+        """Whether full sets reach the threshold, decided in integers.
+
+        A test against a few others reads only their sets, so a stray in a tile of near copies adds linear time.
+        """
         above, below = Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
         shingles, sizes = map(np.concatenate, zip(*(self._sets(texts[rows]) for rows in block_ranges(texts))))
         distinct, numbers = np.unique(shingles, return_inverse=True)
@@ -100,7 +105,11 @@ class MinHash:
         def is_similar(one: int, others: np.ndarray) -> np.ndarray:
             is_own = np.zeros(len(distinct), bool)
             is_own[numbers[starts[one] : starts[one] + sizes[one]]] = True
-            n_common = np.add.reduceat(is_own[numbers], starts, dtype=np.int64)[others]
+            if _PICKING_COST * sizes[others].sum() < len(numbers):
+                other, places = each_of(starts[others], sizes[others])
+                n_common = np.bincount(other[is_own[numbers[places]]], minlength=len(others))
+            else:
+                n_common = np.add.reduceat(is_own[numbers], starts, dtype=np.int64)[others]
             return below * n_common >= above * (sizes[one] + sizes[others] - n_common)
 
         return is_similar

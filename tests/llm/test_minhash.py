@@ -74,6 +74,15 @@ def test_signatures_agree_as_often_as_sets_do():
     assert minhash.miss_chance(0.8) < 4e-6 and minhash.miss_chance(0.2) > 0.999
 
 
+def test_sets_are_compared_alike_with_few_others_and_with_all():
+    texts = [edited(prose(1, 80), seed, seed % 9) for seed in range(40)] + ["one", "ONE"]
+    sets, is_similar = [shingle_set(text, 2) for text in texts], MinHash(shingle_words=2).set_test(pa.array(texts))
+    for one, own in enumerate(sets):
+        expected = [5 * len(own & other) >= 4 * len(own | other) for other in sets]
+        in_pairs = [is_similar(one, others) for others in np.arange(len(sets)).reshape(-1, 2)]
+        assert is_similar(one, np.arange(len(sets))).tolist() == np.concatenate(in_pairs).tolist() == expected
+
+
 def test_near_copies_cost_in_proportion_to_their_number(spark, monkeypatch):
     flood_tiles, loads = group_links._flood_tiles, []
 

@@ -157,7 +157,8 @@ def test_a_deep_line_is_profiled_in_few_passes(spark, monkeypatch):
     monkeypatch.setattr(schema_profile, "materialize", lambda rows: passes.append(rows) or materialize(rows))
     texts = ['{"a":' * 40 + "{}" + "}" * 40, '{"":{"":"{x}"}}', " { } "]
     profile = profile_fields(table_of(spark, "feed_lines", [(n, "f", None, text) for n, text in enumerate(texts)]))
-    expected = [(".".join("a" * depth), "object", 1) for depth in range(1, 41)] + [("", "object", 1), (".", "string", 1)]
+    expected = [(".".join("a" * depth), "object", 1) for depth in range(1, 41)]
+    expected += [("", "object", 1), (".", "string", 1)]
     assert rows_of(profile.select("path", "json_type", "n_lines")) == Counter(expected) and len(passes) == 5
 
 

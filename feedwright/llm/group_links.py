@@ -24,56 +24,82 @@ from feedwright.storage import materialize
 PairTest = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
 _TILE = ("group", "low", "high")
+_MEMBER = ("group", "doc_id", "weight", "is_unfinished")
 _MEMBERS_PER_HUB = 16
 
 
 def link_within_groups(members: DataFrame, payloads: DataFrame, test: PairTest, part_size: int) -> DataFrame:
     """Edges ``(doc_id, root)`` that connect whatever the pairs within a group that pass ``test`` connect.
 
-    ``members`` are distinct ``(group, doc_id, weight)``, and a part weighs about ``part_size``.
-    ``payloads`` has one ``(doc_id, payload)`` for each. Both are read several times.
+    ``members`` are distinct ``(group, doc_id, weight)``, with positive weights, and a part weighs about
+    ``part_size``. ``payloads`` has one ``(doc_id, payload)`` for each; members that bring their ``payload``
+    along save a join. Both tables are read several times.
     """
-    n_parts = _parts_for(F.sum("weight"), part_size)
-    sizes = members.groupBy("group").agg(n_parts.alias("n_parts"), F.min("doc_id").alias("first_id"))
-    large = materialize(sizes.where(F.col("n_parts") > 1))
-    sized = lookup_join(members, large, ["group"]).fillna(1, ["n_parts"])
-    reached = _flood_tiles(_beside_hubs(sized), payloads, test)
-    if not large.isEmpty():
-        tiles = _beside_strays(sized.where(F.col("n_parts") > 1), reached, part_size)
+    sizes = members.groupBy("group").agg(F.sum("weight").alias("group_weight"), F.min("doc_id").alias("first_id"))
+    sized = lookup_join(members, sizes.where(F.col("group_weight") > part_size), ["group"])
+    return link_within_sized_groups(sized, payloads, test, part_size)
+
+
+def link_within_sized_groups(members: DataFrame, payloads: DataFrame, test: PairTest, part_size: int) -> DataFrame:
+    """``link_within_groups`` for members that know their ``group_weight`` and their group's ``first_id``.
+
+    Both may be null in a group of one part. The members are read once.
+    """
+    n_parts = F.coalesce(_parts_for(F.col("group_weight"), part_size), F.lit(1))
+    reached = _flood_tiles(_beside_hubs(members.withColumn("n_parts", n_parts)), payloads, test)
+    unfinished = reached.where("is_unfinished")
+    cores = materialize(_cores(unfinished, part_size))
+    if not cores.isEmpty():
+        tiles = _beside_strays(lookup_join(unfinished, cores, ["group"], "inner"))
         reached = reached.unionAll(_flood_tiles(tiles, payloads, test))
-    return reached.select("doc_id", "root")
+    return reached.where(F.col("doc_id") != F.col("root")).select("doc_id", "root")
 
 
 def _beside_hubs(members: DataFrame) -> DataFrame:
-    """One tile for each part, with its group's hubs. A root is a hub wherever a hub is reached."""
-    n_parts = F.col("n_parts")
+    """One tile for each part, with its group's hubs. A root is a hub wherever a hub is reached.
+
+    A member of a group of several parts ``is_unfinished`` in just one tile, that of its own part.
+    """
+    n_parts, low = F.col("n_parts"), F.col("low")
     is_drawn = _part_of(n_parts * _MEMBERS_PER_HUB) == 0
     is_hub = (n_parts > 1) & (is_drawn | (F.col("doc_id") == F.col("first_id")))
     parts = F.when(is_hub, F.sequence(F.lit(0), n_parts - 1)).otherwise(F.array(_part_of(n_parts)))
-    placed = members.select("group", "doc_id", is_hub.alias("goes_first"), F.explode(parts).alias("low"))
-    return placed.withColumns({"high": F.col("low"), "side": F.col("doc_id")})
+    return members.withColumn("low", F.explode(parts)).withColumns(
+        {
+            "high": low,
+            "side": F.col("doc_id"),
+            "goes_first": is_hub,
+            "is_unfinished": (n_parts > 1) & (low == _part_of(n_parts)),
+        }
+    )
 
 
-def _beside_strays(members: DataFrame, reached: DataFrame, part_size: int) -> DataFrame:
-    """One tile for each part of a group's strays with each part of the strays or the core, which come after them."""
-    reaches = reached.groupBy("group", "root").agg(F.count_distinct("doc_id").alias("n_members"))
-    cores = reaches.groupBy("group").agg(F.max(F.struct("n_members", "root")).root.alias("root"))
-    core = lookup_join(reached, cores, ["group", "root"], "inner").select("group", "doc_id", "root").distinct()
-    marked = materialize(members.join(core.hint("merge"), ["group", "doc_id"], "left"))
-    is_stray, n_stray_parts = F.col("root").isNull(), F.col("n_stray_parts")
-    strays = marked.where(is_stray).groupBy("group").agg(_parts_for(F.sum("weight"), part_size).alias("n_stray_parts"))
-    own = F.when(is_stray, _part_of(n_stray_parts)).otherwise(n_stray_parts + _part_of(F.col("n_parts")))
-    n_partners = n_stray_parts + F.when(is_stray, F.col("n_parts")).otherwise(0)
-    paired = lookup_join(marked, strays, ["group"], "inner").withColumns(
-        {"own": own, "partner": F.explode(F.sequence(F.lit(0), n_partners - 1))}
+def _cores(members: DataFrame, part_size: int) -> DataFrame:
+    """For each group that has strays, the root of its ``core``, and the parts that the core and the strays need."""
+    reaches = members.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
+    cores = reaches.groupBy("group").agg(
+        F.max(F.struct("weight", "root")).root.alias("core"),
+        _parts_for(F.max("weight"), part_size).alias("n_core_parts"),
+        _parts_for(F.sum("weight") - F.max("weight"), part_size).alias("n_stray_parts"),
     )
-    return paired.select(
-        "group",
-        "doc_id",
-        is_stray.alias("goes_first"),
-        F.least("own", "partner").alias("low"),
-        F.greatest("own", "partner").alias("high"),
-        F.when(F.col("own") == F.col("partner"), F.col("doc_id")).otherwise(F.col("own")).alias("side"),
+    return cores.where(F.col("n_stray_parts") > 0)
+
+
+def _beside_strays(members: DataFrame) -> DataFrame:
+    """One tile for each part of a group's strays with each part of the strays or the core, which come after them."""
+    n_stray_parts, n_core_parts = F.col("n_stray_parts"), F.col("n_core_parts")
+    is_stray = F.col("root") != F.col("core")
+    own = F.when(is_stray, _part_of(n_stray_parts)).otherwise(n_stray_parts + _part_of(n_core_parts))
+    n_partners = n_stray_parts + F.when(is_stray, n_core_parts).otherwise(0)
+    paired = members.withColumns({"own": own, "partner": F.explode(F.sequence(F.lit(0), n_partners - 1))})
+    return paired.withColumns(
+        {
+            "low": F.least("own", "partner"),
+            "high": F.greatest("own", "partner"),
+            "side": F.when(F.col("own") == F.col("partner"), F.col("doc_id")).otherwise(F.col("own")),
+            "goes_first": is_stray,
+            "is_unfinished": F.lit(False),
+        }
     )
 
 
@@ -86,7 +112,7 @@ def _part_of(n_parts: Column) -> Column:
 
 
 def _flood_tiles(tiles: DataFrame, payloads: DataFrame, test: PairTest) -> DataFrame:
-    """``(group, doc_id, root)`` for each member of a tile that has a link in it."""
+    """The members of each tile that are unfinished or reached from another, with their ``root`` in it."""
 
     def flood_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, borders in _whole_tiles(batches):
@@ -95,13 +121,17 @@ def _flood_tiles(tiles: DataFrame, payloads: DataFrame, test: PairTest) -> DataF
             for start, end in zip(borders, borders[1:]):
                 if (sides[start:end] != sides[start]).any():
                     root[start:end] = start + flood(sides[start:end], test(payload[start:end]))
-            linked = np.flatnonzero(np.bincount(root)[root] > 1)
-            groups = rows["group"].to_numpy()
-            yield pa.record_batch({"group": groups[linked], "doc_id": ids[linked], "root": ids[root[linked]]})
-
-    loaded = tiles.join(payloads.hint("merge"), "doc_id").repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
-    in_order = loaded.sortWithinPartitions(*_TILE, F.desc("goes_first"), "doc_id")
-    return materialize(in_small_batches(in_order).mapInArrow(flood_all, "group BIGINT, doc_id BIGINT, root BIGINT"))
+            is_wanted = (ids[root] != ids) | rows["is_unfinished"].to_numpy()
+            yield from rows.select(_MEMBER).append_column("root", pa.array(ids[root])).filter(is_wanted).to_batches()
+
+    loaded = tiles if "payload" in tiles.columns else tiles.join(payloads.hint("merge"), "doc_id")
+    in_order = (
+        loaded.repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
+        .sortWithinPartitions(*_TILE, F.desc("goes_first"), "doc_id")
+        .select(*_MEMBER, "low", "high", "side", "payload")
+    )
+    schema = tiles.select(*_MEMBER, F.col("doc_id").alias("root")).schema
+    return materialize(in_small_batches(in_order).mapInArrow(flood_all, schema))
 
 
 def flood(sides: np.ndarray, is_linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.llm.columns import spare_name, text_of, with_block_columns
-from feedwright.llm.group_links import link_within_groups
+from feedwright.llm.group_links import link_within_groups, link_within_sized_groups
 from feedwright.llm.stars import star_components
 from feedwright.llm.words import Words, block_ranges, each_of, mix, run_starts
 from feedwright.operators.spread import lookup_join
@@ -137,24 +137,19 @@ def minhash_components(
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
     texts = texts.dropna(subset="doc_id")
     sketch = "n_shingles BIGINT, digest BINARY, signature BINARY"
-    sketches = materialize(with_block_columns(texts, F.col("text"), sketch, lambda: minhash.sketch).drop("text"))
-    members = _with_leaders(sketches)
-    leaders = members.where(F.col("doc_id") == F.col("leader")).select("doc_id").hint("merge")
-
-    signatures = sketches.select("doc_id", F.col("signature").alias("payload")).dropDuplicates(["doc_id"])
-    signatures = materialize(signatures.join(leaders, "doc_id", "left_semi"))
-    likely = link_within_groups(_buckets(signatures, minhash), signatures, minhash.signature_test, minhash.part_size)
-
-    stars = star_components(likely)
-    clustered = stars.unionAll(stars.select("parent", "parent").distinct()).toDF("doc_id", "group")
-    fetched = materialize(_with_texts(clustered, texts))
-    weight = F.greatest(F.octet_length("text") / _BYTES_PER_WEIGHT, F.lit(1.0))
-    clusters = fetched.select("group", "doc_id", weight.alias("weight"))
-    payloads = fetched.select("doc_id", F.col("text").alias("payload"))
-    confirmed = link_within_groups(clusters, payloads, minhash.set_test, minhash.part_size)
-
-    component = F.coalesce("root", "leader", "doc_id")
-    return lookup_join(members, star_components(confirmed).toDF("leader", "root"), ["leader"]).select(
+    members = materialize(_one_per_id(with_block_columns(texts, F.col("text"), sketch, lambda: minhash.sketch)))
+    leaders = materialize(_one_per_set(members))
+
+    signatures = leaders.select("doc_id", F.col("signature").alias("payload"))
+    buckets = _buckets(signatures, minhash)
+    likely = link_within_sized_groups(buckets, signatures, minhash.signature_test, minhash.part_size)
+
+    clusters = materialize(_cluster_texts(star_components(likely), texts)).withColumnRenamed("text", "payload")
+    weighed = clusters.withColumn("weight", F.greatest(F.octet_length("payload") / _BYTES_PER_WEIGHT, F.lit(1.0)))
+    confirmed = link_within_groups(weighed, clusters.drop("group"), minhash.set_test, minhash.part_size)
+
+    component = F.coalesce("root", "doc_id")
+    return lookup_join(members, _roots(leaders, star_components(confirmed)), ["digest"]).select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"), "n_rows"
     )
 
@@ -169,35 +164,50 @@ def drop_near_duplicates(
     return lookup_join(keyed, dropped.select(F.col("doc_id").alias(key)), [key], "left_anti").drop(key)
 
 
-def _with_leaders(sketches: DataFrame) -> DataFrame:
-    """One row per id, with the smallest id that has the same set as its ``leader``; null if it links with nothing."""
+def _one_per_id(sketches: DataFrame) -> DataFrame:
+    """Each id's sketch and its ``n_rows``. The ``digest`` is null if the id can link with nothing."""
     is_comparable = (F.min("digest") == F.max("digest")) & (F.max("n_shingles") > 0)
-    members = sketches.groupBy("doc_id").agg(
+    return sketches.groupBy("doc_id").agg(
         F.max("n_shingles").alias("n_shingles"),
         F.count("*").alias("n_rows"),
         F.when(is_comparable, F.min("digest")).alias("digest"),
+        F.min("signature").alias("signature"),
+    )
+
+
+def _one_per_set(members: DataFrame) -> DataFrame:
+    """For each ``digest``, its smallest id, which stands for all ``n_ids``, and its signature."""
+    return (
+        members.dropna(subset="digest")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_ids"), F.min("signature").alias("signature"))
     )
-    members = materialize(members)
-    leaders = members.dropna(subset="digest").groupBy("digest").agg(F.min("doc_id").alias("leader"))
-    return materialize(lookup_join(members, leaders, ["digest"]).drop("digest"))
 
 
-def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add one text to each row with a ``doc_id``, without shuffling most of the others.
+def _roots(leaders: DataFrame, stars: DataFrame) -> DataFrame:
+    """``(digest, root)`` for the sets that have a document which is not the smallest of its component."""
+    linked = leaders.join(stars.toDF("doc_id", "parent").hint("merge"), "doc_id", "left")
+    needed = linked.where((F.col("n_ids") > 1) | F.col("parent").isNotNull())
+    return needed.select("digest", F.coalesce("parent", "doc_id").alias("root"))
+
+
+def _cluster_texts(stars: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(doc_id, group, text)`` for the nodes and centres of ``stars``, without shuffling most other texts.
 
-    A text must first find its bit set in a hashed bitmap of the wanted ids. That has about 16 bits per
+    A text must first find its bit set in a hashed bitmap of the wanted ids. That has 16 to 32 bits per
     id, and at most two million words, so it can be broadcast; a fuller one only lets more texts through.
     """
-    n_words = min(wanted.count() // 4 + 1, _MAX_BITMAP_WORDS)
+    wanted = stars.select(F.explode(F.array("node", "parent")).alias("doc_id"), F.col("parent").alias("group"))
+    n_words = min(stars.count() // 2 + 1, _MAX_BITMAP_WORDS)
     word, bit = F.pmod(F.xxhash64("doc_id"), F.lit(n_words)), F.expr("shiftleft(1L, hash(doc_id) & 63)")
     bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    likely = texts.join(F.broadcast(bitmap), is_set, "left_semi")
-    return likely.dropDuplicates(["doc_id"]).join(wanted.hint("merge"), "doc_id")
+    both = texts.join(F.broadcast(bitmap), is_set, "left_semi").unionByName(wanted, allowMissingColumns=True)
+    return both.groupBy("doc_id").agg(F.min("group").alias("group"), F.min("text").alias("text")).dropna(subset="group")
 
 
 def _buckets(signatures: DataFrame, minhash: MinHash) -> DataFrame:
-    """``(group, doc_id, weight)`` for the buckets with several members; of those with the same members, one.
+    """The members of the buckets that have several, with each bucket's size; of buckets with the same members, one.
 
     The bands are sorted by range of bucket and id, which spreads a crowded bucket like any other rows.
     """
@@ -207,10 +217,13 @@ def _buckets(signatures: DataFrame, minhash: MinHash) -> DataFrame:
     ranged = bands.select(bucket.alias("group"), "doc_id").repartitionByRange("group", "doc_id")
     shared = materialize(ranged.sortWithinPartitions("group").mapInArrow(_without_loners, ranged.schema))
     buckets = shared.groupBy("group").agg(
-        F.count("*").alias("n_members"), F.min("doc_id").alias("first"), F.bit_xor(F.xxhash64("doc_id")).alias("all")
+        F.count("*").alias("group_weight"),
+        F.min("doc_id").alias("first_id"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("all"),
     )
-    distinct = buckets.where(F.col("n_members") > 1).groupBy("first", "all").agg(F.min("group").alias("group"))
-    return materialize(lookup_join(shared, distinct, ["group"], "left_semi").withColumn("weight", F.lit(1)))
+    alike = buckets.where(F.col("group_weight") > 1).groupBy("group_weight", "first_id", "all")
+    distinct = alike.agg(F.min("group").alias("group")).drop("all")
+    return lookup_join(shared, distinct, ["group"], "inner").withColumn("weight", F.lit(1))
 
 
 def _without_loners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

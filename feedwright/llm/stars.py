@@ -10,36 +10,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.operators.components import are_stars
 from feedwright.operators.spread import lookup_join
+from feedwright.session import broadcast_limit
 from feedwright.storage import materialize
 
+_BYTES_PER_NODE = 32
+
 
 def star_components(edges: DataFrame) -> DataFrame:
     """``(node, parent)`` for every node but the smallest of its component, which is the parent.
 
-    ``edges`` has two ``BIGINT`` columns. Loops, repeated edges and edges with a null end do not count.
+    ``edges`` has two ``BIGINT`` columns, and is read several times. Loops, repeated edges and edges with a
+    null end do not count. One aggregate serves both a step and the test for the end, and a step that would
+    move no edge is left out.
     """
     ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
-    downwards = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent"))
-    edges = materialize(downwards.distinct())
-    while not are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges
+    edges = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent"))
+    is_large = False
+    while True:
+        nodes = materialize(_neighbourhoods(edges))
+        n_parents, n_forks = nodes.agg(F.count_if("is_parent"), F.count_if("is_fork")).first()
+        if not n_parents and not n_forks:
+            return nodes.select("node", F.col("smallest").alias("parent"))
+        is_large = n_parents > 0 and (not is_large or n_forks == 0)
+        edges = materialize(_large_star(edges, nodes, n_parents) if is_large else _small_star(edges, nodes, n_forks))
+
+
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """For each node with a smaller neighbour: the ``smallest``, and whether it has another, or a larger one."""
+    upwards = F.struct(F.col("parent").alias("node"), F.lit(None).cast("long").alias("parent"))
+    roles = edges.select(F.inline(F.array(F.struct("node", "parent"), upwards)))
+    nodes = roles.groupBy("node").agg(
+        F.min("parent").alias("smallest"),
+        (F.min("parent") < F.max("parent")).alias("is_fork"),
+        F.bool_or(F.isnull("parent")).alias("is_parent"),
+    )
+    return nodes.dropna(subset="smallest")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame, n_parents: int) -> DataFrame:
     """Point the larger neighbours of every node at the smallest of its neighbourhood."""
-    moved = lookup_join(edges, _smallest_neighbours(edges).toDF("parent", "smallest"), ["parent"])
+    moved = _with_smallest(edges, "parent", nodes.where("is_parent"), n_parents)
     return moved.select("node", F.coalesce("smallest", "parent").alias("parent")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, nodes: DataFrame, n_forks: int) -> DataFrame:
     """Point every node and its smaller neighbours at the smallest of them."""
-    moved = lookup_join(edges, _smallest_neighbours(edges), ["node"])
-    node = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    return moved.select(node.alias("node"), F.col("smallest").alias("parent")).distinct()
+    moved = _with_smallest(edges, "node", nodes.where("is_fork"), n_forks)
+    node = F.when(F.col("parent") > F.col("smallest"), F.col("parent")).otherwise(F.col("node"))
+    return moved.select(node.alias("node"), F.coalesce("smallest", "parent").alias("parent"))
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("smallest"))
+def _with_smallest(edges: DataFrame, end: str, nodes: DataFrame, n_nodes: int) -> DataFrame:
+    """Add the ``smallest`` neighbour of one ``end``, if that is among ``nodes``. Their number tells their size."""
+    lookup = nodes.select(F.col("node").alias(end), "smallest")
+    if n_nodes * _BYTES_PER_NODE <= broadcast_limit(edges.sparkSession):
+        return edges.join(F.broadcast(lookup), end, "left")
+    return lookup_join(edges, lookup, [end])

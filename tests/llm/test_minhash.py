@@ -99,6 +99,19 @@ def test_near_copies_cost_in_proportion_to_their_number(spark, monkeypatch):
     assert sum(n_rows for n_rows, _ in loads) < 2.5 * len(texts) and max(largest for _, largest in loads) < 200
 
 
+def test_a_large_group_without_a_core_loses_no_link(spark):
+    def are_adjacent(payloads):
+        numbers = payloads.to_numpy()
+        return lambda one, others: abs(numbers[others] - numbers[one]) == 1
+
+    numbers = dict(enumerate(random.Random(1).sample(range(150), 90)))
+    rows = [(doc % 2, doc, 1 + doc % 3, number) for doc, number in numbers.items()]
+    members = table_of(spark, "group BIGINT, doc_id BIGINT, weight INT, payload BIGINT", rows)
+    found = group_links.link_within_groups(members, members.select("doc_id", "payload"), are_adjacent, part_size=6)
+    links = [(a, b) for a, b in combinations(numbers, 2) if a % 2 == b % 2 and abs(numbers[a] - numbers[b]) == 1]
+    assert len(links) > 20 and smallest_reachable(numbers, found.collect()) == smallest_reachable(numbers, links)
+
+
 def test_stars_join_chains_and_hubs(spark, as_if_large):
     path = random.Random(3).sample(range(-20, 20), 40)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 400)), (50, 50), (61, 60), (60, 61)]

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedwright.file_formats import FILE_FORMATS, JSON
 from feedwright.jobs.consumer import ConsumeCycle
 from feedwright.jobs.rollback import Rollback
+from feedwright.jobs.segment_consumer import SegmentConsumer
 from feedwright.jobs.segments import SegmentedLog
 from feedwright.plans import alpha, archive, feeds, log, predictions, rsvps, streams
 from feedwright.session import get_session
@@ -147,7 +148,10 @@ def _parser() -> argparse.ArgumentParser:
     append = command("log-append", _log_append)
     read = command("log-read", _log_read)
     trim = command("log-trim", _log_trim)
-    for segments in (append, read, trim, command("log-compact", _log_compact)):
+    period = command("log-period", _log_period)
+    expire = command("log-expire", _log_expire)
+    cycles = command("log-consume", _log_consume)
+    for segments in (append, read, trim, period, expire, cycles, command("log-compact", _log_compact)):
         segments.add_argument("--store", required=True, help="folder of the segmented log")
     append.add_argument("--rows", required=True, help="Parquet table of log rows")
     append.add_argument("--in-place", action="store_true", help="index the table's files instead of copying them")
@@ -156,6 +160,15 @@ def _parser() -> argparse.ArgumentParser:
     read.add_argument("--through", type=int, required=True, help="the last offset that is wanted")
     read.add_argument("--output", required=True, help="new folder for the rows as Parquet")
     trim.add_argument("--positions", required=True, help="Parquet table with the columns feed and committed")
+    period.add_argument("--feed", help="by default, all feeds")
+    period.add_argument("--since", type=_instant, required=True, help="the first instant that is wanted")
+    period.add_argument("--until", type=_instant, required=True, help="the first instant that is not wanted")
+    period.add_argument("--output", required=True, help="new folder for the rows as Parquet")
+    expire.add_argument("--before", type=_instant, required=True, help="such as 2024-03-05T00:00Z")
+    cycles.add_argument("--output", required=True, help="folder of this consumer; give it again to resume")
+    cycles.add_argument("--positions", help="Parquet table from which the first run starts")
+    cycles.add_argument("--rows-per-feed", type=int, required=True, help="per cycle, rounded up to whole segments")
+    cycles.add_argument("--max-cycles", type=int, help="by default, until no record waits")
 
     query = command("query", _query)
     query.add_argument("name", choices=list(ready_made_queries()), metavar="name")
@@ -276,6 +289,25 @@ def _log_trim(spark: SparkSession, args: argparse.Namespace) -> None:
     print(*store.free(), sep="\n")
 
 
+def _log_period(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the rows that arrived within some period out of a segmented log."""
+    SegmentedLog(spark, args.store).read_period(args.since, args.until, args.feed).write.parquet(args.output)
+
+
+def _log_expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Drop the old head of a segmented log, committed or not, and print the files that it no longer needs."""
+    store = SegmentedLog(spark, args.store)
+    store.expire(args.before, free=False)
+    print(*store.free(), sep="\n")
+
+
+def _log_consume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Deliver, commit and trim a segmented log in bounded cycles, and print the files that it no longer needs."""
+    store, start = SegmentedLog(spark, args.store), spark.read.parquet(args.positions) if args.positions else None
+    SegmentConsumer(spark, store, args.output, args.rows_per_feed).run(start, args.max_cycles)
+    print(*store.free(), sep="\n")
+
+
 def _log_compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files of a segmented log, and print the files that it no longer needs."""
     store = SegmentedLog(spark, args.store)

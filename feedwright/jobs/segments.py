@@ -2,14 +2,16 @@
 
 A *segment* is the rows of one feed within 256 consecutive offsets. Segments are sorted by feed and number
 and cut into Parquet files of even size: a large feed gets files of its own, one range of offsets after
-the other, and small feeds share one. An index table says which offsets of which segment each file holds.
-Reads and retention are joins with that index, and only the names of the chosen files reach the driver.
+the other, and small feeds share one. An index table says which offsets and arrival times of which segment
+each file holds. Reads and retention are joins with that index, and only the names of the chosen files reach
+the driver.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
+from datetime import datetime
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +38,10 @@ FILE_BYTES = 128 << 20
 
 _LOG = TABLES["feed_log"]
 _SEGMENT = ["feed", "segment_no"]
-_INDEX = "file STRING, feed STRING, segment_no BIGINT, first_seq BIGINT, last_seq BIGINT, n_rows BIGINT, n_bytes BIGINT"
+_INDEX = (
+    "file STRING, feed STRING, segment_no BIGINT, first_seq BIGINT, last_seq BIGINT, n_rows BIGINT, n_bytes BIGINT, "
+    "first_ts TIMESTAMP, last_ts TIMESTAMP"
+)
 _BYTES_BESIDE_PAYLOAD = 32
 _MIN_FILE_BYTES = 64 << 10
 _FILES_PER_CORE = 3
@@ -61,6 +66,11 @@ class SegmentedLog:
         """One row for each segment and each file that holds rows of it."""
         return self._index.read([self._latest()])
 
+    def segments(self) -> DataFrame:
+        """One row for each segment, whatever files hold it: ``first_seq, last_seq, n_rows`` and ``last_ts``."""
+        totals = {"first_seq": F.min, "last_seq": F.max, "n_rows": F.sum, "last_ts": F.max}
+        return self.index().groupBy(*_SEGMENT).agg(*(total(name).alias(name) for name, total in totals.items()))
+
     def append(self, log: DataFrame, batch_id: int | None = None) -> None:
         """Add all rows of ``log`` as they are, in new files.
 
@@ -75,7 +85,7 @@ class SegmentedLog:
             self._publish(self.index().unionByName(self._write(bind(log, _LOG))), version)
 
     def adopt(self, table: str) -> None:
-        """Add the files of a Parquet table where they lie, reading only their feeds and offsets.
+        """Add the files of a Parquet table where they lie, without reading their payloads.
 
         That suits a log whose files follow time or offsets already. They are never altered, merged or deleted,
         and must stay while the index names them. Each must hold all of the log's columns itself. Files that
@@ -102,6 +112,29 @@ class SegmentedLog:
         """What ``offsets.read_ranges`` gives for any number of requests, from just the files that they touch."""
         return offsets.read_ranges(self._read_files(_names(_touched(self.index(), requests))), requests)
 
+    def read_range_per_feed(self, ranges: DataFrame) -> DataFrame:
+        """The rows in each feed's one range ``(start_seq, end_seq]``, from just the files that hold some.
+
+        Unlike ``read_ranges``, this is a lookup, so no record is shuffled while the ranges fit a broadcast.
+        """
+        ranges, start, end = materialize(ranges), offsets.position("start_seq"), F.col("end_seq")
+        entries = lookup_join(self.index(), ranges, ["feed"], "inner")
+        touched = entries.where((F.col("last_seq") > start) & (F.col("first_seq") <= end) & (start < end))
+        rows = self._read_files(_names(touched))
+        is_wanted = (F.col("seq") > start) & (F.col("seq") <= end)
+        return lookup_join(rows, ranges, ["feed"], "inner").where(is_wanted).select(*rows.columns)
+
+    def read_period(self, since: datetime, until: datetime, feed: str | None = None) -> DataFrame:
+        """The rows of one feed, or of all, that arrived in ``[since, until)``; never one without a time.
+
+        Times need not rise with the offsets. A file is opened only if the times of one of its segments
+        overlap the period, or if the index knows none.
+        """
+        is_chosen = F.lit(True) if feed is None else F.col("feed") == feed
+        overlaps = F.coalesce((F.col("last_ts") >= since) & (F.col("first_ts") < until), F.lit(True))
+        rows = self._read_files(_names(self.index().where(is_chosen & overlaps)) if since < until else [])
+        return rows.where(is_chosen & (F.col("ts") >= since) & (F.col("ts") < until))
+
     def retain(self, positions: DataFrame, free: bool = True) -> DataFrame:
         """Remove the rows at or below each feed's position, and report on every segment that there was.
 
@@ -127,6 +160,16 @@ class SegmentedLog:
             self.free()
         return _compare(before, self.index())
 
+    def expire(self, cutoff: datetime, free: bool = True) -> DataFrame:
+        """Remove each feed's leading segments whose latest arrival lies before ``cutoff``, committed or not.
+
+        That bounds a log whose consumer has stalled. The index alone decides. The first segment that is younger,
+        or has no time at all, stays with all that follow it, so no hole opens. The report is that of ``retain``.
+        """
+        is_old = F.coalesce(F.col("last_ts") < cutoff, F.lit(False))
+        through = F.coalesce(F.min(F.when(~is_old, F.col("first_seq"))) - 1, F.max("last_seq"))
+        return self.retain(materialize(self.segments().groupBy("feed").agg(through.alias("committed"))), free)
+
     def compact(self, free: bool = True) -> int:
         """Merge the files that are less than half full into full ones, and return how many were merged.
 
@@ -220,7 +263,13 @@ def _entries(stored: DataFrame, file: Column) -> DataFrame:
     return (
         _with_segment_no(stored.withColumn("file", file))
         .groupBy("file", *_SEGMENT)
-        .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count("*").alias("n_rows"))
+        .agg(
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.count("*").alias("n_rows"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
     )
 
 

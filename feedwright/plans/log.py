@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedwright.jobs import consumer
 from feedwright.jobs.rollback import Rollback
+from feedwright.jobs.segment_consumer import SegmentConsumer, waiting_segments
 from feedwright.jobs.segments import SegmentedLog
 from feedwright.operators import batches, chains, commits, log_audits, offsets
 from feedwright.sources.tables import read_table, read_tables
@@ -19,6 +20,8 @@ from feedwright.streaming.lifecycle import drain
 
 REWIND_POINTS = [datetime(2024, 3, day, tzinfo=UTC) for day in range(1, 9)]
 ROLLBACK_CUTOFF = datetime(2024, 3, 5, tzinfo=UTC)
+EXPIRY_CUTOFF = datetime(2024, 3, 6, tzinfo=UTC)
+REPLAYED_PERIOD = datetime(2024, 3, 3, tzinfo=UTC), datetime(2024, 3, 6, tzinfo=UTC)
 CATCH_UP_BATCHES = 8
 
 
@@ -133,6 +136,26 @@ def segment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def segment_consume_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver a segmented log's whole backlog in cycles that take, per feed, half of the longest backlog."""
+    store, positions = _segmented_log(spark, data_dir), read_table(spark, data_dir, "feed_positions")
+    backlogs = waiting_segments(store, positions).groupBy("feed").agg(F.sum("n_rows").alias("n_rows"))
+    longest = backlogs.agg(F.max("n_rows")).first()[0] or 1
+    job = SegmentConsumer(spark, store, scratch_dir(spark, "consumed"), rows_per_feed=(longest + 1) // 2)
+    job.run(positions)
+    return job.read()
+
+
+def segment_period_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay what arrived from 3 to 5 March 2024 out of a segmented log, skipping files by their times."""
+    return _segmented_log(spark, data_dir).read_period(*REPLAYED_PERIOD)
+
+
+def segment_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the segments from before 6 March 2024 expire, committed or not, and say what became of each."""
+    return _segmented_log(spark, data_dir).expire(EXPIRY_CUTOFF)
+
+
 def stream_log_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the whole backlog as a stream, an eighth of its entries per micro-batch."""
     work = scratch_dir(spark, "catch-up")

@@ -161,6 +161,31 @@ SEGMENT_RANGE_READ = OFFSET_RANGE_READ
 
 SEGMENT_BACKLOG = TRIM_COMMITTED
 
+_SEGMENT_TOTALS = """
+SELECT feed, seq >> 8 AS segment_no, count(*) AS n, min(seq) AS lowest, max(seq) AS highest, max(ts) AS last_ts
+FROM feed_log GROUP BY ALL"""
+
+SEGMENT_CONSUME_CYCLES = f"""
+WITH waiting AS (
+  SELECT feed, segment_no, n, sum(n) OVER (PARTITION BY feed ORDER BY segment_no) AS n_through
+  FROM ({_SEGMENT_TOTALS}) LEFT JOIN feed_positions USING (feed) WHERE highest > coalesce(committed, -1)
+), cycles AS (
+  SELECT feed, segment_no, CAST(2 * (n_through - n) >= max(n_through) OVER () AS BIGINT) AS cycle_no FROM waiting)
+SELECT b.*, cycle_no FROM ({TRIM_COMMITTED}) b JOIN cycles c ON c.feed = b.feed AND c.segment_no = (b.seq >> 8)"""
+
+SEGMENT_PERIOD_READ = """
+SELECT feed, seq, ts, payload FROM feed_log
+WHERE ts >= TIMESTAMPTZ '2024-03-03 00:00:00+00' AND ts < TIMESTAMPTZ '2024-03-06 00:00:00+00'"""
+
+SEGMENT_EXPIRY = f"""
+WITH marked AS (
+  SELECT *, bool_and(coalesce(last_ts < TIMESTAMPTZ '2024-03-06 00:00:00+00', false))
+              OVER (PARTITION BY feed ORDER BY segment_no) AS expired
+  FROM ({_SEGMENT_TOTALS}))
+SELECT feed, segment_no, if(expired, 'dropped', 'kept') AS action, if(expired, n, 0) AS n_removed,
+       if(expired, 0, n) AS n_rows, if(expired, NULL, lowest) AS first_seq, if(expired, NULL, highest) AS last_seq
+FROM marked"""
+
 STREAM_LOG_CATCH_UP = f"""
 SELECT (entry_no - 1) // ((max(entry_no) OVER () + 7) // 8) AS batch_no, feed, seq, ts, payload
 FROM (SELECT *, dense_rank() OVER (ORDER BY feed, seq) AS entry_no FROM ({TRIM_COMMITTED}))"""

@@ -95,3 +95,13 @@ def test_a_log_is_started_in_place_and_its_appends_are_merged(spark, tmp_path, r
     run("log-read --store @store --feed news --through 9 --output @range")
     assert len(capsys.readouterr().out.split()) == 2
     assert rows_of(spark.read.parquet(str(tmp_path / "range")).select("seq")) == Counter([(0,), (1,), (2,)])
+
+
+def test_a_log_is_replayed_by_time_expired_and_consumed(spark, tmp_path, run):
+    land(tmp_path / "log", "feed_log", [("news", 256 * number, at(number), "x") for number in range(4)])
+    run("log-append --store @store --rows @log --in-place")
+    run(f"log-period --store @store --since {at(1).isoformat()} --until {at(3).isoformat()} --output @period")
+    run(f"log-expire --store @store --before {at(1).isoformat()}")
+    run("log-consume --store @store --output @consumer --rows-per-feed 1 --max-cycles 1")
+    assert rows_of(spark.read.parquet(str(tmp_path / "period")).select("seq")) == Counter([(256,), (512,)])
+    assert rows_of(spark.read.parquet(str(tmp_path / "consumer/delivered")).select("seq")) == Counter([(256,)])

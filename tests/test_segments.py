@@ -12,7 +12,7 @@ from feedwright.jobs.segments import SegmentedLog
 from feedwright.operators.offsets import trim_committed
 from feedwright.schemas import SchemaError
 from feedwright.storage import VersionedFolder
-from tests.support import land, rows_of, table_of
+from tests.support import at, land, rows_of, table_of
 
 FILE_BYTES = 30_000
 POSITIONS = {"long": 2_999, "small0": 7}
@@ -155,3 +155,28 @@ def test_files_that_leave_a_column_to_their_folder_are_not_adopted(spark, folder
     table_of(spark, "feed_log", [("f", 0, None, "x")]).write.partitionBy("feed").parquet(str(tmp_path / "by-feed"))
     with pytest.raises(SchemaError, match="'feed' is missing"):
         SegmentedLog(spark, str(folder)).adopt(str(tmp_path / "by-feed"))
+
+
+def test_a_period_opens_only_the_files_whose_times_overlap_it(spark, folder, tmp_path):
+    table, store = tmp_path / "by-time", SegmentedLog(spark, str(folder))
+    for first in range(0, 1_024, 256):
+        land(table, "feed_log", [("f", seq, at(seq) if seq % 2 else None, None) for seq in range(first, first + 256)])
+    land(table, "feed_log", [("stepped", 0, at(9_000), None), ("stepped", 1, at(302), None)])
+    store.adopt(str(table))
+    found = store.read_period(at(301), at(305))
+    assert scanned_files(found) == 2 and scanned_files(store.read_period(at(301), at(305), "f")) == 1
+    assert rows_of(found.select("feed", "seq")) == Counter([("f", 301), ("f", 303), ("stepped", 1)])
+    assert not store.read_period(at(305), at(301)).inputFiles()
+
+
+def test_expiry_takes_only_old_heads_and_opens_no_hole(spark, folder):
+    expired = [("dead", 0, at(1)), ("dead", 300, at(2)), ("stepped", 0, at(99)), ("stepped", 1, None)]
+    staying = [("stepped", 256, at(1)), ("stepped", 257, at(100)), ("stepped", 512, at(2))]
+    staying += [("untimed", 0, None), ("untimed", 256, at(1)), ("below zero", -5, at(200))]
+    store = SegmentedLog(spark, str(folder))
+    store.append(table_of(spark, "feed_log", [(*row, None) for row in expired + staying]))
+    report = store.expire(at(100))
+    assert rows_of(store.read().drop("payload")) == Counter(staying)
+    assert rows_of(report.where("action <> 'kept'").select("feed", "segment_no", "n_removed")) == Counter(
+        [("dead", 0, 1), ("dead", 1, 1), ("stepped", 0, 2)]
+    )
